@@ -1,0 +1,192 @@
+"""Decision trees on one block of rows: the step that a task performs for forests and for boosting.
+
+A split minimises the weighted squared error over all target columns. With one indicator column for each class
+that is the Gini criterion, so one routine serves classification and regression.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+BINS = 64
+# Rows times trees walked at once.
+_WALKERS = 1 << 18
+
+
+class Trees(NamedTuple):
+    """Any number of trees as flat arrays over their nodes, and the error reduction ``gains`` of each input.
+
+    A node sends a row to ``left``, or to ``left + 1`` if its input exceeds the threshold. A leaf points to itself.
+    """
+
+    roots: np.ndarray
+    input: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+    gains: np.ndarray
+
+    @classmethod
+    def leaf(cls, value: np.ndarray, width: int) -> "Trees":
+        """One tree that gives ``value`` whatever its ``width`` inputs are."""
+        return cls(np.intp([0]), np.int16([0]), np.float32([np.inf]), np.int32([0]), value[None], np.zeros(width))
+
+    @classmethod
+    def join(cls, parts: Sequence["Trees"]) -> "Trees":
+        offsets = np.cumsum([0, *(len(part.left) for part in parts)]).tolist()
+        moved = [part._replace(roots=part.roots + at, left=part.left + at) for part, at in zip(parts, offsets)]
+        *node_arrays, gains = zip(*moved)
+        return cls(*map(np.concatenate, node_arrays), sum(gains))
+
+    def tree(self, number: int) -> "Trees":
+        """One of several single trees that were joined."""
+        start, end = np.append(self.roots, len(self.left))[number : number + 2].tolist()
+        nodes = slice(start, end)
+        left = self.left[nodes] - start
+        return Trees(np.intp([0]), self.input[nodes], self.threshold[nodes], left, self.value[nodes], 0 * self.gains)
+
+    def leaves(self, inputs: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches in each tree, as a matrix of trees by rows."""
+        flat, node = inputs.ravel(), np.repeat(self.roots, len(inputs))
+        row_start = np.tile(np.arange(len(inputs)) * inputs.shape[1], len(self.roots))
+        walking, reached = np.arange(len(node)), node.copy()
+        while len(walking):
+            following = self.left[node] + (flat[row_start + self.input[node]] > self.threshold[node])
+            moved, node = following != node, following.astype(np.intp)
+            if moved.mean() < 0.75:
+                reached[walking] = node
+                walking, node, row_start = walking[moved], node[moved], row_start[moved]
+        return reached.reshape(len(self.roots), len(inputs))
+
+    def total(self, inputs: np.ndarray) -> np.ndarray:
+        """For each row, the sum of its leaves' values."""
+        step = max(1, _WALKERS // max(1, len(self.roots)))
+        slices = (inputs[start : start + step] for start in range(0, max(1, len(inputs)), step))
+        return np.concatenate([self.value[self.leaves(rows).T.copy()].sum(axis=1) for rows in slices])
+
+
+class Binned(NamedTuple):
+    """Inputs reduced to quantile bins: ``codes`` by input and row, and the upper ``edges`` by input and bin."""
+
+    codes: np.ndarray
+    edges: np.ndarray
+
+    @classmethod
+    def of(cls, inputs: np.ndarray) -> "Binned":
+        codes = np.empty(inputs.shape[::-1], np.uint8)
+        edges = np.full((inputs.shape[1], BINS), np.inf, np.float32)
+        for i, column in enumerate(inputs.T):
+            values, counts = np.unique(column, return_counts=True)
+            lower = np.arange(len(values) - 1)
+            if len(values) > BINS:
+                quantiles = np.searchsorted(counts.cumsum(), np.arange(1, BINS) * len(column) / BINS)
+                lower = np.unique(quantiles.clip(max=len(values) - 2))
+            middle = (values[lower] + values[lower + 1]) / 2
+            edges[i, : len(lower)] = np.where(middle < values[lower + 1], middle, values[lower])
+            codes[i] = np.searchsorted(edges[i], column)
+        return cls(codes, edges)
+
+
+def grow(
+    binned: Binned,
+    targets: np.ndarray,
+    weights: np.ndarray,
+    depth: int,
+    min_leaf: int = 1,
+    inputs_per_node: int | None = None,
+    random: np.random.Generator | None = None,
+) -> Trees:
+    """Grow one tree for each row of ``weights``, all of them together, level by level. Weight 0 leaves a row out."""
+    width = len(binned.codes)
+    node, rows = np.nonzero(weights)
+    weight, count = weights[node, rows], len(weights)
+    levels, gains, first = [], np.zeros(width), 0
+    while count:
+        size, total = np.bincount(node, minlength=count), np.bincount(node, weight, count)
+        target = targets.T[:, rows]
+        mean = np.stack([np.bincount(node, weight * column, count) for column in target]) / total.clip(1e-300)
+        residual = weight * (target - mean[:, node])
+        impure = np.bincount(node, np.abs(residual).sum(axis=0), count) > 1e-9 * total
+        is_open = impure & (size >= 2 * min_leaf) & (len(levels) < depth)
+        chosen, cut, gain = np.zeros(count, np.intp), np.zeros(count, np.intp), np.zeros(count)
+        if is_open.any():
+            active = np.flatnonzero(is_open[node])
+            node, rows, weight = node[active], rows[active], weight[active]
+            place = (np.cumsum(is_open) - 1)[node]
+            offered, codes = _offer_inputs(binned, rows, place, is_open.sum(), inputs_per_node or width, random)
+            best, cut[is_open], gain[is_open] = _best_splits(
+                codes, place, weight, residual[:, active], size[is_open], total[is_open], min_leaf
+            )
+            chosen[is_open] = offered[np.arange(len(best)), best]
+        splits = gain > 0
+        child = 2 * (np.cumsum(splits) - 1)
+        left = first + np.where(splits, count + child, np.arange(count))
+        threshold = np.where(splits, binned.edges[chosen, cut], np.inf)
+        levels.append((chosen.astype(np.int16), threshold, left.astype(np.int32), mean.T))
+        gains += np.bincount(chosen, gain, width)
+        going_on = np.flatnonzero(splits[node])
+        node, rows, weight = node[going_on], rows[going_on], weight[going_on]
+        node = child[node] + (binned.codes[chosen[node], rows] > cut[node])
+        first, count = first + count, 2 * int(splits.sum())
+    return Trees(np.arange(len(weights)), *map(np.concatenate, zip(*levels)), gains)
+
+
+def _offer_inputs(
+    binned: Binned, rows: np.ndarray, node: np.ndarray, nodes: int, count: int, random: np.random.Generator | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` inputs that each node may split on, and each row's bins for those of its node."""
+    width, length = binned.codes.shape
+    if count >= width:
+        return np.broadcast_to(np.arange(width), (nodes, width)), binned.codes.take(rows, axis=1)
+    offered = random.random((nodes, width), np.float32).argpartition(count, axis=1)[:, :count]
+    return offered, binned.codes.take((offered.T * length).take(node, axis=1) + rows)
+
+
+def _best_splits(
+    codes: np.ndarray,
+    node: np.ndarray,
+    weight: np.ndarray,
+    residual: np.ndarray,
+    size: np.ndarray,
+    total: np.ndarray,
+    min_leaf: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node, the best row of ``codes`` to split on, the last bin that goes left, and the error saved.
+
+    All nodes share one running sum. Residuals add up to zero within a node, so it restarts by itself.
+    """
+    (offers, length), span = codes.shape, len(size) * BINS
+    if span <= length:
+        slots = (codes + (node * BINS + span * np.arange(offers)[:, None])).ravel()
+
+        def running(values: np.ndarray) -> np.ndarray:
+            return np.bincount(slots, np.tile(values, offers), offers * span).reshape(offers, span).cumsum(axis=1)
+
+        widths, allowed = np.full(len(size), BINS), True
+    else:
+        # Small nodes leave most bins empty, so sorting their rows is cheaper than a histogram.
+        keys = np.sort(codes.astype(np.int64) << 32 | (node * BINS << 32 | np.arange(length)), axis=1)
+        order, slots = keys & 0xFFFFFFFF, keys >> 32
+
+        def running(values: np.ndarray) -> np.ndarray:
+            return values.take(order).cumsum(axis=1)
+
+        widths, allowed = size, slots != np.roll(slots, -1, axis=1)
+    left_weight = running(weight) - np.repeat(np.cumsum(total) - total, widths)
+    balance = left_weight * (np.repeat(total, widths) - left_weight)
+    allowed &= balance > weight.min() ** 2 / 2
+    if min_leaf > 1:
+        left_size = running(np.ones(length)) - np.repeat(np.cumsum(size) - size, widths)
+        allowed &= (left_size >= min_leaf) & (left_size <= np.repeat(size - min_leaf, widths))
+    score = sum(running(column) ** 2 for column in residual) / np.where(allowed, balance, np.inf)
+    best_here, starts = score.max(axis=0), np.cumsum(widths) - widths
+    top = np.maximum.reduceat(best_here, starts)
+    winners = np.flatnonzero(best_here == np.repeat(top, widths))
+    position = winners[np.searchsorted(winners, starts)]
+    best = score[:, position].argmax(axis=0)
+    last_left = (position if span <= length else slots[best, position]) % BINS
+    # The cut goes midway to the node's next occupied bin.
+    own, first_right = codes[best[node], np.arange(length)].astype(np.intp), np.full(len(size), BINS)
+    np.minimum.at(first_right, node, np.where(own > last_left[node], own, BINS))
+    return best, (last_left + first_right - 1) // 2, top * total
