@@ -1,25 +1,30 @@
 """Gradient-boosted trees, with squared loss for a number and softmax loss for any number of classes.
 
 MLlib boosts only two classes, and scans the data once for every level of every tree: over a thousand scans for
-one model, and a hundred thousand for a search. Here the boosting is cut into a few stretches. For each, one
-random block of rows proposes the trees' splits; then one scan of all rows sets the values of their leaves. All
-the candidates and folds of a search share these scans.
+one model, and a hundred thousand for a search. Here the boosting is cut into a few stretches. In each, several
+blocks of rows propose splits for their share of the trees; then one scan of all rows sets the values of all their
+leaves. The candidates and folds of a search share these scans.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerfwise.learning.pool import NO_FOLD, Block, Blocks, Goal, Pool
+from kerfwise.learning.pool import NO_FOLD, Block, Blocks, Goal, Pool, input_matrix
 from kerfwise.learning.trees import Binned, Trees, grow
-from kerfwise.operators.arrays import from_matrix, pack, to_matrix, unpack
+from kerfwise.operators.arrays import from_matrix, pack, unpack
 from kerfwise.sources.files import read_bytes, write_bytes
 
 MAX_STRETCHES = 12
+MAX_PROPOSERS = 8
+# A block that proposes every n-th tree takes steps n times as long, but no longer than this.
+MAX_PROPOSING_RATE = 0.5
 # Added to a leaf's curvature. It keeps the step finite where a class has next to no probability.
 DAMPING = 1.0
 
@@ -53,7 +58,7 @@ class BoostedTrees:
         """Add the ``scores`` for ``inputs``, without a shuffle."""
 
         def scores(inputs: pa.Array) -> pa.Array:
-            return from_matrix(self.outputs(to_matrix(inputs)))
+            return from_matrix(self.outputs(input_matrix(inputs)))
 
         return rows.withColumn("scores", F.arrow_udf(scores, "array<double>")("inputs"))
 
@@ -80,6 +85,12 @@ class _Stretch:
     so_far: Trees
     steps: range
 
+    def propose(self, shares: int, number: int, block: Block) -> Trees:
+        """Grow one of several ``shares`` of the trees on a block."""
+        rate = max(self.settings.learning_rate, min(shares * self.settings.learning_rate, MAX_PROPOSING_RATE))
+        steps = self.steps[: math.ceil(len(self.steps) / shares)]
+        return replace(self, settings=replace(self.settings, learning_rate=rate), steps=steps).boost(number, block)[0]
+
     def boost(self, number: int, block: Block, proposed: Trees | None = None) -> tuple[Trees, np.ndarray]:
         """Boost on one block, growing the trees unless they are ``proposed``.
 
@@ -90,24 +101,33 @@ class _Stretch:
         binned = None if proposed else Binned.of(inputs)
         trees, sums = [], []
         for position, step in enumerate(self.steps):
-            drawn = weights * (np.random.default_rng([self.seed, number, step]).random(len(weights)) < self.settings.row_share)
+            random = np.random.default_rng([self.seed, number, step])
+            drawn = weights * (random.random(len(weights)) < self.settings.row_share)
             outputs = _outputs(margins, classifies)
             gradient, curvature = targets - outputs, outputs * (1 - outputs) if classifies else np.ones_like(outputs)
             tree = proposed.tree(position) if proposed else grow(binned, gradient, drawn[None], self.settings.depth)
             leaf = tree.leaves(inputs)[0]
             by_leaf = [np.bincount(leaf, drawn * column, len(tree.left)) for column in (*gradient.T, *curvature.T)]
-            trees.append(tree)
             sums.append(np.stack(by_leaf, axis=1))
-            margins += self.leaf_values(sums[-1])[leaf]
+            trees.append(self.with_values(tree, sums[-1]))
+            margins += trees[-1].value[leaf]
         return Trees.join(trees), np.concatenate(sums)
 
-    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        """A damped Newton step."""
-        gradient, curvature = np.hsplit(sums, 2)
-        return self.settings.learning_rate * gradient / (curvature + DAMPING)
+    def with_values(self, trees: Trees, sums: np.ndarray) -> Trees:
+        """Give each leaf a damped Newton step."""
+        gradient, curvature = np.hsplit(sums.reshape(len(trees.left), -1), 2)
+        return trees._replace(value=self.settings.learning_rate * gradient / (curvature + DAMPING))
+
+
+def _take_turns(offers: Sequence[Trees], count: int) -> Trees:
+    """``count`` trees: each block's first, then each block's second, and so on."""
+    trees = Trees.join([offers[i % len(offers)].tree(i // len(offers)) for i in range(count)])
+    return trees._replace(gains=sum(offer.gains for offer in offers))
 
 
 class BoostingLearner:
+    """Fits boosted trees to a pool, which it deals into blocks once."""
+
     def __init__(self, pool: Pool, seed: int):
         self.pool, self.seed, self._blocks = pool, seed, Blocks.of(pool)
 
@@ -130,34 +150,36 @@ class BoostingLearner:
 
     def _fit_together(self, runs: Sequence[tuple[BoostingSettings, int]]) -> list[BoostedTrees]:
         models = [self._constant(held_out) for _, held_out in runs]
-        count = min(self._blocks.count, MAX_STRETCHES)
+        count = min(math.ceil(self._blocks.count / MAX_PROPOSERS), MAX_STRETCHES)
         for turn in range(count):
             stretches = {}
             for run, (settings, held_out) in enumerate(runs):
                 if steps := range(settings.rounds * turn // count, settings.rounds * (turn + 1) // count):
                     stretches[run] = _Stretch(self.pool.goal, self.seed, settings, held_out, models[run], steps)
-            for run, trees in zip(stretches, self._advance(turn, list(stretches.values()))):
+            proposers = self._blocks.only(range(turn, self._blocks.count, count)[:MAX_PROPOSERS])
+            for run, trees in zip(stretches, self._advance(proposers, list(stretches.values()))):
                 models[run] = Trees.join([models[run], trees])
         return [BoostedTrees(trees, bool(self.pool.goal.classes)) for trees in models]
 
-    def _advance(self, proposer: int, stretches: Sequence[_Stretch]) -> list[Trees]:
+    def _advance(self, proposers: Blocks, stretches: Sequence[_Stretch]) -> list[Trees]:
+        shares = proposers.count
+
         def propose(run: int, number: int, block: Block) -> pa.RecordBatch:
-            trees, sums = stretches[run].boost(number, block)
-            return pa.record_batch({"run": [run], "trees": [pack(*trees._replace(value=stretches[run].leaf_values(sums)))]})
+            trees = stretches[run].propose(shares, number, block)
+            return pa.record_batch({"run": [run], "number": [number], "trees": [pack(*trees)]})
 
         def measure(run: int, number: int, block: Block) -> np.ndarray:
             return stretches[run].boost(number, block, proposed[run])[1].ravel()
 
         if not stretches:
             return []
-        answers = self._blocks.only(proposer).apply(len(stretches), propose, "run bigint, trees binary")
-        proposed = [Trees(*unpack(trees)) for _, trees in sorted(answers.collect())]
+        answers = sorted(proposers.apply(len(stretches), propose, "run bigint, number bigint, trees binary").collect())
+        offers = batched((Trees(*unpack(answer.trees)) for answer in answers), shares)
+        proposed = [_take_turns(offer, len(stretch.steps)) for stretch, offer in zip(stretches, offers)]
         if self._blocks.count == 1:
             return proposed
-        return [
-            trees._replace(value=stretch.leaf_values(sums.reshape(len(trees.left), -1)))
-            for stretch, trees, sums in zip(stretches, proposed, self._blocks.add_up(len(stretches), measure))
-        ]
+        sums = self._blocks.add_up(len(stretches), measure)
+        return [stretch.with_values(trees, total) for stretch, trees, total in zip(stretches, proposed, sums)]
 
     def _constant(self, held_out: int) -> Trees:
         """The starting point, as a tree of one leaf: the mean, or equal odds for the classes that occur."""

@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerfwise.functions.categories import look_up
-from kerfwise.learning.pool import NO_FOLD, Block, Goal, Pool
+from kerfwise.learning.pool import ABSENT, NO_FOLD, Block, Goal, Pool, input_matrix
 from kerfwise.learning.trees import Binned, Trees, grow
-from kerfwise.operators.arrays import from_matrix, pack, to_matrix, to_numpy, unpack
+from kerfwise.operators.arrays import from_matrix, pack, to_numpy, unpack
 from kerfwise.operators.layout import MAX_TASKS, Side, materialize, tiled_cogroup, union_all
 from kerfwise.session import concurrently, new_folder
 from kerfwise.sources.files import read_bytes, write_bytes, write_table
@@ -63,10 +63,12 @@ class Trunks(NamedTuple):
         """Repeat each row with its ``cell`` in each trunk."""
 
         def cells(inputs: pa.Array, salts: pa.Array) -> pa.Array:
-            leaves = self.trees.leaves(to_matrix(inputs)).T
+            leaves = self.trees.leaves(input_matrix(inputs)).T
             first, end = np.searchsorted(self.leaf, leaves), np.searchsorted(self.leaf, leaves, "right")
             return from_matrix((first + to_numpy(salts)[:, None] % (end - first)).astype(np.int32))
 
+        if len(self.leaf) == TRUNKS:
+            return rows.withColumn("cell", F.expr(f"explode(sequence(0, {TRUNKS - 1}))"))
         return rows.withColumn("cell", F.explode_outer(F.arrow_udf(cells, "array<int>")("inputs", salt)))
 
 
@@ -84,7 +86,7 @@ class Forest:
         whole = self._in_memory
 
         def scores(inputs: pa.Array) -> pa.Array:
-            return from_matrix(whole.value.total(to_matrix(inputs)) / len(whole.value.roots))
+            return from_matrix(whole.value.total(input_matrix(inputs)) / len(whole.value.roots))
 
         return rows.withColumn("scores", F.arrow_udf(scores, "array<double>")("inputs"))
 
@@ -111,7 +113,7 @@ class Forest:
     def _score_in_cells(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         def vote(visitors: pa.Table, cell: pa.Table) -> pa.Table:
             trees = Trees(*unpack(cell["trees"][0].as_py()))
-            inputs = to_matrix(visitors["inputs"]) if len(visitors) else np.zeros((0, 1))
+            inputs = input_matrix(visitors["inputs"]) if len(visitors) else np.zeros((0, 1))
             return _votes(visitors.select(key), trees, inputs)
 
         rows = materialize(rows)
@@ -191,7 +193,8 @@ class ForestLearner:
         if depth == 0:
             roots = {(trunk, 0): {"leftChild": -1, "rawCount": pool.sizes[held_out]} for trunk in range(TRUNKS)}
             return _lay_out(roots, pool)
-        rows = pool.rows.where(F.col("fold") != held_out).withColumn("features", array_to_vector("inputs"))
+        features = array_to_vector(F.transform("inputs", lambda value: F.coalesce(value, F.lit(ABSENT))))
+        rows = pool.rows.where(F.col("fold") != held_out).withColumn("features", features)
         if classes := pool.goal.classes:
             label = look_up(F.col("target"), {name: float(position) for position, name in enumerate(classes)})
             weight = look_up(F.col("target"), pool.goal.class_weights[held_out])

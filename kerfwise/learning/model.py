@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerfwise.learning.boosting import BoostedTrees, BoostingLearner, BoostingSettings
 from kerfwise.learning.forest import Forest, ForestLearner, ForestSettings
 from kerfwise.learning.network import Network, NetworkLearner, NetworkSettings
-from kerfwise.learning.pool import Pool, best_guess, model_inputs
+from kerfwise.learning.pool import Pool, best_guess, single_precision
 from kerfwise.learning.validation import Learner
 from kerfwise.operators.scaling import Scaler
 from kerfwise.session import ship_package
@@ -51,7 +51,7 @@ class Model:
         if self.classes:
             probabilities = F.map_from_arrays(F.lit(list(self.classes)), scores)
             results |= {"confidence": F.array_max(scores), "probabilities": probabilities}
-        scored = self.predictor.score(rows.withColumn("inputs", model_inputs(F.col("inputs"))), key)
+        scored = self.predictor.score(rows.withColumn("inputs", single_precision("inputs")), key)
         return scored.withColumns(results).drop("inputs", "scores")
 
     def importances(self) -> list[tuple[str, float]]:

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerfwise.learning.pool import NO_FOLD, Block, Blocks, Goal, Pool
-from kerfwise.operators.arrays import from_matrix, pack, to_matrix, unpack
+from kerfwise.learning.pool import NO_FOLD, Block, Blocks, Goal, Pool, input_matrix
+from kerfwise.operators.arrays import from_matrix, pack, unpack
 from kerfwise.operators.layout import union_all
 from kerfwise.sources.files import read_bytes, write_bytes
 
@@ -71,7 +71,7 @@ class Network:
         def scores(inputs: pa.Array) -> pa.Array:
             # Unlike BLAS, einsum rounds a row the same way wherever it stands in the batch.
             product = partial(np.einsum, "ri,io->ro")
-            return from_matrix(_activations(self.layers, to_matrix(inputs).astype(float), product)[-1])
+            return from_matrix(_activations(self.layers, input_matrix(inputs).astype(float), product)[-1])
 
         return rows.withColumn("scores", F.arrow_udf(scores, "array<double>")("inputs"))
 

@@ -28,11 +28,13 @@ BLOCK_ROWS = 1 << 14
 BLOCK_VALUES = 1 << 20
 
 
-def model_inputs(values: Column) -> Column:
+def single_precision(inputs: str) -> Column:
     """Inputs as learners take them. Single precision hides the rounding noise between training and serving."""
-    return F.transform(values, lambda x: F.greatest(F.lit(-1e30), F.least(F.coalesce(x, F.lit(ABSENT)), F.lit(1e30)))).cast(
-        "array<float>"
-    )
+    return F.col(inputs).cast("array<float>")
+
+
+def input_matrix(inputs: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.nan_to_num(to_matrix(inputs), nan=ABSENT)
 
 
 def best_guess(scores: Column, classes: Sequence[int]) -> Column:
@@ -53,7 +55,7 @@ class Block(NamedTuple):
     @classmethod
     def of(cls, rows: pa.Table) -> "Block":
         rows = rows.sort_by("id")
-        return cls(to_numpy(rows["id"]), to_matrix(rows["inputs"]), to_numpy(rows["target"]), to_numpy(rows["fold"]))
+        return cls(to_numpy(rows["id"]), input_matrix(rows["inputs"]), to_numpy(rows["target"]), to_numpy(rows["fold"]))
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,7 @@ class Pool:
         stored = materialize(
             rows.select(
                 cls.row_id(key),
-                model_inputs(F.col("inputs")).alias("inputs"),
+                single_precision("inputs").alias("inputs"),
                 F.col(target).cast("double").alias("target"),
                 (F.col("fold") if folds else F.lit(0)).alias("fold"),
             )
@@ -140,7 +142,7 @@ class Blocks:
     """
 
     table: DataFrame
-    count: int
+    numbers: range
 
     @classmethod
     def of(cls, pool: Pool) -> "Blocks":
@@ -148,11 +150,15 @@ class Blocks:
             return pa.table({"number": [key[0].as_py()], "block": [pack(*Block.of(rows))]})
 
         count = math.ceil(pool.sizes[NO_FOLD] / pool.block_rows)
-        dealt = pool.rows.groupBy(F.pmod("id", F.lit(count)).alias("number"))
-        return cls(materialize(dealt.applyInArrow(packed, "number bigint, block binary")), count)
+        dealt = pool.rows.withColumn("number", F.pmod("id", F.lit(count))).groupBy("number")
+        return cls(materialize(dealt.applyInArrow(packed, "number bigint, block binary")), range(count))
 
-    def only(self, number: int) -> "Blocks":
-        return Blocks(self.table.where(F.col("number") == number), 1)
+    def only(self, numbers: range) -> "Blocks":
+        return Blocks(self.table.where(F.col("number").isin(*numbers)), numbers)
+
+    @property
+    def count(self) -> int:
+        return len(self.numbers)
 
     def apply(self, runs: int, work: Callable[[int, int, Block], pa.RecordBatch], schema: str) -> DataFrame:
         """The rows that ``work`` makes of each run and block."""
@@ -181,7 +187,8 @@ class Blocks:
         if self.count * runs == 1 or self.count >= 16 * self.table.sparkSession.sparkContext.defaultParallelism:
             return self.table.selectExpr("*", f"sequence(0, {runs - 1}) AS runs")
         copies = self.table.selectExpr("*", f"explode(sequence(0, {runs - 1})) AS run")
-        placed = copies.repartitionById(min(self.count * runs, MAX_TASKS), F.expr(f"int(number * {runs} + run)"))
+        task = F.expr(f"int(run * {self.count} + number div {self.numbers.step})")
+        placed = copies.repartitionById(min(self.count * runs, MAX_TASKS), task)
         return placed.selectExpr("number", "block", "array(run) AS runs")
 
 

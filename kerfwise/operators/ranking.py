@@ -1,6 +1,6 @@
 """Exact ranks in groups of any size. A plain window would sort each group in a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -63,19 +63,25 @@ def values_at_ranks(values: DataFrame, ranks: Column, max_sorted: int = MAX_SORT
     them some fiftyfold. The last scan sorts the few that remain. Repeats of a bound are only ever counted.
     """
     steps = double_array(step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1))
-    between = F.expr("if(value > low AND value < high, value, NULL)")
     target = ["group", "n", "nulls", "rank"]
 
     def sketch(value: Column) -> Column:
         return F.percentile_approx(value, steps, 4 * SKETCH_STEPS).alias("marks")
 
-    def scan(brackets: DataFrame, marks: Column) -> DataFrame:
-        counts = F.expr("count_if(value <= low) AS below"), F.count(between).alias("inside")
-        return join_settled(values, brackets, ["group"]).groupBy(*target, "low", "high").agg(*counts, marks)
-
     def mark(index: str) -> str:
         return f"CASE WHEN rank < below THEN low WHEN rank >= below + inside THEN high ELSE marks[int({index})] END"
 
+    def scan(brackets: DataFrame, summary: Callable[[Column], Column]) -> DataFrame:
+        """Ranks with the same bounds, as neighbouring ones mostly have, share their part of the scan."""
+        bounds, between = ["group", "low", "high"], F.expr("if(value > low AND value < high, value, NULL)")
+        found = (
+            join_settled(values, brackets, ["group"])
+            .where("leads AND (value < high OR value = low)")
+            .groupBy(*bounds)
+            .agg(F.expr("count_if(value <= low) AS below"), F.count(between).alias("inside"), summary(between))
+        )
+        return join_settled(found, brackets, bounds)
+
     sketched = (
         values.groupBy("group")
         .agg(F.count("value").alias("n"), F.expr("count_if(value IS NULL) AS nulls"), sketch(F.col("value")))
@@ -86,8 +92,9 @@ def values_at_ranks(values: DataFrame, ranks: Column, max_sorted: int = MAX_SORT
     while True:
         low = mark(f"greatest(floor((rank - below) / inside * {SKETCH_STEPS}) - 1, 0)")
         high = mark(f"least(ceil((rank - below + 1) / inside * {SKETCH_STEPS}) + 1, {SKETCH_STEPS})")
-        brackets = settle(sketched.selectExpr(*target, f"{low} AS low", f"{high} AS high", "inside AS sketched"))
+        narrowed = sketched.selectExpr(*target, f"{low} AS low", f"{high} AS high", "inside AS sketched")
+        brackets = settle(narrowed.selectExpr("*", "rank = min(rank) OVER (PARTITION BY group, low, high) AS leads"))
         if brackets.where(F.col("sketched") * BRACKET_STEPS > max_sorted * SKETCH_STEPS).isEmpty():
-            remaining = F.sort_array(F.collect_list(between)).alias("marks")
-            return scan(brackets, remaining).selectExpr(*target, f"{mark('rank - below')} AS value")
-        sketched = scan(brackets, sketch(between))
+            remaining = scan(brackets, lambda between: F.sort_array(F.collect_list(between)).alias("marks"))
+            return remaining.selectExpr(*target, f"{mark('rank - below')} AS value")
+        sketched = scan(brackets, sketch)

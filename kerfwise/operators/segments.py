@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,51 +102,64 @@ class Segmentation:
         run = list(self.grid.on)
         return self.unusable().join(self.samples.select(*run).distinct(), run, "left_semi")
 
-    def channel_features(self, channels: Sequence[str] = CHANNELS) -> DataFrame:
-        """One row for each usable segment and ``channel``: its ``n`` numbers, seven statistics and three bands."""
-        return _named(union_all(self._described(channels)), channels)
+    def channel_statistics(self) -> DataFrame:
+        """For each usable segment and ``channel``, the count ``n`` of its numbers and their seven statistics."""
+        return _named(union_all(self._statistics()), CHANNELS)
+
+    def channel_bands(self) -> DataFrame:
+        """For each usable segment and spectral ``channel``, the count ``n`` of its numbers and their three bands."""
+        ship_package(self.samples.sparkSession)
+        series = _named(self._gathered_series(SPECTRAL_CHANNELS), SPECTRAL_CHANNELS)
+        shares = series.withColumns({"n": F.size("values").cast("bigint"), "bands": band_shares(F.col("values"))})
+        gathered = shares.select(*self.key, "channel", "n", "bands.*")
+        if self._long_cells is None:
+            return gathered
+        channel = [*self.key, "channel"]
+        cells = _named(self._long_cells, CHANNELS).where(F.col("channel").isin(*SPECTRAL_CHANNELS))
+        sizes = cells.groupBy(*channel).agg(F.count("value").alias("n"))
+        return gathered.unionByName(sizes.join(long_band_shares(cells.dropna(subset="value"), channel), channel, "left"))
 
     def feature_vectors(self) -> DataFrame:
         """The usable segments with ``features``: all of ``SIGNAL_FEATURES`` in order, null where undefined."""
-        described = f"struct(channel, array({', '.join(STATISTICS)}) AS statistics, array({', '.join(BANDS)}) AS bands)"
-        bands = ", ".join(f"channels[{CHANNELS.index(channel)}].bands" for channel in SPECTRAL_CHANNELS)
-        vectors = union_all(
-            part.groupBy(*self.key)
-            .agg(F.expr(f"sort_array(collect_list({described})) AS channels"))
-            .selectExpr(*self.key, f"concat(flatten(channels.statistics), {bands}) AS features")
-            for part in self._described(CHANNELS)
-        )
+
+        def in_one_row(channels: DataFrame, order: Column, columns: Sequence[str], name: str) -> DataFrame:
+            ordered = F.sort_array(F.collect_list(F.struct(order, F.array(*columns).alias("values"))))
+            return channels.groupBy(*self.key).agg(F.flatten(ordered["values"]).alias(name))
+
+        statistics = union_all(in_one_row(part, F.col("channel"), STATISTICS, "features") for part in self._statistics())
+        position = F.array_position(string_array(SPECTRAL_CHANNELS), F.col("channel"))
+        both = statistics.join(in_one_row(self.channel_bands(), position, BANDS, "bands"), list(self.key))
+        vectors = both.select(*self.key, F.concat("features", "bands").alias("features"))
         return vectors.join(self.usable(), list(self.key))
 
-    def _described(self, channels: Sequence[str]) -> Iterator[DataFrame]:
-        """Describe the ordinary segments and, if there are any, the very long ones."""
-        ship_package(self.samples.sparkSession)
-        bounds = self.usable().select(*self.key, *self.grid.on, "start_s", "end_s", "n_points")
-        is_long = F.col("n_points") > self.max_gathered
-        yield self._describe_gathered(self.grid.join(self.samples, bounds.where(~is_long)), channels)
-        if not bounds.where(is_long).isEmpty():
-            yield self._describe_spread(self.grid.join(self.samples, settle(bounds.where(is_long))), channels)
-
-    def _describe_gathered(self, matched: DataFrame, channels: Sequence[str]) -> DataFrame:
-        """One shuffle brings each segment's samples together; all the grouping after it stays in place."""
-        # Collecting shrinks nothing on the map side, so the rows are shuffled as they are.
-        series = self._series(matched.repartition(*self.key), self.key, ["time_s", "sample_id"], channels)
-        cells = series.select(
-            "*",
-            F.array_min("values").alias("low"),
-            F.array_max("values").alias("high"),
-            band_shares(F.when(self._is_spectral(channels), F.col("values"))).alias("bands"),
-        ).select("*", F.posexplode_outer("values").alias("position", "value"))
-        return self._statistics(cells, *(F.first(f"bands.{band}").alias(band) for band in BANDS))
-
-    def _describe_spread(self, matched: DataFrame, channels: Sequence[str]) -> DataFrame:
-        """Cut each segment into consecutive pieces, and let partial aggregates put the pieces together again."""
-        channel = [*self.key, "channel"]
+    def _statistics(self) -> Iterator[DataFrame]:
+        """The statistics of the ordinary segments and, if there are any, those of the very long ones."""
+        extents = self._gathered_series(CHANNELS).selectExpr("*", "array_min(values) AS low", "array_max(values) AS high")
+        unit = F.expr("if(high > low, (value - low) / (high - low), NULL)")
+        for cells in (_cells(extents), self._long_cells):
+            if cells is not None:
+                yield cells.withColumn("unit", unit).groupBy(*self.key, "channel").agg(*_aggregates(_LEVELS | _SHAPES))
+
+    def _bounds(self, condition: Column) -> DataFrame:
+        return self.usable().where(condition).select(*self.key, *self.grid.on, "start_s", "end_s")
+
+    def _gathered_series(self, channels: Sequence[str]) -> DataFrame:
+        """One shuffle brings each ordinary segment's samples together; all grouping after it stays in place."""
+        matched = self.grid.join(self.samples, self._bounds(F.col("n_points") <= self.max_gathered))
+        return _series(matched, self.key, ["time_s", "sample_id"], channels)
+
+    @cached_property
+    def _long_cells(self) -> DataFrame | None:
+        """The values of the very long segments, numbered across consecutive pieces that each fit into a task."""
+        bounds = self._bounds(F.col("n_points") > self.max_gathered)
+        if bounds.isEmpty():
+            return None
+        order, channel = [*self.key, "time_s", "sample_id"], [*self.key, "channel"]
+        matched = self.grid.join(self.samples, settle(bounds))
         # Stored row ids tell copies of a sample apart, so that even those can go to different tasks.
-        samples = matched.select(*self.key, "time_s", "sample_id", *channels, F.monotonically_increasing_id().alias("id"))
-        numbered = number_rows(materialize(samples), [*self.key, "time_s", "sample_id", "id"])
-        pieces = numbered.withColumn("piece", F.expr(f"row_no div {self.max_gathered}")).repartition(*self.key, "piece")
-        series = materialize(self._series(pieces, [*self.key, "piece"], ["row_no"], channels))
+        samples = materialize(matched.select(*order, *CHANNELS, F.monotonically_increasing_id().alias("id")))
+        pieces = number_rows(samples, [*order, "id"]).withColumn("piece", F.expr(f"row_no div {self.max_gathered}"))
+        series = materialize(_series(pieces, [*self.key, "piece"], ["row_no"], CHANNELS))
         whole = Window.partitionBy(*channel)
         extents = series.select(
             *channel,
@@ -155,26 +169,21 @@ class Segmentation:
             F.min(F.array_min("values")).over(whole).alias("low"),
             F.max(F.array_max("values")).over(whole).alias("high"),
         )
-        cells = (
-            join_settled(series, settle(extents), [*channel, "piece"])
-            .select("*", F.posexplode_outer("values").alias("position", "value"))
-            .withColumn("position", F.col("earlier") + F.col("position"))
-        )
-        bands = long_band_shares(cells.where(self._is_spectral(channels)).where("value IS NOT NULL"), channel)
-        return self._statistics(cells).join(bands, channel, "left")
-
-    def _series(self, rows: DataFrame, group: Sequence[str], order: Sequence[str], channels: Sequence[str]) -> DataFrame:
-        """One row for each group and ``channel``, whose ``values`` are the channel's numbers in order."""
-        ordered = rows.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct(*order, *channels))).alias("samples"))
-        columns = ", ".join(f"samples.{channel}" for channel in channels)
-        numbers = F.array_compact(F.transform("cells", _number_reader(rows, channels)))
-        by_channel = ordered.selectExpr(*group, f"posexplode(array({columns})) AS (channel, cells)")
-        return by_channel.select(*group, "channel", numbers.alias("values"))
-
-    def _statistics(self, cells: DataFrame, *others: Column) -> DataFrame:
-        cells = cells.withColumn("unit", F.expr("if(high > low, (value - low) / (high - low), NULL)"))
-        return cells.groupBy(*self.key, "channel").agg(*_aggregates(_LEVELS | _SHAPES), *others)
-
-    @staticmethod
-    def _is_spectral(channels: Sequence[str]) -> Column:
-        return F.col("channel").isin([i for i, channel in enumerate(channels) if channel in SPECTRAL_CHANNELS])
+        cells = _cells(join_settled(series, settle(extents), [*channel, "piece"]))
+        return cells.withColumn("position", F.col("earlier") + F.col("position"))
+
+
+def _series(samples: DataFrame, group: Sequence[str], order: Sequence[str], channels: Sequence[str]) -> DataFrame:
+    """One row for each group and ``channel``, whose ``values`` are the channel's numbers in order."""
+    # Collecting shrinks nothing on the map side, so the rows are shuffled as they are.
+    grouped = samples.repartition(*group).groupBy(*group)
+    ordered = grouped.agg(F.sort_array(F.collect_list(F.struct(*order, *channels))).alias("samples"))
+    columns = ", ".join(f"samples.{channel}" for channel in channels)
+    numbers = F.array_compact(F.transform("cells", _number_reader(samples, channels)))
+    by_channel = ordered.selectExpr(*group, f"posexplode(array({columns})) AS (channel, cells)")
+    return by_channel.select(*group, "channel", numbers.alias("values"))
+
+
+def _cells(series: DataFrame) -> DataFrame:
+    """One row for each ``value`` and its ``position``; a single null for an empty series."""
+    return series.select("*", F.posexplode_outer("values").alias("position", "value")).drop("values")

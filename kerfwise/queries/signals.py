@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerfwise.domain import BANDS, CHANNELS, PARAMETERS, RUN, SIGNAL_FEATURES, SPECTRAL_CHANNELS
+from kerfwise.domain import BANDS, CHANNELS, PARAMETERS, RUN, SIGNAL_FEATURES
 from kerfwise.operators import intervals
 from kerfwise.operators.cleaning import coerce_numbers
 from kerfwise.operators.layout import local_table, spread
@@ -42,17 +42,17 @@ def segment_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 def segment_kurtosis(spark: SparkSession, tables: str) -> DataFrame:
     """Peakedness of every channel during every cut, which reveals the impacts of a damaged tool."""
-    return cut_tables(spark, tables).channel_features().select("segment_id", "channel", "n", "kurtosis")
+    return cut_tables(spark, tables).channel_statistics().select("segment_id", "channel", "n", "kurtosis")
 
 
 def segment_slope(spark: SparkSession, tables: str) -> DataFrame:
     """Trend of every channel during every cut, per sample."""
-    return cut_tables(spark, tables).channel_features().select("segment_id", "channel", "n", "slope")
+    return cut_tables(spark, tables).channel_statistics().select("segment_id", "channel", "n", "slope")
 
 
 def segment_band_energy(spark: SparkSession, tables: str) -> DataFrame:
     """Shares of vibration power in the low, middle and high band during every cut."""
-    return cut_tables(spark, tables).channel_features(SPECTRAL_CHANNELS).select("segment_id", "channel", "n", *BANDS)
+    return cut_tables(spark, tables).channel_bands().select("segment_id", "channel", "n", *BANDS)
 
 
 def variance_filter(spark: SparkSession, tables: str) -> DataFrame:
