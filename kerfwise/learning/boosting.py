@@ -185,4 +185,4 @@ class BoostingLearner:
         """The starting point, as a tree of one leaf: the mean, or equal odds for the classes that occur."""
         goal = self.pool.goal
         margins = [0.0 if label in goal.class_weights[held_out] else -np.inf for label in goal.classes]
-        return Trees.leaf(np.array(margins or [self.pool.means[held_out]]), self.pool.width)
+        return Trees.constant(np.array([margins or [self.pool.means[held_out]]]), self.pool.width)

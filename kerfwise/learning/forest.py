@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -236,11 +237,12 @@ def _finish_cell(
     for settings in candidates:
         random = np.random.default_rng([seed, cell])
         offered = max(1, int(INPUTS_PER_NODE[settings.inputs_per_node](width)))
-        count = len(range(trunks.trunk[cell], settings.trees, TRUNKS))
-        samples = np.stack([np.bincount(random.integers(size, size=size), minlength=size) for _ in range(count)])
-        batches = np.array_split(samples * weights, min(count, math.ceil(count * size * offered / _BATCH_VALUES)))
-        depth = settings.depth - trunks.level[cell]
-        yield Trees.join([grow(binned, targets, batch, depth, settings.min_leaf, offered, random) for batch in batches])
+        count, depth = len(range(trunks.trunk[cell], settings.trees, TRUNKS)), settings.depth - trunks.level[cell]
+        grown = [Trees.constant(np.zeros((0, targets.shape[1])), width)]
+        for batch in batched(range(count), math.ceil(_BATCH_VALUES / (size * offered))):
+            samples = np.stack([np.bincount(random.integers(size, size=size), minlength=size) for _ in batch])
+            grown.append(grow(binned, targets, samples * weights, depth, settings.min_leaf, offered, random))
+        yield Trees.join(grown)
 
 
 _VOTES = "voters bigint, totals array<double>"

@@ -28,9 +28,11 @@ class Trees(NamedTuple):
     gains: np.ndarray
 
     @classmethod
-    def leaf(cls, value: np.ndarray, width: int) -> "Trees":
-        """One tree that gives ``value`` whatever its ``width`` inputs are."""
-        return cls(np.intp([0]), np.int16([0]), np.float32([np.inf]), np.int32([0]), value[None], np.zeros(width))
+    def constant(cls, values: np.ndarray, width: int) -> "Trees":
+        """For each row of ``values``, a tree that gives it whatever the ``width`` inputs are."""
+        nodes = np.arange(len(values), dtype=np.int32)
+        never = np.full(len(values), np.inf, np.float32)
+        return cls(nodes, np.zeros(len(values), np.int16), never, nodes, values, np.zeros(width))
 
     @classmethod
     def join(cls, parts: Sequence["Trees"]) -> "Trees":

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,20 +91,21 @@ def reading_inputs(scaler: Scaler) -> Column:
 
 @dataclass(frozen=True)
 class LifeDataset:
-    """A prepared dataset in ``folder``: the training ``table``, its ``scaler.json`` and a ``report.json``."""
+    """A prepared dataset in ``folder``: the training table ``matrix``, its ``scaler.json`` and a ``report.json``."""
 
     spark: SparkSession
     folder: str
 
-    def table(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/table")
+    @cached_property
+    def matrix(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/matrix")
 
     def scaler(self) -> Scaler:
         return Scaler.load(self.spark, f"{self.folder}/scaler.json")
 
     def problem(self) -> Problem:
         """Estimating a tool's remaining life from the product type and the process values alone."""
-        rows = self.table().select("udi", "rul", "split", F.array(*INPUT_COLUMNS.values()).alias("inputs"))
+        rows = self.matrix.select("udi", "rul", "split", F.array(*INPUT_COLUMNS.values()).alias("inputs"))
         return Problem(rows, ["udi"], "rul", False, list(INPUT_COLUMNS), self.scaler(), DEFAULT_SETTINGS, SEARCH_SPACES)
 
     def restored(self) -> DataFrame:
@@ -111,7 +113,7 @@ class LifeDataset:
         scaler = self.scaler()
         measures = [scaler.restore(name, F.col(SCALED_COLUMNS[name])).alias(name) for name in MEASURES]
         product_type = from_one_hot(TYPE_FLAGS, DEFAULT_TYPE).alias("product_type")
-        return self.table().select("udi", product_type, *measures, "rul", "split")
+        return self.matrix.select("udi", product_type, *measures, "rul", "split")
 
     def examples(self, count: int = 5, seed: int = SEED) -> DataFrame:
         """A few test rows as requests, with their true remaining life."""
@@ -145,7 +147,7 @@ def prepare_life_table(
         "machine_failure",
         "split",
     )
-    sizes = splits.split_sizes(write_table(table, f"{folder}/table"), "machine_failure")
+    sizes = splits.split_sizes(write_table(table, f"{folder}/matrix"), "machine_failure")
     scaler.save(spark, f"{folder}/scaler.json")
     by_split = {split: sum(n for (side, _), n in sizes.items() if side == split) for split in splits.SPLITS}
     write_json(spark, f"{folder}/report.json", {"target": target, "splits": by_split})
@@ -157,7 +159,7 @@ def prepare_life_table(
             "wear_limit": wear_limit,
         },
         inputs=[name],
-        outputs=[f"{folder}/{output}" for output in ("table", "scaler.json", "report.json")],
+        outputs=[f"{folder}/{output}" for output in ("matrix", "scaler.json", "report.json")],
         steps=[
             "fill holes with the median or the commonest value",
             "clamp outliers to the quartile fences",

@@ -18,7 +18,7 @@ from kerfwise.learning.forest import UNLIMITED_DEPTH, ForestSettings
 from kerfwise.learning.genetic import Between
 from kerfwise.operators import splits
 from kerfwise.operators.cleaning import coerce_numbers
-from kerfwise.operators.layout import materialize, settle
+from kerfwise.operators.layout import join_settled, materialize, settle
 from kerfwise.operators.oversampling import oversample
 from kerfwise.operators.scaling import Scaler, feature_variation
 from kerfwise.operators.segments import Segmentation
@@ -66,18 +66,18 @@ def cut_archives(members: DataFrame, labelled_only: bool = True) -> Segmentation
     pairs = settle(archives.pair_files(members).selectExpr("label_file_id AS file_id", "signal_file_id", *RUN))
 
     def samples() -> DataFrame:
-        records = archives.read_signal_files(members, pairs.groupBy("signal_file_id").agg(
-            *(F.min(name).alias(name) for name in RUN)
-        ).withColumnRenamed("signal_file_id", "file_id"))
-        return materialize(records.drop(*RUN).withColumnsRenamed({"file_id": "signal_file_id", "line_no": "sample_id"}))
+        paired = pairs.selectExpr("signal_file_id AS file_id", *RUN).dropDuplicates(["file_id"])
+        records = archives.read_signal_files(members, paired).drop(*RUN)
+        return materialize(records.withColumnsRenamed({"file_id": "signal_file_id", "line_no": "sample_id"}))
 
     def segments() -> DataFrame:
         records = archives.read_label_files(members, pairs).drop("tool", "workpiece")
         records = records.withColumns(one_hot(F.col("direction"), DIRECTION_FLAGS))
-        stored = materialize(records.join(pairs.drop(*RUN), "file_id"))
+        stored = materialize(join_settled(records, pairs, ["file_id", *RUN]))
         return stored.where("label IS NOT NULL") if labelled_only else stored
 
-    return Segmentation.of(*concurrently(members.sparkSession, samples, segments), ["file_id", "line_no"], ["signal_file_id"])
+    parsed = concurrently(members.sparkSession, samples, segments)
+    return Segmentation.of(*parsed, key=["file_id", "line_no"], run=["signal_file_id"])
 
 
 def kept_values(features: Column, kept: Sequence[str]) -> Column:
@@ -187,10 +187,10 @@ def prepare_runs(samples: DataFrame, labels: DataFrame, folder: str, **options)
 
 
 def prepare_archives(spark: SparkSession, source: str | DataFrame, folder: str, **options) -> SegmentDataset:
-    """Prepare a dataset from the zip archives at a path, or from any listing of members."""
-    members, name = (archives.list_zip_members(spark, source), source) if isinstance(source, str) else (source, "archive_files")
-    cuts = cut_archives(members)
-    return prepare_segments(cuts, cuts.unusable(), [name], folder, **options)
+    """Prepare a dataset from the zip archives or the unpacked tree at a path, or from a table of members."""
+    is_path = isinstance(source, str)
+    cuts = cut_archives(archives.list_members(spark, source) if is_path else source)
+    return prepare_segments(cuts, cuts.unusable(), [source if is_path else "archive_files"], folder, **options)
 
 
 def prepare_segments(

@@ -96,6 +96,12 @@ def split_crosstab(spark: SparkSession, tables: str) -> DataFrame:
     return splits.crosstab(_usable_by_machine(spark, tables), "segments")
 
 
+def class_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Usable segments by condition and side of the random split, to see how few the rare conditions are judged on."""
+    cuts = cut_tables(spark, tables)
+    return splits.crosstab(splits.stratified_split(cuts.usable(), cuts.key, "label"), "segments")
+
+
 def class_weights(spark: SparkSession, tables: str) -> DataFrame:
     """The weights with which each condition counts equally among the laboratories' segments."""
     weighted = splits.with_class_weights(splits.training_pool(_usable_by_machine(spark, tables)))

@@ -31,6 +31,14 @@ SPLIT_CROSSTAB_SQL = f"""{WITH_MATRIX}, placed AS (
 SELECT split, label, count(segment_id) AS segments FROM grid LEFT JOIN placed USING (split, label) GROUP BY ALL
 """
 
+CLASS_DISTRIBUTION_SQL = f"""{WITH_MATRIX}, classes AS (
+    SELECT label, count(*) AS n, greatest(1, round_even(n * 0.15::DOUBLE, 0)) AS test, least(test, n - test) AS val
+    FROM usable GROUP BY label
+)
+SELECT unnest(['train', 'val', 'test']) AS split, label, unnest([n - val - test, val, test])::BIGINT AS segments
+FROM classes
+"""
+
 CLASS_WEIGHTS_SQL = f"""{WITH_MATRIX}
 SELECT segment_id, label, count(*) OVER (PARTITION BY label) AS class_rows,
        count(*) OVER () / (count(DISTINCT label) OVER () * class_rows) AS weight

@@ -15,6 +15,7 @@ from kerfwise.plans.training import Problem, Training, cross_validate, train
 from kerfwise.queries.matrices import segment_dataset
 from kerfwise.queries.process import life_dataset
 from kerfwise.session import concurrently, new_folder
+from kerfwise.sources.files import read_json
 from kerfwise.sources.tables import read_table
 
 
@@ -63,6 +64,13 @@ def train_status_boosting(spark: SparkSession, tables: str) -> DataFrame:
     return _with_probabilities(_predictions(_status(spark, tables), "boosting"))
 
 
+def status_model_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Precision, recall and F1 of the condition forest on its test segments, from the saved record."""
+    report = read_json(spark, f"{_train(_status(spark, tables)).folder}/metrics.json")["class_report"]
+    schema = "report_line string, support bigint, precision_score double, recall_score double, f1_score double"
+    return local_table(spark, (line.values() for line in report), schema)
+
+
 def train_status_forest_tuned(spark: SparkSession, tables: str) -> DataFrame:
     """Tune the condition forest genetically, refit and save the winner. Returns each segment's prediction."""
     predictions = _predictions(_status(spark, tables), "forest", tune=True)

@@ -54,7 +54,7 @@ def stratified_split(spark: SparkSession, tables: str) -> DataFrame:
 
 def prepare_life_table(spark: SparkSession, tables: str) -> DataFrame:
     """The stored training table: filled, clamped, derived, encoded, standardised and split."""
-    return life_dataset(spark, tables).table()
+    return life_dataset(spark, tables).matrix
 
 
 def life_scaler_store(spark: SparkSession, tables: str) -> DataFrame:

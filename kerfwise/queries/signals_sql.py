@@ -8,7 +8,7 @@ from kerfwise.domain import BANDS, CHANNELS, PARAMETERS, SIGNAL_FEATURES, SPECTR
 def number(text: str) -> str:
     decimal = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{decimal}') AND isfinite({value}) THEN {value} END"
+    return f"CASE WHEN regexp_full_match({text}::VARCHAR, '{decimal}') AND isfinite({value}) THEN {value} END"
 
 
 def numbers(columns: Iterable[str]) -> str:

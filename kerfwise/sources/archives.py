@@ -14,17 +14,16 @@ from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerfwise.domain import CHANNELS, LABEL_NAMES, PARAMETER_KEYS, PARAMETERS, RUN
 from kerfwise.functions.text import csv_fields, string_array
 from kerfwise.operators.cleaning import coerce_numbers
-from kerfwise.operators.layout import MAX_TASKS, join_settled, settle
+from kerfwise.operators.layout import MAX_TASKS, join_settled, materialize, settle
 from kerfwise.operators.ranking import number_rows
 from kerfwise.session import ship_package
-from kerfwise.sources.files import qualified
+from kerfwise.sources.files import list_files, open_file, qualified
 
 SIGNAL_SUFFIX = "mtc.csv"
 LABEL_SUFFIX = "label.csv"
@@ -45,22 +44,10 @@ FILES_PER_TASK = 64
 _FILE = ("file_id", *RUN)
 
 
-def open_file(uri: str) -> BinaryIO:
-    """Open a file on shared storage from inside a task. It is seekable, so a zip need not be read through."""
-    system, path = pyarrow.fs.FileSystem.from_uri(uri)
-    return system.open_input_file(path)
-
-
-def list_files(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
-    """The files at or below ``path``: their ``path``, escaped ``uri`` and ``modified`` time. None is opened."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return reader.load(path).selectExpr("path", "_metadata.file_path AS uri", "modificationTime AS modified")
-
-
 def list_zip_members(spark: SparkSession, path: str) -> DataFrame:
     """The members of the zip archives at or below ``path``. Newer archives and later members get higher ids."""
 
-    def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_directories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in (row for batch in batches for row in batch.to_pylist()):
             with open_file(archive["uri"]) as file, zipfile.ZipFile(file) as opened:
                 members = [{**archive, "member_no": i, "file_path": name} for i, name in enumerate(opened.namelist())]
@@ -70,7 +57,7 @@ def list_zip_members(spark: SparkSession, path: str) -> DataFrame:
     ship_package(spark)
     archives = number_rows(list_files(spark, path, "*.zip"), ["modified", "path"]).select("path", "uri", "row_no")
     members = archives.repartition(spark.sparkContext.defaultParallelism, "uri").mapInArrow(
-        list_members, "path string, uri string, row_no bigint, member_no bigint, file_path string"
+        read_directories, "path string, uri string, row_no bigint, member_no bigint, file_path string"
     )
     file_id = "shiftleft(row_no, 32) + member_no AS file_id"
     return members.selectExpr(file_id, "path AS archive_name", "file_path", "uri", "member_no")
@@ -89,6 +76,12 @@ def list_folder_members(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def list_members(spark: SparkSession, path: str) -> DataFrame:
+    """The members of the zip archives at ``path`` or, if there are none, the files of the tree there."""
+    is_unpacked = list_files(spark, path, "*.zip").isEmpty()
+    return materialize(list_folder_members(spark, path) if is_unpacked else list_zip_members(spark, path))
+
+
 def is_run_file(suffix: str) -> Column:
     return F.col("file_path").endswith(suffix) & F.col("file_path").contains("/")
 

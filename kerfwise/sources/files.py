@@ -1,8 +1,12 @@
 """Small documents and whole tables on any file system that Spark can reach."""
 
 import json
-from typing import Any
+import re
+from string import punctuation
+from typing import Any, BinaryIO
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,6 +33,24 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
+def list_files(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
+    """The files at or below ``path``: their ``path``, escaped ``uri`` and ``modified`` time. None is opened."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    return reader.load(path).selectExpr("path", "_metadata.file_path AS uri", "modificationTime AS modified")
+
+
+def locate_in_task(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Like :func:`locate`, but for Python code on an executor, which has no JVM to ask."""
+    # Unlike Hadoop, Arrow wants spaces and non-ASCII characters escaped, and knows S3 by one scheme only.
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe=punctuation)))
+
+
+def open_file(uri: str) -> BinaryIO:
+    """Open a listed file from inside a task. It is seekable, so a zip need not be read through."""
+    system, path = locate_in_task(uri)
+    return system.open_input_file(path)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = locate(spark, path)
     stream = system.open(location)

@@ -13,7 +13,7 @@ from kerfwise.domain import MEASURES
 from kerfwise.operators.cleaning import fill_missing
 from kerfwise.operators.layout import union_all
 from kerfwise.session import ship_package
-from kerfwise.sources.archives import list_files, open_file
+from kerfwise.sources.files import list_files, open_file
 from kerfwise.sources.tables import SCHEMAS
 
 # Our column names and their headers in the files.

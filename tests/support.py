@@ -1,10 +1,13 @@
 """Helpers shared by the tests: building small tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,19 @@ from pyspark.sql.types import StructType
 from kerfwise.sources.tables import SCHEMAS
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of the input table ``name``; columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
@@ -41,6 +57,26 @@ def run_sql(tables: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def held_out_size(rows: int) -> int:
+    return max(1, round(0.15 * rows))
+
+
+def assert_stratified(rows: pd.DataFrame, stratum: str) -> None:
+    """Each stratum of these distinct rows is split 70/15/15."""
+    for _, group in rows.groupby(stratum):
+        test = held_out_size(len(group))
+        assert [(group.split == split).sum() for split in ("test", "val")] == [test, min(test, len(group) - test)]
+
+
+def macro_f1(truth: pd.Series, predicted: pd.Series) -> float:
+    pairs = [(truth == label, predicted == label) for label in {*truth, *predicted}]
+    return fmean(2 * (true & claimed).sum() / (true.sum() + claimed.sum()) for true, claimed in pairs)
+
+
+def r_squared(truth: pd.Series, predicted: pd.Series) -> float:
+    return 1 - ((truth - predicted) ** 2).mean() / truth.var(ddof=0)
+
+
 def _order(row: tuple) -> tuple:
     """Sort by the exact columns first, so that noise in a float cannot reorder the rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]

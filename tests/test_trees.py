@@ -1,0 +1,59 @@
+"""The work of a single task, against a tree grown by exhaustive search."""
+
+import numpy as np
+import pytest
+
+from kerfwise.learning.trees import BINS, Binned, Trees, grow
+from kerfwise.operators.arrays import pack, unpack
+
+
+def exhaustive_fit(inputs, targets, weights, depth, min_leaf):
+    def error(side):
+        return (weights[side, None] * (targets[side] - np.average(targets[side], 0, weights[side])) ** 2).sum()
+
+    sides = [column <= value for column in inputs.T for value in np.unique(column)]
+    sides = [side for side in sides if min(side.sum(), (~side).sum()) >= min_leaf]
+    fitted = np.tile(np.average(targets, 0, weights), (len(targets), 1))
+    if depth and sides:
+        best = min(sides, key=lambda side: error(side) + error(~side))
+        for side in (best, ~best):
+            fitted[side] = exhaustive_fit(inputs[side], targets[side], weights[side], depth - 1, min_leaf)
+    return fitted
+
+
+@pytest.mark.parametrize(("outputs", "depth", "min_leaf"), [(1, 1, 1), (1, 5, 1), (3, 4, 1), (1, 30, 7), (2, 30, 1)])
+def test_trees_grown_together_match_exhaustive_search(outputs, depth, min_leaf):
+    random = np.random.default_rng(depth)
+    inputs = random.integers(0, [2, 12, 30, 1], (400, 4)).astype(np.float32)
+    targets = np.sin(inputs[:, 1 : outputs + 1]) + random.normal(size=(400, outputs))
+    weights = random.poisson(1.0, (2, 400)) * random.uniform(0.5, 2, 400)
+    trees = grow(Binned.of(inputs), targets, weights, depth, min_leaf)
+    removed = 0
+    for leaves, weight in zip(trees.leaves(inputs), weights):
+        drawn = weight > 0
+        expected = exhaustive_fit(inputs[drawn], targets[drawn], weight[drawn], depth, min_leaf)
+        assert trees.value[leaves[drawn]] == pytest.approx(expected)
+        removed += (weight[drawn, None] * (expected - np.average(targets, 0, weight)) ** 2).sum()
+    assert trees.gains.sum() == pytest.approx(removed) and trees.gains[3] == 0
+
+
+def test_bins_follow_the_quantiles_and_tell_adjacent_floats_apart():
+    close = np.float32([1, np.nextafter(np.float32(1), np.float32(2))] * 3200)
+    binned = Binned.of(np.stack([np.float32(np.arange(6400) ** 3), close], axis=1))
+    assert np.bincount(binned.codes[0]).tolist() == [100] * BINS
+    assert binned.codes[1, :2].tolist() == [0, 1]
+
+
+def test_a_tree_without_rows_is_a_leaf_of_zero():
+    inputs = np.float32([[1], [2]])
+    assert grow(Binned.of(inputs), np.ones((2, 1)), np.zeros((1, 2)), 3).total(inputs).tolist() == [[0], [0]]
+
+
+def test_joined_trees_can_be_stored_and_taken_apart():
+    random = np.random.default_rng(1)
+    inputs = np.float32(random.normal(size=(50, 2)))
+    parts = [grow(Binned.of(inputs), random.normal(size=(50, 1)), np.ones((1, 50)), depth) for depth in (0, 3, 1)]
+    joined = Trees(*unpack(pack(*Trees.join(parts))))
+    assert joined.total(inputs) == pytest.approx(sum(part.total(inputs) for part in parts))
+    assert all(np.array_equal(joined.tree(i).total(inputs), part.total(inputs)) for i, part in enumerate(parts))
+    assert joined.total(inputs[:0]).shape == (0, 1)
