@@ -17,13 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerfwise.functions.categories import look_up
-from kerfwise.learning.pool import ABSENT, NO_FOLD, Block, Goal, Pool, input_matrix
+from kerfwise.learning.pool import NO_FOLD, Block, Goal, Pool, input_matrix
 from kerfwise.learning.trees import Binned, Trees, grow
 from kerfwise.operators.arrays import from_matrix, pack, to_numpy, unpack
 from kerfwise.operators.layout import MAX_TASKS, Side, materialize, tiled_cogroup, union_all
@@ -60,13 +58,17 @@ class Trunks(NamedTuple):
     trunk: np.ndarray
     level: np.ndarray
 
+    def cells(self, inputs: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        """Each row's cell in each trunk. Its salt chooses among the cells of a leaf."""
+        leaves = self.trees.leaves(inputs).T
+        first, end = np.searchsorted(self.leaf, leaves), np.searchsorted(self.leaf, leaves, "right")
+        return (first + salts[:, None] % (end - first)).astype(np.int32)
+
     def route(self, rows: DataFrame, salt: Column) -> DataFrame:
         """Repeat each row with its ``cell`` in each trunk."""
 
         def cells(inputs: pa.Array, salts: pa.Array) -> pa.Array:
-            leaves = self.trees.leaves(input_matrix(inputs)).T
-            first, end = np.searchsorted(self.leaf, leaves), np.searchsorted(self.leaf, leaves, "right")
-            return from_matrix((first + to_numpy(salts)[:, None] % (end - first)).astype(np.int32))
+            return from_matrix(self.cells(input_matrix(inputs), to_numpy(salts)))
 
         if len(self.leaf) == TRUNKS:
             return rows.withColumn("cell", F.expr(f"explode(sequence(0, {TRUNKS - 1}))"))
@@ -82,14 +84,21 @@ class Forest:
 
     def score(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``scores``, the mean over all trees for ``inputs``. A small forest goes to the rows, else they to it."""
-        if self._in_memory is None:
-            return self._score_in_cells(rows, key)
-        whole = self._in_memory
+        # The salt comes from the inputs, so that equal inputs meet the same trees.
+        salt, trunks, held = F.xxhash64("inputs"), self.trunks, self._in_memory
+        if held is None:
+            return self._score_in_cells(rows, key, salt)
 
-        def scores(inputs: pa.Array) -> pa.Array:
-            return from_matrix(whole.value.total(input_matrix(inputs)) / len(whole.value.roots))
+        def scores(vectors: pa.Array, salts: pa.Array) -> pa.Array:
+            inputs = input_matrix(vectors)
+            totals, voters = np.zeros((len(inputs), trunks.trees.value.shape[1])), np.zeros((len(inputs), 1))
+            for reached in trunks.cells(inputs, to_numpy(salts)).T:
+                for cell in held.value.keys() & set(reached.tolist()):
+                    totals[reached == cell] += held.value[cell].total(inputs[reached == cell])
+                    voters[reached == cell] += len(held.value[cell].roots)
+            return from_matrix(totals / voters)
 
-        return rows.withColumn("scores", F.arrow_udf(scores, "array<double>")("inputs"))
+        return rows.withColumn("scores", F.arrow_udf(scores, "array<double>")("inputs", salt))
 
     def gains(self) -> np.ndarray:
         by_input = self.cells.select(F.posexplode("gains")).groupBy("pos").sum("col")
@@ -106,20 +115,19 @@ class Forest:
 
     @cached_property
     def _in_memory(self) -> Broadcast | None:
-        if len(self.trunks.leaf) > TRUNKS or self.cells.agg(F.sum("size")).first()[0] > MAX_BROADCAST_BYTES:
+        if self.cells.agg(F.sum("size")).first()[0] > MAX_BROADCAST_BYTES:
             return None
-        packed = self.cells.select("cell", "trees").toArrow().sort_by("cell")["trees"].to_pylist()
-        return self.cells.sparkSession.sparkContext.broadcast(Trees.join([Trees(*unpack(trees)) for trees in packed]))
+        by_cell = {cell: Trees(*unpack(trees)) for cell, trees in self.cells.select("cell", "trees").collect()}
+        return self.cells.sparkSession.sparkContext.broadcast(by_cell)
 
-    def _score_in_cells(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def _score_in_cells(self, rows: DataFrame, key: Sequence[str], salt: Column) -> DataFrame:
         def vote(visitors: pa.Table, cell: pa.Table) -> pa.Table:
             trees = Trees(*unpack(cell["trees"][0].as_py()))
             inputs = input_matrix(visitors["inputs"]) if len(visitors) else np.zeros((0, 1))
             return _votes(visitors.select(key), trees, inputs)
 
         rows = materialize(rows)
-        # The salt comes from the inputs, so that equal inputs meet the same trees.
-        visits = materialize(self.trunks.route(rows.select(*key, "inputs"), F.xxhash64("inputs")))
+        visits = self.trunks.route(rows.select(*key, "inputs"), salt)
         key_schema = ", ".join(f"{name} {kind}" for name, kind in rows.select(*key).dtypes)
         votes = tiled_cogroup(
             Side(visits, key, F.lit(len(self.trunks.trees.gains) / TILE_INPUT_VALUES)),
@@ -144,8 +152,8 @@ class ForestLearner:
 
         def grown(key: tuple, rows: pa.Table) -> pa.Table:
             trees = next(finish(key[0].as_py(), Block.of(rows), [settings]))
-            packed = pack(*trees)
-            return pa.table({"cell": rows["cell"][:1], "trees": [packed], "size": [len(packed)], "gains": [trees.gains]})
+            cell, packed = rows["cell"][:1], pack(*trees)
+            return pa.table({"cell": cell, "trees": [packed], "size": [len(packed)], "gains": [trees.gains]})
 
         cells = self._by_cell(trunks).applyInArrow(grown, "cell int, trees binary, size bigint, gains array<double>")
         shared = trunks.trees._replace(gains=trunks.trees.gains * settings.trees / TRUNKS)
@@ -194,18 +202,17 @@ class ForestLearner:
         if depth == 0:
             roots = {(trunk, 0): {"leftChild": -1, "rawCount": pool.sizes[held_out]} for trunk in range(TRUNKS)}
             return _lay_out(roots, pool)
-        features = array_to_vector(F.transform("inputs", lambda value: F.coalesce(value, F.lit(ABSENT))))
-        rows = pool.rows.where(F.col("fold") != held_out).withColumn("features", features)
-        if classes := pool.goal.classes:
-            label = look_up(F.col("target"), {name: float(position) for position, name in enumerate(classes)})
-            weight = look_up(F.col("target"), pool.goal.class_weights[held_out])
-            rows, estimator = rows.withColumns({"label": label, "weight": weight}), RandomForestClassifier(weightCol="weight")
-        else:
-            estimator = RandomForestRegressor(labelCol="target")
-        estimator.setParams(numTrees=TRUNKS, maxDepth=depth, minInstancesPerNode=pool.block_rows // 3, seed=self.seed)
+        estimator = (RandomForestClassifier if pool.goal.classes else RandomForestRegressor)(
+            featuresCol="vector",
+            weightCol="weight",
+            numTrees=TRUNKS,
+            maxDepth=depth,
+            minInstancesPerNode=pool.block_rows // 3,
+            seed=self.seed,
+        )
         # MLlib shows a tree's nodes only in its saved form.
         folder = new_folder(spark, "trunks")
-        estimator.fit(rows).save(folder)
+        estimator.fit(pool.labelled_vectors(held_out)).save(folder)
         nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
         return _lay_out({(node.treeID, node.id): node.asDict() for node in nodes}, pool)
 
@@ -255,6 +262,8 @@ def _votes(keys: pa.Table, trees: Trees, inputs: np.ndarray) -> pa.Table:
 
 def _mean_vote(votes: DataFrame, key: Sequence[str], outputs: int) -> DataFrame:
     """Average a row's votes, one per trunk. They are added in sorted order, so that equal votes give equal bits."""
-    gathered = votes.groupBy(*key).agg(F.sum("voters").alias("voters"), F.expr("sort_array(collect_list(totals)) totals"))
+    gathered = votes.groupBy(*key).agg(
+        F.sum("voters").alias("voters"), F.sort_array(F.collect_list("totals")).alias("totals")
+    )
     means = ", ".join(f"aggregate(totals, 0D, (sum, vote) -> sum + vote[{i}]) / voters" for i in range(outputs))
     return gathered.selectExpr(*key, f"array({means}) AS scores")

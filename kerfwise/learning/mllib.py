@@ -1,0 +1,93 @@
+"""MLlib's own tree ensembles behind the same interface as the other learners.
+
+They choose every split from all rows, at the price of one scan for each level of each boosted tree, and of a
+forest that has to fit into the application's memory.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerfwise.learning.boosting import BoostingSettings
+from kerfwise.learning.forest import ForestSettings
+from kerfwise.learning.pool import NO_FOLD, Pool, input_vector
+from kerfwise.learning.validation import fit_fold_by_fold
+
+
+@dataclass(frozen=True)
+class MLlibEnsemble:
+    """One fitted ensemble or, for boosted classes, one for each class against the rest."""
+
+    stages: PipelineModel
+
+    def score(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add the ``scores`` for ``inputs``, without a shuffle."""
+        models = self.stages.stages
+        if not models[0].hasParam("probabilityCol"):
+            scores = F.array(models[0].getPredictionCol())
+        elif not models[0].hasParam("stepSize"):
+            scores = vector_to_array(models[0].getProbabilityCol())
+        else:
+            shares = [vector_to_array(model.getProbabilityCol())[1] + 1e-12 for model in models]
+            scores = F.array(*(share / sum(shares) for share in shares))
+        scored = self.stages.transform(rows.withColumn("vector", input_vector("inputs")))
+        return scored.select(*rows.columns, scores.alias("scores"))
+
+    def gains(self) -> np.ndarray:
+        return sum(model.featureImportances.toArray() for model in self.stages.stages)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.stages.save(f"{folder}/stages")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "MLlibEnsemble":
+        return cls(PipelineModel.load(f"{folder}/stages"))
+
+
+@dataclass(frozen=True)
+class MLlibLearner:
+    """Fits MLlib's forests or boosted trees to a pool, as the settings say."""
+
+    pool: Pool
+    seed: int
+
+    def fit(self, settings: ForestSettings | BoostingSettings, held_out: int = NO_FOLD) -> MLlibEnsemble:
+        positions = range(len(self.pool.goal.classes))
+        flags = {f"is_{position}": (F.col("label") == position).cast("double") for position in positions}
+        stages = self._forest(settings) if isinstance(settings, ForestSettings) else self._boosting(settings, flags)
+        for number, stage in enumerate(stages):
+            stage.setParams(featuresCol="vector", weightCol="weight", seed=self.seed)
+            for output in filter(stage.hasParam, ["predictionCol", "rawPredictionCol", "probabilityCol"]):
+                stage.set(stage.getParam(output), f"{output}{number}")
+        return MLlibEnsemble(Pipeline(stages=stages).fit(self.pool.labelled_vectors(held_out).withColumns(flags)))
+
+    def out_of_fold(self, candidates: Sequence[ForestSettings | BoostingSettings]) -> DataFrame:
+        return fit_fold_by_fold(self, candidates)
+
+    def _forest(self, settings: ForestSettings) -> list[Estimator]:
+        estimator = RandomForestClassifier if self.pool.goal.classes else RandomForestRegressor
+        return [
+            estimator(
+                numTrees=settings.trees,
+                maxDepth=settings.depth,
+                minInstancesPerNode=settings.min_leaf,
+                featureSubsetStrategy="0.5" if settings.inputs_per_node == "half" else settings.inputs_per_node,
+            )
+        ]
+
+    @staticmethod
+    def _boosting(settings: BoostingSettings, class_flags: Sequence[str]) -> list[Estimator]:
+        options = {
+            "maxIter": settings.rounds,
+            "maxDepth": settings.depth,
+            "stepSize": settings.learning_rate,
+            "subsamplingRate": settings.row_share,
+        }
+        return [GBTClassifier(labelCol=flag, **options) for flag in class_flags] or [GBTRegressor(**options)]

@@ -1,5 +1,6 @@
 """A trained model with all that serving needs: its scaler, its ordered inputs and its classes."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, NamedTuple
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerfwise.learning.boosting import BoostedTrees, BoostingLearner, BoostingSettings
 from kerfwise.learning.forest import Forest, ForestLearner, ForestSettings
+from kerfwise.learning.mllib import MLlibEnsemble, MLlibLearner
 from kerfwise.learning.network import Network, NetworkLearner, NetworkSettings
 from kerfwise.learning.pool import Pool, best_guess, single_precision
 from kerfwise.learning.validation import Learner
@@ -18,15 +20,20 @@ from kerfwise.sources.files import read_json, write_json
 
 
 class ModelKind(NamedTuple):
+    """Kinds of one ``family`` take the same settings."""
+
+    family: str
     settings: type
     learner: Callable[[Pool, int], Learner]
     predictor: type
 
 
 KINDS = {
-    "forest": ModelKind(ForestSettings, ForestLearner, Forest),
-    "boosting": ModelKind(BoostingSettings, BoostingLearner, BoostedTrees),
-    "network": ModelKind(NetworkSettings, NetworkLearner, Network),
+    "forest": ModelKind("forest", ForestSettings, ForestLearner, Forest),
+    "boosting": ModelKind("boosting", BoostingSettings, BoostingLearner, BoostedTrees),
+    "network": ModelKind("network", NetworkSettings, NetworkLearner, Network),
+    "mllib_forest": ModelKind("forest", ForestSettings, MLlibLearner, MLlibEnsemble),
+    "mllib_boosting": ModelKind("boosting", BoostingSettings, MLlibLearner, MLlibEnsemble),
 }
 
 
@@ -38,7 +45,7 @@ class Model:
     inputs: Sequence[str]
     classes: Sequence[int]
     scaler: Scaler
-    predictor: Forest | BoostedTrees | Network
+    predictor: Forest | BoostedTrees | Network | MLlibEnsemble
 
     def predict(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Replace the array ``inputs`` by ``predicted``. ``key`` must identify the rows.
@@ -63,15 +70,21 @@ class Model:
         return sorted(zip(self.inputs, shares), key=lambda item: -item[1])
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model, in place of any earlier one in ``folder``."""
-        self.predictor.save(spark, folder)
-        self.scaler.save(spark, f"{folder}/scaler.json")
-        record = {"kind": self.kind, "settings": asdict(self.settings), "seed": self.seed}
+        """Store the model in ``folder``, in place of any earlier one.
+
+        Its files go into a new subfolder, to which ``model.json`` is pointed last. An interrupted save thus leaves
+        the earlier model whole, and a service that is still using that one is not disturbed.
+        """
+        version = f"version-{uuid.uuid4().hex}"
+        self.predictor.save(spark, f"{folder}/{version}")
+        self.scaler.save(spark, f"{folder}/{version}/scaler.json")
+        record = {"kind": self.kind, "settings": asdict(self.settings), "seed": self.seed, "version": version}
         write_json(spark, f"{folder}/model.json", {**record, "inputs": self.inputs, "classes": self.classes})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Model":
         record = read_json(spark, f"{folder}/model.json")
-        kind = KINDS[record["kind"]]
+        kind, files = KINDS[record["kind"]], f"{folder}/{record.pop('version')}"
         record["settings"] = kind.settings(**record["settings"])
-        return cls(**record, scaler=Scaler.load(spark, f"{folder}/scaler.json"), predictor=kind.predictor.load(spark, folder))
+        scaler = Scaler.load(spark, f"{files}/scaler.json")
+        return cls(**record, scaler=scaler, predictor=kind.predictor.load(spark, files))

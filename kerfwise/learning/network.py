@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerfwise.learning.pool import NO_FOLD, Block, Blocks, Goal, Pool, input_matrix
+from kerfwise.learning.validation import fit_fold_by_fold
 from kerfwise.operators.arrays import from_matrix, pack, unpack
-from kerfwise.operators.layout import union_all
 from kerfwise.sources.files import read_bytes, write_bytes
 
 EPOCHS_PER_SCAN = 5
@@ -126,6 +126,8 @@ class _Lesson:
 
 
 class NetworkLearner:
+    """Fits networks to a pool, which it deals into blocks once."""
+
     def __init__(self, pool: Pool, seed: int):
         if pool.goal.classes:
             raise ValueError("the network estimates a number; it cannot classify")
@@ -156,11 +158,4 @@ class NetworkLearner:
         return Network(layers)
 
     def out_of_fold(self, candidates: Sequence[NetworkSettings]) -> DataFrame:
-        """``scores`` for each ``candidate`` number and row ``id``, from a network that did not see the row's fold."""
-        return union_all(
-            self.fit(settings, fold)
-            .score(self.pool.rows.where(F.col("fold") == fold), ["id"])
-            .selectExpr(f"{number}L AS candidate", "id", "scores")
-            for number, settings in enumerate(candidates)
-            for fold in self.pool.folds
-        )
+        return fit_fold_by_fold(self, candidates)

@@ -14,8 +14,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerfwise.functions.categories import look_up
 from kerfwise.operators.arrays import from_matrix, pack, to_matrix, to_numpy, unpack
-from kerfwise.operators.layout import MAX_TASKS, materialize
+from kerfwise.operators.layout import MAX_TASKS, collect_few, materialize
 from kerfwise.operators.splits import assign_folds, balancing_weights
 from kerfwise.session import ship_package
 
@@ -37,6 +38,10 @@ def input_matrix(inputs: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.nan_to_num(to_matrix(inputs), nan=ABSENT)
 
 
+def input_vector(inputs: str) -> Column:
+    return array_to_vector(F.transform(inputs, lambda value: F.coalesce(value, F.lit(ABSENT))))
+
+
 def best_guess(scores: Column, classes: Sequence[int]) -> Column:
     """The likeliest of the ``classes``, or a regression's estimate if there are none."""
     if not classes:
@@ -67,12 +72,12 @@ class Goal:
 
     def examples(self, block: Block, held_out: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Inputs, targets (a column for each class) and weights of the rows outside the fold ``held_out``."""
-        kept = (block.folds != held_out) | (held_out == NO_FOLD)
-        targets = block.targets[kept, None]
+        kept = block.folds != held_out
+        inputs, targets = block.inputs[kept], block.targets[kept, None]
         if not self.classes:
-            return block.inputs[kept], targets, np.ones(len(targets))
+            return inputs, targets, np.ones(len(targets))
         indicators = (targets == self.classes).astype(float)
-        return block.inputs[kept], indicators, indicators @ [self.class_weights[held_out].get(c, 0) for c in self.classes]
+        return inputs, indicators, indicators @ [self.class_weights[held_out].get(name, 0) for name in self.classes]
 
 
 @dataclass(frozen=True)
@@ -108,7 +113,7 @@ class Pool:
         )
         label = F.expr("int(target) AS label" if classifies else "0 AS label")
         figures = map(F.expr, ["count(*) AS size", "sum(target) AS total", "max(size(inputs)) AS width"])
-        strata = sorted(stored.groupBy("fold", label).agg(*figures).collect())
+        strata = sorted(collect_few(stored.groupBy("fold", label).agg(*figures)))
         if not strata:
             raise ValueError("there are no rows to learn from")
         sizes, means, weights = {}, {}, {}
@@ -124,6 +129,15 @@ class Pool:
     def row_id(key: Sequence[str]) -> Column:
         return F.xxhash64(*key).alias("id")
 
+    def labelled_vectors(self, held_out: int) -> DataFrame:
+        """The rows outside a fold as MLlib takes them: ``vector``, ``weight``, and classes numbered in ``label``."""
+        label, weight = F.col("target"), F.lit(1.0)
+        if self.goal.classes:
+            weight = look_up(label, self.goal.class_weights[held_out])
+            label = look_up(label, {name: float(position) for position, name in enumerate(self.goal.classes)})
+        rows = self.rows.where(F.col("fold") != held_out)
+        return rows.select(input_vector("inputs").alias("vector"), weight.alias("weight"), label.alias("label"))
+
     @property
     def folds(self) -> list[int]:
         """The folds that can be held out: those that have rows and leave rows."""

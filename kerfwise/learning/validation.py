@@ -1,13 +1,17 @@
 """Cross-validation: judging settings on rows that the fitted models did not see."""
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import product
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerfwise.learning.pool import Pool, best_guess
+from kerfwise.operators.layout import union_all
 from kerfwise.operators.metrics import classification_metrics, label_pairs, regression_metrics
+from kerfwise.session import concurrently
 
 
 class Learner(Protocol):
@@ -15,9 +19,23 @@ class Learner(Protocol):
 
     pool: Pool
 
-    def fit(self, settings: Any) -> Any: ...
+    def fit(self, settings: Any) -> Any:
+        """A predictor fitted to the whole pool."""
 
-    def out_of_fold(self, candidates: Sequence[Any]) -> DataFrame: ...
+    def out_of_fold(self, candidates: Sequence[Any]) -> DataFrame:
+        """``scores`` for each ``candidate`` number and row ``id``, from a model that did not see the row's fold."""
+
+
+def fit_fold_by_fold(learner: Any, candidates: Sequence[Any]) -> DataFrame:
+    """``out_of_fold`` for a learner whose fits share no work, and whose ``fit`` takes the fold to hold out."""
+    rows = learner.pool.rows
+
+    def scores(number: int, fold: int) -> DataFrame:
+        scored = learner.fit(candidates[number], fold).score(rows.where(F.col("fold") == fold), ["id"])
+        return scored.selectExpr(f"{number}L AS candidate", "id", "scores")
+
+    runs = product(range(len(candidates)), learner.pool.folds)
+    return union_all(concurrently(rows.sparkSession, *(partial(scores, *run) for run in runs)))
 
 
 def out_of_fold_predictions(learner: Learner, candidates: Sequence[Any]) -> DataFrame:

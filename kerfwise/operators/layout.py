@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,6 +40,14 @@ def join_settled(rows: DataFrame, settled: DataFrame, on: Sequence[str], how: st
     return rows.join(F.broadcast(settled) if settled.isLocal() else settled, list(on), how)
 
 
+def collect_few(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> list[Row]:
+    """Fetch a result that has to be small, such as one row for each class, and refuse it if it is not."""
+    fetched = rows.limit(max_rows + 1).collect()
+    if len(fetched) > max_rows:
+        raise ValueError(f"expected at most {max_rows} rows of {rows.columns}")
+    return fetched
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few values that the application holds, such as fitted statistics."""
     fields = StructType.fromDDL(schema)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerfwise.domain import SEED
 from kerfwise.functions.categories import look_up
 from kerfwise.functions.numbers import uniform_draw
-from kerfwise.operators.layout import join_settled, local_table, settle
+from kerfwise.operators.layout import collect_few, join_settled, local_table, settle
 from kerfwise.operators.ranking import top_per_group, top_rows, values_at_ranks
 
 SPLITS = ("train", "val", "test")
@@ -77,7 +77,7 @@ def held_out(rows: DataFrame) -> DataFrame:
 
 def class_sizes(rows: DataFrame) -> dict[int, int]:
     """The number of rows with each ``label``."""
-    return dict(sorted(rows.groupBy("label").count().collect()))
+    return dict(sorted(collect_few(rows.groupBy("label").count())))
 
 
 def balancing_weights(sizes: Mapping[int, int]) -> dict[int, float]:
@@ -95,14 +95,16 @@ def with_class_weights(rows: DataFrame) -> DataFrame:
 
 def split_sizes(rows: DataFrame, label: str = "label") -> Counter[tuple[str | None, int]]:
     """The number of rows for each split and class. Combinations that do not occur count 0."""
-    return Counter({(split, value): size for split, value, size in rows.groupBy("split", label).count().collect()})
+    counts = collect_few(rows.groupBy("split", label).count())
+    return Counter({(split, value): size for split, value, size in counts})
 
 
 def crosstab(rows: DataFrame, name: str) -> DataFrame:
     """The size, as column ``name``, of every combination of a split and a label that each occur in some split."""
     sizes = split_sizes(rows.where("split IS NOT NULL"))
     cells = product(sorted({split for split, _ in sizes}), sorted({label for _, label in sizes}))
-    return local_table(rows.sparkSession, [(*cell, sizes[cell]) for cell in cells], f"split string, label int, {name} bigint")
+    counts = [(split, label, sizes[split, label]) for split, label in cells]
+    return local_table(rows.sparkSession, counts, f"split string, label int, {name} bigint")
 
 
 def draw_examples(

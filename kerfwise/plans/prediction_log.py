@@ -31,15 +31,11 @@ class PredictionLog:
         ``answers`` have a ``kind``, ``request_id``, ``received_at`` and the three display columns. Because known
         requests are left out and a batch appears whole or not at all, a retry never adds anything twice.
         """
-        request = ["kind", "request_id"]
-        new = answers.select(*request, "received_at", "input_summary", "result_text", "confidence")
-        batches, last_id = self._table.batches(), None
+        request, batches, last_id = ["request_id", "kind"], self._table.batches(), None
         if batches:
-            # The range of ids lets the scan skip the old parts of the log.
-            low, high = new.agg(F.min("request_id"), F.max("request_id")).first()
-            stored = self._table.read()
-            new = new.join(stored.where(F.col("request_id").between(low, high)), request, "left_anti")
-            last_id = stored.where(F.col("batch") == batches[-1]).agg(F.max("log_id")).first()[0]
+            last_id = self._table.read().where(F.col("batch") == batches[-1]).agg(F.max("log_id")).first()[0]
+        records = answers.select(*request, "received_at", "input_summary", "result_text", "confidence")
+        new = self._table.unseen(records, request, len(batches))
         numbered = number_rows(new, ["received_at", "request_id", "kind"])
         if not (batches and numbered.isEmpty()):
             stamps = {"log_id": F.col("row_no") + (last_id or 0), "ts": iso_second(F.col("received_at"))}

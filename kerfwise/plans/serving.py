@@ -14,27 +14,22 @@ from kerfwise.session import concurrently
 from kerfwise.sources.batches import BatchTable
 
 
-def sort_requests(
-    service: Service | type[Service], requests: DataFrame, folder: str, batch: int = 0
-) -> tuple[DataFrame, DataFrame]:
-    """Store the accepted and the rejected requests apart, each once, and return the two stored batches."""
-    spark = requests.sparkSession
-    checked = service.check(distinct_requests(requests)).persist()
-    try:
-        is_accepted = F.col("reject_reason").isNull()
-        sides = {"accepted": checked.where(is_accepted).select(*requests.columns), "rejected": checked.where(~is_accepted)}
-        writes = (partial(BatchTable(spark, f"{folder}/{name}").write, batch, rows) for name, rows in sides.items())
-        accepted, rejected = concurrently(spark, *writes)
-        return accepted, rejected
-    finally:
-        checked.unpersist()
+def sort_requests(service: Service | type[Service], requests: DataFrame, ledger: BatchTable, batch: int) -> DataFrame:
+    """Check the requests that ``ledger`` does not hold yet, each once, and store them there as ``batch``.
+
+    Accepted and rejected requests go into partitions of their own, by ``verdict``. Returns the stored batch.
+    """
+    checked = service.check(ledger.unseen(distinct_requests(requests), ["request_id"], batch))
+    verdict = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
+    return ledger.write(batch, checked.withColumn("verdict", verdict), partition_by=["verdict"])
 
 
 @dataclass(frozen=True)
 class ServiceDesk:
-    """Runs services, keeping the tables ``accepted``, ``rejected`` and ``answers`` under ``folder/kind``.
+    """Runs services, keeping the tables ``requests`` and ``answers`` of each under ``folder/kind``.
 
-    Every step is a numbered batch, so a batch that failed halfway can be handled again.
+    Every step is a numbered batch, so a batch that failed halfway can be handled again. A request is served in the
+    first batch that brings it, however late or often it comes.
     """
 
     spark: SparkSession
@@ -42,11 +37,13 @@ class ServiceDesk:
     services: Sequence[Service]
     log: PredictionLog | None = None
 
-    def handle(self, requests: Mapping[str, DataFrame], batch: int = 0) -> None:
+    def handle(self, requests: Mapping[str, DataFrame], batch: int) -> None:
         """Serve one batch, given as a table of requests for each service's kind."""
 
         def serve(service: Service) -> DataFrame:
-            accepted, _ = sort_requests(service, requests[service.kind], f"{self.folder}/{service.kind}", batch)
+            arrived = requests[service.kind]
+            checked = sort_requests(service, arrived, self._table(service.kind, "requests"), batch)
+            accepted = checked.where("verdict = 'accepted'").select(*arrived.columns)
             return self._table(service.kind, "answers").write(batch, service.answer(accepted))
 
         answers = concurrently(self.spark, *(partial(serve, service) for service in self.services))
@@ -57,7 +54,7 @@ class ServiceDesk:
         return self._table(kind, "answers").read()
 
     def rejected(self, kind: str) -> DataFrame:
-        return self._table(kind, "rejected").read()
+        return self._table(kind, "requests").read().where("verdict = 'rejected'")
 
     def outcomes(self, kind: str) -> DataFrame:
         """Every request with its answer or its ``reject_reason``."""

@@ -31,7 +31,7 @@ REPORTED_INPUTS = 5
 class Problem:
     """Something to learn. ``rows`` have the ``key``, the ``target``, a ``split`` and the array ``inputs``.
 
-    ``defaults`` and ``spaces`` give the settings and the search space of each kind of model; the first is the usual.
+    ``defaults`` and ``spaces`` give the settings and the search space by family of model; the first is the usual one.
     """
 
     rows: DataFrame
@@ -44,9 +44,10 @@ class Problem:
     spaces: Mapping[str, SearchSpace]
 
     def choose(self, kind: str | None) -> str:
-        if kind is not None and kind not in self.defaults:
-            raise ValueError(f"the kind of model must be one of {list(self.defaults)}, got {kind!r}")
-        return kind or next(iter(self.defaults))
+        suitable = [name for family in self.defaults for name in KINDS if KINDS[name].family == family]
+        if kind is not None and kind not in suitable:
+            raise ValueError(f"the kind of model must be one of {suitable}, got {kind!r}")
+        return kind or suitable[0]
 
     def learner(self, kind: str, seed: int, folds: int) -> Learner:
         pool = Pool.of(training_pool(self.rows), self.key, self.target, self.classifies, seed, folds)
@@ -76,14 +77,14 @@ def train(
     Test rows enter neither tuning nor fitting. A kind of model that has no search space is never tuned.
     """
     spark, kind = problem.rows.sparkSession, problem.choose(kind)
-    tune = tune and kind in problem.spaces
-    learner = problem.learner(kind, seed, FOLDS if tune else 0)
-    settings, generations = problem.defaults[kind], []
-    if tune:
-        generations = search.run(settings, problem.spaces[kind], lambda new: fitness(learner, new), seed)
+    settings, space = problem.defaults[KINDS[kind].family], problem.spaces.get(KINDS[kind].family)
+    learner, generations = problem.learner(kind, seed, FOLDS if tune and space else 0), []
+    if tune and space:
+        generations = search.run(settings, space, lambda new: fitness(learner, new), seed)
         settings = generations[-1][0].settings
         logger.info("best fitness by generation: %s", [trials[0].fitness for trials in generations])
-    model = Model(kind, settings, seed, problem.inputs, learner.pool.goal.classes, problem.scaler, learner.fit(settings))
+    predictor = learner.fit(settings)
+    model = Model(kind, settings, seed, problem.inputs, learner.pool.goal.classes, problem.scaler, predictor)
     scores, ranking, _ = concurrently(
         spark, lambda: evaluate(model, problem), model.importances, lambda: model.save(spark, folder)
     )
@@ -113,7 +114,8 @@ def cross_validate(problem: Problem, kind: str | None = None, seed: int = SEED)
     The score is macro-F1 or the mean absolute error. Test rows stay untouched and have nulls.
     """
     kind = problem.choose(kind)
-    predictions = materialize(out_of_fold_predictions(problem.learner(kind, seed, FOLDS), [problem.defaults[kind]]))
+    settings = problem.defaults[KINDS[kind].family]
+    predictions = materialize(out_of_fold_predictions(problem.learner(kind, seed, FOLDS), [settings]))
     scores = {fold: score for (_, fold), score in fold_scores(predictions, problem.classifies).items()}
     scored = predictions.select(
         "id",

@@ -19,6 +19,7 @@ from kerfwise.queries.matrices import saved_machine_scaler, segment_dataset
 from kerfwise.queries.models import saved_model
 from kerfwise.queries.process import life_dataset, saved_process_scaler
 from kerfwise.session import concurrently, new_folder
+from kerfwise.sources.batches import BatchTable
 from kerfwise.sources.tables import read_table
 
 
@@ -37,7 +38,7 @@ def diagnosis_service(spark: SparkSession, tables: str) -> DiagnosisService:
 def _serve(spark: SparkSession, tables: str, service: Service, log: PredictionLog | None = None) -> ServiceDesk:
     folder = new_folder(spark, "service")
     desk = ServiceDesk(spark, folder, [service], log or PredictionLog(spark, f"{folder}/log"))
-    desk.handle({service.kind: read_table(spark, tables, service.table)})
+    desk.handle({service.kind: read_table(spark, tables, service.table)}, batch=0)
     return desk
 
 
@@ -49,8 +50,9 @@ def validate_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Sort the requests of all three kinds into accepted and rejected. Returns each with the reason, if any."""
 
     def verdicts(service: type[Service]) -> DataFrame:
-        stored = sort_requests(service, read_table(spark, tables, service.table), new_folder(spark, "requests"))
-        return union_all(stored).select(F.lit(service.kind).alias("kind"), "request_id", "reject_reason", "missing_name")
+        ledger = BatchTable(spark, new_folder(spark, "requests"))
+        stored = sort_requests(service, read_table(spark, tables, service.table), ledger, batch=0)
+        return stored.select(F.lit(service.kind).alias("kind"), "request_id", "reject_reason", "missing_name")
 
     return union_all(concurrently(spark, *(partial(verdicts, service) for service in SERVICES)))
 

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from kerfwise.sources.files import child_names, exists, write_table
+from kerfwise.sources.files import child_names, exists, read_json, write_json
 
 
 @dataclass(frozen=True)
@@ -28,23 +29,40 @@ class BatchTable:
         folders = [name for name in child_names(self.spark, self.path) if name.startswith("batch=")]
         return sorted(filter(self.has, (int(name.removeprefix("batch=")) for name in folders)))
 
-    def write(self, batch: int, rows: DataFrame) -> DataFrame:
+    def write(self, batch: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as ``batch`` unless it is there already, and return the stored batch."""
-        if self.has(batch):
-            return self.spark.read.schema(rows.schema).parquet(self._folder(batch))
-        return write_table(rows, self._folder(batch))
+        complete = self.batches()
+        if not complete:
+            # An empty batch may have no file to tell the schema from.
+            write_json(self.spark, f"{self.path}/_schema.json", rows.schema.jsonValue())
+        if batch not in complete:
+            rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self._folder(batch))
+        return self.spark.read.schema(rows.schema).parquet(self._folder(batch))
 
     def read(self) -> DataFrame:
         """All rows, with the number of their ``batch``."""
         folders = [self._folder(batch) for batch in self.batches()]
         if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        schema = StructType.fromJson(read_json(self.spark, f"{self.path}/_schema.json")).add("batch", "long")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def latest(self, key: Sequence[str]) -> DataFrame:
         """The table read as a series of upserts: for each ``key``, the row of the newest batch."""
         age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("batch")))
         return self.read().withColumn("_age", age).where("_age = 1").drop("_age")
 
+    def unseen(self, rows: DataFrame, key: Sequence[str], batch: int) -> DataFrame:
+        """Those of ``rows`` whose ``key`` is in no batch before ``batch``.
+
+        The key's first column should roughly rise with time: its range in ``rows`` lets the scan skip old files.
+        """
+        if not any(earlier < batch for earlier in self.batches()):
+            return rows
+        low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
+        stored = self.read().where((F.col("batch") < batch) & F.col(key[0]).between(low, high)).select(*key)
+        seen = stored.join(rows.select(*key).distinct(), list(key), "left_semi")
+        return rows.join(seen, list(key), "left_anti").select(*rows.columns)
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

@@ -33,7 +33,8 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 
 def write_process_csv(readings: DataFrame, path: str) -> None:
-    readings.select(*HEADERS).toDF(*HEADERS.values()).write.mode("overwrite").options(**_DIALECT).csv(path)
+    """Export the readings into the new folder ``path``."""
+    readings.select(*HEADERS).toDF(*HEADERS.values()).write.options(**_DIALECT).csv(path)
 
 
 def read_process_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

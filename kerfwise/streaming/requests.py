@@ -14,7 +14,8 @@ from kerfwise.streaming.runner import start_stream
 def serve_requests(desk: ServiceDesk, streams: Mapping[str, DataFrame], every: str | None = None) -> StreamingQuery:
     """Serve a stream of requests for each of the desk's kinds, in a single query so that the log has one writer.
 
-    A request may come again days later, so ids are remembered without a watermark.
+    A request may come again at any time, so no watermark could bound a state of ids. The stream keeps none: the desk
+    knows from its stored requests which ones it has served.
     """
 
     def handle(batch: int, arrived: DataFrame) -> None:
@@ -22,4 +23,4 @@ def serve_requests(desk: ServiceDesk, streams: Mapping[str, DataFrame], every: s
         desk.handle(by_kind, batch)
 
     merged = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in streams.items())
-    return start_stream(merged.dropDuplicates(["kind", "request_id"]), handle, desk.folder, every)
+    return start_stream(merged, handle, desk.folder, every)

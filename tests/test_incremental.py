@@ -25,8 +25,8 @@ from tests.support import assert_same_rows, deliver, run_sql
 def crash_after_writing(patch: pytest.MonkeyPatch, table_name: str) -> None:
     write = BatchTable.write
 
-    def write_then_crash(self, batch, rows):
-        stored = write(self, batch, rows)
+    def write_then_crash(self, batch, rows, **options):
+        stored = write(self, batch, rows, **options)
         if self.path.endswith(table_name):
             raise OSError("planned crash")
         return stored
@@ -64,7 +64,7 @@ def test_requests_are_served_once_across_restarts(spark, odd_tables, tmp_path, s
         return serve_requests(streamed, {s.kind: read_stream(spark, str(tmp_path), s.table) for s in services})
 
     feed(odd_tables, tmp_path, [service.table for service in services], start, crash_at)
-    at_once.handle({service.kind: read_table(spark, odd_tables, service.table) for service in services})
+    at_once.handle({service.kind: read_table(spark, odd_tables, service.table) for service in services}, batch=0)
     for service in services:
         assert_same_rows(*(desk.outcomes(service.kind).drop("batch") for desk in (streamed, at_once)))
     assert_same_rows(*(desk.log.read().drop("log_id") for desk in (streamed, at_once)))

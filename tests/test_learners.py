@@ -4,8 +4,6 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from kerfwise.learning import forest
@@ -24,6 +22,7 @@ SETTINGS = {
     "boosting": BoostingSettings(rounds=60, depth=3, learning_rate=0.2),
     "network": NetworkSettings(learning_rate=0.01, max_epochs=60),
 }
+BRIEF_SETTINGS = {"forest": ForestSettings(24, 8, 2, "half"), "boosting": BoostingSettings(30, 3, 0.2)}
 SMALL_BLOCKS = 400
 
 
@@ -85,18 +84,21 @@ def test_classifiers_learn_rare_classes_with_any_labels(seen, unseen, kind, bloc
         assert row.probabilities[row.predicted] == row.confidence == max(row.probabilities.values())
 
 
-@pytest.mark.parametrize(
-    ("kind", "settings", "estimator", "options"),
-    [
-        ("boosting", BoostingSettings(30, 3, 0.2), GBTRegressor, {"maxIter": 30, "maxDepth": 3, "stepSize": 0.2}),
-        ("forest", ForestSettings(24, 8, 2, "sqrt"), RandomForestRegressor, {"numTrees": 24, "maxDepth": 8}),
-    ],
-)
-def test_spread_out_learners_are_as_accurate_as_those_of_mllib(seen, unseen, kind, settings, estimator, options):
-    vectors = [rows.withColumn("features", array_to_vector(F.slice("inputs", 1, 3))) for rows in (seen, unseen)]
-    built_in = estimator(labelCol="y", predictionCol="predicted", seed=1, **options).fit(vectors[0].coalesce(1))
-    own = fit(seen, kind, "y", SMALL_BLOCKS, settings)
-    assert r2(own.predict(unseen, ["key"])) > r2(built_in.transform(vectors[1])) - 0.01
+@pytest.mark.parametrize("kind", BRIEF_SETTINGS)
+def test_spread_out_learners_are_as_accurate_as_those_of_mllib(seen, unseen, kind):
+    own, built_in = (fit(seen, name, "y", SMALL_BLOCKS, BRIEF_SETTINGS[kind]) for name in (kind, f"mllib_{kind}"))
+    assert r2(own.predict(unseen, ["key"])) + 0.01 > r2(built_in.predict(unseen, ["key"])) > 0.9
+    assert {name for name, _ in built_in.importances()[:2]} == {"a", "b"}
+
+
+@pytest.mark.parametrize("kind", BRIEF_SETTINGS)
+def test_mllib_classifiers_cross_validate_and_reload(spark, tmp_path, seen, unseen, kind):
+    settings = BoostingSettings(3, 3, 0.5) if kind == "boosting" else BRIEF_SETTINGS[kind]
+    assert fitness(learner(seen, f"mllib_{kind}", "label", folds=3), [settings])[0] > 0.9
+    fit(seen, f"mllib_{kind}", "label", settings=settings).save(spark, str(tmp_path))
+    rows = Model.load(spark, str(tmp_path)).predict(unseen, ["key"]).collect()
+    assert np.mean([row.predicted == row.label for row in rows]) > 0.95
+    assert all(sum(row.probabilities.values()) == pytest.approx(1) for row in rows)
 
 
 @pytest.mark.parametrize("kind", SETTINGS)
