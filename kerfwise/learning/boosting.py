@@ -143,8 +143,9 @@ class BoostingLearner:
 
         def judged(run: int, _number: int, block: Block) -> pa.RecordBatch:
             candidate, fold = runs[run]
-            ids, scores = block.ids[block.folds == fold], models[run].outputs(block.inputs[block.folds == fold])
-            return pa.record_batch({"candidate": np.full(len(ids), candidate), "id": ids, "scores": from_matrix(scores)})
+            unseen = block.folds == fold
+            ids, scores = block.ids[unseen], from_matrix(models[run].outputs(block.inputs[unseen]))
+            return pa.record_batch({"candidate": np.full(len(ids), candidate), "id": ids, "scores": scores})
 
         return self._blocks.apply(len(runs), judged, "candidate bigint, id bigint, scores array<double>")
 

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerfwise.functions.numbers import finite, parse_number
@@ -72,11 +72,10 @@ def exact_quartiles(rows: DataFrame, columns: Sequence[str], as_filled: bool = F
 
 def approximate_quartiles(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
     """Each column's count, quartiles and fences from one scan, off by at most ``rank_error`` of its values."""
-    numbers = [finite(F.col(name)) for name in columns]
-    accuracy = math.ceil(1 / rank_error)
-    found = rows.agg(
-        F.array(*(F.struct(F.count(x).alias("n"), F.percentile_approx(x, QUARTERS, accuracy).alias("q")) for x in numbers))
-    ).first()[0]
+
+    def sketch(name: str) -> Column:
+        value, accuracy = finite(F.col(name)), math.ceil(1 / rank_error)
+        return F.struct(F.count(value), F.percentile_approx(value, QUARTERS, accuracy))
 
     def bounds(estimates: list[float] | None) -> list[float | None]:
         if not estimates:
@@ -85,7 +84,7 @@ def approximate_quartiles(rows: DataFrame, columns: Sequence[str], rank_error: f
 
     return local_table(
         rows.sparkSession,
-        [(name, column.n, *bounds(column.q)) for name, column in zip(columns, found)],
+        [(name, n, *bounds(found)) for name, (n, found) in zip(columns, rows.agg(*map(sketch, columns)).first())],
         "measure string, n bigint, q1 double, median_value double, q3 double, lower_fence double, upper_fence double",
     )
 

@@ -88,9 +88,9 @@ def _cut_into_cells(points: DataFrame, cell_points: int) -> list[DataFrame]:
             .withColumn("x", F.expr("features[axis]"))
             .groupBy(*cell, "axis", "diameter")
             .agg(quantiles, F.max("x").alias("top"), F.avg("x").alias("mean"))
-            .selectExpr(*cell, "axis", "diameter", "array_distinct(transform(quantiles, q -> if(q < top, q, mean))) cuts")
+            .withColumn("cuts", F.expr("array_distinct(transform(quantiles, q -> if(q < top, q, mean)))"))
         )
-        levels.append(settle(cuts.withColumnRenamed("diameter", "cut_diameter")))
+        levels.append(settle(cuts.selectExpr(*cell, "axis", "cuts", "diameter AS cut_diameter")))
     return levels
 
 

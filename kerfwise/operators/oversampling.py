@@ -28,9 +28,8 @@ def oversample(points: DataFrame, k: int = NEIGHBOURS, seed: int = SEED, slack:
     """
     sizes = class_sizes(points)
     originals = number_rows(points.selectExpr("label", "id AS base_id", "features"), ["base_id"], within=["label"])
-    kept = originals.selectExpr(
-        "label", "row_no", "false AS synthetic", "base_id", "bigint(NULL) neighbour_id", "double(NULL) fraction", "features"
-    )
+    not_drawn = "bigint(NULL) AS neighbour_id", "double(NULL) AS fraction"
+    kept = originals.selectExpr("label", "row_no", "false AS synthetic", "base_id", *not_drawn, "features")
     rare = _rare(sizes)
     if not rare:
         return kept

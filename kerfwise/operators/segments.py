@@ -117,7 +117,8 @@ class Segmentation:
         channel = [*self.key, "channel"]
         cells = _named(self._long_cells, CHANNELS).where(F.col("channel").isin(*SPECTRAL_CHANNELS))
         sizes = cells.groupBy(*channel).agg(F.count("value").alias("n"))
-        return gathered.unionByName(sizes.join(long_band_shares(cells.dropna(subset="value"), channel), channel, "left"))
+        bands = long_band_shares(cells.where("value IS NOT NULL"), channel)
+        return gathered.unionByName(sizes.join(bands, channel, "left"))
 
     def feature_vectors(self) -> DataFrame:
         """The usable segments with ``features``: all of ``SIGNAL_FEATURES`` in order, null where undefined."""
@@ -126,15 +127,16 @@ class Segmentation:
             ordered = F.sort_array(F.collect_list(F.struct(order, F.array(*columns).alias("values"))))
             return channels.groupBy(*self.key).agg(F.flatten(ordered["values"]).alias(name))
 
-        statistics = union_all(in_one_row(part, F.col("channel"), STATISTICS, "features") for part in self._statistics())
+        parts = (in_one_row(part, F.col("channel"), STATISTICS, "features") for part in self._statistics())
         position = F.array_position(string_array(SPECTRAL_CHANNELS), F.col("channel"))
-        both = statistics.join(in_one_row(self.channel_bands(), position, BANDS, "bands"), list(self.key))
+        both = union_all(parts).join(in_one_row(self.channel_bands(), position, BANDS, "bands"), list(self.key))
         vectors = both.select(*self.key, F.concat("features", "bands").alias("features"))
         return vectors.join(self.usable(), list(self.key))
 
     def _statistics(self) -> Iterator[DataFrame]:
         """The statistics of the ordinary segments and, if there are any, those of the very long ones."""
-        extents = self._gathered_series(CHANNELS).selectExpr("*", "array_min(values) AS low", "array_max(values) AS high")
+        series = self._gathered_series(CHANNELS)
+        extents = series.withColumns({"low": F.array_min("values"), "high": F.array_max("values")})
         unit = F.expr("if(high > low, (value - low) / (high - low), NULL)")
         for cells in (_cells(extents), self._long_cells):
             if cells is not None:

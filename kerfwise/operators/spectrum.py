@@ -68,7 +68,8 @@ def long_band_shares(cells: DataFrame, key: Sequence[str], tile_values: int = TI
     square = (
         cells.where(F.col("n") >= MIN_VALUES)
         .withColumn("side", F.expr("16 * ceil(sqrt(2 * n) / 16)"))
-        .selectExpr(*series, "position % side AS line", "position div side AS place", "value AS real", "0D AS imaginary")
+        .selectExpr("*", "position % side AS line", "position div side AS place")
+        .selectExpr(*series, "line", "place", "value AS real", "0D AS imaginary")
     )
     for step in (_transform_columns, _square_rows):
         square = by_lines(square, step, "line bigint, place bigint, real double, imaginary double")

@@ -1,7 +1,7 @@
 """Dividing rows for training and evaluation. Every draw depends on the seed and the row's key alone."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -20,28 +20,39 @@ FOLDS = 3
 SITE_SPLITS = {"lab_a": "train", "lab_b": "val", "plant": "test"}
 
 
-def _deal(
-    rows: DataFrame, key: Sequence[str], stratum: str | None, seed: int, name: str, cuts: Sequence[str]
-) -> DataFrame:
-    """Shuffle each stratum, cut it at the ranks ``cuts`` (SQL over its size ``n``) and number the parts from 0.
+def _dealer(
+    rows: DataFrame, key: Sequence[str], stratum: str | None, seed: int, name: str, cuts: Sequence[str], parts: Sequence
+) -> Callable[[DataFrame], DataFrame]:
+    """Shuffle each stratum and cut it at the ranks ``cuts``, which are SQL over its size ``n``.
 
-    Only the draws at the cuts are looked for. Each row then compares its own draw with them, and stays put.
+    Only the draws at the cuts are looked for. The function returned names a row's part by comparing its own draw
+    with those, so the row stays where it is.
     """
     group = F.struct((F.col(stratum) if stratum else F.lit(0)).alias("stratum"))
-    drawn = rows.withColumns({"_group": group, "_draw": uniform_draw(seed, name, *key)})
-    at_cuts = values_at_ranks(drawn.selectExpr("_group AS group", "_draw AS value"), F.array(*map(F.expr, cuts)))
-    bounds = at_cuts.groupBy(F.col("group").alias("_group")).agg(
-        *(F.expr(f"min(value) FILTER (WHERE rank = {cut}) AS _cut{i}") for i, cut in enumerate(cuts))
-    )
-    part = F.expr(" + ".join(f"if(_draw >= _cut{i}, 1, 0)" for i in range(len(cuts))))
-    return join_settled(drawn, settle(bounds), ["_group"], "left").select(*rows.columns, part.alias(name))
+    draw = uniform_draw(seed, name, *key)
+    at_cuts = values_at_ranks(rows.select(group.alias("group"), draw.alias("value")), F.array(*map(F.expr, cuts)))
+    by_cut = (F.expr(f"min(value) FILTER (WHERE rank = {cut}) AS _cut{i}") for i, cut in enumerate(cuts))
+    bounds = settle(at_cuts.groupBy(F.col("group").alias("_group")).agg(*by_cut))
+    part = F.lit(list(parts))[F.expr(" + ".join(f"if(_draw >= _cut{i}, 1, 0)" for i in range(len(cuts))))]
+
+    def deal(table: DataFrame) -> DataFrame:
+        drawn = table.withColumns({"_group": group, "_draw": draw})
+        return join_settled(drawn, bounds, ["_group"], "left").select(*table.columns, part.alias(name))
+
+    return deal
+
+
+def stratified_splitter(
+    rows: DataFrame, key: Sequence[str], stratum: str, seed: int = SEED
+) -> Callable[[DataFrame], DataFrame]:
+    """Draw the split of :func:`stratified_split`, as a function that adds it to any table of the same rows."""
+    tested = f"greatest(1, bigint(rint(n * {HELD_OUT_SHARE}D)))"
+    return _dealer(rows, key, stratum, seed, "split", [tested, f"2 * {tested}"], SPLITS[::-1])
 
 
 def stratified_split(rows: DataFrame, key: Sequence[str], stratum: str, seed: int = SEED) -> DataFrame:
     """Add ``split``: in each stratum exactly 15% test, as many val and the rest train, with test filled first."""
-    held_out = f"greatest(1, bigint(rint(n * {HELD_OUT_SHARE}D)))"
-    dealt = _deal(rows, key, stratum, seed, "split", [held_out, f"2 * {held_out}"])
-    return dealt.withColumn("split", look_up(F.col("split"), {0: "test", 1: "val", 2: "train"}))
+    return rows.transform(stratified_splitter(rows, key, stratum, seed))
 
 
 def assign_folds(
@@ -56,7 +67,7 @@ def assign_folds(
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, got {folds}")
     cuts = [f"(n * {fold} + {folds - 1}) div {folds}" for fold in range(1, folds)]
-    return _deal(rows, key, stratum, seed, name, cuts)
+    return rows.transform(_dealer(rows, key, stratum, seed, name, cuts, range(folds)))
 
 
 def machine_split(rows: DataFrame, machines: DataFrame, site_splits: Mapping[str, str] = SITE_SPLITS) -> DataFrame:

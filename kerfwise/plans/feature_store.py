@@ -35,4 +35,4 @@ class FeatureStore:
 
     def read(self) -> DataFrame:
         """Each usable segment's ``features``, and the ``revision`` that last changed them."""
-        return self._features.latest(["segment_id"]).withColumnRenamed("batch", "revision")
+        return self._features.latest(["segment_id"]).selectExpr("segment_id", "features", "int(batch) AS revision")

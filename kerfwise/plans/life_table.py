@@ -80,7 +80,8 @@ def fit_process_scaler(cleaned: DataFrame) -> Scaler:
 
 def input_columns(product_type: Column, scaler: Scaler) -> dict[str, Column]:
     """The regressor's inputs, by column name, from the unscaled and the derived measures."""
-    scaled = {column: scaler.scale(name, F.col(name)) for name, column in SCALED_COLUMNS.items() if name in INPUT_COLUMNS}
+    measures = [name for name in INPUT_COLUMNS if name not in TYPE_FLAGS]
+    scaled = {SCALED_COLUMNS[name]: scaler.scale(name, F.col(name)) for name in measures}
     return one_hot(product_type, TYPE_FLAGS) | scaled
 
 
@@ -130,8 +131,8 @@ def prepare_life_table(
     manifest: str | None = None,
 ) -> LifeDataset:
     """Prepare a dataset from a table of readings or the CSV files at a path, and record it in the manifest."""
-    readings, name = (read_process_csv(spark, source), source) if isinstance(source, str) else (source, "process_readings")
-    cleaned = clean_readings(readings, wear_limit)
+    is_path = isinstance(source, str)
+    cleaned = clean_readings(read_process_csv(spark, source) if is_path else source, wear_limit)
     scaler, divided, target = concurrently(
         spark,
         lambda: fit_process_scaler(cleaned),
@@ -158,7 +159,7 @@ def prepare_life_table(
             "feature_count": len(TYPE_FLAGS) + len(SCALED_COLUMNS),
             "wear_limit": wear_limit,
         },
-        inputs=[name],
+        inputs=[source if is_path else "process_readings"],
         outputs=[f"{folder}/{output}" for output in ("matrix", "scaler.json", "report.json")],
         steps=[
             "fill holes with the median or the commonest value",

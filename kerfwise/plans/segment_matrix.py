@@ -2,9 +2,9 @@
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,11 +105,8 @@ class SegmentFeatures:
         variation = feature_variation(rows, F.col("features"), SIGNAL_FEATURES)
         return cls(rows, cuts.key, [feature.feature for feature in variation if feature.kept])
 
-    def split_at_random(self, seed: int = SEED) -> "SegmentFeatures":
-        return replace(self, rows=splits.stratified_split(self.rows, self.key, "label", seed))
-
-    def split_by_machine(self, machines: DataFrame) -> "SegmentFeatures":
-        return replace(self, rows=splits.machine_split(self.rows, machines))
+    def split(self, splitter: Callable[[DataFrame], DataFrame]) -> "SegmentFeatures":
+        return replace(self, rows=splitter(self.rows))
 
     def training_points(self) -> DataFrame:
         """The training segments as ``id``, ``label`` and their kept, zero-filled, unscaled ``features``."""
@@ -215,19 +212,23 @@ def prepare_segments(
         raise ValueError("splitting by machine needs the machine register")
     spark = skipped.sparkSession
 
-    def split_features() -> SegmentFeatures:
-        found = SegmentFeatures.extract(cuts, f"{folder}/features")
-        return found.split_at_random(seed) if split_mode == "random" else found.split_by_machine(machines)
+    def draw_split() -> Callable[[DataFrame], DataFrame]:
+        if split_mode == "by_machine":
+            return partial(splits.machine_split, machines=machines)
+        return splits.stratified_splitter(cuts.usable(), cuts.key, "label", seed)
 
     def report_gaps() -> int:
-        return write_table(skipped.select(*cuts.key, *RUN, "start_s", "end_s", "label", "n_points"), f"{folder}/gaps").count()
+        report = skipped.select(*cuts.key, *RUN, "start_s", "end_s", "label", "n_points")
+        return write_table(report, f"{folder}/gaps").count()
 
     def store_matrix() -> None:
         scaler = features.fit_scaler()
         write_table(features.matrix(scaler), f"{folder}/matrix")
         scaler.save(spark, f"{folder}/scaler.json")
 
-    features, gaps = concurrently(spark, split_features, report_gaps)
+    extract = partial(SegmentFeatures.extract, cuts, f"{folder}/features")
+    extracted, splitter, gaps = concurrently(spark, extract, draw_split, report_gaps)
+    features = extracted.split(splitter)
     sizes, _ = concurrently(spark, lambda: splits.split_sizes(features.rows), store_matrix)
     outputs = ["matrix", "scaler.json", "features", "gaps"]
     steps = [

@@ -1,8 +1,6 @@
 """The three services, each for a whole table of requests: tool condition, remaining life and diagnosis.
 
-A service first *checks* requests, adding a ``reject_reason`` that is null for those it accepts, and the
-``missing_name`` if a key is absent. It then *answers* the accepted ones with one row each, which also carries the
-texts for the prediction log. Nothing is ever filled in for a client.
+A request that lacks an input is rejected; nothing is ever filled in for a client.
 """
 
 from abc import ABC, abstractmethod
@@ -36,6 +34,7 @@ from kerfwise.operators.segments import Segmentation
 from kerfwise.plans.life_table import INPUT_COLUMNS, input_columns
 from kerfwise.plans.segment_matrix import segment_inputs
 from kerfwise.sources.knowledge import TEXTS
+from kerfwise.sources.tables import SCHEMAS
 
 DEFAULT_HITS = 3
 MAX_HITS = 10
@@ -47,15 +46,19 @@ HIT_SEPARATOR, NO_HITS = "；", "未匹配"
 
 
 class Service(ABC):
+    """``kind`` names the service in the log, and ``table`` the input table of its requests."""
+
     kind: ClassVar[str]
     table: ClassVar[str]
 
     @staticmethod
     @abstractmethod
-    def check(requests: DataFrame) -> DataFrame: ...
+    def check(requests: DataFrame) -> DataFrame:
+        """Add the ``reject_reason``, null for an acceptable request, and the ``missing_name`` if a key is absent."""
 
     @abstractmethod
-    def answer(self, accepted: DataFrame) -> DataFrame: ...
+    def answer(self, accepted: DataFrame) -> DataFrame:
+        """One row for each of these distinct requests, with its answer and the texts for the prediction log."""
 
     @classmethod
     def accepted(cls, requests: DataFrame) -> DataFrame:
@@ -71,10 +74,10 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def _verdict(requests: DataFrame, rules: dict[str, Column], missing_names: dict[str, Column] | None = None) -> DataFrame:
-    """Name the first rule that a request breaks."""
+def _verdict(requests: DataFrame, rules: dict[str, Column], absent: dict[str, Column] | None = None) -> DataFrame:
+    """Name the first rule that a request breaks and, for the rules in ``absent``, the key that it lacks."""
     judged = requests.withColumn("reject_reason", F.coalesce(*(F.when(broken, rule) for rule, broken in rules.items())))
-    name = look_up(F.col("reject_reason"), missing_names) if missing_names else F.lit(None).cast("string")
+    name = look_up(F.col("reject_reason"), absent) if absent else F.lit(None).cast("string")
     return judged.withColumn("missing_name", name)
 
 
@@ -172,13 +175,16 @@ class LifeService(Service):
 
     def answer(self, accepted: DataFrame) -> DataFrame:
         """The ``rul`` in minutes, the ``warning`` and the ``life_fraction`` that is left."""
-        inputs = F.array(*INPUT_COLUMNS.values()).alias("inputs")
-        scored = self.model.predict(self.encode(accepted, self.model.scaler).select(*accepted.columns, inputs), ["request_id"])
-        estimate = F.col("predicted")
-        summary = F.format_string(LIFE_SUMMARY, F.coalesce("product_type", F.lit(DEFAULT_TYPE)), "air_temp_k", "speed_rpm")
-        record = self._record(summary, F.format_string(LIFE_RESULT, at_least_zero(estimate)), F.lit(None).cast("double"))
-        alert = life_alert(estimate, self.wear_limit, self.warn_below)
-        return scored.select(*record, *(value.alias(name) for name, value in alert.items()))
+        encoded = self.encode(accepted, self.model.scaler).withColumn("inputs", F.array(*INPUT_COLUMNS.values()))
+        scored = self.model.predict(encoded.select(*accepted.columns, "inputs"), ["request_id"])
+        product_type = F.coalesce("product_type", F.lit(DEFAULT_TYPE))
+        record = self._record(
+            summary=F.format_string(LIFE_SUMMARY, product_type, "air_temp_k", "speed_rpm"),
+            result=F.format_string(LIFE_RESULT, at_least_zero(F.col("predicted"))),
+            confidence=F.lit(None).cast("double"),
+        )
+        alert = life_alert(F.col("predicted"), self.wear_limit, self.warn_below)
+        return scored.withColumns(alert).select(*record, *alert)
 
 
 def searchable_texts(entries: DataFrame) -> DataFrame:
@@ -217,13 +223,16 @@ class DiagnosisService(Service):
             .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
         )
         statuses = F.nullif(F.array_join("hits.status", HIT_SEPARATOR, ""), F.lit(""))
-        record = self._record(strip(F.col("query_text")), F.coalesce(statuses, F.lit(NO_HITS)), F.expr("hits[0].similarity"))
+        record = self._record(
+            summary=strip(F.col("query_text")),
+            result=F.coalesce(statuses, F.lit(NO_HITS)),
+            confidence=F.expr("hits[0].similarity"),
+        )
         return accepted.join(wanted, "request_id", "left").select(*record, F.expr("coalesce(hits, array()) AS hits"))
 
     def ask(self, text: str, top_k: int = DEFAULT_HITS) -> DataFrame:
         """The hits for one query, one row each."""
-        schema = "request_id bigint, received_at timestamp_ntz, query_text string, top_k int"
-        request = local_table(self.entries.sparkSession, [(0, None, text, top_k)], schema)
+        request = local_table(self.entries.sparkSession, [(0, None, text, top_k)], SCHEMAS[self.table])
         if reason := self.check(request).first().reject_reason:
             raise ValueError(f"the query is rejected: {reason}")
         return self.answer(request).selectExpr("inline(hits)")
@@ -231,8 +240,7 @@ class DiagnosisService(Service):
     def advise(self, classified: DataFrame, top_k: int = DEFAULT_HITS) -> DataFrame:
         """Add the ``hits`` for each row's ``label`` unless it is normal. Each condition is looked up once, by name."""
         faults = [(label, None, name, top_k) for label, name in LABEL_NAMES.items() if label != NORMAL_LABEL]
-        schema = "request_id bigint, received_at timestamp_ntz, query_text string, top_k int"
-        advice = self.answer(local_table(self.entries.sparkSession, faults, schema))
+        advice = self.answer(local_table(self.entries.sparkSession, faults, SCHEMAS[self.table]))
         by_label = settle(advice.selectExpr("int(request_id) AS label", "hits"))
         return classified.join(by_label, "label", "left").withColumn("hits", F.expr("coalesce(hits, array())"))
 

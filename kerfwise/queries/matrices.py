@@ -1,8 +1,11 @@
 """The segment feature matrix: preparing, splitting, weighting and balancing it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerfwise.domain import RUN
 from kerfwise.functions.text import string_array
 from kerfwise.operators import splits
 from kerfwise.operators.layout import materialize
@@ -26,7 +29,8 @@ NEIGHBOUR_SLACK = 1.0
 
 
 def segment_dataset(spark: SparkSession, tables: str, split_mode: str = "random") -> SegmentDataset:
-    samples, labels, machines = (read_table(spark, tables, name) for name in ("signal_samples", "cut_labels", "machines"))
+    samples, labels = read_table(spark, tables, "signal_samples"), read_table(spark, tables, "cut_labels")
+    machines = read_table(spark, tables, "machines")
     return prepare_runs(samples, labels, new_folder(spark, "segments"), split_mode=split_mode, machines=machines)
 
 
@@ -38,7 +42,7 @@ def saved_machine_scaler(spark: SparkSession, tables: str) -> Scaler:
 
 def _features_by_machine(spark: SparkSession, tables: str) -> SegmentFeatures:
     features = SegmentFeatures.extract(cut_tables(spark, tables), new_folder(spark, "features"))
-    return features.split_by_machine(read_table(spark, tables, "machines"))
+    return features.split(partial(splits.machine_split, machines=read_table(spark, tables, "machines")))
 
 
 def _usable_by_machine(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,7 +76,7 @@ def prepare_segment_matrix_by_machine(spark: SparkSession, tables: str) -> DataF
 def prepare_archive_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Prepare the runs of the delivered archives. One row for each segment and kept feature."""
     cells = _cells(prepare_archives(spark, read_table(spark, tables, "archive_files"), new_folder(spark, "segments")))
-    return cells.select("file_id", "line_no", "feature", "machine", "dataset", "label", "split", "raw_value", "scaled_value")
+    return cells.select("file_id", "line_no", "feature", *RUN, "label", "split", "raw_value", "scaled_value")
 
 
 def prepare_balanced_training_set(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from dataclasses import astuple
 from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,7 +129,8 @@ def compare_life_models(spark: SparkSession, tables: str) -> DataFrame:
     """The errors of each kind of remaining-life model on one shared test set."""
     problem = _life(spark, tables)
     trainings = concurrently(spark, *(partial(_train, problem, kind) for kind in problem.defaults))
-    rows = [(done.model.kind, *(done.metrics[name] for name in ("outcomes", "mae", "rmse", "r2"))) for done in trainings]
+    figures = itemgetter("outcomes", "mae", "rmse", "r2")
+    rows = [(training.model.kind, *figures(training.metrics)) for training in trainings]
     return local_table(spark, rows, "model string, test_rows bigint, mae double, rmse double, r2 double")
 
 

@@ -16,7 +16,8 @@ WITH used AS (
 )"""
 
 CONFUSION_MATRIX_SQL = f"""{_WITH_SCORES}, grid AS (
-    SELECT model_name, a.class AS true_label, b.class AS predicted_label FROM classes a JOIN classes b USING (model_name)
+    SELECT model_name, a.class AS true_label, b.class AS predicted_label
+    FROM classes a JOIN classes b USING (model_name)
 )
 SELECT model_name, true_label, predicted_label, count(outcome_id) AS outcomes
 FROM grid LEFT JOIN used USING (model_name, true_label, predicted_label) GROUP BY ALL

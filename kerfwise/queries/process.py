@@ -13,7 +13,8 @@ _TEXTS = ("product_id", "product_type")
 
 
 def life_dataset(spark: SparkSession, tables: str) -> life_table.LifeDataset:
-    return life_table.prepare_life_table(spark, read_table(spark, tables, "process_readings"), new_folder(spark, "life"))
+    readings = read_table(spark, tables, "process_readings")
+    return life_table.prepare_life_table(spark, readings, new_folder(spark, "life"))
 
 
 def saved_process_scaler(spark: SparkSession, tables: str) -> Scaler:

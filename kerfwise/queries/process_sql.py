@@ -14,14 +14,17 @@ def _commonest(column: str) -> str:
 
 
 _Q1, _Q3 = "quantile_cont($, 0.25) OVER ()", "quantile_cont($, 0.75) OVER ()"
-_CLAMPED = _each(f"if($ IS NULL, NULL, least(greatest($, {_Q1} - 1.5 * ({_Q3} - {_Q1})), {_Q3} + 1.5 * ({_Q3} - {_Q1})))")
+_REACH = f"1.5 * ({_Q3} - {_Q1})"
+_CLAMPED = _each(f"if($ IS NULL, NULL, least(greatest($, {_Q1} - {_REACH}), {_Q3} + {_REACH}))")
 _SCALED = [*MEASURES, "temp_diff", "power"]
 
 WITH_CLEANED = f"""
 WITH finite AS (
     SELECT * REPLACE ({_each("if(isfinite($), $, NULL)")}) FROM process_readings
 ), filled AS (
-    SELECT * REPLACE ({_each("coalesce($, median($) OVER ())")}, {_commonest("product_id")}, {_commonest("product_type")})
+    SELECT * REPLACE (
+        {_each("coalesce($, median($) OVER ())")}, {_commonest("product_id")}, {_commonest("product_type")}
+    )
     FROM finite
 ), cleaned AS (
     SELECT *, process_temp_k - air_temp_k AS temp_diff, speed_rpm * torque_nm AS power,

@@ -92,7 +92,8 @@ def diagnose_requests(spark: SparkSession, tables: str) -> DataFrame:
 
 def advise_flagged_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Each accepted condition request's label and, for an anomaly or defect, likely causes and remedies."""
-    status, diagnosis = concurrently(spark, *(partial(load, spark, tables) for load in (status_service, diagnosis_service)))
+    loaders = status_service, diagnosis_service
+    status, diagnosis = concurrently(spark, *(partial(load, spark, tables) for load in loaders))
     advised = diagnosis.advise(status.answer(_accepted(spark, tables, status)))
     lists = "hits.entry_id AS entry_ids", "hits.cause AS causes", "hits.solution AS solutions"
     return advised.selectExpr("request_id", "label", *lists)
@@ -112,17 +113,21 @@ def replay_test_segments(spark: SparkSession, tables: str) -> DataFrame:
     service = StatusService(saved_model(problem))
     pruned = [name for name in SIGNAL_FEATURES if name not in problem.scaler.scales]
     zeros = F.map_from_arrays(string_array(pruned), double_array([0.0] * len(pruned)))
-    envelope = {"request_id": F.col("segment_id"), "received_at": F.localtimestamp(), "signals": F.map_concat("signals", zeros)}
-    requests = materialize(dataset.as_requests(held_out(dataset.matrix)).withColumns(envelope))
-    served = service.answer(service.accepted(requests)).selectExpr("request_id AS segment_id", "label AS served_label")
-    both = service.model.predict(held_out(problem.rows), problem.key).join(served, "segment_id", "left")
-    return both.selectExpr("segment_id", "label", "served_label IS NOT NULL AS accepted", "predicted AS direct_label", "served_label")
+    requests = dataset.as_requests(held_out(dataset.matrix)).withColumn("signals", F.map_concat("signals", zeros))
+    sent = materialize(requests.selectExpr("*", "segment_id AS request_id", "localtimestamp() AS received_at"))
+    served = service.answer(service.accepted(sent)).selectExpr("request_id AS segment_id", "label AS served_label")
+    direct = service.model.predict(held_out(problem.rows), problem.key)
+    return direct.join(served, "segment_id", "left").selectExpr(
+        "segment_id", "label", "served_label IS NOT NULL AS accepted", "predicted AS direct_label", "served_label"
+    )
 
 
 def status_examples(spark: SparkSession, tables: str) -> DataFrame:
     """Two test segments of each condition as ready-made requests, with their true label."""
     examples = segment_dataset(spark, tables, "by_machine").examples()
-    return examples.select("label", "example_no", "label_name", "segment_id", "run_name", "direction", "params", "signals")
+    return examples.select(
+        "label", "example_no", "label_name", "segment_id", "run_name", "direction", "params", "signals"
+    )
 
 
 def life_examples(spark: SparkSession, tables: str) -> DataFrame:

@@ -40,7 +40,9 @@ WITH held AS ({_gram_counts(documents)}
 
 
 WITH_KNOWLEDGE = with_similarities(ENTRY_TEXTS, REQUEST_TEXTS)
-_WITH_CORPUS = with_similarities("SELECT doc_id AS id, text FROM documents", "SELECT item_id AS id, text FROM benchmark")
+_WITH_CORPUS = with_similarities(
+    "SELECT doc_id AS id, text FROM documents", "SELECT item_id AS id, text FROM benchmark"
+)
 
 KNOWLEDGE_INDEX_SQL = f"{WITH_KNOWLEDGE} SELECT id AS entry_id, gram, occurrences, df, idf, weight FROM document_terms"
 

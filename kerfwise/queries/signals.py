@@ -37,7 +37,8 @@ def gap_report(spark: SparkSession, tables: str) -> DataFrame:
 def segment_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Level and spread of every channel during every cut."""
     samples = spread(read_table(spark, tables, "signal_samples"), *RUN, F.expr("floor(time_s / 60)"))
-    return channel_levels(intervals.interval_join(samples, read_table(spark, tables, "cut_labels"), RUN), ["segment_id"])
+    matched = intervals.interval_join(samples, read_table(spark, tables, "cut_labels"), RUN)
+    return channel_levels(matched, ["segment_id"])
 
 
 def segment_kurtosis(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,6 @@ Files are chosen and paired on that listing, so audio, video and other members a
 import io
 import zipfile
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import BinaryIO
@@ -163,11 +162,12 @@ def _stream_files(members: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri, group in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("uri")):
             wanted = list(group)
-            with ExitStack() as stack:
-                file = stack.enter_context(open_file(uri))
-                archive = None if wanted[0]["member_no"] is None else stack.enter_context(zipfile.ZipFile(file))
+            if wanted[0]["member_no"] is None:
+                yield from chunks_of(wanted[0], open_file(uri))
+                continue
+            with open_file(uri) as file, zipfile.ZipFile(file) as archive:
                 for member in wanted:
-                    yield from chunks_of(member, archive.open(archive.infolist()[member["member_no"]]) if archive else file)
+                    yield from chunks_of(member, archive.open(archive.infolist()[member["member_no"]]))
 
     spark = members.sparkSession
     ship_package(spark)

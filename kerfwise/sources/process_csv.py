@@ -69,5 +69,6 @@ def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], li
             yield pa.RecordBatch.from_pylist([{"header": header, "path": file["path"]}])
 
     ship_package(spark)
-    headers = list_files(spark, path).select("path", "uri").mapInArrow(read_headers, "header array<string>, path string")
+    files = list_files(spark, path).select("path", "uri")
+    headers = files.mapInArrow(read_headers, "header array<string>, path string")
     return sorted(headers.groupBy("header").agg(F.sort_array(F.collect_list("path"))).collect())

@@ -51,7 +51,8 @@ class ArchiveIngest:
         known = self._files.read().join(arrived.select("archive_name").distinct(), "archive_name", "left_semi")
         pairs = pair_files(known).withColumn("file_id", F.explode(F.array("label_file_id", "signal_file_id")))
         changed = settle(pairs.join(arrived, "file_id", "left_semi").drop("file_id").distinct())
-        self._runs.write(batch, changed.join(self._count_cuts(changed), "label_file_id", "left").fillna(0, list(_COUNTS)))
+        counted = changed.join(self._count_cuts(changed), "label_file_id", "left")
+        self._runs.write(batch, counted.fillna(0, list(_COUNTS)))
 
     def _count_cuts(self, pairs: DataFrame) -> DataFrame:
         """Count the cuts of the given pairs, reading only the batches in which their files came."""

@@ -42,6 +42,8 @@ def running_segment_stats(samples: DataFrame, labels: DataFrame, folder: str) ->
 def running_log_totals(log: DataFrame, folder: str) -> RunningSummary:
     """The number of records and the newest of them for each day and kind, over a stream of log records."""
     totals = log.groupBy(F.substring("ts", 1, 10).alias("log_day"), "kind").agg(
-        F.count("*").alias("records"), F.max("log_id").alias("newest_log_id"), F.max_by("ts", "log_id").alias("newest_ts")
+        F.count("*").alias("records"),
+        F.max("log_id").alias("newest_log_id"),
+        F.max_by("ts", "log_id").alias("newest_ts"),
     )
     return RunningSummary(totals, ["log_day", "kind"], folder)

@@ -11,7 +11,8 @@ from random import Random
 from kerfwise.domain import CHANNELS, MEASURES, PARAMETER_KEYS, PARAMETERS, REQUEST_MEASURES, SIGNAL_FEATURES
 from tests.support import deliver
 
-NOT_NUMBERS = [None, "", " ", "UNAVAILABLE", "NaN", "inf", "-Infinity", "12,5", "3d", "0x1p3", "1e999", "1e", ".", "7\n"]
+NOT_NUMBERS = [None, "", " ", "UNAVAILABLE", "NaN", "inf", "-Infinity"]
+NOT_NUMBERS += ["12,5", "3d", "0x1p3", "1e999", "1e", ".", "7\n"]
 START = datetime(2025, 3, 9, 2, 30, 0, 999_999)
 
 
@@ -131,8 +132,9 @@ def status_requests(random: Random) -> list[dict]:
 
 def life_requests() -> list[dict]:
     types = [(name, 300.25, 310.0, 1500.0, 40.0) for name in ("L", "l", "H ", "", None, "X", "m")]
-    odd = [("L", None, nan, 1.0, 1.0), ("L", 1.0, nan, 1.0, 1.0), ("L", 1.0, 1.0, -inf, 1.0), ("H", -5.0, 9e9, 1e30, 1e30)]
-    return _rows(" ".join(["product_type", *REQUEST_MEASURES]), *types, *odd)
+    odd = [("L", None, nan, 1.0, 1.0), ("L", 1.0, nan, 1.0, 1.0), ("L", 1.0, 1.0, -inf, 1.0)]
+    wild = ("H", -5.0, 9e9, 1e30, 1e30)
+    return _rows(" ".join(["product_type", *REQUEST_MEASURES]), *types, *odd, wild)
 
 
 KNOWLEDGE = _rows(

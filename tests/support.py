@@ -90,9 +90,10 @@ def _same(left, right, tolerance: float) -> bool:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
-    """The same columns and the same rows in any order, floats up to rounding."""
+    """The same columns and types and the same rows in any order, floats up to rounding."""
     tables = [result.toArrow() if isinstance(result, DataFrame) else result for result in (actual, expected)]
     assert tables[0].column_names == tables[1].column_names
+    assert tables[0].schema.types == tables[1].schema.types
     assert tables[0].num_rows == tables[1].num_rows
     rows = [sorted(zip(*(column.to_pylist() for column in result.columns)), key=_order) for result in tables]
     for left, right in zip(*rows):

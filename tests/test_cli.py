@@ -12,7 +12,8 @@ def test_the_commands_hand_over_to_each_other(spark, odd_tables, tmp_path, capsy
 
     run("prepare-segments", "--split", "by_machine")
     run("prepare-life")
-    assert json.loads((tmp_path / "datasets" / "manifest.json").read_bytes())["datasets"].keys() == {"segments", "process"}
+    manifest = json.loads((tmp_path / "datasets" / "manifest.json").read_bytes())
+    assert manifest["datasets"].keys() == {"segments", "process"}
     run("export", "rul", f"{tmp_path}/csv")
     assert spark.read.csv(f"{tmp_path}/csv", header=True).select("udi", "power_z").count() == 72
     run("train", "status", "--no-tune")

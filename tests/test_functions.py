@@ -20,7 +20,8 @@ def evaluate(spark, function, values, data_type="string"):
 
 
 def test_only_finite_decimals_are_numbers(spark):
-    assert evaluate(spark, parse_number, ["12", " -0.5 ", "2.4e-05", "+.5", "3.", "1E2"]) == [12, -0.5, 2.4e-5, 0.5, 3, 100]
+    numbers = {"12": 12, " -0.5 ": -0.5, "2.4e-05": 2.4e-5, "+.5": 0.5, "3.": 3, "1E2": 100}
+    assert evaluate(spark, parse_number, numbers) == list(numbers.values())
     assert set(evaluate(spark, parse_number, [*NOT_NUMBERS, "1 2", "--1", "１２"])) == {None}
 
 

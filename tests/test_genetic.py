@@ -35,7 +35,9 @@ def test_the_fittest_survive_and_the_search_improves():
 def test_each_candidate_lies_in_the_space_and_is_judged_once():
     generations, judged = search()
     assert len(judged) == len({trial.settings for trials in generations for trial in trials})
-    assert all(s.count in SPACE["count"] and 0.5 <= s.share <= 1 and s.mode in "ab" and s.untuned == "kept" for s in judged)
+    for candidate in judged:
+        assert candidate.count in SPACE["count"] and 0.5 <= candidate.share <= 1
+        assert candidate.mode in SPACE["mode"] and candidate.untuned == "kept"
 
 
 def test_the_seed_decides():

@@ -14,8 +14,8 @@ from kerfwise.sources.files import exists
 def test_only_a_table_that_proved_small_is_broadcast(spark):
     small, large = settle(spark.range(10), max_rows=10), settle(spark.range(11), max_rows=10)
     assert (small.count(), large.count()) == (10, 11)
-    plans = [str(join_settled(spark.range(99), side, ["id"])._jdf.queryExecution().analyzed()) for side in (small, large)]
-    assert ["broadcast" in plan for plan in plans] == [True, False]
+    joins = [join_settled(spark.range(99), side, ["id"]) for side in (small, large)]
+    assert ["broadcast" in str(join._jdf.queryExecution().analyzed()) for join in joins] == [True, False]
 
 
 def test_tables_with_different_columns_stack_by_name(spark):

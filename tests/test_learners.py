@@ -11,7 +11,7 @@ from kerfwise.learning.boosting import BoostingSettings
 from kerfwise.learning.forest import ForestSettings
 from kerfwise.learning.model import KINDS, Model
 from kerfwise.learning.network import NetworkSettings
-from kerfwise.learning.pool import NO_FOLD, Pool
+from kerfwise.learning.pool import NO_FOLD, Pool, single_precision
 from kerfwise.learning.validation import fitness, out_of_fold_predictions
 from kerfwise.operators.layout import local_table
 from kerfwise.operators.metrics import classification_metrics, label_pairs, regression_metrics
@@ -44,7 +44,8 @@ def learner(rows, kind, target, block_rows=None, folds=0):
 
 def fit(rows, kind, target, block_rows=None, settings=None):
     fitter, settings = learner(rows, kind, target, block_rows), settings or SETTINGS[kind]
-    return Model(kind, settings, 1, ["a", "b", "noise", "extra"], fitter.pool.goal.classes, Scaler({}), fitter.fit(settings))
+    inputs = ["a", "b", "noise", "extra"]
+    return Model(kind, settings, 1, inputs, fitter.pool.goal.classes, Scaler({}), fitter.fit(settings))
 
 
 def r2(predictions):
@@ -126,7 +127,7 @@ def test_a_mass_of_equal_rows_is_dealt_over_several_cells(spark, seen, unseen):
     copies = spark.range(4000, 6000).selectExpr("id AS key", "array(0.5D, 0D, 0D, 1D) AS inputs", "110D AS y")
     rows = seen.select(*copies.columns).union(copies)
     model = fit(rows, "forest", "y", SMALL_BLOCKS)
-    routed = model.predictor.trunks.route(rows.withColumn("inputs", F.col("inputs").cast("array<float>")), F.hash("key"))
+    routed = model.predictor.trunks.route(rows.withColumn("inputs", single_precision("inputs")), F.hash("key"))
     assert routed.groupBy("cell").count().agg(F.max("count")).first()[0] < 1.3 * SMALL_BLOCKS
     assert r2(model.predict(unseen, ["key"])) > 0.96
     assert model.predict(copies, ["key"]).select("predicted").distinct().collect() == [(pytest.approx(110, abs=0.5),)]

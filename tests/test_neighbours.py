@@ -35,7 +35,8 @@ def awkward_points():
 @pytest.mark.parametrize("cell_points", [40, 2048])
 def test_exact_neighbours_match_brute_force(spark, awkward_points, cell_points):
     rows = sorted(nearest_neighbours(as_table(spark, *awkward_points), cell_points=cell_points).collect())
-    expected = [(i, rank, *pair) for i, near in brute_force(*awkward_points).items() for rank, pair in enumerate(near, 1)]
+    true = brute_force(*awkward_points)
+    expected = [(i, rank, *pair) for i, near in true.items() for rank, pair in enumerate(near, 1)]
     assert [(row.id, row.neighbour_rank, row.neighbour_id) for row in rows] == [row[:3] for row in expected]
     assert [row.distance for row in rows] == pytest.approx([row[3] for row in expected], abs=1e-9, rel=1e-12)
 

@@ -52,11 +52,13 @@ def test_the_archive_matrix_equals_that_of_the_same_runs_as_tables(spark, folder
 
 
 def test_preparing_again_replaces_the_dataset_and_its_manifest_entry(spark, odd_tables, tmp_path):
-    samples, labels, machines = (read_table(spark, odd_tables, name) for name in ("signal_samples", "cut_labels", "machines"))
+    samples, labels = read_table(spark, odd_tables, "signal_samples"), read_table(spark, odd_tables, "cut_labels")
+    machines = read_table(spark, odd_tables, "machines").where("site != 'lab_a'")
     prepare_runs(samples, labels.where("label = 2"), str(tmp_path))
-    dataset = prepare_runs(samples, labels, str(tmp_path), split_mode="by_machine", machines=machines.where("site != 'lab_a'"))
+    dataset = prepare_runs(samples, labels, str(tmp_path), split_mode="by_machine", machines=machines)
     kept = dataset.scaler().features
-    assert dataset.matrix.columns == ["segment_id", "machine", "dataset", "label", "split", "direction", *CUT_SETTINGS, *kept]
+    described = ["segment_id", "machine", "dataset", "label", "split", "direction"]
+    assert dataset.matrix.columns == [*described, *CUT_SETTINGS, *kept]
     assert dataset.matrix.select(kept[0]).distinct().collect() == [(None,)], "nothing to scale by without training rows"
     assert_same_rows(dataset.table("gaps"), run_sql(odd_tables, signals_sql.GAPS_SQL))
     items = json.loads((tmp_path / "manifest.json").read_bytes())["datasets"]["segments"]["items"]
@@ -74,7 +76,8 @@ def test_the_balanced_set_lies_between_true_neighbours(spark, folder):
     largest = train.groupby("label").segment_id.nunique().max()
     assert sorted(row[:2] for row in rows) == [(label, no + 1) for label in range(3) for no in range(largest)]
     assert sorted(row.base_id for row in rows if not row.synthetic) == sorted(vectors)
-    assert {(row.base_id, row.neighbour_id) for row in rows if row.synthetic} <= set(zip(near.segment_id, near.neighbour_id))
+    drawn = {(row.base_id, row.neighbour_id) for row in rows if row.synthetic}
+    assert drawn <= set(zip(near.segment_id, near.neighbour_id))
     for row in rows:
         base = vectors[row.base_id]
         expected = base + row.fraction * (vectors[row.neighbour_id] - base) if row.synthetic else base
@@ -99,8 +102,8 @@ def test_status_examples_are_test_segments_in_raw_form(spark, folder):
     raw = raw_values(folder).query("split == 'test'")
     settings = {row["segment_id"]: row for row in run_sql(folder, signals_sql.CUT_SETTINGS_SQL).to_pylist()}
     examples = requests.status_examples(spark, folder).collect()
-    available = raw.groupby("label").segment_id.nunique()
-    assert sorted(row[:2] for row in examples) == [(label, i + 1) for label, n in available.items() for i in range(min(2, n))]
+    counts = raw.groupby("label").segment_id.nunique().clip(upper=2)
+    assert sorted(row[:2] for row in examples) == [(label, i + 1) for label, n in counts.items() for i in range(n)]
     for row in examples:
         own, setting = raw[raw.segment_id == row.segment_id], settings[row.segment_id]
         assert row.signals == pytest.approx(dict(zip(own.feature, own.x)), abs=1e-8)
@@ -109,7 +112,7 @@ def test_status_examples_are_test_segments_in_raw_form(spark, folder):
 
 
 def test_the_life_table_is_the_cleaned_readings_standardised(spark, folder):
-    scaled = (f"({name} - avg({name}) OVER ()) / stddev_pop({name}) OVER () AS {z}" for name, z in SCALED_COLUMNS.items())
+    scaled = (f"({x} - avg({x}) OVER ()) / stddev_pop({x}) OVER () AS {z}" for x, z in SCALED_COLUMNS.items())
     flags = (f"(product_type = '{kind}')::INT AS type_{kind.lower()}" for kind in "LMH")
     select = f"SELECT udi, {', '.join([*flags, *scaled])}, wear_min AS wear_raw, rul, machine_failure FROM cleaned"
     table = process.prepare_life_table(spark, folder)

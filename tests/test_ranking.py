@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import astuple
 from math import inf, nan
 
 import numpy as np
@@ -45,7 +46,7 @@ def test_quartiles_match_numpy_for_any_share_of_holes(spark, as_filled):
     assert found.keys() == columns.keys() - {"c0"}
     for name, quartiles in found.items():
         values = np.nan_to_num(columns[name], nan=np.nanmedian(columns[name])) if as_filled else columns[name]
-        assert [quartiles.q1, quartiles.median, quartiles.q3] == pytest.approx(np.nanquantile(values, [0.25, 0.5, 0.75]))
+        assert astuple(quartiles) == pytest.approx(np.nanquantile(values, [0.25, 0.5, 0.75]))
 
 
 def test_fill_then_clamp_then_scale(spark):
@@ -60,7 +61,8 @@ def test_fill_then_clamp_then_scale(spark):
 
 
 def test_a_tied_mode_is_the_smallest_text(spark):
-    rows = local_table(spark, [(text, "") for text in ("b", "a", "b", "a", None, "", "", "")], "tied string, void string")
+    texts = ["b", "a", "b", "a", None, "", "", ""]
+    rows = local_table(spark, [(text, "") for text in texts], "tied string, void string")
     assert cleaning.commonest_texts(rows, rows.columns) == {"tied": "a", "void": None}
 
 

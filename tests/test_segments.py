@@ -25,7 +25,8 @@ def one_segment_each(spark, series: list[list]) -> Segmentation:
         for i, value in enumerate(values)
     ]
     labels = [
-        {"segment_id": run, "machine": "m", "dataset": str(run), "start_s": 0, "end_s": 1e4} for run in range(len(series))
+        {"segment_id": run, "machine": "m", "dataset": str(run), "start_s": 0, "end_s": 1e4}
+        for run in range(len(series))
     ]
     return Segmentation.of(table(spark, "signal_samples", samples[::-1]), table(spark, "cut_labels", labels))
 

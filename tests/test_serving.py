@@ -32,7 +32,8 @@ def test_each_request_is_answered_or_rejected_with_its_reason(folder, statuses,
     for kind, outcomes, answer in [("status", statuses, "label"), ("rul", lives, "rul")]:
         select = "SELECT request_id, reject_reason, reject_reason IS NULL AS answered"
         expected = run_sql(folder, f"{select} FROM ({requests_sql.REQUEST_VERDICTS_SQL}) WHERE kind = '{kind}'")
-        assert_same_rows(outcomes.selectExpr("request_id", "reject_reason", f"{answer} IS NOT NULL AS answered"), expected)
+        found = outcomes.selectExpr("request_id", "reject_reason", f"{answer} IS NOT NULL AS answered")
+        assert_same_rows(found, expected)
 
 
 def test_the_parts_of_an_answer_agree(statuses, lives):

@@ -57,14 +57,16 @@ def test_preparing_from_a_zip_leaves_its_other_members_unread(spark, tmp_path):
     path.write_bytes(path.read_bytes().replace(b"intact film", b"broken film"))
     dataset = prepare_archives(spark, str(path), f"{tmp_path}/dataset", balance=True)
     assert (dataset.matrix.count(), dataset.table("gaps").count()) == (39, 1)
-    assert sorted(dataset.table("balanced").groupBy("label", "split").count().collect()) == [(0, "train", 22), (1, "train", 22)]
+    sizes = dataset.table("balanced").groupBy("label", "split").count()
+    assert sorted(sizes.collect()) == [(0, "train", 22), (1, "train", 22)]
 
 
 def test_awkward_text_survives_the_csv_files(spark, tmp_path):
     texts = [' Ø "x", y ', "two\nlines", "a\r\nb\rc", "back\\", '\\"', "#1", " ", '""', "null", "\t"]
     rows = [{"udi": i, "product_id": text, "air_temp_k": 0.1 + 0.2} for i, text in enumerate(texts)]
-    write_process_csv(table(spark, "process_readings", [*rows, {"udi": -1, "product_id": "", "wear_min": inf}]), f"{tmp_path}/csv")
-    assert_same_rows(read_process_csv(spark, f"{tmp_path}/csv"), table(spark, "process_readings", [*rows, {"udi": -1}]), 0)
+    holes, path = {"udi": -1, "product_id": "", "wear_min": inf}, f"{tmp_path}/csv"
+    write_process_csv(table(spark, "process_readings", [*rows, holes]), path)
+    assert_same_rows(read_process_csv(spark, path), table(spark, "process_readings", [*rows, {"udi": -1}]), 0)
 
 
 def test_csv_columns_go_by_header_and_a_missing_one_is_refused(spark, tmp_path):
