@@ -135,7 +135,6 @@ class BoostingLearner:
         return self._fit_together([(settings, NO_FOLD)])[0]
 
     def out_of_fold(self, candidates: Sequence[BoostingSettings]) -> DataFrame:
-        """``scores`` for each ``candidate`` number and row ``id``, from a model that did not see the row's fold."""
         # The dearest first, so that no core is left alone with one at the end.
         numbers = sorted(range(len(candidates)), key=lambda n: -candidates[n].rounds * candidates[n].depth)
         runs = [(number, fold) for number in numbers for fold in self.pool.folds]

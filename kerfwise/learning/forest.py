@@ -3,33 +3,29 @@
 A fully grown forest is larger than its training data, so it can neither be built nor held in one place, as MLlib
 would. The work is divided as in PLANET (Panda et al., VLDB 2009). MLlib grows the first levels, the *trunks*,
 over all rows. Spark then shuffles the rows into the trunks' leaves, the *cells*, and a task finishes the trees
-below each. Trees share a few trunks, so a row is shuffled once per trunk and not once per tree.
+in each. Trees share a few trunks, so a row is shuffled once per trunk and not once per tree.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import batched
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from kerfwise.learning.pool import NO_FOLD, Block, Goal, Pool, input_matrix
 from kerfwise.learning.trees import Binned, Trees, grow
+from kerfwise.learning.trunks import TRUNKS, TrunkPlan, Trunks
 from kerfwise.operators.arrays import from_matrix, pack, to_numpy, unpack
 from kerfwise.operators.layout import MAX_TASKS, Side, materialize, tiled_cogroup, union_all
-from kerfwise.session import concurrently, new_folder
+from kerfwise.session import concurrently
 from kerfwise.sources.files import read_bytes, write_bytes, write_table
 
-TRUNKS = 8
-MAX_TRUNK_DEPTH = 12
 UNLIMITED_DEPTH = 30
 MAX_BROADCAST_BYTES = 64 << 20
 TILE_INPUT_VALUES = 1 << 23
@@ -38,6 +34,8 @@ _BATCH_VALUES = 1 << 18
 
 INPUTS_PER_NODE = {"sqrt": math.sqrt, "log2": math.log2, "half": lambda width: width / 2, "all": float}
 
+_VOTES = "voters bigint, totals array<double>"
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -46,33 +44,8 @@ class ForestSettings:
     min_leaf: int = 1
     inputs_per_node: str = "sqrt"
 
-
-class Trunks(NamedTuple):
-    """The shared first levels, and for each cell its ``leaf``, the ``trunk`` it lies in and its ``level`` there.
-
-    A leaf that is still too large, such as a mass of equal rows, has several cells and deals its rows among them.
-    """
-
-    trees: Trees
-    leaf: np.ndarray
-    trunk: np.ndarray
-    level: np.ndarray
-
-    def cells(self, inputs: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        """Each row's cell in each trunk. Its salt chooses among the cells of a leaf."""
-        leaves = self.trees.leaves(inputs).T
-        first, end = np.searchsorted(self.leaf, leaves), np.searchsorted(self.leaf, leaves, "right")
-        return (first + salts[:, None] % (end - first)).astype(np.int32)
-
-    def route(self, rows: DataFrame, salt: Column) -> DataFrame:
-        """Repeat each row with its ``cell`` in each trunk."""
-
-        def cells(inputs: pa.Array, salts: pa.Array) -> pa.Array:
-            return from_matrix(self.cells(input_matrix(inputs), to_numpy(salts)))
-
-        if len(self.leaf) == TRUNKS:
-            return rows.withColumn("cell", F.expr(f"explode(sequence(0, {TRUNKS - 1}))"))
-        return rows.withColumn("cell", F.explode_outer(F.arrow_udf(cells, "array<int>")("inputs", salt)))
+    def inputs_offered(self, width: int) -> int:
+        return max(1, int(INPUTS_PER_NODE[self.inputs_per_node](width)))
 
 
 @dataclass(frozen=True)
@@ -110,8 +83,8 @@ class Forest:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forest":
-        *trees, leaf, trunk, level = unpack(read_bytes(spark, f"{folder}/trunks.npy"))
-        return cls(Trunks(Trees(*trees), leaf, trunk, level), spark.read.parquet(f"{folder}/cells"))
+        *trees, trunk, level, parts = unpack(read_bytes(spark, f"{folder}/trunks.npy"))
+        return cls(Trunks(Trees(*trees), trunk, level, parts), spark.read.parquet(f"{folder}/cells"))
 
     @cached_property
     def _in_memory(self) -> Broadcast | None:
@@ -139,120 +112,86 @@ class Forest:
         return rows.join(_mean_vote(votes, key, self.trunks.trees.value.shape[1]), list(key))
 
 
+@dataclass(frozen=True)
+class _Crowns:
+    """Finishes trees above the given trunks, one cell at a time."""
+
+    goal: Goal
+    seed: int
+    held_out: int
+    trunks: Trunks
+
+    def grow(self, cell: int, block: Block, candidates: Sequence[ForestSettings]) -> Iterator[Trees]:
+        """For each candidate, its trees in this cell, each grown on its own bootstrap sample of the cell's rows."""
+        inputs, targets, weights = self.goal.examples(block, self.held_out)
+        binned, (size, width), leaf = Binned.of(inputs), inputs.shape, self.trunks.leaf_of(cell)
+        for settings in candidates:
+            random, offered = np.random.default_rng([self.seed, cell]), settings.inputs_offered(width)
+            numbers = range(self.trunks.trunk[leaf], settings.trees, TRUNKS)
+            depth = settings.depth - self.trunks.level[leaf]
+            grown = [Trees.constant(np.zeros((0, self.goal.outputs)), width)]
+            for batch in batched(numbers, math.ceil(_BATCH_VALUES / (size * offered))):
+                samples = np.stack([np.bincount(random.integers(size, size=size), minlength=size) for _ in batch])
+                grown.append(grow(binned, targets, samples * weights, depth, settings.min_leaf, offered, random))
+            yield Trees.join(grown)
+
+
 class ForestLearner:
-    """Fits forests to a pool. Trunks depend only on the fold and on a depth limit, so candidates share them."""
+    """Fits forests to a pool, and keeps the trunks for the next generation of a search."""
 
     def __init__(self, pool: Pool, seed: int):
         self.pool, self.seed = pool, seed
-        self._trunks: dict[tuple[int, int], Trunks] = {}
+        self._trunks: dict[TrunkPlan, Trunks] = {}
 
     def fit(self, settings: ForestSettings) -> Forest:
-        trunks = self._fit_trunks(NO_FOLD, self._trunk_depth(settings, NO_FOLD))
-        finish = partial(_finish_cell, self.pool.goal, self.seed, trunks, NO_FOLD)
+        crowns = self._crowns(self._plan(settings, NO_FOLD))
 
         def grown(key: tuple, rows: pa.Table) -> pa.Table:
-            trees = next(finish(key[0].as_py(), Block.of(rows), [settings]))
+            (trees,) = crowns.grow(key[0].as_py(), Block.of(rows), [settings])
             cell, packed = rows["cell"][:1], pack(*trees)
             return pa.table({"cell": cell, "trees": [packed], "size": [len(packed)], "gains": [trees.gains]})
 
+        trunks = crowns.trunks
         cells = self._by_cell(trunks).applyInArrow(grown, "cell int, trees binary, size bigint, gains array<double>")
+        # A trunk's splits count once for each tree that stands on it.
         shared = trunks.trees._replace(gains=trunks.trees.gains * settings.trees / TRUNKS)
         return Forest(trunks._replace(trees=shared), materialize(cells))
 
     def out_of_fold(self, candidates: Sequence[ForestSettings]) -> DataFrame:
-        """``scores`` for each ``candidate`` number and row ``id``, from a forest that did not see the row's fold.
-
-        Held-out rows travel to the cells along with the others, so these forests are never stored.
-        """
-        shares: dict[tuple[int, int], list[int]] = {}
+        """Held-out rows travel to the cells along with the others, so these forests are never stored."""
+        sharing: dict[TrunkPlan, dict[int, ForestSettings]] = {}
         for fold in self.pool.folds:
             for number, settings in enumerate(candidates):
-                shares.setdefault((fold, self._trunk_depth(settings, fold)), []).append(number)
-        if unfitted := [plan for plan in shares if plan not in self._trunks]:
-            fitted = concurrently(self.pool.rows.sparkSession, *(partial(self._fit_trunks, *plan) for plan in unfitted))
-            self._trunks.update(zip(unfitted, fitted))
-
-        def votes(fold: int, trunks: Trunks, numbers: list[int]) -> DataFrame:
-            finish = partial(_finish_cell, self.pool.goal, self.seed, trunks, fold)
-
-            def judged(key: tuple, rows: pa.Table) -> pa.Table:
-                block = Block.of(rows)
-                ids, inputs = block.ids[block.folds == fold], block.inputs[block.folds == fold]
-                return pa.concat_tables(
-                    _votes(pa.table({"candidate": np.full(len(ids), number), "id": ids}), trees, inputs)
-                    for number, trees in zip(numbers, finish(key[0].as_py(), block, [candidates[n] for n in numbers]))
-                )
-
-            return self._by_cell(trunks).applyInArrow(judged, f"candidate bigint, id bigint, {_VOTES}")
-
-        cast = union_all(votes(fold, self._trunks[fold, depth], numbers) for (fold, depth), numbers in shares.items())
-        return _mean_vote(cast, ["candidate", "id"], len(self.pool.goal.classes) or 1)
-
-    def _by_cell(self, trunks: Trunks):
+                sharing.setdefault(self._plan(settings, fold), {})[number] = settings
+        steps = (partial(self._held_out_votes, plan, numbered) for plan, numbered in sharing.items())
+        votes = union_all(concurrently(self.pool.rows.sparkSession, *steps))
+        return _mean_vote(votes, ["candidate", "id"], self.pool.goal.outputs)
+
+    def _held_out_votes(self, plan: TrunkPlan, candidates: dict[int, ForestSettings]) -> DataFrame:
+        crowns = self._crowns(plan)
+
+        def judged(key: tuple, rows: pa.Table) -> pa.Table:
+            block = Block.of(rows)
+            unseen = block.folds == plan.held_out
+            ids, inputs = block.ids[unseen], block.inputs[unseen]
+            return pa.concat_tables(
+                _votes(pa.table({"candidate": np.full(len(ids), number), "id": ids}), trees, inputs)
+                for number, trees in zip(candidates, crowns.grow(key[0].as_py(), block, list(candidates.values())))
+            )
+
+        return self._by_cell(crowns.trunks).applyInArrow(judged, f"candidate bigint, id bigint, {_VOTES}")
+
+    def _plan(self, settings: ForestSettings, held_out: int) -> TrunkPlan:
+        return TrunkPlan.of(self.pool, held_out, settings.depth, settings.inputs_offered(self.pool.width))
+
+    def _crowns(self, plan: TrunkPlan) -> _Crowns:
+        if plan not in self._trunks:
+            self._trunks[plan] = plan.fit(self.pool, self.seed)
+        return _Crowns(self.pool.goal, self.seed, plan.held_out, self._trunks[plan])
+
+    def _by_cell(self, trunks: Trunks) -> GroupedData:
         routed = trunks.route(self.pool.rows, F.col("id"))
-        return routed.repartitionById(min(len(trunks.leaf), MAX_TASKS), "cell").groupBy("cell")
-
-    def _trunk_depth(self, settings: ForestSettings, held_out: int) -> int:
-        """Enough levels to get the cells down to a block's size, with two to spare for uneven splits."""
-        blocks = self.pool.sizes[held_out] / self.pool.block_rows
-        return 0 if blocks <= 1 else min(math.ceil(math.log2(blocks)) + 2, MAX_TRUNK_DEPTH, settings.depth)
-
-    def _fit_trunks(self, held_out: int, depth: int) -> Trunks:
-        pool, spark = self.pool, self.pool.rows.sparkSession
-        if depth == 0:
-            roots = {(trunk, 0): {"leftChild": -1, "rawCount": pool.sizes[held_out]} for trunk in range(TRUNKS)}
-            return _lay_out(roots, pool)
-        estimator = (RandomForestClassifier if pool.goal.classes else RandomForestRegressor)(
-            featuresCol="vector",
-            weightCol="weight",
-            numTrees=TRUNKS,
-            maxDepth=depth,
-            minInstancesPerNode=pool.block_rows // 3,
-            seed=self.seed,
-        )
-        # MLlib shows a tree's nodes only in its saved form.
-        folder = new_folder(spark, "trunks")
-        estimator.fit(pool.labelled_vectors(held_out)).save(folder)
-        nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
-        return _lay_out({(node.treeID, node.id): node.asDict() for node in nodes}, pool)
-
-
-def _lay_out(nodes: dict[tuple[int, int], dict], pool: Pool) -> Trunks:
-    """Turn MLlib's node records, keyed by tree and node, into flat trees whose leaves have cells."""
-    chosen, threshold = np.zeros(len(nodes), np.int16), np.full(len(nodes), np.inf)
-    left, gains, cells = np.arange(len(nodes), dtype=np.int32), np.zeros(pool.width), []
-    queue = [(trunk, 0, 0) for trunk in range(TRUNKS)]
-    for position, (trunk, node_id, level) in enumerate(queue):
-        node = nodes[trunk, node_id]
-        if node["leftChild"] < 0:
-            cells += [(position, trunk, level)] * math.ceil(node["rawCount"] / pool.block_rows)
-            continue
-        chosen[position], threshold[position] = node["split"].featureIndex, node["split"].leftCategoriesOrThreshold[0]
-        left[position] = len(queue)
-        gains[chosen[position]] += node["gain"] * node["rawCount"]
-        queue += [(trunk, node["leftChild"], level + 1), (trunk, node["rightChild"], level + 1)]
-    value = np.zeros((len(nodes), len(pool.goal.classes) or 1))
-    return Trunks(Trees(np.arange(TRUNKS), chosen, threshold, left, value, gains), *np.array(cells).T)
-
-
-def _finish_cell(
-    goal: Goal, seed: int, trunks: Trunks, held_out: int, cell: int, block: Block, candidates: Sequence[ForestSettings]
-):
-    """For each candidate, its trees below this cell, each grown on its own bootstrap sample of the cell's rows."""
-    inputs, targets, weights = goal.examples(block, held_out)
-    binned, (size, width) = Binned.of(inputs), inputs.shape
-    for settings in candidates:
-        random = np.random.default_rng([seed, cell])
-        offered = max(1, int(INPUTS_PER_NODE[settings.inputs_per_node](width)))
-        count, depth = len(range(trunks.trunk[cell], settings.trees, TRUNKS)), settings.depth - trunks.level[cell]
-        grown = [Trees.constant(np.zeros((0, targets.shape[1])), width)]
-        for batch in batched(range(count), math.ceil(_BATCH_VALUES / (size * offered))):
-            samples = np.stack([np.bincount(random.integers(size, size=size), minlength=size) for _ in batch])
-            grown.append(grow(binned, targets, samples * weights, depth, settings.min_leaf, offered, random))
-        yield Trees.join(grown)
-
-
-_VOTES = "voters bigint, totals array<double>"
+        return routed.repartitionById(min(trunks.cell_count, MAX_TASKS), "cell").groupBy("cell")
 
 
 def _votes(keys: pa.Table, trees: Trees, inputs: np.ndarray) -> pa.Table:

@@ -78,7 +78,7 @@ class MLlibLearner:
                 numTrees=settings.trees,
                 maxDepth=settings.depth,
                 minInstancesPerNode=settings.min_leaf,
-                featureSubsetStrategy="0.5" if settings.inputs_per_node == "half" else settings.inputs_per_node,
+                featureSubsetStrategy=str(settings.inputs_offered(self.pool.width)),
             )
         ]
 

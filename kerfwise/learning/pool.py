@@ -70,6 +70,10 @@ class Goal:
     classes: tuple[int, ...]
     class_weights: Mapping[int, Mapping[int, float]]
 
+    @property
+    def outputs(self) -> int:
+        return len(self.classes) or 1
+
     def examples(self, block: Block, held_out: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Inputs, targets (a column for each class) and weights of the rows outside the fold ``held_out``."""
         kept = block.folds != held_out

@@ -1,0 +1,108 @@
+"""The first levels of a forest, which MLlib grows over all rows to divide them into cells that fit into a task."""
+
+import math
+from collections.abc import Mapping
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from kerfwise.learning.pool import Pool, input_matrix
+from kerfwise.learning.trees import Trees
+from kerfwise.operators.arrays import from_matrix, to_numpy
+from kerfwise.session import new_folder
+
+TRUNKS = 8
+MAX_TRUNK_DEPTH = 12
+
+
+class Trunks(NamedTuple):
+    """The trunks as ``trees`` and, for each node, its ``trunk``, its ``level`` and its number of cells, ``parts``.
+
+    A leaf usually is one cell. One that is still too large, such as a mass of equal rows, has several.
+    """
+
+    trees: Trees
+    trunk: np.ndarray
+    level: np.ndarray
+    parts: np.ndarray
+
+    @property
+    def cell_count(self) -> int:
+        return int(self.parts.sum())
+
+    def leaf_of(self, cell: int) -> int:
+        return int(np.searchsorted(self.parts.cumsum(), cell, "right"))
+
+    def cells(self, inputs: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        """Each row's cell in each trunk. Its salt chooses among the cells of a leaf."""
+        leaves, first_cell = self.trees.leaves(inputs).T, self.parts.cumsum() - self.parts
+        return (first_cell[leaves] + salts[:, None] % self.parts[leaves]).astype(np.int32)
+
+    def route(self, rows: DataFrame, salt: Column) -> DataFrame:
+        """Repeat each row with its ``cell`` in each trunk."""
+
+        def cells(inputs: pa.Array, salts: pa.Array) -> pa.Array:
+            return from_matrix(self.cells(input_matrix(inputs), to_numpy(salts)))
+
+        if self.cell_count == TRUNKS:
+            return rows.withColumn("cell", F.expr(f"explode(sequence(0, {TRUNKS - 1}))"))
+        return rows.withColumn("cell", F.explode_outer(F.arrow_udf(cells, "array<int>")("inputs", salt)))
+
+
+class TrunkPlan(NamedTuple):
+    """All that trunks depend on. The candidates of a search that agree in it share theirs."""
+
+    held_out: int
+    depth: int
+    inputs_per_node: int
+
+    @classmethod
+    def of(cls, pool: Pool, held_out: int, max_depth: int, inputs_per_node: int) -> "TrunkPlan":
+        """Enough levels to get the cells down to a block's size, with two to spare for uneven splits."""
+        blocks = pool.sizes[held_out] / pool.block_rows
+        if blocks <= 1:
+            return cls(held_out, 0, 0)
+        return cls(held_out, min(math.ceil(math.log2(blocks)) + 2, MAX_TRUNK_DEPTH, max_depth), inputs_per_node)
+
+    def fit(self, pool: Pool, seed: int) -> Trunks:
+        if self.depth == 0:
+            root = Row(leftChild=-1, rawCount=pool.sizes[self.held_out])
+            return _lay_out({(trunk, 0): root for trunk in range(TRUNKS)}, pool)
+        estimator = (RandomForestClassifier if pool.goal.classes else RandomForestRegressor)(
+            featuresCol="vector",
+            weightCol="weight",
+            numTrees=TRUNKS,
+            maxDepth=self.depth,
+            featureSubsetStrategy=str(self.inputs_per_node),
+            minInstancesPerNode=pool.block_rows // 3,
+            seed=seed,
+        )
+        # MLlib shows a tree's nodes only in its saved form.
+        folder = new_folder(pool.rows.sparkSession, "trunks")
+        estimator.fit(pool.labelled_vectors(self.held_out)).save(folder)
+        nodes = pool.rows.sparkSession.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
+        return _lay_out({(node.treeID, node.id): node for node in nodes}, pool)
+
+
+def _lay_out(nodes: Mapping[tuple[int, int], Row], pool: Pool) -> Trunks:
+    """Turn MLlib's node records, keyed by tree and node, into flat trees whose leaves have cells."""
+    chosen, threshold = np.zeros(len(nodes), np.int16), np.full(len(nodes), np.inf)
+    left, parts, gains = np.arange(len(nodes), dtype=np.int32), np.zeros(len(nodes), int), np.zeros(pool.width)
+    queue = [(trunk, 0, 0) for trunk in range(TRUNKS)]
+    for position, (trunk, node_id, level) in enumerate(queue):
+        node = nodes[trunk, node_id]
+        if node.leftChild < 0:
+            parts[position] = math.ceil(node.rawCount / pool.block_rows)
+            continue
+        chosen[position], threshold[position] = node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]
+        left[position] = len(queue)
+        gains[chosen[position]] += node.gain * node.rawCount
+        queue += [(trunk, node.leftChild, level + 1), (trunk, node.rightChild, level + 1)]
+    trunks, _, levels = np.array(queue).T
+    value = np.zeros((len(nodes), pool.goal.outputs))
+    return Trunks(Trees(np.arange(TRUNKS), chosen, threshold, left, value, gains), trunks, levels, parts)

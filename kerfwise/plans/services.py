@@ -4,7 +4,6 @@ A request that lacks an input is rejected; nothing is ever filled in for a clien
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -86,11 +85,14 @@ def _any_not_finite(values: Column) -> Column:
     return F.exists(values, lambda value: ~(F.abs(value) < float("inf")).eqNullSafe(True))
 
 
-def _values_of(mapping: Column, keys: Sequence[str]) -> Column:
-    """A map's values in the order of ``keys``. A lookup scans the map, so the usual order gets a short cut."""
-    wanted = string_array(keys)
-    looked_up = F.transform(wanted, lambda key: F.try_element_at(mapping, key))
-    return F.when(F.map_keys(mapping) == wanted, F.map_values(mapping)).otherwise(looked_up)
+def _signal_values() -> Column:
+    """The signal features of a request that has them all, in their own order.
+
+    Each lookup in a map scans it, so for hundreds of keys it is far cheaper to sort its entries once.
+    """
+    places = ", ".join(str(SIGNAL_FEATURES.index(name)) for name in sorted(SIGNAL_FEATURES))
+    by_name = f"sort_array(filter(map_entries(signals), entry -> entry.key IN {SIGNAL_FEATURES})).value"
+    return F.expr(f"sort_array(zip_with(array({places}), {by_name}, (at, x) -> named_struct('at', at, 'x', x))).x")
 
 
 @dataclass(frozen=True)
@@ -123,7 +125,7 @@ class StatusService(Service):
         as_segment = {
             **one_hot(F.upper("direction"), DIRECTION_FLAGS),
             **{name: F.col("params")[key] for name, key in zip(PARAMETERS, PARAMETER_KEYS)},
-            "features": _values_of(F.col("signals"), SIGNAL_FEATURES),
+            "features": _signal_values(),
         }
         return accepted.withColumns(as_segment).select(*accepted.columns, segment_inputs(scaler).alias("inputs"))
 

@@ -33,6 +33,7 @@ WITH finite AS (
 ), scaler AS (
     SELECT feature, avg(x) AS mean_value, if(min(x) = max(x), 1, stddev_pop(x)) AS std_value
     FROM (SELECT unnest({_SCALED}) AS feature, unnest([{", ".join(_SCALED)}]) AS x FROM cleaned)
+    RIGHT JOIN (SELECT unnest({_SCALED}) AS feature) USING (feature)
     GROUP BY feature
 )"""
 

@@ -1,10 +1,9 @@
 """The process table as headed CSV files."""
 
 import csv
-import io
-from collections.abc import Iterator
+import re
+from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -12,8 +11,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from kerfwise.domain import MEASURES
 from kerfwise.operators.cleaning import fill_missing
 from kerfwise.operators.layout import union_all
-from kerfwise.session import ship_package
-from kerfwise.sources.files import list_files, open_file
 from kerfwise.sources.tables import SCHEMAS
 
 # Our column names and their headers in the files.
@@ -61,14 +58,13 @@ def read_process_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
 
 def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
     """Spark matches CSV columns by position, so files are read in groups with the same first line."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path).where("_metadata.file_block_start = 0")
+    numbered = lines.selectExpr("_metadata.file_path AS uri", "value", "monotonically_increasing_id() AS position")
+    headers = numbered.where("value != ''").groupBy("uri").agg(F.min_by("value", "position").alias("header"))
+    groups = sorted(headers.groupBy("header").agg(F.sort_array(F.collect_list("uri"))).collect())
+    return [(next(csv.reader([header])), [_exact_pattern(uri) for uri in uris]) for header, uris in groups]
 
-    def read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (row for batch in batches for row in batch.to_pylist()):
-            with io.TextIOWrapper(open_file(file["uri"]), encoding="utf-8-sig", errors="replace", newline="") as text:
-                header = next(filter(None, csv.reader(text)), [""])
-            yield pa.RecordBatch.from_pylist([{"header": header, "path": file["path"]}])
 
-    ship_package(spark)
-    files = list_files(spark, path).select("path", "uri")
-    headers = files.mapInArrow(read_headers, "header array<string>, path string")
-    return sorted(headers.groupBy("header").agg(F.sort_array(F.collect_list("path"))).collect())
+def _exact_pattern(uri: str) -> str:
+    """Spark takes every path for a glob pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))

@@ -72,7 +72,7 @@ def test_awkward_text_survives_the_csv_files(spark, tmp_path):
 def test_csv_columns_go_by_header_and_a_missing_one_is_refused(spark, tmp_path):
     headers, values = list(HEADERS.values()), ["1", "L-1", "L", "298.1", "308.6", "1551", "42.8", "oops", "0"]
     (tmp_path / "plain.csv").write_text(f"{','.join(headers)}\n{','.join(values)}\n")
-    (tmp_path / "other.csv").write_text(f"\ufeff{','.join(headers[::-1])},TWF\r\n{','.join(values[::-1])},9\r\n")
+    (tmp_path / "öther [1] 5%.csv").write_text(f"\ufeff{','.join(headers[::-1])},TWF\r\n{','.join(values[::-1])},9\r\n")
     assert read_process_csv(spark, str(tmp_path)).collect() == [(1, "L-1", "L", 298.1, 308.6, 1551, 42.8, None, 0)] * 2
     (tmp_path / "short.csv").write_text(",".join(headers[:-1]))
     with pytest.raises(ValueError, match="short.csv lacks .*Machine failure"):
