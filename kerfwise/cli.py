@@ -172,5 +172,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("kerfwise").setLevel(logging.INFO)
     spark = build_session()
-    with scratch_space(spark):
-        options.run(Commands(spark, options))
+    try:
+        with scratch_space(spark):
+            options.run(Commands(spark, options))
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"kerfwise: {error}") from error

@@ -1,7 +1,8 @@
 """The vocabulary of the data: sensor channels, features, cutting parameters and conditions."""
 
-# Channels logged by the machine controller.
-CONTROLLER_CHANNELS = (
+# The logged channels: first the controller's, then vibration at the spindle and on the three axes, each as peak,
+# RMS, crest factor, displacement and velocity.
+CHANNELS = (
     "s_axis_load",
     "spindle_speed",
     "x_axis_load",
@@ -13,12 +14,29 @@ CONTROLLER_CHANNELS = (
     "energy",
     "watt",
     "feed_rate",
+    "smapeak",
+    "smarms",
+    "smcrest",
+    "smdisp",
+    "smvrms",
+    "xmapeak",
+    "xmarms",
+    "xmcrest",
+    "xmdisp",
+    "xmvrms",
+    "ymapeak",
+    "ymarms",
+    "ymcrest",
+    "ymdisp",
+    "ymvrms",
+    "zmapeak",
+    "zmarms",
+    "zmcrest",
+    "zmdisp",
+    "zmvrms",
 )
-# Vibration is measured at the spindle and on three axes: peak, RMS, crest factor, displacement, velocity.
-VIBRATION_SITES = ("s", "x", "y", "z")
-VIBRATION_QUANTITIES = ("mapeak", "marms", "mcrest", "mdisp", "mvrms")
-CHANNELS = CONTROLLER_CHANNELS + tuple(site + kind for site in VIBRATION_SITES for kind in VIBRATION_QUANTITIES)
-SPECTRAL_CHANNELS = tuple(site + "marms" for site in VIBRATION_SITES)
+# The vibration RMS channels, whose spectrum is described as well.
+SPECTRAL_CHANNELS = ("smarms", "xmarms", "ymarms", "zmarms")
 
 # What is measured per segment: seven statistics for every channel, three bands for the spectral ones.
 STATISTICS = ("mean", "std", "rms", "min", "max", "kurtosis", "slope")

@@ -139,7 +139,9 @@ class Pool:
         if self.goal.classes:
             weight = look_up(label, self.goal.class_weights[held_out])
             label = look_up(label, {name: float(position) for position, name in enumerate(self.goal.classes)})
-        rows = self.rows.where(F.col("fold") != held_out)
+        # MLlib draws its samples by a row's place in its partition, so the layout is fixed first.
+        tasks = min(math.ceil(self.sizes[held_out] / self.block_rows), MAX_TASKS)
+        rows = self.rows.where(F.col("fold") != held_out).repartition(tasks, "id").sortWithinPartitions("id")
         return rows.select(input_vector("inputs").alias("vector"), weight.alias("weight"), label.alias("label"))
 
     @property
@@ -198,7 +200,8 @@ class Blocks:
 
         partial = self._with_runs(runs).mapInArrow(partial_sums, "run bigint, vector array<double>")
         totals = partial.groupBy("run").agg(vector_to_array(Summarizer.sum(array_to_vector("vector"))).alias("total"))
-        return [to_numpy(total.values) for total in totals.toArrow().sort_by("run")["total"]]
+        # The last bits depend on the order of addition, and further training would magnify them.
+        return [np.float32(to_numpy(total.values)).astype(float) for total in totals.toArrow().sort_by("run")["total"]]
 
     def _with_runs(self, runs: int) -> DataFrame:
         """Many blocks do all runs where they lie. Few are copied to one task per run, to fill the cluster."""

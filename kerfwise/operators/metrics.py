@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerfwise.functions.numbers import finite
@@ -39,16 +39,13 @@ def _class_scores(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def confusion_matrix(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The count for every ordered pair of a model's classes, zeros included."""
-    model = Window.partitionBy(*by)
-    classes = F.array_union(F.collect_set("true_label").over(model), F.collect_set("predicted_label").over(model))
-    # Each counted pair also stands in, with a zero, for the rows of both its classes.
-    cells = (
-        pairs.withColumn("classes", classes)
-        .selectExpr("*", "explode(array_distinct(array(true_label, predicted_label))) AS row")
-        .selectExpr("*", "explode(classes) AS column")
+    models = pairs.groupBy(*by).agg(
+        F.expr("array_union(collect_set(true_label), collect_set(predicted_label)) AS classes"),
+        F.expr("map_from_entries(collect_list(((true_label, predicted_label), outcomes))) AS counts"),
     )
-    counted = F.expr("sum(if(row = true_label AND column = predicted_label, outcomes, 0)) AS outcomes")
-    return cells.groupBy(*by, "row", "column").agg(counted).toDF(*by, "true_label", "predicted_label", "outcomes")
+    cells = models.withColumn("true_label", F.explode("classes")).withColumn("predicted_label", F.explode("classes"))
+    counted = "coalesce(counts[(true_label, predicted_label)], 0) AS outcomes"
+    return cells.selectExpr(*by, "true_label", "predicted_label", counted)
 
 
 def class_report(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

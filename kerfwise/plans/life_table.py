@@ -15,6 +15,7 @@ from kerfwise.learning.forest import ForestSettings
 from kerfwise.learning.genetic import Between
 from kerfwise.learning.network import NetworkSettings
 from kerfwise.operators import cleaning, splits
+from kerfwise.operators.layout import materialize
 from kerfwise.operators.scaling import Scaler
 from kerfwise.plans.training import Problem
 from kerfwise.session import concurrently
@@ -106,8 +107,9 @@ class LifeDataset:
 
     def problem(self) -> Problem:
         """Estimating a tool's remaining life from the product type and the process values alone."""
+        scaler = self.scaler()
         rows = self.matrix.select("udi", "rul", "split", F.array(*INPUT_COLUMNS.values()).alias("inputs"))
-        return Problem(rows, ["udi"], "rul", False, list(INPUT_COLUMNS), self.scaler(), DEFAULT_SETTINGS, SEARCH_SPACES)
+        return Problem(rows, ["udi"], "rul", False, list(INPUT_COLUMNS), scaler, DEFAULT_SETTINGS, SEARCH_SPACES)
 
     def restored(self) -> DataFrame:
         """The table back in product types and physical units."""
@@ -132,7 +134,8 @@ def prepare_life_table(
 ) -> LifeDataset:
     """Prepare a dataset from a table of readings or the CSV files at a path, and record it in the manifest."""
     is_path = isinstance(source, str)
-    cleaned = clean_readings(read_process_csv(spark, source) if is_path else source, wear_limit)
+    # The statistics take several scans of a few columns each, so CSV is parsed once, into a table.
+    cleaned = clean_readings(materialize(read_process_csv(spark, source)) if is_path else source, wear_limit)
     scaler, divided, target = concurrently(
         spark,
         lambda: fit_process_scaler(cleaned),

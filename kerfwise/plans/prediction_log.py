@@ -35,7 +35,7 @@ class PredictionLog:
         if batches:
             last_id = self._table.read().where(F.col("batch") == batches[-1]).agg(F.max("log_id")).first()[0]
         records = answers.select(*request, "received_at", "input_summary", "result_text", "confidence")
-        new = self._table.unseen(records, request, len(batches))
+        new = self._table.unseen(records, request)
         numbered = number_rows(new, ["received_at", "request_id", "kind"])
         if not (batches and numbered.isEmpty()):
             stamps = {"log_id": F.col("row_no") + (last_id or 0), "ts": iso_second(F.col("received_at"))}

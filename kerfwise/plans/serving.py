@@ -19,7 +19,7 @@ def sort_requests(service: Service | type[Service], requests: DataFrame, ledger:
 
     Accepted and rejected requests go into partitions of their own, by ``verdict``. Returns the stored batch.
     """
-    checked = service.check(ledger.unseen(distinct_requests(requests), ["request_id"], batch))
+    checked = service.check(ledger.unseen(distinct_requests(requests), ["request_id"]))
     verdict = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
     return ledger.write(batch, checked.withColumn("verdict", verdict), partition_by=["verdict"])
 

@@ -52,15 +52,15 @@ class BatchTable:
         age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("batch")))
         return self.read().withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def unseen(self, rows: DataFrame, key: Sequence[str], batch: int) -> DataFrame:
-        """Those of ``rows`` whose ``key`` is in no batch before ``batch``.
+    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose ``key`` the table does not hold.
 
         The key's first column should roughly rise with time: its range in ``rows`` lets the scan skip old files.
         """
-        if not any(earlier < batch for earlier in self.batches()):
+        if not self.batches():
             return rows
         low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
-        stored = self.read().where((F.col("batch") < batch) & F.col(key[0]).between(low, high)).select(*key)
+        stored = self.read().where(F.col(key[0]).between(low, high)).select(*key)
         seen = stored.join(rows.select(*key).distinct(), list(key), "left_semi")
         return rows.join(seen, list(key), "left_anti").select(*rows.columns)
 

@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 from string import punctuation
 from typing import Any, BinaryIO
 from urllib.parse import quote
@@ -53,6 +54,8 @@ def open_file(uri: str) -> BinaryIO:
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes())
@@ -61,12 +64,20 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file. One that exists is replaced in a single step, so that a crash cannot leave half of it."""
     system, location = locate(spark, path)
-    stream = system.create(location, True)
+    replaces = system.exists(location)
+    draft = location.suffix(f".{uuid.uuid4().hex}") if replaces else location
+    stream = system.create(draft, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+    if replaces:
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, overwrite)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -39,3 +39,8 @@ def test_the_commands_hand_over_to_each_other(spark, odd_tables, tmp_path, capsy
 def test_incremental_commands_store_their_tables(spark, odd_tables, tmp_path, arguments, written):
     main(["--home", str(tmp_path), "--tables", odd_tables, *arguments])
     assert spark.read.parquet(f"{tmp_path}/{written}").count() > 0
+
+
+def test_a_missing_earlier_step_is_reported_plainly(spark, tmp_path):
+    with pytest.raises(SystemExit, match="datasets/rul/scaler.json does not exist"):
+        main(["--home", str(tmp_path), "train", "rul"])

@@ -117,9 +117,11 @@ def test_fitness_does_not_depend_on_the_other_candidates(seen, kind):
     assert together[0] < together[1] < 0 and fitness(fitter, [good]) == together[1:]
 
 
+@pytest.mark.parametrize("block_rows", [None, 1500])
 @pytest.mark.parametrize("kind", ["forest", "boosting"])
-def test_a_model_does_not_depend_on_the_order_of_its_rows(seen, unseen, kind):
-    first, second = (fit(rows, kind, "y").predict(unseen, ["key"]) for rows in (seen, seen.orderBy("y").repartition(5)))
+def test_a_model_does_not_depend_on_the_layout_of_its_rows(seen, unseen, kind, block_rows):
+    layouts = seen, seen.orderBy("y").repartition(5)
+    first, second = (fit(rows, kind, "y", block_rows).predict(unseen, ["key"]) for rows in layouts)
     assert sorted(first.collect()) == sorted(second.collect())
 
 
