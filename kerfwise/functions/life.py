@@ -20,6 +20,7 @@ def at_least_zero(minutes: Column) -> Column:
 
 
 def remaining_life(wear: Column, wear_limit: float = WEAR_LIMIT) -> Column:
+    """The minutes of wear that a tool can still take."""
     return at_least_zero(wear_limit - wear)
 
 

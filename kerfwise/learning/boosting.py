@@ -31,6 +31,8 @@ DAMPING = 1.0
 
 @dataclass(frozen=True)
 class BoostingSettings:
+    """One tree is added in each of the ``rounds``, fitted to a fresh random ``row_share`` of the rows."""
+
     rounds: int
     depth: int = 4
     learning_rate: float = 0.1

@@ -39,6 +39,8 @@ _VOTES = "voters bigint, totals array<double>"
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """``min_leaf`` counts distinct rows; ``inputs_per_node`` is a key of ``INPUTS_PER_NODE``."""
+
     trees: int
     depth: int = UNLIMITED_DEPTH
     min_leaf: int = 1

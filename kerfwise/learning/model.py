@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from kerfwise.learning.boosting import BoostedTrees, BoostingLearner, BoostingSettings
 from kerfwise.learning.forest import Forest, ForestLearner, ForestSettings
+from kerfwise.learning.interfaces import Learner, Predictor
 from kerfwise.learning.mllib import MLlibEnsemble, MLlibLearner
 from kerfwise.learning.network import Network, NetworkLearner, NetworkSettings
 from kerfwise.learning.pool import Pool, best_guess, single_precision
-from kerfwise.learning.validation import Learner
 from kerfwise.operators.scaling import Scaler
 from kerfwise.session import ship_package
 from kerfwise.sources.files import read_json, write_json
@@ -25,7 +25,7 @@ class ModelKind(NamedTuple):
     family: str
     settings: type
     learner: Callable[[Pool, int], Learner]
-    predictor: type
+    predictor: type[Predictor]
 
 
 KINDS = {
@@ -39,13 +39,15 @@ KINDS = {
 
 @dataclass(frozen=True)
 class Model:
+    """A classifier if it has ``classes``, else a regressor. ``inputs`` names the array that it predicts from."""
+
     kind: str
     settings: Any
     seed: int
     inputs: Sequence[str]
     classes: Sequence[int]
     scaler: Scaler
-    predictor: Forest | BoostedTrees | Network | MLlibEnsemble
+    predictor: Predictor
 
     def predict(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Replace the array ``inputs`` by ``predicted``. ``key`` must identify the rows.

@@ -63,6 +63,8 @@ def _gradient(layers: Sequence[np.ndarray], inputs: np.ndarray, targets: np.ndar
 
 @dataclass(frozen=True)
 class Network:
+    """Layers of rectified units and a linear output, each a matrix whose last row is the bias."""
+
     layers: Sequence[np.ndarray]
 
     def score(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -134,6 +136,7 @@ class NetworkLearner:
         self.pool, self.seed, self._blocks = pool, seed, Blocks.of(pool)
 
     def fit(self, settings: NetworkSettings, held_out: int = NO_FOLD) -> Network:
+        """Scan until the held-back rows stop improving, and keep the weights that served them best."""
         sizes = [self.pool.width, *settings.hidden, 1]
         spread = self.pool.rows.where(F.col("fold") != held_out).agg(F.stddev_pop("target").cast("float")).first()[0]
         lesson = _Lesson(self.pool.goal, self.seed, settings, held_out, sizes, self.pool.means[held_out], spread or 1.0)

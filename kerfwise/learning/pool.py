@@ -1,7 +1,6 @@
 """The rows that a model may learn from, and the bounded blocks in which tasks get them."""
 
 import math
-from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import starmap
@@ -35,10 +34,12 @@ def single_precision(inputs: str) -> Column:
 
 
 def input_matrix(inputs: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of inputs inside a task, with the absent ones filled."""
     return np.nan_to_num(to_matrix(inputs), nan=ABSENT)
 
 
 def input_vector(inputs: str) -> Column:
+    """The same for MLlib."""
     return array_to_vector(F.transform(inputs, lambda value: F.coalesce(value, F.lit(ABSENT))))
 
 
@@ -125,12 +126,14 @@ class Pool:
             if rest := [stratum for stratum in strata if stratum.fold != held_out]:
                 sizes[held_out] = sum(stratum.size for stratum in rest)
                 means[held_out] = float(np.float32(sum(stratum.total for stratum in rest) / sizes[held_out]))
-                weights[held_out] = balancing_weights(sum((Counter({s.label: s.size}) for s in rest), Counter()))
+                by_class = {name: sum(s.size for s in rest if s.label == name) for name in {s.label for s in rest}}
+                weights[held_out] = balancing_weights(by_class)
         goal = Goal(tuple(sorted(weights[NO_FOLD])) if classifies else (), weights)
         return cls(stored, goal, strata[0].width, sizes, means, min(BLOCK_ROWS, BLOCK_VALUES // strata[0].width))
 
     @staticmethod
     def row_id(key: Sequence[str]) -> Column:
+        """One well-mixed number for any key, by which rows are dealt into blocks and ordered within them."""
         return F.xxhash64(*key).alias("id")
 
     def labelled_vectors(self, held_out: int) -> DataFrame:

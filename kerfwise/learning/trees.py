@@ -4,7 +4,7 @@ A split minimises the weighted squared error over all target columns. With one i
 that is the Gini criterion, so one routine serves classification and regression.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -90,6 +90,28 @@ class Binned(NamedTuple):
         return cls(codes, edges)
 
 
+class _Level(NamedTuple):
+    """The nodes of one level and the examples in them. An example is a row of the block in one tree.
+
+    Nodes have a ``size`` and a ``total`` weight. Examples have their ``node``, their ``row``, their ``weight`` and, for
+    each target column, the weighted ``residual`` from their node's mean.
+    """
+
+    size: np.ndarray
+    total: np.ndarray
+    node: np.ndarray
+    row: np.ndarray
+    weight: np.ndarray
+    residual: np.ndarray
+
+    def only(self, nodes: np.ndarray) -> "_Level":
+        """The nodes where the mask is true, numbered afresh."""
+        kept = np.flatnonzero(nodes[self.node])
+        node = (np.cumsum(nodes) - 1)[self.node[kept]]
+        residual = self.residual.take(kept, axis=1)
+        return _Level(self.size[nodes], self.total[nodes], node, self.row[kept], self.weight[kept], residual)
+
+
 def grow(
     binned: Binned,
     targets: np.ndarray,
@@ -100,95 +122,104 @@ def grow(
     random: np.random.Generator | None = None,
 ) -> Trees:
     """Grow one tree for each row of ``weights``, all of them together, level by level. Weight 0 leaves a row out."""
-    width = len(binned.codes)
-    node, rows = np.nonzero(weights)
-    weight, count = weights[node, rows], len(weights)
-    levels, gains, first = [], np.zeros(width), 0
+    node, row = np.nonzero(weights)
+    weight, width = weights[node, row], len(binned.codes)
+    finished, gains = [], np.zeros(width)
+    first, count = 0, len(weights)
     while count:
         size, total = np.bincount(node, minlength=count), np.bincount(node, weight, count)
-        target = targets.T[:, rows]
+        target = targets.T.take(row, axis=1)
         mean = np.stack([np.bincount(node, weight * column, count) for column in target]) / total.clip(1e-300)
-        residual = weight * (target - mean[:, node])
+        residual = weight * (target - mean.take(node, axis=1))
         impure = np.bincount(node, np.abs(residual).sum(axis=0), count) > 1e-9 * total
-        is_open = impure & (size >= 2 * min_leaf) & (len(levels) < depth)
+        is_open = impure & (size >= 2 * min_leaf) & (len(finished) < depth)
+
         chosen, cut, gain = np.zeros(count, np.intp), np.zeros(count, np.intp), np.zeros(count)
         if is_open.any():
-            active = np.flatnonzero(is_open[node])
-            node, rows, weight = node[active], rows[active], weight[active]
-            place = (np.cumsum(is_open) - 1)[node]
-            offered, codes = _offer_inputs(binned, rows, place, is_open.sum(), inputs_per_node or width, random)
-            best, cut[is_open], gain[is_open] = _best_splits(
-                codes, place, weight, residual[:, active], size[is_open], total[is_open], min_leaf
-            )
+            level = _Level(size, total, node, row, weight, residual).only(is_open)
+            offered, codes = _offer_inputs(binned, level, inputs_per_node or width, random)
+            best, cut[is_open], gain[is_open] = _best_splits(codes, level, min_leaf)
             chosen[is_open] = offered[np.arange(len(best)), best]
+
         splits = gain > 0
         child = 2 * (np.cumsum(splits) - 1)
         left = first + np.where(splits, count + child, np.arange(count))
         threshold = np.where(splits, binned.edges[chosen, cut], np.inf)
-        levels.append((chosen.astype(np.int16), threshold, left.astype(np.int32), mean.T))
+        finished.append((chosen.astype(np.int16), threshold, left.astype(np.int32), mean.T))
         gains += np.bincount(chosen, gain, width)
+
         going_on = np.flatnonzero(splits[node])
-        node, rows, weight = node[going_on], rows[going_on], weight[going_on]
-        node = child[node] + (binned.codes[chosen[node], rows] > cut[node])
+        node, row, weight = node[going_on], row[going_on], weight[going_on]
+        node = child[node] + (binned.codes[chosen[node], row] > cut[node])
         first, count = first + count, 2 * int(splits.sum())
-    return Trees(np.arange(len(weights)), *map(np.concatenate, zip(*levels)), gains)
+    return Trees(np.arange(len(weights)), *map(np.concatenate, zip(*finished)), gains)
 
 
 def _offer_inputs(
-    binned: Binned, rows: np.ndarray, node: np.ndarray, nodes: int, count: int, random: np.random.Generator | None
+    binned: Binned, level: _Level, count: int, random: np.random.Generator | None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` inputs that each node may split on, and each row's bins for those of its node."""
-    width, length = binned.codes.shape
+    """The ``count`` inputs that each node may split on, and each example's bins for those of its node."""
+    (width, rows), nodes = binned.codes.shape, len(level.size)
     if count >= width:
-        return np.broadcast_to(np.arange(width), (nodes, width)), binned.codes.take(rows, axis=1)
+        return np.broadcast_to(np.arange(width), (nodes, width)), binned.codes.take(level.row, axis=1)
     offered = random.random((nodes, width), np.float32).argpartition(count, axis=1)[:, :count]
-    return offered, binned.codes.take((offered.T * length).take(node, axis=1) + rows)
+    return offered, binned.codes.take((offered.T * rows).take(level.node, axis=1) + level.row)
 
 
-def _best_splits(
-    codes: np.ndarray,
-    node: np.ndarray,
-    weight: np.ndarray,
-    residual: np.ndarray,
-    size: np.ndarray,
-    total: np.ndarray,
-    min_leaf: int,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each node, the best row of ``codes`` to split on, the last bin that goes left, and the error saved.
+class _Sweep(NamedTuple):
+    """A walk through each node's bins in rising order, node after node, for each offered input.
 
-    All nodes share one running sum. Residuals add up to zero within a node, so it restarts by itself.
+    Each node has ``widths`` stops. At each stop, ``slots`` holds ``node * BINS + bin``, and ``running`` turns one value
+    per example into the sum so far.
     """
-    (offers, length), span = codes.shape, len(size) * BINS
-    if span <= length:
-        slots = (codes + (node * BINS + span * np.arange(offers)[:, None])).ravel()
 
-        def running(values: np.ndarray) -> np.ndarray:
-            return np.bincount(slots, np.tile(values, offers), offers * span).reshape(offers, span).cumsum(axis=1)
+    widths: np.ndarray
+    slots: np.ndarray
+    running: Callable[[np.ndarray], np.ndarray]
 
-        widths, allowed = np.full(len(size), BINS), True
-    else:
-        # Small nodes leave most bins empty, so sorting their rows is cheaper than a histogram.
-        keys = np.sort(codes.astype(np.int64) << 32 | (node * BINS << 32 | np.arange(length)), axis=1)
-        order, slots = keys & 0xFFFFFFFF, keys >> 32
+    @classmethod
+    def by_histogram(cls, codes: np.ndarray, level: _Level) -> "_Sweep":
+        """Stop at every bin, which suits large nodes."""
+        offers, span = len(codes), len(level.size) * BINS
+        cells = (codes + (level.node * BINS + span * np.arange(offers)[:, None])).ravel()
 
         def running(values: np.ndarray) -> np.ndarray:
-            return values.take(order).cumsum(axis=1)
+            return np.bincount(cells, np.tile(values, offers), offers * span).reshape(offers, span).cumsum(axis=1)
+
+        return cls(np.full(len(level.size), BINS), np.arange(span)[None], running)
 
-        widths, allowed = size, slots != np.roll(slots, -1, axis=1)
-    left_weight = running(weight) - np.repeat(np.cumsum(total) - total, widths)
-    balance = left_weight * (np.repeat(total, widths) - left_weight)
-    allowed &= balance > weight.min() ** 2 / 2
+    @classmethod
+    def by_sorting(cls, codes: np.ndarray, level: _Level) -> "_Sweep":
+        """Stop at every example, which suits small nodes, whose bins are mostly empty."""
+        keys = np.sort(codes.astype(np.int64) << 32 | (level.node * BINS << 32 | np.arange(len(level.node))), axis=1)
+        order = keys & 0xFFFFFFFF
+        return cls(level.size, keys >> 32, lambda values: values.take(order).cumsum(axis=1))
+
+    def sides(self, values: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sums of ``values`` up to and after each stop within its node, given the nodes' ``totals``."""
+        left = self.running(values) - np.repeat(np.cumsum(totals) - totals, self.widths)
+        return left, np.repeat(totals, self.widths) - left
+
+
+def _best_splits(codes: np.ndarray, level: _Level, min_leaf: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node, the best row of ``codes`` to split on, the last bin that goes left, and the error saved."""
+    examples, nodes = len(level.node), len(level.size)
+    sweep = (_Sweep.by_histogram if nodes * BINS <= examples else _Sweep.by_sorting)(codes, level)
+    balance = np.multiply(*sweep.sides(level.weight, level.total))
+    allowed = (balance > level.weight.min() ** 2 / 2) & (sweep.slots != np.roll(sweep.slots, -1, axis=1))
     if min_leaf > 1:
-        left_size = running(np.ones(length)) - np.repeat(np.cumsum(size) - size, widths)
-        allowed &= (left_size >= min_leaf) & (left_size <= np.repeat(size - min_leaf, widths))
-    score = sum(running(column) ** 2 for column in residual) / np.where(allowed, balance, np.inf)
-    best_here, starts = score.max(axis=0), np.cumsum(widths) - widths
-    top = np.maximum.reduceat(best_here, starts)
-    winners = np.flatnonzero(best_here == np.repeat(top, widths))
-    position = winners[np.searchsorted(winners, starts)]
-    best = score[:, position].argmax(axis=0)
-    last_left = (position if span <= length else slots[best, position]) % BINS
+        allowed &= np.minimum(*sweep.sides(np.ones(examples), level.size)) >= min_leaf
+    # Residuals add up to zero within a node, so their running sum restarts by itself.
+    score = sum(sweep.running(column) ** 2 for column in level.residual) / np.where(allowed, balance, np.inf)
+
+    by_stop, starts = score.max(axis=0), np.cumsum(sweep.widths) - sweep.widths
+    top = np.maximum.reduceat(by_stop, starts)
+    winners = np.flatnonzero(by_stop == np.repeat(top, sweep.widths))
+    stop = winners[np.searchsorted(winners, starts)]
+    best = score[:, stop].argmax(axis=0)
+
     # The cut goes midway to the node's next occupied bin.
-    own, first_right = codes[best[node], np.arange(length)].astype(np.intp), np.full(len(size), BINS)
-    np.minimum.at(first_right, node, np.where(own > last_left[node], own, BINS))
-    return best, (last_left + first_right - 1) // 2, top * total
+    last_left, first_right = np.broadcast_to(sweep.slots, score.shape)[best, stop] % BINS, np.full(nodes, BINS)
+    own = codes[best[level.node], np.arange(examples)].astype(np.intp)
+    np.minimum.at(first_right, level.node, np.where(own > last_left[level.node], own, BINS))
+    return best, (last_left + first_right - 1) // 2, top * level.total

@@ -70,6 +70,7 @@ class TrunkPlan(NamedTuple):
         return cls(held_out, min(math.ceil(math.log2(blocks)) + 2, MAX_TRUNK_DEPTH, max_depth), inputs_per_node)
 
     def fit(self, pool: Pool, seed: int) -> Trunks:
+        """Grow the trunks. A pool of one block needs only their roots."""
         if self.depth == 0:
             root = Row(leftChild=-1, rawCount=pool.sizes[self.held_out])
             return _lay_out({(trunk, 0): root for trunk in range(TRUNKS)}, pool)

@@ -3,29 +3,18 @@
 from collections.abc import Sequence
 from functools import partial
 from itertools import product
-from typing import Any, Protocol
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerfwise.learning.pool import Pool, best_guess
+from kerfwise.learning.interfaces import Learner
+from kerfwise.learning.pool import best_guess
 from kerfwise.operators.layout import union_all
 from kerfwise.operators.metrics import classification_metrics, label_pairs, regression_metrics
 from kerfwise.session import concurrently
 
 
-class Learner(Protocol):
-    """Fits one kind of model to a pool, with any settings."""
-
-    pool: Pool
-
-    def fit(self, settings: Any) -> Any:
-        """A predictor fitted to the whole pool."""
-
-    def out_of_fold(self, candidates: Sequence[Any]) -> DataFrame:
-        """``scores`` for each ``candidate`` number and row ``id``, from a model that did not see the row's fold."""
-
-
 def fit_fold_by_fold(learner: Any, candidates: Sequence[Any]) -> DataFrame:
     """``out_of_fold`` for a learner whose fits share no work, and whose ``fit`` takes the fold to hold out."""
     rows = learner.pool.rows

@@ -17,6 +17,8 @@ FENCE_SPREADS = 1.5
 
 @dataclass(frozen=True)
 class Quartiles:
+    """Quartiles, and the fences beyond which a value counts as wild."""
+
     q1: float
     median: float
     q3: float

@@ -32,6 +32,7 @@ class TimeGrid:
 
     @classmethod
     def fit(cls, intervals: DataFrame, on: Sequence[str]) -> "TimeGrid":
+        """Size the cells by the median interval, and note which runs have intervals that need coarser ones."""
         lengths = intervals.where(_WELL_FORMED).where("start_s < end_s").selectExpr("end_s - start_s AS length")
         typical, longest = lengths.selectExpr(
             "percentile_approx(length, 0.5, 100) FILTER (WHERE length < 1e300D)", "max(length)"

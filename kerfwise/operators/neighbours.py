@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,27 +114,36 @@ def _descend(points: DataFrame, levels: Sequence[DataFrame], radius: str = "0")
 
 
 def _nearest_in_tile(k: int, probes: pa.Table, candidates: pa.Table) -> pa.Table:
-    """Shortlist by a matrix product, allowing for its rounding error, then measure the shortlist directly."""
-    probe_ids, candidate_ids = to_numpy(probes["id"]), to_numpy(candidates["id"])
+    """Each probe's ``k`` nearest other points among the candidates."""
     probe, candidate, distance = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
     if len(probes) and len(candidates):
-        here, there = to_matrix(probes["features"]), to_matrix(candidates["features"])
-        centre = np.median(there, axis=0)
-        lengths = ((here - centre) ** 2).sum(axis=1)[:, None] + ((there - centre) ** 2).sum(axis=1)
-        squared, error = lengths - 2 * (here - centre) @ (there - centre).T, lengths * 1e-13
         # The probe itself may be among the candidates, hence one more than k.
-        place = min(k, len(there) - 1)
-        limit = np.sqrt(np.partition(squared + error, place, axis=1)[:, place].clip(0)) + 10.0**-DECIMALS
-        probe, candidate = np.nonzero((squared - error <= limit[:, None] ** 2) & (probe_ids[:, None] != candidate_ids))
-        slices = np.array_split(np.arange(len(probe)), len(probe) // 10_000 + 1)
-        distance = np.concatenate([np.linalg.norm(here[probe[s]] - there[candidate[s]], axis=1) for s in slices])
-    order = np.lexsort((candidate_ids[candidate], distance.round(DECIMALS), probe))
-    kept = order[np.arange(len(order)) - np.searchsorted(probe, probe) < k]
-    return pa.table(
+        probe, candidate, distance = _shortlist(to_matrix(probes["features"]), to_matrix(candidates["features"]), k + 1)
+    pairs = pd.DataFrame(
         {
-            "id": probe_ids[probe[kept]],
-            "label": probes["label"].take(probe[kept]),
-            "neighbour_id": candidate_ids[candidate[kept]],
-            "distance": distance[kept],
+            "id": to_numpy(probes["id"])[probe],
+            "label": to_numpy(probes["label"])[probe],
+            "neighbour_id": to_numpy(candidates["id"])[candidate],
+            "distance": distance,
         }
     )
+    ranked = pairs.iloc[np.lexsort((pairs["neighbour_id"], distance.round(DECIMALS)))]
+    nearest = ranked[ranked["id"] != ranked["neighbour_id"]].groupby("id").head(k)
+    return pa.Table.from_pandas(nearest, preserve_index=False)
+
+
+def _shortlist(probes: np.ndarray, candidates: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of rows that may be among a probe's ``count`` nearest, with their distances.
+
+    A matrix product finds them, with an allowance for its rounding error. Only they are then measured exactly.
+    """
+    centre = np.median(candidates, axis=0)
+    here, there = probes - centre, candidates - centre
+    lengths = (here**2).sum(axis=1)[:, None] + (there**2).sum(axis=1)
+    squared, error = lengths - 2 * here @ there.T, lengths * 1e-13
+    last = min(count, len(candidates)) - 1
+    limit = np.sqrt(np.partition(squared + error, last, axis=1)[:, last].clip(0)) + 10.0**-DECIMALS
+    probe, candidate = np.nonzero(squared - error <= limit[:, None] ** 2)
+    chunks = np.array_split(np.arange(len(probe)), len(probe) // 10_000 + 1)
+    distances = [np.linalg.norm(probes[probe[chunk]] - candidates[candidate[chunk]], axis=1) for chunk in chunks]
+    return probe, candidate, np.concatenate(distances)

@@ -14,6 +14,8 @@ SKETCH_STEPS = 256
 BRACKET_STEPS = 5
 MAX_SORTED_VALUES = 1_000_000
 
+_TARGET = ("group", "n", "nulls", "rank")
+
 
 def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = (), name: str = "row_no") -> DataFrame:
     """Number the rows from 1 in ``order``, afresh for each value of the non-null columns ``within``.
@@ -62,39 +64,50 @@ def values_at_ranks(values: DataFrame, ranks: Column, max_sorted: int = MAX_SORT
     Each scan sketches the values strictly between two bounds that are known to enclose a rank, and so narrows
     them some fiftyfold. The last scan sorts the few that remain. Repeats of a bound are only ever counted.
     """
-    steps = double_array(step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1))
-    target = ["group", "n", "nulls", "rank"]
-
-    def sketch(value: Column) -> Column:
-        return F.percentile_approx(value, steps, 4 * SKETCH_STEPS).alias("marks")
-
-    def mark(index: str) -> str:
-        return f"CASE WHEN rank < below THEN low WHEN rank >= below + inside THEN high ELSE marks[int({index})] END"
-
-    def scan(brackets: DataFrame, summary: Callable[[Column], Column]) -> DataFrame:
-        """Ranks with the same bounds, as neighbouring ones mostly have, share their part of the scan."""
-        bounds, between = ["group", "low", "high"], F.expr("if(value > low AND value < high, value, NULL)")
-        found = (
-            join_settled(values, brackets, ["group"])
-            .where("leads AND (value < high OR value = low)")
-            .groupBy(*bounds)
-            .agg(F.expr("count_if(value <= low) AS below"), F.count(between).alias("inside"), summary(between))
-        )
-        return join_settled(found, brackets, bounds)
-
-    sketched = (
+    summaries = (
         values.groupBy("group")
-        .agg(F.count("value").alias("n"), F.expr("count_if(value IS NULL) AS nulls"), sketch(F.col("value")))
+        .agg(F.count("value").alias("n"), F.expr("count_if(value IS NULL) AS nulls"), _sketch(F.col("value")))
         .withColumn("rank", F.explode(F.array_distinct(ranks.cast("array<bigint>"))))
         .where("rank >= 0 AND rank < n")
         .selectExpr("*", "0 AS below", "n AS inside", "NULL AS low", "NULL AS high")
     )
-    while True:
-        low = mark(f"greatest(floor((rank - below) / inside * {SKETCH_STEPS}) - 1, 0)")
-        high = mark(f"least(ceil((rank - below + 1) / inside * {SKETCH_STEPS}) + 1, {SKETCH_STEPS})")
-        narrowed = sketched.selectExpr(*target, f"{low} AS low", f"{high} AS high", "inside AS sketched")
-        brackets = settle(narrowed.selectExpr("*", "rank = min(rank) OVER (PARTITION BY group, low, high) AS leads"))
-        if brackets.where(F.col("sketched") * BRACKET_STEPS > max_sorted * SKETCH_STEPS).isEmpty():
-            remaining = scan(brackets, lambda between: F.sort_array(F.collect_list(between)).alias("marks"))
-            return remaining.selectExpr(*target, f"{mark('rank - below')} AS value")
-        sketched = scan(brackets, sketch)
+    brackets = _narrowed(summaries)
+    while not brackets.where(F.col("most_inside") > max_sorted).isEmpty():
+        brackets = _narrowed(_summarize(values, brackets, _sketch))
+    return _summarize(values, brackets, _sort).selectExpr(*_TARGET, f"{_mark('rank - below')} AS value")
+
+
+def _sketch(value: Column) -> Column:
+    steps = double_array(step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1))
+    return F.percentile_approx(value, steps, 4 * SKETCH_STEPS).alias("marks")
+
+
+def _sort(value: Column) -> Column:
+    return F.sort_array(F.collect_list(value)).alias("marks")
+
+
+def _mark(index: str) -> str:
+    """The mark at ``index``, unless the rank has turned out to fall on a bound."""
+    return f"CASE WHEN rank < below THEN low WHEN rank >= below + inside THEN high ELSE marks[int({index})] END"
+
+
+def _narrowed(summaries: DataFrame) -> DataFrame:
+    """New bounds for each rank: the sketch's marks a whole step below and above it."""
+    low = _mark(f"greatest(floor((rank - below) / inside * {SKETCH_STEPS}) - 1, 0)")
+    high = _mark(f"least(ceil((rank - below + 1) / inside * {SKETCH_STEPS}) + 1, {SKETCH_STEPS})")
+    most_inside = f"inside * {BRACKET_STEPS} / {SKETCH_STEPS}"
+    brackets = summaries.selectExpr(*_TARGET, f"{low} AS low", f"{high} AS high", f"{most_inside} AS most_inside")
+    # Neighbouring ranks mostly get the same bounds. The first of them leads the next scan for all.
+    return settle(brackets.selectExpr("*", "rank = min(rank) OVER (PARTITION BY group, low, high) AS leads"))
+
+
+def _summarize(values: DataFrame, brackets: DataFrame, marks: Callable[[Column], Column]) -> DataFrame:
+    """For each bracket, the number of values ``below`` its inside, the number ``inside``, and ``marks`` of those."""
+    bounds, between = ["group", "low", "high"], F.expr("if(value > low AND value < high, value, NULL)")
+    found = (
+        join_settled(values, brackets, ["group"])
+        .where("leads AND (value < high OR value = low)")
+        .groupBy(*bounds)
+        .agg(F.expr("count_if(value <= low) AS below"), F.count(between).alias("inside"), marks(between))
+    )
+    return join_settled(found, brackets, bounds)

@@ -57,6 +57,7 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, vector: Column, names: Sequence[str]) -> "Scaler":
+        """Fit on ``rows`` in one scan; ``vector`` holds the features ``names`` in order."""
         mean, std = "if(min(x) = max(x), min(x), avg(x))", "if(min(x) = max(x) OR var_pop(x) = 0, 1, stddev_pop(x))"
         found = _per_feature(rows, vector, names, mean, std)
         return cls({name: Scale(*found.get(name, ())) for name in names})

@@ -92,6 +92,7 @@ class Segmentation:
         return cls(samples, materialize(segments.join(counts, list(key), "left").fillna(0, "n_points")), key, grid)
 
     def usable(self) -> DataFrame:
+        """The segments with enough samples to have features."""
         return self.segments.where(F.col("n_points") >= MIN_SAMPLES)
 
     def unusable(self) -> DataFrame:

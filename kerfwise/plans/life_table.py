@@ -76,6 +76,7 @@ def clean_readings(readings: DataFrame, wear_limit: float = WEAR_LIMIT) -> DataF
 
 
 def fit_process_scaler(cleaned: DataFrame) -> Scaler:
+    """The scaler of the measures and the two derived ones, over all cleaned readings."""
     return Scaler.fit(cleaned, F.array(*SCALED_COLUMNS), list(SCALED_COLUMNS))
 
 

@@ -101,6 +101,7 @@ class SegmentFeatures:
 
     @classmethod
     def extract(cls, cuts: Segmentation, path: str) -> "SegmentFeatures":
+        """Compute the features once, into the table ``path``, and find out which of them vary."""
         rows = write_table(cuts.feature_vectors(), path)
         variation = feature_variation(rows, F.col("features"), SIGNAL_FEATURES)
         return cls(rows, cuts.key, [feature.feature for feature in variation if feature.kept])
@@ -119,6 +120,7 @@ class SegmentFeatures:
         return Scaler.fit(self.training_points(), F.col("features"), self.kept)
 
     def matrix(self, scaler: Scaler) -> DataFrame:
+        """One row for each segment: what describes it, then a column for each kept feature, scaled."""
         scaled = self.rows.withColumn("scaled", scaler.scale_vector(kept_values(F.col("features"), self.kept)))
         columns = (f"scaled[{i}] AS {feature}" for i, feature in enumerate(self.kept))
         return scaled.selectExpr(*self.key, *RUN, "label", "split", "direction", *CUT_SETTINGS, *columns)

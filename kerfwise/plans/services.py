@@ -61,6 +61,7 @@ class Service(ABC):
 
     @classmethod
     def accepted(cls, requests: DataFrame) -> DataFrame:
+        """The requests that pass the check, for callers that need no record of the others."""
         return cls.check(requests).where("reject_reason IS NULL").drop("reject_reason", "missing_name")
 
     def _record(self, summary: Column, result: Column, confidence: Column) -> list[Column | str]:

@@ -44,6 +44,7 @@ class Problem:
     spaces: Mapping[str, SearchSpace]
 
     def choose(self, kind: str | None) -> str:
+        """The given kind of model if it suits the problem, or the usual one if none is given."""
         suitable = [name for family in self.defaults for name in KINDS if KINDS[name].family == family]
         if kind is not None and kind not in suitable:
             raise ValueError(f"the kind of model must be one of {suitable}, got {kind!r}")

@@ -29,12 +29,14 @@ NEIGHBOUR_SLACK = 1.0
 
 
 def segment_dataset(spark: SparkSession, tables: str, split_mode: str = "random") -> SegmentDataset:
+    """Prepare the loaded runs into a new folder."""
     samples, labels = read_table(spark, tables, "signal_samples"), read_table(spark, tables, "cut_labels")
     machines = read_table(spark, tables, "machines")
     return prepare_runs(samples, labels, new_folder(spark, "segments"), split_mode=split_mode, machines=machines)
 
 
 def saved_machine_scaler(spark: SparkSession, tables: str) -> Scaler:
+    """The scaler fitted on the training machines, as a service would load it."""
     path = f"{new_folder(spark, 'scaler')}.json"
     _features_by_machine(spark, tables).fit_scaler().fitted().save(spark, path)
     return Scaler.load(spark, path)

@@ -13,11 +13,13 @@ _TEXTS = ("product_id", "product_type")
 
 
 def life_dataset(spark: SparkSession, tables: str) -> life_table.LifeDataset:
+    """Prepare the readings into a new folder."""
     readings = read_table(spark, tables, "process_readings")
     return life_table.prepare_life_table(spark, readings, new_folder(spark, "life"))
 
 
 def saved_process_scaler(spark: SparkSession, tables: str) -> Scaler:
+    """The scaler of the cleaned readings, as a service would load it."""
     path = f"{new_folder(spark, 'scaler')}.json"
     cleaned = life_table.clean_readings(read_table(spark, tables, "process_readings"))
     life_table.fit_process_scaler(cleaned).save(spark, path)

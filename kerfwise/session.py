@@ -1,6 +1,7 @@
 """The Spark session and the shared folder in which jobs keep their intermediate tables."""
 
 import io
+import os
 import tempfile
 import uuid
 import weakref
@@ -44,6 +45,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can read and write.
 
@@ -52,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not _is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kerfwise-"))
     return spark.sparkContext.getCheckpointDir()
@@ -83,20 +88,28 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors. Call it before sending them a Python function."""
+    context, package = spark.sparkContext, Path(__file__).resolve().parent
     with _shipping:
-        if spark.sparkContext in _shipped_contexts:
-            return
-        package = Path(__file__).parent
         # A package imported from a zip came through --py-files, so the executors have it already.
-        if package.is_dir():
-            content = io.BytesIO()
-            with zipfile.ZipFile(content, "w") as archive:
-                for module in sorted(package.rglob("*.py")):
-                    archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        if context in _shipped_contexts or not package.is_dir():
+            return
+        if _is_single_machine(spark):
+            paths = [str(package.parent), context.environment.get("PYTHONPATH")]
+            context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
+        else:
             path = f"{new_folder(spark, 'code')}.zip"
-            write_bytes(spark, path, content.getvalue())
-            spark.sparkContext.addPyFile(path)
-        _shipped_contexts.add(spark.sparkContext)
+            write_bytes(spark, path, _zipped(package))
+            context.addPyFile(path)
+        _shipped_contexts.add(context)
+
+
+def _zipped(package: Path) -> bytes:
+    """The package's modules as an archive that Python can import from."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:

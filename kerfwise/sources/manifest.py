@@ -11,6 +11,8 @@ from kerfwise.sources.files import exists, read_json, write_json
 
 @dataclass(frozen=True)
 class ManifestEntry:
+    """``items`` are the dataset's named figures, such as its number of rows."""
+
     items: Mapping[str, float]
     inputs: Sequence[str] = ()
     outputs: Sequence[str] = ()

@@ -33,6 +33,7 @@ class ArchiveIngest:
         )
 
     def start(self, members: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Begin or resume on a stream of members. With ``every`` it keeps running."""
         return start_stream(members, self._take_in, self._folder, every)
 
     def read(self) -> DataFrame:

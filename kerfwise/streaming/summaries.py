@@ -23,9 +23,11 @@ class RunningSummary:
     folder: str
 
     def start(self, every: str | None = None) -> StreamingQuery:
+        """Begin or resume. With ``every`` it keeps running."""
         return start_stream(self.aggregate, self._table.write, self.folder, every, "update")
 
     def read(self) -> DataFrame:
+        """The summary as of the last complete batch."""
         return self._table.latest(self.key).drop("batch")
 
     @property

@@ -1,10 +1,15 @@
+import sys
+import zipfile
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from kerfwise import session
 from kerfwise.operators.layout import MAX_FAN_OUT, Side, join_settled, materialize, settle, tiled_cogroup, union_all
 from kerfwise.session import concurrently, new_folder, scratch_space, shared_folder
 from kerfwise.sources.batches import BatchTable
@@ -42,6 +47,24 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert urlparse(shared_folder(spark)).path in materialize(spark.range(3)).inputFiles()[0]
 
 
+def test_a_cluster_gets_the_package_through_the_shared_folder(spark, monkeypatch):
+    def import_path(_) -> list[str]:
+        return sys.path
+
+    monkeypatch.setattr(session, "_is_single_machine", lambda _: False)
+    monkeypatch.setattr(session, "_shipped_contexts", set())
+    session.ship_package(spark)
+    (shipped,) = {path for path in spark.sparkContext.range(1).flatMap(import_path).collect() if "/code-" in path}
+    with zipfile.ZipFile(shipped) as archive:
+        assert "kerfwise/learning/trees.py" in archive.namelist()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_scratch_space_removes_its_own_tables_and_no_others(spark):
     kept = materialize(spark.range(3))
     with scratch_space(spark):

@@ -4,7 +4,9 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from kerfwise.operators.intervals import interval_join
 from kerfwise.queries import archives, matrices, outcomes, process, requests, search, signals
 from tests.support import settings
 
@@ -41,6 +43,17 @@ def test_the_interval_join_spreads_a_run_over_cells_and_reads_no_channel(spark,
     assert "ReadSchema: struct<sample_id:bigint,machine:string,dataset:string,time_s:double>" in plan
 
 
+def test_a_cell_full_of_copies_is_split_among_tasks(spark):
+    points = spark.range(90_000, numPartitions=12).selectExpr("id", "1 AS run", "if(id % 3 = 0, 5D, id) AS time_s")
+    spans = spark.range(0, 90_000, 10).selectExpr("int(id >= 0) AS run", "id * 1D AS start_s", "id + 9D AS end_s")
+    counts = interval_join(points, spans, ["run"]).groupBy("start_s").agg(F.sum("id"))
+    # The thresholds are scaled down along with the data.
+    small = {"skewJoin.skewedPartitionThresholdInBytes": "16k", "advisoryPartitionSizeInBytes": "16k"}
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"} | {f"spark.sql.adaptive.{k}": small[k] for k in small}):
+        assert len(counts.collect()) == 9000
+        assert "skew=true" in plan_of(counts)
+
+
 def test_all_statistics_take_one_shuffle_after_the_join(spark, tables):
     assert plan_of(signals.cut_tables(spark, tables).channel_statistics()).count("Exchange") == 3
 

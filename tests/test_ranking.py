@@ -37,6 +37,12 @@ def test_order_statistics_are_exact_however_often_the_bounds_are_narrowed(spark,
     assert all(row.value == np.sort(groups[row.group])[row.rank] for row in found)
 
 
+def test_order_statistics_are_exact_when_hundreds_of_unlike_sketches_are_merged(spark):
+    values = spark.range(3_000_000, numPartitions=600).selectExpr("0 AS group", "double(id) AS value")
+    found = values_at_ranks(values, F.expr("sequence(0, n - 1, 299993)"), max_sorted=2000).collect()
+    assert len(found) == 11 and all(row.value == row.rank for row in found)
+
+
 @pytest.mark.parametrize("as_filled", [False, True])
 def test_quartiles_match_numpy_for_any_share_of_holes(spark, as_filled):
     random, size = np.random.default_rng(4), 11
