@@ -120,11 +120,22 @@ class _Stretch:
         gradient, curvature = np.hsplit(sums.reshape(len(trees.left), -1), 2)
         return trees._replace(value=self.settings.learning_rate * gradient / (curvature + DAMPING))
 
+    def settled(self, trees: Trees, sums: np.ndarray) -> Trees:
+        """Proposed trees with the values and the gains that the leaves' ``sums`` over all rows give them."""
+        totals = sums.reshape(len(trees.left), -1).copy()
+        inner = np.flatnonzero(trees.left != np.arange(len(trees.left)))
+        left, right = trees.left[inner], trees.left[inner] + 1
+        for _ in range(self.settings.depth):
+            totals[inner] = totals[left] + totals[right]
+        gradient, curvature = np.hsplit(totals, 2)
+        explained = (gradient**2 / (curvature + DAMPING)).sum(axis=1)
+        gain = (explained[left] + explained[right] - explained[inner]).clip(0)
+        return self.with_values(trees, sums)._replace(gains=np.bincount(trees.input[inner], gain, len(trees.gains)))
+
 
 def _take_turns(offers: Sequence[Trees], count: int) -> Trees:
     """``count`` trees: each block's first, then each block's second, and so on."""
-    trees = Trees.join([offers[i % len(offers)].tree(i // len(offers)) for i in range(count)])
-    return trees._replace(gains=sum(offer.gains for offer in offers))
+    return Trees.join([offers[i % len(offers)].tree(i // len(offers)) for i in range(count)])
 
 
 class BoostingLearner:
@@ -181,7 +192,7 @@ class BoostingLearner:
         if self._blocks.count == 1:
             return proposed
         sums = self._blocks.add_up(len(stretches), measure)
-        return [stretch.with_values(trees, total) for stretch, trees, total in zip(stretches, proposed, sums)]
+        return [stretch.settled(trees, total) for stretch, trees, total in zip(stretches, proposed, sums)]
 
     def _constant(self, held_out: int) -> Trees:
         """The starting point, as a tree of one leaf: the mean, or equal odds for the classes that occur."""

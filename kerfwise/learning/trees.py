@@ -191,9 +191,11 @@ class _Sweep(NamedTuple):
     @classmethod
     def by_sorting(cls, codes: np.ndarray, level: _Level) -> "_Sweep":
         """Stop at every example, which suits small nodes, whose bins are mostly empty."""
-        keys = np.sort(codes.astype(np.int64) << 32 | (level.node * BINS << 32 | np.arange(len(level.node))), axis=1)
-        order = keys & 0xFFFFFFFF
-        return cls(level.size, keys >> 32, lambda values: values.take(order).cumsum(axis=1))
+        # NumPy sorts keys of up to 16 bits by radix, several times faster than wider ones.
+        nodes = np.broadcast_to(level.node.astype(np.min_scalar_type(len(level.size))), codes.shape)
+        order = np.lexsort((codes, nodes))
+        slots = np.repeat(np.arange(len(level.size)) * BINS, level.size) + np.take_along_axis(codes, order, axis=1)
+        return cls(level.size, slots, lambda values: values.take(order).cumsum(axis=1))
 
     def sides(self, values: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sums of ``values`` up to and after each stop within its node, given the nodes' ``totals``."""

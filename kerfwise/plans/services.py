@@ -38,7 +38,7 @@ from kerfwise.sources.tables import SCHEMAS
 DEFAULT_HITS = 3
 MAX_HITS = 10
 
-# Display texts of the prediction log.
+# Display texts of the prediction log. The words mean: direction, parameters; air temperature, speed; no match.
 STATUS_SUMMARY, STATUS_RESULT = "方向=%s 参数=%s", "%s(%d)"
 LIFE_SUMMARY, LIFE_RESULT = "Type=%s 空气温度=%.1f 转速=%.0f", "RUL=%.1f min"
 HIT_SEPARATOR, NO_HITS = "；", "未匹配"
