@@ -188,9 +188,10 @@ class BoostingLearner:
             return []
         answers = sorted(proposers.apply(len(stretches), propose, "run bigint, number bigint, trees binary").collect())
         offers = batched((Trees(*unpack(answer.trees)) for answer in answers), shares)
-        proposed = [_take_turns(offer, len(stretch.steps)) for stretch, offer in zip(stretches, offers)]
         if self._blocks.count == 1:
-            return proposed
+            # The only block has seen all rows, so its values and gains are final.
+            return [trees for (trees,) in offers]
+        proposed = [_take_turns(offer, len(stretch.steps)) for stretch, offer in zip(stretches, offers)]
         sums = self._blocks.add_up(len(stretches), measure)
         return [stretch.settled(trees, total) for stretch, trees, total in zip(stretches, proposed, sums)]
 

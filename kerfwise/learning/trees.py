@@ -42,7 +42,7 @@ class Trees(NamedTuple):
         return cls(*map(np.concatenate, node_arrays), sum(gains))
 
     def tree(self, number: int) -> "Trees":
-        """One of several single trees that were joined."""
+        """One of several single trees that were joined, without gains, which are kept only in total."""
         start, end = np.append(self.roots, len(self.left))[number : number + 2].tolist()
         nodes = slice(start, end)
         left = self.left[nodes] - start

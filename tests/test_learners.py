@@ -73,6 +73,7 @@ def test_regressors_learn_and_predict_the_same_after_saving(spark, tmp_path, see
     assert sorted(reloaded.collect()) == sorted(predictions.collect())
     if ranking := model.importances():
         assert [name for name, _ in ranking[:2]] == ["a", "b"] and sum(dict(ranking).values()) == pytest.approx(1)
+        assert [share for _, share in ranking[:2]] == pytest.approx([0.78, 0.21], abs=0.04), "shares of y's variance"
 
 
 @pytest.mark.parametrize("block_rows", [None, SMALL_BLOCKS])
