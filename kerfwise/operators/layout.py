@@ -15,6 +15,8 @@ from kerfwise.sources.files import write_table
 
 SMALL_TABLE_ROWS = 100_000
 MAX_TASKS = 100_000
+# The largest stored table that is broadcast. As a hash table it takes about ten times the size of its files.
+MAX_BROADCAST_BYTES = 8 << 20
 # The most copies of a row that one task makes before the copying is itself spread out.
 MAX_FAN_OUT = 64
 
@@ -40,6 +42,16 @@ def join_settled(rows: DataFrame, settled: DataFrame, on: Sequence[str], how: st
     return rows.join(F.broadcast(settled) if settled.isLocal() else settled, list(on), how)
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files behind a stored table, or behind a selection from one."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats().sizeInBytes()))
+
+
+def join_stored(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a stored table, by broadcast if its files are small and by shuffle otherwise."""
+    return rows.join(F.broadcast(table) if stored_bytes(table) <= MAX_BROADCAST_BYTES else table, list(on), how)
+
+
 def collect_few(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> list[Row]:
     """Fetch a result that has to be small, such as one row for each class, and refuse it if it is not."""
     fetched = rows.limit(max_rows + 1).collect()
@@ -84,24 +96,29 @@ def tiled_cogroup(
     part once. Groups that one side lacks are left out. Both sides are read twice.
     """
     ship_package(left.rows.sparkSession)
-    left_sizes = left.rows.groupBy(*on).agg(F.ceil(F.sum(left.load)).alias("_left_parts"))
-    right_sizes = right.rows.groupBy(*on).agg(F.ceil(F.sum(right.load)).alias("_right_parts"))
-    sizes = settle(left_sizes.join(right_sizes, list(on)))
-    extent = sizes.selectExpr(
-        "sum(_left_parts * _right_parts) AS tiles", "max(_left_parts) AS _left", "max(_right_parts) AS _right"
+    left_sizes = left.rows.groupBy(*on).agg(F.sum(left.load).alias("_left_load"))
+    right_sizes = right.rows.groupBy(*on).agg(F.sum(right.load).alias("_right_load"))
+    parts = {f"{side}_parts": F.ceil(f"{side}_load") for side in ("_left", "_right")}
+    loads = settle(left_sizes.join(right_sizes, list(on)).withColumns(parts))
+    extent = loads.selectExpr(
+        "sum(_left_parts * _right_parts) AS tiles",
+        "ceil(sum(greatest(_left_load * _right_parts, _right_load * _left_parts))) AS full_tiles",
+        "max(_left_parts) AS _left",
+        "max(_right_parts) AS _right",
     ).first()
-    # Tiles are heavy to compute for their size, so their number sets the task count, not their bytes.
-    tasks = min(2 * (extent.tiles or 1), MAX_TASKS)
+    # Tiles are heavy to compute for their size, so each full one gets a task. Nearly empty ones share tasks.
+    cores = left.rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(2 * (extent.tiles or 1), 2 * max(extent.full_tiles or 1, cores), MAX_TASKS)
     tile = [*on, "_left", "_right"]
 
     def dealt(side: Side, own: str, other: str):
-        rows = join_settled(side.rows, sizes, on).withColumn(own, F.pmod(F.xxhash64(*side.key), F.col(f"{own}_parts")))
+        rows = join_settled(side.rows, loads, on).withColumn(own, F.pmod(F.xxhash64(*side.key), F.col(f"{own}_parts")))
         rows = rows.withColumn(other, F.expr(f"explode(sequence(0, least({other}_parts, {MAX_FAN_OUT}) - 1))"))
         if (extent[other] or 0) > MAX_FAN_OUT:
             further = F.expr(f"explode(sequence({other}, {other}_parts - 1, {MAX_FAN_OUT}))")
             rows = rows.repartition(tasks, *tile).withColumn(other, further)
         # Fresh aliases keep the two sides apart when both derive from one table.
-        rows = rows.drop("_left_parts", "_right_parts")
+        rows = rows.drop("_left_load", "_right_load", *parts)
         return rows.toDF(*rows.columns).repartition(tasks, *tile).groupBy(*tile)
 
     return dealt(left, "_left", "_right").cogroup(dealt(right, "_right", "_left")).applyInArrow(work, schema)

@@ -50,10 +50,8 @@ def deliver(folder: Path, name: str, rows: pa.Table | Iterable[Mapping]) -> None
 def run_sql(tables: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in the folder ``tables``."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(tables, f"{name}.parquet")
-            if path.exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(tables).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(database.sql(sql))
 
 
