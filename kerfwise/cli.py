@@ -20,6 +20,7 @@ from kerfwise.session import build_session, scratch_space
 from kerfwise.sources.knowledge import read_knowledge_document
 from kerfwise.sources.tables import read_stream, read_table
 from kerfwise.streaming.archive_ingest import ArchiveIngest
+from kerfwise.streaming.condition_monitor import ConditionMonitor
 from kerfwise.streaming.requests import serve_requests
 from kerfwise.streaming.summaries import running_log_totals, running_segment_stats
 
@@ -36,9 +37,13 @@ class Commands:
     def prepare_segments(self) -> None:
         """Turn sensor series and labelled cuts into the condition classifier's feature matrix."""
         options, folder = self.options, self._path("datasets", StatusService.kind)
+        if (options.sites or options.machines) and options.split != "by_machine":
+            raise ValueError("--sites and --machines need --split by_machine")
         settings = {
             "split_mode": options.split,
             "machines": self._table("machines") if options.split == "by_machine" else None,
+            "site_splits": dict(options.sites),
+            "machine_splits": dict(options.machines),
             "seed": options.seed,
             "balance": options.balance,
             "manifest": self._path("datasets", "manifest.json"),
@@ -60,12 +65,12 @@ class Commands:
         train(self._dataset().problem(), self._path("models", options.task), options.model, options.tune, options.seed)
 
     def examples(self) -> None:
-        """Show a few test rows as ready-made requests."""
-        self._dataset().examples(seed=self.options.seed).show(truncate=False, vertical=True)
+        """Show a few test rows as requests that the service accepts unchanged."""
+        self._dataset().example_requests(seed=self.options.seed).show(truncate=False, vertical=True)
 
     def export(self) -> None:
-        """Write a prepared training table as headed CSV files."""
-        self._dataset().matrix.write.csv(self.options.path, header=True, escape='"')
+        """Write a prepared training table, and its balanced set if it has one, as headed CSV files."""
+        self._dataset().export(self.options.path)
 
     def serve(self) -> None:
         """Check, answer and log the requests that have not been served yet."""
@@ -75,8 +80,8 @@ class Commands:
         serve_requests(desk, streams, self.options.every).awaitTermination()
 
     def diagnose(self) -> None:
-        """Look up one description of symptoms in the knowledge base."""
-        hits = self._service(DiagnosisService.kind).ask(self.options.text, self.options.top_k)
+        """Look up one description of symptoms in the knowledge base, and log the answer."""
+        hits = self._service(DiagnosisService.kind).ask(self.options.text, self.options.top_k, self._log())
         hits.show(truncate=False, vertical=True)
 
     def history(self) -> None:
@@ -95,6 +100,10 @@ class Commands:
         options, folder = self.options, self._path(self.options.summary)
         if options.summary == "archives":
             query = ArchiveIngest(self.spark, folder).start(self._stream("archive_files"), options.every)
+        elif options.summary == "conditions":
+            model = Model.load(self.spark, self._path("models", StatusService.kind))
+            monitor = ConditionMonitor(model, self._table("cut_labels"), folder)
+            query = monitor.start(self._stream("signal_samples"), options.every)
         elif options.summary == "segments":
             summary = running_segment_stats(self._stream("signal_samples"), self._table("cut_labels"), folder)
             query = summary.start(options.every)
@@ -126,6 +135,11 @@ class Commands:
         return StatusService(model) if kind == StatusService.kind else LifeService(model, self.options.wear_limit)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, split = text.rsplit("=", 1)
+    return name, split
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerfwise", description="Condition monitoring for milling machines.")
     parser.add_argument("--home", required=True, help="shared folder for datasets, models, answers and the log")
@@ -143,6 +157,8 @@ def build_parser() -> argparse.ArgumentParser:
     segments = command(Commands.prepare_segments)
     segments.add_argument("--archives", help="zip archives or an unpacked tree to read, instead of the tables")
     segments.add_argument("--split", choices=SPLIT_MODES, default=SPLIT_MODES[0])
+    for chosen in ("--sites", "--machines"):
+        segments.add_argument(chosen, nargs="+", type=_assignment, default=[], metavar="NAME=SPLIT")
     segments.add_argument("--balance", action="store_true", help="also write an oversampled training set")
     command(Commands.prepare_life).add_argument("--csv", help="headed CSV files to read, instead of the table")
     training = command(Commands.train)
@@ -152,11 +168,11 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.examples).add_argument("task", choices=list(DATASETS))
     exporting = command(Commands.export)
     exporting.add_argument("task", choices=list(DATASETS))
-    exporting.add_argument("path", help="a folder that does not exist yet")
+    exporting.add_argument("path", help="a folder; an earlier export in it is replaced")
     serving, kinds = command(Commands.serve), [service.kind for service in SERVICES]
     serving.add_argument("--kinds", nargs="+", choices=kinds, default=kinds, help="must not change between runs")
     watching = command(Commands.watch)
-    watching.add_argument("summary", choices=["archives", "segments", "totals"])
+    watching.add_argument("summary", choices=["archives", "conditions", "segments", "totals"])
     for streaming in (serving, watching):
         streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     diagnosis = command(Commands.diagnose)

@@ -1,32 +1,24 @@
-"""Gradient-boosted trees, with squared loss for a number and softmax loss for any number of classes.
+"""Gradient-boosted trees, fitted by MLlib to all rows in every round.
 
-MLlib boosts only two classes, and scans the data once for every level of every tree: over a thousand scans for
-one model, and a hundred thousand for a search. Here the boosting is cut into a few stretches. In each, several
-blocks of rows propose splits for their share of the trees; then one scan of all rows sets the values of all their
-leaves. The candidates and folds of a search share these scans.
+MLlib boosts only between two classes, so a classifier has one model for each class against the rest.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import batched
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Transformer
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerfwise.learning.pool import NO_FOLD, Block, Blocks, Goal, Pool, input_matrix
-from kerfwise.learning.trees import Binned, Trees, grow
-from kerfwise.operators.arrays import from_matrix, pack, unpack
-from kerfwise.sources.files import read_bytes, write_bytes
+from kerfwise.learning.mllib import Ensemble, EnsembleLearner
+from kerfwise.learning.pool import NO_FOLD, Pool
+from kerfwise.operators.layout import union_all
 
-MAX_STRETCHES = 12
-MAX_PROPOSERS = 8
-# A block that proposes every n-th tree takes steps n times as long, but no longer than this.
-MAX_PROPOSING_RATE = 0.5
-# Added to a leaf's curvature. It keeps the step finite where a class has next to no probability.
-DAMPING = 1.0
+# Added to each class's probability, in case all of them underflow.
+PROBABILITY_FLOOR = 1e-12
 
 
 @dataclass(frozen=True)
@@ -39,164 +31,76 @@ class BoostingSettings:
     row_share: float = 1.0
 
 
-def _outputs(margins: np.ndarray, classifies: bool) -> np.ndarray:
-    if not classifies:
-        return margins
-    odds = np.exp(margins - margins.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+class BoostedTrees(Ensemble):
+    """A regressor, or one model for each class, whose probabilities are scaled to add up to 1."""
 
-
-@dataclass(frozen=True)
-class BoostedTrees:
-    """Trees whose leaves add up to an estimate, or to one margin for each class. The settings bound their size."""
-
-    trees: Trees
-    classifies: bool
-
-    def outputs(self, inputs: np.ndarray) -> np.ndarray:
-        return _outputs(self.trees.total(inputs), self.classifies)
-
-    def score(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add the ``scores`` for ``inputs``, without a shuffle."""
-
-        def scores(inputs: pa.Array) -> pa.Array:
-            return from_matrix(self.outputs(input_matrix(inputs)))
-
-        return rows.withColumn("scores", F.arrow_udf(scores, "array<double>")("inputs"))
+    def combine(self, outputs: Sequence[Column]) -> Column:
+        if not self.members[0].hasParam("probabilityCol"):
+            return outputs[0]
+        chances = [output[1] + PROBABILITY_FLOOR for output in outputs]
+        return F.array(*(chance / sum(chances) for chance in chances))
 
     def gains(self) -> np.ndarray:
-        return self.trees.gains
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        write_bytes(spark, f"{folder}/boosted_trees.npy", pack(*self.trees, np.array(self.classifies)))
+        """MLlib credits each tree as if it were added whole, which only a regressor's first one is.
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "BoostedTrees":
-        *trees, classifies = unpack(read_bytes(spark, f"{folder}/boosted_trees.npy"))
-        return cls(Trees(*trees), bool(classifies))
+        A step s along twice the residuals removes s(1 - s) times the squared error that its splits are credited with.
+        """
+        model = self.members[0]
+        if model.hasParam("probabilityCol") or model.getNumTrees == 1:
+            return super().gains()
+        parts = model, _with_rounds(model, 0, 1), _with_rounds(model, 1, model.getNumTrees)
+        whole, first, rest = (part.featureImportances.toArray() for part in parts)
+        first_share, rest_share = np.linalg.lstsq(np.stack([first, rest], axis=1), whole)[0].clip(0)
+        return first_share * first + rest_share * rest * model.getStepSize() * (1 - model.getStepSize())
 
 
-@dataclass(frozen=True)
-class _Stretch:
-    """The next boosting steps of one model."""
-
-    goal: Goal
-    seed: int
-    settings: BoostingSettings
-    held_out: int
-    so_far: Trees
-    steps: range
-
-    def propose(self, shares: int, number: int, block: Block) -> Trees:
-        """Grow one of several ``shares`` of the trees on a block."""
-        rate = max(self.settings.learning_rate, min(shares * self.settings.learning_rate, MAX_PROPOSING_RATE))
-        steps = self.steps[: math.ceil(len(self.steps) / shares)]
-        return replace(self, settings=replace(self.settings, learning_rate=rate), steps=steps).boost(number, block)[0]
-
-    def boost(self, number: int, block: Block, proposed: Trees | None = None) -> tuple[Trees, np.ndarray]:
-        """Boost on one block, growing the trees unless they are ``proposed``.
-
-        Returns the trees and, for each of their nodes, the block's sums of gradient and curvature.
-        """
-        inputs, targets, weights = self.goal.examples(block, self.held_out)
-        classifies, margins = bool(self.goal.classes), self.so_far.total(inputs)
-        binned = None if proposed else Binned.of(inputs)
-        trees, sums = [], []
-        for position, step in enumerate(self.steps):
-            random = np.random.default_rng([self.seed, number, step])
-            drawn = weights * (random.random(len(weights)) < self.settings.row_share)
-            outputs = _outputs(margins, classifies)
-            gradient, curvature = targets - outputs, outputs * (1 - outputs) if classifies else np.ones_like(outputs)
-            tree = proposed.tree(position) if proposed else grow(binned, gradient, drawn[None], self.settings.depth)
-            leaf = tree.leaves(inputs)[0]
-            by_leaf = [np.bincount(leaf, drawn * column, len(tree.left)) for column in (*gradient.T, *curvature.T)]
-            sums.append(np.stack(by_leaf, axis=1))
-            trees.append(self.with_values(tree, sums[-1]))
-            margins += trees[-1].value[leaf]
-        return Trees.join(trees), np.concatenate(sums)
-
-    def with_values(self, trees: Trees, sums: np.ndarray) -> Trees:
-        """Give each leaf a damped Newton step."""
-        gradient, curvature = np.hsplit(sums.reshape(len(trees.left), -1), 2)
-        return trees._replace(value=self.settings.learning_rate * gradient / (curvature + DAMPING))
-
-    def settled(self, trees: Trees, sums: np.ndarray) -> Trees:
-        """Proposed trees with the values and the gains that the leaves' ``sums`` over all rows give them."""
-        totals = sums.reshape(len(trees.left), -1).copy()
-        inner = np.flatnonzero(trees.left != np.arange(len(trees.left)))
-        left, right = trees.left[inner], trees.left[inner] + 1
-        for _ in range(self.settings.depth):
-            totals[inner] = totals[left] + totals[right]
-        gradient, curvature = np.hsplit(totals, 2)
-        explained = (gradient**2 / (curvature + DAMPING)).sum(axis=1)
-        gain = (explained[left] + explained[right] - explained[inner]).clip(0)
-        return self.with_values(trees, sums)._replace(gains=np.bincount(trees.input[inner], gain, len(trees.gains)))
-
-
-def _take_turns(offers: Sequence[Trees], count: int) -> Trees:
-    """``count`` trees: each block's first, then each block's second, and so on."""
-    return Trees.join([offers[i % len(offers)].tree(i // len(offers)) for i in range(count)])
-
-
-class BoostingLearner:
-    """Fits boosted trees to a pool, which it deals into blocks once."""
+class BoostingLearner(EnsembleLearner):
+    """Fits boosted trees to a pool. Candidates that differ only in their rounds are cut from the longest one's fit."""
 
     def __init__(self, pool: Pool, seed: int):
-        self.pool, self.seed, self._blocks = pool, seed, Blocks.of(pool)
+        super().__init__(pool, seed)
+        self._outputs = range(pool.goal.outputs)
+        self._longest: dict[BoostingSettings, BoostingSettings] = {}
+        self._fitted: dict[tuple, Transformer] = {}
 
     def fit(self, settings: BoostingSettings) -> BoostedTrees:
-        return self._fit_together([(settings, NO_FOLD)])[0]
+        runs = ((settings, NO_FOLD, output) for output in self._outputs)
+        return BoostedTrees(list(self._side_by_side(self._boost, runs).values()))
 
     def out_of_fold(self, candidates: Sequence[BoostingSettings]) -> DataFrame:
-        # The dearest first, so that no core is left alone with one at the end.
-        numbers = sorted(range(len(candidates)), key=lambda n: -candidates[n].rounds * candidates[n].depth)
-        runs = [(number, fold) for number in numbers for fold in self.pool.folds]
-        models = self._fit_together([(candidates[number], fold) for number, fold in runs])
-
-        def judged(run: int, _number: int, block: Block) -> pa.RecordBatch:
-            candidate, fold = runs[run]
-            unseen = block.folds == fold
-            ids, scores = block.ids[unseen], from_matrix(models[run].outputs(block.inputs[unseen]))
-            return pa.record_batch({"candidate": np.full(len(ids), candidate), "id": ids, "scores": scores})
-
-        return self._blocks.apply(len(runs), judged, "candidate bigint, id bigint, scores array<double>")
-
-    def _fit_together(self, runs: Sequence[tuple[BoostingSettings, int]]) -> list[BoostedTrees]:
-        models = [self._constant(held_out) for _, held_out in runs]
-        count = min(math.ceil(self._blocks.count / MAX_PROPOSERS), MAX_STRETCHES)
-        for turn in range(count):
-            stretches = {}
-            for run, (settings, held_out) in enumerate(runs):
-                if steps := range(settings.rounds * turn // count, settings.rounds * (turn + 1) // count):
-                    stretches[run] = _Stretch(self.pool.goal, self.seed, settings, held_out, models[run], steps)
-            proposers = self._blocks.only(range(turn, self._blocks.count, count)[:MAX_PROPOSERS])
-            for run, trees in zip(stretches, self._advance(proposers, list(stretches.values()))):
-                models[run] = Trees.join([models[run], trees])
-        return [BoostedTrees(trees, bool(self.pool.goal.classes)) for trees in models]
-
-    def _advance(self, proposers: Blocks, stretches: Sequence[_Stretch]) -> list[Trees]:
-        shares = proposers.count
-
-        def propose(run: int, number: int, block: Block) -> pa.RecordBatch:
-            trees = stretches[run].propose(shares, number, block)
-            return pa.record_batch({"run": [run], "number": [number], "trees": [pack(*trees)]})
-
-        def measure(run: int, number: int, block: Block) -> np.ndarray:
-            return stretches[run].boost(number, block, proposed[run])[1].ravel()
-
-        if not stretches:
-            return []
-        answers = sorted(proposers.apply(len(stretches), propose, "run bigint, number bigint, trees binary").collect())
-        offers = batched((Trees(*unpack(answer.trees)) for answer in answers), shares)
-        if self._blocks.count == 1:
-            # The only block has seen all rows, so its values and gains are final.
-            return [trees for (trees,) in offers]
-        proposed = [_take_turns(offer, len(stretch.steps)) for stretch, offer in zip(stretches, offers)]
-        sums = self._blocks.add_up(len(stretches), measure)
-        return [stretch.settled(trees, total) for stretch, trees, total in zip(stretches, proposed, sums)]
-
-    def _constant(self, held_out: int) -> Trees:
-        """The starting point, as a tree of one leaf: the mean, or equal odds for the classes that occur."""
-        goal = self.pool.goal
-        margins = [0.0 if label in goal.class_weights[held_out] else -np.inf for label in goal.classes]
-        return Trees.constant(np.array([margins or [self.pool.means[held_out]]]), self.pool.width)
+        for candidate in candidates:
+            course = replace(candidate, rounds=0)
+            self._longest[course] = max(self._longest.get(course, course), candidate, key=lambda known: known.rounds)
+        folds = self.pool.folds
+        # The slowest fits start first, so that none of them is left to run alone at the end.
+        by_cost = sorted(self._longest.values(), key=lambda settings: -settings.rounds * settings.depth)
+        runs = ((settings, fold, output) for settings in by_cost for fold in folds for output in self._outputs)
+        self._fitted |= self._side_by_side(self._boost, (run for run in runs if run not in self._fitted))
+
+        def scores(number: int, candidate: BoostingSettings, fold: int) -> DataFrame:
+            longest = self._longest[replace(candidate, rounds=0)]
+            members = [_with_rounds(self._fitted[longest, fold, at], 0, candidate.rounds) for at in self._outputs]
+            return BoostedTrees(members).score(self._fold(fold)).selectExpr(f"{number} AS candidate", "id", "scores")
+
+        return union_all(scores(*numbered, fold) for numbered in enumerate(candidates) for fold in folds)
+
+    def _boost(self, settings: BoostingSettings, held_out: int, output: int) -> Transformer:
+        if self.pool.goal.classes:
+            estimator = GBTClassifier(labelCol=f"is_{output}", stepSize=settings.learning_rate)
+        else:
+            # MLlib's gradient of the squared loss is twice the residual, so half the step is the same learning rate.
+            estimator = GBTRegressor(stepSize=settings.learning_rate / 2)
+        estimator.setParams(
+            maxIter=settings.rounds, maxDepth=settings.depth, subsamplingRate=settings.row_share, seed=self.seed
+        )
+        return self._fit_member(estimator, held_out)
+
+
+def _with_rounds(model: Transformer, start: int, end: int) -> Transformer:
+    """A model of some consecutive rounds. Only the JVM's API can put one together from trees and their weights."""
+    if (start, end) == (0, model.getNumTrees):
+        return model
+    whole = model._java_obj
+    construct = getattr(SparkSession.active()._jvm, whole.getClass().getName())
+    shortened = construct(whole.uid(), whole.trees()[start:end], whole.treeWeights()[start:end], model.numFeatures)
+    return model._copyValues(type(model)(shortened))

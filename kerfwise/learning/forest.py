@@ -1,45 +1,36 @@
-"""Random forests of unlimited depth, kept as a table.
+"""Random forests, grown by MLlib.
 
-A fully grown forest is larger than its training data, so it can neither be built nor held in one place, as MLlib
-would. The work is divided as in PLANET (Panda et al., VLDB 2009). MLlib grows the first levels, the *trunks*,
-over all rows. Spark then shuffles the rows into the trunks' leaves, the *cells*, and a task finishes the trees
-in each. Trees share a few trunks, so a row is shuffled once per trunk and not once per tree.
+The trees of a forest are independent, so it is grown as several *groves* with seeds of their own. Groves grow side by
+side, and candidates of a search that differ only in their number of trees have most of their groves in common.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import batched
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+
+from pyspark.ml import Transformer
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerfwise.learning.pool import NO_FOLD, Block, Goal, Pool, input_matrix
-from kerfwise.learning.trees import Binned, Trees, grow
-from kerfwise.learning.trunks import TRUNKS, TrunkPlan, Trunks
-from kerfwise.operators.arrays import from_matrix, pack, to_numpy, unpack
-from kerfwise.operators.layout import MAX_TASKS, Side, materialize, tiled_cogroup, union_all
-from kerfwise.session import concurrently
-from kerfwise.sources.files import read_bytes, write_bytes, write_table
+from kerfwise.learning.mllib import Ensemble, EnsembleLearner
+from kerfwise.learning.pool import NO_FOLD, Pool
+from kerfwise.operators.layout import materialize, union_all
 
+# The deepest tree that MLlib grows.
 UNLIMITED_DEPTH = 30
-MAX_BROADCAST_BYTES = 64 << 20
-TILE_INPUT_VALUES = 1 << 23
-# Trees of a cell are grown in batches that look at about this many values per level, to stay in the cache.
-_BATCH_VALUES = 1 << 18
+GROVE_TREES = 50
+# What one task may spend on the histograms of a level. A wider level takes several scans.
+HISTOGRAM_MB = 128
 
 INPUTS_PER_NODE = {"sqrt": math.sqrt, "log2": math.log2, "half": lambda width: width / 2, "all": float}
 
-_VOTES = "voters bigint, totals array<double>"
-
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``min_leaf`` counts distinct rows; ``inputs_per_node`` is a key of ``INPUTS_PER_NODE``."""
+    """``min_leaf`` counts the rows of a tree's bootstrap sample; ``inputs_per_node`` is a key of ``INPUTS_PER_NODE``."""
 
     trees: int
     depth: int = UNLIMITED_DEPTH
@@ -49,162 +40,71 @@ class ForestSettings:
     def inputs_offered(self, width: int) -> int:
         return max(1, int(INPUTS_PER_NODE[self.inputs_per_node](width)))
 
+    def groves(self) -> list[tuple["ForestSettings", int]]:
+        """The settings of each grove, and the number of its first tree."""
+        firsts = range(0, self.trees, GROVE_TREES)
+        return [(replace(self, trees=min(GROVE_TREES, self.trees - first)), first) for first in firsts]
 
-@dataclass(frozen=True)
-class Forest:
-    """The trunks, and a table with the packed ``trees`` of each ``cell``, their ``size`` and their ``gains``."""
-
-    trunks: Trunks
-    cells: DataFrame
-
-    def score(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add ``scores``, the mean over all trees for ``inputs``. A small forest goes to the rows, else they to it."""
-        # The salt comes from the inputs, so that equal inputs meet the same trees.
-        salt, trunks, held = F.xxhash64("inputs"), self.trunks, self._in_memory
-        if held is None:
-            return self._score_in_cells(rows, key, salt)
-
-        def scores(vectors: pa.Array, salts: pa.Array) -> pa.Array:
-            inputs = input_matrix(vectors)
-            totals, voters = np.zeros((len(inputs), trunks.trees.value.shape[1])), np.zeros((len(inputs), 1))
-            for reached in trunks.cells(inputs, to_numpy(salts)).T:
-                for cell in held.value.keys() & set(reached.tolist()):
-                    totals[reached == cell] += held.value[cell].total(inputs[reached == cell])
-                    voters[reached == cell] += len(held.value[cell].roots)
-            return from_matrix(totals / voters)
-
-        return rows.withColumn("scores", F.arrow_udf(scores, "array<double>")("inputs", salt))
-
-    def gains(self) -> np.ndarray:
-        by_input = self.cells.select(F.posexplode("gains")).groupBy("pos").sum("col")
-        return self.trunks.trees.gains + [gain for _, gain in sorted(by_input.collect())]
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        write_table(self.cells, f"{folder}/cells")
-        write_bytes(spark, f"{folder}/trunks.npy", pack(*self.trunks.trees, *self.trunks[1:]))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Forest":
-        *trees, trunk, level, parts = unpack(read_bytes(spark, f"{folder}/trunks.npy"))
-        return cls(Trunks(Trees(*trees), trunk, level, parts), spark.read.parquet(f"{folder}/cells"))
-
-    @cached_property
-    def _in_memory(self) -> Broadcast | None:
-        if self.cells.agg(F.sum("size")).first()[0] > MAX_BROADCAST_BYTES:
-            return None
-        by_cell = {cell: Trees(*unpack(trees)) for cell, trees in self.cells.select("cell", "trees").collect()}
-        return self.cells.sparkSession.sparkContext.broadcast(by_cell)
-
-    def _score_in_cells(self, rows: DataFrame, key: Sequence[str], salt: Column) -> DataFrame:
-        def vote(visitors: pa.Table, cell: pa.Table) -> pa.Table:
-            trees = Trees(*unpack(cell["trees"][0].as_py()))
-            inputs = input_matrix(visitors["inputs"]) if len(visitors) else np.zeros((0, 1))
-            return _votes(visitors.select(key), trees, inputs)
-
-        rows = materialize(rows)
-        visits = self.trunks.route(rows.select(*key, "inputs"), salt)
-        key_schema = ", ".join(f"{name} {kind}" for name, kind in rows.select(*key).dtypes)
-        votes = tiled_cogroup(
-            Side(visits, key, F.lit(len(self.trunks.trees.gains) / TILE_INPUT_VALUES)),
-            Side(self.cells.select("cell", "trees"), ["cell"], F.lit(1)),
-            ["cell"],
-            vote,
-            f"{key_schema}, {_VOTES}",
-        )
-        return rows.join(_mean_vote(votes, key, self.trunks.trees.value.shape[1]), list(key))
 
+class Forest(Ensemble):
+    """Groves, all of whose trees have an equal vote."""
 
-@dataclass(frozen=True)
-class _Crowns:
-    """Finishes trees above the given trunks, one cell at a time."""
-
-    goal: Goal
-    seed: int
-    held_out: int
-    trunks: Trunks
-
-    def grow(self, cell: int, block: Block, candidates: Sequence[ForestSettings]) -> Iterator[Trees]:
-        """For each candidate, its trees in this cell, each grown on its own bootstrap sample of the cell's rows."""
-        inputs, targets, weights = self.goal.examples(block, self.held_out)
-        binned, (size, width), leaf = Binned.of(inputs), inputs.shape, self.trunks.leaf_of(cell)
-        for settings in candidates:
-            random, offered = np.random.default_rng([self.seed, cell]), settings.inputs_offered(width)
-            numbers = range(self.trunks.trunk[leaf], settings.trees, TRUNKS)
-            depth = settings.depth - self.trunks.level[leaf]
-            grown = [Trees.constant(np.zeros((0, self.goal.outputs)), width)]
-            for batch in batched(numbers, math.ceil(_BATCH_VALUES / (size * offered))):
-                samples = np.stack([np.bincount(random.integers(size, size=size), minlength=size) for _ in batch])
-                grown.append(grow(binned, targets, samples * weights, depth, settings.min_leaf, offered, random))
-            yield Trees.join(grown)
-
-
-class ForestLearner:
-    """Fits forests to a pool, and keeps the trunks for the next generation of a search."""
+    def combine(self, outputs: Sequence[Column]) -> Column:
+        voters = [_trees_with_rows(grove) for grove in self.members]
+        # A tree without rows abstains in a classifier, but a regressor has counted it as an estimate of 0.
+        classifies = self.members[0].hasParam("probabilityCol")
+        counted = voters if classifies else [grove.getNumTrees for grove in self.members]
+        return reduce(_plus, (_times(output, trees / max(sum(voters), 1)) for output, trees in zip(outputs, counted)))
+
+
+class ForestLearner(EnsembleLearner):
+    """Fits forests to a pool. Of a grove grown for validation only the answers are kept, as a table."""
 
     def __init__(self, pool: Pool, seed: int):
-        self.pool, self.seed = pool, seed
-        self._trunks: dict[TrunkPlan, Trunks] = {}
+        super().__init__(pool, seed)
+        self._answers: dict[tuple, DataFrame] = {}
 
     def fit(self, settings: ForestSettings) -> Forest:
-        crowns = self._crowns(self._plan(settings, NO_FOLD))
+        return Forest(list(self._side_by_side(self._grow, ((*grove, NO_FOLD) for grove in settings.groves())).values()))
 
-        def grown(key: tuple, rows: pa.Table) -> pa.Table:
-            (trees,) = crowns.grow(key[0].as_py(), Block.of(rows), [settings])
-            cell, packed = rows["cell"][:1], pack(*trees)
-            return pa.table({"cell": cell, "trees": [packed], "size": [len(packed)], "gains": [trees.gains]})
+    def out_of_fold(self, candidates: Sequence[ForestSettings]) -> DataFrame:
+        runs = [[(*grove, fold) for grove in forest.groves() for fold in self.pool.folds] for forest in candidates]
+        self._answers |= self._side_by_side(self._answer, (run for own in runs for run in own if run not in self._answers))
+
+        def votes(number: int, run: tuple) -> DataFrame:
+            share = _times(F.col("scores"), run[0].trees / candidates[number].trees)
+            return self._answers[run].select(F.lit(number).alias("candidate"), "id", share.alias("share"))
+
+        voted = union_all(votes(number, run) for number, own in enumerate(runs) for run in own)
+        shares = voted.groupBy("candidate", "id").agg(F.sort_array(F.collect_list("share")).alias("shares"))
+        total = F.aggregate(F.slice("shares", 2, F.size("shares")), F.col("shares")[0], _plus)
+        return shares.select("candidate", "id", total.alias("scores"))
+
+    def _answer(self, grove: ForestSettings, first_tree: int, fold: int) -> DataFrame:
+        return materialize(Forest([self._grow(grove, first_tree, fold)]).score(self._fold(fold)).drop("inputs"))
+
+    def _grow(self, grove: ForestSettings, first_tree: int, held_out: int) -> Transformer:
+        estimator = (RandomForestClassifier if self.pool.goal.classes else RandomForestRegressor)(
+            numTrees=grove.trees,
+            maxDepth=grove.depth,
+            minInstancesPerNode=grove.min_leaf,
+            featureSubsetStrategy=str(grove.inputs_offered(self.pool.width)),
+            cacheNodeIds=True,
+            maxMemoryInMB=HISTOGRAM_MB,
+            # MLlib adds the partition's number to the seed, so the groves' seeds have to lie far apart.
+            seed=self.seed + (first_tree << 20),
+        )
+        return self._fit_member(estimator, held_out)
 
-        trunks = crowns.trunks
-        cells = self._by_cell(trunks).applyInArrow(grown, "cell int, trees binary, size bigint, gains array<double>")
-        # A trunk's splits count once for each tree that stands on it.
-        shared = trunks.trees._replace(gains=trunks.trees.gains * settings.trees / TRUNKS)
-        return Forest(trunks._replace(trees=shared), materialize(cells))
 
-    def out_of_fold(self, candidates: Sequence[ForestSettings]) -> DataFrame:
-        """Held-out rows travel to the cells along with the others, so these forests are never stored."""
-        sharing: dict[TrunkPlan, dict[int, ForestSettings]] = {}
-        for fold in self.pool.folds:
-            for number, settings in enumerate(candidates):
-                sharing.setdefault(self._plan(settings, fold), {})[number] = settings
-        steps = (partial(self._held_out_votes, plan, numbered) for plan, numbered in sharing.items())
-        votes = union_all(concurrently(self.pool.rows.sparkSession, *steps))
-        return _mean_vote(votes, ["candidate", "id"], self.pool.goal.outputs)
-
-    def _held_out_votes(self, plan: TrunkPlan, candidates: dict[int, ForestSettings]) -> DataFrame:
-        crowns = self._crowns(plan)
-
-        def judged(key: tuple, rows: pa.Table) -> pa.Table:
-            block = Block.of(rows)
-            unseen = block.folds == plan.held_out
-            ids, inputs = block.ids[unseen], block.inputs[unseen]
-            return pa.concat_tables(
-                _votes(pa.table({"candidate": np.full(len(ids), number), "id": ids}), trees, inputs)
-                for number, trees in zip(candidates, crowns.grow(key[0].as_py(), block, list(candidates.values())))
-            )
-
-        return self._by_cell(crowns.trunks).applyInArrow(judged, f"candidate bigint, id bigint, {_VOTES}")
-
-    def _plan(self, settings: ForestSettings, held_out: int) -> TrunkPlan:
-        return TrunkPlan.of(self.pool, held_out, settings.depth, settings.inputs_offered(self.pool.width))
-
-    def _crowns(self, plan: TrunkPlan) -> _Crowns:
-        if plan not in self._trunks:
-            self._trunks[plan] = plan.fit(self.pool, self.seed)
-        return _Crowns(self.pool.goal, self.seed, plan.held_out, self._trunks[plan])
-
-    def _by_cell(self, trunks: Trunks) -> GroupedData:
-        routed = trunks.route(self.pool.rows, F.col("id"))
-        return routed.repartitionById(min(trunks.cell_count, MAX_TASKS), "cell").groupBy("cell")
-
-
-def _votes(keys: pa.Table, trees: Trees, inputs: np.ndarray) -> pa.Table:
-    counted = keys.append_column("voters", pa.array(np.full(len(keys), len(trees.roots))))
-    return counted.append_column("totals", from_matrix(trees.total(inputs)))
-
-
-def _mean_vote(votes: DataFrame, key: Sequence[str], outputs: int) -> DataFrame:
-    """Average a row's votes, one per trunk. They are added in sorted order, so that equal votes give equal bits."""
-    gathered = votes.groupBy(*key).agg(
-        F.sum("voters").alias("voters"), F.sort_array(F.collect_list("totals")).alias("totals")
-    )
-    means = ", ".join(f"aggregate(totals, 0D, (sum, vote) -> sum + vote[{i}]) / voters" for i in range(outputs))
-    return gathered.selectExpr(*key, f"array({means}) AS scores")
+def _trees_with_rows(grove: Transformer) -> int:
+    """MLlib draws each row's place in a bootstrap sample by itself, so a sample of a handful of rows may be empty."""
+    return sum(tree.rootNode().impurityStats().count() > 0 for tree in grove._java_obj.trees())
+
+
+def _times(scores: Column, factor: float) -> Column:
+    return F.transform(scores, lambda score: score * factor)
+
+
+def _plus(left: Column, right: Column) -> Column:
+    return F.zip_with(left, right, lambda a, b: a + b)

@@ -12,11 +12,8 @@ from kerfwise.learning.pool import Pool
 class Predictor(Protocol):
     """The fitted part of a model."""
 
-    def score(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add the array ``scores`` for ``inputs``: an estimate, or a probability for each class.
-
-        ``key`` identifies the rows, for predictors that have to shuffle them.
-        """
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the array ``scores`` for ``inputs``: an estimate, or a probability for each class."""
 
     def gains(self) -> np.ndarray | None:
         """How much error the splits on each input remove, if the model has splits."""

@@ -1,93 +1,82 @@
-"""MLlib's own tree ensembles behind the same interface as the other learners.
+"""What the learners that rest on MLlib's tree ensembles have in common.
 
-They choose every split from all rows, at the price of one scan for each level of each boosted tree, and of a
-forest that has to fit into the application's memory.
+MLlib chooses every split from histograms of all the rows, at the price of one Spark job for each level of a tree.
+Those jobs are short, so independent fits are submitted side by side.
 """
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from threading import Lock
+from typing import Any, Self
 
 import numpy as np
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerfwise.learning.boosting import BoostingSettings
-from kerfwise.learning.forest import ForestSettings
-from kerfwise.learning.pool import NO_FOLD, Pool, input_vector
-from kerfwise.learning.validation import fit_fold_by_fold
+from kerfwise.learning.pool import Pool, input_vector
+from kerfwise.session import concurrently, enable_checkpoints
+
+# Every running fit holds its unfinished trees in the application's memory.
+MAX_CONCURRENT_FITS = 12
 
 
 @dataclass(frozen=True)
-class MLlibEnsemble:
-    """One fitted ensemble or, for boosted classes, one for each class against the rest."""
-
-    stages: PipelineModel
-
-    def score(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add the ``scores`` for ``inputs``, without a shuffle."""
-        models = self.stages.stages
-        if not models[0].hasParam("probabilityCol"):
-            scores = F.array(models[0].getPredictionCol())
-        elif not models[0].hasParam("stepSize"):
-            scores = vector_to_array(models[0].getProbabilityCol())
-        else:
-            shares = [vector_to_array(model.getProbabilityCol())[1] + 1e-12 for model in models]
-            scores = F.array(*(share / sum(shares) for share in shares))
-        scored = self.stages.transform(rows.withColumn("vector", input_vector("inputs")))
-        return scored.select(*rows.columns, scores.alias("scores"))
+class Ensemble(ABC):
+    """Fitted MLlib models that answer together."""
+
+    members: Sequence[Transformer]
+
+    @abstractmethod
+    def combine(self, outputs: Sequence[Column]) -> Column:
+        """The scores, from each member's array of class probabilities or of its one estimate."""
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the ``scores`` for ``inputs``, in the JVM and without a shuffle."""
+        scored, outputs = rows.withColumn("vector", input_vector("inputs")), []
+        for number, member in enumerate(self.members):
+            output = vector_to_array("output") if member.hasParam("probabilityCol") else F.array("output")
+            scored = member.transform(scored).withColumn(f"output{number}", output).drop("output")
+            outputs.append(F.col(f"output{number}"))
+        return scored.select(*rows.columns, self.combine(outputs).alias("scores"))
 
     def gains(self) -> np.ndarray:
-        return sum(model.featureImportances.toArray() for model in self.stages.stages)
+        return sum(member.getNumTrees * member.featureImportances.toArray() for member in self.members)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.stages.save(f"{folder}/stages")
+        PipelineModel(list(self.members)).save(f"{folder}/members")
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "MLlibEnsemble":
-        return cls(PipelineModel.load(f"{folder}/stages"))
-
-
-@dataclass(frozen=True)
-class MLlibLearner:
-    """Fits MLlib's forests or boosted trees to a pool, as the settings say."""
-
-    pool: Pool
-    seed: int
-
-    def fit(self, settings: ForestSettings | BoostingSettings, held_out: int = NO_FOLD) -> MLlibEnsemble:
-        positions = range(len(self.pool.goal.classes))
-        flags = {f"is_{position}": (F.col("label") == position).cast("double") for position in positions}
-        stages = self._forest(settings) if isinstance(settings, ForestSettings) else self._boosting(settings, flags)
-        for number, stage in enumerate(stages):
-            stage.setParams(featuresCol="vector", weightCol="weight", seed=self.seed)
-            for output in filter(stage.hasParam, ["predictionCol", "rawPredictionCol", "probabilityCol"]):
-                stage.set(stage.getParam(output), f"{output}{number}")
-        return MLlibEnsemble(Pipeline(stages=stages).fit(self.pool.labelled_vectors(held_out).withColumns(flags)))
-
-    def out_of_fold(self, candidates: Sequence[ForestSettings | BoostingSettings]) -> DataFrame:
-        return fit_fold_by_fold(self, candidates)
-
-    def _forest(self, settings: ForestSettings) -> list[Estimator]:
-        estimator = RandomForestClassifier if self.pool.goal.classes else RandomForestRegressor
-        return [
-            estimator(
-                numTrees=settings.trees,
-                maxDepth=settings.depth,
-                minInstancesPerNode=settings.min_leaf,
-                featureSubsetStrategy=str(settings.inputs_offered(self.pool.width)),
-            )
-        ]
-
-    @staticmethod
-    def _boosting(settings: BoostingSettings, class_flags: Sequence[str]) -> list[Estimator]:
-        options = {
-            "maxIter": settings.rounds,
-            "maxDepth": settings.depth,
-            "stepSize": settings.learning_rate,
-            "subsamplingRate": settings.row_share,
-        }
-        return [GBTClassifier(labelCol=flag, **options) for flag in class_flags] or [GBTRegressor(**options)]
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        return cls(PipelineModel.load(f"{folder}/members").stages)
+
+
+class EnsembleLearner:
+    """Fits MLlib estimators to a pool. The rows outside each fold are prepared once, for all fits."""
+
+    def __init__(self, pool: Pool, seed: int):
+        enable_checkpoints(pool.rows.sparkSession)
+        self.pool, self.seed = pool, seed
+        self._prepared: dict[int, DataFrame] = {}
+        self._preparing = Lock()
+
+    def _fit_member(self, estimator: Estimator, held_out: int) -> Transformer:
+        estimator.setParams(featuresCol="vector", weightCol="weight", predictionCol="output")
+        if estimator.hasParam("probabilityCol"):
+            estimator.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("output")
+        with self._preparing:
+            if held_out not in self._prepared:
+                # Each of a fit's many jobs ships the lineage of its rows, which a checkpoint keeps short.
+                self._prepared[held_out] = self.pool.labelled_vectors(held_out).checkpoint()
+        return estimator.fit(self._prepared[held_out])
+
+    def _fold(self, fold: int) -> DataFrame:
+        return self.pool.rows.where(F.col("fold") == fold).select("id", "inputs")
+
+    def _side_by_side(self, work: Callable[..., Any], runs: Iterable[tuple[Hashable, ...]]) -> dict[tuple, Any]:
+        """The result of ``work(*run)`` for each distinct run."""
+        steps = {run: partial(work, *run) for run in runs}
+        return dict(zip(steps, concurrently(self.pool.rows.sparkSession, *steps.values(), limit=MAX_CONCURRENT_FITS)))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from kerfwise.learning.boosting import BoostedTrees, BoostingLearner, BoostingSettings
 from kerfwise.learning.forest import Forest, ForestLearner, ForestSettings
 from kerfwise.learning.interfaces import Learner, Predictor
-from kerfwise.learning.mllib import MLlibEnsemble, MLlibLearner
 from kerfwise.learning.network import Network, NetworkLearner, NetworkSettings
 from kerfwise.learning.pool import Pool, best_guess, single_precision
 from kerfwise.operators.scaling import Scaler
@@ -20,20 +19,15 @@ from kerfwise.sources.files import read_json, write_json
 
 
 class ModelKind(NamedTuple):
-    """Kinds of one ``family`` take the same settings."""
-
-    family: str
     settings: type
     learner: Callable[[Pool, int], Learner]
     predictor: type[Predictor]
 
 
 KINDS = {
-    "forest": ModelKind("forest", ForestSettings, ForestLearner, Forest),
-    "boosting": ModelKind("boosting", BoostingSettings, BoostingLearner, BoostedTrees),
-    "network": ModelKind("network", NetworkSettings, NetworkLearner, Network),
-    "mllib_forest": ModelKind("forest", ForestSettings, MLlibLearner, MLlibEnsemble),
-    "mllib_boosting": ModelKind("boosting", BoostingSettings, MLlibLearner, MLlibEnsemble),
+    "forest": ModelKind(ForestSettings, ForestLearner, Forest),
+    "boosting": ModelKind(BoostingSettings, BoostingLearner, BoostedTrees),
+    "network": ModelKind(NetworkSettings, NetworkLearner, Network),
 }
 
 
@@ -49,18 +43,19 @@ class Model:
     scaler: Scaler
     predictor: Predictor
 
-    def predict(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Replace the array ``inputs`` by ``predicted``. ``key`` must identify the rows.
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Replace the array ``inputs`` by ``predicted``.
 
         A classifier also adds its ``confidence`` and the ``probabilities`` by label.
         """
         ship_package(rows.sparkSession)
-        scores = F.col("scores")
+        # MLlib knows no classifier of a single class, and gives it a second probability of 0.
+        scores = F.slice("scores", 1, len(self.classes) or 1)
         results = {"predicted": best_guess(scores, self.classes)}
         if self.classes:
             probabilities = F.map_from_arrays(F.lit(list(self.classes)), scores)
             results |= {"confidence": F.array_max(scores), "probabilities": probabilities}
-        scored = self.predictor.score(rows.withColumn("inputs", single_precision("inputs")), key)
+        scored = self.predictor.score(rows.withColumn("inputs", single_precision("inputs")))
         return scored.withColumns(results).drop("inputs", "scores")
 
     def importances(self) -> list[tuple[str, float]]:

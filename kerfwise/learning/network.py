@@ -67,7 +67,7 @@ class Network:
 
     layers: Sequence[np.ndarray]
 
-    def score(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``scores`` for ``inputs``, without a shuffle."""
 
         def scores(inputs: pa.Array) -> pa.Array:
@@ -100,7 +100,7 @@ class _Lesson:
     centre: float
     spread: float
 
-    def teach(self, state: np.ndarray, epochs: range, _run: int, number: int, block: Block) -> np.ndarray:
+    def teach(self, state: np.ndarray, epochs: range, number: int, block: Block) -> np.ndarray:
         """Judge the incoming weights on the block's held-back rows, then train on the others.
 
         ``state`` holds Adam's step count, the weights and Adam's two averages. Returns the squared error, the
@@ -146,7 +146,7 @@ class NetworkLearner:
         lowest_error, improved_at = np.inf, 0
         for epoch in [*range(0, settings.max_epochs, EPOCHS_PER_SCAN), settings.max_epochs]:
             epochs = range(epoch, min(epoch + EPOCHS_PER_SCAN, settings.max_epochs))
-            sums = self._blocks.add_up(1, partial(lesson.teach, state, epochs))[0]
+            sums = self._blocks.add_up(partial(lesson.teach, state, epochs))
             error = sums[0] / max(sums[1], 1)
             if error < lowest_error - settings.tolerance:
                 improved_at = epoch

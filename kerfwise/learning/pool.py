@@ -3,7 +3,6 @@
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,7 @@ from kerfwise.session import ship_package
 NO_FOLD = -1
 # Stands in for an absent input. No cutting parameter is negative, so trees can tell it apart.
 ABSENT = -1.0
-# A task learns from at most about this many rows, or this many input values, whichever comes first.
+# A task holds about this many rows, or this many input values, whichever comes first. All tasks take part in a fit.
 BLOCK_ROWS = 1 << 14
 BLOCK_VALUES = 1 << 20
 
@@ -137,15 +136,22 @@ class Pool:
         return F.xxhash64(*key).alias("id")
 
     def labelled_vectors(self, held_out: int) -> DataFrame:
-        """The rows outside a fold as MLlib takes them: ``vector``, ``weight``, and classes numbered in ``label``."""
-        label, weight = F.col("target"), F.lit(1.0)
-        if self.goal.classes:
-            weight = look_up(label, self.goal.class_weights[held_out])
-            label = look_up(label, {name: float(position) for position, name in enumerate(self.goal.classes)})
+        """The rows outside a fold as MLlib takes them: ``vector``, ``weight`` and ``label``.
+
+        Classes are numbered from 0 in ``label``, and class n also has the flag ``is_n``.
+        """
+        target, classes = F.col("target"), self.goal.classes
+        columns = [F.lit(1.0).alias("weight"), target.alias("label")]
+        if classes:
+            number = look_up(target, {name: float(position) for position, name in enumerate(classes)})
+            declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
+            flags = ((target == name).cast("double").alias(f"is_{position}") for position, name in enumerate(classes))
+            weight = look_up(target, self.goal.class_weights[held_out])
+            columns = [weight.alias("weight"), number.alias("label", metadata=declared), *flags]
         # MLlib draws its samples by a row's place in its partition, so the layout is fixed first.
         tasks = min(math.ceil(self.sizes[held_out] / self.block_rows), MAX_TASKS)
         rows = self.rows.where(F.col("fold") != held_out).repartition(tasks, "id").sortWithinPartitions("id")
-        return rows.select(input_vector("inputs").alias("vector"), weight.alias("weight"), label.alias("label"))
+        return rows.select(input_vector("inputs").alias("vector"), *columns)
 
     @property
     def folds(self) -> list[int]:
@@ -158,14 +164,9 @@ class Pool:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A pool dealt at random into blocks, for learners that pass over it repeatedly.
-
-    A pass serves several *runs*, such as the candidates and folds of a search. ``work(run, number, block)`` keeps
-    no state, so a lost task is simply done again.
-    """
+    """A pool dealt at random into numbered blocks, for a learner that passes over it repeatedly."""
 
     table: DataFrame
-    numbers: range
 
     @classmethod
     def of(cls, pool: Pool) -> "Blocks":
@@ -174,49 +175,17 @@ class Blocks:
 
         count = math.ceil(pool.sizes[NO_FOLD] / pool.block_rows)
         dealt = pool.rows.withColumn("number", F.pmod("id", F.lit(count))).groupBy("number")
-        return cls(materialize(dealt.applyInArrow(packed, "number bigint, block binary")), range(count))
-
-    def only(self, numbers: range) -> "Blocks":
-        return Blocks(self.table.where(F.col("number").isin(*numbers)), numbers)
-
-    @property
-    def count(self) -> int:
-        return len(self.numbers)
+        return cls(materialize(dealt.applyInArrow(packed, "number bigint, block binary")))
 
-    def apply(self, runs: int, work: Callable[[int, int, Block], pa.RecordBatch], schema: str) -> DataFrame:
-        """The rows that ``work`` makes of each run and block."""
-
-        def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return starmap(work, _assignments(batches))
-
-        return self._with_runs(runs).mapInArrow(results, schema)
-
-    def add_up(self, runs: int, work: Callable[[int, int, Block], np.ndarray]) -> list[np.ndarray]:
-        """Each run's vector, summed over all blocks: first within each task, then across tasks."""
+    def add_up(self, work: Callable[[int, Block], np.ndarray]) -> np.ndarray:
+        """The sum of the vectors ``work(number, block)``. It keeps no state, so a lost task is simply done again."""
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums: dict[int, np.ndarray] = {}
-            for run, number, block in _assignments(batches):
-                sums[run] = sums.get(run, 0.0) + work(run, number, block)
-            for run, vector in sums.items():
-                yield pa.record_batch({"run": [run], "vector": from_matrix(vector[None])})
-
-        partial = self._with_runs(runs).mapInArrow(partial_sums, "run bigint, vector array<double>")
-        totals = partial.groupBy("run").agg(vector_to_array(Summarizer.sum(array_to_vector("vector"))).alias("total"))
+            for batch in batches:
+                total = sum(work(row["number"], Block(*unpack(row["block"]))) for row in batch.to_pylist())
+                yield pa.record_batch({"vector": from_matrix(total[None])})
+
+        partial = self.table.mapInArrow(partial_sums, "vector array<double>")
+        total = partial.agg(vector_to_array(Summarizer.sum(array_to_vector("vector")))).first()[0]
         # The last bits depend on the order of addition, and further training would magnify them.
-        return [np.float32(to_numpy(total.values)).astype(float) for total in totals.toArrow().sort_by("run")["total"]]
-
-    def _with_runs(self, runs: int) -> DataFrame:
-        """Many blocks do all runs where they lie. Few are copied to one task per run, to fill the cluster."""
-        if self.count * runs == 1 or self.count >= 16 * self.table.sparkSession.sparkContext.defaultParallelism:
-            return self.table.selectExpr("*", f"sequence(0, {runs - 1}) AS runs")
-        copies = self.table.selectExpr("*", f"explode(sequence(0, {runs - 1})) AS run")
-        task = F.expr(f"int(run * {self.count} + number div {self.numbers.step})")
-        placed = copies.repartitionById(min(self.count * runs, MAX_TASKS), task)
-        return placed.selectExpr("number", "block", "array(run) AS runs")
-
-
-def _assignments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Block]]:
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        block = Block(*unpack(row["block"]))
-        yield from ((run, row["number"], block) for run in row["runs"])
+        return np.float32(total).astype(float)

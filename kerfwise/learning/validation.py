@@ -20,7 +20,7 @@ def fit_fold_by_fold(learner: Any, candidates: Sequence[Any]) -> DataFrame:
     rows = learner.pool.rows
 
     def scores(number: int, fold: int) -> DataFrame:
-        scored = learner.fit(candidates[number], fold).score(rows.where(F.col("fold") == fold), ["id"])
+        scored = learner.fit(candidates[number], fold).score(rows.where(F.col("fold") == fold))
         return scored.selectExpr(f"{number}L AS candidate", "id", "scores")
 
     runs = product(range(len(candidates)), learner.pool.folds)
@@ -45,7 +45,7 @@ def fold_scores(predictions: DataFrame, classifies: bool) -> dict[tuple[int, int
 
 
 def fitness(learner: Learner, candidates: Sequence[Any]) -> list[float]:
-    """Each candidate's mean score over the folds, signed such that higher is better. One pass serves them all."""
+    """Each candidate's mean score over the folds, signed such that higher is better."""
     classifies, folds = bool(learner.pool.goal.classes), learner.pool.folds
     scores = fold_scores(out_of_fold_predictions(learner, candidates), classifies)
     means = (sum(scores[number, fold] for fold in folds) / len(folds) for number in range(len(candidates)))

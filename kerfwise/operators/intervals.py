@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerfwise.operators.layout import settle
+from kerfwise.operators.layout import is_small, join_salted, materialize
 
 INTERVALS_PER_CELL = 4
 # Each level's cells are 2^10 times wider than the level's below. An interval lies on the finest level on which
@@ -42,22 +42,32 @@ class TimeGrid:
             return grid
         coarse = grid._with_level(intervals).where("_level > 0")
         levels = [0, *sorted(row[0] for row in coarse.select("_level").distinct().collect())]
-        runs = settle(coarse.groupBy(*on).agg(F.expr("array_prepend(collect_set(_level), 0) AS _levels")))
-        return replace(grid, levels=levels, coarse_runs=runs if runs.isLocal() else None)
+        runs = materialize(coarse.groupBy(*on).agg(F.expr("array_prepend(collect_set(_level), 0) AS _levels")))
+        return replace(grid, levels=levels, coarse_runs=runs if is_small(runs) else None)
 
     def join(self, points: DataFrame, intervals: DataFrame) -> DataFrame:
         """One row for each point and interval of the same run with ``start_s <= time_s <= end_s``.
 
         Null and NaN times or bounds match nothing. A point lies in one cell per level, so no pair arises twice.
         """
+        return _inside(self._located(points).join(self._covered(intervals), [*self.on, "_level", "_cell"]))
+
+    def join_stream(self, points: DataFrame, intervals: DataFrame) -> DataFrame:
+        """The same for a stream of points, in which Spark cannot split a cell full of copies by itself.
+
+        The intervals' cells are stored once, rather than worked out for each batch.
+        """
+        cells = materialize(self._covered(intervals))
+        return _inside(join_salted(self._located(points), cells, [*self.on, "_level", "_cell"]))
+
+    def _covered(self, intervals: DataFrame) -> DataFrame:
         covered = "explode(sequence(shiftright(_first, _shift), shiftright(_last, _shift)))"
         cells = self._with_level(intervals).withColumn("_shift", F.col("_level") * LEVEL_BITS)
-        cells = cells.selectExpr(*intervals.columns, "_level", f"{covered} AS _cell")
-        located = self._on_levels(points.where("NOT isnan(time_s) AND time_s IS NOT NULL")).selectExpr(
-            "*", f"shiftright({self._cell('time_s')}, _level * {LEVEL_BITS}) AS _cell"
-        )
-        matched = located.join(cells, [*self.on, "_level", "_cell"]).where("time_s >= start_s AND time_s <= end_s")
-        return matched.drop("_level", "_cell")
+        return cells.selectExpr(*intervals.columns, "_level", f"{covered} AS _cell")
+
+    def _located(self, points: DataFrame) -> DataFrame:
+        timed = self._on_levels(points.where("NOT isnan(time_s) AND time_s IS NOT NULL"))
+        return timed.selectExpr("*", f"shiftright({self._cell('time_s')}, _level * {LEVEL_BITS}) AS _cell")
 
     def _cell(self, time: str) -> str:
         return f"floor(greatest(-{LAST_CELL!r}D, least({time} / {self.width!r}D, {LAST_CELL!r}D)))"
@@ -79,6 +89,10 @@ class TimeGrid:
         return marked.withColumn("_level", F.expr("explode(coalesce(_levels, array(0)))")).drop("_levels")
 
 
+def _inside(matched: DataFrame) -> DataFrame:
+    return matched.where("time_s >= start_s AND time_s <= end_s").drop("_level", "_cell")
+
+
 def interval_join(points: DataFrame, intervals: DataFrame, on: Sequence[str]) -> DataFrame:
     """Pair each point with every interval that is equal in ``on`` and contains its ``time_s``."""
     return TimeGrid.fit(intervals, on).join(points, intervals)

@@ -19,6 +19,7 @@ MAX_TASKS = 100_000
 MAX_BROADCAST_BYTES = 8 << 20
 # The most copies of a row that one task makes before the copying is itself spread out.
 MAX_FAN_OUT = 64
+SALTS = 32
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -29,27 +30,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, "table"))
 
 
-def settle(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Compute a narrow table that is usually small: into memory up to ``max_rows``, into a file beyond."""
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialize(rows)
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored or local table, or a selection from one, takes few enough bytes to be broadcast."""
+    source = table._jdf.queryExecution().analyzed().collectLeaves().head()
+    return int(str(source.computeStats().sizeInBytes())) <= MAX_BROADCAST_BYTES
 
 
-def join_settled(rows: DataFrame, settled: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a result of :func:`settle`, by broadcast if it proved small and by shuffle otherwise."""
-    return rows.join(F.broadcast(settled) if settled.isLocal() else settled, list(on), how)
-
-
-def stored_bytes(table: DataFrame) -> int:
-    """The size of the files behind a stored table, or behind a selection from one."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats().sizeInBytes()))
+def join_stored(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a stored table, by broadcast if it is small and by shuffle otherwise."""
+    return rows.join(F.broadcast(table) if is_small(table) else table, list(on), how)
 
 
-def join_stored(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a stored table, by broadcast if its files are small and by shuffle otherwise."""
-    return rows.join(F.broadcast(table) if stored_bytes(table) <= MAX_BROADCAST_BYTES else table, list(on), how)
+def join_salted(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner :func:`join_stored` that shares a hot key of ``rows`` among tasks without adaptive execution."""
+    if is_small(table):
+        return join_stored(rows, table, on)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+    copies = table.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
+    return salted.join(copies, [*on, "_salt"]).drop("_salt")
 
 
 def collect_few(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> list[Row]:
@@ -99,7 +97,7 @@ def tiled_cogroup(
     left_sizes = left.rows.groupBy(*on).agg(F.sum(left.load).alias("_left_load"))
     right_sizes = right.rows.groupBy(*on).agg(F.sum(right.load).alias("_right_load"))
     parts = {f"{side}_parts": F.ceil(f"{side}_load") for side in ("_left", "_right")}
-    loads = settle(left_sizes.join(right_sizes, list(on)).withColumns(parts))
+    loads = materialize(left_sizes.join(right_sizes, list(on)).withColumns(parts))
     extent = loads.selectExpr(
         "sum(_left_parts * _right_parts) AS tiles",
         "ceil(sum(greatest(_left_load * _right_parts, _right_load * _left_parts))) AS full_tiles",
@@ -112,7 +110,7 @@ def tiled_cogroup(
     tile = [*on, "_left", "_right"]
 
     def dealt(side: Side, own: str, other: str):
-        rows = join_settled(side.rows, loads, on).withColumn(own, F.pmod(F.xxhash64(*side.key), F.col(f"{own}_parts")))
+        rows = join_stored(side.rows, loads, on).withColumn(own, F.pmod(F.xxhash64(*side.key), F.col(f"{own}_parts")))
         rows = rows.withColumn(other, F.expr(f"explode(sequence(0, least({other}_parts, {MAX_FAN_OUT}) - 1))"))
         if (extent[other] or 0) > MAX_FAN_OUT:
             further = F.expr(f"explode(sequence({other}, {other}_parts - 1, {MAX_FAN_OUT}))")

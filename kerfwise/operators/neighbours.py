@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerfwise.operators.arrays import to_matrix, to_numpy
-from kerfwise.operators.layout import Side, join_settled, materialize, settle, tiled_cogroup
+from kerfwise.operators.layout import Side, join_stored, materialize, tiled_cogroup
 from kerfwise.operators.ranking import top_per_group
 
 NEIGHBOURS = 5
@@ -71,11 +71,11 @@ def _cut_into_cells(points: DataFrame, cell_points: int) -> list[DataFrame]:
     levels: list[DataFrame] = []
     while len(levels) < MAX_LEVELS:
         placed = _descend(points, levels).drop("diameter")
-        crowded = settle(placed.groupBy(*cell).count().where(F.col("count") > cell_points).drop("count"))
+        crowded = materialize(placed.groupBy(*cell).count().where(F.col("count") > cell_points).drop("count"))
         if crowded.isEmpty():
             break
         axes = (
-            join_settled(placed, crowded, cell)
+            join_stored(placed, crowded, cell)
             .select(*cell, F.posexplode("features").alias("axis", "x"))
             .groupBy(*cell, "axis")
             .agg(F.expr("max(x) - min(x) AS extent"), F.expr("if(min(x) < max(x), stddev_pop(x), -1) AS spread"))
@@ -85,13 +85,13 @@ def _cut_into_cells(points: DataFrame, cell_points: int) -> list[DataFrame]:
         # A cut at the maximum separates nothing, so the mean takes its place.
         quantiles = F.percentile_approx("x", [slab / SLABS for slab in range(1, SLABS)], 100).alias("quantiles")
         cuts = (
-            join_settled(placed, settle(axes), cell)
+            join_stored(placed, materialize(axes), cell)
             .withColumn("x", F.expr("features[axis]"))
             .groupBy(*cell, "axis", "diameter")
             .agg(quantiles, F.max("x").alias("top"), F.avg("x").alias("mean"))
             .withColumn("cuts", F.expr("array_distinct(transform(quantiles, q -> if(q < top, q, mean)))"))
         )
-        levels.append(settle(cuts.selectExpr(*cell, "axis", "cuts", "diameter AS cut_diameter")))
+        levels.append(materialize(cuts.selectExpr(*cell, "axis", "cuts", "diameter AS cut_diameter")))
     return levels
 
 
@@ -104,7 +104,7 @@ def _descend(points: DataFrame, levels: Sequence[DataFrame], radius: str = "0")
     first, last = (f"size(filter(cuts, cut -> cut < features[axis] {sign} {radius}))" for sign in "-+")
     for level in levels:
         points = (
-            join_settled(points, level, ["label", "cell"], "left")
+            join_stored(points, level, ["label", "cell"], "left")
             .withColumn("slab", F.expr(f"explode_outer(if(cuts IS NULL, NULL, sequence({first}, {last})))"))
             .withColumn("cell", F.expr("if(slab IS NULL, cell, xxhash64(cell, slab))"))
             .withColumn("diameter", F.coalesce("cut_diameter", "diameter"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerfwise.functions.numbers import double_array
-from kerfwise.operators.layout import join_settled, local_table, materialize, settle
+from kerfwise.operators.layout import join_stored, local_table, materialize
 
 # A sketch marks this many equal steps. Its error is a quarter step, so a bracket spans at most five steps.
 SKETCH_STEPS = 256
@@ -33,12 +33,12 @@ def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = (
     shifts = [(part, number - first_id) for (part, first_id, _), number in zip(parts, first_numbers)]
 
     def shifted(table: DataFrame, by: DataFrame, on: Sequence[str]) -> DataFrame:
-        return join_settled(table, by, on).select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
+        return join_stored(table, by, on).select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
 
     numbered = shifted(placed, local_table(rows.sparkSession, shifts, "_part int, _shift bigint"), ["_part"])
     if not within:
         return numbered
-    return shifted(numbered, settle(numbered.groupBy(*within).agg((1 - F.min(name)).alias("_shift"))), within)
+    return shifted(numbered, materialize(numbered.groupBy(*within).agg((1 - F.min(name)).alias("_shift"))), within)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, name: str) -> DataFrame:
@@ -98,16 +98,16 @@ def _narrowed(summaries: DataFrame) -> DataFrame:
     most_inside = f"inside * {BRACKET_STEPS} / {SKETCH_STEPS}"
     brackets = summaries.selectExpr(*_TARGET, f"{low} AS low", f"{high} AS high", f"{most_inside} AS most_inside")
     # Neighbouring ranks mostly get the same bounds. The first of them leads the next scan for all.
-    return settle(brackets.selectExpr("*", "rank = min(rank) OVER (PARTITION BY group, low, high) AS leads"))
+    return materialize(brackets.selectExpr("*", "rank = min(rank) OVER (PARTITION BY group, low, high) AS leads"))
 
 
 def _summarize(values: DataFrame, brackets: DataFrame, marks: Callable[[Column], Column]) -> DataFrame:
     """For each bracket, the number of values ``below`` its inside, the number ``inside``, and ``marks`` of those."""
     bounds, between = ["group", "low", "high"], F.expr("if(value > low AND value < high, value, NULL)")
     found = (
-        join_settled(values, brackets, ["group"])
+        join_stored(values, brackets, ["group"])
         .where("leads AND (value < high OR value = low)")
         .groupBy(*bounds)
         .agg(F.expr("count_if(value <= low) AS below"), F.count(between).alias("inside"), marks(between))
     )
-    return join_settled(found, brackets, bounds)
+    return join_stored(found, brackets, bounds)

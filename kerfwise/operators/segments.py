@@ -1,6 +1,6 @@
 """Cutting sensor series into labelled segments and describing each segment's channels."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,7 +11,7 @@ from kerfwise.domain import BANDS, CHANNELS, RUN, SPECTRAL_CHANNELS, STATISTICS
 from kerfwise.functions.numbers import finite, parse_number
 from kerfwise.functions.text import string_array
 from kerfwise.operators.intervals import TimeGrid
-from kerfwise.operators.layout import join_settled, materialize, settle, union_all
+from kerfwise.operators.layout import join_stored, materialize, union_all
 from kerfwise.operators.ranking import number_rows
 from kerfwise.operators.spectrum import band_shares, long_band_shares
 from kerfwise.session import ship_package
@@ -20,6 +20,9 @@ MIN_SAMPLES = 2
 # Up to this many samples of one segment are gathered in a task, some 25 MB. Longer segments are spread out.
 MAX_GATHERED_SAMPLES = 50_000
 
+_SAMPLE_ORDER = ("time_s", "sample_id")
+_SPECTRAL_POSITIONS = [CHANNELS.index(channel) for channel in SPECTRAL_CHANNELS]
+
 # Aggregates over a channel's ``value``. Equal values must give exact results, which running sums do not.
 _CONSTANT = "min(value) = max(value)"
 _MEAN = f"if({_CONSTANT}, min(value), avg(value))"
@@ -105,51 +108,75 @@ class Segmentation:
 
     def channel_statistics(self) -> DataFrame:
         """For each usable segment and ``channel``, the count ``n`` of its numbers and their seven statistics."""
-        return _named(union_all(self._statistics()), CHANNELS)
+        parts = (_cells_with_extents(self._series(self._gathered(CHANNELS), range(len(CHANNELS)))), self._long_cells)
+        return _named(union_all(self._statistics(cells) for cells in parts if cells is not None), CHANNELS)
 
     def channel_bands(self) -> DataFrame:
         """For each usable segment and spectral ``channel``, the count ``n`` of its numbers and their three bands."""
         ship_package(self.samples.sparkSession)
-        series = _named(self._gathered_series(SPECTRAL_CHANNELS), SPECTRAL_CHANNELS)
+        series = self._series(self._gathered(SPECTRAL_CHANNELS), range(len(SPECTRAL_CHANNELS)))
         shares = series.withColumns({"n": F.size("values").cast("bigint"), "bands": band_shares(F.col("values"))})
-        gathered = shares.select(*self.key, "channel", "n", "bands.*")
-        if self._long_cells is None:
-            return gathered
-        channel = [*self.key, "channel"]
-        cells = _named(self._long_cells, CHANNELS).where(F.col("channel").isin(*SPECTRAL_CHANNELS))
-        sizes = cells.groupBy(*channel).agg(F.count("value").alias("n"))
-        bands = long_band_shares(cells.where("value IS NOT NULL"), channel)
-        return gathered.unionByName(sizes.join(bands, channel, "left"))
+        ordinary = _named(shares.select(*self.key, "channel", "n", "bands.*"), SPECTRAL_CHANNELS)
+        return ordinary if self._long_cells is None else ordinary.unionByName(_named(self._long_bands(), CHANNELS))
 
     def feature_vectors(self) -> DataFrame:
-        """The usable segments with ``features``: all of ``SIGNAL_FEATURES`` in order, null where undefined."""
-
-        def in_one_row(channels: DataFrame, order: Column, columns: Sequence[str], name: str) -> DataFrame:
-            ordered = F.sort_array(F.collect_list(F.struct(order, F.array(*columns).alias("values"))))
-            return channels.groupBy(*self.key).agg(F.flatten(ordered["values"]).alias(name))
-
-        parts = (in_one_row(part, F.col("channel"), STATISTICS, "features") for part in self._statistics())
-        position = F.array_position(string_array(SPECTRAL_CHANNELS), F.col("channel"))
-        both = union_all(parts).join(in_one_row(self.channel_bands(), position, BANDS, "bands"), list(self.key))
-        vectors = both.select(*self.key, F.concat("features", "bands").alias("features"))
-        return vectors.join(self.usable(), list(self.key))
-
-    def _statistics(self) -> Iterator[DataFrame]:
-        """The statistics of the ordinary segments and, if there are any, those of the very long ones."""
-        series = self._gathered_series(CHANNELS)
-        extents = series.withColumns({"low": F.array_min("values"), "high": F.array_max("values")})
-        unit = F.expr("if(high > low, (value - low) / (high - low), NULL)")
-        for cells in (_cells(extents), self._long_cells):
-            if cells is not None:
-                yield cells.withColumn("unit", unit).groupBy(*self.key, "channel").agg(*_aggregates(_LEVELS | _SHAPES))
+        """The usable segments with ``features``: all of ``SIGNAL_FEATURES`` in order, null where undefined.
+
+        The channels of the ordinary segments are scanned and shuffled once; statistics and bands both read that shuffle.
+        """
+
+        def in_one_row(channels: DataFrame, values: Column, name: str) -> DataFrame:
+            ordered = F.sort_array(F.collect_list(F.struct("channel", values.alias("values"))))
+            return channels.groupBy(*self.key).agg(ordered["values"].alias(name))
+
+        def vectors(cells: DataFrame, spectra: DataFrame, bands: Column) -> DataFrame:
+            statistics = in_one_row(self._statistics(cells), F.array(*STATISTICS), "statistics")
+            rows = statistics.join(spectra, list(self.key)).join(self.usable(), list(self.key))
+            described = (name for name in self.segments.columns if name not in self.key)
+            return rows.select(*self.key, F.flatten(F.concat("statistics", bands)).alias("features"), *described)
+
+        ship_package(self.samples.sparkSession)
+        gathered = self._gathered(CHANNELS)
+        series = in_one_row(self._series(gathered, _SPECTRAL_POSITIONS), F.col("values"), "series")
+        # Python comes last, because Spark forgets how rows are partitioned once they have been through it.
+        shares = F.array(*(band_shares(F.col("series")[i]) for i in range(len(SPECTRAL_CHANNELS))))
+        bands = F.transform(shares, lambda share: F.array(*(share[band] for band in BANDS)))
+        ordinary = vectors(_cells_with_extents(self._series(gathered, range(len(CHANNELS)))), series, bands)
+        if self._long_cells is None:
+            return ordinary
+        long_bands = in_one_row(self._long_bands(), F.array(*BANDS), "bands")
+        return ordinary.union(vectors(self._long_cells, long_bands, F.col("bands")))
+
+    def _statistics(self, cells: DataFrame) -> DataFrame:
+        scaled = cells.withColumn("unit", F.expr("if(high > low, (value - low) / (high - low), NULL)"))
+        return scaled.groupBy(*self.key, "channel").agg(*_aggregates(_LEVELS | _SHAPES))
+
+    def _long_bands(self) -> DataFrame:
+        channel, cells = [*self.key, "channel"], self._long_cells.where(F.col("channel").isin(*_SPECTRAL_POSITIONS))
+        sizes = cells.groupBy(*channel).agg(F.count("value").alias("n"))
+        return sizes.join(long_band_shares(cells.where("value IS NOT NULL"), channel), channel, "left")
 
     def _bounds(self, condition: Column) -> DataFrame:
         return self.usable().where(condition).select(*self.key, *self.grid.on, "start_s", "end_s")
 
-    def _gathered_series(self, channels: Sequence[str]) -> DataFrame:
-        """One shuffle brings each ordinary segment's samples together; all grouping after it stays in place."""
+    def _gathered(self, channels: Sequence[str]) -> DataFrame:
+        """One shuffle brings each ordinary segment's samples together; all grouping after it stays in place.
+
+        Collecting would shrink nothing on the map side, so the rows travel as they are, their ``readings`` in an array.
+        """
         matched = self.grid.join(self.samples, self._bounds(F.col("n_points") <= self.max_gathered))
-        return _series(matched, self.key, ["time_s", "sample_id"], channels)
+        return matched.select(*self.key, *_SAMPLE_ORDER, F.array(*channels).alias("readings")).repartition(*self.key)
+
+    def _series(
+        self, gathered: DataFrame, channels: Sequence[int], order: Sequence[str] = _SAMPLE_ORDER, by: Sequence[str] = ()
+    ) -> DataFrame:
+        """For each segment and chosen position of the ``readings``, a ``channel`` from 0 with its ``values`` in order."""
+        group, chosen = [*self.key, *by], (F.expr(f"readings[{at}] AS c{at}") for at in channels)
+        ordered = gathered.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct(*order, *chosen))).alias("samples"))
+        columns = ", ".join(f"samples.c{at}" for at in channels)
+        numbers = F.array_compact(F.transform("cells", _number_reader(self.samples, SPECTRAL_CHANNELS)))
+        by_channel = ordered.selectExpr(*group, f"posexplode(array({columns})) AS (channel, cells)")
+        return by_channel.select(*group, "channel", numbers.alias("values"))
 
     @cached_property
     def _long_cells(self) -> DataFrame | None:
@@ -157,12 +184,13 @@ class Segmentation:
         bounds = self._bounds(F.col("n_points") > self.max_gathered)
         if bounds.isEmpty():
             return None
-        order, channel = [*self.key, "time_s", "sample_id"], [*self.key, "channel"]
-        matched = self.grid.join(self.samples, settle(bounds))
+        order, channel = [*self.key, *_SAMPLE_ORDER], [*self.key, "channel"]
+        matched = self.grid.join(self.samples, materialize(bounds))
         # Stored row ids tell copies of a sample apart, so that even those can go to different tasks.
         samples = materialize(matched.select(*order, *CHANNELS, F.monotonically_increasing_id().alias("id")))
         pieces = number_rows(samples, [*order, "id"]).withColumn("piece", F.expr(f"row_no div {self.max_gathered}"))
-        series = materialize(_series(pieces, [*self.key, "piece"], ["row_no"], CHANNELS))
+        gathered = pieces.withColumn("readings", F.array(*CHANNELS)).repartition(*self.key, "piece")
+        series = materialize(self._series(gathered, range(len(CHANNELS)), ["row_no"], ["piece"]))
         whole = Window.partitionBy(*channel)
         extents = series.select(
             *channel,
@@ -172,19 +200,12 @@ class Segmentation:
             F.min(F.array_min("values")).over(whole).alias("low"),
             F.max(F.array_max("values")).over(whole).alias("high"),
         )
-        cells = _cells(join_settled(series, settle(extents), [*channel, "piece"]))
+        cells = _cells(join_stored(series, materialize(extents), [*channel, "piece"]))
         return cells.withColumn("position", F.col("earlier") + F.col("position"))
 
 
-def _series(samples: DataFrame, group: Sequence[str], order: Sequence[str], channels: Sequence[str]) -> DataFrame:
-    """One row for each group and ``channel``, whose ``values`` are the channel's numbers in order."""
-    # Collecting shrinks nothing on the map side, so the rows are shuffled as they are.
-    grouped = samples.repartition(*group).groupBy(*group)
-    ordered = grouped.agg(F.sort_array(F.collect_list(F.struct(*order, *channels))).alias("samples"))
-    columns = ", ".join(f"samples.{channel}" for channel in channels)
-    numbers = F.array_compact(F.transform("cells", _number_reader(samples, channels)))
-    by_channel = ordered.selectExpr(*group, f"posexplode(array({columns})) AS (channel, cells)")
-    return by_channel.select(*group, "channel", numbers.alias("values"))
+def _cells_with_extents(series: DataFrame) -> DataFrame:
+    return _cells(series.withColumns({"low": F.array_min("values"), "high": F.array_max("values")}))
 
 
 def _cells(series: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerfwise.domain import SEED
 from kerfwise.functions.categories import look_up
 from kerfwise.functions.numbers import uniform_draw
-from kerfwise.operators.layout import collect_few, join_settled, local_table, settle
+from kerfwise.operators.layout import collect_few, join_stored, local_table, materialize
 from kerfwise.operators.ranking import top_per_group, top_rows, values_at_ranks
 
 SPLITS = ("train", "val", "test")
@@ -32,12 +32,12 @@ def _dealer(
     draw = uniform_draw(seed, name, *key)
     at_cuts = values_at_ranks(rows.select(group.alias("group"), draw.alias("value")), F.array(*map(F.expr, cuts)))
     by_cut = (F.expr(f"min(value) FILTER (WHERE rank = {cut}) AS _cut{i}") for i, cut in enumerate(cuts))
-    bounds = settle(at_cuts.groupBy(F.col("group").alias("_group")).agg(*by_cut))
+    bounds = materialize(at_cuts.groupBy(F.col("group").alias("_group")).agg(*by_cut))
     part = F.lit(list(parts))[F.expr(" + ".join(f"if(_draw >= _cut{i}, 1, 0)" for i in range(len(cuts))))]
 
     def deal(table: DataFrame) -> DataFrame:
         drawn = table.withColumns({"_group": group, "_draw": draw})
-        return join_settled(drawn, bounds, ["_group"], "left").select(*table.columns, part.alias(name))
+        return join_stored(drawn, bounds, ["_group"], "left").select(*table.columns, part.alias(name))
 
     return deal
 
@@ -70,10 +70,24 @@ def assign_folds(
     return rows.transform(_dealer(rows, key, stratum, seed, name, cuts, range(folds)))
 
 
-def machine_split(rows: DataFrame, machines: DataFrame, site_splits: Mapping[str, str] = SITE_SPLITS) -> DataFrame:
-    """Add ``split`` by the site of the row's machine, so that no machine is on two sides. Others get null."""
-    splits = machines.select("machine", look_up(F.col("site"), site_splits).alias("split"))
-    return rows.join(splits, "machine", "left")
+def machine_split(
+    rows: DataFrame,
+    machines: DataFrame,
+    site_splits: Mapping[str, str] | None = None,
+    machine_splits: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Add ``split`` by the row's machine, so that no machine is on two sides.
+
+    A machine named in ``machine_splits`` goes where that says. The others go by their site in the register
+    ``machines``; but if only machines are named, all other registered ones train. What is left gets null.
+    """
+    if unknown := {*(site_splits or {}).values(), *(machine_splits or {}).values()} - {*SPLITS}:
+        raise ValueError(f"a split must be one of {SPLITS}, got {sorted(unknown)}")
+    by_site = look_up(F.col("site"), site_splits or SITE_SPLITS) if site_splits or not machine_splits else F.lit("train")
+    divided = rows.join(machines.select("machine", by_site.alias("split")), "machine", "left")
+    if not machine_splits:
+        return divided
+    return divided.withColumn("split", F.coalesce(look_up(F.col("machine"), machine_splits), "split"))
 
 
 def training_pool(rows: DataFrame) -> DataFrame:
@@ -101,7 +115,7 @@ def with_class_weights(rows: DataFrame) -> DataFrame:
     sizes = class_sizes(rows)
     classes = [(label, sizes[label], weight) for label, weight in balancing_weights(sizes).items()]
     weights = local_table(rows.sparkSession, classes, "label int, class_rows bigint, weight double")
-    return join_settled(rows, weights, ["label"])
+    return join_stored(rows, weights, ["label"])
 
 
 def split_sizes(rows: DataFrame, label: str = "label") -> Counter[tuple[str | None, int]]:

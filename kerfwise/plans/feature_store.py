@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from kerfwise.domain import RUN
 from kerfwise.operators.intervals import interval_join
-from kerfwise.operators.layout import materialize
+from kerfwise.operators.layout import join_stored, materialize
 from kerfwise.operators.segments import Segmentation
+from kerfwise.session import scratch_space
 from kerfwise.sources.batches import BatchTable
 
 
@@ -15,24 +16,31 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._samples = BatchTable(spark, f"{folder}/samples")
-        self._features = BatchTable(spark, f"{folder}/features")
+        self._features = BatchTable(spark, f"{folder}/features", key=["segment_id"])
 
-    def merge(self, revision: int, delivery: DataFrame, labels: DataFrame) -> None:
+    def merge(self, revision: int, delivery: DataFrame, labels: DataFrame) -> DataFrame:
         """Take in delivery number ``revision``, and recompute only the segments in which it has a sample.
 
-        Repeating a merge finishes it if it was interrupted, and otherwise changes nothing.
+        Returns those that are usable, with ``n_points`` and ``features``. Numbers must rise. Repeating a merge
+        finishes it if it was interrupted, and otherwise changes nothing.
         """
         if self._features.has(revision):
-            return
-        stored = self._samples.batches()
-        if stored and revision < stored[-1] and revision not in stored:
-            raise ValueError(f"delivery {revision} comes after delivery {stored[-1]}; numbers must rise")
+            return self._features.read(revision)
         segments = labels.select("segment_id", *RUN, "start_s", "end_s")
         times = self._samples.write(revision, delivery).select(*RUN, "time_s")
-        touched = materialize(interval_join(times, segments, RUN).select(*segments.columns).distinct())
-        cuts = Segmentation.of(self._samples.read().where(F.col("batch") <= revision), touched)
-        self._features.write(revision, cuts.feature_vectors().select("segment_id", "features"))
+        with scratch_space(labels.sparkSession):
+            touched = materialize(interval_join(times, segments, RUN).select(*segments.columns).distinct())
+            cuts = Segmentation.of(self._samples_near(touched).where(F.col("batch") <= revision), touched)
+            return self._features.write(revision, cuts.feature_vectors().select("segment_id", "n_points", "features"))
 
     def read(self) -> DataFrame:
         """Each usable segment's ``features``, and the ``revision`` that last changed them."""
-        return self._features.latest(["segment_id"]).selectExpr("segment_id", "features", "int(batch) AS revision")
+        return self._features.latest().selectExpr("segment_id", "features", "int(batch) AS revision")
+
+    def _samples_near(self, segments: DataFrame) -> DataFrame:
+        """The stored samples of these segments' runs. Ranges of runs and times let the scan skip other files."""
+        samples, bounds = self._samples.read(), {**{name: (name, name) for name in RUN}, "time_s": ("start_s", "end_s")}
+        ranges = segments.agg(*(F.struct(F.min(low), F.max(high)) for low, high in bounds.values())).first()
+        for name, (low, high) in zip(bounds, ranges):
+            samples = samples.where(F.col(name).between(low, high))
+        return join_stored(samples, segments.select(*RUN), RUN, "left_semi")

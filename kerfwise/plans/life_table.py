@@ -18,7 +18,8 @@ from kerfwise.operators import cleaning, splits
 from kerfwise.operators.layout import materialize
 from kerfwise.operators.scaling import Scaler
 from kerfwise.plans.training import Problem
-from kerfwise.session import concurrently
+from kerfwise.session import concurrently, scratch_space
+from kerfwise.sources.csv_files import write_csv
 from kerfwise.sources.files import write_json, write_table
 from kerfwise.sources.manifest import ManifestEntry, upsert_entry
 from kerfwise.sources.process_csv import read_process_csv
@@ -119,10 +120,24 @@ class LifeDataset:
         product_type = from_one_hot(TYPE_FLAGS, DEFAULT_TYPE).alias("product_type")
         return self.matrix.select("udi", product_type, *measures, "rul", "split")
 
+    def test_requests(self) -> DataFrame:
+        """The test rows as requests that the service accepts unchanged, with their true remaining life."""
+        rows = splits.held_out(self.restored()).dropna(subset=list(REQUEST_MEASURES))
+        heading = "udi AS request_id", "localtimestamp() AS received_at"
+        return rows.selectExpr(*heading, "udi", "product_type", *REQUEST_MEASURES, "rul")
+
     def examples(self, count: int = 5, seed: int = SEED) -> DataFrame:
-        """A few test rows as requests, with their true remaining life."""
-        requests = splits.held_out(self.restored()).select("udi", "product_type", *REQUEST_MEASURES, "rul")
-        return splits.draw_examples(requests, ["udi"], count, seed=seed)
+        """A few test rows in their original units, with their true remaining life."""
+        rows = splits.held_out(self.restored()).select("udi", "product_type", *REQUEST_MEASURES, "rul")
+        return splits.draw_examples(rows, ["udi"], count, seed=seed)
+
+    def example_requests(self, count: int = 5, seed: int = SEED) -> DataFrame:
+        """A few of the :meth:`test_requests`."""
+        return splits.draw_examples(self.test_requests(), ["udi"], count, seed=seed)
+
+    def export(self, folder: str) -> None:
+        """Write the training table as headed CSV files into ``folder/matrix``, in place of an earlier export."""
+        write_csv(self.matrix, f"{folder}/matrix", "overwrite")
 
 
 def prepare_life_table(
@@ -135,24 +150,25 @@ def prepare_life_table(
 ) -> LifeDataset:
     """Prepare a dataset from a table of readings or the CSV files at a path, and record it in the manifest."""
     is_path = isinstance(source, str)
-    # The statistics take several scans of a few columns each, so CSV is parsed once, into a table.
-    cleaned = clean_readings(materialize(read_process_csv(spark, source)) if is_path else source, wear_limit)
-    scaler, divided, target = concurrently(
-        spark,
-        lambda: fit_process_scaler(cleaned),
-        lambda: splits.stratified_split(cleaned, ["udi"], "machine_failure", seed),
-        lambda: cleaning.describe(cleaned, "rul").first().asDict(),
-    )
-    table = divided.withColumns(one_hot(F.col("product_type"), TYPE_FLAGS)).select(
-        "udi",
-        *TYPE_FLAGS,
-        *(scaler.scale(feature, F.col(feature)).alias(column) for feature, column in SCALED_COLUMNS.items()),
-        F.col("wear_min").alias("wear_raw"),
-        "rul",
-        "machine_failure",
-        "split",
-    )
-    sizes = splits.split_sizes(write_table(table, f"{folder}/matrix"), "machine_failure")
+    with scratch_space(spark):
+        # The statistics take several scans of a few columns each, so CSV is parsed once, into a table.
+        cleaned = clean_readings(materialize(read_process_csv(spark, source)) if is_path else source, wear_limit)
+        scaler, divided, target = concurrently(
+            spark,
+            lambda: fit_process_scaler(cleaned),
+            lambda: splits.stratified_split(cleaned, ["udi"], "machine_failure", seed),
+            lambda: cleaning.describe(cleaned, "rul").first().asDict(),
+        )
+        table = divided.withColumns(one_hot(F.col("product_type"), TYPE_FLAGS)).select(
+            "udi",
+            *TYPE_FLAGS,
+            *(scaler.scale(feature, F.col(feature)).alias(column) for feature, column in SCALED_COLUMNS.items()),
+            F.col("wear_min").alias("wear_raw"),
+            "rul",
+            "machine_failure",
+            "split",
+        )
+        sizes = splits.split_sizes(write_table(table, f"{folder}/matrix"), "machine_failure")
     scaler.save(spark, f"{folder}/scaler.json")
     by_split = {split: sum(n for (side, _), n in sizes.items() if side == split) for split in splits.SPLITS}
     write_json(spark, f"{folder}/report.json", {"target": target, "splits": by_split})

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerfwise.functions.text import iso_second
 from kerfwise.operators.ranking import number_rows, top_rows
+from kerfwise.session import scratch_space
 from kerfwise.sources.batches import BatchTable
 
 COLUMNS = ("log_id", "ts", "kind", "input_summary", "result_text", "confidence")
@@ -31,15 +32,16 @@ class PredictionLog:
         ``answers`` have a ``kind``, ``request_id``, ``received_at`` and the three display columns. Because known
         requests are left out and a batch appears whole or not at all, a retry never adds anything twice.
         """
-        request, batches, last_id = ["request_id", "kind"], self._table.batches(), None
-        if batches:
-            last_id = self._table.read().where(F.col("batch") == batches[-1]).agg(F.max("log_id")).first()[0]
+        request, last_batch = ["request_id", "kind"], self._table.last_batch()
+        is_new = last_batch is None
+        last_id = 0 if is_new else self._table.read(last_batch).selectExpr("nvl(max(log_id), 0)").first()[0]
         records = answers.select(*request, "received_at", "input_summary", "result_text", "confidence")
-        new = self._table.unseen(records, request)
-        numbered = number_rows(new, ["received_at", "request_id", "kind"])
-        if not (batches and numbered.isEmpty()):
-            stamps = {"log_id": F.col("row_no") + (last_id or 0), "ts": iso_second(F.col("received_at"))}
-            self._table.write(len(batches), numbered.withColumns(stamps).select(*COLUMNS, "request_id"))
+        with scratch_space(answers.sparkSession):
+            numbered = number_rows(self._table.unseen(records, request), ["received_at", "request_id", "kind"])
+            if is_new or not numbered.isEmpty():
+                stamps = {"log_id": F.col("row_no") + last_id, "ts": iso_second(F.col("received_at"))}
+                stamped = numbered.withColumns(stamps).select(*COLUMNS, "request_id")
+                self._table.write(0 if is_new else last_batch + 1, stamped)
 
 
 def latest_records(log: DataFrame, limit: int = 50) -> DataFrame:

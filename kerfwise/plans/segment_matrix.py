@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -11,21 +11,22 @@ from pyspark.sql import functions as F
 
 from kerfwise.domain import DIRECTION_FLAGS, LABEL_NAMES, PARAMETER_KEYS, PARAMETERS, RUN, SEED, SIGNAL_FEATURES
 from kerfwise.functions.categories import from_one_hot, look_up, one_hot
-from kerfwise.functions.numbers import keep_where
+from kerfwise.functions.numbers import double_array, keep_where
 from kerfwise.functions.text import string_array
 from kerfwise.learning.boosting import BoostingSettings
 from kerfwise.learning.forest import UNLIMITED_DEPTH, ForestSettings
 from kerfwise.learning.genetic import Between
 from kerfwise.operators import splits
 from kerfwise.operators.cleaning import coerce_numbers
-from kerfwise.operators.layout import join_settled, materialize, settle
+from kerfwise.operators.layout import join_stored, materialize
 from kerfwise.operators.oversampling import oversample
 from kerfwise.operators.scaling import Scaler, feature_variation
 from kerfwise.operators.segments import Segmentation
 from kerfwise.plans.training import Problem
-from kerfwise.session import concurrently
+from kerfwise.session import concurrently, scratch_space
 from kerfwise.sources import archives
-from kerfwise.sources.files import write_table
+from kerfwise.sources.csv_files import write_csv
+from kerfwise.sources.files import exists, write_table
 from kerfwise.sources.manifest import ManifestEntry, upsert_entry
 
 logger = logging.getLogger(__name__)
@@ -63,7 +64,7 @@ def cut_runs(samples: DataFrame, labels: DataFrame) -> Segmentation:
 
 def cut_archives(members: DataFrame, labelled_only: bool = True) -> Segmentation:
     """Cut the paired files among ``members`` into segments, keyed by their label file and line."""
-    pairs = settle(archives.pair_files(members).selectExpr("label_file_id AS file_id", "signal_file_id", *RUN))
+    pairs = materialize(archives.pair_files(members).selectExpr("label_file_id AS file_id", "signal_file_id", *RUN))
 
     def samples() -> DataFrame:
         paired = pairs.selectExpr("signal_file_id AS file_id", *RUN).dropDuplicates(["file_id"])
@@ -73,7 +74,7 @@ def cut_archives(members: DataFrame, labelled_only: bool = True) -> Segmentation
     def segments() -> DataFrame:
         records = archives.read_label_files(members, pairs).drop("tool", "workpiece")
         records = records.withColumns(one_hot(F.col("direction"), DIRECTION_FLAGS))
-        stored = materialize(join_settled(records, pairs, ["file_id", *RUN]))
+        stored = materialize(join_stored(records, pairs, ["file_id", *RUN]))
         return stored.where("label IS NOT NULL") if labelled_only else stored
 
     parsed = concurrently(members.sparkSession, samples, segments)
@@ -111,8 +112,7 @@ class SegmentFeatures:
 
     def training_points(self) -> DataFrame:
         """The training segments as ``id``, ``label`` and their kept, zero-filled, unscaled ``features``."""
-        segment = F.col(self.key[0]) if len(self.key) == 1 else F.xxhash64(*self.key)
-        values = kept_values(F.col("features"), self.kept)
+        segment, values = _segment_number(self.key), kept_values(F.col("features"), self.kept)
         return self.rows.where("split = 'train'").select(segment.alias("id"), "label", values.alias("features"))
 
     def fit_scaler(self) -> Scaler:
@@ -170,26 +170,56 @@ class SegmentDataset:
             F.map_from_arrays(string_array(scaler.features), scaler.restore_vector(scaled)).alias("signals"),
         )
 
+    def test_requests(self) -> DataFrame:
+        """The test segments as requests that the service accepts unchanged, with their key and true label.
+
+        The service wants all signal features, so the pruned ones, which no model reads, are sent as 0. Segments that
+        lack a parameter are left out, because nothing is ever filled in for a request.
+        """
+        pruned = sorted({*SIGNAL_FEATURES} - {*self.scaler().features})
+        zeros = F.map_from_arrays(string_array(pruned), double_array([0.0] * len(pruned)))
+        has_null = F.exists(F.concat(F.map_values("params"), F.map_values("signals")), lambda value: value.isNull())
+        heading = {"request_id": _segment_number(self.key), "received_at": F.localtimestamp()}
+        complete = self.as_requests(splits.held_out(self.matrix)).where(~has_null)
+        return complete.withColumns({**heading, "signals": F.map_concat("signals", zeros)})
+
     def examples(self, per_label: int = 2, seed: int = SEED) -> DataFrame:
-        """A few test segments of each condition as requests, with their true label."""
-        matrix, key = self.matrix, self.key
-        candidates = splits.held_out(matrix).where(F.col("label").isin(*LABEL_NAMES)).select(*key, "label")
-        drawn = settle(splits.draw_examples(candidates, key, per_label, "label", seed).drop("label"))
+        """A few test segments of each condition with just the values that they have, and their true label."""
+        return self._drawn(self.as_requests(splits.held_out(self.matrix)), per_label, seed)
+
+    def example_requests(self, per_label: int = 2, seed: int = SEED) -> DataFrame:
+        """A few of the :meth:`test_requests` for each condition."""
+        return self._drawn(self.test_requests(), per_label, seed)
+
+    def export(self, folder: str) -> None:
+        """Write the ``matrix`` and any ``balanced`` set as headed CSV files, in place of an earlier export."""
+        write_csv(self.matrix, f"{folder}/matrix", "overwrite")
+        if exists(self.spark, f"{self.folder}/balanced"):
+            balanced = self.table("balanced")
+            named = (f"features[{i}] AS {name}" for i, name in enumerate(balanced.schema["features"].metadata["names"]))
+            rows = balanced.selectExpr(*named, "label", "split", "row_no", "synthetic")
+            write_csv(rows, f"{folder}/balanced", "overwrite")
+
+    def _drawn(self, rows: DataFrame, per_label: int, seed: int) -> DataFrame:
+        candidates = rows.where(F.col("label").isin(*LABEL_NAMES)).select(*self.key, "label")
+        drawn = materialize(splits.draw_examples(candidates, self.key, per_label, "label", seed).drop("label"))
         named = {"label_name": look_up(F.col("label"), LABEL_NAMES), "run_name": F.concat_ws("/", *RUN)}
-        return self.as_requests(drawn.join(matrix, key)).withColumns(named)
+        return join_stored(rows, drawn, self.key).withColumns(named)
 
 
 def prepare_runs(samples: DataFrame, labels: DataFrame, folder: str, **options) -> SegmentDataset:
     """Prepare a dataset from loaded runs. ``options`` are those of :func:`prepare_segments`."""
-    cuts = cut_runs(samples, labels)
-    return prepare_segments(cuts, cuts.gaps(), ["signal_samples", "cut_labels"], folder, **options)
+    with scratch_space(samples.sparkSession):
+        cuts = cut_runs(samples, labels)
+        return prepare_segments(cuts, cuts.gaps(), ["signal_samples", "cut_labels"], folder, **options)
 
 
 def prepare_archives(spark: SparkSession, source: str | DataFrame, folder: str, **options) -> SegmentDataset:
     """Prepare a dataset from the zip archives or the unpacked tree at a path, or from a table of members."""
     is_path = isinstance(source, str)
-    cuts = cut_archives(archives.list_members(spark, source) if is_path else source)
-    return prepare_segments(cuts, cuts.unusable(), [source if is_path else "archive_files"], folder, **options)
+    with scratch_space(spark):
+        cuts = cut_archives(archives.list_members(spark, source) if is_path else source)
+        return prepare_segments(cuts, cuts.unusable(), [source if is_path else "archive_files"], folder, **options)
 
 
 def prepare_segments(
@@ -199,14 +229,17 @@ def prepare_segments(
     folder: str,
     split_mode: str = "random",
     machines: DataFrame | None = None,
+    site_splits: Mapping[str, str] | None = None,
+    machine_splits: Mapping[str, str] | None = None,
     seed: int = SEED,
     balance: bool = False,
     manifest: str | None = None,
 ) -> SegmentDataset:
     """Extract, prune, split and standardise the features, store the dataset and record it in the manifest.
 
-    The ``split_mode`` is ``random``, stratified by label, or ``by_machine`` by the sites in ``machines``. With
-    ``balance``, an oversampled copy of the training set is written beside the matrix.
+    The ``split_mode`` is ``random``, stratified by label, or ``by_machine``. That goes by the register ``machines``,
+    and by ``site_splits`` and ``machine_splits`` if the caller chooses what to hold out. With ``balance``, an
+    oversampled copy of the training set is written beside the matrix.
     """
     if split_mode not in SPLIT_MODES:
         raise ValueError(f"the split mode must be one of {SPLIT_MODES}, got {split_mode!r}")
@@ -216,7 +249,7 @@ def prepare_segments(
 
     def draw_split() -> Callable[[DataFrame], DataFrame]:
         if split_mode == "by_machine":
-            return partial(splits.machine_split, machines=machines)
+            return lambda rows: splits.machine_split(rows, machines, site_splits, machine_splits)
         return splits.stratified_splitter(cuts.usable(), cuts.key, "label", seed)
 
     def report_gaps() -> int:
@@ -233,11 +266,12 @@ def prepare_segments(
     features = extracted.split(splitter)
     sizes, _ = concurrently(spark, lambda: splits.split_sizes(features.rows), store_matrix)
     outputs = ["matrix", "scaler.json", "features", "gaps"]
+    chosen = {**(site_splits or {}), **(machine_splits or {})} or splits.SITE_SPLITS
     steps = [
         "cut the signals into labelled segments",
         "extract time and frequency features",
         "drop constant features and fill the others with 0",
-        f"split 70/15/15 within each label, seed {seed}" if split_mode == "random" else "split by machine site",
+        f"split 70/15/15 within each label, seed {seed}" if split_mode == "random" else f"split by machine: {chosen}",
         "standardise by the training segments",
     ]
     if balance:
@@ -260,6 +294,10 @@ def write_balanced_set(features: SegmentFeatures, path: str, seed: int = SEED) -
     return stored
 
 
+def _segment_number(key: Sequence[str]) -> Column:
+    return F.col(key[0]) if len(key) == 1 else F.xxhash64(*key)
+
+
 def _label_items(sizes: Counter[tuple[str | None, int]]) -> dict[str, int]:
     items = {}
     for label in sorted({label for _, label in sizes}):

@@ -3,6 +3,7 @@
 A request that lacks an input is rejected; nothing is ever filled in for a client.
 """
 
+import secrets
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
@@ -26,11 +27,12 @@ from kerfwise.functions.categories import look_up, one_hot
 from kerfwise.functions.life import at_least_zero, derived_measures, life_alert
 from kerfwise.functions.text import is_blank, string_array, strip
 from kerfwise.learning.model import Model
-from kerfwise.operators.layout import local_table, settle
+from kerfwise.operators.layout import local_table, materialize
 from kerfwise.operators.retrieval import GramIndex
 from kerfwise.operators.scaling import Scaler
 from kerfwise.operators.segments import Segmentation
 from kerfwise.plans.life_table import INPUT_COLUMNS, input_columns
+from kerfwise.plans.prediction_log import PredictionLog
 from kerfwise.plans.segment_matrix import segment_inputs
 from kerfwise.sources.knowledge import TEXTS
 from kerfwise.sources.tables import SCHEMAS
@@ -132,7 +134,7 @@ class StatusService(Service):
 
     def answer(self, accepted: DataFrame) -> DataFrame:
         """The ``label``, its ``label_name`` and ``confidence``, and the ``probabilities`` by name."""
-        scored = self.model.predict(self.encode(accepted, self.model.scaler).drop("signals"), ["request_id"])
+        scored = self.model.predict(self.encode(accepted, self.model.scaler).drop("signals"))
 
         def name(label: Column) -> Column:
             return F.coalesce(look_up(label, LABEL_NAMES), label.cast("string"))
@@ -149,7 +151,7 @@ class StatusService(Service):
     def classify_segments(self, cuts: Segmentation) -> DataFrame:
         """Classify usable segments straight from their samples, encoded just as in training."""
         segments = cuts.feature_vectors().withColumn("inputs", segment_inputs(self.model.scaler))
-        return self.model.predict(segments.drop("features"), cuts.key)
+        return self.model.predict(segments.drop("features"))
 
 
 @dataclass(frozen=True)
@@ -179,7 +181,7 @@ class LifeService(Service):
     def answer(self, accepted: DataFrame) -> DataFrame:
         """The ``rul`` in minutes, the ``warning`` and the ``life_fraction`` that is left."""
         encoded = self.encode(accepted, self.model.scaler).withColumn("inputs", F.array(*INPUT_COLUMNS.values()))
-        scored = self.model.predict(encoded.select(*accepted.columns, "inputs"), ["request_id"])
+        scored = self.model.predict(encoded.select(*accepted.columns, "inputs"))
         product_type = F.coalesce("product_type", F.lit(DEFAULT_TYPE))
         record = self._record(
             summary=F.format_string(LIFE_SUMMARY, product_type, "air_temp_k", "speed_rpm"),
@@ -233,18 +235,25 @@ class DiagnosisService(Service):
         )
         return accepted.join(wanted, "request_id", "left").select(*record, F.expr("coalesce(hits, array()) AS hits"))
 
-    def ask(self, text: str, top_k: int = DEFAULT_HITS) -> DataFrame:
-        """The hits for one query, one row each."""
-        request = local_table(self.entries.sparkSession, [(0, None, text, top_k)], SCHEMAS[self.table])
+    def ask(self, text: str, top_k: int = DEFAULT_HITS, log: PredictionLog | None = None) -> DataFrame:
+        """The hits for one query, one row each. The ``log`` gets a record of it, also without hits.
+
+        Such a query comes without an id, so it draws one from a negative range that clients leave alone.
+        """
+        row = (-(1 << 62) - secrets.randbits(62), None, text, top_k)
+        request = local_table(self.entries.sparkSession, [row], SCHEMAS[self.table])
         if reason := self.check(request).first().reject_reason:
             raise ValueError(f"the query is rejected: {reason}")
-        return self.answer(request).selectExpr("inline(hits)")
+        answer = materialize(self.answer(request.withColumn("received_at", F.localtimestamp())))
+        if log:
+            log.append(answer)
+        return answer.selectExpr("inline(hits)")
 
     def advise(self, classified: DataFrame, top_k: int = DEFAULT_HITS) -> DataFrame:
         """Add the ``hits`` for each row's ``label`` unless it is normal. Each condition is looked up once, by name."""
         faults = [(label, None, name, top_k) for label, name in LABEL_NAMES.items() if label != NORMAL_LABEL]
         advice = self.answer(local_table(self.entries.sparkSession, faults, SCHEMAS[self.table]))
-        by_label = settle(advice.selectExpr("int(request_id) AS label", "hits"))
+        by_label = materialize(advice.selectExpr("int(request_id) AS label", "hits"))
         return classified.join(by_label, "label", "left").withColumn("hits", F.expr("coalesce(hits, array())"))
 
 

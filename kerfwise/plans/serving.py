@@ -10,18 +10,23 @@ from pyspark.sql import functions as F
 from kerfwise.operators.layout import union_all
 from kerfwise.plans.prediction_log import PredictionLog
 from kerfwise.plans.services import Service, distinct_requests
-from kerfwise.session import concurrently
+from kerfwise.session import concurrently, scratch_space
 from kerfwise.sources.batches import BatchTable
 
 
+def request_ledger(spark: SparkSession, path: str) -> BatchTable:
+    """A table of checked requests, in which accepted and rejected ones have partitions of their own."""
+    return BatchTable(spark, path, partition_by=["verdict"])
+
+
 def sort_requests(service: Service | type[Service], requests: DataFrame, ledger: BatchTable, batch: int) -> DataFrame:
     """Check the requests that ``ledger`` does not hold yet, each once, and store them there as ``batch``.
 
-    Accepted and rejected requests go into partitions of their own, by ``verdict``. Returns the stored batch.
+    Returns the stored batch, with each request's ``verdict``.
     """
     checked = service.check(ledger.unseen(distinct_requests(requests), ["request_id"]))
     verdict = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
-    return ledger.write(batch, checked.withColumn("verdict", verdict), partition_by=["verdict"])
+    return ledger.write(batch, checked.withColumn("verdict", verdict))
 
 
 @dataclass(frozen=True)
@@ -42,23 +47,27 @@ class ServiceDesk:
 
         def serve(service: Service) -> DataFrame:
             arrived = requests[service.kind]
-            checked = sort_requests(service, arrived, self._table(service.kind, "requests"), batch)
+            checked = sort_requests(service, arrived, self._ledger(service.kind), batch)
             accepted = checked.where("verdict = 'accepted'").select(*arrived.columns)
-            return self._table(service.kind, "answers").write(batch, service.answer(accepted))
+            return self._answers(service.kind).write(batch, service.answer(accepted))
 
-        answers = concurrently(self.spark, *(partial(serve, service) for service in self.services))
+        with scratch_space(self.spark):
+            answers = concurrently(self.spark, *(partial(serve, service) for service in self.services))
         if self.log:
             self.log.append(union_all(answers))
 
     def answers(self, kind: str) -> DataFrame:
-        return self._table(kind, "answers").read()
+        return self._answers(kind).read()
 
     def rejected(self, kind: str) -> DataFrame:
-        return self._table(kind, "requests").read().where("verdict = 'rejected'")
+        return self._ledger(kind).read().where("verdict = 'rejected'")
 
     def outcomes(self, kind: str) -> DataFrame:
         """Every request with its answer or its ``reject_reason``."""
         return union_all([self.answers(kind), self.rejected(kind).select("request_id", "reject_reason")])
 
-    def _table(self, kind: str, name: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{kind}/{name}")
+    def _ledger(self, kind: str) -> BatchTable:
+        return request_ledger(self.spark, f"{self.folder}/{kind}/requests")
+
+    def _answers(self, kind: str) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{kind}/answers")

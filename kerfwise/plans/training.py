@@ -16,10 +16,10 @@ from kerfwise.learning.model import KINDS, Model
 from kerfwise.learning.pool import Pool
 from kerfwise.learning.validation import Learner, fitness, fold_scores, out_of_fold_predictions
 from kerfwise.operators import metrics
-from kerfwise.operators.layout import materialize, settle
+from kerfwise.operators.layout import materialize
 from kerfwise.operators.scaling import Scaler
 from kerfwise.operators.splits import FOLDS, held_out, training_pool
-from kerfwise.session import concurrently
+from kerfwise.session import concurrently, scratch_space
 from kerfwise.sources.files import write_json
 
 logger = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ REPORTED_INPUTS = 5
 class Problem:
     """Something to learn. ``rows`` have the ``key``, the ``target``, a ``split`` and the array ``inputs``.
 
-    ``defaults`` and ``spaces`` give the settings and the search space by family of model; the first is the usual one.
+    ``defaults`` and ``spaces`` give the settings and the search space by kind of model; the first is the usual one.
     """
 
     rows: DataFrame
@@ -45,7 +45,7 @@ class Problem:
 
     def choose(self, kind: str | None) -> str:
         """The given kind of model if it suits the problem, or the usual one if none is given."""
-        suitable = [name for family in self.defaults for name in KINDS if KINDS[name].family == family]
+        suitable = list(self.defaults)
         if kind is not None and kind not in suitable:
             raise ValueError(f"the kind of model must be one of {suitable}, got {kind!r}")
         return kind or suitable[0]
@@ -78,17 +78,17 @@ def train(
     Test rows enter neither tuning nor fitting. A kind of model that has no search space is never tuned.
     """
     spark, kind = problem.rows.sparkSession, problem.choose(kind)
-    settings, space = problem.defaults[KINDS[kind].family], problem.spaces.get(KINDS[kind].family)
-    learner, generations = problem.learner(kind, seed, FOLDS if tune and space else 0), []
-    if tune and space:
-        generations = search.run(settings, space, lambda new: fitness(learner, new), seed)
-        settings = generations[-1][0].settings
-        logger.info("best fitness by generation: %s", [trials[0].fitness for trials in generations])
-    predictor = learner.fit(settings)
-    model = Model(kind, settings, seed, problem.inputs, learner.pool.goal.classes, problem.scaler, predictor)
-    scores, ranking, _ = concurrently(
-        spark, lambda: evaluate(model, problem), model.importances, lambda: model.save(spark, folder)
-    )
+    settings, space = problem.defaults[kind], problem.spaces.get(kind)
+    with scratch_space(spark):
+        learner, generations = problem.learner(kind, seed, FOLDS if tune and space else 0), []
+        if tune and space:
+            generations = search.run(settings, space, lambda new: fitness(learner, new), seed)
+            settings = generations[-1][0].settings
+            logger.info("best fitness by generation: %s", [trials[0].fitness for trials in generations])
+        predictor = learner.fit(settings)
+        model = Model(kind, settings, seed, problem.inputs, learner.pool.goal.classes, problem.scaler, predictor)
+        scores, ranking = evaluate(model, problem), model.importances()
+    model.save(spark, folder)
     report = {**scores, "most_important_inputs": dict(ranking[:REPORTED_INPUTS])}
     tried = [[{**asdict(trial.settings), "fitness": trial.fitness} for trial in trials] for trials in generations]
     write_json(spark, f"{folder}/metrics.json", report)
@@ -99,10 +99,10 @@ def train(
 
 def evaluate(model: Model, problem: Problem) -> dict[str, Any]:
     """The model's metrics on the test rows."""
-    outcomes = model.predict(held_out(problem.rows).select(*problem.key, problem.target, "inputs"), problem.key)
+    outcomes = model.predict(held_out(problem.rows).select(problem.target, "inputs"))
     if not problem.classifies:
         return metrics.regression_metrics(outcomes, problem.target, "predicted").first().asDict()
-    pairs = settle(metrics.label_pairs(outcomes, problem.target, "predicted"))
+    pairs = materialize(metrics.label_pairs(outcomes, problem.target, "predicted"))
     tables = metrics.classification_metrics(pairs), metrics.confusion_matrix(pairs), metrics.class_report(pairs)
     collected = concurrently(pairs.sparkSession, *(table.collect for table in tables))
     (overall,), matrix, report = ([row.asDict() for row in sorted(rows)] for rows in collected)
@@ -115,7 +115,7 @@ def cross_validate(problem: Problem, kind: str | None = None, seed: int = SEED)
     The score is macro-F1 or the mean absolute error. Test rows stay untouched and have nulls.
     """
     kind = problem.choose(kind)
-    settings = problem.defaults[KINDS[kind].family]
+    settings = problem.defaults[kind]
     predictions = materialize(out_of_fold_predictions(problem.learner(kind, seed, FOLDS), [settings]))
     scores = {fold: score for (_, fold), score in fold_scores(predictions, problem.classifies).items()}
     scored = predictions.select(

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerfwise.domain import RUN
+from kerfwise.domain import RUN, SIGNAL_FEATURES
 from kerfwise.functions.text import string_array
 from kerfwise.operators import splits
 from kerfwise.operators.layout import materialize
@@ -22,17 +22,20 @@ from kerfwise.plans.segment_matrix import (
 )
 from kerfwise.queries.signals import cut_tables
 from kerfwise.session import new_folder
+from kerfwise.sources.csv_files import csv_reader, has_multi_line_records
 from kerfwise.sources.tables import read_table
 
 # The approximate search looks half as far into other cells as the exact one.
 NEIGHBOUR_SLACK = 1.0
+# The machines that the hand-over to other tools holds out.
+HELD_OUT_MACHINES = {"tusk_m02": "val", "orva_m05": "val", "brin_m03": "test", "quol_m04": "test"}
 
 
-def segment_dataset(spark: SparkSession, tables: str, split_mode: str = "random") -> SegmentDataset:
+def segment_dataset(spark: SparkSession, tables: str, split_mode: str = "random", **options) -> SegmentDataset:
     """Prepare the loaded runs into a new folder."""
     samples, labels = read_table(spark, tables, "signal_samples"), read_table(spark, tables, "cut_labels")
-    machines = read_table(spark, tables, "machines")
-    return prepare_runs(samples, labels, new_folder(spark, "segments"), split_mode=split_mode, machines=machines)
+    machines, folder = read_table(spark, tables, "machines"), new_folder(spark, "segments")
+    return prepare_runs(samples, labels, folder, split_mode=split_mode, machines=machines, **options)
 
 
 def saved_machine_scaler(spark: SparkSession, tables: str) -> Scaler:
@@ -86,6 +89,22 @@ def prepare_balanced_training_set(spark: SparkSession, tables: str) -> DataFrame
     return write_balanced_set(_features_by_machine(spark, tables), new_folder(spark, "balanced")).drop("split")
 
 
+def export_training_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Hold out chosen machines, and write the matrix and the balanced set as CSV. Returns the records as read back."""
+    folder = new_folder(spark, "export")
+    segment_dataset(spark, tables, "by_machine", machine_splits=HELD_OUT_MACHINES, balance=True).export(folder)
+
+    def records(kind: str, row_id: str, synthetic: str) -> DataFrame:
+        rows = csv_reader(spark, has_multi_line_records(spark, f"{folder}/{kind}")).csv(f"{folder}/{kind}")
+        names = [name for name in rows.columns if name in SIGNAL_FEATURES]
+        features = F.map_from_arrays(string_array(names), F.expr(f"cast(array({', '.join(names)}) AS array<double>)"))
+        described = map(F.expr, ["int(label)", f"bigint({row_id})", "split", f"boolean({synthetic})"])
+        return rows.select(F.lit(kind), *described, features)
+
+    both = records("matrix", "segment_id", "false").union(records("balanced", "row_no", "synthetic"))
+    return both.toDF("file_kind", "label", "row_id", "split", "synthetic", "features")
+
+
 def segment_scaler_store(spark: SparkSession, tables: str) -> DataFrame:
     """The scaler of the signal features, fitted on the training machines, saved and read back."""
     return saved_machine_scaler(spark, tables).to_table(spark)

@@ -38,7 +38,7 @@ def saved_model(problem: Problem) -> Model:
 
 
 def _predictions(problem: Problem, kind: str, tune: bool = False) -> DataFrame:
-    return _train(problem, kind, tune).model.predict(problem.rows, problem.key)
+    return _train(problem, kind, tune).model.predict(problem.rows)
 
 
 def _with_probabilities(predictions: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def compare_life_models(spark: SparkSession, tables: str) -> DataFrame:
 def evaluate_unseen_machines(spark: SparkSession, tables: str) -> DataFrame:
     """Train the condition forest on laboratory machines. Returns its predictions for the plant's machines."""
     problem = segment_dataset(spark, tables, "by_machine").problem()
-    predictions = _train(problem).model.predict(held_out(problem.rows), problem.key)
+    predictions = _train(problem).model.predict(held_out(problem.rows))
     return predictions.select("segment_id", "machine", "label", "predicted", "confidence")
 
 
@@ -147,8 +147,8 @@ def model_store_reload(spark: SparkSession, tables: str) -> DataFrame:
     def compare(task: str, problem: Problem, unscaled: DataFrame, encode) -> DataFrame:
         training, (key,) = _train(problem), problem.key
         loaded = Model.load(spark, training.folder)
-        before = training.model.predict(problem.rows, [key]).selectExpr(key, "double(predicted) AS trained_value")
-        after = loaded.predict(unscaled.select(key, encode(loaded.scaler).alias("inputs")), [key])
+        before = training.model.predict(problem.rows).selectExpr(key, "double(predicted) AS trained_value")
+        after = loaded.predict(unscaled.select(key, encode(loaded.scaler).alias("inputs")))
         both = before.join(after.selectExpr(key, "double(predicted) AS loaded_value"), key)
         return both.select(F.lit(task).alias("task"), F.col(key).alias("row_id"), "trained_value", "loaded_value")
 

@@ -5,8 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerfwise.domain import SIGNAL_FEATURES
-from kerfwise.functions.numbers import double_array
 from kerfwise.functions.text import string_array
 from kerfwise.operators.layout import materialize, union_all
 from kerfwise.operators.splits import held_out
@@ -14,14 +12,17 @@ from kerfwise.plans.life_table import INPUT_COLUMNS
 from kerfwise.plans.prediction_log import PredictionLog, latest_records, summarize_latest
 from kerfwise.plans.segment_matrix import CUT_SETTINGS, cut_archives
 from kerfwise.plans.services import SERVICES, DiagnosisService, LifeService, Service, StatusService, distinct_requests
-from kerfwise.plans.serving import ServiceDesk, sort_requests
+from kerfwise.plans.serving import ServiceDesk, request_ledger, sort_requests
+from kerfwise.plans.training import Problem
 from kerfwise.queries.matrices import saved_machine_scaler, segment_dataset
 from kerfwise.queries.models import saved_model
 from kerfwise.queries.process import life_dataset, saved_process_scaler
 from kerfwise.session import concurrently, new_folder
-from kerfwise.sources.batches import BatchTable
 from kerfwise.sources.tables import read_table
 
+# The symptom with which the acceptance run tries the diagnosis: a chipped cutting edge.
+TRIAL_SYMPTOM = "刀具崩刃"
+
 
 def status_service(spark: SparkSession, tables: str) -> StatusService:
     return StatusService(saved_model(segment_dataset(spark, tables).problem()))
@@ -50,7 +51,7 @@ def validate_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Sort the requests of all three kinds into accepted and rejected. Returns each with the reason, if any."""
 
     def verdicts(service: type[Service]) -> DataFrame:
-        ledger = BatchTable(spark, new_folder(spark, "requests"))
+        ledger = request_ledger(spark, new_folder(spark, "requests"))
         stored = sort_requests(service, read_table(spark, tables, service.table), ledger, batch=0)
         return stored.select(F.lit(service.kind).alias("kind"), "request_id", "reject_reason", "missing_name")
 
@@ -111,17 +112,35 @@ def replay_test_segments(spark: SparkSession, tables: str) -> DataFrame:
     dataset = segment_dataset(spark, tables, "by_machine")
     problem = dataset.problem()
     service = StatusService(saved_model(problem))
-    pruned = [name for name in SIGNAL_FEATURES if name not in problem.scaler.scales]
-    zeros = F.map_from_arrays(string_array(pruned), double_array([0.0] * len(pruned)))
-    requests = dataset.as_requests(held_out(dataset.matrix)).withColumn("signals", F.map_concat("signals", zeros))
-    sent = materialize(requests.selectExpr("*", "segment_id AS request_id", "localtimestamp() AS received_at"))
+    sent = materialize(dataset.test_requests())
     served = service.answer(service.accepted(sent)).selectExpr("request_id AS segment_id", "label AS served_label")
-    direct = service.model.predict(held_out(problem.rows), problem.key)
+    direct = service.model.predict(held_out(problem.rows))
     return direct.join(served, "segment_id", "left").selectExpr(
         "segment_id", "label", "served_label IS NOT NULL AS accepted", "predicted AS direct_label", "served_label"
     )
 
 
+def service_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """The acceptance run: send all test rows of both models and one diagnosis, and find each answer in the log."""
+    datasets = concurrently(spark, lambda: segment_dataset(spark, tables), lambda: life_dataset(spark, tables))
+    status, life = concurrently(spark, *(partial(saved_model, dataset.problem()) for dataset in datasets))
+    log = PredictionLog(spark, new_folder(spark, "log"))
+    desk = ServiceDesk(spark, new_folder(spark, "service"), [StatusService(status), LifeService(life)], log)
+    desk.handle({service.kind: dataset.test_requests() for service, dataset in zip(desk.services, datasets)}, batch=0)
+    diagnosis_service(spark, tables).ask(TRIAL_SYMPTOM, log=log)
+
+    def traced(service: Service, problem: Problem) -> DataFrame:
+        (key,), value = problem.key, f"double({problem.target})"
+        served = desk.answers(service.kind).selectExpr("kind", "request_id", f"{value} AS served_value")
+        logged = served.join(log.read(), ["kind", "request_id"]).withColumnRenamed("request_id", "source_id")
+        rows = problem.rows.selectExpr(f"{key} AS source_id", "split", f"{value} AS true_value")
+        return rows.withColumn("kind", F.lit(service.kind)).join(logged, ["kind", "source_id"], "left")
+
+    diagnosis = log.read().where(F.col("kind") == DiagnosisService.kind).withColumn("source_id", F.lit(0))
+    rows = union_all([*map(traced, desk.services, (dataset.problem() for dataset in datasets)), diagnosis])
+    return rows.select("kind", "source_id", "split", "true_value", "served_value", "log_id", "result_text", "confidence")
+
+
 def status_examples(spark: SparkSession, tables: str) -> DataFrame:
     """Two test segments of each condition as ready-made requests, with their true label."""
     examples = segment_dataset(spark, tables, "by_machine").examples()

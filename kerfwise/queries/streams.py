@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from kerfwise.plans.prediction_log import PredictionLog
 from kerfwise.plans.services import DiagnosisService, LifeService, Service, StatusService
 from kerfwise.plans.serving import ServiceDesk
+from kerfwise.queries.matrices import segment_dataset
+from kerfwise.queries.models import saved_model
 from kerfwise.queries.requests import diagnosis_service, life_service, status_service
 from kerfwise.session import concurrently, new_folder
 from kerfwise.sources.tables import read_stream, read_table
 from kerfwise.streaming.archive_ingest import ArchiveIngest
+from kerfwise.streaming.condition_monitor import ConditionMonitor
 from kerfwise.streaming.requests import serve_requests
 from kerfwise.streaming.summaries import running_log_totals, running_segment_stats
 
@@ -58,6 +61,15 @@ def stream_segment_stats(spark: SparkSession, tables: str) -> DataFrame:
     return summary.read()
 
 
+def stream_condition_monitor(spark: SparkSession, tables: str) -> DataFrame:
+    """Judge each cut with the saved classifier while its samples stream in. Returns the final verdicts."""
+    dataset, labels = segment_dataset(spark, tables), read_table(spark, tables, "cut_labels")
+    monitor = ConditionMonitor(saved_model(dataset.problem()), labels, new_folder(spark, "monitor"))
+    monitor.start(read_stream(spark, tables, "signal_samples")).awaitTermination()
+    verdicts = monitor.read().join(dataset.matrix, "segment_id")
+    return verdicts.select("segment_id", "n_points", "label", "split", "predicted", "confidence")
+
+
 def stream_history_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the number of log records and the newest one current for each day and kind."""
     summary = running_log_totals(read_stream(spark, tables, "prediction_log"), new_folder(spark, "totals"))

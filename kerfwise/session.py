@@ -7,7 +7,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from pathlib import Path
@@ -63,6 +63,13 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let ``checkpoint()`` and MLlib use the shared folder, also if it was named after the session had started."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's part of the shared folder."""
     parent = _scratch.get() or f"{shared_folder(spark)}/kerfwise-{spark.sparkContext.applicationId}"
@@ -112,8 +119,15 @@ def _zipped(package: Path) -> bytes:
     return content.getvalue()
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
-    """Submit independent steps together, so that one's idle cores serve the others. Returns their results."""
-    with ThreadPoolExecutor(len(steps)) as threads:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any], limit: int | None = None) -> list:
+    """Submit independent steps together, so that one's idle cores serve the others. Returns their results.
+
+    At most ``limit`` of them run at a time. Once one has failed, no further ones are begun.
+    """
+    with ThreadPoolExecutor(limit or len(steps)) as threads:
         running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        try:
+            wait(running, return_when=FIRST_EXCEPTION)
+        finally:
+            threads.shutdown(cancel_futures=True)
         return [step.result() for step in running]

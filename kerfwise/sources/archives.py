@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from kerfwise.domain import CHANNELS, LABEL_NAMES, PARAMETER_KEYS, PARAMETERS, RUN
 from kerfwise.functions.text import csv_fields, string_array
 from kerfwise.operators.cleaning import coerce_numbers
-from kerfwise.operators.layout import MAX_TASKS, join_settled, materialize, settle
+from kerfwise.operators.layout import MAX_TASKS, join_stored, materialize
 from kerfwise.operators.ranking import number_rows
 from kerfwise.session import ship_package
-from kerfwise.sources.files import list_files, open_file, qualified
+from kerfwise.sources.files import open_file, qualified
+from kerfwise.sources.folders import list_tree
 
 SIGNAL_SUFFIX = "mtc.csv"
 LABEL_SUFFIX = "label.csv"
@@ -43,8 +44,8 @@ FILES_PER_TASK = 64
 _FILE = ("file_id", *RUN)
 
 
-def list_zip_members(spark: SparkSession, path: str) -> DataFrame:
-    """The members of the zip archives at or below ``path``. Newer archives and later members get higher ids."""
+def _zip_members(zips: DataFrame) -> DataFrame:
+    """The members of the listed zip archives. Newer archives and later members get higher ids."""
 
     def read_directories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in (row for batch in batches for row in batch.to_pylist()):
@@ -53,20 +54,17 @@ def list_zip_members(spark: SparkSession, path: str) -> DataFrame:
             if members:
                 yield pa.RecordBatch.from_pylist(members)
 
-    ship_package(spark)
-    archives = number_rows(list_files(spark, path, "*.zip"), ["modified", "path"]).select("path", "uri", "row_no")
-    members = archives.repartition(spark.sparkContext.defaultParallelism, "uri").mapInArrow(
+    archives = number_rows(zips, ["modified", "path"]).select("path", "uri", "row_no")
+    members = archives.repartition(zips.sparkSession.sparkContext.defaultParallelism, "uri").mapInArrow(
         read_directories, "path string, uri string, row_no bigint, member_no bigint, file_path string"
     )
     file_id = "shiftleft(row_no, 32) + member_no AS file_id"
     return members.selectExpr(file_id, "path AS archive_name", "file_path", "uri", "member_no")
 
 
-def list_folder_members(spark: SparkSession, root: str) -> DataFrame:
-    """The files of an unpacked archive, with ids in the order in which they were written."""
-    root = qualified(spark, root)
-    files = number_rows(list_files(spark, root), ["modified", "path"], name="file_id")
-    return files.select(
+def _folder_members(files: DataFrame, root: str) -> DataFrame:
+    """The listed files of an unpacked archive, with ids in the order in which they were written."""
+    return number_rows(files, ["modified", "path"], name="file_id").select(
         "file_id",
         F.lit(root).alias("archive_name"),
         F.expr(f"substring(path, {len(root) + 2}) AS file_path"),
@@ -77,8 +75,9 @@ def list_folder_members(spark: SparkSession, root: str) -> DataFrame:
 
 def list_members(spark: SparkSession, path: str) -> DataFrame:
     """The members of the zip archives at ``path`` or, if there are none, the files of the tree there."""
-    is_unpacked = list_files(spark, path, "*.zip").isEmpty()
-    return materialize(list_folder_members(spark, path) if is_unpacked else list_zip_members(spark, path))
+    files = list_tree(spark, path)
+    zips = files.where(F.col("path").endswith(".zip"))
+    return materialize(_folder_members(files, qualified(spark, path)) if zips.isEmpty() else _zip_members(zips))
 
 
 def is_run_file(suffix: str) -> Column:
@@ -125,7 +124,7 @@ def _read_records(members: DataFrame, files: DataFrame, headers: Mapping[str, st
     Spark's CSV reader applies one column order to all files. These differ, so each chunk of lines carries its
     file's header and looks its columns up there. Chunks also let many tasks share one large file.
     """
-    chosen = join_settled(members, settle(files.select(*_FILE)), ["file_id"])
+    chosen = join_stored(members, materialize(files.select(*_FILE)), ["file_id"])
     chunks = _split_bodies(chosen) if "body" in members.columns else _stream_files(chosen)
     located = (
         chunks.repartition("file_id", "first_line")
@@ -171,7 +170,7 @@ def _stream_files(members: DataFrame) -> DataFrame:
 
     spark = members.sparkSession
     ship_package(spark)
-    members = settle(members.select(*_FILE, "uri", "member_no"))
+    members = materialize(members.select(*_FILE, "uri", "member_no"))
     # The listing is tiny next to the files, so their number sets the task count. One archive spans many tasks.
     tasks = min(max(spark.sparkContext.defaultParallelism, members.count() // FILES_PER_TASK), MAX_TASKS)
     schema = "file_id bigint, machine string, dataset string, header string, first_line bigint, lines array<string>"

@@ -2,67 +2,124 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerfwise.sources.files import child_names, exists, read_json, write_json
+from kerfwise.sources.files import exists, read_json, write_json
+
+# So many parts of one tier are merged into one part of the next.
+PARTS_PER_MERGE = 8
+
+
+class _Part(NamedTuple):
+    """A folder with the batches ``first`` to ``last``, whose rows have been merged ``tier`` times."""
+
+    first: int
+    last: int
+    tier: int = 0
+
+
+class _Record(NamedTuple):
+    """What has been committed. ``numbers`` lists the batches as runs from a first to a last number."""
+
+    schema: dict | None = None
+    numbers: Sequence[Sequence[int]] = ()
+    parts: Sequence[_Part] = ()
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table partitioned by ``batch``, with one writer.
+    """A table of batches with rising numbers, with one writer. With a ``key``, a row replaces its earlier namesakes.
 
-    A batch counts once Spark has marked its folder complete. Readers never see one that was interrupted, the
-    retry writes it afresh, and writing a complete batch again changes nothing.
+    A batch counts once the table's commit record names it. Readers never see one that was interrupted, the retry
+    writes it afresh, and writing a committed batch again changes nothing. Small parts are merged in tiers, so a table
+    of n batches is read from about log n folders. Merged folders stay in place for readers that still use them.
     """
 
     spark: SparkSession
     path: str
+    key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
 
     def has(self, batch: int) -> bool:
-        return exists(self.spark, f"{self._folder(batch)}/_SUCCESS")
+        return any(first <= batch <= last for first, last in self._record().numbers)
 
-    def batches(self) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        folders = [name for name in child_names(self.spark, self.path) if name.startswith("batch=")]
-        return sorted(filter(self.has, (int(name.removeprefix("batch=")) for name in folders)))
+    def last_batch(self) -> int | None:
+        numbers = self._record().numbers
+        return numbers[-1][1] if numbers else None
 
-    def write(self, batch: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as ``batch`` unless it is there already, and return the stored batch."""
-        complete = self.batches()
-        if not complete:
-            # An empty batch may have no file to tell the schema from.
-            write_json(self.spark, f"{self.path}/_schema.json", rows.schema.jsonValue())
-        if batch not in complete:
-            rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self._folder(batch))
-        return self.spark.read.schema(rows.schema).parquet(self._folder(batch))
-
-    def read(self) -> DataFrame:
-        """All rows, with the number of their ``batch``."""
-        folders = [self._folder(batch) for batch in self.batches()]
-        if not folders:
+        if not self.has(batch):
+            record, part = self._record(), _Part(batch, batch)
+            *earlier, (first, last) = record.numbers or [(batch, batch - 1)]
+            if batch < last:
+                raise ValueError(f"batch {batch} comes after batch {last}; numbers must rise")
+            numbers = [*earlier, (first, batch)] if batch == last + 1 else [*record.numbers, (batch, batch)]
+            numbered = rows.withColumn("batch", F.lit(batch).cast("bigint"))
+            self._write_part(part, numbered)
+            extended = _Record(record.schema or numbered.schema.jsonValue(), numbers, [*record.parts, part])
+            write_json(self.spark, self._record_path, self._merged(extended)._asdict())
+        return self.read(batch)
+
+    def read(self, batch: int | None = None) -> DataFrame:
+        """All rows, or those of one batch, with the number of their ``batch``."""
+        record = self._record()
+        if not record.parts:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        schema = StructType.fromJson(read_json(self.spark, f"{self.path}/_schema.json")).add("batch", "long")
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        if batch is None:
+            return self._read_parts(record, record.parts)
+        holders = [part for part in record.parts if part.first <= batch <= part.last]
+        return self._read_parts(record, holders).where(F.col("batch") == batch)
 
-    def latest(self, key: Sequence[str]) -> DataFrame:
-        """The table read as a series of upserts: for each ``key``, the row of the newest batch."""
-        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("batch")))
-        return self.read().withColumn("_age", age).where("_age = 1").drop("_age")
+    def latest(self) -> DataFrame:
+        """For each ``key``, the row of the newest batch."""
+        return self._newest(self.read())
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``key`` the table does not hold.
 
         The key's first column should roughly rise with time: its range in ``rows`` lets the scan skip old files.
         """
-        if not self.batches():
+        if self.last_batch() is None:
             return rows
         low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
         stored = self.read().where(F.col(key[0]).between(low, high)).select(*key)
         seen = stored.join(rows.select(*key).distinct(), list(key), "left_semi")
         return rows.join(seen, list(key), "left_anti").select(*rows.columns)
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"
+    @property
+    def _record_path(self) -> str:
+        return f"{self.path}/_commits.json"
+
+    def _record(self) -> _Record:
+        if not exists(self.spark, self._record_path):
+            return _Record()
+        record = _Record(**read_json(self.spark, self._record_path))
+        return record._replace(parts=[_Part(*part) for part in record.parts])
+
+    def _merged(self, record: _Record) -> _Record:
+        """Tiers fall from the oldest part to the newest, so only the newest parts can be due."""
+        while len(due := record.parts[-PARTS_PER_MERGE:]) == PARTS_PER_MERGE and due[0].tier == due[-1].tier:
+            rows, merged = self._read_parts(record, due), _Part(due[0].first, due[-1].last, due[0].tier + 1)
+            self._write_part(merged, self._newest(rows) if self.key else rows.hint("rebalance", "batch"))
+            record = record._replace(parts=[*record.parts[:-PARTS_PER_MERGE], merged])
+        return record
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _write_part(self, part: _Part, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self._folder(part))
+
+    def _read_parts(self, record: _Record, parts: Sequence[_Part]) -> DataFrame:
+        schema = StructType.fromJson(record.schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, parts)).select(*schema.names)
+
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/batches={part.first}to{part.last}"

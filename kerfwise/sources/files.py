@@ -28,16 +28,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries directly inside ``folder``; none if it is absent."""
-    system, location = locate(spark, folder)
-    return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
-
-
-def list_files(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
-    """The files at or below ``path``: their ``path``, escaped ``uri`` and ``modified`` time. None is opened."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return reader.load(path).selectExpr("path", "_metadata.file_path AS uri", "modificationTime AS modified")
+def list_data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The escaped ``uri`` of each file that Spark's readers take from ``path``: none that is hidden or empty."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(path).selectExpr("_metadata.file_path AS uri")
 
 
 def locate_in_task(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -91,6 +85,6 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as the Parquet table ``path`` and return the stored table."""
-    # Rows may hold megabytes of model, so the writer must not wait for a hundred before it checks its buffers.
+    # Rows may hold megabytes each, so the writer must not wait for a hundred before it checks its buffers.
     rows.write.mode("overwrite").option("parquet.page.size.row.check.min", 1).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

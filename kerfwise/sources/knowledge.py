@@ -1,27 +1,33 @@
-"""The knowledge base as the one JSON document in which engineers edit it."""
+"""The knowledge base as the JSON documents in which engineers edit it."""
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
-
-from kerfwise.sources.files import write_json
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 TEXTS = ("status", "keywords", "cause", "solution")
 DOCUMENT_SCHEMA = (
     "description string, "
     "documents array<struct<id: string, status: string, keywords: string, cause: string, solution: string>>"
 )
-MAX_DOCUMENT_BYTES = 64 << 20
 
 
-def write_knowledge_document(entries: DataFrame, path: str, description: str) -> None:
-    """Export the entries, leaving null fields out. A base too large for one document has to stay a table."""
-    objects = entries.selectExpr("entry_id", f"to_json(struct(entry_id AS id, {', '.join(TEXTS)})) AS object")
-    size = objects.selectExpr("coalesce(sum(octet_length(object)), 0)").first()[0]
-    if size > MAX_DOCUMENT_BYTES:
-        raise ValueError(f"the entries take {size} bytes; a document holds at most {MAX_DOCUMENT_BYTES}")
-    documents = [json.loads(row.object) for row in sorted(objects.collect())]
-    write_json(entries.sparkSession, path, {"description": description, "documents": documents})
+def write_knowledge_document(entries: DataFrame, folder: str, description: str, volumes: int = 1) -> None:
+    """Export the entries into the new ``folder``, one on each line and without their null fields.
+
+    A JSON document is written and read by a single task, so a large base should be dealt into several ``volumes``.
+    """
+    entry = F.to_json(F.struct(F.col("entry_id").alias("id"), *TEXTS), {"ignoreNullFields": "true"})
+    place = F.row_number().over(Window.partitionBy("volume").orderBy("entry_id"))
+    dealt = entries.withColumn("volume", F.pmod(F.hash("entry_id"), F.lit(volumes))).withColumn("place", place)
+    body = dealt.select("volume", F.lit(1), "place", F.concat(F.expr("if(place = 1, '  ', ', ')"), entry))
+    opening = f'{{"description": {json.dumps(description, ensure_ascii=False)}, "documents": ['
+    head, foot = (
+        entries.sparkSession.range(volumes).select(F.col("id").cast("int"), F.lit(section), F.lit(0), F.lit(line))
+        for section, line in [(0, opening), (2, "]}")]
+    )
+    lines = head.union(body).union(foot).toDF("volume", "section", "place", "line")
+    lines.repartitionById(volumes, "volume").sortWithinPartitions("section", "place").select("line").write.text(folder)
 
 
 def read_knowledge_document(spark: SparkSession, path: str) -> DataFrame:

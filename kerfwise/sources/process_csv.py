@@ -1,16 +1,21 @@
 """The process table as headed CSV files."""
 
 import csv
-import re
+import io
+from collections.abc import Iterator
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from kerfwise.domain import MEASURES
 from kerfwise.operators.cleaning import fill_missing
-from kerfwise.operators.layout import union_all
+from kerfwise.operators.layout import collect_few, join_stored, materialize, union_all
+from kerfwise.session import ship_package
+from kerfwise.sources.csv_files import csv_reader, has_multi_line_records, write_csv
+from kerfwise.sources.files import list_data_files, open_file
 from kerfwise.sources.tables import SCHEMAS
 
 # Our column names and their headers in the files.
@@ -26,45 +31,48 @@ HEADERS = {
     "machine_failure": "Machine failure",
 }
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+def write_process_csv(readings: DataFrame, path: str) -> bool:
+    """Export the readings into the new folder ``path``. Returns whether a record spans several lines."""
+    return write_csv(readings.select(*HEADERS).toDF(*HEADERS.values()), path)
 
-def write_process_csv(readings: DataFrame, path: str) -> None:
-    """Export the readings into the new folder ``path``."""
-    readings.select(*HEADERS).toDF(*HEADERS.values()).write.options(**_DIALECT).csv(path)
 
-
-def read_process_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_process_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Read the files at or below ``path``, whose columns may come in any order and with others among them.
 
     Files that lack a needed column are refused before any row is read. Empty text and non-finite numbers come
-    back as null. Turn ``multi_line`` off if no text holds a line break: Spark can then split a large file.
+    back as null. Large files are split among tasks unless a record spans several lines; if ``multi_line`` does not
+    say whether one does, a scan finds out.
     """
     declared = dict(zip(HEADERS.values(), StructType.fromDDL(SCHEMAS["process_readings"])))
-    tables = []
-    for header, paths in _files_by_header(spark, path):
-        missing = [name for name in declared if name not in header]
-        if missing:
-            raise ValueError(f"{paths[0]} lacks the columns {missing}")
-        fields = [StructField(f"unused_{i}", StringType()) for i in range(len(header))]
-        for name, field in declared.items():
-            fields[header.index(name)] = field
-        reader = spark.read.schema(StructType(fields)).options(multiLine=multi_line, **_DIALECT)
-        tables.append(reader.csv(paths).select(*HEADERS))
-    if not tables:
+    headers, schemas = _first_lines(spark, path), {}
+    for line, uri in sorted(collect_few(headers.groupBy("line").agg(F.min("uri")))):
+        names = next(csv.reader([line]))
+        if missing := [name for name in declared if name not in names]:
+            raise ValueError(f"{unquote(uri)} lacks the columns {missing}")
+        placed = {names.index(name): field for name, field in declared.items()}
+        schemas[line] = StructType([placed.get(i, StructField(f"unused_{i}", StringType())) for i in range(len(names))])
+    if not schemas:
         raise ValueError(f"{path} holds no CSV file")
-    return fill_missing(union_all(tables), dict.fromkeys(["product_id", "product_type", *MEASURES]))
+    multi_line = has_multi_line_records(spark, path) if multi_line is None else multi_line
+
+    def with_header(line: str) -> DataFrame:
+        """Spark matches CSV columns by position, so each order of columns is read apart."""
+        rows = csv_reader(spark, multi_line).schema(schemas[line]).csv(path)
+        located = rows.select(*HEADERS, F.col("_metadata.file_path").alias("uri"))
+        return join_stored(located, headers.where(F.col("line") == line), ["uri"], "left_semi").drop("uri")
+
+    return fill_missing(union_all(map(with_header, schemas)), dict.fromkeys(["product_id", "product_type", *MEASURES]))
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
-    """Spark matches CSV columns by position, so files are read in groups with the same first line."""
-    lines = spark.read.option("recursiveFileLookup", True).text(path).where("_metadata.file_block_start = 0")
-    numbered = lines.selectExpr("_metadata.file_path AS uri", "value", "monotonically_increasing_id() AS position")
-    headers = numbered.where("value != ''").groupBy("uri").agg(F.min_by("value", "position").alias("header"))
-    groups = sorted(headers.groupBy("header").agg(F.sort_array(F.collect_list("uri"))).collect())
-    return [(next(csv.reader([header])), [_exact_pattern(uri) for uri in uris]) for header, uris in groups]
+def _first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's ``uri`` and its first ``line`` that is not empty. Tasks read no further than that."""
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            with io.TextIOWrapper(open_file(uri), encoding="utf-8-sig", errors="replace") as text:
+                if line := next(filter(None, (line.rstrip("\n") for line in text)), None):
+                    yield pa.record_batch({"uri": [uri], "line": [line]})
 
-def _exact_pattern(uri: str) -> str:
-    """Spark takes every path for a glob pattern."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+    ship_package(spark)
+    return materialize(list_data_files(spark, path).mapInArrow(read, "uri string, line string"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerfwise.domain import RUN
-from kerfwise.operators.layout import join_settled, settle
+from kerfwise.operators.layout import join_stored, materialize
 from kerfwise.operators.segments import MIN_SAMPLES, Segmentation
 from kerfwise.session import concurrently
 from kerfwise.sources.archives import pair_files, read_label_files, read_signal_files
@@ -28,9 +28,10 @@ class ArchiveIngest:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        self._files, self._times, self._intervals, self._runs = (
-            BatchTable(spark, f"{folder}/{name}") for name in ("files", "times", "intervals", "runs")
+        self._files, self._times, self._intervals = (
+            BatchTable(spark, f"{folder}/{name}") for name in ("files", "times", "intervals")
         )
+        self._runs = BatchTable(spark, f"{folder}/runs", key=["archive_name", "file_path"])
 
     def start(self, members: DataFrame, every: str | None = None) -> StreamingQuery:
         """Begin or resume on a stream of members. With ``every`` it keeps running."""
@@ -38,7 +39,7 @@ class ArchiveIngest:
 
     def read(self) -> DataFrame:
         """One row for each file pair, with its numbers of ``usable`` and ``skipped`` cuts and of ``bad_labels``."""
-        current = self._runs.latest(["archive_name", "file_path"])
+        current = self._runs.latest()
         return current.select("label_file_id", "signal_file_id", *RUN, *_COUNTS)
 
     def _take_in(self, batch: int, members: DataFrame) -> None:
@@ -51,7 +52,7 @@ class ArchiveIngest:
         )
         known = self._files.read().join(arrived.select("archive_name").distinct(), "archive_name", "left_semi")
         pairs = pair_files(known).withColumn("file_id", F.explode(F.array("label_file_id", "signal_file_id")))
-        changed = settle(pairs.join(arrived, "file_id", "left_semi").drop("file_id").distinct())
+        changed = materialize(pairs.join(arrived, "file_id", "left_semi").drop("file_id").distinct())
         counted = changed.join(self._count_cuts(changed), "label_file_id", "left")
         self._runs.write(batch, counted.fillna(0, list(_COUNTS)))
 
@@ -60,9 +61,9 @@ class ArchiveIngest:
         ids = pairs.select(F.explode(F.array("label_file_id", "signal_file_id")).alias("file_id"))
         batches = self._files.read().join(ids, "file_id", "left_semi").select("batch").distinct().collect()
         in_those = F.col("batch").isin([row.batch for row in batches])
-        times = join_settled(self._times.read().where(in_those), pairs, ["signal_file_id"], "left_semi")
+        times = join_stored(self._times.read().where(in_those), pairs, ["signal_file_id"], "left_semi")
         intervals = self._intervals.read().where(in_those).withColumnRenamed("file_id", "label_file_id")
-        paired = join_settled(intervals, pairs, ["label_file_id"])
+        paired = join_stored(intervals, pairs, ["label_file_id"])
         cuts = Segmentation.of(times, paired, ["label_file_id", "line_no"], ["signal_file_id"])
         counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _COUNTS.items())
         return cuts.segments.groupBy("label_file_id").agg(*counts)

@@ -3,17 +3,14 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerfwise.session import new_folder, scratch_space
+from kerfwise.sources.batches import BatchTable
 
 
 def start_stream(
-    stream: DataFrame,
-    handle: Callable[[int, DataFrame], object],
-    folder: str,
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[int, DataFrame], object], folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Pass each micro-batch and its number to ``handle``, keeping the checkpoint in ``folder``.
 
@@ -23,13 +20,28 @@ def start_stream(
     spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        # Stateful operators must run exactly once per batch, however often ``handle`` reads it. Reading it back
-        # through the main session also restores adaptive execution, which a stateful stream turns off.
+        # As a table of the main session, the batch has a known size and can be read as often as ``handle`` likes.
         with scratch_space(spark):
             path = new_folder(spark, "batch")
             rows.write.parquet(path)
             handle(batch, spark.read.schema(rows.schema).parquet(path))
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(on_batch).start()
+    return _writer(stream, folder, every).foreachBatch(on_batch).start()
+
+
+def start_upserts(aggregate: DataFrame, table: BatchTable, folder: str, every: str | None = None) -> StreamingQuery:
+    """Like :func:`start_stream`, but the rows of an aggregate that each batch changes go straight into ``table``."""
+
+    def on_batch(rows: DataFrame, batch: int) -> None:
+        if table.has(batch):
+            # A replayed batch adds nothing, but Spark keeps the aggregate's new state only if it is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.write(batch, rows)
+
+    return _writer(aggregate, folder, every).outputMode("update").foreachBatch(on_batch).start()
+
+
+def _writer(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerfwise.domain import RUN
-from kerfwise.operators.intervals import interval_join
+from kerfwise.operators.intervals import TimeGrid
 from kerfwise.operators.segments import channel_levels
 from kerfwise.sources.batches import BatchTable
-from kerfwise.streaming.runner import start_stream
+from kerfwise.streaming.runner import start_upserts
 
 
 @dataclass(frozen=True)
@@ -24,20 +24,20 @@ class RunningSummary:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Begin or resume. With ``every`` it keeps running."""
-        return start_stream(self.aggregate, self._table.write, self.folder, every, "update")
+        return start_upserts(self.aggregate, self._table, self.folder, every)
 
     def read(self) -> DataFrame:
         """The summary as of the last complete batch."""
-        return self._table.latest(self.key).drop("batch")
+        return self._table.latest().drop("batch")
 
     @property
     def _table(self) -> BatchTable:
-        return BatchTable(self.aggregate.sparkSession, f"{self.folder}/table")
+        return BatchTable(self.aggregate.sparkSession, f"{self.folder}/table", self.key)
 
 
 def running_segment_stats(samples: DataFrame, labels: DataFrame, folder: str) -> RunningSummary:
     """Level and spread of each channel in each of the known segments, over a stream of samples."""
-    matched = interval_join(samples, labels.select("segment_id", *RUN, "start_s", "end_s"), RUN)
+    matched = TimeGrid.fit(labels, RUN).join_stream(samples, labels.select("segment_id", *RUN, "start_s", "end_s"))
     return RunningSummary(channel_levels(matched, ["segment_id"]), ["segment_id", "channel"], folder)
 
 

@@ -1,8 +1,13 @@
 import os
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
+from kerfwise.learning.boosting import BoostingSettings
+from kerfwise.learning.forest import ForestSettings
+from kerfwise.learning.genetic import Between
+from kerfwise.plans import life_table, segment_matrix
 from kerfwise.session import build_session
 from tests.odd_tables import write_odd_tables
 
@@ -30,3 +35,19 @@ def odd_tables(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="module")
+def small_ensembles() -> Iterator[None]:
+    """Fewer trees, for the tests of what is built around the models. Each level of a boosted tree is a Spark job."""
+    brief_boosting = {"rounds": range(2, 5), "depth": range(3, 6), "learning_rate": Between(0.2, 0.3), "row_share": (1.0,)}
+    brief_forest = {"trees": (20, 30), "depth": (5, 7), "min_leaf": (2, 4), "inputs_per_node": ("sqrt",)}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setitem(life_table.DEFAULT_SETTINGS, "boosting", BoostingSettings(rounds=12, learning_rate=0.4))
+        patch.setitem(life_table.DEFAULT_SETTINGS, "forest", ForestSettings(trees=10, depth=8))
+        patch.setitem(segment_matrix.DEFAULT_SETTINGS, "boosting", BoostingSettings(rounds=3))
+        patch.setitem(segment_matrix.DEFAULT_SETTINGS, "forest", ForestSettings(trees=100))
+        for plan in (life_table, segment_matrix):
+            patch.setitem(plan.SEARCH_SPACES, "boosting", brief_boosting)
+            patch.setitem(plan.SEARCH_SPACES, "forest", brief_forest)
+        yield

@@ -4,6 +4,8 @@ import pytest
 
 from kerfwise.cli import main
 
+pytestmark = pytest.mark.usefixtures("small_ensembles")
+
 
 def test_the_commands_hand_over_to_each_other(spark, odd_tables, tmp_path, capsys):
     def run(*arguments: str) -> str:
@@ -15,7 +17,7 @@ def test_the_commands_hand_over_to_each_other(spark, odd_tables, tmp_path, capsy
     manifest = json.loads((tmp_path / "datasets" / "manifest.json").read_bytes())
     assert manifest["datasets"].keys() == {"segments", "process"}
     run("export", "rul", f"{tmp_path}/csv")
-    assert spark.read.csv(f"{tmp_path}/csv", header=True).select("udi", "power_z").count() == 72
+    assert spark.read.csv(f"{tmp_path}/csv/matrix", header=True).select("udi", "power_z").count() == 72
     run("train", "status", "--no-tune")
     run("train", "rul", "--model", "network")
     assert run("examples", "rul").count("example_no") == 5
@@ -25,15 +27,34 @@ def test_the_commands_hand_over_to_each_other(spark, odd_tables, tmp_path, capsy
     run("serve")
     assert run("history") == history
     assert "change the tool" in run("diagnose", "刀具崩刃", "--top-k", "2")
+    for _ in range(2):
+        run("diagnose", "qqqq")
+    assert run("history").count("qqqq") == 2
+    run("watch", "conditions")
+    assert spark.read.parquet(f"{tmp_path}/conditions/verdicts").select("segment_id", "predicted").count() > 0
+
+
+def test_chosen_sites_and_machines_are_held_out_and_exported(spark, odd_tables, tmp_path):
+    options = ["--home", str(tmp_path), "--tables", odd_tables]
+    choice = ["--split", "by_machine", "--sites", "lab_a=train", "lab_b=test", "--machines", "p=val"]
+    main([*options, "prepare-segments", *choice, "--balance"])
+    for _ in range(2):
+        main([*options, "export", "status", f"{tmp_path}/csv"])
+    matrix, balanced = (spark.read.csv(f"{tmp_path}/csv/{name}", header=True) for name in ("matrix", "balanced"))
+    sites = matrix.join(spark.read.parquet(f"{odd_tables}/machines.parquet"), "machine").select("site", "split")
+    assert set(sites.dropna().collect()) == {("lab_a", "train"), ("lab_b", "test"), ("plant", "val")}
+    assert matrix.count() == matrix.select("segment_id").distinct().count()
+    assert balanced.columns == [*(name for name in matrix.columns if "__" in name), "label", "split", "row_no", "synthetic"]
+    assert "'p': 'val'" in (tmp_path / "datasets" / "manifest.json").read_text()
 
 
 @pytest.mark.parametrize(
     ("arguments", "written"),
     [
-        (["watch", "archives"], "archives/runs/batch=0"),
-        (["watch", "segments"], "segments/table/batch=0"),
-        (["watch", "totals"], "totals/table/batch=0"),
-        (["merge-delivery", "4"], "feature-store/features/batch=4"),
+        (["watch", "archives"], "archives/runs/batches=0to0"),
+        (["watch", "segments"], "segments/table/batches=0to0"),
+        (["watch", "totals"], "totals/table/batches=0to0"),
+        (["merge-delivery", "4"], "feature-store/features/batches=4to4"),
     ],
 )
 def test_incremental_commands_store_their_tables(spark, odd_tables, tmp_path, arguments, written):

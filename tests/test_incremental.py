@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerfwise.operators import layout
 from kerfwise.plans.feature_store import FeatureStore
 from kerfwise.plans.prediction_log import PredictionLog
 from kerfwise.plans.serving import ServiceDesk
@@ -17,16 +18,19 @@ from kerfwise.queries.signals import cut_tables
 from kerfwise.sources.batches import BatchTable
 from kerfwise.sources.tables import read_stream, read_table
 from kerfwise.streaming.archive_ingest import ArchiveIngest
+from kerfwise.streaming.condition_monitor import ConditionMonitor
 from kerfwise.streaming.requests import serve_requests
 from kerfwise.streaming.summaries import running_log_totals, running_segment_stats
 from tests.support import assert_same_rows, deliver, run_sql
 
+pytestmark = pytest.mark.usefixtures("small_ensembles")
+
 
 def crash_after_writing(patch: pytest.MonkeyPatch, table_name: str) -> None:
     write = BatchTable.write
 
-    def write_then_crash(self, batch, rows, **options):
-        stored = write(self, batch, rows, **options)
+    def write_then_crash(self, batch, rows):
+        stored = write(self, batch, rows)
         if self.path.endswith(table_name):
             raise OSError("planned crash")
         return stored
@@ -71,7 +75,10 @@ def test_requests_are_served_once_across_restarts(spark, odd_tables, tmp_path, s
     assert_same_rows(*(desk.log.read().select("log_id") for desk in (streamed, at_once)))
 
 
-def test_segment_statistics_take_in_late_samples(spark, odd_tables, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "salted"])
+def test_segment_statistics_take_in_late_samples(spark, odd_tables, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(layout, "MAX_BROADCAST_BYTES", broadcast_bytes)
+
     def summary():
         samples = read_stream(spark, str(tmp_path), "signal_samples")
         return running_segment_stats(samples, read_table(spark, odd_tables, "cut_labels"), f"{tmp_path}/stats")
@@ -80,6 +87,17 @@ def test_segment_statistics_take_in_late_samples(spark, odd_tables, tmp_path):
     assert_same_rows(summary().read(), run_sql(odd_tables, signals_sql.CHANNEL_LEVELS_SQL))
 
 
+def test_verdicts_are_revised_until_they_equal_those_from_all_samples(spark, odd_tables, tmp_path, services):
+    monitor = ConditionMonitor(services[0].model, read_table(spark, odd_tables, "cut_labels"), f"{tmp_path}/monitor")
+
+    def start() -> StreamingQuery:
+        return monitor.start(read_stream(spark, str(tmp_path), "signal_samples"))
+
+    feed(odd_tables, tmp_path, ["signal_samples"], start, "features")
+    verdicts = monitor.read()
+    assert_same_rows(verdicts, services[0].classify_segments(cut_tables(spark, odd_tables)).select(*verdicts.columns))
+
+
 def test_log_totals_take_in_late_records(spark, odd_tables, tmp_path):
     def summary():
         return running_log_totals(read_stream(spark, str(tmp_path), "prediction_log"), f"{tmp_path}/totals")

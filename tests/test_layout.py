@@ -10,19 +10,33 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerfwise import session
-from kerfwise.operators.layout import MAX_FAN_OUT, Side, join_settled, materialize, settle, tiled_cogroup, union_all
+from kerfwise.operators import layout
+from kerfwise.operators.layout import MAX_FAN_OUT, Side, join_salted, join_stored, materialize, tiled_cogroup, union_all
+from kerfwise.queries.matrices import segment_dataset
+from kerfwise.queries.process import life_dataset
 from kerfwise.session import concurrently, new_folder, scratch_space, shared_folder
+from kerfwise.sources import batches, files
 from kerfwise.sources.batches import BatchTable
 from kerfwise.sources.files import exists
+from tests.support import settings
 
 
-def test_only_a_table_that_proved_small_is_broadcast(spark):
-    small, large = settle(spark.range(10), max_rows=10), settle(spark.range(11), max_rows=10)
-    assert (small.count(), large.count()) == (10, 11)
-    joins = [join_settled(spark.range(99), side, ["id"]) for side in (small, large)]
+def test_only_a_table_of_few_bytes_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_BROADCAST_BYTES", 20_000)
+    rows = spark.range(10, numPartitions=1)
+    narrow, wide = materialize(rows), materialize(rows.selectExpr("id", "transform(sequence(1, 999), i -> rand()) AS x"))
+    joins = [join_stored(spark.range(99), side, ["id"]) for side in (narrow, wide)]
     assert ["broadcast" in str(join._jdf.queryExecution().analyzed()) for join in joins] == [True, False]
 
 
+def test_a_salted_join_shares_a_hot_key_without_adaptive_execution(spark, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        hot = spark.range(3200, numPartitions=32).selectExpr("id div 9999 AS id")
+        sizes = join_salted(hot, materialize(spark.range(5)), ["id"]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in sizes) == 3200 and max(size for _, size in sizes) <= 1000
+
+
 def test_tables_with_different_columns_stack_by_name(spark):
     stacked = union_all([spark.sql("SELECT 1 a, 2 b"), spark.sql("SELECT 3 c, 4 a")])
     assert stacked.collect() == [(1, 2, None), (4, None, 3)]
@@ -56,7 +70,7 @@ def test_a_cluster_gets_the_package_through_the_shared_folder(spark, monkeypatch
     session.ship_package(spark)
     (shipped,) = {path for path in spark.sparkContext.range(1).flatMap(import_path).collect() if "/code-" in path}
     with zipfile.ZipFile(shipped) as archive:
-        assert "kerfwise/learning/trees.py" in archive.namelist()
+        assert "kerfwise/learning/network.py" in archive.namelist()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -75,15 +89,41 @@ def test_scratch_space_removes_its_own_tables_and_no_others(spark):
     assert kept.count() == 3 and "scratch" not in new_folder(spark, "later")
 
 
-def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
+@pytest.mark.parametrize("prepare", [segment_dataset, life_dataset])
+def test_a_preparation_leaves_nothing_but_its_outputs(spark, odd_tables, prepare):
+    own = Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path).parents[1]
+    before = set(own.iterdir())
+    dataset = prepare(spark, odd_tables)
+    assert set(own.iterdir()) - before == {Path(urlparse(dataset.folder).path)}
+
+
+def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
     def rows(value: str):
         return spark.sql(f"SELECT explode(array(1, {len(value)})) AS key, '{value}' AS value")
 
-    table = BatchTable(spark, str(tmp_path))
+    def crash(*_) -> None:
+        raise OSError("planned crash")
+
+    table = BatchTable(spark, str(tmp_path), key=["key"])
     table.write(2, rows("old"))
-    table.write(10, rows("interrupted"))
-    Path(tmp_path, "batch=10", "_SUCCESS").unlink()
-    assert table.batches() == [2] and table.read().count() == 2
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="planned crash"):
+        patch.setattr(batches, "write_json", crash)
+        table.write(10, rows("interrupted"))
+    assert table.last_batch() == 2 and table.read().count() == 2
     table.write(10, rows("newer"))
     table.write(10, rows("repeated"))
-    assert sorted(table.latest(["key"]).collect()) == [(1, "newer", 10), (3, "old", 2), (5, "newer", 10)]
+    assert sorted(table.latest().collect()) == [(1, "newer", 10), (3, "old", 2), (5, "newer", 10)]
+
+
+@pytest.mark.parametrize("key", [(), ("key",)])
+def test_storage_calls_do_not_grow_with_the_number_of_batches(spark, tmp_path, monkeypatch, key):
+    calls, locate = Counter(), files.locate
+    monkeypatch.setattr(batches, "PARTS_PER_MERGE", 3)
+    monkeypatch.setattr(files, "locate", lambda *arguments: calls.update([batch]) or locate(*arguments))
+    table, expected = BatchTable(spark, str(tmp_path), key, partition_by=["side"]), []
+    for batch in range(20):
+        expected.append((batch % 4, "left", batch))
+        assert table.write(batch, spark.sql(f"SELECT {batch % 4} AS key, 'left' AS side")).collect() == expected[-1:]
+    assert len({calls[batch] for batch in range(1, 20)}) == 1
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 4
+    assert sorted((table.latest() if key else table.read()).collect()) == sorted(expected[-4:] if key else expected)

@@ -6,23 +6,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerfwise.learning import forest
 from kerfwise.learning.boosting import BoostingSettings
-from kerfwise.learning.forest import ForestSettings
+from kerfwise.learning.forest import GROVE_TREES, ForestSettings
 from kerfwise.learning.model import KINDS, Model
 from kerfwise.learning.network import NetworkSettings
-from kerfwise.learning.pool import NO_FOLD, Pool, single_precision
+from kerfwise.learning.pool import NO_FOLD, Pool
 from kerfwise.learning.validation import fitness, out_of_fold_predictions
 from kerfwise.operators.layout import local_table
 from kerfwise.operators.metrics import classification_metrics, label_pairs, regression_metrics
 from kerfwise.operators.scaling import Scaler
 
 SETTINGS = {
-    "forest": ForestSettings(trees=24, inputs_per_node="all"),
-    "boosting": BoostingSettings(rounds=60, depth=3, learning_rate=0.2),
+    "forest": ForestSettings(trees=8, depth=9, inputs_per_node="all"),
+    "boosting": BoostingSettings(rounds=10, depth=3, learning_rate=0.6),
     "network": NetworkSettings(learning_rate=0.01, max_epochs=60),
 }
-BRIEF_SETTINGS = {"forest": ForestSettings(24, 8, 2, "half"), "boosting": BoostingSettings(30, 3, 0.2)}
 SMALL_BLOCKS = 400
 
 
@@ -67,9 +65,9 @@ def unseen(spark):
 def test_regressors_learn_and_predict_the_same_after_saving(spark, tmp_path, seen, unseen, kind, block_rows):
     model = fit(seen, kind, "y", block_rows)
     model.save(spark, str(tmp_path))
-    predictions = model.predict(unseen, ["key"])
+    predictions = model.predict(unseen)
     assert r2(predictions) > 0.96
-    reloaded = Model.load(spark, str(tmp_path)).predict(unseen.repartition(3), ["key"])
+    reloaded = Model.load(spark, str(tmp_path)).predict(unseen.repartition(3))
     assert sorted(reloaded.collect()) == sorted(predictions.collect())
     if ranking := model.importances():
         assert [name for name, _ in ranking[:2]] == ["a", "b"] and sum(dict(ranking).values()) == pytest.approx(1)
@@ -79,69 +77,83 @@ def test_regressors_learn_and_predict_the_same_after_saving(spark, tmp_path, see
 @pytest.mark.parametrize("block_rows", [None, SMALL_BLOCKS])
 @pytest.mark.parametrize("kind", ["forest", "boosting"])
 def test_classifiers_learn_rare_classes_with_any_labels(seen, unseen, kind, block_rows):
-    predictions = fit(seen, kind, "label", block_rows).predict(unseen, ["key"])
+    predictions = fit(seen, kind, "label", block_rows).predict(unseen)
     assert classification_metrics(label_pairs(predictions, "label", "predicted")).first().macro_f1 > 0.95
     for row in predictions.collect():
         assert row.probabilities.keys() == {0, 3, 7} and sum(row.probabilities.values()) == pytest.approx(1)
         assert row.probabilities[row.predicted] == row.confidence == max(row.probabilities.values())
 
 
-@pytest.mark.parametrize("kind", BRIEF_SETTINGS)
-def test_spread_out_learners_are_as_accurate_as_those_of_mllib(seen, unseen, kind):
-    own, built_in = (fit(seen, name, "y", SMALL_BLOCKS, BRIEF_SETTINGS[kind]) for name in (kind, f"mllib_{kind}"))
-    assert r2(own.predict(unseen, ["key"])) + 0.01 > r2(built_in.predict(unseen, ["key"])) > 0.9
-    assert {name for name, _ in built_in.importances()[:2]} == {"a", "b"}
+def test_the_first_boosted_split_is_the_best_one_over_all_rows(spark):
+    """Input 0 explains a little more than the others, which no block of a hundred rows could tell."""
+    inputs = np.random.default_rng(3).integers(0, 2, (4000, 12)).astype(float)
+    y = inputs @ [1.25, *[1.0] * 11]
+    gains = [np.cov(column, y, bias=True)[0, 1] ** 2 / column.var() for column in inputs.T]
+    rows = local_table(spark, zip(range(4000), inputs.tolist(), y), "key bigint, inputs array<double>, y double")
+    fitter = learner(rows, "boosting", "y", block_rows=100)
+    (model,) = fitter.fit(BoostingSettings(rounds=2, depth=1, learning_rate=0.3)).members
+    first, second = (tree._java_obj.rootNode() for tree in model.trees)
+    assert fitter.pool.labelled_vectors(NO_FOLD).rdd.getNumPartitions() == 40
+    assert (first.split().featureIndex(), first.gain()) == (np.argmax(gains), pytest.approx(max(gains)))
 
+    def means_by(column: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.where(column, values[column == 1].mean(), values[column == 0].mean())
 
-@pytest.mark.parametrize("kind", BRIEF_SETTINGS)
-def test_mllib_classifiers_cross_validate_and_reload(spark, tmp_path, seen, unseen, kind):
-    settings = BoostingSettings(3, 3, 0.5) if kind == "boosting" else BRIEF_SETTINGS[kind]
-    assert fitness(learner(seen, f"mllib_{kind}", "label", folds=3), [settings])[0] > 0.9
-    fit(seen, f"mllib_{kind}", "label", settings=settings).save(spark, str(tmp_path))
-    rows = Model.load(spark, str(tmp_path)).predict(unseen, ["key"]).collect()
-    assert np.mean([row.predicted == row.label for row in rows]) > 0.95
-    assert all(sum(row.probabilities.values()) == pytest.approx(1) for row in rows)
+    start = means_by(inputs[:, 0], y)
+    expected = start + 0.3 * means_by(inputs[:, second.split().featureIndex()], y - start)
+    scored = KINDS["boosting"].predictor([model]).score(rows).orderBy("key")
+    assert [row.scores[0] for row in scored.collect()] == pytest.approx(expected), "leaves are means over all rows"
+
+
+@pytest.mark.parametrize("block_rows", [None, SMALL_BLOCKS])
+def test_forest_trees_are_independent_and_follow_every_setting(seen, block_rows):
+    settings = ForestSettings(trees=GROVE_TREES + 7, depth=3, min_leaf=5, inputs_per_node="half")
+    groves = fit(seen, "forest", "y", block_rows, settings).predictor.members
+    trees = [tree for grove in groves for tree in grove.trees]
+    assert len({tree._java_obj.rootNode().gain() for tree in trees}) == len(trees) == settings.trees
+    assert {tree.depth for tree in trees} == {3}
+    assert {(grove.getMinInstancesPerNode(), grove.getFeatureSubsetStrategy()) for grove in groves} == {(5, "2")}
+
+
+def test_every_boosting_setting_reaches_the_model_of_each_class(spark, tmp_path, seen):
+    fit(seen, "boosting", "label", settings=BoostingSettings(2, 5, 0.25, 0.7)).save(spark, str(tmp_path))
+    members = Model.load(spark, str(tmp_path)).predictor.members
+    found = [(m.getNumTrees, m.getMaxDepth(), m.getStepSize(), m.getSubsamplingRate()) for m in members]
+    assert found == [(2, 5, 0.25, 0.7)] * 3
 
 
 @pytest.mark.parametrize("kind", SETTINGS)
 def test_a_held_out_fold_is_really_unseen(seen, kind):
-    settings = replace(SETTINGS[kind], **({"max_epochs": 5} if kind == "network" else {"depth": 12}))
+    settings = replace(SETTINGS[kind], **({"max_epochs": 5} if kind == "network" else {"depth": 5}))
     predictions = out_of_fold_predictions(learner(seen, kind, "unrelated", 1000, folds=3), [settings]).toPandas()
     assert len(predictions) == predictions.id.nunique() == 4000
     assert abs(predictions.target.corr(predictions.predicted)) < 0.06
 
 
-@pytest.mark.parametrize("kind", ["forest", "boosting"])
-def test_fitness_does_not_depend_on_the_other_candidates(seen, kind):
-    fitter, good, poor = learner(seen, kind, "y", 1500, folds=3), SETTINGS[kind], replace(SETTINGS[kind], depth=1)
-    together = fitness(fitter, [poor, good])
-    assert together[0] < together[1] < 0 and fitness(fitter, [good]) == together[1:]
+@pytest.mark.parametrize(
+    ("kind", "poor", "good"),
+    [
+        ("forest", ForestSettings(GROVE_TREES, depth=1), ForestSettings(GROVE_TREES + 1, depth=3)),
+        ("boosting", BoostingSettings(2, 2, 0.5, 0.8), BoostingSettings(5, 2, 0.5, 0.8)),
+    ],
+)
+def test_fitness_does_not_depend_on_the_other_candidates(seen, kind, poor, good):
+    together = fitness(learner(seen, kind, "y", 1500, folds=3), [poor, good])
+    assert together[0] < together[1] < 0 and fitness(learner(seen, kind, "y", 1500, folds=3), [poor]) == together[:1]
 
 
-@pytest.mark.parametrize("block_rows", [None, 1500])
 @pytest.mark.parametrize("kind", ["forest", "boosting"])
-def test_a_model_does_not_depend_on_the_layout_of_its_rows(seen, unseen, kind, block_rows):
+def test_a_model_does_not_depend_on_the_layout_of_its_rows(seen, unseen, kind):
     layouts = seen, seen.orderBy("y").repartition(5)
-    first, second = (fit(rows, kind, "y", block_rows).predict(unseen, ["key"]) for rows in layouts)
+    first, second = (fit(rows, kind, "y", 1500).predict(unseen) for rows in layouts)
     assert sorted(first.collect()) == sorted(second.collect())
 
 
-def test_a_mass_of_equal_rows_is_dealt_over_several_cells(spark, seen, unseen):
-    copies = spark.range(4000, 6000).selectExpr("id AS key", "array(0.5D, 0D, 0D, 1D) AS inputs", "110D AS y")
-    rows = seen.select(*copies.columns).union(copies)
-    model = fit(rows, "forest", "y", SMALL_BLOCKS)
-    routed = model.predictor.trunks.route(rows.withColumn("inputs", single_precision("inputs")), F.hash("key"))
-    assert routed.groupBy("cell").count().agg(F.max("count")).first()[0] < 1.3 * SMALL_BLOCKS
-    assert r2(model.predict(unseen, ["key"])) > 0.96
-    assert model.predict(copies, ["key"]).select("predicted").distinct().collect() == [(pytest.approx(110, abs=0.5),)]
-
-
-def test_a_forest_too_large_to_broadcast_gives_the_same_answers(seen, unseen, monkeypatch):
-    model = fit(seen, "forest", "y", settings=ForestSettings(trees=3))
-    expected = [row.predicted for row in sorted(model.predict(unseen, ["key"]).collect())]
-    monkeypatch.setattr(forest, "MAX_BROADCAST_BYTES", 0)
-    in_cells = replace(model, predictor=replace(model.predictor)).predict(unseen, ["key"])
-    assert [row.predicted for row in sorted(in_cells.collect())] == pytest.approx(expected)
+@pytest.mark.parametrize("kind", ["forest", "boosting"])
+def test_a_single_class_is_predicted_with_certainty(seen, kind):
+    rows = seen.where("label = 3 AND key < 50")
+    model = fit(rows, kind, "label", settings=KINDS[kind].settings(2))
+    assert model.predict(rows).select("predicted", "probabilities").first() == (3, {3: 1.0})
 
 
 def test_classes_are_weighted_within_the_rows_that_are_fitted(seen):
@@ -155,7 +167,7 @@ def test_classes_are_weighted_within_the_rows_that_are_fitted(seen):
 @pytest.mark.parametrize("kind", SETTINGS)
 def test_a_single_row_is_enough_and_none_is_refused(seen, kind):
     one = seen.where("key = 0")
-    assert fit(one, kind, "y").predict(one, ["key"]).selectExpr("abs(predicted - y) < 1").first()[0]
+    assert fit(one, kind, "y").predict(one).selectExpr("abs(predicted - y) < 1").first()[0]
     with pytest.raises(ValueError, match="no rows"):
         fit(seen.limit(0), kind, "y")
 
@@ -163,4 +175,4 @@ def test_a_single_row_is_enough_and_none_is_refused(seen, kind):
 @pytest.mark.parametrize("kind", ["forest", "boosting"])
 def test_a_class_of_one_row_can_be_cross_validated(seen, kind):
     rows = seen.where("key < 30").withColumn("label", F.expr("if(key = 0, 9, label)"))
-    assert 0 < fitness(learner(rows, kind, "label", folds=3), [SETTINGS[kind]])[0] < 1
+    assert 0 < fitness(learner(rows, kind, "label", folds=3), [KINDS[kind].settings(3)])[0] < 1

@@ -58,6 +58,15 @@ def test_all_statistics_take_one_shuffle_after_the_join(spark, tables):
     assert plan_of(signals.cut_tables(spark, tables).channel_statistics()).count("Exchange") == 3
 
 
+def test_feature_vectors_read_and_gather_the_channels_once(spark, tables):
+    vectors = signals.cut_tables(spark, tables).feature_vectors()
+    vectors.collect()
+    plan = plan_of(vectors).partition("== Initial Plan ==")[0]
+    assert plan.count(",smarms:string") == plan.count("ReusedExchange") == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\(segment_id[^)]*\), REPARTITION", plan)) == 1
+    assert plan.count("- Exchange") == 4, "both sides of the interval join, the gathering, and the segments' own rows"
+
+
 def test_bands_read_only_the_spectral_channels(spark, tables):
     assert "time_s:double,smarms:string,xmarms:string,ymarms:string,zmarms:string>" in plan_of(
         signals.segment_band_energy(spark, tables)

@@ -7,6 +7,8 @@ import pandas as pd
 import pytest
 
 from kerfwise.domain import MEASURES, PARAMETER_KEYS, PARAMETERS, REQUEST_MEASURES
+from kerfwise.operators.layout import materialize
+from kerfwise.operators.neighbours import nearest_neighbours
 from kerfwise.plans.life_table import SCALED_COLUMNS, prepare_life_table
 from kerfwise.plans.segment_matrix import CUT_SETTINGS, prepare_runs
 from kerfwise.queries import archives_sql, matrices, matrices_sql, process, process_sql, requests, signals_sql
@@ -149,3 +151,26 @@ def test_estimated_quartiles_are_within_a_thousandth_of_the_ranks(spark, folder)
         assert row.n == len(values) and row.upper_fence - row.lower_fence == pytest.approx(4 * (row.q3 - row.q1))
         for share, estimate in zip((0.25, 0.5, 0.75), (row.q1, row.median_value, row.q3)):
             assert values[int((share - 0.001) * row.n) - 1] <= estimate <= values[int(np.ceil((share + 0.001) * row.n))]
+
+
+def test_the_exported_files_hold_the_chosen_split_and_a_balanced_set(spark, tables):
+    rows = matrices.export_training_files(spark, tables).toPandas()
+    balanced, matrix = (group for _, group in rows.groupby("file_kind"))
+    machines = run_sql(tables, "SELECT segment_id AS row_id, machine FROM cut_labels JOIN machines USING (machine)")
+    listed = matrix.merge(machines.to_pandas(), on="row_id")
+    assert (listed.split == listed.machine.map(matrices.HELD_OUT_MACHINES).fillna("train")).all()
+    assert matrix.split.isna().sum() == len(matrix) - len(listed) and len({tuple(row) for row in rows.features}) == 1
+    trained = matrix[matrix.split == "train"]
+    assert np.array([list(row.values()) for row in trained.features]).mean(axis=0) == pytest.approx(0, abs=1e-8)
+    sizes = trained.label.value_counts()
+    for label, group in balanced.groupby("label"):
+        assert sorted(group.row_id) == list(range(1, sizes.max() + 1))
+        assert (group.synthetic == (group.row_id > sizes[label])).all() and set(group.split) == {"train"}
+
+
+def test_the_approximate_neighbour_search_is_good_where_classes_span_many_cells(spark, tables):
+    points = materialize(matrices._features_by_machine(spark, tables).training_points())
+    exact, found = (
+        nearest_neighbours(points, slack=slack, cell_points=16).toPandas() for slack in (0.0, matrices.NEIGHBOUR_SLACK)
+    )
+    assert len(found) == len(exact) and len(found.merge(exact, on=["id", "neighbour_id"])) >= 0.9 * len(exact)

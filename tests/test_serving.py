@@ -1,16 +1,22 @@
 """Answering requests with trained models, and logging the answers."""
 
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
 from kerfwise.domain import LABEL_NAMES
 from kerfwise.operators.layout import local_table
 from kerfwise.plans.prediction_log import PredictionLog, latest_records, summarize_latest
+from kerfwise.plans.services import LifeService, StatusService
 from kerfwise.queries import archives_sql, requests, requests_sql, streams
+from kerfwise.queries.matrices import segment_dataset
+from kerfwise.queries.models import saved_model, train_status_forest
+from kerfwise.queries.process import life_dataset
+from kerfwise.sources.files import read_json, write_json
 from kerfwise.sources.tables import read_table
-from tests.support import assert_same_rows, macro_f1, run_sql, table
+from tests.support import assert_same_rows, macro_f1, r_squared, run_sql, table
+
+pytestmark = pytest.mark.usefixtures("small_ensembles")
 
 
 @pytest.fixture(scope="module", params=["tables", "odd_tables"])
@@ -67,6 +73,36 @@ def test_the_whole_service_logs_every_accepted_request_once(spark, folder, statu
         assert float(record.result_text.removeprefix("RUL=").removesuffix(" min")) == pytest.approx(row.rul, abs=0.056)
 
 
+def test_most_requests_are_normal_and_anomalies_vibrate_more(spark, tables):
+    asked = read_table(spark, tables, "status_requests").selectExpr("request_id", "signals['smarms__std'] AS spread")
+    rows = requests.score_status_requests(spark, tables).where("label >= 0").join(asked.distinct(), "request_id").toPandas()
+    spreads = rows.groupby("label").spread.mean()
+    assert len(rows) >= 100 and 0.6 <= (rows.label == 0).mean() <= 0.95 and spreads[1] > spreads[0]
+
+
+@pytest.mark.parametrize(("prepare", "kind"), [(segment_dataset, StatusService), (life_dataset, LifeService)])
+def test_the_services_answer_their_examples_unchanged(spark, tables, prepare, kind):
+    dataset = prepare(spark, tables)
+    examples, service = dataset.example_requests(), kind(saved_model(dataset.problem()))
+    assert service.answer(service.accepted(examples)).where("result_text IS NOT NULL").count() == examples.count() >= 5
+
+
+def test_the_acceptance_run_finds_every_answer_in_the_log(spark, tables):
+    rows = requests.service_round_trip(spark, tables).toPandas()
+    logged = rows.dropna(subset="log_id")
+    diagnosis, life, status = (group for _, group in logged.groupby("kind"))
+    assert sorted(logged.log_id) == list(range(1, len(logged) + 1)) and diagnosis.log_id.tolist() == [len(logged)]
+    assert {*status.split, *life.split} == {"test"} and len(logged) > 0.98 * (rows.split == "test").sum()
+    assert macro_f1(status.true_value, status.served_value) > 0.5 and r_squared(life.true_value, life.served_value) > 0.55
+    assert not rows.duplicated(["kind", "source_id"]).any() and rows[rows.log_id.isna()].served_value.isna().all()
+
+
+def test_the_monitor_agrees_with_training(spark, tables):
+    monitored = streams.stream_condition_monitor(spark, tables).drop("n_points")
+    trained = train_status_forest(spark, tables).selectExpr(*monitored.columns[:-1], "greatest(p0, p1, p2) AS confidence")
+    assert_same_rows(monitored, trained)
+
+
 def test_hotter_cuts_get_less_remaining_life(spark, tables):
     service = requests.life_service(spark, tables)
     accepted = service.accepted(read_table(spark, tables, "life_requests").distinct())
@@ -75,7 +111,9 @@ def test_hotter_cuts_get_less_remaining_life(spark, tables):
 
 
 def test_flagged_requests_get_the_advice_for_their_condition(spark, tables):
-    advice = {row[1]: row[2:] for row in requests.advise_flagged_requests(spark, tables).collect()}
+    rows = requests.advise_flagged_requests(spark, tables).collect()
+    advice = {row[1]: row[2:] for row in rows}
+    assert len(rows) >= 100 and 0.05 <= sum(row.label > 0 for row in rows) / len(rows) <= 0.4
     assert advice.keys() == {0, 1, 2} and advice[0] == ([], [], [])
     service = requests.diagnosis_service(spark, tables)
     for label in (1, 2):
@@ -111,12 +149,14 @@ def answers(spark, *ids):
 
 def test_the_log_continues_its_ids_and_takes_nothing_twice(spark, tmp_path):
     log = PredictionLog(spark, str(tmp_path))
-    for ids in [(), (1, 2), (1, 2), (), (2, 3, 4)]:
+    for ids in [(), (1, 2), (1, 2), ()]:
         log.append(answers(spark, *ids))
+    committed = read_json(spark, f"{tmp_path}/_commits.json")
+    log.append(answers(spark, 2, 3, 4))
     expected = [(1, 2), (2, 1), (3, 4), (4, 3)]
     assert sorted(log.read().select("log_id", "request_id").collect()) == expected
     # As if the last append had died just before it finished.
-    Path(tmp_path, "batch=2", "_SUCCESS").unlink()
+    write_json(spark, f"{tmp_path}/_commits.json", committed)
     assert log.read().count() == 2
     log.append(answers(spark, 2, 3, 4))
     assert sorted(log.read().select("log_id", "request_id").collect()) == expected

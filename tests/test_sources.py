@@ -11,7 +11,7 @@ from kerfwise.sources import archives, knowledge
 from kerfwise.sources.manifest import ManifestEntry, read_manifest, upsert_entry
 from kerfwise.sources.process_csv import HEADERS, read_process_csv, write_process_csv
 from tests.odd_tables import KNOWLEDGE, archive_files
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, settings, table
 
 LONG_FILE = {
     "file_id": 99,
@@ -19,27 +19,39 @@ LONG_FILE = {
     "file_path": "m/lång run/mtc.csv",
     "body": "watt,time\n" + "".join(f"{-i},{i}\n\n" for i in range(1, 2 * archives.LINES_PER_CHUNK + 2)),
 }
+# Runs that Spark's own file listing would not show in full.
+SHY_FILES = [
+    {"file_id": 100 + 2 * run + number, "archive_name": "one.zip", "file_path": f"{folder}/{name}", "body": body}
+    for run, (folder, signal) in enumerate([("m/_x", "time\n1"), ("m/.x", "time\n2"), ("_m/5%41", "time\n3"), ("m/e", "")])
+    for number, (name, body) in enumerate([("mtc.csv", signal), ("_label.csv", "start,end,label\n0,9,1")])
+]
+
+
+def assert_same_runs(listed, held) -> None:
+    pairs = [archives.pair_files(members).select("file_path", "machine", "dataset") for members in (listed, held)]
+    assert_same_rows(*pairs)
+    assert {row.dataset for row in pairs[0].collect()} >= {"_x", ".x", "5%41", "e"}
+    for read in (archives.read_signal_files, archives.read_label_files):
+        assert_same_rows(read(listed).drop("file_id"), read(held).drop("file_id"))
 
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
 def test_zip_archives_read_like_the_table_of_their_members(spark, tmp_path):
-    files = sorted([*archive_files(), LONG_FILE], key=lambda file: file["file_id"])
+    files = sorted([*archive_files(), LONG_FILE, *SHY_FILES], key=lambda file: file["file_id"])
     for file in files:
         with zipfile.ZipFile(tmp_path / f"a b {file['archive_name']}", "a", zipfile.ZIP_DEFLATED) as archive:
             archive.writestr(file["file_path"], file["body"] or "")
     listed, held = archives.list_members(spark, str(tmp_path)), table(spark, "archive_files", files)
-    for read in (archives.read_signal_files, archives.read_label_files):
-        assert_same_rows(read(listed).drop("file_id"), read(held).drop("file_id"))
+    assert_same_runs(listed, held)
 
 
 def test_a_folder_tree_reads_like_the_table_of_its_files(spark, tmp_path):
-    files = [file for file in [*archive_files(), LONG_FILE] if file["archive_name"] == "one.zip"]
+    files = [file for file in [*archive_files(), LONG_FILE, *SHY_FILES] if file["archive_name"] == "one.zip"]
     for file in files:
         (tmp_path / file["file_path"]).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / file["file_path"]).write_bytes((file["body"] or "").encode())
     listed, held = archives.list_members(spark, f"{tmp_path}/"), table(spark, "archive_files", files)
-    for read in (archives.read_signal_files, archives.read_label_files):
-        assert_same_rows(read(listed).drop("file_id"), read(held).drop("file_id"))
+    assert_same_runs(listed, held)
 
 
 def test_lines_are_numbered_across_chunks(spark):
@@ -79,14 +91,24 @@ def test_csv_columns_go_by_header_and_a_missing_one_is_refused(spark, tmp_path):
         read_process_csv(spark, str(tmp_path))
 
 
-def test_the_knowledge_document_round_trips_and_has_a_size_limit(spark, tmp_path, monkeypatch):
-    entries, path = table(spark, "knowledge_entries", KNOWLEDGE), tmp_path / "knowledge.json"
-    knowledge.write_knowledge_document(entries, str(path), "faults")
-    assert all(None not in entry.values() for entry in json.loads(path.read_bytes())["documents"])
-    assert_same_rows(knowledge.read_knowledge_document(spark, str(path)), entries)
-    monkeypatch.setattr(knowledge, "MAX_DOCUMENT_BYTES", 100)
-    with pytest.raises(ValueError, match="at most 100"):
-        knowledge.write_knowledge_document(entries, str(path), "faults")
+def test_a_csv_file_without_line_breaks_in_its_texts_is_split(spark, tmp_path):
+    rows = table(spark, "process_readings", [{"udi": i, "product_id": 'a "b", c'} for i in range(3000)]).coalesce(1)
+    assert not write_process_csv(rows, f"{tmp_path}/csv")
+    assert write_process_csv(table(spark, "process_readings", [{"product_type": "a\nb"}]), f"{tmp_path}/broken")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        read = read_process_csv(spark, f"{tmp_path}/csv")
+        assert read.rdd.getNumPartitions() > 4
+        assert_same_rows(read, rows)
+
+
+@pytest.mark.parametrize(("rows", "volumes"), [(KNOWLEDGE, 1), (KNOWLEDGE, 3), ([], 1)])
+def test_the_knowledge_base_round_trips_through_valid_documents(spark, tmp_path, rows, volumes):
+    entries, folder = table(spark, "knowledge_entries", rows), tmp_path / "knowledge"
+    knowledge.write_knowledge_document(entries, str(folder), 'the "faults"', volumes)
+    documents = [json.loads(path.read_bytes()) for path in folder.glob("part-*")]
+    assert [document["description"] for document in documents] == ['the "faults"'] * volumes
+    assert all(None not in entry.values() for document in documents for entry in document["documents"])
+    assert_same_rows(knowledge.read_knowledge_document(spark, str(folder)), entries)
 
 
 def test_a_manifest_entry_wholly_replaces_its_namesake_and_no_other(spark, tmp_path):

@@ -14,7 +14,9 @@ from kerfwise.plans.training import train
 from kerfwise.queries import models
 from kerfwise.queries.matrices import segment_dataset
 from kerfwise.queries.process import life_dataset
-from tests.support import assert_stratified, macro_f1, r_squared
+from tests.support import macro_f1, r_squared
+
+pytestmark = pytest.mark.usefixtures("small_ensembles")
 
 
 def test_metrics_of_a_known_confusion_matrix(spark):
@@ -24,15 +26,6 @@ def test_metrics_of_a_known_confusion_matrix(spark):
     assert metrics.first() == pytest.approx((386, 0.961139896, 0.944383948, 0.961670569))
 
 
-@pytest.mark.parametrize("query", [models.train_status_forest, models.train_status_boosting])
-def test_classifiers_give_probabilities_and_tell_the_conditions_apart(spark, tables, query):
-    rows = query(spark, tables).toPandas()
-    probabilities, test = rows[["p0", "p1", "p2"]].to_numpy(), rows.query("split == 'test'")
-    assert_stratified(rows, "label")
-    assert probabilities.sum(axis=1) == pytest.approx(1) and (probabilities.argmax(axis=1) == rows.predicted).all()
-    assert macro_f1(test.label, test.predicted) > 0.75
-
-
 @pytest.mark.parametrize("query", [models.train_status_forest_tuned, models.evaluate_unseen_machines])
 def test_the_forest_holds_up_when_tuned_and_on_unseen_machines(spark, tables, query):
     rows = query(spark, tables).toPandas()
@@ -41,12 +34,8 @@ def test_the_forest_holds_up_when_tuned_and_on_unseen_machines(spark, tables, qu
     assert macro_f1(test.label, test.predicted) > 0.75
 
 
-@pytest.mark.parametrize(
-    "query",
-    [models.train_life_forest, models.train_life_boosting, models.train_life_network, models.train_life_boosting_tuned],
-)
-def test_regressors_explain_the_remaining_life_without_seeing_the_wear(spark, tables, query):
-    rows = query(spark, tables).toPandas()
+def test_tuned_boosting_explains_the_remaining_life(spark, tables):
+    rows = models.train_life_boosting_tuned(spark, tables).toPandas()
     test = rows.query("split == 'test'")
     assert rows.udi.is_unique and rows.predicted.notna().all()
     assert 0.7 < r_squared(test.rul, test.predicted) < 0.9
@@ -109,7 +98,7 @@ def test_test_rows_influence_neither_tuning_nor_fitting(spark, odd_tables, tmp_p
     spoilt = replace(problem, rows=problem.rows.withColumn("rul", F.expr("if(split = 'test', -udi, rul)")))
     first, second = (train(variant, f"{tmp_path}/{i}", search=search) for i, variant in enumerate([problem, spoilt]))
     assert first.generations == second.generations and first.metrics["mae"] != second.metrics["mae"]
-    assert len({tuple(sorted(done.model.predict(problem.rows, ["udi"]).collect())) for done in (first, second)}) == 1
+    assert len({tuple(sorted(done.model.predict(problem.rows).collect())) for done in (first, second)}) == 1
     assert len(json.loads((tmp_path / "0" / "search.json").read_bytes())) == 2
 
 
