@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,9 +9,15 @@ from kerfwise.learning.boosting import BoostingSettings
 from kerfwise.learning.forest import ForestSettings
 from kerfwise.learning.genetic import Between
 from kerfwise.plans import life_table, segment_matrix
+from kerfwise.queries import models, requests, streams
 from kerfwise.session import build_session
 from tests.odd_tables import write_odd_tables
 
+# Every query prepares and trains all that it needs. Tests of what comes after that do so once for each set of tables.
+SHARED_STEPS = {
+    name: cache(getattr(requests, name)) for name in ("segment_dataset", "life_dataset", "status_service", "life_service")
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -39,7 +46,7 @@ def odd_tables(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def small_ensembles() -> Iterator[None]:
-    """Fewer trees, for the tests of what is built around the models. Each level of a boosted tree is a Spark job."""
+    """Fewer trees and shared preparation, for the tests of what is built around the models."""
     brief_boosting = {"rounds": range(2, 5), "depth": range(3, 6), "learning_rate": Between(0.2, 0.3), "row_share": (1.0,)}
     brief_forest = {"trees": (20, 30), "depth": (5, 7), "min_leaf": (2, 4), "inputs_per_node": ("sqrt",)}
     with pytest.MonkeyPatch.context() as patch:
@@ -50,4 +57,7 @@ def small_ensembles() -> Iterator[None]:
         for plan in (life_table, segment_matrix):
             patch.setitem(plan.SEARCH_SPACES, "boosting", brief_boosting)
             patch.setitem(plan.SEARCH_SPACES, "forest", brief_forest)
+        for module in (models, requests, streams):
+            for name in SHARED_STEPS.keys() & vars(module):
+                patch.setattr(module, name, SHARED_STEPS[name])
         yield

@@ -7,11 +7,8 @@ import pytest
 from kerfwise.domain import LABEL_NAMES
 from kerfwise.operators.layout import local_table
 from kerfwise.plans.prediction_log import PredictionLog, latest_records, summarize_latest
-from kerfwise.plans.services import LifeService, StatusService
 from kerfwise.queries import archives_sql, requests, requests_sql, streams
-from kerfwise.queries.matrices import segment_dataset
-from kerfwise.queries.models import saved_model, train_status_forest
-from kerfwise.queries.process import life_dataset
+from kerfwise.queries.models import train_status_forest
 from kerfwise.sources.files import read_json, write_json
 from kerfwise.sources.tables import read_table
 from tests.support import assert_same_rows, macro_f1, r_squared, run_sql, table
@@ -80,10 +77,10 @@ def test_most_requests_are_normal_and_anomalies_vibrate_more(spark, tables):
     assert len(rows) >= 100 and 0.6 <= (rows.label == 0).mean() <= 0.95 and spreads[1] > spreads[0]
 
 
-@pytest.mark.parametrize(("prepare", "kind"), [(segment_dataset, StatusService), (life_dataset, LifeService)])
-def test_the_services_answer_their_examples_unchanged(spark, tables, prepare, kind):
-    dataset = prepare(spark, tables)
-    examples, service = dataset.example_requests(), kind(saved_model(dataset.problem()))
+@pytest.mark.parametrize("steps", [("segment_dataset", "status_service"), ("life_dataset", "life_service")])
+def test_the_services_answer_their_examples_unchanged(spark, tables, steps):
+    dataset, service = (getattr(requests, step)(spark, tables) for step in steps)
+    examples = dataset.example_requests()
     assert service.answer(service.accepted(examples)).where("result_text IS NOT NULL").count() == examples.count() >= 5
 
 
