@@ -5,8 +5,9 @@
    rarest values, just enough of them that it meets every sketch that could pass step 3. That spares the lists of
    boilerplate, and loses nothing.
 3. The k smallest values of two sketches' union estimate their similarity. Pairs whose estimate is not implausibly
-   low are tied into families.
-4. Within each family, the exact Jaccard similarity of the full sets decides the links.
+   low are tied into families. So is the whole of a long list, which step 4 sorts out more cheaply.
+4. Within each family, the exact Jaccard similarity of the full sets decides the links. A document with too many
+   shingles that no other has cannot reach the threshold, and is not compared at all.
 
 Steps 3 and 4 never list the pairs of a group. Members are compared with its most typical one, which settles a group
 of close copies in linear time. Only the strays are compared with all members, in tiles of bounded size that report
@@ -38,6 +39,8 @@ SLICE_BYTES = 4 << 20
 # Either side of a tile holds about this many sets or this many values, whichever comes first.
 TILE_SETS = 1024
 TILE_VALUES = 1 << 19
+# This moves work between the estimate and the exact comparison. It has no effect on the result.
+LONG_LIST = 64
 
 
 @dataclass(frozen=True)
@@ -79,15 +82,17 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     distinct = join_stored(linkable, copies, ["node"], "left_anti").select("node", "values")
 
     estimate = _Overlap(likeness.lowest_estimate, likeness.sketch_size)
-    listed = _rarest_values(distinct, estimate.share)
-    lists = listed.select(F.explode("rarest").alias("group"), "node", "typicality")
-    plausible = _spanning_links(lists, join_stored(linkable, listed.select("node"), ["node"], "left_semi"), estimate)
-    families = connected_components(plausible).withColumnRenamed("component", "group")
-    members = store(families.join(listed.select("node", "typicality"), "node"))
-
-    candidates = join_stored(texts, members.selectExpr("node AS doc_id"), ["doc_id"], "left_semi")
+    listed = _rarest_values(distinct, estimate)
+    lists = _spokes(listed.select(F.explode("rarest").alias("group"), "node", "typicality"))
+    is_long, listed_sketches = F.col("members") > LONG_LIST, join_stored(linkable, listed, ["node"], "left_semi")
+    plausible = _spanning_links(lists.where(~is_long), listed_sketches, estimate)
+    families = store(connected_components(plausible.union(lists.where(is_long).select("node", "other"))))
+
+    jaccard = _Overlap(Fraction(likeness.threshold).limit_denominator())
+    candidates = join_stored(texts, families.selectExpr("node AS doc_id"), ["doc_id"], "left_semi")
     full_sets = store(_shingle_sets(candidates, likeness.shingle_words).selectExpr("doc_id AS node", "values"))
-    verified = _spanning_links(members, full_sets, _Overlap(Fraction(likeness.threshold).limit_denominator()))
+    hopeful = _sharing_enough(full_sets, jaccard).join(families.toDF("node", "group"), "node")
+    verified = _spanning_links(_spokes(store(hopeful)), full_sets, jaccard)
 
     components = store(connected_components(verified.union(copies)).withColumnRenamed("node", "doc_id"))
     return join_stored(sketches, components, ["doc_id"], "left").selectExpr(
@@ -134,23 +139,6 @@ def _shingle_hashes(words: Words, width: int) -> Iterator[np.ndarray]:
         yield ordered[run_starts(ordered)]
 
 
-def _rarest_values(sketches: DataFrame, share: Fraction) -> DataFrame:
-    """The lists that each sketch has to enter (``rarest``), and how common its values are (``typicality``).
-
-    If two sketches have n values in common, the rarest of those is not among the n - 1 commonest of either.
-    """
-    postings = sketches.select("node", F.size("values").alias("size"), F.explode("values").alias("value"))
-    shared = store(postings.groupBy("value").count().where("count > 1"))
-    by_sketch = join_stored(postings, shared, ["value"]).groupBy("node")
-    ranked = by_sketch.agg(
-        F.sort_array(F.collect_set(F.struct("count", "value"))).alias("ranked"),
-        F.expr(f"ceil(min(size) * {share.numerator} / {share.denominator}) AS needed"),
-        F.expr("sum(count) / min(size) AS typicality"),
-    )
-    rarest = "slice(ranked.value, 1, size(ranked) - needed + 1) AS rarest"
-    return store(ranked.where("size(ranked) >= needed").selectExpr("node", "typicality", rarest))
-
-
 @dataclass(frozen=True)
 class _Overlap:
     """The test that two sets have ``share`` of the ``smallest`` values of their union in common; by default of all."""
@@ -204,15 +192,38 @@ class _Overlap:
         return common * self.share.denominator >= union * self.share.numerator
 
 
-def _spanning_links(members: DataFrame, sets: DataFrame, overlap: _Overlap) -> DataFrame:
-    """Passing pairs (``node``, ``other``) that connect the members of each ``group`` as all its passing pairs would."""
+def _sharing_enough(sets: DataFrame, overlap: _Overlap, *aggregates: Column) -> DataFrame:
+    """The nodes that have enough values in common with all others together to pass with any one of them.
+
+    Each gets its ``surplus`` of shared values, its ``typicality`` (the mean number of holders of its values) and any
+    further ``aggregates`` over its shared ``value`` rows and their ``count`` of holders.
+    """
+    postings = sets.select("node", F.size("values").alias("size"), F.explode("values").alias("value"))
+    shared = postings.join(store(postings.groupBy("value").count().where("count > 1")).hint("merge"), "value")
+    needed = f"ceil(bigint(min(size)) * {overlap.share.numerator} / {overlap.share.denominator})"
+    figures = map(F.expr, [f"count(*) - {needed} AS surplus", "sum(count) / min(size) AS typicality"])
+    return shared.groupBy("node").agg(*figures, *aggregates).where("surplus >= 0")
+
+
+def _rarest_values(sketches: DataFrame, overlap: _Overlap) -> DataFrame:
+    """The lists that each sketch has to enter. Of n common values, the rarest is not among its n - 1 commonest."""
+    ranked = _sharing_enough(sketches, overlap, F.sort_array(F.collect_list(F.struct("count", "value"))).alias("ranked"))
+    return store(ranked.selectExpr("node", "typicality", "slice(ranked.value, 1, surplus + 1) AS rarest"))
+
+
+def _spokes(members: DataFrame) -> DataFrame:
+    """Each ``node`` of a ``group`` of ``members``, but for the most typical one, with that one as its ``other``."""
+    figures = map(F.expr, ["max_by(node, (typicality, ~node)) AS other", "count(*) AS members"])
+    return store(members.join(members.groupBy("group").agg(*figures), "group").where("node != other").drop("typicality"))
+
+
+def _spanning_links(spokes: DataFrame, sets: DataFrame, overlap: _Overlap) -> DataFrame:
+    """Passing pairs (``node``, ``other``) that connect the members of each group as all its passing pairs would."""
     sets = sets.select("node", "values")
-    centres = members.groupBy("group").agg(F.expr("max_by(node, (typicality, ~node)) AS other"), F.count("*").alias("n"))
-    spokes = store(members.join(centres, "group").where("node != other").select("group", "node", "other", "n"))
     pairs = spokes.select("node", "other").distinct().join(sets, "node").join(sets.toDF("other", "centre"), "other")
     close = store(pairs.where(overlap.passed_by(F.col("values"), F.col("centre"))).select("node", "other"))
 
-    strays = store(join_stored(spokes.where("n > 2"), close, ["node", "other"], "left_anti").select("group", "node"))
+    strays = store(join_stored(spokes, close, ["node", "other"], "left_anti").where("members > 2")["group", "node"])
     if strays.isEmpty():
         return close
     fellows = join_stored(spokes, strays, ["group"], "left_semi").select("group", "node")
