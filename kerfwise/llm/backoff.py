@@ -78,7 +78,8 @@ class BackoffAutomaton:
         self._size, self._memory = len(counts[0]), len(levels) - 1
         self._start = 1 + END if self._memory else ROOT
         self._failure_weights = np.log10(1 - share_per_count * seen)
-        self._failure_targets = np.concatenate([[ROOT], *(at + level.suffixes for at, level in zip(firsts, levels[:-1]))])
+        shortened = (first + level.suffixes for first, level in zip(firsts, levels[:-1]))
+        self._failure_targets = np.concatenate([[ROOT], *shortened])
 
         labels, weights, targets, chances = [], [], [], (counts[0] + 1) / mass
         for length, (level, count) in enumerate(zip(levels, counts), start=1):

@@ -70,7 +70,8 @@ def compare_versions(pairs: DataFrame, old: str, new: str, name: str = "differen
         return F.struct(digests.alias("digests"), tables.alias("tables"))
 
     def peeled(pair: Column) -> Column:
-        return pair.withField("attempt", _attempt(_peel(_subtract(pair.tables[0], pair.tables[1]), F.lit(width)), F.lit(0)))
+        found = _peel(_subtract(pair.tables[0], pair.tables[1]), F.lit(width))
+        return pair.withField("attempt", _attempt(found, F.lit(0)))
 
     def retried(pair: Column) -> Column:
         def retry(attempt: Column, number: Column) -> Column:

@@ -139,8 +139,10 @@ def fit_language_model(docs: DataFrame, settings: TrainingSettings = TrainingSet
     """Learn from ``text`` and ``lang``. Rows in which either is null, or whose text has no letter, teach nothing."""
     ship_package(docs.sparkSession)
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-    labelled = usable.select("text", F.col("lang").cast("string"), F.xxhash64(F.lit(settings.seed), "text").alias("draw"))
-    sizes = store(labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("draw").alias("texts")))
+    draw = F.xxhash64(F.lit(settings.seed), "text").alias("draw")
+    labelled = usable.select("text", F.col("lang").cast("string"), draw)
+    figures = F.count("*").alias("rows"), F.approx_count_distinct("draw").alias("texts")
+    sizes = store(labelled.groupBy("lang").agg(*figures))
     rows_by_language = dict(sorted(collect_few(sizes.select("lang", "rows"), MAX_WEIGHTS >> settings.feature_bits)))
     idf = _inverse_frequencies(labelled, sum(rows_by_language.values()), settings.feature_bits)
     model = LanguageModel(list(rows_by_language), idf, np.zeros((len(idf), len(rows_by_language)), np.float32))

@@ -77,7 +77,7 @@ def apportion(parties: DataFrame) -> DataFrame:
             "floor(votes / turnout * (seats + leeway) + 0.5d) AS possible",
         )
     )
-    contested = bounds.where("possible > certain").withColumn("seat", F.expr("explode(sequence(certain + 1, possible))"))
+    contested = bounds.where("possible > certain").selectExpr("*", "explode(sequence(certain + 1, possible)) AS seat")
     quotients = contested.selectExpr("house", "party", "seat", "votes / (2 * seat - 1) AS quotient")
     ranked = with_total_before(quotients, "place", F.lit(1), ["house", F.desc("quotient"), "party", "seat"])
     firsts = ranked.groupBy("house").agg(F.min("place").alias("first_place"))
@@ -117,7 +117,8 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         open_weight = F.sum(F.when(~full, weight).cast("decimal(38, 18)")).cast("double")
         raised = sources.agg(F.try_divide(rest, open_weight)).first()[0]
         if raised is None or raised <= per_weight:
-            return sources.select("origin", "source_size", "shards", F.least(weight * per_weight, ceiling).alias("target"))
+            target = F.least(weight * per_weight, ceiling)
+            return sources.select("origin", "source_size", "shards", target.alias("target"))
         per_weight = raised
 
 
@@ -127,7 +128,8 @@ def _sharded(rows: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _quotas(sizes: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     """For each shard, its whole ``passes`` and the tokens from ``run_start`` to ``run_end`` that it gives once more."""
-    total, smallest = sources.where("target > 0").selectExpr("sum(cast(target AS decimal(38, 6)))", "min(target)").first()
+    drawn_on = sources.where("target > 0")
+    total, smallest = drawn_on.selectExpr("sum(cast(target AS decimal(38, 6)))", "min(target)").first()
     block = max(min(int(smallest or 0) // MIN_BLOCKS, recipe.max_block_tokens), 1)
     blocks = round((total or 0) / block)
     by_source = apportion(sources.selectExpr("0 AS house", "origin AS party", "target AS votes", f"{blocks}L AS seats"))

@@ -108,7 +108,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 
 def _shingle_sets(texts: DataFrame, shingle_words: int, retain: int | None = None) -> DataFrame:
-    """Each text's number of distinct shingles, a ``digest`` of them all, and the ``retain`` smallest hash ``values``."""
+    """Each text's number of distinct shingles, a ``digest`` of them all, and the ``retain`` smallest ``values``."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, SLICE_BYTES):
@@ -207,14 +207,16 @@ def _sharing_enough(sets: DataFrame, overlap: _Overlap, *aggregates: Column) ->
 
 def _rarest_values(sketches: DataFrame, overlap: _Overlap) -> DataFrame:
     """The lists that each sketch has to enter. Of n common values, the rarest is not among its n - 1 commonest."""
-    ranked = _sharing_enough(sketches, overlap, F.sort_array(F.collect_list(F.struct("count", "value"))).alias("ranked"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "value")))
+    ranked = _sharing_enough(sketches, overlap, by_rarity.alias("ranked"))
     return store(ranked.selectExpr("node", "typicality", "slice(ranked.value, 1, surplus + 1) AS rarest"))
 
 
 def _spokes(members: DataFrame) -> DataFrame:
     """Each ``node`` of a ``group`` of ``members``, but for the most typical one, with that one as its ``other``."""
     figures = map(F.expr, ["max_by(node, (typicality, ~node)) AS other", "count(*) AS members"])
-    return store(members.join(members.groupBy("group").agg(*figures), "group").where("node != other").drop("typicality"))
+    centres = members.groupBy("group").agg(*figures)
+    return store(members.join(centres, "group").where("node != other").drop("typicality"))
 
 
 def _spanning_links(spokes: DataFrame, sets: DataFrame, overlap: _Overlap) -> DataFrame:
@@ -229,5 +231,5 @@ def _spanning_links(spokes: DataFrame, sets: DataFrame, overlap: _Overlap) -> Da
     fellows = join_stored(spokes, strays, ["group"], "left_semi").select("group", "node")
     load = F.greatest(F.lit(1 / TILE_SETS), F.size("values") / TILE_VALUES)
     left, right = (Side(rows.join(sets, "node"), ["node"], load) for rows in (strays, fellows))
-    found = tiled_cogroup(left, right, ["group"], lambda a, b: overlap.spanning_links(a, b), "node bigint, other bigint")
+    found = tiled_cogroup(left, right, ["group"], lambda a, b: overlap.spanning_links(a, b), "node long, other long")
     return close.union(found)

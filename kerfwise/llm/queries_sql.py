@@ -4,7 +4,8 @@ _LOWER = "translate(coalesce({}, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijk
 
 EXACT_COPIES_SQL = f"""
 WITH digests AS (SELECT doc_id, sha256({_LOWER.format("text")}) AS text_sha256 FROM documents)
-SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size, doc_id = keep_id AS kept, text_sha256
+SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+    doc_id = keep_id AS kept, text_sha256
 FROM digests WINDOW equal AS (PARTITION BY text_sha256)
 """
 

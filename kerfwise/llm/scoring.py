@@ -32,10 +32,14 @@ BLOCK_BYTES = 6 << 20
 SHARD_NGRAMS = 1 << 21
 
 _BLOCKS = "doc_ids array<bigint>, n_tokens bigint, train_tokens bigint, content binary"
+_QUESTIONS = "block bigint, shard int, keys array<bigint>, counts array<int>"
+_ANSWERS = "block bigint, shard int, totals array<bigint>, distinct bigint"
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-def score_documents(docs: DataFrame, learn_from: Column, order: int = 3, smoothing: Smoothing = Smoothing()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, learn_from: Column, order: int = 3, smoothing: Smoothing = Smoothing()
+) -> DataFrame:
     """Learn n-grams up to ``order`` from the rows for which ``learn_from`` is true, and score every row.
 
     Tokens are the words, lower-cased from A to Z, and one end of text; a null text has only that. Returns ``doc_id``,
@@ -143,7 +147,6 @@ def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
         answers = questions.select(["block", "shard"]).append_column("totals", to_lists(totals[numbers], offsets))
         return answers.append_column("distinct", pa.repeat(np.count_nonzero(totals), len(questions)))
 
-    schema = "block bigint, shard int, keys array<bigint>, counts array<int>"
-    asked = blocks.select("block", "content").mapInArrow(ask, schema).repartitionById(min(shards, MAX_TASKS), "shard")
-    answered = asked.groupBy("shard").applyInArrow(answer, "block bigint, shard int, totals array<bigint>, distinct bigint")
+    asked = blocks.select("block", "content").mapInArrow(ask, _QUESTIONS)
+    answered = asked.repartitionById(min(shards, MAX_TASKS), "shard").groupBy("shard").applyInArrow(answer, _ANSWERS)
     return store(answered).withColumn("length", F.lit(length))

@@ -22,7 +22,11 @@ MAX_STATES = 150_000
 # The supported way to split text before merging: these contractions, then the three classes of characters.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 _SPLIT_PATTERN = "|".join([*CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _SPLIT_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
@@ -102,7 +106,7 @@ class Transducer:
         return transition
 
     def _read(self, character: str) -> list[tuple[str, str, str]]:
-        """What a character is lower-cased to, each with its class and its bytes, by the tokenizer's own Unicode tables."""
+        """What a character is lower-cased to, each with its class and its bytes, by the tokenizer's own tables."""
         readings = []
         for lowered in self._normalizer.normalize_str(character):
             words = len(self._splitter.pre_tokenize_str(f"a{lowered}{lowered}a"))

@@ -46,8 +46,9 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     def text() -> str | None:
         return "".join(random.choices(scraps, k=random.randrange(8))) if random.random() < 0.9 else None
 
-    rows = [(random.choice([None, *range(40)]), random.choice([None, -1, *range(9)]), random.choice(roles), text()) for _ in range(600)]
-    rows += [*rows[:20], (50, 0, "assistant", "long </s> " * 200_000), *((51, turn, "user", "x") for turn in range(3000))]
+    choices = [None, *range(40)], [None, -1, *range(9)], roles
+    rows = [(*map(random.choice, choices), text()) for _ in range(600)]
+    rows += [*rows[:20], (50, 0, "assistant", "long </s> " * 200_000), *((51, n, "user", "x") for n in range(3000))]
     formatted = format_conversations(documents(spark, rows, TURNS))
     parts = formatted.select("conv_id", "part", parse_turns(F.col("text")), text_under_loss(F.col("segments")))
     found = {}
@@ -55,8 +56,9 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
         assert len(turns) <= 1024 and loss == "".join(turn.text for turn in turns if turn.role == "assistant")
         found.setdefault(conv_id, []).extend(map(tuple, turns))
     expected = {}
-    for conv_id, _, role, said in sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, row[2] or "", row[3] or "")):
-        expected.setdefault(conv_id, []).append((role or "", said or ""))
+    filled = [(conv_id, turn is None, turn or 0, role or "", said or "") for conv_id, turn, role, said in rows]
+    for conv_id, *_, role, said in sorted(filled, key=lambda row: row[1:]):
+        expected.setdefault(conv_id, []).append((role, said))
     assert found == expected
 
 

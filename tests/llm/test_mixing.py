@@ -17,7 +17,8 @@ def corpus() -> list[tuple]:
     random = Random(1)
     sources = ["hot"] * 600 + ["Z"] * 30 + ["a"] * 200 + ["é"] * 300 + [""] * 20 + [None] * 150
     rows = [(doc_id, "w " * random.randrange(60), None, source) for doc_id, source in enumerate(sources)]
-    return [*rows, (2000, "long " * 30_000, None, "é"), (2001, "", None, "void"), *((*r, None, "a") for r in odd_rows(3000))]
+    rows += [(2000, "long " * 30_000, None, "é"), (2001, "", None, "void")]
+    return [*rows, *((*row, None, "a") for row in odd_rows(3000))]
 
 
 def targets(sizes: dict[str | None, int]) -> dict[str | None, float]:

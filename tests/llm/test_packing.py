@@ -16,7 +16,7 @@ PACKING = Packing(window=100, end_id=2, shard_bytes=20_000)
 
 
 def corpus(tables: str) -> list[tuple]:
-    texts = [*sample_documents(tables).text[:40], "no sentence ever ends " * 3000, "a<|endoftext|>b it's E\u0301 \u3000."]
+    texts = [*sample_documents(tables).text[:40], "no sentence ends " * 3000, "a<|endoftext|>b it's E\u0301 \u3000."]
     return [*enumerate(texts), *odd_rows(100), (3, texts[3])]
 
 

@@ -29,7 +29,8 @@ def test_counts_equal_the_library_wherever_chunks_are_cut(tokenizer, chunk_chara
 
 def test_glued_tokens_and_all_kinds_of_characters_with_a_table_that_overflows(tokenizer, monkeypatch):
     monkeypatch.setattr(transducer, "MAX_STATES", 500)
-    random, tokens = Random(1), sorted(token.removesuffix("</w>") for token in Tokenizer.from_str(tokenizer).get_vocab())
+    random = Random(1)
+    tokens = sorted(token.removesuffix("</w>") for token in Tokenizer.from_str(tokenizer).get_vocab())
     texts = ["".join(random.choices(tokens, k=random.randint(1, 3))) for _ in range(8000)]
     texts += [f"a{chr(point)}{chr(point)}\u0323'd" for point in range(0, 0x32000, 11) if not 0xD800 <= point < 0xE000]
     assert count_in_texts(texts, Transducer(tokenizer), 2048) == library_counts(tokenizer, texts)

@@ -57,7 +57,8 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     urls = ["h://www.shop.com/en/1", "h://www.news.com/en/2", "h://www.news.com/de/3"]
     rules = [("block", "www.shop.com", "/en/"), ("block", "news.com", "/de"), ("allow", "*", "/d*")]
     index = index_rules(local_table(spark, rules, RULES), documents(spark, enumerate(urls), PAGES))
-    assert dict(index.select("rule", "token").collect()) == {"www.shop.com/en/": "shop", "news.com/de": "news", "*/d*": ""}
+    tokens = dict(index.select("rule", "token").collect())
+    assert tokens == {"www.shop.com/en/": "shop", "news.com/de": "news", "*/d*": ""}
 
 
 def test_empty_tables_and_unknown_actions(spark):
