@@ -30,7 +30,7 @@ INPUTS_PER_NODE = {"sqrt": math.sqrt, "log2": math.log2, "half": lambda width: w
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``min_leaf`` counts the rows of a tree's bootstrap sample; ``inputs_per_node`` is a key of ``INPUTS_PER_NODE``."""
+    """``min_leaf`` counts the rows of a tree's sample; ``inputs_per_node`` is a key of ``INPUTS_PER_NODE``."""
 
     trees: int
     depth: int = UNLIMITED_DEPTH
@@ -69,7 +69,8 @@ class ForestLearner(EnsembleLearner):
 
     def out_of_fold(self, candidates: Sequence[ForestSettings]) -> DataFrame:
         runs = [[(*grove, fold) for grove in forest.groves() for fold in self.pool.folds] for forest in candidates]
-        self._answers |= self._side_by_side(self._answer, (run for own in runs for run in own if run not in self._answers))
+        new = (run for own in runs for run in own if run not in self._answers)
+        self._answers |= self._side_by_side(self._answer, new)
 
         def votes(number: int, run: tuple) -> DataFrame:
             share = _times(F.col("scores"), run[0].trees / candidates[number].trees)

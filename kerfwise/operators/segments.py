@@ -122,7 +122,7 @@ class Segmentation:
     def feature_vectors(self) -> DataFrame:
         """The usable segments with ``features``: all of ``SIGNAL_FEATURES`` in order, null where undefined.
 
-        The channels of the ordinary segments are scanned and shuffled once; statistics and bands both read that shuffle.
+        The channels of the ordinary segments are scanned and shuffled once; statistics and bands both read that.
         """
 
         def in_one_row(channels: DataFrame, values: Column, name: str) -> DataFrame:
@@ -170,7 +170,7 @@ class Segmentation:
     def _series(
         self, gathered: DataFrame, channels: Sequence[int], order: Sequence[str] = _SAMPLE_ORDER, by: Sequence[str] = ()
     ) -> DataFrame:
-        """For each segment and chosen position of the ``readings``, a ``channel`` from 0 with its ``values`` in order."""
+        """For each segment and chosen place in ``readings``, a ``channel`` from 0 with its ``values`` in order."""
         group, chosen = [*self.key, *by], (F.expr(f"readings[{at}] AS c{at}") for at in channels)
         ordered = gathered.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct(*order, *chosen))).alias("samples"))
         columns = ", ".join(f"samples.c{at}" for at in channels)

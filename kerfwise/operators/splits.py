@@ -83,8 +83,9 @@ def machine_split(
     """
     if unknown := {*(site_splits or {}).values(), *(machine_splits or {}).values()} - {*SPLITS}:
         raise ValueError(f"a split must be one of {SPLITS}, got {sorted(unknown)}")
-    by_site = look_up(F.col("site"), site_splits or SITE_SPLITS) if site_splits or not machine_splits else F.lit("train")
-    divided = rows.join(machines.select("machine", by_site.alias("split")), "machine", "left")
+    by_site = look_up(F.col("site"), site_splits or SITE_SPLITS)
+    unnamed = F.lit("train") if machine_splits and not site_splits else by_site
+    divided = rows.join(machines.select("machine", unnamed.alias("split")), "machine", "left")
     if not machine_splits:
         return divided
     return divided.withColumn("split", F.coalesce(look_up(F.col("machine"), machine_splits), "split"))

@@ -1,8 +1,10 @@
 """Runs delivered as files in archives."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerfwise.sources.archives import pair_files, read_label_files, read_signal_files
+from kerfwise.plans.segment_matrix import cut_archives
+from kerfwise.sources.archives import pair_files, read_label_files, read_signal_files, unpack_zips
 from kerfwise.sources.tables import read_table
 
 
@@ -19,3 +21,13 @@ def archive_signal_scan(spark: SparkSession, tables: str) -> DataFrame:
 def archive_label_scan(spark: SparkSession, tables: str) -> DataFrame:
     """All hand-made label files as one typed table of intervals."""
     return read_label_files(read_table(spark, tables, "archive_files"))
+
+
+def zip_intake_report(spark: SparkSession, tables: str) -> DataFrame:
+    """What each delivered zip yields, to see which have to be sent again: members, damaged run files, usable cuts."""
+    zips = read_table(spark, tables, "archive_zips")
+    members = unpack_zips(zips)
+    cuts = cut_archives(members).usable().groupBy("file_id").count()
+    figures = map(F.expr, ["count(*) AS members", "count_if(damaged) AS damaged_files", "sum(count) AS usable_cuts"])
+    by_zip = members.join(cuts, "file_id", "left").groupBy("zip_id").agg(*figures)
+    return zips.drop("content").join(by_zip, "zip_id", "left").fillna(0)

@@ -138,7 +138,8 @@ def service_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
     diagnosis = log.read().where(F.col("kind") == DiagnosisService.kind).withColumn("source_id", F.lit(0))
     rows = union_all([*map(traced, desk.services, (dataset.problem() for dataset in datasets)), diagnosis])
-    return rows.select("kind", "source_id", "split", "true_value", "served_value", "log_id", "result_text", "confidence")
+    from_log = "log_id", "result_text", "confidence"
+    return rows.select("kind", "source_id", "split", "true_value", "served_value", *from_log)
 
 
 def status_examples(spark: SparkSession, tables: str) -> DataFrame:

@@ -30,6 +30,7 @@ DEFAULT_SETTINGS = {
     ),
     # Searches and streams run the same hundreds of small plans again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -1,19 +1,22 @@
-"""Runs delivered as CSV files, in zip archives, in a folder tree or in a table of file bodies.
+"""Runs delivered as CSV files, in zip archives, in a folder tree, or in a table of zip archives or of file bodies.
 
-All three sources are first listed as *members*: ``file_id`` (order of delivery), ``archive_name`` and
-``file_path`` (``machine/dataset/name``), and either the ``body`` or where to find it (``uri``, ``member_no``).
+All sources are first listed as *members*: ``file_id`` (order of delivery), ``archive_name`` and
+``file_path`` (``machine/dataset/name``), and either the ``body`` or where to find it (``uri``, and ``member_no``
+in a zip or else ``size``).
 Files are chosen and paired on that listing, so audio, video and other members are never read.
 """
 
 import io
+import math
 import zipfile
+import zlib
 from collections.abc import Iterator, Mapping
-from itertools import batched, groupby
+from itertools import batched, groupby, islice
 from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerfwise.domain import CHANNELS, LABEL_NAMES, PARAMETER_KEYS, PARAMETERS, RUN
@@ -41,7 +44,11 @@ LABEL_HEADERS = {
 
 LINES_PER_CHUNK = 2048
 FILES_PER_TASK = 64
+# An unpacked file is read in ranges of this many bytes. A zip member can only be inflated from its start.
+RANGE_BYTES = 32 << 20
 _FILE = ("file_id", *RUN)
+# What zipfile raises for broken directories, headers, streams and checksums, and for methods that it lacks.
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, ValueError, RuntimeError, OSError)
 
 
 def _zip_members(zips: DataFrame) -> DataFrame:
@@ -59,7 +66,7 @@ def _zip_members(zips: DataFrame) -> DataFrame:
         read_directories, "path string, uri string, row_no bigint, member_no bigint, file_path string"
     )
     file_id = "shiftleft(row_no, 32) + member_no AS file_id"
-    return members.selectExpr(file_id, "path AS archive_name", "file_path", "uri", "member_no")
+    return members.selectExpr(file_id, "path AS archive_name", "file_path", "uri", "member_no", "0L AS size")
 
 
 def _folder_members(files: DataFrame, root: str) -> DataFrame:
@@ -70,6 +77,7 @@ def _folder_members(files: DataFrame, root: str) -> DataFrame:
         F.expr(f"substring(path, {len(root) + 2}) AS file_path"),
         "uri",
         F.lit(None).cast("bigint").alias("member_no"),
+        "size",
     )
 
 
@@ -80,6 +88,35 @@ def list_members(spark: SparkSession, path: str) -> DataFrame:
     return materialize(_folder_members(files, qualified(spark, path)) if zips.isEmpty() else _zip_members(zips))
 
 
+def unpack_zips(zips: DataFrame) -> DataFrame:
+    """The members of a table of ``zip_id`` and ``content``, each zip an archive of its own. Only run files are inflated.
+
+    A zip that cannot be opened has no members. A ``damaged`` run file counts as empty, so that it still replaces
+    earlier deliveries of its path.
+    """
+
+    def unpacked(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> dict:
+        is_needed = "/" in member.filename and member.filename.endswith((SIGNAL_SUFFIX, LABEL_SUFFIX))
+        try:
+            return {"body": archive.read(member).decode(errors="replace") if is_needed else "", "damaged": False}
+        except _UNREADABLE:
+            return {"body": "", "damaged": True}
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for zip_id, content in (row for batch in batches for row in zip(batch["zip_id"].to_pylist(), batch["content"])):
+            try:
+                archive = zipfile.ZipFile(io.BytesIO(content.as_py() or b""))
+            except _UNREADABLE:
+                continue
+            for member in archive.infolist():
+                row = {"zip_id": zip_id, "file_path": member.filename, **unpacked(archive, member)}
+                yield pa.RecordBatch.from_pylist([row])
+
+    ship_package(zips.sparkSession)
+    rows = zips.mapInArrow(members, "zip_id bigint, file_path string, body string, damaged boolean")
+    return materialize(rows.selectExpr("monotonically_increasing_id() AS file_id", "string(zip_id) AS archive_name", "*"))
+
+
 def is_run_file(suffix: str) -> Column:
     return F.col("file_path").endswith(suffix) & F.col("file_path").contains("/")
 
@@ -151,27 +188,62 @@ def _split_bodies(members: DataFrame) -> DataFrame:
 def _stream_files(members: DataFrame) -> DataFrame:
     """Read files and zip members into the same chunks, holding no more than one chunk in memory."""
 
-    def chunks_of(member: dict, file: BinaryIO) -> Iterator[pa.RecordBatch]:
-        with io.TextIOWrapper(file, encoding="utf-8-sig", errors="replace", newline="\n") as text:
-            lines = filter(None, (line.removesuffix("\n").removesuffix("\r") for line in text))
-            head = {**{name: member[name] for name in _FILE}, "header": next(lines, None)}
-            for i, chunk in enumerate(batched(lines, LINES_PER_CHUNK)):
-                yield pa.RecordBatch.from_pylist([{**head, "first_line": 1 + i * LINES_PER_CHUNK, "lines": chunk}])
+    def chunks_of(member: dict, header: str | None, records: Iterator[str]) -> Iterator[pa.RecordBatch]:
+        head, first_line = {**{name: member[name] for name in _FILE}, "header": header}, member["lines_before"] or 1
+        for i, chunk in enumerate(batched(records, LINES_PER_CHUNK)):
+            yield pa.RecordBatch.from_pylist([{**head, "first_line": first_line + i * LINES_PER_CHUNK, "lines": chunk}])
+
+    def from_ranges(file: BinaryIO, parts: list[dict]) -> Iterator[pa.RecordBatch]:
+        header = next(_lines(file), None)
+        for part in parts:
+            lines = _lines(file, part["start"], part["end"])
+            yield from chunks_of(part, header, lines if part["lines_before"] else islice(lines, 1, None))
+
+    def from_zip(file: BinaryIO, parts: list[dict]) -> Iterator[pa.RecordBatch]:
+        with zipfile.ZipFile(file) as archive:
+            for part in parts:
+                lines = _lines(io.BufferedReader(archive.open(archive.infolist()[part["member_no"]])))
+                yield from chunks_of(part, next(lines, None), lines)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri, group in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("uri")):
-            wanted = list(group)
-            if wanted[0]["member_no"] is None:
-                yield from chunks_of(wanted[0], open_file(uri))
-                continue
-            with open_file(uri) as file, zipfile.ZipFile(file) as archive:
-                for member in wanted:
-                    yield from chunks_of(member, archive.open(archive.infolist()[member["member_no"]]))
+            with io.BufferedReader(open_file(uri)) as file:
+                parts = list(group)
+                yield from (from_ranges if parts[0]["member_no"] is None else from_zip)(file, parts)
 
-    spark = members.sparkSession
-    ship_package(spark)
-    members = materialize(members.select(*_FILE, "uri", "member_no"))
-    # The listing is tiny next to the files, so their number sets the task count. One archive spans many tasks.
-    tasks = min(max(spark.sparkContext.defaultParallelism, members.count() // FILES_PER_TASK), MAX_TASKS)
+    ranges, tasks = _byte_ranges(members)
     schema = "file_id bigint, machine string, dataset string, header string, first_line bigint, lines array<string>"
-    return members.repartition(tasks, "file_id").sortWithinPartitions("uri", "member_no").mapInArrow(read, schema)
+    return ranges.repartition(tasks, "file_id", "start").sortWithinPartitions("uri", "member_no").mapInArrow(read, schema)
+
+
+def _byte_ranges(members: DataFrame) -> tuple[DataFrame, int]:
+    """The members cut into ranges from ``start`` to ``end``, each with its ``lines_before``, and a number of tasks."""
+
+    def count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (row for batch in batches for row in batch.to_pylist()):
+            with io.BufferedReader(open_file(part["uri"])) as file:
+                lines = sum(1 for _ in _lines(file, part["start"], part["end"]))
+            yield pa.record_batch({"file_id": [part["file_id"]], "start": [part["end"]], "lines": [lines]})
+
+    ship_package(members.sparkSession)
+    starts = f"explode(sequence(0, greatest(size - 1, 0), {RANGE_BYTES})) AS start"
+    cut = members.selectExpr(*_FILE, "uri", "member_no", "size", starts)
+    ranges = materialize(cut.withColumn("end", F.col("start") + RANGE_BYTES))
+    # The listing is tiny next to the files, so their number sets the task count. One archive spans many tasks.
+    wanted = ranges.selectExpr(f"count(*) div {FILES_PER_TASK} + count_if(end < size)").first()[0]
+    tasks = min(max(members.sparkSession.sparkContext.defaultParallelism, wanted), MAX_TASKS)
+    full = ranges.where("end < size").repartition(tasks, "file_id", "start")
+    counts = full.mapInArrow(count_lines, "file_id bigint, start bigint, lines bigint")
+    before = F.sum("lines").over(Window.partitionBy("file_id").orderBy("start")).alias("lines_before")
+    return ranges.join(counts.select("file_id", "start", before), ["file_id", "start"], "left"), tasks
+
+
+def _lines(file: BinaryIO, start: int = 0, end: float = math.inf) -> Iterator[str]:
+    """The non-empty lines whose first byte lies in a range, without line ends and byte-order mark."""
+    file.seek(max(start - 1, 0))
+    position = start - 1 + len(file.readline()) if start else 0
+    while position < end and (raw := file.readline()):
+        line = raw.decode("utf-8" if position else "utf-8-sig", "replace").removesuffix("\n").removesuffix("\r")
+        position += len(raw)
+        if line:
+            yield line

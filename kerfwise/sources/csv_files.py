@@ -1,4 +1,4 @@
-"""Headed CSV files in the dialect that other tools expect: commas, doubled quotes, and spaces that are part of a text."""
+"""Headed CSV files in the dialect that other tools expect: commas, doubled quotes, nothing trimmed."""
 
 from functools import reduce
 from operator import or_
@@ -10,7 +10,7 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "error") -> bool:
-    """Write ``rows`` into the folder ``path``. Returns whether a record spans several lines, as readers need to know."""
+    """Write ``rows`` into the folder ``path``. Returns whether a record spans several lines."""
     breaks = (F.col(f"`{name}`").rlike("[\r\n]") for name, kind in rows.dtypes if kind == "string")
     written = Observation()
     observed = rows.observe(written, F.count_if(reduce(or_, breaks, F.lit(False))).alias("multi_line"))

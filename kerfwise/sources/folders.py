@@ -11,11 +11,11 @@ from kerfwise.operators.layout import local_table, materialize, union_all
 from kerfwise.session import ship_package
 from kerfwise.sources.files import exists, locate, locate_in_task, qualified
 
-_ENTRIES = "path string, uri string, modified bigint, is_folder boolean"
+_ENTRIES = "path string, uri string, size bigint, modified bigint, is_folder boolean"
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file at or below ``root``: its ``path``, its escaped ``uri`` and when it was ``modified``.
+    """Every file at or below ``root``: its ``path``, its escaped ``uri``, its ``size`` and when it was ``modified``.
 
     Spark's own listing would leave out empty files and names that start with ``_`` or ``.``. Here the folders of each
     level are shared among tasks, and no file is opened.
@@ -28,6 +28,7 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
                 {
                     "path": f"{folder['path']}/{entry.base_name}",
                     "uri": f"{folder['uri']}/{quote(entry.base_name)}",
+                    "size": entry.size or 0,
                     "modified": entry.mtime_ns or 0,
                     "is_folder": entry.type == FileType.Directory,
                 }
@@ -40,7 +41,7 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
         raise FileNotFoundError(f"{root} does not exist")
     ship_package(spark)
     (system, location), path = locate(spark, root), qualified(spark, root)
-    levels = [local_table(spark, [(path, quote(path, safe="/:@"), 0, system.isDirectory(location))], _ENTRIES)]
+    levels = [local_table(spark, [(path, quote(path, safe="/:@"), 0, 0, system.isDirectory(location))], _ENTRIES)]
     while not (folders := levels[-1].where("is_folder")).isEmpty():
         shared = folders.repartition(spark.sparkContext.defaultParallelism, "uri")
         levels.append(materialize(shared.mapInArrow(children, _ENTRIES)))

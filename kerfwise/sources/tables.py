@@ -21,6 +21,7 @@ SCHEMAS = {
     ),
     "machines": "machine string, site string, built_year int",
     "archive_files": "file_id bigint, archive_name string, file_path string, body string",
+    "archive_zips": "zip_id bigint, archive_name string, content binary",
     "process_readings": (
         f"udi bigint, product_id string, product_type string, {_typed(MEASURES, 'double')}, machine_failure int"
     ),

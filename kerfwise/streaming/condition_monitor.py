@@ -31,6 +31,7 @@ class ConditionMonitor:
         return self._verdicts.latest().drop("batch")
 
     def _judge(self, batch: int, samples: DataFrame) -> None:
-        changed = self._features.merge(batch, samples, self._labels).join(encode_cut_settings(self._labels), "segment_id")
-        inputs = changed.select("segment_id", "n_points", segment_inputs(self._model.scaler).alias("inputs"))
+        changed = self._features.merge(batch, samples, self._labels)
+        cuts = changed.join(encode_cut_settings(self._labels), "segment_id")
+        inputs = cuts.select("segment_id", "n_points", segment_inputs(self._model.scaler).alias("inputs"))
         self._verdicts.write(batch, self._model.predict(inputs).drop("probabilities"))

@@ -15,7 +15,8 @@ from tests.odd_tables import write_odd_tables
 
 # Every query prepares and trains all that it needs. Tests of what comes after that do so once for each set of tables.
 SHARED_STEPS = {
-    name: cache(getattr(requests, name)) for name in ("segment_dataset", "life_dataset", "status_service", "life_service")
+    name: cache(getattr(requests, name))
+    for name in ("segment_dataset", "life_dataset", "status_service", "life_service")
 }
 
 
@@ -47,16 +48,16 @@ def odd_tables(tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def small_ensembles() -> Iterator[None]:
     """Fewer trees and shared preparation, for the tests of what is built around the models."""
-    brief_boosting = {"rounds": range(2, 5), "depth": range(3, 6), "learning_rate": Between(0.2, 0.3), "row_share": (1.0,)}
-    brief_forest = {"trees": (20, 30), "depth": (5, 7), "min_leaf": (2, 4), "inputs_per_node": ("sqrt",)}
+    boosting = {"rounds": range(2, 5), "depth": range(3, 6), "learning_rate": Between(0.2, 0.3), "row_share": (1.0,)}
+    forest = {"trees": (20, 30), "depth": (5, 7), "min_leaf": (2, 4), "inputs_per_node": ("sqrt",)}
     with pytest.MonkeyPatch.context() as patch:
         patch.setitem(life_table.DEFAULT_SETTINGS, "boosting", BoostingSettings(rounds=12, learning_rate=0.4))
         patch.setitem(life_table.DEFAULT_SETTINGS, "forest", ForestSettings(trees=10, depth=8))
         patch.setitem(segment_matrix.DEFAULT_SETTINGS, "boosting", BoostingSettings(rounds=3))
         patch.setitem(segment_matrix.DEFAULT_SETTINGS, "forest", ForestSettings(trees=100))
         for plan in (life_table, segment_matrix):
-            patch.setitem(plan.SEARCH_SPACES, "boosting", brief_boosting)
-            patch.setitem(plan.SEARCH_SPACES, "forest", brief_forest)
+            patch.setitem(plan.SEARCH_SPACES, "boosting", boosting)
+            patch.setitem(plan.SEARCH_SPACES, "forest", forest)
         for module in (models, requests, streams):
             for name in SHARED_STEPS.keys() & vars(module):
                 patch.setattr(module, name, SHARED_STEPS[name])

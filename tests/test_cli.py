@@ -44,7 +44,8 @@ def test_chosen_sites_and_machines_are_held_out_and_exported(spark, odd_tables,
     sites = matrix.join(spark.read.parquet(f"{odd_tables}/machines.parquet"), "machine").select("site", "split")
     assert set(sites.dropna().collect()) == {("lab_a", "train"), ("lab_b", "test"), ("plant", "val")}
     assert matrix.count() == matrix.select("segment_id").distinct().count()
-    assert balanced.columns == [*(name for name in matrix.columns if "__" in name), "label", "split", "row_no", "synthetic"]
+    features = [name for name in matrix.columns if "__" in name]
+    assert balanced.columns == [*features, "label", "split", "row_no", "synthetic"]
     assert "'p': 'val'" in (tmp_path / "datasets" / "manifest.json").read_text()
 
 

@@ -24,7 +24,7 @@ from tests.support import settings
 def test_only_a_table_of_few_bytes_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(layout, "MAX_BROADCAST_BYTES", 20_000)
     rows = spark.range(10, numPartitions=1)
-    narrow, wide = materialize(rows), materialize(rows.selectExpr("id", "transform(sequence(1, 999), i -> rand()) AS x"))
+    narrow, wide = materialize(rows), materialize(rows.selectExpr("id", "transform(sequence(1, 999), i -> rand()) x"))
     joins = [join_stored(spark.range(99), side, ["id"]) for side in (narrow, wide)]
     assert ["broadcast" in str(join._jdf.queryExecution().analyzed()) for join in joins] == [True, False]
 

@@ -72,7 +72,8 @@ def test_the_whole_service_logs_every_accepted_request_once(spark, folder, statu
 
 def test_most_requests_are_normal_and_anomalies_vibrate_more(spark, tables):
     asked = read_table(spark, tables, "status_requests").selectExpr("request_id", "signals['smarms__std'] AS spread")
-    rows = requests.score_status_requests(spark, tables).where("label >= 0").join(asked.distinct(), "request_id").toPandas()
+    answered = requests.score_status_requests(spark, tables).where("label >= 0")
+    rows = answered.join(asked.distinct(), "request_id").toPandas()
     spreads = rows.groupby("label").spread.mean()
     assert len(rows) >= 100 and 0.6 <= (rows.label == 0).mean() <= 0.95 and spreads[1] > spreads[0]
 
@@ -90,13 +91,14 @@ def test_the_acceptance_run_finds_every_answer_in_the_log(spark, tables):
     diagnosis, life, status = (group for _, group in logged.groupby("kind"))
     assert sorted(logged.log_id) == list(range(1, len(logged) + 1)) and diagnosis.log_id.tolist() == [len(logged)]
     assert {*status.split, *life.split} == {"test"} and len(logged) > 0.98 * (rows.split == "test").sum()
-    assert macro_f1(status.true_value, status.served_value) > 0.5 and r_squared(life.true_value, life.served_value) > 0.55
+    assert macro_f1(status.true_value, status.served_value) > 0.5
+    assert r_squared(life.true_value, life.served_value) > 0.55
     assert not rows.duplicated(["kind", "source_id"]).any() and rows[rows.log_id.isna()].served_value.isna().all()
 
 
 def test_the_monitor_agrees_with_training(spark, tables):
     monitored = streams.stream_condition_monitor(spark, tables).drop("n_points")
-    trained = train_status_forest(spark, tables).selectExpr(*monitored.columns[:-1], "greatest(p0, p1, p2) AS confidence")
+    trained = train_status_forest(spark, tables).selectExpr(*monitored.columns[:-1], "greatest(p0, p1, p2) confidence")
     assert_same_rows(monitored, trained)
 
 

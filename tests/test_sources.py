@@ -1,5 +1,6 @@
 """Reading files. All file contents here are made up for the tests, the damaged ones on purpose."""
 
+import io
 import json
 import zipfile
 from math import inf
@@ -7,11 +8,12 @@ from math import inf
 import pytest
 
 from kerfwise.plans.segment_matrix import prepare_archives
+from kerfwise.queries import archives as archive_queries
 from kerfwise.sources import archives, knowledge
 from kerfwise.sources.manifest import ManifestEntry, read_manifest, upsert_entry
 from kerfwise.sources.process_csv import HEADERS, read_process_csv, write_process_csv
 from tests.odd_tables import KNOWLEDGE, archive_files
-from tests.support import assert_same_rows, settings, table
+from tests.support import assert_same_rows, deliver, settings, table
 
 LONG_FILE = {
     "file_id": 99,
@@ -20,9 +22,10 @@ LONG_FILE = {
     "body": "watt,time\n" + "".join(f"{-i},{i}\n\n" for i in range(1, 2 * archives.LINES_PER_CHUNK + 2)),
 }
 # Runs that Spark's own file listing would not show in full.
+SHY_SIGNALS = {"m/_x": "time\n1", "m/.x": "time\n2", "_m/5%41": "time\n3", "m/e": ""}
 SHY_FILES = [
     {"file_id": 100 + 2 * run + number, "archive_name": "one.zip", "file_path": f"{folder}/{name}", "body": body}
-    for run, (folder, signal) in enumerate([("m/_x", "time\n1"), ("m/.x", "time\n2"), ("_m/5%41", "time\n3"), ("m/e", "")])
+    for run, (folder, signal) in enumerate(SHY_SIGNALS.items())
     for number, (name, body) in enumerate([("mtc.csv", signal), ("_label.csv", "start,end,label\n0,9,1")])
 ]
 
@@ -45,7 +48,8 @@ def test_zip_archives_read_like_the_table_of_their_members(spark, tmp_path):
     assert_same_runs(listed, held)
 
 
-def test_a_folder_tree_reads_like_the_table_of_its_files(spark, tmp_path):
+def test_a_folder_tree_reads_like_the_table_of_its_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "RANGE_BYTES", 5000)
     files = [file for file in [*archive_files(), LONG_FILE, *SHY_FILES] if file["archive_name"] == "one.zip"]
     for file in files:
         (tmp_path / file["file_path"]).parent.mkdir(parents=True, exist_ok=True)
@@ -54,6 +58,27 @@ def test_a_folder_tree_reads_like_the_table_of_its_files(spark, tmp_path):
     assert_same_runs(listed, held)
 
 
+def test_byte_ranges_of_any_size_share_out_each_line_once():
+    file = io.BytesIO("\ufeff\nh\r\n\n刀具,1\r\nb\n\n\nlast".encode())
+    for size in range(1, 40):
+        lines = [line for start in range(0, 40, size) for line in archives._lines(file, start, start + size)]
+        assert lines == ["h", "刀具,1", "b", "last"]
+
+
+def test_the_intake_report_survives_broken_zips(spark, tmp_path):
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        archive.writestr("m/d/mtc.csv", "time\n1\n2\n3\n")
+        archive.writestr("m/d/label.csv", "start,end,label\n1,2,0\n2,3,1\n3,4,1\n")
+        archive.writestr("m/d/film.mp4", "intact film")
+    whole = content.getvalue()
+    variants = [whole, whole.replace(b"intact", b"broken"), whole.replace(b"time", b"tame"), whole[:-30], b"", None]
+    rows = [{"zip_id": i, "archive_name": "a", "content": variant} for i, variant in enumerate(variants)]
+    deliver(tmp_path, "archive_zips", rows)
+    report = sorted(archive_queries.zip_intake_report(spark, str(tmp_path)).collect())
+    assert [row[2:] for row in report] == [(3, 0, 2), (3, 0, 2), (3, 1, 0), (0, 0, 0), (0, 0, 0), (0, 0, 0)]
+
+
 def test_lines_are_numbered_across_chunks(spark):
     records = archives.read_signal_files(table(spark, "archive_files", [LONG_FILE])).select("line_no", "time_s", "watt")
     assert sorted(records.collect()) == [(i, i, -i) for i in range(1, 2 * archives.LINES_PER_CHUNK + 2)]
