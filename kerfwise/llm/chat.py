@@ -92,7 +92,7 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; one row for each ``conv_id`` and ``part``.
 
     ``segments`` lists pieces of ``text`` with their ``loss`` flag, and the column ``text`` joins them. Part n holds
-    the turns numbered from n * ``part_turns``, so most conversations are one row. ``valid``, ``problem``
+    the turns numbered from n * ``part_turns``, so ``n_parts`` is mostly 1. ``valid``, ``problem``
     (``out_of_order`` or ``unfinished``) and ``bad_turn`` judge the whole conversation; invalid ones are formatted too.
 
     A null role or text counts as empty. Turns without a number come last, in the part null. Turns with equal numbers,
@@ -111,7 +111,8 @@ def format_conversations(
         parts(*heading, or_empty("text").alias("text"))
         .join(_verdicts(parts(*heading), template), "place")
         .withColumn("segments", F.concat(F.array(_segment(F.lit(template.begin))), spoken))
-        .select("place.*", "segments", F.array_join("segments.text", "").alias("text"), "valid", "problem", "bad_turn")
+        .withColumn("text", F.array_join("segments.text", ""))
+        .select("place.*", "n_parts", "segments", "text", "valid", "problem", "bad_turn")
     )
 
 
@@ -188,6 +189,7 @@ def _verdicts(parts: DataFrame, template: Template) -> DataFrame:
     stuck, valid = F.col("end.state") == _STUCK, F.col("end.state").isin(*map(numbers.get, template.final_states))
     return ends.select(
         F.explode("place").alias("place"),
+        F.size("place").alias("n_parts"),
         valid.alias("valid"),
         F.when(stuck, "out_of_order").when(~valid, "unfinished").alias("problem"),
         F.when(stuck, F.col("end.turn")).alias("bad_turn"),
