@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerfwise.llm.tables import store
+from kerfwise.llm.tables import join_summary, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,12 +25,13 @@ def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to its smallest one."""
-    return edges.join(_lowest_neighbours(edges, "low"), "low", "left").selectExpr("high", "nvl(lowest, low) AS low")
+    joined = join_summary(edges, _lowest_neighbours(edges, "low"), "low", "left")
+    return joined.selectExpr("high", "nvl(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node hands its other smaller neighbours to its smallest one."""
-    joined = edges.join(_lowest_neighbours(edges, "high"), "high")
+    joined = join_summary(edges, _lowest_neighbours(edges, "high"), "high")
     return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
 
 

@@ -30,7 +30,7 @@ from xxhash import xxh3_128_digest
 from kerfwise.llm.batches import Words, extend_hashes, from_lists, offsets_of, run_starts, slices, to_lists
 from kerfwise.llm.components import connected_components
 from kerfwise.llm.expressions import texts_of
-from kerfwise.llm.tables import store
+from kerfwise.llm.tables import join_summary, store
 from kerfwise.operators.arrays import to_numpy
 from kerfwise.operators.layout import Side, join_stored, tiled_cogroup
 from kerfwise.session import ship_package
@@ -78,7 +78,8 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     sketches = store(_shingle_sets(texts, likeness.shingle_words, likeness.sketch_size))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").withColumnRenamed("doc_id", "node")
     firsts = linkable.groupBy("digest").agg(F.min("node").alias("other"), F.count("*").alias("size"))
-    copies = store(linkable.join(firsts.where("size > 1"), "digest").where("node != other").select("node", "other"))
+    grouped = join_summary(linkable, firsts.where("size > 1"), "digest")
+    copies = store(grouped.where("node != other").select("node", "other"))
     distinct = join_stored(linkable, copies, ["node"], "left_anti").select("node", "values")
 
     estimate = _Overlap(likeness.lowest_estimate, likeness.sketch_size)
@@ -216,7 +217,7 @@ def _spokes(members: DataFrame) -> DataFrame:
     """Each ``node`` of a ``group`` of ``members``, but for the most typical one, with that one as its ``other``."""
     figures = map(F.expr, ["max_by(node, (typicality, ~node)) AS other", "count(*) AS members"])
     centres = members.groupBy("group").agg(*figures)
-    return store(members.join(centres, "group").where("node != other").drop("typicality"))
+    return store(join_summary(members, centres, "group").where("node != other").drop("typicality"))
 
 
 def _spanning_links(spokes: DataFrame, sets: DataFrame, overlap: _Overlap) -> DataFrame:

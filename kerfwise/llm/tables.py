@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerfwise.operators.layout import materialize
+from kerfwise.operators.layout import join_stored, materialize
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -24,6 +24,14 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join an aggregate back to rows in which ``key`` may be hot.
+
+    Spark splits a hot key among tasks only if neither side comes straight from an aggregation, so this one is stored.
+    """
+    return join_stored(rows, store(summary), [key], how)
+
+
 def with_total_before(rows: DataFrame, name: str, amount: Column, order: Sequence[Column | str]) -> DataFrame:
     """Add the sum of ``amount`` over all rows that come earlier in ``order``, which must have no ties.
 
