@@ -1,7 +1,9 @@
 """Column expressions that the corpus operators share. All of them run in the JVM."""
 
+import json
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,21 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("bigint")
 
 
+def constant(value: Any, schema: str) -> Column:
+    """A nested value of bounded size as one literal. ``lit`` would make an expression of each of its elements."""
+    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), schema, {"mode": "FAILFAST"})
+
+
+def last_not_above(ascending: Column, length: int, value: Column) -> Column:
+    """By binary search, the last position in an array of ``length`` elements that is at most ``value``; else 0."""
+
+    def advanced(at: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, at + step) <= value, at + step).otherwise(at)
+
+    steps = [1 << bit for bit in range(length.bit_length(), -1, -1)]
+    return F.aggregate(F.lit(steps), F.lit(0), advanced)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Inside a lambda, Spark would compute it again at each mention."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

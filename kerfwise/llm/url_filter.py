@@ -2,6 +2,7 @@
 
 Each rule becomes a regular expression and is filed under one token that every URL it fits must contain: the one that
 the fewest URLs of the table have. A URL's tokens fetch the rules filed under them, and only those are run.
+An index of up to ``MAX_INDEX_BYTES`` goes to the pages, none of which is shuffled. A larger one is joined to them.
 
 A rule has an ``action`` (allow or block), a ``host`` and a ``path``. It fits its host and all subdomains if the URL's
 path starts with its own. ``*`` stands for any characters; a null or empty host or path fits everything. The longest
@@ -11,11 +12,13 @@ fitting rule wins; among equally long ones, block beats allow, and then the firs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerfwise.llm.expressions import ascii_lower, or_empty
-from kerfwise.llm.tables import store
-from kerfwise.operators.layout import join_stored
+from kerfwise.llm.expressions import ascii_lower, constant, or_empty
+from kerfwise.llm.tables import join_summary, store
+from kerfwise.operators.layout import collect_few, join_stored
 
 ACTIONS = ("allow", "block")
+# As JSON, which is some 30,000 rules. This chooses the plan, and has no effect on the result.
+MAX_INDEX_BYTES = 4 << 20
 
 _URL = "://([^/?#]*)([^?#]*)"
 _SEPARATORS = "[^A-Za-z0-9]+"
@@ -51,14 +54,39 @@ def index_rules(rules: DataFrame, pages: DataFrame) -> DataFrame:
 def _judged(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
     if default not in ACTIONS:
         raise ValueError(f"the default must be one of {ACTIONS}, got {default!r}")
-    rows = pages.select(F.struct("*").alias("row"), _page())
+    rows, index = pages.select(F.struct("*").alias("row"), _page()), index_rules(rules, pages)
+    count, size = index.selectExpr("count(*)", "nvl(sum(octet_length(to_json(struct(*)))), 0)").first()
+    matched = _look_up_winners(rows, index, 2 * count + 1) if size <= MAX_INDEX_BYTES else _join_winners(rows, index)
+    return matched.select("row", "page", "winner.rule", F.coalesce("winner.action", F.lit(default)).alias("verdict"))
+
+
+def _look_up_winners(rows: DataFrame, index: DataFrame, slots: int) -> DataFrame:
+    """Add each row's ``winner`` from a hash table of the index. A map would not do: Spark searches those linearly."""
+
+    def slot_of(token: Column) -> Column:
+        return F.pmod(F.hash(token), F.lit(slots))
+
+    filed = [[] for _ in range(slots)]
+    for slot, entry in collect_few(index.select(slot_of(F.col("token")), F.struct("*")), slots):
+        filed[slot].append(entry.asDict())
+    table = constant(filed, f"array<array<{index.schema.simpleString()}>>")
+    fetched = F.transform(_tokens(), lambda token: F.filter(table[slot_of(token)], lambda entry: entry.token == token))
+    fitting = F.filter(F.flatten(fetched), lambda entry: F.regexp_like(_address(), entry.regex))
+    return rows.withColumn("winner", F.array_min(F.transform(fitting, _precedence)))
+
+
+def _join_winners(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """The same for an index of any size. With the page's id in the key, no busy host or much repeated URL is hot."""
     tokens = rows.select("page", F.explode(_tokens()).alias("token"))
-    fitting = join_stored(tokens, index_rules(rules, pages), ["token"]).where(F.regexp_like(_address(), "regex"))
-    precedence = F.struct(-F.length("rule"), F.col("action") != "block", "rule", "action")
-    # The key holds the page's id, so that neither a busy host nor a much repeated URL is a hot key.
-    winners = fitting.groupBy("page").agg(F.min(precedence).alias("winner"))
-    verdict = F.coalesce("winner.action", F.lit(default)).alias("verdict")
-    return rows.join(winners, "page", "left").select("row", "page", "winner.rule", verdict)
+    fitting = join_stored(tokens, index, ["token"]).where(F.regexp_like(_address(), "regex"))
+    winners = fitting.groupBy("page").agg(F.min(_precedence(F.struct("rule", "action"))).alias("winner"))
+    return join_summary(rows, winners, "page", "left")
+
+
+def _precedence(entry: Column) -> Column:
+    """What rules are compared by; the least wins."""
+    rule, action = entry.rule.alias("rule"), entry.action.alias("action")
+    return F.struct(-F.length(entry.rule), entry.action != "block", rule, action)
 
 
 def _page() -> Column:

@@ -5,11 +5,11 @@ from random import Random
 import pytest
 from pyspark.errors import PySparkException
 
-from kerfwise.llm import queries
+from kerfwise.llm import queries, url_filter
 from kerfwise.llm.queries_sql import URL_VERDICTS_SQL
 from kerfwise.llm.url_filter import drop_blocked, index_rules, judge_urls
 from kerfwise.operators.layout import local_table
-from tests.llm.support import assert_native, documents, in_order, lower
+from tests.llm.support import assert_native, documents, in_order, lower, plan_of
 from tests.support import assert_same_rows, run_sql
 
 PAGES, RULES = "page_id bigint, url string", "action string, host string, path string"
@@ -29,7 +29,9 @@ def by_trying_every_rule(page_id: int | None, url: str | None, rules: list[tuple
     return page_id, host, path, *(min(fitting)[2:] if fitting else (None, "allow"))
 
 
-def test_the_index_loses_no_fitting_rule(spark):
+@pytest.mark.parametrize("index_bytes", [url_filter.MAX_INDEX_BYTES, 0], ids=["looked up", "joined"])
+def test_the_index_loses_no_fitting_rule(spark, monkeypatch, index_bytes):
+    monkeypatch.setattr(url_filter, "MAX_INDEX_BYTES", index_bytes)
     random = Random(1)
 
     def pick(parts: list[str], separator: str) -> str:
@@ -53,6 +55,14 @@ def test_the_index_loses_no_fitting_rule(spark):
     assert in_order(kept.select("page_id")) == in_order(row[:1] for row in expected if row[4] == "allow")
 
 
+def test_pages_are_not_shuffled_for_a_long_block_list(spark):
+    rules = local_table(spark, [("block", f"site{number}.example", "/") for number in range(0, 40_000, 2)], RULES)
+    pages = spark.range(40_000).selectExpr("id AS page_id", "'https://www.site' || id || '.example/a' AS url")
+    kept = drop_blocked(pages, rules)
+    assert not re.search("Exchange|Join|from_json", plan_of(kept))
+    assert sorted(row.page_id for row in kept.collect()) == list(range(1, 40_000, 2))
+
+
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     urls = ["h://www.shop.com/en/1", "h://www.news.com/en/2", "h://www.news.com/de/3"]
     rules = [("block", "www.shop.com", "/en/"), ("block", "news.com", "/de"), ("allow", "*", "/d*")]
