@@ -2,23 +2,34 @@
 
 The documents are laid end to end by ``doc_id`` and divided into shards of equal text size. Within a shard, dynamic
 programming chooses the cuts that minimise the padding plus a penalty for every cut inside a document.
+
+The layout is worked out from the sizes alone. Each task gets a stretch of consecutive shards, and a text finds its
+stretch among their first keys, of which there are at most ``MAX_TASKS``. So texts are never joined to anything, and
+are shuffled once; twice if repeated rows have to be numbered first.
 """
 
+import math
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from kerfwise.llm.expressions import texts_of
+from kerfwise.llm.batches import offsets_of, run_starts
+from kerfwise.llm.expressions import constant, last_not_above, texts_of
 from kerfwise.llm.tables import store, with_total_before
 from kerfwise.llm.vocabulary import Encoded, shared_encoder
-from kerfwise.operators.layout import MAX_TASKS, join_stored
+from kerfwise.operators.arrays import to_numpy
+from kerfwise.operators.layout import MAX_FAN_OUT, MAX_TASKS, collect_few
 from kerfwise.session import ship_package
 
+# The order of the rows. Spark and Python compare such arrays alike.
+_KEY = "array(copy, bigint(doc_id IS NOT NULL), nvl(doc_id, 0), digest) AS key"
 _PIECES = (
     "doc_id bigint, copy bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, sequence_tokens bigint, ids binary"
@@ -53,21 +64,29 @@ def pack_documents(docs: DataFrame, tokenizer: str, packing: Packing) -> DataFra
     numbered by ``copy`` from 0; all second copies follow all first ones, like another epoch.
     """
     ship_package(docs.sparkSession)
-    texts = texts_of(docs).select(F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key"), "text")
-    sizes = store(texts.groupBy("key", (F.octet_length("text") + 1).alias("size")).count())
+    texts = texts_of(docs).selectExpr("*", "xxhash64(text) AS digest", "octet_length(text) + 1 AS size")
+    sizes = store(texts.groupBy("doc_id", "digest", "size").count())
     total_size, most_copies = sizes.selectExpr("nvl(sum(size * count), 0)", "nvl(max(count), 0)").first()
-    copies = sizes.selectExpr("key", "size", "explode(sequence(0, count - 1)) AS copy")
-    laid_out = with_total_before(copies, "position", F.col("size"), ["copy", "key"])
-    places = store(laid_out.selectExpr("key", "copy", "position", f"int(position div {packing.shard_bytes}) AS shard"))
-
-    def packed(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("position")
-        return _pieces(shard, shared_encoder(tokenizer).encode(shard["text"].combine_chunks()), packing)
-
-    placed = join_stored(texts.dropDuplicates(["key"]) if most_copies > 1 else texts, places, ["key"])
-    tasks = min(total_size // packing.shard_bytes + 1, MAX_TASKS)
-    shards = placed.select("key.doc_id", "copy", "position", "shard", "text").repartitionById(tasks, "shard")
-    return shards.groupBy("shard").applyInArrow(packed, _PIECES)
+    stretch_bytes = (total_size // packing.shard_bytes // MAX_TASKS + 1) * packing.shard_bytes
+    tasks = total_size // stretch_bytes + 1
+    firsts = _first_rows(_copies(sizes, most_copies, tasks), stretch_bytes)
+    starts = [first.position for first in firsts]
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, parts in groupby(_by_shard(batches, starts, packing.shard_bytes), key=itemgetter(0)):
+            shard = pa.Table.from_batches([part for _, part in parts])
+            encoded = shared_encoder(tokenizer).encode(shard["text"].combine_chunks())
+            yield from _pieces(number, shard, encoded, packing).to_batches()
+
+    if most_copies > 1:
+        counted = texts.groupBy("doc_id", "digest", "size").agg(F.first("text"), F.count("*"))
+        numbered = _copies(counted.toDF("doc_id", "digest", "size", "text", "count"), most_copies, tasks)
+    else:
+        numbered = texts.selectExpr("*", "0L AS copy")
+    first_keys = constant([first.key for first in firsts], "array<array<bigint>>")
+    keyed = numbered.selectExpr("doc_id", "copy", "size", "text", _KEY)
+    placed = keyed.withColumn("stretch", last_not_above(first_keys, len(firsts), F.col("key")))
+    return placed.repartitionById(tasks, "stretch").sortWithinPartitions("key").drop("key").mapInArrow(packed, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -107,6 +126,37 @@ def best_cuts(positions: Sequence[int], penalties: Sequence[int], window: int) -
     return cuts[::-1]
 
 
+def _copies(counted: DataFrame, most: int, tasks: int) -> DataFrame:
+    """Each row ``count`` times, numbered by ``copy``. The copies of a much repeated row are made by many tasks."""
+    stride = max(math.isqrt(most), MAX_FAN_OUT)
+    lots = counted.selectExpr("*", f"explode(sequence(0, count - 1, {stride})) AS first")
+    if most > stride:
+        is_hot = F.col("count") > stride
+        lots = lots.where(~is_hot).union(lots.where(is_hot).repartition(tasks, "digest", "first"))
+    return lots.selectExpr("*", f"explode(sequence(first, least(first + {stride}, count) - 1)) AS copy")
+
+
+def _first_rows(sizes: DataFrame, stretch_bytes: int) -> list[Row]:
+    """The ``key`` and ``position`` of the first row that starts in each stretch, in order."""
+    laid_out = with_total_before(sizes.selectExpr(_KEY, "size"), "position", F.col("size"), ["key"])
+    stretches = laid_out.groupBy(F.expr(f"position div {stretch_bytes}"))
+    firsts = stretches.agg(F.min(F.struct("position", "key")).alias("first")).select("first.*")
+    return sorted(collect_few(firsts, MAX_TASKS))
+
+
+def _by_shard(
+    batches: Iterator[pa.RecordBatch], starts: Sequence[int], shard_bytes: int
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut the ordered rows of one stretch wherever a shard begins, and give each part its shard's number."""
+    read = 0
+    for batch in filter(len, batches):
+        offsets = read + offsets_of(to_numpy(batch["size"]))
+        numbers = (starts[batch["stretch"][0].as_py()] + offsets[:-1]) // shard_bytes
+        for first, end in pairwise([*run_starts(numbers), len(batch)]):
+            yield int(numbers[first]), batch.slice(first, end - first)
+        read = offsets[-1]
+
+
 def _cut_offers(bounds: np.ndarray, sentence_ends: np.ndarray, packing: Packing) -> tuple[list[int], list[int]]:
     """The positions at which a shard may be cut, and their penalties."""
     natural = np.sort(np.concatenate([bounds, sentence_ends]))
@@ -119,7 +169,7 @@ def _cut_offers(bounds: np.ndarray, sentence_ends: np.ndarray, packing: Packing)
     return positions.tolist(), penalties[firsts].tolist()
 
 
-def _pieces(shard: pa.Table, encoded: Encoded, packing: Packing) -> pa.Table:
+def _pieces(number: int, shard: pa.Table, encoded: Encoded, packing: Packing) -> pa.Table:
     ids = np.insert(encoded.ids, encoded.offsets[1:], packing.end_id).astype("<u4")
     bounds = encoded.offsets + np.arange(len(encoded.offsets))
     # A document's last sentence keeps the end id, and the others move up by the end ids before them.
@@ -136,7 +186,7 @@ def _pieces(shard: pa.Table, encoded: Encoded, packing: Packing) -> pa.Table:
             "start": edges[:-1] - bounds[documents],
             "length": np.diff(edges),
             "doc_tokens": np.diff(bounds)[documents],
-            "sequence_id": (shard["shard"][0].as_py() << 32) + sequences,
+            "sequence_id": (number << 32) + sequences,
             "offset": edges[:-1] - cuts[sequences],
             "sequence_tokens": np.diff(cuts)[sequences],
             "ids": pa.Array.from_buffers(pa.binary(), len(documents), buffers),

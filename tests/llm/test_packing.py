@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from kerfwise.llm import queries
+from kerfwise.llm import packing, queries
 from kerfwise.llm.packing import Packing, assemble_sequences, best_cuts, pack_documents
 from kerfwise.llm.vocabulary import read_tokenizer
-from tests.llm.support import documents, in_order, odd_rows, sample_documents
+from tests.llm.support import documents, in_order, odd_rows, plan_of, sample_documents
 
 PACKING = Packing(window=100, end_id=2, shard_bytes=20_000)
 
@@ -68,6 +68,21 @@ def test_the_layout_of_the_rows_does_not_matter(spark, tables, tokenizer):
     assert in_order(pack_documents(first, tokenizer, PACKING)) == in_order(pack_documents(second, tokenizer, PACKING))
 
 
+def test_a_task_may_hold_many_shards_and_batches(spark, tokenizer, monkeypatch):
+    docs = spark.range(-11_000, 11_000).selectExpr("id * 400000000000000 AS doc_id", "'text ' || id AS text")
+    expected = in_order(pack_documents(docs, tokenizer, PACKING))
+    monkeypatch.setattr(packing, "MAX_TASKS", 2)
+    pieces = pack_documents(docs, tokenizer, PACKING)
+    assert plan_of(pieces).count("Exchange") == 1 and "Join" not in plan_of(pieces)
+    assert in_order(pieces) == expected
+
+
+def test_every_copy_of_a_much_repeated_row_is_packed(spark, tokenizer):
+    docs = documents(spark, [(7, "once more " * 20)] * 500 + [(8, "twice")] * 2)
+    pieces = pack_documents(docs, tokenizer, PACKING).where("start = 0").orderBy("sequence_id", "offset").collect()
+    assert [(piece.copy, piece.doc_id) for piece in pieces] == sorted([*((n, 7) for n in range(500)), (0, 8), (1, 8)])
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, tokenizer):
     rows = [(1, "a " * 3), (2, "a " * 3), (3, "a " * 6)]
     pieces = pack_documents(documents(spark, rows), tokenizer, Packing(window=10, end_id=2))
