@@ -1,33 +1,44 @@
 """The knowledge base as the JSON documents in which engineers edit it."""
 
 import json
+import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerfwise.operators.ranking import number_rows
+from kerfwise.session import scratch_space
+
 TEXTS = ("status", "keywords", "cause", "solution")
 DOCUMENT_SCHEMA = (
     "description string, "
     "documents array<struct<id: string, status: string, keywords: string, cause: string, solution: string>>"
 )
+# A JSON document is written by a single task and read as a single row.
+VOLUME_BYTES = 16 << 20
 
 
-def write_knowledge_document(entries: DataFrame, folder: str, description: str, volumes: int = 1) -> None:
+def write_knowledge_document(entries: DataFrame, folder: str, description: str, volumes: int | None = None) -> None:
     """Export the entries into the new ``folder``, one on each line and without their null fields.
 
-    A JSON document is written and read by a single task, so a large base should be dealt into several ``volumes``.
+    They are dealt into ``volumes`` documents, by default one for each ``VOLUME_BYTES`` of JSON.
     """
+    spark = entries.sparkSession
     entry = F.to_json(F.struct(F.col("entry_id").alias("id"), *TEXTS), {"ignoreNullFields": "true"})
-    place = F.row_number().over(Window.partitionBy("volume").orderBy("entry_id"))
-    dealt = entries.withColumn("volume", F.pmod(F.hash("entry_id"), F.lit(volumes))).withColumn("place", place)
-    body = dealt.select("volume", F.lit(1), "place", F.concat(F.expr("if(place = 1, '  ', ', ')"), entry))
+    if volumes is None:
+        volumes = math.ceil((entries.agg(F.sum(F.octet_length(entry))).first()[0] or 1) / VOLUME_BYTES)
+    dealt = entries.select("entry_id", entry.alias("entry"), F.pmod(F.hash("entry_id"), F.lit(volumes)).alias("volume"))
     opening = f'{{"description": {json.dumps(description, ensure_ascii=False)}, "documents": ['
     head, foot = (
-        entries.sparkSession.range(volumes).select(F.col("id").cast("int"), F.lit(section), F.lit(0), F.lit(line))
+        spark.range(volumes).select(F.col("id").cast("int"), F.lit(section), F.lit(0), F.lit(line))
         for section, line in [(0, opening), (2, "]}")]
     )
-    lines = head.union(body).union(foot).toDF("volume", "section", "place", "line")
-    lines.repartitionById(volumes, "volume").sortWithinPartitions("section", "place").select("line").write.text(folder)
+    with scratch_space(spark):
+        numbered = number_rows(dealt, ["entry_id"], ["volume"], "place")
+        body = numbered.select("volume", F.lit(1), "place", F.concat(F.expr("if(place = 1, '  ', ', ')"), "entry"))
+        lines = head.union(body).union(foot).toDF("volume", "section", "place", "line")
+        ordered = lines.repartitionById(volumes, "volume").sortWithinPartitions("section", "place")
+        ordered.select("line").write.text(folder)
 
 
 def read_knowledge_document(spark: SparkSession, path: str) -> DataFrame:

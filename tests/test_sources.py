@@ -136,6 +136,16 @@ def test_the_knowledge_base_round_trips_through_valid_documents(spark, tmp_path,
     assert_same_rows(knowledge.read_knowledge_document(spark, str(folder)), entries)
 
 
+@pytest.mark.parametrize(("count", "volumes", "files"), [(0, None, 1), (5, None, 1), (4000, None, 3), (4000, 1, 1)])
+def test_the_size_of_the_knowledge_base_sets_its_default_volumes(spark, tmp_path, count, volumes, files):
+    texts = (f"repeat('刀', 800) AS {name}" for name in knowledge.TEXTS)
+    entries, folder = spark.range(count).selectExpr("string(id) AS entry_id", *texts), tmp_path / "knowledge"
+    knowledge.write_knowledge_document(entries, str(folder), "faults", **({"volumes": volumes} if volumes else {}))
+    sizes = [len(json.loads(path.read_bytes())["documents"]) for path in folder.glob("part-*")]
+    assert len(sizes) == files and max(sizes) <= 1.2 * count / files
+    assert_same_rows(knowledge.read_knowledge_document(spark, str(folder)), entries)
+
+
 def test_a_manifest_entry_wholly_replaces_its_namesake_and_no_other(spark, tmp_path):
     path = tmp_path / "manifest.json"
     for name, items in [("a", {"rows": 1, "stale": 1}), ("b", {"rows": 2**60 + 1}), ("a", {"rows": 3})]:
