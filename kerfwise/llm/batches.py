@@ -42,6 +42,11 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return to_numpy(pc.list_flatten(lists)), offsets_of(to_numpy(pc.list_value_length(lists)))
 
 
+def translated(texts: pa.Array, table: bytes) -> pa.Array:
+    """Texts, none of them null, with ASCII characters exchanged by a table from ``bytes.maketrans``."""
+    return pa.array([text.translate(table) for text in texts.cast(pa.large_binary()).to_pylist()], pa.string())
+
+
 def extend_hashes(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The 64-bit hashes of sequences after each has grown by a word. The constants are SplitMix64's."""
     mixed = sequences * np.uint64(0x9E3779B97F4A7C15) + words
