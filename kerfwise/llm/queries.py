@@ -3,18 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerfwise.llm.collocations import find_collocations
 from kerfwise.llm.exact_dedup import exact_duplicates
+from kerfwise.llm.expressions import constant
 from kerfwise.llm.language import fit_language_model
 from kerfwise.llm.mixing import Recipe, plan_mix
 from kerfwise.llm.near_dedup import Likeness, near_duplicates
 from kerfwise.llm.packing import Packing, pack_documents
 from kerfwise.llm.scoring import score_documents
+from kerfwise.llm.tables import store
 from kerfwise.llm.token_counts import count_tokens
+from kerfwise.llm.toxicity import fit_toxicity_model
 from kerfwise.llm.url_filter import judge_urls
 from kerfwise.llm.vocabulary import read_tokenizer
+from kerfwise.llm.whitening import fit_whitening, is_usable
 
 TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
+TOXIC_SCORE = 0.7
+EMBEDDING_STEPS = 256
+WHITENED_COMPONENTS = 4
+COLLOCATIONS_PER_LANGUAGE = 2000
 PACKING = Packing(window=4096, end_id=2)
 RECIPE = Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2)
 URL_RULES = """
@@ -30,9 +39,9 @@ def read_corpus_table(spark: SparkSession, tables: str, name: str = "documents")
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
-def _held_out(folds: int) -> Column:
+def _held_out(folds: int, fold: int = 2) -> Column:
     """One fold of the documents, chosen by a checksum that any other tool can reproduce. Null ids are not in it."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
@@ -78,3 +87,54 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a model's context."""
     counts = count_tokens(read_corpus_table(spark, tables), read_tokenizer(spark, TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is to be toxic, by a model that has not seen the labels of a third of them."""
+    docs, held_out = read_corpus_table(spark, tables), _held_out(folds=3, fold=1)
+    scores = fit_toxicity_model(docs, read_corpus_table(spark, tables, "labels").where(~held_out)).score(docs)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each usable embedding's leading whitened components, one row for each, with figures on the quality of the fit.
+
+    Entries are rounded down to 256ths and counted in those. Each distinct vector is fitted once, so that copies do not
+    pull the components their way. ``deviation`` is a vector's squared distance from their mean, times n², exactly; it
+    is null if that exceeds 64 bits.
+    """
+    usable = read_corpus_table(spark, tables, "embeddings").where(is_usable(F.col("embedding")))
+    steps = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * EMBEDDING_STEPS))
+    rows = usable.select("vec_id", steps.alias("embedding"))
+    width = rows.agg(F.max(F.size("embedding"))).first()[0] or 0
+    rows = rows.withColumn("embedding", F.expr(f"concat(embedding, array_repeat(0L, {width} - size(embedding)))"))
+    fitted = store(rows.select("embedding").distinct())
+    model = fit_whitening(fitted).leading(WHITENED_COMPONENTS)
+    measured = model.whiten(rows.withColumn("deviation", _scaled_deviation(fitted, model.count)))
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("position", "whitened")).select(
+        "vec_id",
+        (F.col("position") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        constant(model.explained.tolist(), "array<double>")[F.col("position")].alias("explained"),
+        F.lit(model.identity_error(fitted)).alias("identity_error"),
+    )
+
+
+def _scaled_deviation(fitted: DataFrame, n: int) -> Column:
+    """The sum of (n x - S)² over the dimensions. With S = n q + r, that is n (x - q) - r, which overflows far later."""
+    sums = fitted.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28)")))
+    parts = [dict(zip("qr", divmod(int(total), n))) for _, total in sorted(sums.collect())]
+
+    def scaled(entry: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.try_subtract(entry, total.q), F.lit(n)), total.r)
+
+    terms = F.zip_with("embedding", constant(parts, "array<struct<q: bigint, r: bigint>>"), scaled)
+    return F.aggregate(terms, F.lit(0).cast("bigint"), lambda total, term: F.try_add(total, F.try_multiply(term, term)))
+
+
+def top_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's phrases of two or three words that keep together most firmly."""
+    return find_collocations(read_corpus_table(spark, tables), COLLOCATIONS_PER_LANGUAGE)
