@@ -134,7 +134,10 @@ class _Stream(NamedTuple):
             yield (hashes := extend_hashes(hashes, np.roll(words, -shift)))
 
     def tally(self, starts: np.ndarray, length: int) -> pa.RecordBatch:
-        """Each distinct phrase of ``length`` words among those at ``starts``, and how often it is."""
+        """Each distinct phrase of ``length`` words among those at ``starts``, and how often it is.
+
+        Its ``key`` has the language on one line and the phrase on the next. Spark groups faster by one text than by two.
+        """
         numbers, vocabulary = self.words.numbers, self.words.vocabulary
         codes, distinct = pd.factorize(self.languages.numbers[starts])
         for shift in range(length):
@@ -144,13 +147,10 @@ class _Stream(NamedTuple):
         # Phrases that begin alike compress well in the shuffle if they follow each other.
         order = np.argsort(distinct)
         spelt = vocabulary.take(numbers[(examples[order, None] + np.arange(length)).ravel()])
-        return pa.record_batch(
-            {
-                "lang": self.languages.vocabulary.take(self.languages.numbers[examples[order]]),
-                "phrase": pc.binary_join(to_lists(spelt, np.arange(len(order) + 1) * length), " "),
-                "occurrences": np.bincount(codes)[order],
-            }
-        )
+        phrases = pc.binary_join(to_lists(spelt, np.arange(len(order) + 1) * length), " ")
+        languages = self.languages.vocabulary.take(self.languages.numbers[examples[order]])
+        keys = pc.binary_join_element_wise(languages, phrases, "\n")
+        return pa.record_batch({"key": keys, "occurrences": np.bincount(codes)[order]})
 
 
 class _Proposals(NamedTuple):
@@ -166,10 +166,9 @@ class _Proposals(NamedTuple):
     def everything(cls) -> "_Proposals":
         return cls(~np.zeros(1, np.uint64))
 
-    def admit(self, shorter: np.ndarray) -> np.ndarray:
-        """Whether the phrase at each word is proposed or on the border, from the hashes of those one word shorter."""
-        cells, bits = _probe(shorter, len(self.cells))
-        proposed = self.cells[cells] & bits == bits
+    def admit(self, cells: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """Whether the phrase at each word is proposed or on the border, from the probes of those one word shorter."""
+        proposed = self.cells.take(cells) & bits == bits
         return proposed & np.roll(proposed, -1)
 
     def plus(self, phrases: DataFrame) -> "_Proposals":
@@ -205,16 +204,20 @@ def _count(
                 # Every single word is proposed or on the border.
                 yield from (stream.tally(np.arange(len(stream.room)), length) for length in (0, 1))
             for length, shorter in zip(range(2, longest + 1), stream.hashes()):
-                wanted = (stream.room >= length) & now.admit(shorter)
+                probes = _probe(shorter, len(now.cells))
+                wanted = (stream.room >= length) & now.admit(*probes)
                 if before is not None:
-                    wanted &= ~before.admit(shorter)
+                    wanted &= ~before.admit(*probes)
                 yield stream.tally(np.flatnonzero(wanted), length)
 
     shared = corpus.sparkSession.sparkContext.broadcast((proposals, earlier))
     try:
-        partial = corpus.select("lang", "text").mapInArrow(tallies, "lang string, phrase string, occurrences bigint")
-        totals = partial.groupBy("lang", "phrase").agg(F.sum("occurrences").alias("occurrences"))
-        return store(totals.where(F.col("occurrences") >= min_count))
+        partial = corpus.select("lang", "text").mapInArrow(tallies, "key string, occurrences bigint")
+        totals = partial.groupBy("key").agg(F.sum("occurrences").alias("occurrences"))
+        phrase = F.substring_index("key", "\n", -1)
+        lang = F.left("key", F.length("key") - F.length(phrase) - 1)
+        frequent = totals.where(F.col("occurrences") >= min_count)
+        return store(frequent.select(lang.alias("lang"), phrase.alias("phrase"), "occurrences"))
     finally:
         shared.destroy()
 
