@@ -1,24 +1,40 @@
-"""Gradient-boosted trees, fitted by MLlib to all rows in every round.
+"""Gradient-boosted trees from histograms of all rows, at one Spark job a round for any number of fits.
 
-MLlib boosts only between two classes, so a classifier has one model for each class against the rest.
+A tree needs a scan for each of its levels, so trees are grown in a staggered line: each scan begins a new one, adds a
+level to those under way, and finishes the oldest. Every split is the best one over all rows for the residuals at its
+scan. A tree's last splits and all its leaves see the residuals that all earlier trees leave, so each round is a true
+step of gradient descent; its upper splits were chosen up to ``depth - 1`` rounds before that.
+
+All candidates and folds of a search share these scans. The held-out rows are scored along the way, so one fit tells
+how good every smaller number of rounds would be, and can be continued if a later candidate has more.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.ml import Transformer
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerfwise.learning.mllib import Ensemble, EnsembleLearner
-from kerfwise.learning.pool import NO_FOLD, Pool
+from kerfwise.learning.bins import LAST_BIN, Bins
+from kerfwise.learning.histograms import Histograms, Splits, scrambled, summable
+from kerfwise.learning.losses import Loss, loss_for, softmax
+from kerfwise.learning.pool import NO_FOLD, Block, Pool, input_matrix
+from kerfwise.learning.scans import BinnedPool, Scanner
+from kerfwise.operators.arrays import from_matrix, pack, unpack
 from kerfwise.operators.layout import union_all
+from kerfwise.sources.files import read_bytes, write_bytes
 
-# Added to each class's probability, in case all of them underflow.
-PROBABILITY_FLOOR = 1e-12
+# A tree is stored with all its possible nodes.
+MAX_DEPTH = 12
+# A leaf needs this much curvature of the loss: one row for a regressor, a few doubtful ones for a classifier.
+MIN_LEAF_WEIGHT = 1.0
+# The rows' margins are stored after so many trees. In between, each scan adds those finished since.
+TREES_PER_CHECKPOINT = 24
+TREES_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -30,77 +46,269 @@ class BoostingSettings:
     learning_rate: float = 0.1
     row_share: float = 1.0
 
+    def __post_init__(self):
+        if not 1 <= self.depth <= MAX_DEPTH:
+            raise ValueError(f"boosted trees have a depth from 1 to {MAX_DEPTH}, got {self.depth}")
+
+
+class Trees(NamedTuple):
+    """Trees of equal depth, one in each row. Node 1 is the root, and node n has the children 2n and 2n + 1.
+
+    A row goes right if its value of a node's input exceeds the node's limit. ``leaves`` have a value for each output.
+    """
+
+    inputs: np.ndarray
+    limits: np.ndarray
+    leaves: np.ndarray
+
+    def between(self, first: int, end: int) -> "Trees":
+        return Trees(self.inputs[first:end], self.limits[first:end], self.leaves[first:end])
+
+    def children(self, matrix: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """One step down from the ``nodes``, which have a row for each of the first trees and a column for each row."""
+        places = nodes + np.arange(len(nodes))[:, None] * self.inputs.shape[1]
+        values = matrix.take(self.inputs.take(places) + np.arange(0, matrix.size, matrix.shape[1]))
+        return nodes + nodes + (values > self.limits.take(places))
+
+    def margins(self, matrix: np.ndarray) -> np.ndarray:
+        """The sum of all trees' leaves for each row."""
+        count, size, outputs = self.leaves.shape
+        total = np.zeros((len(matrix), outputs))
+        for first in range(0, count, TREES_AT_ONCE):
+            some = self.between(first, first + TREES_AT_ONCE)
+            nodes = np.ones((len(some.leaves), len(matrix)), np.intp)
+            for _ in range(size.bit_length() - 1):
+                nodes = some.children(matrix, nodes)
+            for leaves, reached in zip(some.leaves, nodes - size):
+                total += leaves.take(reached, axis=0)
+        return total
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """The margins of the ``trees``, as probabilities if it ``classifies`` and else times ``scale`` plus ``start``."""
+
+    trees: Trees
+    classifies: bool
+    start: float
+    scale: float
+    input_gains: np.ndarray
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the ``scores`` for ``inputs``, without a shuffle. The model's size depends on its settings alone."""
 
-class BoostedTrees(Ensemble):
-    """A regressor, or one model for each class, whose probabilities are scaled to add up to 1."""
+        def scores(inputs: pa.Array) -> pa.Array:
+            margins = self.trees.margins(input_matrix(inputs))
+            return from_matrix(softmax(margins) if self.classifies else self.start + self.scale * margins)
 
-    def combine(self, outputs: Sequence[Column]) -> Column:
-        if not self.members[0].hasParam("probabilityCol"):
-            return outputs[0]
-        chances = [output[1] + PROBABILITY_FLOOR for output in outputs]
-        return F.array(*(chance / sum(chances) for chance in chances))
+        return rows.withColumn("scores", F.arrow_udf(scores, "array<double>")("inputs"))
 
     def gains(self) -> np.ndarray:
-        """MLlib credits each tree as if it were added whole, which only a regressor's first one is.
+        return self.input_gains
 
-        A step s along twice the residuals removes s(1 - s) times the squared error that its splits are credited with.
-        """
-        model = self.members[0]
-        if model.hasParam("probabilityCol") or model.getNumTrees == 1:
-            return super().gains()
-        parts = model, _with_rounds(model, 0, 1), _with_rounds(model, 1, model.getNumTrees)
-        whole, first, rest = (part.featureImportances.toArray() for part in parts)
-        first_share, rest_share = np.linalg.lstsq(np.stack([first, rest], axis=1), whole)[0].clip(0)
-        return first_share * first + rest_share * rest * model.getStepSize() * (1 - model.getStepSize())
+    def save(self, spark: SparkSession, folder: str) -> Self:
+        link = np.array([self.classifies, self.start, self.scale])
+        write_bytes(spark, f"{folder}/trees.npy", pack(*self.trees, link, self.input_gains))
+        return self
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        *trees, (classifies, start, scale), gains = unpack(read_bytes(spark, f"{folder}/trees.npy"))
+        return cls(Trees(*trees), bool(classifies), start, scale, gains)
 
-class BoostingLearner(EnsembleLearner):
-    """Fits boosted trees to a pool. Candidates that differ only in their rounds are cut from the longest one's fit."""
+
+class BoostingLearner:
+    """Fits boosted trees to a pool. It remembers its fits, which candidates that differ only in rounds then share."""
 
     def __init__(self, pool: Pool, seed: int):
-        super().__init__(pool, seed)
-        self._outputs = range(pool.goal.outputs)
-        self._longest: dict[BoostingSettings, BoostingSettings] = {}
-        self._fitted: dict[tuple, Transformer] = {}
+        self.pool, self.seed = pool, seed
+        self._fits: dict[tuple[BoostingSettings, int], _Fit] = {}
+
+    def fit(self, settings: BoostingSettings, held_out: int = NO_FOLD) -> BoostedTrees:
+        ((fit,),) = self._grown([settings], [held_out])
+        return fit.model(settings.rounds, self._binned.bins)
 
-    def fit(self, settings: BoostingSettings) -> BoostedTrees:
-        runs = ((settings, NO_FOLD, output) for output in self._outputs)
-        return BoostedTrees(list(self._side_by_side(self._boost, runs).values()))
+    def fold_scores(self, candidates: Sequence[BoostingSettings]) -> list[list[float]]:
+        grown = self._grown(candidates, self.pool.folds)
+        return [[fit.scores[candidate.rounds] for fit in fits] for candidate, fits in zip(candidates, grown)]
 
     def out_of_fold(self, candidates: Sequence[BoostingSettings]) -> DataFrame:
-        for candidate in candidates:
-            course = replace(candidate, rounds=0)
-            self._longest[course] = max(self._longest.get(course, course), candidate, key=lambda known: known.rounds)
-        folds = self.pool.folds
-        # The slowest fits start first, so that none of them is left to run alone at the end.
-        by_cost = sorted(self._longest.values(), key=lambda settings: -settings.rounds * settings.depth)
-        runs = ((settings, fold, output) for settings in by_cost for fold in folds for output in self._outputs)
-        self._fitted |= self._side_by_side(self._boost, (run for run in runs if run not in self._fitted))
-
-        def scores(number: int, candidate: BoostingSettings, fold: int) -> DataFrame:
-            longest = self._longest[replace(candidate, rounds=0)]
-            members = [_with_rounds(self._fitted[longest, fold, at], 0, candidate.rounds) for at in self._outputs]
-            return BoostedTrees(members).score(self._fold(fold)).selectExpr(f"{number} AS candidate", "id", "scores")
-
-        return union_all(scores(*numbered, fold) for numbered in enumerate(candidates) for fold in folds)
-
-    def _boost(self, settings: BoostingSettings, held_out: int, output: int) -> Transformer:
-        if self.pool.goal.classes:
-            estimator = GBTClassifier(labelCol=f"is_{output}", stepSize=settings.learning_rate)
-        else:
-            # MLlib's gradient of the squared loss is twice the residual, so half the step is the same learning rate.
-            estimator = GBTRegressor(stepSize=settings.learning_rate / 2)
-        estimator.setParams(
-            maxIter=settings.rounds, maxDepth=settings.depth, subsamplingRate=settings.row_share, seed=self.seed
+        def scores(number: int, fold: int) -> DataFrame:
+            scored = self.fit(candidates[number], fold).score(self.pool.rows.where(F.col("fold") == fold))
+            return scored.selectExpr(f"{number} AS candidate", "id", "scores")
+
+        self._grown(candidates, self.pool.folds)
+        return union_all(scores(number, fold) for number in range(len(candidates)) for fold in self.pool.folds)
+
+    @cached_property
+    def _binned(self) -> BinnedPool:
+        return BinnedPool.of(self.pool)
+
+    def _grown(self, candidates: Sequence[BoostingSettings], folds: Sequence[int]) -> list[list["_Fit"]]:
+        """Each candidate's fit without each of the folds, continued to at least the candidate's rounds."""
+        wanted = [[self._fit_of(candidate, fold) for fold in folds] for candidate in candidates]
+        if due := [fit for fit in self._fits.values() if not fit.is_done]:
+            self._boost(dict(enumerate(due)))
+        return wanted
+
+    def _fit_of(self, settings: BoostingSettings, held_out: int) -> "_Fit":
+        key = replace(settings, rounds=0), held_out
+        if key not in self._fits:
+            loss = loss_for(self.pool, held_out)
+            self._fits[key] = _Fit(_Course(*key, loss, self._binned.bins.bits, self.seed))
+        self._fits[key].plan(settings.rounds)
+        return self._fits[key]
+
+    def _boost(self, running: Mapping[int, "_Fit"]) -> None:
+        courses = [fit.course for fit in running.values()]
+        values = [self.pool.sizes[course.held_out] * self.pool.width * course.settings.depth for course in courses]
+        stored = dict.fromkeys(running, 0)
+        with Scanner(self._binned, values) as scanner:
+            while running := {number: fit for number, fit in running.items() if not fit.is_done}:
+                if any(fit.finished - stored[number] >= TREES_PER_CHECKPOINT for number, fit in running.items()):
+                    scanner.update({number: fit.question(stored[number]).margins for number, fit in running.items()})
+                    stored = {number: fit.finished for number, fit in running.items()}
+                questions = {number: fit.question(stored[number]) for number, fit in running.items()}
+                for number, answer in scanner.scan(questions).items():
+                    running[number].advance(answer)
+
+
+class _Course(NamedTuple):
+    """All that decides which trees a fit grows, however many rounds it runs for."""
+
+    settings: BoostingSettings
+    held_out: int
+    loss: Loss
+    bits: int
+    seed: int
+
+
+@dataclass(frozen=True)
+class _Tally:
+    """``oldest`` has the sums of each node of the oldest tree under way, and ``errors`` those of the held-out rows."""
+
+    histograms: Histograms
+    oldest: np.ndarray
+    errors: np.ndarray
+
+    def __add__(self, other: "_Tally") -> "_Tally":
+        return _Tally(self.histograms + other.histograms, self.oldest + other.oldest, self.errors + other.errors)
+
+
+class _Answer(NamedTuple):
+    splits: Splits
+    oldest: np.ndarray
+    score: float
+
+
+class _Question(NamedTuple):
+    """The trees that the stored margins lack, and those ``growing`` from number ``first``, with their open nodes.
+
+    Each growing tree is on a level of its own, so a node's number also tells its tree.
+    """
+
+    course: _Course
+    unstored: Trees
+    first: int
+    growing: Trees
+    is_open: np.ndarray
+
+    def margins(self, block: Block, stored: np.ndarray | None) -> np.ndarray:
+        return self.unstored.margins(block.inputs) + (0 if stored is None else stored)
+
+    def tally(self, block: Block, stored: np.ndarray | None) -> _Tally:
+        settings, held_out, loss, bits, seed = self.course
+        margins, seen = self.margins(block, stored), block.folds != held_out
+        bins, amounts = block.inputs[seen], summable(loss.descent(margins[seen], block.targets[seen]))
+        nodes = np.ones((len(self.is_open), len(bins)), np.intp)
+        for moving in range(len(nodes) - 1, 0, -1):
+            nodes[:moving] = self.growing.children(bins, nodes[:moving])
+        draws = np.outer(scrambled(self.first + np.arange(len(nodes)) + (seed << 20)), block.ids[seen].view(np.uint64))
+        sampled = draws >> 32 < int(settings.row_share * 2**32)
+        trees, rows = np.nonzero(sampled & np.take_along_axis(self.is_open, nodes, axis=1))
+        return _Tally(
+            Histograms.of(nodes[trees, rows], bins.take(rows, axis=0), amounts.take(rows, axis=1), bits),
+            np.stack([np.bincount(nodes[0], amount * sampled[0], 1 << settings.depth) for amount in amounts]),
+            loss.errors(margins[~seen], block.targets[~seen]),
         )
-        return self._fit_member(estimator, held_out)
+
+    def decide(self, total: _Tally) -> _Answer:
+        splits = total.histograms.best_splits(self.course.loss.outputs, MIN_LEAF_WEIGHT).useful()
+        return _Answer(splits, total.oldest, self.course.loss.score(total.errors))
+
+
+class _Fit:
+    """A course's trees so far, their leaves' weights, and the held-out ``scores`` by the number of rounds."""
+
+    def __init__(self, course: _Course):
+        self.course, self.scores = course, {}
+        self._depth, self._scans = course.settings.depth, 0
+        shape = 0, 1 << self._depth
+        leaves = np.zeros((*shape, course.loss.outputs), np.float32)
+        self._trees = Trees(np.zeros(shape, np.int16), np.zeros(shape, np.uint8), leaves)
+        self._is_open, self._weights = np.zeros(shape, bool), np.zeros(shape)
+
+    @property
+    def finished(self) -> int:
+        return max(self._scans - self._depth + 1, 0)
+
+    @property
+    def is_done(self) -> bool:
+        return self._scans == len(self._is_open)
+
+    def plan(self, rounds: int) -> None:
+        """Make room for the scans that finish and score so many rounds. Each begins a tree, whose root is open."""
+
+        def extended(by_tree: np.ndarray, value: int) -> np.ndarray:
+            return np.concatenate([by_tree, np.full((further, *by_tree.shape[1:]), value, by_tree.dtype)])
+
+        further = max(rounds + self._depth - len(self._is_open), 0)
+        self._trees = Trees(*map(extended, self._trees, (0, LAST_BIN, 0)))
+        self._is_open, self._weights = extended(self._is_open, False), extended(self._weights, 0)
+        self._is_open[:, 1] = True
+
+    def question(self, stored: int) -> _Question:
+        """What the next scan has to find out, if the stored margins include so many trees."""
+        first, end = self.finished, self._scans + 1
+        unstored, growing = self._trees.between(stored, first), self._trees.between(first, end)
+        return _Question(self.course, unstored, first, growing, self._is_open[first:end])
+
+    def advance(self, answer: _Answer) -> None:
+        splits, size = answer.splits, 1 << self._depth
+        trees = self._scans - np.log2(splits.nodes).astype(int)
+        self._trees.inputs[trees, splits.nodes], self._trees.limits[trees, splits.nodes] = splits.slots, splits.limits
+        for side, weights in enumerate([splits.left[-1], splits.whole[-1] - splits.left[-1]]):
+            divisible = (splits.nodes < size // 2) & (weights >= 2 * MIN_LEAF_WEIGHT)
+            self._is_open[trees[divisible], 2 * splits.nodes[divisible] + side] = True
+        if self._scans + 1 >= self._depth:
+            self._set_leaves(splits, answer.oldest)
+        self.scores[self.finished] = answer.score
+        self._scans += 1
+
+    def _set_leaves(self, splits: Splits, whole: np.ndarray) -> None:
+        """A Newton step for each leaf of the oldest tree. All rows of a node without a split go left."""
+        left = whole.copy()
+        left[:, splits.nodes] = splits.left
+        *descents, weights = np.stack([left, whole - left], axis=2).reshape(len(whole), -1)[:, 1 << self._depth :]
+        steps = np.transpose(descents / np.maximum(weights, MIN_LEAF_WEIGHT))
+        self._trees.leaves[self.finished] = summable(self.course.settings.learning_rate * steps)
+        self._weights[self.finished] = weights
+
+    def model(self, rounds: int, bins: Bins) -> BoostedTrees:
+        trees, loss = self._trees.between(0, rounds), self.course.loss
+        gains = _input_gains(trees, self._weights[:rounds], len(bins.edges))
+        unbinned = trees._replace(limits=bins.edges[trees.inputs, trees.limits])
+        return BoostedTrees(unbinned, loss.classifies, loss.start, loss.scale, gains)
 
 
-def _with_rounds(model: Transformer, start: int, end: int) -> Transformer:
-    """A model of some consecutive rounds. Only the JVM's API can put one together from trees and their weights."""
-    if (start, end) == (0, model.getNumTrees):
-        return model
-    whole = model._java_obj
-    construct = getattr(SparkSession.active()._jvm, whole.getClass().getName())
-    shortened = construct(whole.uid(), whole.trees()[start:end], whole.treeWeights()[start:end], model.numFeatures)
-    return model._copyValues(type(model)(shortened))
+def _input_gains(trees: Trees, weights: np.ndarray, width: int) -> np.ndarray:
+    """The squared error that the splits on each input removed when their trees were added, from the leaves upwards."""
+    gains, means, weights = np.zeros(width), trees.leaves.astype(float), weights[..., None]
+    while level_size := means.shape[1] // 2:
+        left, right, difference = weights[:, ::2], weights[:, 1::2], means[:, 1::2] - means[:, ::2]
+        weights = left + right
+        share = right / np.maximum(weights, MIN_LEAF_WEIGHT)
+        removed = (left * share * difference**2).sum(axis=2)
+        gains += np.bincount(trees.inputs[:, level_size : 2 * level_size].ravel(), removed.ravel(), width)
+        means = means[:, ::2] + share * difference
+    return gains

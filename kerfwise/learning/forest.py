@@ -1,32 +1,51 @@
-"""Random forests, grown by MLlib.
+"""Random forests that are grown, stored and applied in pieces, so that no process ever holds a large one.
 
-The trees of a forest are independent, so it is grown as several *groves* with seeds of their own. Groves grow side by
-side, and candidates of a search that differ only in their number of trees have most of their groves in common.
+Trees are grown as in PLANET (Panda et al., VLDB 2009). Their *crowns*, the roots and all nodes with more rows than a
+block, are split by histograms that shared scans add up over the whole pool. Below that, histograms would be larger
+than the rows they describe. So those rows are shuffled, once, to tasks that finish the branches and write them to a
+table. Both steps choose each split from all the rows of its node, and where one ends has no effect on the trees.
+
+The first trees of a forest, cut off at any depth, are the forest of those settings. Candidates of a search that differ
+only in these two are therefore answered by one fit.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property
+from itertools import accumulate, count, groupby
+from operator import itemgetter
+from typing import NamedTuple, Self
 
-from pyspark.ml import Transformer
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerfwise.learning.mllib import Ensemble, EnsembleLearner
-from kerfwise.learning.pool import NO_FOLD, Pool
-from kerfwise.operators.layout import materialize, union_all
+from kerfwise.learning.groves import UNLIMITED_DEPTH, Grove, Nodes, Planting
+from kerfwise.learning.pool import NO_FOLD, Block, Pool, input_matrix
+from kerfwise.learning.scans import BinnedPool, Scanner, deal_by_cost
+from kerfwise.learning.validation import scores_by_fold
+from kerfwise.operators.arrays import from_matrix, pack, to_matrix, to_numpy, unpack
+from kerfwise.operators.layout import collect_few, materialize, spread, union_all
+from kerfwise.sources.files import read_json, write_json, write_table
 
-# The deepest tree that MLlib grows.
-UNLIMITED_DEPTH = 30
-GROVE_TREES = 50
-# What one task may spend on the histograms of a level. A wider level takes several scans.
-HISTOGRAM_MB = 128
+# A grove tallies about this many values of a block at most, and so does a part of its branches in each level.
+GROVE_VALUES = 1 << 19
+MAX_GROVE_TREES = 64
+# A task that finishes branches gets rows, and returns nodes, of about this many bytes together.
+LOT_BYTES = 64 << 20
+NODE_BYTES = 24
+# So many nodes of crowns are grown at a time. The application holds them, and sends them with each scan.
+MAX_CROWN_NODES = 1 << 18
+# So much of a stored forest is fetched and broadcast at a time, and at most one lot more.
+SHELF_BYTES = 32 << 20
 
 INPUTS_PER_NODE = {"sqrt": math.sqrt, "log2": math.log2, "half": lambda width: width / 2, "all": float}
 
+_PARTS = "lot bigint, stand bigint, first_tree bigint, trees bigint, gains array<double>, size bigint, nodes binary"
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -40,72 +59,262 @@ class ForestSettings:
     def inputs_offered(self, width: int) -> int:
         return max(1, int(INPUTS_PER_NODE[self.inputs_per_node](width)))
 
-    def groves(self) -> list[tuple["ForestSettings", int]]:
-        """The settings of each grove, and the number of its first tree."""
-        firsts = range(0, self.trees, GROVE_TREES)
-        return [(replace(self, trees=min(GROVE_TREES, self.trees - first)), first) for first in firsts]
 
+class _Ballot(NamedTuple):
+    """For the candidate of this ``number``, the first ``trees`` of a stand vote down to ``depth`` on one fold's rows."""
+
+    number: int
+    fold: int
+    trees: int
+    depth: int
+
+
+class _Poll:
+    """Adds up the votes of stored parts of trees, shelf by shelf. Rows are stored in between, but not shuffled."""
+
+    def __init__(self, parts: DataFrame, ballots: Mapping[int, Sequence[_Ballot]], outputs: int):
+        self._parts, self._ballots = parts, ballots
+        self._shape = 1 + max(ballot.number for cast in ballots.values() for ballot in cast), outputs
+        lots, sizes = zip(*sorted(collect_few(parts.groupBy("lot").sum("size"))))
+        *self._shelves, last = _runs_of(lots, sizes, SHELF_BYTES)
+        self._last_shelf = self._fetch(last)
+
+    def count(self, rows: DataFrame, fold: Column) -> DataFrame:
+        """Add the ``votes`` on ``inputs``: the outputs of the first candidate, then those of the next, and so on."""
+        voted = rows.withColumn("votes", F.array_repeat(F.lit(0.0), math.prod(self._shape)))
+        if self._shelves:
+            voted = spread(materialize(voted))
+        for shelf in map(self._fetch, self._shelves):
+            try:
+                voted = materialize(self._voted(voted, fold, shelf))
+            finally:
+                shelf.destroy()
+        return self._voted(voted, fold, self._last_shelf)
+
+    def close(self) -> None:
+        self._last_shelf.destroy()
+
+    def _fetch(self, lots: Sequence[int]) -> Broadcast:
+        shelf = self._parts.where(F.col("lot").between(lots[0], lots[-1])).select("stand", "first_tree", "trees", "nodes")
+        parts = [(*heading, Nodes(*unpack(nodes))) for *heading, nodes in zip(*shelf.toArrow().to_pydict().values())]
+        return shelf.sparkSession.sparkContext.broadcast(parts)
+
+    def _voted(self, rows: DataFrame, fold: Column, shelf: Broadcast) -> DataFrame:
+        def added(votes: pa.Array, inputs: pa.Array, folds: pa.Array) -> pa.Array:
+            totals, matrix = to_matrix(votes).reshape(-1, *shape).copy(), input_matrix(inputs)
+            members = {number: np.flatnonzero(to_numpy(folds) == number) for number in folds.unique().to_pylist()}
+            matrices = {number: matrix[own] for number, own in members.items()}
+            for stand, first_tree, trees, nodes in shelf.value:
+                for ballot in ballots[stand]:
+                    if ballot.fold in members and ballot.trees > first_tree:
+                        cast = nodes.votes(matrices[ballot.fold], min(trees, ballot.trees - first_tree), ballot.depth)
+                        totals[members[ballot.fold], ballot.number] += cast
+            return from_matrix(totals.reshape(len(totals), -1))
+
+        ballots, shape = self._ballots, self._shape
+        return rows.withColumn("votes", F.arrow_udf(added, "array<double>")("votes", "inputs", fold))
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A stored table of the ``parts`` of so many ``trees``. A regressor has the ``bounds`` of its fitted targets."""
+
+    parts: DataFrame
+    trees: int
+    outputs: int
+    bounds: Sequence[float]
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the ``scores`` for ``inputs``. A forest of one shelf does so lazily, and then serves streams too."""
+        voted = self._poll.count(rows, F.lit(NO_FOLD))
+        return voted.withColumn("scores", _scores(F.col("votes"), F.lit(self.trees), self.bounds)).drop("votes")
+
+    def gains(self) -> np.ndarray:
+        by_input = self.parts.select(F.posexplode("gains")).groupBy("pos").sum("col")
+        return np.array([gain for _, gain in sorted(by_input.collect())])
 
-class Forest(Ensemble):
-    """Groves, all of whose trees have an equal vote."""
+    def save(self, spark: SparkSession, folder: str) -> Self:
+        write_json(spark, f"{folder}/forest.json", {"trees": self.trees, "outputs": self.outputs, "bounds": self.bounds})
+        return replace(self, parts=write_table(self.parts, f"{folder}/parts"))
 
-    def combine(self, outputs: Sequence[Column]) -> Column:
-        voters = [_trees_with_rows(grove) for grove in self.members]
-        # A tree without rows abstains in a classifier, but a regressor has counted it as an estimate of 0.
-        classifies = self.members[0].hasParam("probabilityCol")
-        counted = voters if classifies else [grove.getNumTrees for grove in self.members]
-        return reduce(_plus, (_times(output, trees / max(sum(voters), 1)) for output, trees in zip(outputs, counted)))
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        return cls(spark.read.schema(_PARTS).parquet(f"{folder}/parts"), **read_json(spark, f"{folder}/forest.json"))
 
+    @cached_property
+    def _poll(self) -> _Poll:
+        everything = _Ballot(0, NO_FOLD, self.trees, UNLIMITED_DEPTH)
+        return _Poll(self.parts.withColumn("stand", F.lit(0)), {0: [everything]}, self.outputs)
 
-class ForestLearner(EnsembleLearner):
-    """Fits forests to a pool. Of a grove grown for validation only the answers are kept, as a table."""
+
+class ForestLearner:
+    """Fits forests to a pool. All trees of one planting form a *stand*, which is stored and extended as needed."""
 
     def __init__(self, pool: Pool, seed: int):
-        super().__init__(pool, seed)
-        self._answers: dict[tuple, DataFrame] = {}
+        self.pool, self.seed = pool, seed
+        self._grown: dict[Planting, int] = {}
+        self._tables: list[DataFrame] = []
+        self._lots = count()
+
+    def fit(self, settings: ForestSettings, held_out: int = NO_FOLD) -> Forest:
+        planting = self._planting(settings, held_out, settings.depth)
+        parts = union_all(self._grow({planting: range(settings.trees)}, [planting]))
+        return Forest(parts, settings.trees, self.pool.goal.outputs, self._bounds)
 
-    def fit(self, settings: ForestSettings) -> Forest:
-        return Forest(list(self._side_by_side(self._grow, ((*grove, NO_FOLD) for grove in settings.groves())).values()))
+    def fold_scores(self, candidates: Sequence[ForestSettings]) -> list[list[float]]:
+        """The trees are grown to their full depth, so that they also answer for the candidates of later calls."""
+        return scores_by_fold(self.pool, self._answers(candidates, UNLIMITED_DEPTH))
 
     def out_of_fold(self, candidates: Sequence[ForestSettings]) -> DataFrame:
-        runs = [[(*grove, fold) for grove in forest.groves() for fold in self.pool.folds] for forest in candidates]
-        new = (run for own in runs for run in own if run not in self._answers)
-        self._answers |= self._side_by_side(self._answer, new)
+        return self._answers(candidates, max(candidate.depth for candidate in candidates))
+
+    @cached_property
+    def _binned(self) -> BinnedPool:
+        return BinnedPool.of(self.pool)
+
+    @property
+    def _bounds(self) -> Sequence[float]:
+        return () if self.pool.goal.classes else (self.pool.goal.lowest, self.pool.goal.highest)
+
+    def _planting(self, settings: ForestSettings, held_out: int, depth: int) -> Planting:
+        offered = settings.inputs_offered(self.pool.width)
+        return Planting(held_out, min(depth, UNLIMITED_DEPTH), settings.min_leaf, offered)
+
+    def _answers(self, candidates: Sequence[ForestSettings], depth: int) -> DataFrame:
+        asked: dict[Planting, list[_Ballot]] = {}
+        for number, settings in enumerate(candidates):
+            for fold in self.pool.folds:
+                ballot = _Ballot(number, fold, settings.trees, settings.depth)
+                asked.setdefault(self._planting(settings, fold, depth), []).append(ballot)
+        stands = self._extend({planting: max(ballot.trees for ballot in cast) for planting, cast in asked.items()})
+        ballots, outputs = {stands.index(planting): cast for planting, cast in asked.items()}, self.pool.goal.outputs
+        poll = _Poll(union_all(self._tables).where(F.col("stand").isin(*ballots)), ballots, outputs)
+        try:
+            votes = materialize(poll.count(spread(self.pool.rows), F.col("fold")).select("id", "votes"))
+        finally:
+            poll.close()
+        sizes = F.posexplode(F.lit([settings.trees for settings in candidates])).alias("candidate", "trees")
+        scores = _scores(F.slice("votes", F.col("candidate") * outputs + 1, outputs), F.col("trees"), self._bounds)
+        return votes.select("*", sizes).select("candidate", "id", scores.alias("scores"))
+
+    def _extend(self, wanted: Mapping[Planting, int]) -> list[Planting]:
+        """Grow the trees that these stands still lack. Returns all stands in the order of their numbers."""
+        lacking = {planting: range(self._grown.get(planting, 0), trees) for planting, trees in wanted.items()}
+        grown = self._grown | {planting: numbers.stop for planting, numbers in lacking.items() if numbers}
+        self._tables += list(self._grow(lacking, list(grown)))
+        self._grown = grown
+        return list(grown)
+
+    def _grow(self, wanted: Mapping[Planting, range], stands: Sequence[Planting]) -> Iterator[DataFrame]:
+        groves = list(self._sow(wanted))
+        crowns = [4 * len(grove.numbers) * self._binned.blocks.count for grove in groves]
+        for wave in _runs_of(groves, crowns, MAX_CROWN_NODES):
+            yield self._finish(self._with_crowns(wave), stands)
+
+    def _sow(self, wanted: Mapping[Planting, range]) -> Iterator[Grove]:
+        """Groves as large as a task's memory allows, but small enough for every core to get one."""
+        pool, goal = self.pool, self.pool.goal
+        fair_share = math.ceil(sum(map(len, wanted.values())) / self._binned.cores)
+        for planting, numbers in wanted.items():
+            values = pool.sizes[planting.held_out] / self._binned.blocks.count * planting.offered
+            size = max(min(int(GROVE_VALUES / values), fair_share, MAX_GROVE_TREES), 1)
+            mean = (pool.means[planting.held_out] - goal.lowest) / goal.span
+            prior = np.full(goal.outputs, 1 / goal.outputs if goal.classes else mean)
+            for own in (numbers[first : first + size] for first in range(0, len(numbers), size)):
+                yield Grove.sown(planting, goal, prior, pool.width, self._binned.bins.bits, own, self.seed)
+
+    def _with_crowns(self, groves: Sequence[Grove]) -> list[Grove]:
+        """Split the buds that have more rows than a block, one level of all groves in each scan."""
+
+        def buds(grove: Grove, large: bool) -> np.ndarray:
+            return grove.buds[(grove.buds["size"] > self.pool.block_rows) == large]
+
+        groves, rows = list(groves), self.pool.sizes[NO_FOLD]
+        with Scanner(self._binned, [rows * len(grove.numbers) * grove.planting.offered for grove in groves]) as scanner:
+            while due := {at: replace(g, buds=large) for at, g in enumerate(groves) if len(large := buds(g, True))}:
+                for at, divided in scanner.scan(due).items():
+                    groves[at] = replace(divided, buds=np.concatenate([buds(groves[at], False), divided.buds]))
+        return groves
+
+    def _finish(self, groves: Sequence[Grove], stands: Sequence[Planting]) -> DataFrame:
+        """Send each lot of branches its rows, and store what grows there. The dearest parts are dealt first."""
+        plan = _Branches.of(groves, self._binned.cores, self._lots)
+        teams, edges = self._binned.teams(plan.costs), self._binned.bins.edges
+
+        def sent(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for team, packed in (row for batch in tiles for row in zip(batch["team"].to_pylist(), batch["block"])):
+                block = Block(*unpack(packed.as_py()))
+                for task, needed in plan.rows_needed(block, teams[team]):
+                    yield pa.record_batch({"task": [task], "block": [pack(*(column[needed] for column in block))]})
+
+        def grown(blocks: pa.Table) -> pa.Table:
+            task, stored = blocks["task"][0].as_py(), []
+            block = Block(*map(np.concatenate, zip(*map(unpack, blocks["block"].to_pylist()))))
+            for grove in (share.finished(block) for share in plan.shares(task)):
+                nodes = pack(*grove.nodes._replace(limits=edges[grove.nodes.inputs, grove.nodes.limits]))
+                place = {"lot": plan.lots[task], "stand": stands.index(grove.planting), "first_tree": grove.numbers[0]}
+                stored.append(place | {"trees": len(grove.numbers), "gains": grove.gains, "size": len(nodes), "nodes": nodes})
+            return pa.Table.from_pylist(stored)
+
+        dealt = self._binned.tiles(len(teams)).mapInArrow(sent, "task bigint, block binary")
+        by_task = dealt.withColumn("task", F.col("task").cast("int")).repartitionById(len(plan.lots), "task")
+        return materialize(by_task.groupBy("task").applyInArrow(grown, _PARTS))
+
+
+@dataclass(frozen=True)
+class _Branches:
+    """Who finishes what. Each grove's buds belong to numbered ``parts``, and each task has some groves' parts."""
 
-        def votes(number: int, run: tuple) -> DataFrame:
-            share = _times(F.col("scores"), run[0].trees / candidates[number].trees)
-            return self._answers[run].select(F.lit(number).alias("candidate"), "id", share.alias("share"))
+    groves: Sequence[Grove]
+    parts: Sequence[np.ndarray]
+    tasks: Sequence[Sequence[tuple[int, int]]]
+    costs: Sequence[float]
+    lots: Sequence[int]
 
-        voted = union_all(votes(number, run) for number, own in enumerate(runs) for run in own)
-        shares = voted.groupBy("candidate", "id").agg(F.sort_array(F.collect_list("share")).alias("shares"))
-        total = F.aggregate(F.slice("shares", 2, F.size("shares")), F.col("shares")[0], _plus)
-        return shares.select("candidate", "id", total.alias("scores"))
+    @classmethod
+    def of(cls, groves: Sequence[Grove], cores: int, unused_lots: Iterator[int]) -> "_Branches":
+        parts, names, costs, size = list(map(_parts_of, groves)), [], [], 0
+        for number, (grove, own) in enumerate(zip(groves, parts)):
+            rows = np.bincount(own, grove.buds["size"], 1)
+            names += [(number, part) for part in range(len(rows))]
+            costs += list((rows + 1) * (grove.planting.offered + 2))
+            size += rows.sum() * (len(grove.gains) + NODE_BYTES)
+        hands = deal_by_cost(costs, max(2 * cores, math.ceil(size / LOT_BYTES)))
+        tasks = [sorted(names[at] for at in hand) for hand in hands]
+        return cls(groves, parts, tasks, [sum(costs[at] for at in hand) for hand in hands], [next(unused_lots) for _ in hands])
 
-    def _answer(self, grove: ForestSettings, first_tree: int, fold: int) -> DataFrame:
-        return materialize(Forest([self._grow(grove, first_tree, fold)]).score(self._fold(fold)).drop("inputs"))
+    def shares(self, task: int) -> Iterator[Grove]:
+        return (self.groves[number].share(self.parts[number] == part, part == 0) for number, part in self.tasks[task])
 
-    def _grow(self, grove: ForestSettings, first_tree: int, held_out: int) -> Transformer:
-        estimator = (RandomForestClassifier if self.pool.goal.classes else RandomForestRegressor)(
-            numTrees=grove.trees,
-            maxDepth=grove.depth,
-            minInstancesPerNode=grove.min_leaf,
-            featureSubsetStrategy=str(grove.inputs_offered(self.pool.width)),
-            cacheNodeIds=True,
-            maxMemoryInMB=HISTOGRAM_MB,
-            # MLlib adds the partition's number to the seed, so the groves' seeds have to lie far apart.
-            seed=self.seed + (first_tree << 20),
-        )
-        return self._fit_member(estimator, held_out)
+    def rows_needed(self, block: Block, tasks: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """Which rows of a block each of these tasks needs. A row goes there once, however many of its trees have it."""
+        needed = np.zeros((len(tasks), len(block.ids)), bool)
+        wishes = sorted((number, part, at) for at, task in enumerate(tasks) for number, part in self.tasks[task])
+        for number, own in groupby(wishes, itemgetter(0)):
+            rows, _, nodes = self.groves[number].examples(block)
+            parts = self.parts[number][self.groves[number].bud_numbers(nodes)]
+            for _, part, at in own:
+                needed[at, rows[parts == part]] = True
+        return zip(tasks, needed)
 
 
-def _trees_with_rows(grove: Transformer) -> int:
-    """MLlib draws each row's place in a bootstrap sample by itself, so a sample of a handful of rows may be empty."""
-    return sum(tree.rootNode().impurityStats().count() > 0 for tree in grove._java_obj.trees())
+def _parts_of(grove: Grove) -> np.ndarray:
+    """A number from 0 for each bud, such that no part has too many values, or both halves of a tree."""
+    values, sides = grove.buds["size"] * grove.planting.offered, grove.buds["side"]
+    before = np.where(sides, np.cumsum(values * sides), np.cumsum(values * (1 - sides))) - values
+    return np.unique(before // GROVE_VALUES * 2 + sides, return_inverse=True)[1]
 
 
-def _times(scores: Column, factor: float) -> Column:
-    return F.transform(scores, lambda score: score * factor)
+def _runs_of[Item](items: Sequence[Item], sizes: Sequence[int], limit: int) -> list[list[Item]]:
+    """Consecutive items together, as far as their sizes before the last one stay under ``limit``."""
+    numbered = zip((before // limit for before in accumulate(sizes, initial=0)), items)
+    return [[item for _, item in run] for _, run in groupby(numbered, itemgetter(0))]
 
 
-def _plus(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: a + b)
+def _scores(votes: Column, trees: Column, bounds: Sequence[float]) -> Column:
+    """Summed votes as probabilities, or as an estimate within the ``bounds``."""
+    if bounds:
+        lowest, highest = bounds
+        return F.array(F.least(lowest + (highest - lowest) * votes[0] / trees, F.lit(highest)))
+    total = F.aggregate(votes, F.lit(0.0), lambda before, vote: before + vote)
+    return F.zip_with(votes, F.array_repeat(total, F.size(votes)), lambda vote, all_votes: vote / all_votes)

@@ -42,17 +42,22 @@ class GeneticSearch:
         A candidate is the dataclass ``defaults`` with the fields of ``space`` redrawn. ``judge`` gets each distinct
         candidate only once, and higher is better.
         """
-        random, known, history = Random(seed), {}, []
+        return list(self.evolve(defaults, space, judge, seed))
+
+    def evolve(
+        self, defaults: Any, space: SearchSpace, judge: Callable[[list], Sequence[float]], seed: int
+    ) -> Iterator[list[Trial]]:
+        """Like :meth:`run`, but a generation is bred only once the one before it has been taken."""
+        random, known = Random(seed), {}
         genomes = [tuple(_draw(random, values) for values in space.values()) for _ in range(self.population)]
         for _ in range(self.generations + 1):
             settings = {genome: replace(defaults, **dict(zip(space, genome))) for genome in genomes}
             if new := [genome for genome in settings if genome not in known]:
                 known.update(zip(new, judge([settings[genome] for genome in new])))
             genomes.sort(key=known.get, reverse=True)
-            history.append([Trial(settings[genome], known[genome]) for genome in genomes])
+            yield [Trial(settings[genome], known[genome]) for genome in genomes]
             children = islice(self._children(genomes, list(space.values()), random), self.population - self.elites)
             genomes = [*genomes[: self.elites], *children]
-        return history
 
     def _children(self, ranked: Sequence[tuple], genes: Sequence, random: Random) -> Iterator[tuple]:
         while True:

@@ -18,8 +18,8 @@ class Predictor(Protocol):
     def gains(self) -> np.ndarray | None:
         """How much error the splits on each input remove, if the model has splits."""
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the predictor into the new ``folder``."""
+    def save(self, spark: SparkSession, folder: str) -> "Predictor":
+        """Write the predictor into the new ``folder``. The one returned depends on no other files."""
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Predictor":
@@ -30,9 +30,13 @@ class Learner(Protocol):
     """Fits one kind of model to a pool, with any settings."""
 
     pool: Pool
+    seed: int
 
     def fit(self, settings: Any) -> Predictor:
         """A predictor fitted to the whole pool."""
 
+    def fold_scores(self, candidates: Sequence[Any]) -> list[list[float]]:
+        """Each candidate's macro-F1 or mean absolute error in each fold, by a model that did not see that fold."""
+
     def out_of_fold(self, candidates: Sequence[Any]) -> DataFrame:
         """``scores`` for each ``candidate`` number and row ``id``, from a model that did not see the row's fold."""

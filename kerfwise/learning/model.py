@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,8 +49,7 @@ class Model:
         A classifier also adds its ``confidence`` and the ``probabilities`` by label.
         """
         ship_package(rows.sparkSession)
-        # MLlib knows no classifier of a single class, and gives it a second probability of 0.
-        scores = F.slice("scores", 1, len(self.classes) or 1)
+        scores = F.col("scores")
         results = {"predicted": best_guess(scores, self.classes)}
         if self.classes:
             probabilities = F.map_from_arrays(F.lit(list(self.classes)), scores)
@@ -66,17 +65,18 @@ class Model:
         shares = (gains / gains.sum()).tolist() if gains.any() else [1 / len(gains)] * len(gains)
         return sorted(zip(self.inputs, shares), key=lambda item: -item[1])
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model in ``folder``, in place of any earlier one.
+    def save(self, spark: SparkSession, folder: str) -> "Model":
+        """Store the model in ``folder``, in place of any earlier one. The model returned needs no intermediate table.
 
         Its files go into a new subfolder, to which ``model.json`` is pointed last. An interrupted save thus leaves
         the earlier model whole, and a service that is still using that one is not disturbed.
         """
         version = f"version-{uuid.uuid4().hex}"
-        self.predictor.save(spark, f"{folder}/{version}")
+        predictor = self.predictor.save(spark, f"{folder}/{version}")
         self.scaler.save(spark, f"{folder}/{version}/scaler.json")
         record = {"kind": self.kind, "settings": asdict(self.settings), "seed": self.seed, "version": version}
         write_json(spark, f"{folder}/model.json", {**record, "inputs": self.inputs, "classes": self.classes})
+        return replace(self, predictor=predictor)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Model":

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerfwise.learning.pool import NO_FOLD, Block, Blocks, Goal, Pool, input_matrix
-from kerfwise.learning.validation import fit_fold_by_fold
+from kerfwise.learning.validation import fit_fold_by_fold, scores_by_fold
 from kerfwise.operators.arrays import from_matrix, pack, unpack
 from kerfwise.sources.files import read_bytes, write_bytes
 
@@ -80,8 +80,9 @@ class Network:
     def gains(self) -> None:
         """A network has no splits to credit its inputs with."""
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> "Network":
         write_bytes(spark, f"{folder}/layers.npy", pack(*self.layers))
+        return self
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Network":
@@ -160,5 +161,8 @@ class NetworkLearner:
         layers[-1][-1] += lesson.centre
         return Network(layers)
 
+    def fold_scores(self, candidates: Sequence[NetworkSettings]) -> list[list[float]]:
+        return scores_by_fold(self.pool, self.out_of_fold(candidates))
+
     def out_of_fold(self, candidates: Sequence[NetworkSettings]) -> DataFrame:
         return fit_fold_by_fold(self, candidates)

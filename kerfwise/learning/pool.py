@@ -12,9 +12,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerfwise.functions.categories import look_up
 from kerfwise.operators.arrays import from_matrix, pack, to_matrix, to_numpy, unpack
-from kerfwise.operators.layout import MAX_TASKS, collect_few, materialize
+from kerfwise.operators.layout import collect_few, materialize
 from kerfwise.operators.splits import assign_folds, balancing_weights
 from kerfwise.session import ship_package
 
@@ -26,6 +25,15 @@ ABSENT = -1.0
 BLOCK_ROWS = 1 << 14
 BLOCK_VALUES = 1 << 20
 
+_FIGURES = (
+    "count(*) AS size",
+    "sum(target) AS total",
+    "min(target) AS lowest",
+    "max(target) AS highest",
+    "max(size(inputs)) AS width",
+    "bit_xor(xxhash64(id, inputs, target, fold)) AS digest",
+)
+
 
 def single_precision(inputs: str) -> Column:
     """Inputs as learners take them. Single precision hides the rounding noise between training and serving."""
@@ -37,11 +45,6 @@ def input_matrix(inputs: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.nan_to_num(to_matrix(inputs), nan=ABSENT)
 
 
-def input_vector(inputs: str) -> Column:
-    """The same for MLlib."""
-    return array_to_vector(F.transform(inputs, lambda value: F.coalesce(value, F.lit(ABSENT))))
-
-
 def best_guess(scores: Column, classes: Sequence[int]) -> Column:
     """The likeliest of the ``classes``, or a regression's estimate if there are none."""
     if not classes:
@@ -69,6 +72,13 @@ class Goal:
 
     classes: tuple[int, ...]
     class_weights: Mapping[int, Mapping[int, float]]
+    lowest: float
+    highest: float
+
+    @property
+    def span(self) -> float:
+        """The unit in which trees measure a number."""
+        return self.highest - self.lowest or 1.0
 
     @property
     def outputs(self) -> int:
@@ -88,7 +98,8 @@ class Goal:
 class Pool:
     """A stored table of ``id``, ``inputs``, ``target`` and ``fold``, with the figures that learners plan by.
 
-    ``sizes`` and ``means`` give the row count and mean target that remain when a fold is held out.
+    ``sizes`` and ``means`` give the row count and mean target that remain when a fold is held out. The ``digest``
+    changes with any row.
     """
 
     rows: DataFrame
@@ -96,6 +107,7 @@ class Pool:
     width: int
     sizes: Mapping[int, int]
     means: Mapping[int, float]
+    digest: int
     block_rows: int
 
     @classmethod
@@ -116,8 +128,7 @@ class Pool:
             )
         )
         label = F.expr("int(target) AS label" if classifies else "0 AS label")
-        figures = map(F.expr, ["count(*) AS size", "sum(target) AS total", "max(size(inputs)) AS width"])
-        strata = sorted(collect_few(stored.groupBy("fold", label).agg(*figures)))
+        strata = sorted(collect_few(stored.groupBy("fold", label).agg(*map(F.expr, _FIGURES))))
         if not strata:
             raise ValueError("there are no rows to learn from")
         sizes, means, weights = {}, {}, {}
@@ -127,32 +138,16 @@ class Pool:
                 means[held_out] = float(np.float32(sum(stratum.total for stratum in rest) / sizes[held_out]))
                 by_class = {name: sum(s.size for s in rest if s.label == name) for name in {s.label for s in rest}}
                 weights[held_out] = balancing_weights(by_class)
-        goal = Goal(tuple(sorted(weights[NO_FOLD])) if classifies else (), weights)
-        return cls(stored, goal, strata[0].width, sizes, means, min(BLOCK_ROWS, BLOCK_VALUES // strata[0].width))
+        bounds = min(stratum.lowest for stratum in strata), max(stratum.highest for stratum in strata)
+        goal = Goal(tuple(sorted(weights[NO_FOLD])) if classifies else (), weights, *bounds)
+        width, digest = strata[0].width, sum(stratum.digest for stratum in strata)
+        return cls(stored, goal, width, sizes, means, digest, min(BLOCK_ROWS, BLOCK_VALUES // width))
 
     @staticmethod
     def row_id(key: Sequence[str]) -> Column:
         """One well-mixed number for any key, by which rows are dealt into blocks and ordered within them."""
         return F.xxhash64(*key).alias("id")
 
-    def labelled_vectors(self, held_out: int) -> DataFrame:
-        """The rows outside a fold as MLlib takes them: ``vector``, ``weight`` and ``label``.
-
-        Classes are numbered from 0 in ``label``, and class n also has the flag ``is_n``.
-        """
-        target, classes = F.col("target"), self.goal.classes
-        columns = [F.lit(1.0).alias("weight"), target.alias("label")]
-        if classes:
-            number = look_up(target, {name: float(position) for position, name in enumerate(classes)})
-            declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-            flags = ((target == name).cast("double").alias(f"is_{position}") for position, name in enumerate(classes))
-            weight = look_up(target, self.goal.class_weights[held_out])
-            columns = [weight.alias("weight"), number.alias("label", metadata=declared), *flags]
-        # MLlib draws its samples by a row's place in its partition, so the layout is fixed first.
-        tasks = min(math.ceil(self.sizes[held_out] / self.block_rows), MAX_TASKS)
-        rows = self.rows.where(F.col("fold") != held_out).repartition(tasks, "id").sortWithinPartitions("id")
-        return rows.select(input_vector("inputs").alias("vector"), *columns)
-
     @property
     def folds(self) -> list[int]:
         """The folds that can be held out: those that have rows and leave rows."""
@@ -167,15 +162,19 @@ class Blocks:
     """A pool dealt at random into numbered blocks, for a learner that passes over it repeatedly."""
 
     table: DataFrame
+    count: int
 
     @classmethod
-    def of(cls, pool: Pool) -> "Blocks":
+    def of(cls, pool: Pool, encode: Callable[[np.ndarray], np.ndarray] = np.asarray) -> "Blocks":
+        """Store the blocks, each with its matrix of inputs passed through ``encode``."""
+
         def packed(key: tuple, rows: pa.Table) -> pa.Table:
-            return pa.table({"number": [key[0].as_py()], "block": [pack(*Block.of(rows))]})
+            block = Block.of(rows)
+            return pa.table({"number": [key[0].as_py()], "block": [pack(*block._replace(inputs=encode(block.inputs)))]})
 
         count = math.ceil(pool.sizes[NO_FOLD] / pool.block_rows)
         dealt = pool.rows.withColumn("number", F.pmod("id", F.lit(count))).groupBy("number")
-        return cls(materialize(dealt.applyInArrow(packed, "number bigint, block binary")))
+        return cls(materialize(dealt.applyInArrow(packed, "number bigint, block binary")), count)
 
     def add_up(self, work: Callable[[int, Block], np.ndarray]) -> np.ndarray:
         """The sum of the vectors ``work(number, block)``. It keeps no state, so a lost task is simply done again."""

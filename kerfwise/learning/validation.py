@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from functools import partial
 from itertools import product
+from statistics import fmean
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerfwise.learning.interfaces import Learner
-from kerfwise.learning.pool import best_guess
+from kerfwise.learning.pool import Pool, best_guess
 from kerfwise.operators.layout import union_all
 from kerfwise.operators.metrics import classification_metrics, label_pairs, regression_metrics
 from kerfwise.session import concurrently
@@ -29,9 +30,12 @@ def fit_fold_by_fold(learner: Any, candidates: Sequence[Any]) -> DataFrame:
 
 def out_of_fold_predictions(learner: Learner, candidates: Sequence[Any]) -> DataFrame:
     """``candidate`` number, ``id``, ``fold``, ``target`` and ``predicted`` for each candidate and row of the pool."""
-    predicted = best_guess(F.col("scores"), learner.pool.goal.classes).alias("predicted")
-    guesses = learner.out_of_fold(candidates).select("candidate", "id", predicted)
-    return guesses.join(learner.pool.rows.select("id", "fold", "target"), "id")
+    return _beside_targets(learner.pool, learner.out_of_fold(candidates))
+
+
+def _beside_targets(pool: Pool, answers: DataFrame) -> DataFrame:
+    guesses = answers.select("candidate", "id", best_guess(F.col("scores"), pool.goal.classes).alias("predicted"))
+    return guesses.join(pool.rows.select("id", "fold", "target"), "id")
 
 
 def fold_scores(predictions: DataFrame, classifies: bool) -> dict[tuple[int, int], float]:
@@ -44,10 +48,17 @@ def fold_scores(predictions: DataFrame, classifies: bool) -> dict[tuple[int, int
     return {(candidate, fold): score for candidate, fold, score in scores.collect()}
 
 
-def fitness(learner: Learner, candidates: Sequence[Any]) -> list[float]:
-    """Each candidate's mean score over the folds, signed such that higher is better."""
-    classifies, folds = bool(learner.pool.goal.classes), learner.pool.folds
-    scores = fold_scores(out_of_fold_predictions(learner, candidates), classifies)
-    means = (sum(scores[number, fold] for fold in folds) / len(folds) for number in range(len(candidates)))
+def scores_by_fold(pool: Pool, answers: DataFrame) -> list[list[float]]:
+    """A learner's ``fold_scores``, from its ``out_of_fold`` answers."""
+    scores = fold_scores(_beside_targets(pool, answers), bool(pool.goal.classes))
+    return [[scores[number, fold] for fold in pool.folds] for number in range(len(scores) // len(pool.folds))]
+
+
+def fitness_of(pool: Pool, scores: Sequence[float]) -> float:
+    """The mean of a candidate's scores over the folds, signed such that higher is better."""
     # The last digits depend on the order in which Spark added things up, and must not decide between equals.
-    return [round(mean if classifies else -mean, 10) for mean in means]
+    return round(fmean(scores) if pool.goal.classes else -fmean(scores), 10)
+
+
+def fitness(learner: Learner, candidates: Sequence[Any]) -> list[float]:
+    return [fitness_of(learner.pool, scores) for scores in learner.fold_scores(candidates)]

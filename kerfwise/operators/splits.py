@@ -70,6 +70,13 @@ def assign_folds(
     return rows.transform(_dealer(rows, key, stratum, seed, name, cuts, range(folds)))
 
 
+def limit_per_class(rows: DataFrame, key: Sequence[str], label: str, limit: int, seed: int = SEED) -> DataFrame:
+    """Exactly ``limit`` random rows of each class that has more, and all rows of the others. No row is shuffled."""
+    if limit < 1:
+        raise ValueError(f"a class needs at least one row, got a limit of {limit}")
+    return _dealer(rows, key, label, seed, "_drawn", [f"{limit}L"], [True, False])(rows).where("_drawn").drop("_drawn")
+
+
 def machine_split(
     rows: DataFrame,
     machines: DataFrame,

@@ -14,8 +14,9 @@ from kerfwise.functions.categories import from_one_hot, look_up, one_hot
 from kerfwise.functions.numbers import double_array, keep_where
 from kerfwise.functions.text import string_array
 from kerfwise.learning.boosting import BoostingSettings
-from kerfwise.learning.forest import UNLIMITED_DEPTH, ForestSettings
+from kerfwise.learning.forest import ForestSettings
 from kerfwise.learning.genetic import Between
+from kerfwise.learning.groves import UNLIMITED_DEPTH
 from kerfwise.operators import splits
 from kerfwise.operators.cleaning import coerce_numbers
 from kerfwise.operators.layout import join_stored, materialize

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import islice
 from statistics import fmean
 from typing import Any
 
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 from kerfwise.domain import SEED
 from kerfwise.functions.categories import look_up
 from kerfwise.learning.genetic import GeneticSearch, SearchSpace, Trial
+from kerfwise.learning.interfaces import Learner
 from kerfwise.learning.model import KINDS, Model
 from kerfwise.learning.pool import Pool
-from kerfwise.learning.validation import Learner, fitness, fold_scores, out_of_fold_predictions
+from kerfwise.learning.trials import Study
+from kerfwise.learning.validation import fold_scores, out_of_fold_predictions
 from kerfwise.operators import metrics
 from kerfwise.operators.layout import materialize
 from kerfwise.operators.scaling import Scaler
-from kerfwise.operators.splits import FOLDS, held_out, training_pool
+from kerfwise.operators.splits import FOLDS, held_out, limit_per_class, training_pool
 from kerfwise.session import concurrently, scratch_space
 from kerfwise.sources.files import write_json
 
@@ -32,6 +35,9 @@ class Problem:
     """Something to learn. ``rows`` have the ``key``, the ``target``, a ``split`` and the array ``inputs``.
 
     ``defaults`` and ``spaces`` give the settings and the search space by kind of model; the first is the usual one.
+
+    A forest grows with the rows that it is fitted to. For a classifier, ``rows_per_class`` bounds both: so many rows
+    are drawn from each class that has more. By default all rows are used.
     """
 
     rows: DataFrame
@@ -42,6 +48,11 @@ class Problem:
     scaler: Scaler
     defaults: Mapping[str, Any]
     spaces: Mapping[str, SearchSpace]
+    rows_per_class: int | None = None
+
+    def __post_init__(self):
+        if self.rows_per_class is not None and not self.classifies:
+            raise ValueError("only a classifier's rows can be limited by class")
 
     def choose(self, kind: str | None) -> str:
         """The given kind of model if it suits the problem, or the usual one if none is given."""
@@ -51,18 +62,40 @@ class Problem:
         return kind or suitable[0]
 
     def learner(self, kind: str, seed: int, folds: int) -> Learner:
-        pool = Pool.of(training_pool(self.rows), self.key, self.target, self.classifies, seed, folds)
-        return KINDS[kind].learner(pool, seed)
+        rows = training_pool(self.rows)
+        if self.rows_per_class is not None:
+            rows = limit_per_class(rows, self.key, self.target, self.rows_per_class, seed)
+        return KINDS[kind].learner(Pool.of(rows, self.key, self.target, self.classifies, seed, folds), seed)
+
+    def study(self, folder: str, kind: str, seed: int, search: GeneticSearch) -> Study:
+        """The search for a model in ``folder``, with whatever earlier attempts have logged there."""
+        if kind not in self.spaces:
+            raise ValueError(f"only {list(self.spaces)} can be tuned, not {kind!r}")
+        return Study(self.learner(kind, seed, FOLDS), self.defaults[kind], self.spaces[kind], search, f"{folder}/trials")
 
 
 @dataclass(frozen=True)
 class Training:
-    """A finished training: where the model is stored, its test metrics, and the generations of any search."""
+    """A finished training: where the model is stored, its test metrics, and any search's generations and log."""
 
     folder: str
     model: Model
     metrics: Mapping[str, Any]
     generations: Sequence[Sequence[Trial]]
+    trial_log: DataFrame | None
+
+
+def advance_search(
+    problem: Problem,
+    folder: str,
+    last_generation: int,
+    kind: str | None = None,
+    seed: int = SEED,
+    search: GeneticSearch = GeneticSearch(),
+) -> list[list[Trial]]:
+    """Start or continue the search of :func:`train`, but stop once ``last_generation`` is logged. No model is saved."""
+    with scratch_space(problem.rows.sparkSession):
+        return list(islice(problem.study(folder, problem.choose(kind), seed, search).run(), last_generation + 1))
 
 
 def train(
@@ -75,26 +108,27 @@ def train(
 ) -> Training:
     """Train a model and store it in ``folder`` with ``metrics.json`` and ``search.json``.
 
-    Test rows enter neither tuning nor fitting. A kind of model that has no search space is never tuned.
+    Test rows enter neither tuning nor fitting. A kind of model that has no search space is never tuned. Tuning logs
+    each generation under ``trials``. If the same search was begun there before, it goes on where that one stopped.
     """
     spark, kind = problem.rows.sparkSession, problem.choose(kind)
-    settings, space = problem.defaults[kind], problem.spaces.get(kind)
     with scratch_space(spark):
-        learner, generations = problem.learner(kind, seed, FOLDS if tune and space else 0), []
-        if tune and space:
-            generations = search.run(settings, space, lambda new: fitness(learner, new), seed)
-            settings = generations[-1][0].settings
-            logger.info("best fitness by generation: %s", [trials[0].fitness for trials in generations])
+        if tune and kind in problem.spaces:
+            study = problem.study(folder, kind, seed, search)
+            learner, generations, trial_log = study.learner, list(study.run()), study.trials()
+        else:
+            learner, generations, trial_log = problem.learner(kind, seed, folds=0), [], None
+        settings = generations[-1][0].settings if generations else problem.defaults[kind]
         predictor = learner.fit(settings)
-        model = Model(kind, settings, seed, problem.inputs, learner.pool.goal.classes, problem.scaler, predictor)
-        scores, ranking = evaluate(model, problem), model.importances()
-    model.save(spark, folder)
+        fitted = Model(kind, settings, seed, problem.inputs, learner.pool.goal.classes, problem.scaler, predictor)
+        scores, ranking = evaluate(fitted, problem), fitted.importances()
+        model = fitted.save(spark, folder)
     report = {**scores, "most_important_inputs": dict(ranking[:REPORTED_INPUTS])}
     tried = [[{**asdict(trial.settings), "fitness": trial.fitness} for trial in trials] for trials in generations]
     write_json(spark, f"{folder}/metrics.json", report)
     write_json(spark, f"{folder}/search.json", tried)
     logger.info("%s with %s on the test rows: %s", kind, settings, report)
-    return Training(folder, model, report, generations)
+    return Training(folder, model, report, generations, trial_log)
 
 
 def evaluate(model: Model, problem: Problem) -> dict[str, Any]:

@@ -65,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
-    """Let ``checkpoint()`` and MLlib use the shared folder, also if it was named after the session had started."""
+    """Let ``checkpoint()`` use the shared folder, also if it was named after the session had started."""
     folder = shared_folder(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)

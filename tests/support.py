@@ -96,3 +96,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     rows = [sorted(zip(*(column.to_pylist() for column in result.columns)), key=_order) for result in tables]
     for left, right in zip(*rows):
         assert all(_same(a, b, tolerance) for a, b in zip(left, right)), f"{left} != {right}"
+
+
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that receives the ids of the Spark jobs of the block, once that has ended."""
+    jobs, scheduler = [], spark.sparkContext._jsc.sc().dagScheduler()
+    first = scheduler.numTotalJobs()
+    yield jobs
+    jobs += range(first, scheduler.numTotalJobs())

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerfwise.learning.boosting import BoostingSettings
-from kerfwise.learning.forest import GROVE_TREES, ForestSettings
+from kerfwise.learning.forest import ForestSettings
 from kerfwise.learning.model import KINDS, Model
 from kerfwise.learning.network import NetworkSettings
 from kerfwise.learning.pool import NO_FOLD, Pool
@@ -84,44 +84,6 @@ def test_classifiers_learn_rare_classes_with_any_labels(seen, unseen, kind, bloc
         assert row.probabilities[row.predicted] == row.confidence == max(row.probabilities.values())
 
 
-def test_the_first_boosted_split_is_the_best_one_over_all_rows(spark):
-    """Input 0 explains a little more than the others, which no block of a hundred rows could tell."""
-    inputs = np.random.default_rng(3).integers(0, 2, (4000, 12)).astype(float)
-    y = inputs @ [1.25, *[1.0] * 11]
-    gains = [np.cov(column, y, bias=True)[0, 1] ** 2 / column.var() for column in inputs.T]
-    rows = local_table(spark, zip(range(4000), inputs.tolist(), y), "key bigint, inputs array<double>, y double")
-    fitter = learner(rows, "boosting", "y", block_rows=100)
-    (model,) = fitter.fit(BoostingSettings(rounds=2, depth=1, learning_rate=0.3)).members
-    first, second = (tree._java_obj.rootNode() for tree in model.trees)
-    assert fitter.pool.labelled_vectors(NO_FOLD).rdd.getNumPartitions() == 40
-    assert (first.split().featureIndex(), first.gain()) == (np.argmax(gains), pytest.approx(max(gains)))
-
-    def means_by(column: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return np.where(column, values[column == 1].mean(), values[column == 0].mean())
-
-    start = means_by(inputs[:, 0], y)
-    expected = start + 0.3 * means_by(inputs[:, second.split().featureIndex()], y - start)
-    scored = KINDS["boosting"].predictor([model]).score(rows).orderBy("key")
-    assert [row.scores[0] for row in scored.collect()] == pytest.approx(expected), "leaves are means over all rows"
-
-
-@pytest.mark.parametrize("block_rows", [None, SMALL_BLOCKS])
-def test_forest_trees_are_independent_and_follow_every_setting(seen, block_rows):
-    settings = ForestSettings(trees=GROVE_TREES + 7, depth=3, min_leaf=5, inputs_per_node="half")
-    groves = fit(seen, "forest", "y", block_rows, settings).predictor.members
-    trees = [tree for grove in groves for tree in grove.trees]
-    assert len({tree._java_obj.rootNode().gain() for tree in trees}) == len(trees) == settings.trees
-    assert {tree.depth for tree in trees} == {3}
-    assert {(grove.getMinInstancesPerNode(), grove.getFeatureSubsetStrategy()) for grove in groves} == {(5, "2")}
-
-
-def test_every_boosting_setting_reaches_the_model_of_each_class(spark, tmp_path, seen):
-    fit(seen, "boosting", "label", settings=BoostingSettings(2, 5, 0.25, 0.7)).save(spark, str(tmp_path))
-    members = Model.load(spark, str(tmp_path)).predictor.members
-    found = [(m.getNumTrees, m.getMaxDepth(), m.getStepSize(), m.getSubsamplingRate()) for m in members]
-    assert found == [(2, 5, 0.25, 0.7)] * 3
-
-
 @pytest.mark.parametrize("kind", SETTINGS)
 def test_a_held_out_fold_is_really_unseen(seen, kind):
     settings = replace(SETTINGS[kind], **({"max_epochs": 5} if kind == "network" else {"depth": 5}))
@@ -133,7 +95,7 @@ def test_a_held_out_fold_is_really_unseen(seen, kind):
 @pytest.mark.parametrize(
     ("kind", "poor", "good"),
     [
-        ("forest", ForestSettings(GROVE_TREES, depth=1), ForestSettings(GROVE_TREES + 1, depth=3)),
+        ("forest", ForestSettings(50, depth=1), ForestSettings(51, depth=3)),
         ("boosting", BoostingSettings(2, 2, 0.5, 0.8), BoostingSettings(5, 2, 0.5, 0.8)),
     ],
 )
