@@ -1,14 +1,19 @@
 """The process table: cleaning, splitting and preparing it for remaining-life training."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerfwise.domain import MEASURES
+from kerfwise.domain import MEASURES, TYPE_FLAGS
+from kerfwise.functions.categories import one_hot
 from kerfwise.operators import cleaning, splits
 from kerfwise.operators.scaling import Scaler
+from kerfwise.operators.thresholds import threshold_rules
 from kerfwise.plans import life_table
 from kerfwise.session import new_folder
 from kerfwise.sources.tables import read_table
 
+RULE_LEVELS = 4
+
 _TEXTS = ("product_id", "product_type")
 
 
@@ -49,6 +54,14 @@ def describe_life_target(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.describe(life_table.clean_readings(read_table(spark, tables, "process_readings")), "rul")
 
 
+def life_threshold_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Four levels of exact limits on the process values, in physical units, that part long from short life."""
+    cleaned = life_table.clean_readings(read_table(spark, tables, "process_readings"))
+    encoded = cleaned.withColumns(one_hot(F.col("product_type"), TYPE_FLAGS))
+    rules = threshold_rules(encoded, list(life_table.INPUT_COLUMNS), "rul", RULE_LEVELS)
+    return rules.withColumnRenamed("mean", "mean_rul")
+
+
 def stratified_split(spark: SparkSession, tables: str) -> DataFrame:
     """A random 70/15/15 split of the readings, with exact counts for failures and non-failures."""
     readings = read_table(spark, tables, "process_readings").select("udi", "machine_failure")

@@ -1,6 +1,6 @@
 """The results of :mod:`kerfwise.queries.process` in plain SQL, where no random draw enters them."""
 
-from kerfwise.domain import MEASURES
+from kerfwise.domain import MEASURES, REQUEST_MEASURES, TYPE_FLAGS
 
 
 def _each(template: str) -> str:
@@ -53,3 +53,31 @@ PROCESS_SCALER_SQL = f"{WITH_CLEANED} SELECT * FROM scaler"
 RESTORED_READINGS_SQL = f"""{WITH_CLEANED}
 SELECT udi, if(product_type IN ('L', 'H'), product_type, 'M') AS product_type, {", ".join(MEASURES)} FROM cleaned
 """
+
+_RULE_INPUTS = {
+    **{flag: f"if(product_type = '{name}', 1, 0)" for flag, name in TYPE_FLAGS.items()},
+    **{name: name for name in (*REQUEST_MEASURES, "temp_diff", "power")},
+}
+_RULE_LEVEL = """, cuts{0} AS (
+    SELECT node, input, x, lead(x) OVER rising AS above,
+           count(*) OVER up_to * var_pop(rul) OVER up_to + count(*) OVER beyond * var_pop(rul) OVER beyond AS error,
+           count(*) OVER whole * var_pop(rul) OVER whole AS undivided, min(rul) OVER whole < max(rul) OVER whole AS varies
+    FROM (SELECT node, rul, generate_subscripts(xs, 1) AS input, unnest(xs) AS x FROM level{0})
+    WINDOW whole AS (PARTITION BY node, input), rising AS (whole ORDER BY x, rul),
+           up_to AS (whole ORDER BY x, rul ROWS UNBOUNDED PRECEDING),
+           beyond AS (whole ORDER BY x, rul ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+), rules{0} AS (
+    SELECT DISTINCT ON (node) node, input, (x + above) / 2 AS threshold FROM cuts{0} WHERE varies AND above - x > 1e-7
+    QUALIFY error <= min(error) OVER (PARTITION BY node) + 1e-9 * undivided ORDER BY ALL
+), level{1} AS (
+    SELECT 2 * node + if(xs[input] <= threshold, 0, 1) AS node, rul, xs FROM level{0} JOIN rules{0} USING (node)
+)"""
+
+THRESHOLD_RULES_SQL = f"""{WITH_CLEANED}, level0 AS (
+    SELECT 1 AS node, rul, [{", ".join(_RULE_INPUTS.values())}] AS xs FROM cleaned WHERE rul IS NOT NULL
+){"".join(_RULE_LEVEL.format(level, level + 1) for level in range(4))}
+SELECT node, count(*) AS n_rows, avg(rul) AS mean_rul, {list(_RULE_INPUTS)}[input] AS feature, threshold
+FROM ({" UNION ALL ".join(f"FROM level{level}" for level in range(5))})
+LEFT JOIN ({" UNION ALL ".join(f"FROM rules{level}" for level in range(4))}) USING (node)
+GROUP BY ALL
+"""
