@@ -1,24 +1,30 @@
 """Training, tuning, validating and comparing the condition and remaining-life models."""
 
-from dataclasses import astuple
+from collections.abc import Sequence
+from dataclasses import astuple, replace
 from functools import partial
+from itertools import product
 from operator import itemgetter
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerfwise.domain import LABEL_NAMES
+from kerfwise.domain import LABEL_NAMES, SEED
 from kerfwise.learning.model import Model
 from kerfwise.operators.layout import local_table, union_all
-from kerfwise.operators.splits import held_out
+from kerfwise.operators.splits import FOLDS, held_out
 from kerfwise.plans import life_table, segment_matrix
-from kerfwise.plans.training import Problem, Training, cross_validate, train
+from kerfwise.plans.training import Problem, Training, advance_search, cross_validate, train
 from kerfwise.queries.matrices import segment_dataset
 from kerfwise.queries.process import life_dataset
 from kerfwise.session import concurrently, new_folder
 from kerfwise.sources.files import read_json
 from kerfwise.sources.tables import read_table
 
+STOP_AFTER_GENERATION = 3
+GRID_TREES = range(20, 261, 20)
+
 
 def _status(spark: SparkSession, tables: str) -> Problem:
     return segment_dataset(spark, tables).problem()
@@ -55,6 +61,15 @@ def _trials(problem: Problem, kind: str, settings_schema: str) -> DataFrame:
     return local_table(problem.rows.sparkSession, rows, f"generation int, place int, {settings_schema}, fitness double")
 
 
+def _validated(problem: Problem, **grid: Sequence[int]) -> DataFrame:
+    """The usual model's ``fold_scores`` and ``mean_score`` for each combination of these values of its settings."""
+    kind, points = problem.choose(None), list(product(*grid.values()))
+    candidates = [replace(problem.defaults[kind], **dict(zip(grid, point))) for point in points]
+    scores = problem.learner(kind, SEED, FOLDS).fold_scores(candidates)
+    schema = ", ".join([*(f"{name} int" for name in grid), "fold_scores array<double>", "mean_score double"])
+    return local_table(problem.rows.sparkSession, ((*at, own, fmean(own)) for at, own in zip(points, scores)), schema)
+
+
 def train_status_forest(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save the condition classifier as a class-weighted forest. Returns each segment's prediction."""
     return _with_probabilities(_predictions(_status(spark, tables), "forest"))
@@ -98,6 +113,24 @@ def train_life_boosting_tuned(spark: SparkSession, tables: str) -> DataFrame:
     return _predictions(_life(spark, tables), "boosting", tune=True)
 
 
+def resume_life_tuning(spark: SparkSession, tables: str) -> DataFrame:
+    """Tune the boosted remaining-life model in two sittings, of which the second knows only what the first stored.
+
+    Returns the trial log as read back, with the test error of the refitted winner in its row.
+    """
+    dataset, folder = life_dataset(spark, tables), new_folder(spark, "model")
+    advance_search(dataset.problem(), folder, STOP_AFTER_GENERATION, "boosting")
+    training = train(life_table.LifeDataset(spark, dataset.folder).problem(), folder, "boosting")
+    is_winner = (F.col("generation") == len(training.generations) - 1) & (F.col("place") == 1)
+    return training.trial_log.select(
+        *("generation", "place", "attempt", "rounds", "depth", "learning_rate", "row_share"),
+        F.col("fold_scores").alias("fold_maes"),
+        F.expr("aggregate(fold_scores, 0D, (total, mae) -> total + mae) / size(fold_scores) AS mean_mae"),
+        "reused",
+        F.when(is_winner, training.metrics["mae"]).cast("double").alias("test_mae"),
+    )
+
+
 def genetic_search_status_boosting(spark: SparkSession, tables: str) -> DataFrame:
     """Tune the boosted condition classifier and save the winner. Returns every generation's candidates."""
     return _trials(_status(spark, tables), "boosting", "rounds int, depth int, learning_rate double, row_share double")
@@ -118,6 +151,18 @@ def cross_validate_life(spark: SparkSession, tables: str) -> DataFrame:
     return cross_validate(_life(spark, tables)).withColumnsRenamed({"fold_score": "fold_mae", "mean_score": "mean_mae"})
 
 
+def life_learning_curve(spark: SparkSession, tables: str) -> DataFrame:
+    """The boosted remaining-life model's cross-validated error after each round, to see where it starts to overfit."""
+    rounds = range(1, life_table.DEFAULT_SETTINGS["boosting"].rounds + 1)
+    return _validated(_life(spark, tables), rounds=rounds).toDF("rounds", "fold_maes", "mean_mae")
+
+
+def status_forest_grid(spark: SparkSession, tables: str) -> DataFrame:
+    """The condition forest's cross-validated macro-F1 by trees and depth, to find the smallest one that will do."""
+    grid = _validated(_status(spark, tables), trees=GRID_TREES, depth=segment_matrix.SEARCH_SPACES["forest"]["depth"])
+    return grid.toDF("trees", "depth", "fold_f1s", "mean_f1")
+
+
 def life_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
     """The five inputs that matter most to the boosted remaining-life model."""
     best = _train(_life(spark, tables)).metrics["most_important_inputs"]
