@@ -20,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerfwise.functions.numbers import double_array
 from kerfwise.llm.batches import from_lists
+from kerfwise.llm.tables import store
 from kerfwise.operators.arrays import from_matrix, pack, to_numpy, unpack
 from kerfwise.session import ship_package
 from kerfwise.sources.files import read_bytes, write_bytes
@@ -71,7 +73,7 @@ class Whitening:
 
     def identity_error(self, rows: DataFrame, column: str = "embedding") -> float:
         """How far any entry of the covariance of these rows, once whitened, is from the identity matrix."""
-        count, _, scatter = centred_scatter(self.whiten(rows.select(column), column), "whitened")
+        count, _, scatter = centred_scatter(store(self.whiten(rows.select(column), column, column)), column)
         return float(np.abs(scatter / max(count, 1) - np.eye(len(scatter))).max(initial=0))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -99,8 +101,8 @@ def fit_whitening(rows: DataFrame, column: str = "embedding") -> Whitening:
 
 
 def is_usable(vector: Column) -> Column:
-    # Null and NaN both fail the comparison.
-    return F.forall(vector, lambda entry: (F.abs(entry.cast("double")) < np.inf).eqNullSafe(True)).eqNullSafe(True)
+    # The overlap is null if an entry is. Unlike a lambda for each entry, it is compiled.
+    return F.arrays_overlap(vector.cast("array<double>"), double_array([np.nan, np.inf, -np.inf])).eqNullSafe(False)
 
 
 def centred_scatter(rows: DataFrame, column: str) -> tuple[int, np.ndarray, np.ndarray]:
