@@ -5,13 +5,14 @@
    rarest values, just enough of them that it meets every sketch that could pass step 3. That spares the lists of
    boilerplate, and loses nothing.
 3. The k smallest values of two sketches' union estimate their similarity. Pairs whose estimate is not implausibly
-   low are tied into families. So is the whole of a long list, which step 4 sorts out more cheaply.
+   low are tied into families.
 4. Within each family, the exact Jaccard similarity of the full sets decides the links. A document with too many
    shingles that no other has cannot reach the threshold, and is not compared at all.
 
 Steps 3 and 4 never list the pairs of a group. Members are compared with its most typical one, which settles a group
-of close copies in linear time. Only the strays are compared with all members, in tiles of bounded size that report
-no more links than they have members. No list, family or number of partners is capped.
+of close copies in linear time. Only the strays meet all members, in tiles of bounded size that report no more links
+than they have members. There, a pair is compared only if its sizes and short signatures allow it to pass, and only
+while it is not connected yet. No list, family or number of partners is capped, and all are treated alike.
 """
 
 from collections.abc import Iterator
@@ -39,8 +40,8 @@ SLICE_BYTES = 4 << 20
 # Either side of a tile holds about this many sets or this many values, whichever comes first.
 TILE_SETS = 1024
 TILE_VALUES = 1 << 19
-# This moves work between the estimate and the exact comparison. It has no effect on the result.
-LONG_LIST = 64
+# A signature has about this many bits for each value of a tile's average set.
+SIGNATURE_BITS = 2
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,8 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to) and ``kept``.
 
     Words are lower-cased from A to Z. A text with too few words is one shingle; a null or blank one has none and is
-    linked with nothing. Neither is a row without an id, which is kept. Rows that share an id get the same verdict.
+    linked with nothing. Neither is a row without an id, which is kept. Rows that share an id get the same verdict,
+    also if their texts differ. A very long text is shingled whole. Further columns are ignored; no rows give no rows.
     """
     texts = texts_of(docs)
     sketches = store(_shingle_sets(texts, likeness.shingle_words, likeness.sketch_size))
@@ -85,15 +87,16 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     estimate = _Overlap(likeness.lowest_estimate, likeness.sketch_size)
     listed = _rarest_values(distinct, estimate)
     lists = _spokes(listed.select(F.explode("rarest").alias("group"), "node", "typicality"))
-    is_long, listed_sketches = F.col("members") > LONG_LIST, join_stored(linkable, listed, ["node"], "left_semi")
-    plausible = _spanning_links(lists.where(~is_long), listed_sketches, estimate)
-    families = store(connected_components(plausible.union(lists.where(is_long).select("node", "other"))))
+    families = _joined_up(lists, join_stored(linkable, listed, ["node"], "left_semi"), estimate)
 
     jaccard = _Overlap(Fraction(likeness.threshold).limit_denominator())
     candidates = join_stored(texts, families.selectExpr("node AS doc_id"), ["doc_id"], "left_semi")
     full_sets = store(_shingle_sets(candidates, likeness.shingle_words).selectExpr("doc_id AS node", "values"))
     hopeful = _sharing_enough(full_sets, jaccard).join(families.toDF("node", "group"), "node")
-    verified = _spanning_links(_spokes(store(hopeful)), full_sets, jaccard)
+    spokes = _spokes(store(hopeful))
+    close = _close_to_centres(spokes, full_sets, jaccard)
+    strays = store(join_stored(spokes, close, ["node"], "left_anti").where("members > 2"))
+    verified = close if strays.isEmpty() else close.union(_stray_links(strays, spokes, full_sets, jaccard))
 
     components = store(connected_components(verified.union(copies)).withColumnRenamed("node", "doc_id"))
     return join_stored(sketches, components, ["doc_id"], "left").selectExpr(
@@ -154,45 +157,67 @@ class _Overlap:
             common = F.array_intersect(common, union)
         return self._suffices(F.size(common).cast("bigint"), F.size(union).cast("bigint"))
 
-    def spanning_links(self, left: pa.Table, right: pa.Table) -> pa.Table:
+    def spanning_links(self, strays: pa.Table, fellows: pa.Table) -> pa.Table:
         """Just enough of the passing pairs of a tile to connect what all of them connect."""
-        nodes, others = to_numpy(left["node"]), to_numpy(right["node"])
+        nodes, others = to_numpy(strays["node"]), to_numpy(fellows["node"])
         labels, links = np.concatenate([nodes, others]), []
-        other_labels = labels[len(nodes) :]
-        for row, partners in enumerate(self._partners(left, right) if len(others) else ()):
-            apart = partners[other_labels[partners] != labels[row]]
-            if len(apart):
-                joined, firsts = np.unique(other_labels[apart], return_index=True)
-                links += [(nodes[row], other) for other in others[apart[firsts]]]
+        other_labels, is_stray = labels[len(nodes) :], to_numpy(fellows["is_stray"])
+        tile = _Tile(strays["values"], fellows["values"])
+        for row, node in enumerate(nodes):
+            # Two strays meet twice, once on either side.
+            due = (other_labels != labels[row]) & (~is_stray | (others < node))
+            rivals = np.flatnonzero(due & self._suffices(*tile.best_case(row, self.smallest)))
+            if len(rivals):
+                partners = rivals[self._suffices(*tile.overlaps(row, rivals, self.smallest))]
+                joined, firsts = np.unique(other_labels[partners], return_index=True)
+                links += [(node, other) for other in others[partners[firsts]]]
                 labels[np.isin(labels, joined)] = labels[row]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "other"])
 
-    def _partners(self, left: pa.Table, right: pa.Table) -> Iterator[np.ndarray]:
-        """For each left set, the positions of the right sets that pass with it."""
-        (values, offsets), (other_values, other_offsets) = from_lists(left["values"]), from_lists(right["values"])
-        encoded = pa.array(np.concatenate([values, other_values])).dictionary_encode()
-        codes, other_codes = np.split(to_numpy(encoded.indices).astype(np.intp), [len(values)])
-        starts, sizes = other_offsets[:-1], np.diff(other_offsets)
-        present, ranks = np.zeros(len(encoded.dictionary), bool), np.zeros(len(encoded.dictionary), np.int32)
-        for start, end in pairwise(offsets):
-            own = codes[start:end]
-            present[own], ranks[own] = True, np.arange(len(own))
-            shared = present[other_codes]
-            common = np.add.reduceat(shared, starts, dtype=np.int64)
-            union = len(own) + sizes - common
-            if self.smallest:
-                # A shared value's rank in the union is its rank on the left plus the smaller values only on the right.
-                unshared = offsets_of(~shared)
-                union_ranks = ranks[other_codes] + unshared[:-1] - np.repeat(unshared[starts], sizes)
-                common = np.add.reduceat(shared & (union_ranks < self.smallest), starts, dtype=np.int64)
-                union = union.clip(max=self.smallest)
-            present[own] = False
-            yield np.flatnonzero(self._suffices(common, union))
-
     def _suffices(self, common, union):
         return common * self.share.denominator >= union * self.share.numerator
 
 
+class _Tile:
+    """Compares one of its left sets at a time with right ones. Each set has its values in ascending order."""
+
+    def __init__(self, left: pa.ChunkedArray, right: pa.ChunkedArray):
+        values, offsets = from_lists(pa.chunked_array([*left.chunks, *right.chunks], left.type))
+        encoded = pa.array(values).dictionary_encode()
+        self._sets, self._sizes, self._first_right = to_lists(encoded.indices, offsets), np.diff(offsets), len(left)
+        self._ranks = np.full(len(encoded.dictionary), -1, np.int32)
+        words = int(self._sizes.mean() * SIGNATURE_BITS) // 64 + 1
+        self._signatures, parts = np.zeros((words, len(self._sizes)), np.uint64), values.view(np.uint64) % (64 * words)
+        owners = np.repeat(np.arange(len(self._sizes)), self._sizes)
+        np.bitwise_xor.at(self._signatures, (parts >> 6, owners), 1 << (parts & 63))
+
+    def best_case(self, row: int, smallest: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """The most that :meth:`overlaps` could find in common with each right set, and the least union.
+
+        All possible values are divided into parts, and a signature tells in which of them a set has an odd number. By
+        the pigeonhole principle, two sets differ in at least as many values as their signatures differ in bits.
+        """
+        size, sizes = self._sizes[row], self._sizes[self._first_right :]
+        unlike = np.bitwise_count(self._signatures[:, self._first_right :] ^ self._signatures[:, [row]])
+        common = np.minimum((size + sizes - unlike.sum(axis=0, dtype=np.int64)) // 2, sizes.clip(max=size))
+        return common, (size + sizes - common).clip(0, smallest)
+
+    def overlaps(self, row: int, rivals: np.ndarray, smallest: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Of the ``smallest`` values of the union with each of some right sets: those in common, and all of them."""
+        own = to_numpy(self._sets[row].values)
+        codes, offsets = from_lists(self._sets.take(self._first_right + rivals))
+        self._ranks[own] = np.arange(len(own))
+        ranks, starts, sizes = self._ranks[codes], offsets[:-1], np.diff(offsets)
+        self._ranks[own] = -1
+        shared = ranks >= 0
+        union = len(own) + sizes - np.add.reduceat(shared, starts, dtype=np.int64)
+        if smallest:
+            # A shared value's rank in the union is its rank on the left plus the smaller values only on the right.
+            unshared = offsets_of(~shared)
+            shared &= ranks + unshared[:-1] - np.repeat(unshared[starts], sizes) < smallest
+        return np.add.reduceat(shared, starts, dtype=np.int64), union.clip(0, smallest)
+
+
 def _sharing_enough(sets: DataFrame, overlap: _Overlap, *aggregates: Column) -> DataFrame:
     """The nodes that have enough values in common with all others together to pass with any one of them.
 
@@ -220,17 +245,32 @@ def _spokes(members: DataFrame) -> DataFrame:
     return store(join_summary(members, centres, "group").where("node != other").drop("typicality"))
 
 
-def _spanning_links(spokes: DataFrame, sets: DataFrame, overlap: _Overlap) -> DataFrame:
-    """Passing pairs (``node``, ``other``) that connect the members of each group as all its passing pairs would."""
+def _joined_up(spokes: DataFrame, sets: DataFrame, overlap: _Overlap) -> DataFrame:
+    """The components of the passing pairs within overlapping groups.
+
+    A member that is unlike its centre has mostly been connected with it through other groups, and is no stray then.
+    """
+    components = store(connected_components(_close_to_centres(spokes, sets, overlap)))
+    placed = spokes.where("members > 2")
+    for end in ("node", "other"):
+        placed = join_stored(placed, components.toDF(end, f"{end}_component"), [end], "left")
+    strays = store(placed.where("nvl(node_component, node) != nvl(other_component, other)"))
+    if strays.isEmpty():
+        return components
+    return store(connected_components(_stray_links(strays, spokes, sets, overlap).union(components)))
+
+
+def _close_to_centres(spokes: DataFrame, sets: DataFrame, overlap: _Overlap) -> DataFrame:
     sets = sets.select("node", "values")
     pairs = spokes.select("node", "other").distinct().join(sets, "node").join(sets.toDF("other", "centre"), "other")
-    close = store(pairs.where(overlap.passed_by(F.col("values"), F.col("centre"))).select("node", "other"))
+    return store(pairs.where(overlap.passed_by(F.col("values"), F.col("centre"))).select("node", "other"))
 
-    strays = store(join_stored(spokes, close, ["node", "other"], "left_anti").where("members > 2")["group", "node"])
-    if strays.isEmpty():
-        return close
+
+def _stray_links(strays: DataFrame, spokes: DataFrame, sets: DataFrame, overlap: _Overlap) -> DataFrame:
+    """Passing pairs (``node``, ``other``) that connect the strays within their groups as all passing pairs would."""
+    strays = strays.select("group", "node", F.lit(True).alias("is_stray"))
     fellows = join_stored(spokes, strays, ["group"], "left_semi").select("group", "node")
+    fellows = join_stored(fellows, strays, ["group", "node"], "left").fillna(False)
     load = F.greatest(F.lit(1 / TILE_SETS), F.size("values") / TILE_VALUES)
-    left, right = (Side(rows.join(sets, "node"), ["node"], load) for rows in (strays, fellows))
-    found = tiled_cogroup(left, right, ["group"], lambda a, b: overlap.spanning_links(a, b), "node long, other long")
-    return close.union(found)
+    left, right = (Side(rows.join(sets["node", "values"], "node"), ["node"], load) for rows in (strays, fellows))
+    return tiled_cogroup(left, right, ["group"], lambda a, b: overlap.spanning_links(a, b), "node long, other long")
