@@ -3,7 +3,7 @@
 The template names each role's markers and whether the model learns from its text, and gives the finite-state machine
 that says which role may speak when. Markers inside texts are escaped, so the text can be parsed back exactly.
 
-A conversation is formatted in parts of consecutive turn numbers, so that an endless one never meets in one row. To
+A conversation is formatted in parts of so many consecutive turns, so that an endless one never meets in one row. To
 judge it as a whole, each part is reduced to the state that it leads to from each state, and these maps are chained.
 """
 
@@ -18,10 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerfwise.llm.expressions import or_empty
+from kerfwise.llm.tables import store, with_total_before
+from kerfwise.operators.layout import join_stored
 
 PART_TURNS = 1024
 # The machine's state once a turn has come out of order. The template's own states count from 0.
 _STUCK = -1
+_ORDER = ("unnumbered", "turn", "role", "text")
 
 
 class Role(NamedTuple):
@@ -91,31 +94,61 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; one row for each ``conv_id`` and ``part``.
 
-    ``segments`` lists pieces of ``text`` with their ``loss`` flag, and the column ``text`` joins them. Part n holds
-    the turns numbered from n * ``part_turns``, so ``n_parts`` is mostly 1. ``valid``, ``problem``
-    (``out_of_order`` or ``unfinished``) and ``bad_turn`` judge the whole conversation; invalid ones are formatted too.
+    ``segments`` lists pieces of ``text`` with their ``loss`` flag, and the column ``text`` joins them. A part holds
+    ``part_turns`` turns, so ``n_parts`` is mostly 1. In the order of their numbers, from 0, the parts spell the same
+    text whatever their size. ``valid``, ``problem`` (``out_of_order`` or ``unfinished``) and ``bad_turn`` judge the
+    whole conversation; invalid ones are formatted too.
 
-    A null role or text counts as empty. Turns without a number come last, in the part null. Turns with equal numbers,
-    repeated rows among them, are all kept and go by role, then text. Rows without an id form one conversation.
+    A null role or text counts as empty, and a very long text is kept whole. Turns without a number come last. Turns
+    with equal numbers, repeated rows among them, are all kept and go by role, then text. Rows without an id form one
+    conversation. Further columns are ignored, and no rows give no rows.
     """
-    place = F.struct("conv_id", F.floor(F.col("turn") / part_turns).alias("part"))
-    heading = [F.isnull("turn").alias("unnumbered"), F.col("turn").cast("bigint").alias("turn")]
-    heading.append(or_empty("role").alias("role"))
 
-    def parts(*fields: Column) -> DataFrame:
-        rows = turns.select(place.alias("place"), F.struct(*fields).alias("turn"))
-        return rows.groupBy("place").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    def parts(turn: Column) -> DataFrame:
+        repeated = F.collect_list(F.array_repeat(turn, "times"))
+        return placed.groupBy("place").agg(F.sort_array(F.flatten(repeated)).alias("turns"))
 
+    placed = _placed(turns, part_turns)
+    opening = F.array_repeat(_segment(F.lit(template.begin)), (F.col("place.part") == 0).cast("int"))
     spoken = F.flatten(F.transform("turns", lambda turn: _segments(turn, template)))
     return (
-        parts(*heading, or_empty("text").alias("text"))
-        .join(_verdicts(parts(*heading), template), "place")
-        .withColumn("segments", F.concat(F.array(_segment(F.lit(template.begin))), spoken))
+        parts(F.struct(*_ORDER))
+        .join(_verdicts(parts(F.struct(*_ORDER[:-1])), template), "place")
+        .withColumn("segments", F.concat(opening, spoken))
         .withColumn("text", F.array_join("segments.text", ""))
         .select("place.*", "n_parts", "segments", "text", "valid", "problem", "bad_turn")
     )
 
 
+def read_back(formatted: DataFrame, template: Template = INSTRUCTION_TEMPLATE) -> DataFrame:
+    """Digests by which formatted conversations can be checked against their source, one row for each ``conv_id``.
+
+    ``n_turns`` and ``turns_sha256`` come from parsing the text, with a line feed after each role and each turn's text.
+    ``loss_chars`` and ``loss_sha256`` describe all that lies under the loss, and ``formatted_chars`` the whole text.
+    """
+
+    def digests(lines: Column, loss: Column) -> Column:
+        return F.struct(
+            F.size(lines).cast("bigint").alias("n_turns"),
+            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+            F.length(loss).cast("bigint").alias("loss_chars"),
+            F.sha2(loss, 256).alias("loss_sha256"),
+        )
+
+    turns = parse_turns(F.col("text"), template)
+    transcript = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    parts = formatted.withColumns({"lines": transcript, "loss": text_under_loss(F.col("segments"), template)})
+    # A SHA-256 cannot be put together from parts, so the texts of a conversation of several parts have to meet.
+    is_whole = F.col("n_parts") == 1
+    whole = parts.groupBy("conv_id", "valid", "problem").agg(
+        F.first(F.when(is_whole, digests(F.col("lines"), F.col("loss")))).alias("digests"),
+        F.sort_array(F.collect_list(F.when(~is_whole, F.struct("part", "lines", "loss")))).alias("parts"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+    )
+    of_any = F.coalesce("digests", digests(F.flatten("parts.lines"), F.array_join("parts.loss", "")))
+    return whole.withColumn("digests", of_any).select("conv_id", "digests.*", "formatted_chars", "valid", "problem")
+
+
 def parse_turns(text: Column, template: Template = INSTRUCTION_TEMPLATE) -> Column:
     """The ``role`` and original ``text`` of each turn in a formatted text."""
     openings = "|".join(re.escape(role.opening) for role in (*template.roles.values(), template.other))
@@ -133,7 +166,7 @@ def parse_turns(text: Column, template: Template = INSTRUCTION_TEMPLATE) -> Colu
     def restored(pair: Column) -> Column:
         return F.struct(unescape(pair[0], template).alias("role"), unescape(pair[1], template).alias("text"))
 
-    pieces = F.filter(F.split(text, f"(?={openings})"), lambda _, position: position > 0)
+    pieces = F.filter(F.split(text, f"(?={openings})"), lambda piece: ~piece.isin(template.begin, ""))
     return F.transform(F.transform(pieces, parsed), restored)
 
 
@@ -150,6 +183,32 @@ def unescape(text: Column, template: Template) -> Column:
     return reduce(lambda done, pair: F.replace(done, F.lit(pair[1]), F.lit(pair[0])), template.escapes[::-1], text)
 
 
+def _placed(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Each turn with its ``place``, which is its conversation and part, and the ``times`` that it occurs there.
+
+    Only the turns of conversations that need several parts have to be counted off. That is done by ranges, with the
+    repeats of a row as one, so neither an endless conversation nor a much repeated turn fills a task.
+    """
+
+    def in_part(rows: DataFrame, part: str, times: str) -> DataFrame:
+        place = F.struct("conversation.conv_id", F.expr(part).cast("bigint").alias("part"))
+        return rows.select(place.alias("place"), *_ORDER, F.expr(times).cast("int").alias("times"))
+
+    fields = F.isnull("turn"), F.col("turn").cast("bigint"), or_empty("role"), or_empty("text")
+    # Wrapped in a struct, a null id joins with itself.
+    rows, key = turns.select(F.struct("conv_id"), *fields).toDF("conversation", *_ORDER), ["conversation"]
+    long = store(rows.groupBy(key).count().where(F.col("count") > part_turns))
+    if long.isEmpty():
+        return in_part(rows, "0", "1")
+    distinct = join_stored(rows, long, key, "left_semi").groupBy(*rows.columns).count()
+    origins = store(with_total_before(long, "origin", F.col("count"), key).drop("count"))
+    counted = join_stored(with_total_before(distinct, "before", F.col("count"), rows.columns), origins, key)
+    spans = counted.selectExpr("*", "before - origin AS start", "start + count AS end")
+    cut = spans.selectExpr("*", f"explode(sequence(start div {part_turns}, (end - 1) div {part_turns})) AS part")
+    times = f"least(end, (part + 1) * {part_turns}) - greatest(start, part * {part_turns})"
+    return in_part(join_stored(rows, long, key, "left_anti"), "0", "1").union(in_part(cut, "part", times))
+
+
 def _segment(text: Column, loss: bool = False) -> Column:
     return F.struct(text.alias("text"), F.lit(loss).alias("loss"))
 
@@ -183,7 +242,7 @@ def _verdicts(parts: DataFrame, template: Template) -> DataFrame:
         return F.when(before.state == _STUCK, before).otherwise(part.exits[before.state])
 
     exits = F.transform(F.lit(list(numbers.values())), lambda state: F.aggregate("turns", position(state), after_turn))
-    mapped = parts.select(F.struct(F.isnull("place.part"), "place", exits.alias("exits")).alias("part"))
+    mapped = parts.select(F.struct("place", exits.alias("exits")).alias("part"))
     chains = mapped.groupBy("part.place.conv_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
     ends = chains.select("parts.place", F.aggregate("parts", position(F.lit(0)), after_part).alias("end"))
     stuck, valid = F.col("end.state") == _STUCK, F.col("end.state").isin(*map(numbers.get, template.final_states))

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from hashlib import sha256
 from itertools import product
 from random import Random
 
@@ -6,7 +7,15 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from kerfwise.llm.chat import INSTRUCTION_TEMPLATE, Role, Template, format_conversations, parse_turns, text_under_loss
+from kerfwise.llm.chat import (
+    INSTRUCTION_TEMPLATE,
+    Role,
+    Template,
+    format_conversations,
+    parse_turns,
+    read_back,
+    text_under_loss,
+)
 from tests.llm.support import assert_native, documents
 
 # All conversations here are made up for the tests.
@@ -62,6 +71,23 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     assert found == expected
 
 
+@pytest.mark.parametrize("part_turns", [1, 7, 1024])
+def test_parts_of_any_size_spell_the_same_text(spark, part_turns):
+    rows = [(1, 1023, "user", "q"), (1, 1024, "assistant", "a"), *[(None, 5, "user", "q")] * 20]
+    rows += [(None, None, "assistant", "a")] * 30
+    expected = {1: (1, 1), None: (20, 30)}
+    formatted = format_conversations(documents(spark, rows, TURNS), part_turns=part_turns)
+    assert_native(formatted)
+    parts, digests = formatted.orderBy("part").collect(), read_back(formatted).collect()
+    assert max(len(part.segments) // 3 for part in parts) == min(part_turns, 50) and len(digests) == 2
+    for conv_id, *found in digests:
+        asked, answered = expected[conv_id]
+        text = "<s>" + "[INST]q[/INST]" * asked + "[REPLY]a</s>" * answered
+        assert "".join(part.text for part in parts if part.conv_id == conv_id) == text
+        turns, loss = sha256(b"user\nq\n" * asked + b"assistant\na\n" * answered), sha256(b"a" * answered)
+        assert found[:6] == [asked + answered, turns.hexdigest(), answered, loss.hexdigest(), len(text), conv_id == 1]
+
+
 def test_another_template_changes_markers_order_and_loss(spark):
     roles = {"q": Role("<q>", "</q>", loss=True), "a": Role("<a>", "</a>")}
     template = Template(roles, {"idle": {"q": "busy"}, "busy": {"a": "idle"}}, frozenset({"idle"}), begin="{go}")
