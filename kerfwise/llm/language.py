@@ -1,7 +1,8 @@
 """Language identification by multinomial logistic regression on TF-IDF weighted character n-grams.
 
-Grams of one to three characters are hashed into a fixed number of features, which bounds the model whatever the
-corpus. Their document frequencies are counted over all labelled documents. The weights are fitted to a bounded sample
+Grams of one to three characters are hashed into a fixed number of features, and the pairs of a feature and a language
+into a fixed number of weights (Weinberger et al., ICML 2009). That bounds the model whatever the corpus and however
+many its languages. Document frequencies are counted over all labelled documents. The weights are fitted to a sample
 by FTRL-Proximal with L1 and L2 penalties (McMahan et al., KDD 2013): tasks pass over their shards of the sample, and
 Spark averages their states after each epoch. A fifth of the sample is held back to fit the temperature that turns
 the scores into calibrated probabilities (Guo et al., ICML 2017).
@@ -30,9 +31,9 @@ from kerfwise.sources.files import read_bytes, write_bytes
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 LONGEST_GRAM = 3
-# Features times languages. This bounds the model, which every task receives.
-MAX_WEIGHTS = 1 << 25
 SLICE_BYTES = 1 << 18
+# A slice that is scored has at most this many bytes times languages.
+SLICE_TERMS = 1 << 20
 SHARD_EXAMPLES = 1000
 BATCH_EXAMPLES = 8
 CALIBRATION_STRIDE = 5
@@ -41,10 +42,14 @@ TEMPERATURES = np.geomspace(0.05, 20, 121)
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """``examples_per_language`` bounds the distinct labelled texts, drawn by hash, that the weights are fitted to."""
+    """``examples_per_language`` bounds the distinct labelled texts, drawn by hash, that the weights are fitted to.
+
+    Few weights are not zero, so pairs can share them. For hundreds of languages, more ``weight_bits`` are more exact.
+    """
 
     examples_per_language: int = 3000
     feature_bits: int = 17
+    weight_bits: int = 20
     epochs: int = 3
     learning_rate: float = 1.0
     smoothing: float = 0.1
@@ -85,7 +90,7 @@ class _Grams(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row for each feature and a column for each of the ``languages``; most are exactly zero."""
+    """The ``weights`` of all features for all ``languages``, in their :meth:`slots`; most are exactly zero."""
 
     languages: Sequence[str]
     idf: np.ndarray
@@ -102,7 +107,12 @@ class LanguageModel:
         return docs.select("doc_id", self._prediction().alias("guess")).select("doc_id", "guess.*")
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5, wanted: Collection[str] = ()) -> DataFrame:
-        """The rows, with all their columns, that reach ``min_score`` in a ``wanted`` language; by default in any."""
+        """The rows, with all their columns, that reach ``min_score`` in a ``wanted`` language; by default in any.
+
+        A model that has learnt no language has no grounds to reject a text, and keeps all unless some are ``wanted``.
+        """
+        if not self.languages and not wanted:
+            return docs
         ship_package(docs.sparkSession)
         rows = docs.select(F.struct("*").alias("row"), self._prediction().alias("guess"))
         accepted = F.col("guess.lang_pred").isin(list(wanted or self.languages)) & (F.col("guess.score") >= min_score)
@@ -117,14 +127,19 @@ class LanguageModel:
         languages, idf, weights, temperature = unpack(read_bytes(spark, path))
         return cls(languages.tolist(), idf, weights, float(temperature))
 
+    def slots(self, features: np.ndarray) -> np.ndarray:
+        """The place of each feature's weight for each language. With many languages, neighbouring features overlap."""
+        firsts = features * (len(self.weights) // len(self.idf) or 1)
+        return np.add.outer(np.arange(len(self.languages)), firsts).T & (len(self.weights) - 1)
+
     def logits(self, texts: pa.Array) -> np.ndarray:
         grams = _Grams.of(texts, len(self.idf).bit_length() - 1)
-        terms = self.weights.take(grams.features, axis=0) * grams.tf_idf(self.idf)[:, None]
-        return np.add.reduceat(terms, run_starts(grams.rows)) / self.temperature
+        terms = self.weights.take(self.slots(grams.features).T) * grams.tf_idf(self.idf)
+        return np.add.reduceat(terms, run_starts(grams.rows), axis=1).T / self.temperature
 
     def _prediction(self) -> Column:
         def guess(texts: pa.Array) -> pa.Array:
-            parts = slices([pa.record_batch({"text": texts})], SLICE_BYTES)
+            parts = slices([pa.record_batch({"text": texts})], SLICE_TERMS // len(self.languages))
             chances = np.exp(_log_softmax(np.concatenate([self.logits(part["text"]) for part in parts])))
             readable = to_numpy(pc.match_substring_regex(texts, LETTER))
             names = pc.if_else(readable, pa.array(self.languages).take(chances.argmax(axis=1)), UNDETERMINED)
@@ -136,16 +151,20 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame, settings: TrainingSettings = TrainingSettings()) -> LanguageModel:
-    """Learn from ``text`` and ``lang``. Rows in which either is null, or whose text has no letter, teach nothing."""
+    """Learn from ``text`` and ``lang``. Rows in which either is null, or whose text has no letter, teach nothing.
+
+    A very long text is read whole, a repeated one is sampled once, and further columns are ignored. Without a labelled
+    row, no language is learnt.
+    """
     ship_package(docs.sparkSession)
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     draw = F.xxhash64(F.lit(settings.seed), "text").alias("draw")
     labelled = usable.select("text", F.col("lang").cast("string"), draw)
     figures = F.count("*").alias("rows"), F.approx_count_distinct("draw").alias("texts")
     sizes = store(labelled.groupBy("lang").agg(*figures))
-    rows_by_language = dict(sorted(collect_few(sizes.select("lang", "rows"), MAX_WEIGHTS >> settings.feature_bits)))
+    rows_by_language = dict(sorted(collect_few(sizes.select("lang", "rows"))))
     idf = _inverse_frequencies(labelled, sum(rows_by_language.values()), settings.feature_bits)
-    model = LanguageModel(list(rows_by_language), idf, np.zeros((len(idf), len(rows_by_language)), np.float32))
+    model = LanguageModel(list(rows_by_language), idf, np.zeros(1 << settings.weight_bits, np.float32))
     if len(model.languages) < 2:
         return model
     sample = _sample(labelled, sizes, settings.examples_per_language)
@@ -205,11 +224,13 @@ def _ftrl_step(state: np.ndarray, batch: pa.RecordBatch, model: LanguageModel, s
     active, columns = np.unique(grams.features, return_inverse=True)
     inputs = np.zeros((len(batch), len(active)))
     inputs[grams.rows, columns] = grams.tf_idf(model.idf)
-    sums, squares = state[:, active]
+    touched, slots = np.unique(model.slots(active), return_inverse=True)
+    sums, squares = state[:, touched]
     weights = _ftrl_weights(sums, squares, settings)
-    gradient = inputs.T @ (np.exp(_log_softmax(inputs @ weights)) - _one_hot(batch["lang"], model.languages))
+    errors = np.exp(_log_softmax(inputs @ weights[slots])) - _one_hot(batch["lang"], model.languages)
+    gradient = np.bincount(slots.ravel(), (inputs.T @ errors).ravel())
     proximity = (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / settings.learning_rate
-    state[:, active] = sums + gradient - proximity * weights, squares + gradient**2
+    state[:, touched] = sums + gradient - proximity * weights, squares + gradient**2
 
 
 def _fit_temperature(examples: DataFrame, model: LanguageModel) -> float:
@@ -218,7 +239,7 @@ def _fit_temperature(examples: DataFrame, model: LanguageModel) -> float:
     doubt = 1 / (count + 1)
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, SLICE_BYTES):
+        for batch in slices(batches, SLICE_BYTES // len(model.languages)):
             truth = (1 - doubt) * _one_hot(batch["lang"], model.languages) + doubt / len(model.languages)
             loss = -(truth * _log_softmax(model.logits(batch["text"]) / TEMPERATURES[:, None, None])).sum(axis=(1, 2))
             yield pa.record_batch({"position": np.arange(len(loss)), "amount": loss})

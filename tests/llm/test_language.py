@@ -1,8 +1,11 @@
+from collections import Counter
 from random import Random
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from kerfwise.llm import queries
 from kerfwise.llm.language import LanguageModel, TrainingSettings, fit_language_model
@@ -73,7 +76,61 @@ def test_with_no_or_one_language_or_a_tie(spark):
     assert silenced.predict(docs).first()[1:] == ("aa", pytest.approx(0.5))
 
 
+def test_a_corpus_without_labels_is_kept(spark):
+    docs = documents(spark, [(1, "kalo"), (2, None)])
+    assert in_order(fit_language_model(docs).keep_identified(docs)) == in_order(docs)
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    def text(language: int) -> str:
+        return "".join(chr(0x4E00 + 3 * language + random.randrange(3)) for _ in range(20))
+
+    random = Random(5)
+    rows = [(None, text(language), str(language)) for language in [*range(300)] * 6]
+    fitted = fit_language_model(documents(spark, rows), TrainingSettings(epochs=1))
+    found = fitted.predict(documents(spark, [(language, text(language)) for language in range(300)])).collect()
+    assert np.mean([row.lang_pred == str(row.doc_id) for row in found]) > 0.98
+
+
+def test_the_model_equals_plain_tf_idf_ftrl_and_temperature_scaling(spark):
+    def counts(text: str) -> Counter:
+        return Counter(f" {text} "[at : at + n] for n in (1, 2, 3) for at in range(len(text) + 3 - n))
+
+    def vectors(rows: list) -> np.ndarray:
+        tf = np.array([[own[gram] for gram in holders] for own in (counts(row.text) for row in rows)])
+        values = (tf > 0) * (1 + np.log(tf.clip(1))) * (np.log(61 / (1 + np.array([*holders.values()]))) + 1)
+        return values / np.linalg.norm(values, axis=1, keepdims=True)
+
+    def chances(rows: list, temperature: float = 1) -> np.ndarray:
+        powers = np.exp(vectors(rows) @ weights / temperature)
+        return powers / powers.sum(axis=1, keepdims=True)
+
+    def truth(rows: list) -> np.ndarray:
+        return np.array([[row.lang == language for language in SYLLABLES] for row in rows])
+
+    random, settings = Random(6), TrainingSettings(feature_bits=20, weight_bits=22, epochs=2)
+    docs = documents(spark, [(n, prose(random, language, 3), language) for n, language in enumerate([*SYLLABLES] * 20)])
+    drawn = docs.orderBy(F.xxhash64(F.lit(settings.seed), "text")).collect()
+    held_back = [row for language in SYLLABLES for row in [row for row in drawn if row.lang == language][4::5]]
+    taught, holders = [row for row in drawn if row not in held_back], Counter(g for r in drawn for g in counts(r.text))
+    z, n, weights = np.zeros((3, len(holders), 3))
+    for batch in [taught[first : first + 8] for first in range(0, len(taught), 8)] * settings.epochs:
+        gradient = vectors(batch).T @ (chances(batch) - truth(batch))
+        z += gradient - (np.sqrt(n + gradient**2) - np.sqrt(n)) / settings.learning_rate * weights
+        n += gradient**2
+        stiffness = (settings.smoothing + np.sqrt(n)) / settings.learning_rate + settings.l2
+        weights = np.where(np.abs(z) > settings.l1, (np.sign(z) * settings.l1 - z) / stiffness, 0)
+    softened = (len(held_back) * truth(held_back) + 1 / 3) / (len(held_back) + 1)
+    best = min(np.linspace(0.1, 3, 300), key=lambda t: -(softened * np.log(chances(held_back, t))).sum())
+
+    fitted = fit_language_model(docs, settings)
+    assert fitted.temperature == pytest.approx(best, rel=0.04)
+    expected = chances(docs.collect(), fitted.temperature).max(axis=1)
+    assert [row.score for row in fitted.predict(docs).collect()] == pytest.approx(expected, abs=1e-4)
+
+
 def test_the_query_is_right_on_held_out_documents(spark, tables):
     rows = queries.predicted_languages(spark, tables).toPandas().merge(sample_documents(tables), on="doc_id")
+    assert list(rows.held_out) == [crc32(str(doc_id).encode()) % 4 == 2 for doc_id in rows.doc_id]
     unseen = rows[rows.held_out]
     assert 0.2 < len(unseen) / len(rows) < 0.3 and (unseen.lang == unseen.lang_pred).mean() > 0.98
