@@ -5,7 +5,8 @@ to its shards. A shard lays its documents end to end in a seeded order. Its quot
 first, and then for a run of blocks that starts at a seeded one, so that at most two of its documents are cut.
 
 Tokens are words. A null text has none, a null source is a source like any other, and repeated rows are separate
-documents. The result depends on the seed, but not on the order or layout of the rows.
+documents. A very long text is measured whole, and no rows give an empty mix. The result depends on the seed, but not
+on the order or layout of the rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,9 +19,6 @@ from kerfwise.llm.expressions import or_empty, word_count
 from kerfwise.llm.tables import store, with_total_before
 from kerfwise.operators.layout import join_stored
 
-# Blocks are so small that every source's target holds this many, which keeps rounding near half a percent.
-MIN_BLOCKS = 100
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -29,12 +27,13 @@ class Recipe:
     ``weights`` maps sources to weights, and others get none; or it lists weights that the sources take in turn, by
     code point with null last. The mix is ``volume`` times as large as the corpus, as far as that is possible
     without reading anything more than ``max_epochs`` times. A shard has about ``shard_documents`` documents.
+    Quotas are whole blocks of ``block_tokens``, so a source may miss its target by about half of one.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     volume: float = 1.0
     max_epochs: int = 2
-    max_block_tokens: int = 1024
+    block_tokens: int = 8
     shard_documents: int = 2048
     seed: int = 0
 
@@ -42,6 +41,8 @@ class Recipe:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(*weights, self.volume) < 0:
             raise ValueError("a recipe needs weights, and neither they nor its volume may be negative")
+        if self.block_tokens < 1:
+            raise ValueError("a block has at least one token")
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -128,11 +129,10 @@ def _sharded(rows: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _quotas(sizes: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     """For each shard, its whole ``passes`` and the tokens from ``run_start`` to ``run_end`` that it gives once more."""
-    drawn_on = sources.where("target > 0")
-    total, smallest = drawn_on.selectExpr("sum(cast(target AS decimal(38, 6)))", "min(target)").first()
-    block = max(min(int(smallest or 0) // MIN_BLOCKS, recipe.max_block_tokens), 1)
-    blocks = round((total or 0) / block)
-    by_source = apportion(sources.selectExpr("0 AS house", "origin AS party", "target AS votes", f"{blocks}L AS seats"))
+    block, total = recipe.block_tokens, sources.selectExpr("nvl(sum(cast(target AS decimal(38, 6))), 0)").first()[0]
+    # Stored, the one house is a key like any other. As a constant, Spark would join on it by nested loops.
+    house = sources.selectExpr("0 AS house", "origin AS party", "target AS votes", f"{round(total / block)}L AS seats")
+    by_source = apportion(store(house))
     shards = store(_sharded(sizes, sources).groupBy("origin", "shard").agg(F.sum("size").alias("shard_size")))
     parties = shards.selectExpr("origin AS house", "shard AS party", "shard_size AS votes")
     by_shard = apportion(join_stored(parties, by_source.selectExpr("party AS house", "won AS seats"), ["house"]))

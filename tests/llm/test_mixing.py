@@ -84,6 +84,12 @@ def test_named_weights_and_a_volume_beyond_all_ceilings(spark):
         assert 0.99 * target <= taken <= target == 3 * size * (source in ("Z", None))
 
 
+def test_a_source_of_one_word_does_not_shrink_the_blocks_of_the_others(spark):
+    rows = [(n, "w " * 90, None, "ab"[n % 2]) for n in range(100)] + [(100, "word", None, "c")]
+    plan = plan_mix(documents(spark, rows), Recipe(weights=(2, 1, 1), block_tokens=64))
+    assert dict(plan.groupBy("source").sum("taken").collect()) == {"a": 94 * 64, "b": 47 * 64, "c": 0}
+
+
 def test_an_empty_table_gives_an_empty_plan(spark):
     assert plan_mix(documents(spark, []), RECIPE).isEmpty()
 
