@@ -5,7 +5,7 @@ one row in ``counters + 1`` has. These few are counted exactly and broadcast wit
 are decided where they lie. Only the other digests, none of which can be hot, are shuffled.
 
 Texts are equal if they are identical after lower-casing A to Z; null counts as empty. The largest ``doc_id`` stays,
-and a null id only if its text has no other.
+and a null id only if its text has no other. A very long text is digested whole, and no rows give no rows.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerfwise.llm.expressions import ascii_lower, or_empty, texts_of
-from kerfwise.llm.tables import store
+from kerfwise.llm.tables import join_summary, store
 from kerfwise.session import ship_package
 
 COUNTERS = 4096
@@ -31,7 +31,7 @@ def exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     looked_up = digests.join(F.broadcast(heavy_hitters(digests, counters)), "digest", "left")
     light = looked_up.where("group_size IS NULL").select("doc_id", "digest")
     copied = _groups(light).where("group_size > 1")
-    verdicts = looked_up.where("group_size IS NOT NULL").unionByName(light.join(copied, "digest", "left"))
+    verdicts = looked_up.where("group_size IS NOT NULL").unionByName(join_summary(light, copied, "digest", "left"))
     return verdicts.selectExpr(
         "doc_id",
         "coalesce(keep_id, doc_id) AS keep_id",

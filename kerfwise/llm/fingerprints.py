@@ -29,6 +29,7 @@ def fingerprint_documents(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``doc_id``, ``n_paragraphs`` and ``fingerprint`` of each row, repeated rows and null ids included.
 
     A null or empty text has no paragraphs. However long a text is, its fingerprint has at most ``3 * width`` cells.
+    Further columns are ignored, and no rows give no rows.
     """
     digests = texts_of(docs).select("doc_id", paragraph_digests("text").alias("digests"))
     fingerprint = _written(_add_up(_insertions(F.col("digests"), 1, F.lit(width))), width)
@@ -62,7 +63,7 @@ def compare_versions(pairs: DataFrame, old: str, new: str, name: str = "differen
     The struct ``name``, which replaces any such column, holds ``old_fingerprint``, ``new_fingerprint``, the sorted
     paragraph digests ``removed`` and ``added``, the number of ``retries``, and the ``likeness``: shared paragraphs over
     all distinct ones. Null counts as empty, and two texts without paragraphs have likeness 1. The work grows as
-    n log n in the number of paragraphs.
+    n log n in the number of paragraphs. Each row is compared by itself, and no rows give no rows.
     """
 
     def sketched(digests: Column) -> Column:

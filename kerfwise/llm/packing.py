@@ -61,7 +61,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, packing: Packing) -> DataFra
     rise in document order, with gaps between shards, and do not depend on how the rows are laid out.
 
     A null or empty text is just its end id, and null ids come first. A row that is repeated is packed each time,
-    numbered by ``copy`` from 0; all second copies follow all first ones, like another epoch.
+    numbered by ``copy`` from 0; all second copies follow all first ones, like another epoch. A very long text spans
+    many sequences. Further columns are ignored, and no rows give no pieces.
     """
     ship_package(docs.sparkSession)
     texts = texts_of(docs).selectExpr("*", "xxhash64(text) AS digest", "octet_length(text) + 1 AS size")
@@ -110,6 +111,9 @@ def best_cuts(positions: Sequence[int], penalties: Sequence[int], window: int) -
     All paddings add up to ``window`` for each sequence less the tokens, which no choice changes. So the cost of a
     position is its penalty, one window, and the least cost among the positions within reach. Those wait in a queue
     of rising costs, which each position enters and leaves once. Of equally cheap ones the later is taken.
+
+    A sequence whose length happens to be a power of two is not padded, but is charged like any other. Rewarding it
+    would trade full windows for many short sequences.
     """
     queue, previous = deque([(0, positions[0])]), {}
     for position, penalty in zip(positions[1:], penalties[1:]):

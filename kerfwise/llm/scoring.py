@@ -46,6 +46,7 @@ def score_documents(
     ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, the text's log10 probability by
     single words (``base_score``) and by the model (``score``), and the ``perplexity``. Repeated rows count and are
     scored each time, and ids may be null. Without training rows every token is the one unknown word, and scores 0.
+    A very long text is read whole, further columns are ignored, and no rows give no rows.
     """
     ship_package(docs.sparkSession)
     texts = texts_of(docs, F.coalesce(learn_from, F.lit(False)).alias("trains"))

@@ -50,6 +50,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, chunk_characters: int = CHUNK_
 
     The count is that of the ``tokenizers`` library without added special tokens; a special string inside a text is
     one token. A null text counts as empty. Repeated rows and null ids are counted like others. Nothing is shuffled.
+    A very long text is counted whole, further columns are ignored, and no rows give no rows.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,6 +32,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """``page_id``, ``host``, ``path``, the winning ``rule`` or null, and the ``verdict`` for each row's ``url``.
 
     A null URL, or one without ``://``, has an empty host and path. Repeated rows and null ids are judged like others.
+    A very long URL is matched whole, further columns are ignored, and no rows give no rows.
     """
     return _judged(pages.select("page_id", "url"), rules, default).select("page.*", "rule", "verdict")
 

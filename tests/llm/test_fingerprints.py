@@ -58,3 +58,4 @@ def test_every_row_gets_a_fingerprint(spark):
     assert [row[:2] for row in rows] == [(doc_id, len(digests(text))) for doc_id, text in odd_rows(10)]
     assert rows[0].fingerprint == rows[1].fingerprint != rows[3].fingerprint
     assert fingerprint_documents(documents(spark, [])).isEmpty()
+    assert compare_versions(documents(spark, [], PAIRS), "old", "new").isEmpty()

@@ -28,7 +28,14 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, tables):
     assert Counter(row.doc_id for row in pieces.where("start = 0").select("doc_id").collect()) == mixed
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "only one text", "en", None), (2, None, None, None)]])
+@pytest.mark.parametrize(
+    "rows",
+    [
+        pytest.param([], id="empty"),
+        pytest.param([(1, "only one text", "en", None), (2, None, None, None)], id="one text"),
+        pytest.param([(1, " ".join(map("Line {}.".format, range(60_000))), None, None)], id="long and unlabelled"),
+    ],
+)
 def test_tiny_corpora_pass_through_all_stages(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {row[0] for row in rows[:1]}
