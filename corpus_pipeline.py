@@ -19,7 +19,10 @@ from kerfwise.llm.vocabulary import read_tokenizer
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the texts that have no letter or no language as likely as not."""
+    """Learn the labelled languages, and drop the texts that have no letter or no language as likely as not.
+
+    If no document has a language, there is nothing to judge by, and all are kept.
+    """
     return fit_language_model(docs).keep_identified(docs)
 
 
