@@ -136,7 +136,7 @@ class _Stream(NamedTuple):
     def tally(self, starts: np.ndarray, length: int) -> pa.RecordBatch:
         """Each distinct phrase of ``length`` words among those at ``starts``, and how often it is.
 
-        Its ``key`` has the language on one line and the phrase on the next. Spark groups faster by one text than by two.
+        Its ``key`` has the language on one line and the phrase on the next. Spark groups faster by one text.
         """
         numbers, vocabulary = self.words.numbers, self.words.vocabulary
         codes, distinct = pd.factorize(self.languages.numbers[starts])
@@ -241,7 +241,7 @@ def _uncovered(candidates: DataFrame, percent: int, longest: int) -> DataFrame:
 
 
 def _weakest_cuts(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The parts of a frequent phrase are frequent too. A common word is part of many, so Spark may split these joins."""
+    """The parts of a frequent phrase are frequent too. Spark splits these joins where a common word is hot."""
     cuts = candidates.withColumn("cut", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
     for name, part in {"l": _part(1, F.col("cut")), "r": _part(F.col("cut") + 1, F.size("words"))}.items():
         counts = frequent.selectExpr("lang", "phrase AS part", f"occurrences AS {name}").hint("merge")
