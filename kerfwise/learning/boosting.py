@@ -3,7 +3,8 @@
 A tree needs a scan for each of its levels, so trees are grown in a staggered line: each scan begins a new one, adds a
 level to those under way, and finishes the oldest. Every split is the best one over all rows for the residuals at its
 scan. A tree's last splits and all its leaves see the residuals that all earlier trees leave, so each round is a true
-step of gradient descent; its upper splits were chosen up to ``depth - 1`` rounds before that.
+step of gradient descent; its upper splits were chosen up to ``depth - 1`` rounds before that. The first few trees
+change the residuals too much for this, and are grown one after the other.
 
 All candidates and folds of a search share these scans. The held-out rows are scored along the way, so one fit tells
 how good every smaller number of rounds would be, and can be continued if a later candidate has more.
@@ -35,6 +36,8 @@ MIN_LEAF_WEIGHT = 1.0
 # The rows' margins are stored after so many trees. In between, each scan adds those finished since.
 TREES_PER_CHECKPOINT = 24
 TREES_AT_ONCE = 8
+# So many trees are finished before the next is begun.
+UNSTAGGERED_TREES = 4
 
 
 @dataclass(frozen=True)
@@ -204,12 +207,13 @@ class _Answer(NamedTuple):
 class _Question(NamedTuple):
     """The trees that the stored margins lack, and those ``growing`` from number ``first``, with their open nodes.
 
-    Each growing tree is on a level of its own, so a node's number also tells its tree.
+    The oldest of those is at ``level``, and each further one a level higher up. So a node's number tells its tree.
     """
 
     course: _Course
     unstored: Trees
     first: int
+    level: int
     growing: Trees
     is_open: np.ndarray
 
@@ -221,7 +225,7 @@ class _Question(NamedTuple):
         margins, seen = self.margins(block, stored), block.folds != held_out
         bins, amounts = block.inputs[seen], summable(loss.descent(margins[seen], block.targets[seen]))
         nodes = np.ones((len(self.is_open), len(bins)), np.intp)
-        for moving in range(len(nodes) - 1, 0, -1):
+        for moving in range(self.level, 0, -1):
             nodes[:moving] = self.growing.children(bins, nodes[:moving])
         draws = np.outer(scrambled(self.first + np.arange(len(nodes)) + (seed << 20)), block.ids[seen].view(np.uint64))
         sampled = draws >> 32 < int(settings.row_share * 2**32)
@@ -241,49 +245,50 @@ class _Fit:
     """A course's trees so far, their leaves' weights, and the held-out ``scores`` by the number of rounds."""
 
     def __init__(self, course: _Course):
-        self.course, self.scores = course, {}
-        self._depth, self._scans = course.settings.depth, 0
+        self.course, self.scores, self.finished = course, {}, 0
+        self._depth, self._rounds, self._begun, self._level = course.settings.depth, 0, 1, 0
         shape = 0, 1 << self._depth
         leaves = np.zeros((*shape, course.loss.outputs), np.float32)
         self._trees = Trees(np.zeros(shape, np.int16), np.zeros(shape, np.uint8), leaves)
         self._is_open, self._weights = np.zeros(shape, bool), np.zeros(shape)
 
-    @property
-    def finished(self) -> int:
-        return max(self._scans - self._depth + 1, 0)
-
     @property
     def is_done(self) -> bool:
-        return self._scans == len(self._is_open)
+        return self._rounds in self.scores
 
     def plan(self, rounds: int) -> None:
-        """Make room for the scans that finish and score so many rounds. Each begins a tree, whose root is open."""
+        """Make room for so many rounds, and for the trees that are begun before those have been scored."""
 
         def extended(by_tree: np.ndarray, value: int) -> np.ndarray:
             return np.concatenate([by_tree, np.full((further, *by_tree.shape[1:]), value, by_tree.dtype)])
 
-        further = max(rounds + self._depth - len(self._is_open), 0)
+        self._rounds = max(self._rounds, rounds)
+        further = self._rounds + self._depth - len(self._is_open)
         self._trees = Trees(*map(extended, self._trees, (0, LAST_BIN, 0)))
         self._is_open, self._weights = extended(self._is_open, False), extended(self._weights, 0)
         self._is_open[:, 1] = True
 
     def question(self, stored: int) -> _Question:
         """What the next scan has to find out, if the stored margins include so many trees."""
-        first, end = self.finished, self._scans + 1
+        first, end = self.finished, self._begun
         unstored, growing = self._trees.between(stored, first), self._trees.between(first, end)
-        return _Question(self.course, unstored, first, growing, self._is_open[first:end])
+        return _Question(self.course, unstored, first, self._level, growing, self._is_open[first:end])
 
     def advance(self, answer: _Answer) -> None:
         splits, size = answer.splits, 1 << self._depth
-        trees = self._scans - np.log2(splits.nodes).astype(int)
+        trees = self.finished + self._level - np.log2(splits.nodes).astype(int)
         self._trees.inputs[trees, splits.nodes], self._trees.limits[trees, splits.nodes] = splits.slots, splits.limits
         for side, weights in enumerate([splits.left[-1], splits.whole[-1] - splits.left[-1]]):
             divisible = (splits.nodes < size // 2) & (weights >= 2 * MIN_LEAF_WEIGHT)
             self._is_open[trees[divisible], 2 * splits.nodes[divisible] + side] = True
-        if self._scans + 1 >= self._depth:
-            self._set_leaves(splits, answer.oldest)
         self.scores[self.finished] = answer.score
-        self._scans += 1
+        self._level += 1
+        if self._level == self._depth:
+            self._set_leaves(splits, answer.oldest)
+            self.finished += 1
+            self._level = self._begun - self.finished
+        if self.finished >= min(self._begun, UNSTAGGERED_TREES):
+            self._begun += 1
 
     def _set_leaves(self, splits: Splits, whole: np.ndarray) -> None:
         """A Newton step for each leaf of the oldest tree. All rows of a node without a split go left."""

@@ -13,7 +13,7 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import accumulate, count, groupby
+from itertools import accumulate, count, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple, Self
 
@@ -61,7 +61,7 @@ class ForestSettings:
 
 
 class _Ballot(NamedTuple):
-    """For the candidate of this ``number``, the first ``trees`` of a stand vote down to ``depth`` on one fold's rows."""
+    """For candidate ``number``, the first ``trees`` of a stand vote down to ``depth`` on one fold's rows."""
 
     number: int
     fold: int
@@ -95,8 +95,9 @@ class _Poll:
         self._last_shelf.destroy()
 
     def _fetch(self, lots: Sequence[int]) -> Broadcast:
-        shelf = self._parts.where(F.col("lot").between(lots[0], lots[-1])).select("stand", "first_tree", "trees", "nodes")
-        parts = [(*heading, Nodes(*unpack(nodes))) for *heading, nodes in zip(*shelf.toArrow().to_pydict().values())]
+        shelf = self._parts.where(F.col("lot").between(lots[0], lots[-1]))
+        columns = shelf.select("stand", "first_tree", "trees", "nodes").toArrow().to_pydict().values()
+        parts = [(*heading, Nodes(*unpack(nodes))) for *heading, nodes in zip(*columns)]
         return shelf.sparkSession.sparkContext.broadcast(parts)
 
     def _voted(self, rows: DataFrame, fold: Column, shelf: Broadcast) -> DataFrame:
@@ -134,7 +135,8 @@ class Forest:
         return np.array([gain for _, gain in sorted(by_input.collect())])
 
     def save(self, spark: SparkSession, folder: str) -> Self:
-        write_json(spark, f"{folder}/forest.json", {"trees": self.trees, "outputs": self.outputs, "bounds": self.bounds})
+        record = {"trees": self.trees, "outputs": self.outputs, "bounds": self.bounds}
+        write_json(spark, f"{folder}/forest.json", record)
         return replace(self, parts=write_table(self.parts, f"{folder}/parts"))
 
     @classmethod
@@ -253,7 +255,8 @@ class ForestLearner:
             for grove in (share.finished(block) for share in plan.shares(task)):
                 nodes = pack(*grove.nodes._replace(limits=edges[grove.nodes.inputs, grove.nodes.limits]))
                 place = {"lot": plan.lots[task], "stand": stands.index(grove.planting), "first_tree": grove.numbers[0]}
-                stored.append(place | {"trees": len(grove.numbers), "gains": grove.gains, "size": len(nodes), "nodes": nodes})
+                content = {"trees": len(grove.numbers), "gains": grove.gains, "size": len(nodes), "nodes": nodes}
+                stored.append(place | content)
             return pa.Table.from_pylist(stored)
 
         dealt = self._binned.tiles(len(teams)).mapInArrow(sent, "task bigint, block binary")
@@ -263,7 +266,10 @@ class ForestLearner:
 
 @dataclass(frozen=True)
 class _Branches:
-    """Who finishes what. Each grove's buds belong to numbered ``parts``, and each task has some groves' parts."""
+    """Who finishes what. Each grove's buds belong to numbered ``parts``, and each task has some groves' parts.
+
+    What a task stores is a *lot*, whose number no other task of the same learner has.
+    """
 
     groves: Sequence[Grove]
     parts: Sequence[np.ndarray]
@@ -281,7 +287,8 @@ class _Branches:
             size += rows.sum() * (len(grove.gains) + NODE_BYTES)
         hands = deal_by_cost(costs, max(2 * cores, math.ceil(size / LOT_BYTES)))
         tasks = [sorted(names[at] for at in hand) for hand in hands]
-        return cls(groves, parts, tasks, [sum(costs[at] for at in hand) for hand in hands], [next(unused_lots) for _ in hands])
+        loads = [sum(costs[at] for at in hand) for hand in hands]
+        return cls(groves, parts, tasks, loads, list(islice(unused_lots, len(hands))))
 
     def shares(self, task: int) -> Iterator[Grove]:
         return (self.groves[number].share(self.parts[number] == part, part == 0) for number, part in self.tasks[task])

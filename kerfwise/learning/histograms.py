@@ -108,7 +108,7 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _by_cell(cells: np.ndarray, amounts: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """Add each example's amounts to all its ``cells``, which lie below ``span``. Returns those occupied, and the sums."""
+    """Add each example's amounts to all its ``cells``, which lie below ``span``. Returns cells and their sums."""
 
     def total(amount: np.ndarray) -> np.ndarray:
         # An example has an amount for only one of several classes.

@@ -19,6 +19,9 @@ MIN_GAP = 1e-7
 # Divisions whose errors differ by no more than this share of the node's are equally good.
 TIE_SHARE = 1e-9
 
+_FIGURES = "count(*) AS n", "avg(target) AS mean", "var_pop(target) AS variance", "min(target) < max(target) AS varies"
+_RULES = "node int, n_rows bigint, mean double, feature string, threshold double"
+
 
 class _Rule(NamedTuple):
     position: int
@@ -35,10 +38,9 @@ def threshold_rules(rows: DataFrame, inputs: Sequence[str], target: str, levels:
     """
     values = F.array(*inputs).cast("array<double>").alias("values")
     table = materialize(rows.select(values, F.col(target).cast("double").alias("target")).dropna(subset="target"))
-    figures = ["count(*) AS n", "avg(target) AS mean", "var_pop(target) AS variance", "min(target) < max(target) AS varies"]
     placed, found = table.withColumn("node", F.lit(1)), []
     for level in range(levels + 1):
-        nodes = placed.groupBy("node").agg(*map(F.expr, figures)).collect()
+        nodes = placed.groupBy("node").agg(*map(F.expr, _FIGURES)).collect()
         divisible = {node.node: node for node in nodes if node.varies and level < levels}
         rules = _best_rules(placed.where(F.col("node").isin(*divisible)), divisible) if divisible else {}
         for node in nodes:
@@ -47,7 +49,7 @@ def threshold_rules(rows: DataFrame, inputs: Sequence[str], target: str, levels:
         if not rules:
             break
         placed = materialize(placed.where(F.col("node").isin(*rules)).withColumn("node", _child(rules)))
-    return local_table(rows.sparkSession, found, "node int, n_rows bigint, mean double, feature string, threshold double")
+    return local_table(rows.sparkSession, found, _RULES)
 
 
 def _child(rules: Mapping[int, _Rule]) -> Column:
@@ -61,17 +63,19 @@ def _best_rules(placed: DataFrame, nodes: Mapping[int, Row]) -> dict[int, _Rule]
 
     deviation = (F.col("target") - of_node("mean")).alias("deviation")
     cells = placed.select("node", deviation, F.posexplode("values").alias("position", "value")).dropna(subset="value")
-    by_value = cells.groupBy("node", "position", "value").agg(F.count("*").alias("n"), F.sum("deviation").alias("total"))
+    column = ["node", "position"]
+    by_value = cells.groupBy(*column, "value").agg(F.count("*").alias("n"), F.sum("deviation").alias("total"))
     # Deviations from the node's mean add up to 0, so their total on the left tells how much error a division removes.
     gain = F.col("total") ** 2 * of_node("n") / F.col("n") / (of_node("n") - F.col("n"))
-    cuts = _running_totals(by_value, ["node", "position"], ["n", "total"]).where(F.expr(f"next - value > {MIN_GAP}D"))
+    cuts = _running_totals(by_value, column, ["n", "total"]).where(F.expr(f"next - value > {MIN_GAP}D"))
     cuts = materialize(cuts.select("node", "position", F.expr("(value + next) / 2 AS threshold"), gain.alias("gain")))
     best = dict(cuts.groupBy("node").max("gain").collect())
     if not best:
         return {}
     good_enough = {number: gain - TIE_SHARE * nodes[number].n * nodes[number].variance for number, gain in best.items()}
     tied = cuts.where(F.col("gain") >= look_up(F.col("node"), good_enough))
-    return {node: _Rule(*rule) for node, rule in tied.groupBy("node").agg(F.expr("min((position, threshold))")).collect()}
+    firsts = tied.groupBy("node").agg(F.min(F.struct("position", "threshold")))
+    return {node: _Rule(*rule) for node, rule in firsts.collect()}
 
 
 def _running_totals(by_value: DataFrame, group: Sequence[str], amounts: Sequence[str]) -> DataFrame:

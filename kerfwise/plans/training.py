@@ -71,7 +71,8 @@ class Problem:
         """The search for a model in ``folder``, with whatever earlier attempts have logged there."""
         if kind not in self.spaces:
             raise ValueError(f"only {list(self.spaces)} can be tuned, not {kind!r}")
-        return Study(self.learner(kind, seed, FOLDS), self.defaults[kind], self.spaces[kind], search, f"{folder}/trials")
+        learner = self.learner(kind, seed, FOLDS)
+        return Study(learner, self.defaults[kind], self.spaces[kind], search, f"{folder}/trials")
 
 
 @dataclass(frozen=True)

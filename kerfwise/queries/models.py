@@ -24,6 +24,7 @@ from kerfwise.sources.tables import read_table
 
 STOP_AFTER_GENERATION = 3
 GRID_TREES = range(20, 261, 20)
+GRID_DEPTHS = range(3, 31, 3)
 
 
 def _status(spark: SparkSession, tables: str) -> Problem:
@@ -159,7 +160,7 @@ def life_learning_curve(spark: SparkSession, tables: str) -> DataFrame:
 
 def status_forest_grid(spark: SparkSession, tables: str) -> DataFrame:
     """The condition forest's cross-validated macro-F1 by trees and depth, to find the smallest one that will do."""
-    grid = _validated(_status(spark, tables), trees=GRID_TREES, depth=segment_matrix.SEARCH_SPACES["forest"]["depth"])
+    grid = _validated(_status(spark, tables), trees=GRID_TREES, depth=GRID_DEPTHS)
     return grid.toDF("trees", "depth", "fold_f1s", "mean_f1")
 
 

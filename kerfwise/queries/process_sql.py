@@ -61,7 +61,8 @@ _RULE_INPUTS = {
 _RULE_LEVEL = """, cuts{0} AS (
     SELECT node, input, x, lead(x) OVER rising AS above,
            count(*) OVER up_to * var_pop(rul) OVER up_to + count(*) OVER beyond * var_pop(rul) OVER beyond AS error,
-           count(*) OVER whole * var_pop(rul) OVER whole AS undivided, min(rul) OVER whole < max(rul) OVER whole AS varies
+           count(*) OVER whole * var_pop(rul) OVER whole AS undivided,
+           min(rul) OVER whole < max(rul) OVER whole AS varies
     FROM (SELECT node, rul, generate_subscripts(xs, 1) AS input, unnest(xs) AS x FROM level{0})
     WINDOW whole AS (PARTITION BY node, input), rising AS (whole ORDER BY x, rul),
            up_to AS (whole ORDER BY x, rul ROWS UNBOUNDED PRECEDING),

@@ -48,7 +48,7 @@ def odd_tables(tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def small_ensembles() -> Iterator[None]:
     """Fewer trees and shared preparation, for the tests of what is built around the models."""
-    boosting = {"rounds": range(2, 5), "depth": range(3, 6), "learning_rate": Between(0.2, 0.3), "row_share": (1.0,)}
+    boosting = {"rounds": range(6, 10), "depth": range(3, 6), "learning_rate": Between(0.2, 0.3), "row_share": (1.0,)}
     forest = {"trees": (20, 30), "depth": (5, 7), "min_leaf": (2, 4), "inputs_per_node": ("sqrt",)}
     with pytest.MonkeyPatch.context() as patch:
         patch.setitem(life_table.DEFAULT_SETTINGS, "boosting", BoostingSettings(rounds=12, learning_rate=0.4))

@@ -8,7 +8,7 @@ import pytest
 
 from kerfwise.learning import boosting, scans
 from kerfwise.learning.bins import Bins
-from kerfwise.learning.boosting import BoostingLearner, BoostingSettings
+from kerfwise.learning.boosting import UNSTAGGERED_TREES, BoostingLearner, BoostingSettings
 from kerfwise.learning.pool import Pool
 from kerfwise.learning.validation import scores_by_fold
 from kerfwise.operators.layout import local_table
@@ -33,7 +33,7 @@ def scores(spark, model) -> np.ndarray:
 
 
 def plain_margins(descent, outputs: int, settings: BoostingSettings) -> np.ndarray:
-    """Each step begins a tree and divides the nodes of all unfinished ones. A node is a mask over the rows."""
+    """Each step divides the nodes of all trees under way. A node is a mask over the rows."""
 
     def divided(node: np.ndarray) -> list[np.ndarray]:
         cuts = (column <= value for column in INPUTS.T for value in np.unique(column[node]))
@@ -44,12 +44,14 @@ def plain_margins(descent, outputs: int, settings: BoostingSettings) -> np.ndarr
     def explained(node: np.ndarray) -> float:
         return (gradients[node].sum(axis=0) ** 2).sum() / weights[node].sum()
 
-    margins, growing = np.zeros((len(INPUTS), outputs)), []
-    for _ in range(settings.rounds + settings.depth - 1):
+    margins, trees = np.zeros((len(INPUTS), outputs)), [[INPUTS[:, 0] >= 0]] * settings.rounds
+    starts = [tree + (settings.depth - 1) * min(tree, UNSTAGGERED_TREES) for tree in range(settings.rounds)]
+    for step in range(starts[-1] + settings.depth):
         gradients, weights = descent(margins)
-        growing = [[side for node in tree for side in divided(node)] for tree in [*growing, [INPUTS[:, 0] >= 0]]]
-        if len(growing) == settings.depth:
-            for leaf in growing.pop(0):
+        for tree, start in enumerate(starts):
+            if start <= step < start + settings.depth:
+                trees[tree] = [side for node in trees[tree] for side in divided(node)]
+            for leaf in trees[tree] if step == start + settings.depth - 1 else ():
                 margins[leaf] += settings.learning_rate * gradients[leaf].sum(axis=0) / weights[leaf].sum()
     return margins
 
@@ -59,7 +61,7 @@ def test_every_split_and_leaf_comes_from_all_rows(spark, monkeypatch, depth, blo
     monkeypatch.setattr(scans, "MAX_FETCHED", fetched)
     monkeypatch.setattr(scans, "FAN_IN", 3)
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 3)
-    settings = BoostingSettings(rounds=8, depth=depth, learning_rate=0.3)
+    settings = BoostingSettings(rounds=10, depth=depth, learning_rate=0.3)
     residuals = AMOUNTS[:, None] - AMOUNTS.mean()
     expected = AMOUNTS.mean() + plain_margins(lambda margins: (residuals - margins, np.ones(900)), 1, settings)
     assert scores(spark, learner(spark, "amount", block_rows).fit(settings)) == pytest.approx(expected, abs=1e-4)
@@ -67,7 +69,7 @@ def test_every_split_and_leaf_comes_from_all_rows(spark, monkeypatch, depth, blo
 
 def test_all_classes_are_boosted_together_with_balancing_weights(spark):
     truth = LABELS[:, None] == [0, 2, 4]
-    weights, settings = truth @ (300 / truth.sum(axis=0)), BoostingSettings(rounds=5, depth=2, learning_rate=0.2)
+    weights, settings = truth @ (300 / truth.sum(axis=0)), BoostingSettings(rounds=7, depth=2, learning_rate=0.2)
 
     def chances(margins: np.ndarray) -> np.ndarray:
         return np.exp(margins) / np.exp(margins).sum(axis=1, keepdims=True)
@@ -86,7 +88,7 @@ def test_a_generation_takes_one_job_a_round_and_shorter_candidates_none(spark, t
     generation = [BoostingSettings(21 + n, depth=2 + n % 6, learning_rate=0.1, row_share=1 - n / 25) for n in range(10)]
     with counted_jobs(spark) as jobs:
         fitter.fold_scores(generation)
-    assert len(jobs) <= max(candidate.rounds + candidate.depth for candidate in generation) + 2
+    assert len(jobs) <= max(each.rounds + (UNSTAGGERED_TREES + 1) * each.depth for each in generation)
     shorter = [replace(generation[3], rounds=rounds) for rounds in (1, 12)]
     with counted_jobs(spark) as jobs:
         staged = fitter.fold_scores(shorter)
@@ -97,7 +99,7 @@ def test_a_generation_takes_one_job_a_round_and_shorter_candidates_none(spark, t
 def test_a_continued_fit_equals_an_unbroken_one_and_leaves_no_checkpoints(spark, monkeypatch):
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 4)
     settings, continued = BoostingSettings(rounds=12, depth=3, row_share=0.7), learner(spark, "amount", block_rows=300)
-    continued.fit(replace(settings, rounds=5))
+    continued.fit(replace(settings, rounds=7))
     unbroken = learner(spark, "amount").fit(settings)
     assert np.array_equal(scores(spark, continued.fit(settings)), scores(spark, unbroken))
     assert not list(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))

@@ -46,7 +46,8 @@ def plain_tree(inputs, targets, weights, times, settings: ForestSettings) -> np.
     cuts = [cut for cut in cuts if min(times[cut].sum(), times[~cut].sum()) >= settings.min_leaf]
     answers = np.tile(weights @ targets / weights.sum(), (len(inputs), 1))
     if cuts and settings.depth:
-        best, below = max(cuts, key=lambda cut: explained(cut) + explained(~cut)), replace(settings, depth=settings.depth - 1)
+        best = max(cuts, key=lambda cut: explained(cut) + explained(~cut))
+        below = replace(settings, depth=settings.depth - 1)
         for side in (best, ~best):
             answers[side] = plain_tree(inputs[side], targets[side], weights[side], times[side], below)
     return answers

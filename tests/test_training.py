@@ -34,11 +34,15 @@ def test_the_forest_holds_up_when_tuned_and_on_unseen_machines(spark, tables, qu
     assert macro_f1(test.label, test.predicted) > 0.75
 
 
-def test_tuned_boosting_explains_the_remaining_life(spark, tables):
+def test_tuned_boosting_explains_the_remaining_life_whether_or_not_its_search_is_stopped(spark, tables):
     rows = models.train_life_boosting_tuned(spark, tables).toPandas()
     test = rows.query("split == 'test'")
     assert rows.udi.is_unique and rows.predicted.notna().all()
     assert 0.7 < r_squared(test.rul, test.predicted) < 0.9
+    log = models.resume_life_tuning(spark, tables).toPandas().set_index(["generation", "place"]).sort_index()
+    assert log.attempt.tolist() == [1] * 40 + [2] * 30 and not log.reused[0].any() and log.reused[6].sum() >= 2
+    assert log.mean_mae.tolist() == pytest.approx([sum(maes) / 3 for maes in log.fold_maes])
+    assert log.test_mae.dropna().to_dict() == {(6, 1): pytest.approx((test.rul - test.predicted).abs().mean())}
 
 
 @pytest.mark.parametrize(
@@ -65,6 +69,8 @@ def test_cross_validation_reports_the_f1_of_its_own_predictions(spark, tables):
     assert rows.groupby("fold").fold_f1.first().tolist() == pytest.approx(scores) and min(scores) > 0.6
     assert rows.mean_f1.dropna().unique() == pytest.approx([sum(scores) / 3])
     assert rows.fold.isna().mean() == pytest.approx(0.15, abs=0.01)
+    grid = models.status_forest_grid(spark, tables).toPandas().set_index(["trees", "depth"])
+    assert len(grid) == 130 and list(grid.fold_f1s[100, 30]) == pytest.approx(scores)
 
 
 def test_cross_validation_reports_the_error_of_its_own_estimates(spark, tables):
@@ -72,6 +78,8 @@ def test_cross_validation_reports_the_error_of_its_own_estimates(spark, tables):
     errors = (rows.rul - rows.predicted).abs().groupby(rows.fold).mean()
     assert rows.groupby("fold").fold_mae.first().tolist() == pytest.approx(errors.tolist()) and errors.max() < 33
     assert rows.fold.value_counts().tolist() == [1417, 1417, 1416]
+    curve = models.life_learning_curve(spark, tables).toPandas().set_index("rounds")
+    assert list(curve.fold_maes[len(curve)]) == pytest.approx(errors.tolist()) and curve.mean_mae[1] > 40
 
 
 def test_models_are_compared_on_the_same_test_rows(spark, tables):

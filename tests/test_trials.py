@@ -25,7 +25,7 @@ class Formula:
 
     def fold_scores(self, candidates):
         self.asked += candidates
-        return [[abs(settings.trees - 77) / 7 + 1 / (settings.depth + fold) for fold in range(3)] for settings in candidates]
+        return [[abs(each.trees - 77) / 7 + 1 / (each.depth + fold) for fold in range(3)] for each in candidates]
 
 
 @pytest.fixture(scope="module")
