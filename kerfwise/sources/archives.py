@@ -7,6 +7,7 @@ Files are chosen and paired on that listing, so audio, video and other members a
 """
 
 import io
+import lzma
 import math
 import zipfile
 import zlib
@@ -48,7 +49,7 @@ FILES_PER_TASK = 64
 RANGE_BYTES = 32 << 20
 _FILE = ("file_id", *RUN)
 # What zipfile raises for broken directories, headers, streams and checksums, and for methods that it lacks.
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, ValueError, RuntimeError, OSError)
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, ValueError, RuntimeError, OSError)
 
 
 def _zip_members(zips: DataFrame) -> DataFrame:
@@ -89,10 +90,10 @@ def list_members(spark: SparkSession, path: str) -> DataFrame:
 
 
 def unpack_zips(zips: DataFrame) -> DataFrame:
-    """The members of a table of ``zip_id`` and ``content``, each zip an archive of its own. Only run files are inflated.
+    """The members of a table of ``zip_id`` and ``content``, each zip an archive of its own.
 
-    A zip that cannot be opened has no members. A ``damaged`` run file counts as empty, so that it still replaces
-    earlier deliveries of its path.
+    Only run files are inflated. A zip that cannot be opened has no members. A ``damaged`` run file counts as empty, so
+    that it still replaces earlier deliveries of its path.
     """
 
     def unpacked(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> dict:
@@ -114,7 +115,8 @@ def unpack_zips(zips: DataFrame) -> DataFrame:
 
     ship_package(zips.sparkSession)
     rows = zips.mapInArrow(members, "zip_id bigint, file_path string, body string, damaged boolean")
-    return materialize(rows.selectExpr("monotonically_increasing_id() AS file_id", "string(zip_id) AS archive_name", "*"))
+    heading = "monotonically_increasing_id() AS file_id", "string(zip_id) AS archive_name"
+    return materialize(rows.selectExpr(*heading, "*"))
 
 
 def is_run_file(suffix: str) -> Column:
@@ -213,7 +215,8 @@ def _stream_files(members: DataFrame) -> DataFrame:
 
     ranges, tasks = _byte_ranges(members)
     schema = "file_id bigint, machine string, dataset string, header string, first_line bigint, lines array<string>"
-    return ranges.repartition(tasks, "file_id", "start").sortWithinPartitions("uri", "member_no").mapInArrow(read, schema)
+    dealt = ranges.repartition(tasks, "file_id", "start").sortWithinPartitions("uri", "member_no")
+    return dealt.mapInArrow(read, schema)
 
 
 def _byte_ranges(members: DataFrame) -> tuple[DataFrame, int]:

@@ -79,6 +79,17 @@ def test_the_intake_report_survives_broken_zips(spark, tmp_path):
     assert [row[2:] for row in report] == [(3, 0, 2), (3, 0, 2), (3, 1, 0), (0, 0, 0), (0, 0, 0), (0, 0, 0)]
 
 
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_a_damaged_member_spoils_no_other_whatever_its_compression(spark, method):
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", method) as archive:
+        archive.writestr("m/d/mtc.csv", LONG_FILE["body"])
+        archive.writestr("m/d/label.csv", "start,end,label")
+    damaged = content.getvalue()[:60] + b"\xff" * 40 + content.getvalue()[100:]
+    members = archives.unpack_zips(table(spark, "archive_zips", [{"zip_id": 1, "content": damaged}]))
+    assert members.select("body", "damaged").collect() == [("", True), ("start,end,label", False)]
+
+
 def test_lines_are_numbered_across_chunks(spark):
     records = archives.read_signal_files(table(spark, "archive_files", [LONG_FILE])).select("line_no", "time_s", "watt")
     assert sorted(records.collect()) == [(i, i, -i) for i in range(1, 2 * archives.LINES_PER_CHUNK + 2)]
