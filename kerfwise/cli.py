@@ -3,11 +3,11 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerfwise.domain import SEED, WEAR_LIMIT
+from kerfwise.domain import REQUEST_MEASURES, SEED, WEAR_LIMIT
 from kerfwise.learning.model import KINDS, Model
 from kerfwise.plans.feature_store import FeatureStore
 from kerfwise.plans.life_table import LifeDataset, prepare_life_table
@@ -15,8 +15,9 @@ from kerfwise.plans.prediction_log import PredictionLog, latest_records, summari
 from kerfwise.plans.segment_matrix import SPLIT_MODES, SegmentDataset, prepare_archives, prepare_runs
 from kerfwise.plans.services import DEFAULT_HITS, SERVICES, DiagnosisService, LifeService, Service, StatusService
 from kerfwise.plans.serving import ServiceDesk
-from kerfwise.plans.training import train
+from kerfwise.plans.training import advance_search, train
 from kerfwise.session import build_session, scratch_space
+from kerfwise.sources.files import read_json
 from kerfwise.sources.knowledge import read_knowledge_document
 from kerfwise.sources.tables import read_stream, read_table
 from kerfwise.streaming.archive_ingest import ArchiveIngest
@@ -60,9 +61,13 @@ class Commands:
         prepare_life_table(self.spark, source, folder, options.wear_limit, options.seed, manifest)
 
     def train(self) -> None:
-        """Tune, fit, evaluate and save a model from its prepared dataset."""
-        options = self.options
-        train(self._dataset().problem(), self._path("models", options.task), options.model, options.tune, options.seed)
+        """Tune, fit, evaluate and save a model from its prepared dataset. A search that was stopped goes on."""
+        options, folder = self.options, self._path("models", self.options.task)
+        problem = replace(self._dataset().problem(), rows_per_class=options.rows_per_class)
+        if options.stop_after is None:
+            train(problem, folder, options.model, options.tune, options.seed)
+        else:
+            advance_search(problem, folder, options.stop_after, options.model, options.seed)
 
     def examples(self) -> None:
         """Show a few test rows as requests that the service accepts unchanged."""
@@ -79,6 +84,16 @@ class Commands:
         streams = {service.kind: self._stream(service.table) for service in services}
         serve_requests(desk, streams, self.options.every).awaitTermination()
 
+    def classify(self) -> None:
+        """Judge the condition of one cut, and log the answer."""
+        fields = map(read_json(self.spark, self.options.request).get, ("direction", "params", "signals"))
+        self._service(StatusService.kind).ask(self.spark, *fields, self._log()).show(truncate=False, vertical=True)
+
+    def estimate(self) -> None:
+        """Estimate one tool's remaining life, and log the answer."""
+        service = self._service(LifeService.kind)
+        service.ask(self.spark, vars(self.options), self.options.product_type, self._log()).show(vertical=True)
+
     def diagnose(self) -> None:
         """Look up one description of symptoms in the knowledge base, and log the answer."""
         hits = self._service(DiagnosisService.kind).ask(self.options.text, self.options.top_k, self._log())
@@ -164,7 +179,10 @@ def build_parser() -> argparse.ArgumentParser:
     training = command(Commands.train)
     training.add_argument("task", choices=list(DATASETS))
     training.add_argument("--model", choices=list(KINDS), help="default: forest for status, boosting for rul")
-    training.add_argument("--tune", action=argparse.BooleanOptionalAction, default=True, help="search genetically")
+    training.add_argument("--rows-per-class", type=int, help="fit the status model to at most so many rows of a class")
+    tuning = training.add_mutually_exclusive_group()
+    tuning.add_argument("--tune", action=argparse.BooleanOptionalAction, default=True, help="search genetically")
+    tuning.add_argument("--stop-after", type=int, metavar="GENERATION", help="search only so far, and save no model")
     command(Commands.examples).add_argument("task", choices=list(DATASETS))
     exporting = command(Commands.export)
     exporting.add_argument("task", choices=list(DATASETS))
@@ -175,6 +193,11 @@ def build_parser() -> argparse.ArgumentParser:
     watching.add_argument("summary", choices=["archives", "conditions", "segments", "totals"])
     for streaming in (serving, watching):
         streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    command(Commands.classify).add_argument("request", help="a JSON file with direction, params and signals")
+    estimating = command(Commands.estimate)
+    for measure in REQUEST_MEASURES:
+        estimating.add_argument(measure, type=float)
+    estimating.add_argument("--product-type")
     diagnosis = command(Commands.diagnose)
     diagnosis.add_argument("text")
     diagnosis.add_argument("--top-k", type=int, default=DEFAULT_HITS)

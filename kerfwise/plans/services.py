@@ -5,10 +5,11 @@ A request that lacks an input is rejected; nothing is ever filled in for a clien
 
 import secrets
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import Any, ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerfwise.domain import (
@@ -66,6 +67,16 @@ class Service(ABC):
         """The requests that pass the check, for callers that need no record of the others."""
         return cls.check(requests).where("reject_reason IS NULL").drop("reject_reason", "missing_name")
 
+    def _answer_one(self, spark: SparkSession, log: PredictionLog | None, *fields: Any) -> DataFrame:
+        """Check, answer and log a request that has no id. It draws one from a range that clients leave alone."""
+        request = local_table(spark, [(-(1 << 62) - secrets.randbits(62), None, *fields)], SCHEMAS[self.table])
+        if any(verdict := self.check(request).select("reject_reason", "missing_name").first()):
+            raise ValueError(f"the request is rejected: {' '.join(filter(None, verdict))}")
+        answer = materialize(self.answer(request.withColumn("received_at", F.localtimestamp())))
+        if log:
+            log.append(answer)
+        return answer
+
     def _record(self, summary: Column, result: Column, confidence: Column) -> list[Column | str]:
         display = summary.alias("input_summary"), result.alias("result_text"), confidence.alias("confidence")
         return [F.lit(self.kind).alias("kind"), "request_id", "received_at", *display]
@@ -148,6 +159,18 @@ class StatusService(Service):
             F.transform_keys("probabilities", lambda label, _: name(label)).alias("probabilities"),
         )
 
+    def ask(
+        self,
+        spark: SparkSession,
+        direction: str,
+        params: Mapping[str, float],
+        signals: Mapping[str, float],
+        log: PredictionLog | None = None,
+    ) -> DataFrame:
+        """The answer to one request, of which the ``log`` gets a record. A rejected one raises ``ValueError``."""
+        answer = self._answer_one(spark, log, direction, params, signals)
+        return answer.select("label", "label_name", "confidence", "probabilities")
+
     def classify_segments(self, cuts: Segmentation) -> DataFrame:
         """Classify usable segments straight from their samples, encoded just as in training."""
         segments = cuts.feature_vectors().withColumn("inputs", segment_inputs(self.model.scaler))
@@ -191,6 +214,17 @@ class LifeService(Service):
         alert = life_alert(F.col("predicted"), self.wear_limit, self.warn_below)
         return scored.withColumns(alert).select(*record, *alert)
 
+    def ask(
+        self,
+        spark: SparkSession,
+        measures: Mapping[str, float],
+        product_type: str | None = None,
+        log: PredictionLog | None = None,
+    ) -> DataFrame:
+        """The answer to one request, of which the ``log`` gets a record. A rejected one raises ``ValueError``."""
+        answer = self._answer_one(spark, log, product_type, *map(measures.get, REQUEST_MEASURES))
+        return answer.select("rul", "warning", "life_fraction")
+
 
 def searchable_texts(entries: DataFrame) -> DataFrame:
     """What an entry is found by: the description of the fault, not its remedy."""
@@ -236,18 +270,8 @@ class DiagnosisService(Service):
         return accepted.join(wanted, "request_id", "left").select(*record, F.expr("coalesce(hits, array()) AS hits"))
 
     def ask(self, text: str, top_k: int = DEFAULT_HITS, log: PredictionLog | None = None) -> DataFrame:
-        """The hits for one query, one row each. The ``log`` gets a record of it, also without hits.
-
-        Such a query comes without an id, so it draws one from a negative range that clients leave alone.
-        """
-        row = (-(1 << 62) - secrets.randbits(62), None, text, top_k)
-        request = local_table(self.entries.sparkSession, [row], SCHEMAS[self.table])
-        if reason := self.check(request).first().reject_reason:
-            raise ValueError(f"the query is rejected: {reason}")
-        answer = materialize(self.answer(request.withColumn("received_at", F.localtimestamp())))
-        if log:
-            log.append(answer)
-        return answer.selectExpr("inline(hits)")
+        """The hits for one query, one row each. The ``log`` gets a record of it, also without hits."""
+        return self._answer_one(self.entries.sparkSession, log, text, top_k).selectExpr("inline(hits)")
 
     def advise(self, classified: DataFrame, top_k: int = DEFAULT_HITS) -> DataFrame:
         """Add the ``hits`` for each row's ``label`` unless it is normal. Each condition is looked up once, by name."""

@@ -3,6 +3,7 @@ import json
 import pytest
 
 from kerfwise.cli import main
+from kerfwise.domain import PARAMETER_KEYS, SIGNAL_FEATURES
 
 pytestmark = pytest.mark.usefixtures("small_ensembles")
 
@@ -18,7 +19,9 @@ def test_the_commands_hand_over_to_each_other(spark, odd_tables, tmp_path, capsy
     assert manifest["datasets"].keys() == {"segments", "process"}
     run("export", "rul", f"{tmp_path}/csv")
     assert spark.read.csv(f"{tmp_path}/csv/matrix", header=True).select("udi", "power_z").count() == 72
-    run("train", "status", "--no-tune")
+    run("train", "status", "--no-tune", "--rows-per-class", "5")
+    run("train", "rul", "--stop-after", "0")
+    assert [path.name for path in (tmp_path / "models" / "rul").iterdir()] == ["trials"]
     run("train", "rul", "--model", "network")
     assert run("examples", "rul").count("example_no") == 5
     run("serve")
@@ -30,6 +33,15 @@ def test_the_commands_hand_over_to_each_other(spark, odd_tables, tmp_path, capsy
     for _ in range(2):
         run("diagnose", "qqqq")
     assert run("history").count("qqqq") == 2
+    request = {"direction": "UP", "params": dict.fromkeys(PARAMETER_KEYS, 7), "signals": {}}
+    (tmp_path / "bare.json").write_text(json.dumps(request))
+    (tmp_path / "cut.json").write_text(json.dumps(request | {"signals": dict.fromkeys(SIGNAL_FEATURES, 1)}))
+    with pytest.raises(SystemExit, match="missing_signal s_axis_load__mean"):
+        run("classify", f"{tmp_path}/bare.json")
+    assert "confidence" in run("classify", f"{tmp_path}/cut.json")
+    assert "life_fraction" in run("estimate", "300", "310", "1234", "40", "--product-type", "H")
+    latest = run("history", "--limit", "2")
+    assert '方向=UP 参数={"N":7.0' in latest and "Type=H 空气温度=300.0 转速=1234" in latest
     run("watch", "conditions")
     assert spark.read.parquet(f"{tmp_path}/conditions/verdicts").select("segment_id", "predicted").count() > 0
 
