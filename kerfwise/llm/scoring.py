@@ -2,17 +2,16 @@
 
 The model never lies in one place. Documents are packed into blocks, and each block sends its distinct n-grams, with
 their counts in its training documents, to the shards that own their hashes. A shard adds the counts up and answers
-each block with the totals (batched as by Brants et al., EMNLP 2007). From these a block builds the part of the
-backoff automaton that its texts can reach, and reads them through it.
+each block with the totals (batched as by Brants et al., EMNLP 2007), through relays if there are many shards. From
+these a block builds the part of the backoff automaton that its texts can reach, and reads them through it.
 
 However frequent an n-gram is, a block sends it once, so no shard is hot. N-grams are told apart by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -20,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerfwise.llm.backoff import END, BackoffAutomaton, Level, Smoothing, ngram_levels
-from kerfwise.llm.batches import Words, from_lists, offsets_of, run_starts, slices, to_lists
+from kerfwise.llm.batches import Words, offsets_of, slices, to_lists
+from kerfwise.llm.exchange import QUESTIONS, Hop, answered, by_number, plan_hops
 from kerfwise.llm.expressions import texts_of
-from kerfwise.llm.tables import store
+from kerfwise.llm.tables import store, with_total_before
 from kerfwise.operators.arrays import pack, to_numpy, unpack
-from kerfwise.operators.layout import MAX_TASKS, union_all
+from kerfwise.operators.layout import join_stored, union_all
 from kerfwise.session import ship_package
 
 BLOCK_BYTES = 6 << 20
@@ -32,8 +32,6 @@ BLOCK_BYTES = 6 << 20
 SHARD_NGRAMS = 1 << 21
 
 _BLOCKS = "doc_ids array<bigint>, n_tokens bigint, train_tokens bigint, content binary"
-_QUESTIONS = "block bigint, shard int, keys array<bigint>, counts array<int>"
-_ANSWERS = "block bigint, shard int, totals array<bigint>, distinct bigint"
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -53,17 +51,17 @@ def score_documents(
     blocks = store(texts.mapInArrow(_packed, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
     figures = blocks.selectExpr("count(*)", "nvl(sum(n_tokens), 0)", "nvl(sum(train_tokens), 0)")
     n_blocks, n_tokens, train_tokens = figures.first()
-    shards = math.ceil(n_tokens / SHARD_NGRAMS) or 1
+    blocks = join_stored(blocks, store(with_total_before(blocks[["block"]], "sender", F.lit(1), ["block"])), ["block"])
+    hops = plan_hops(math.ceil(n_tokens / SHARD_NGRAMS) or 1)
     # One length is counted at a time, the longest first, so that only one's n-grams are ever on disk.
-    totals = union_all([_corpus_counts(blocks, length, shards) for length in range(order, 0, -1)])
-    words_by_shard = totals.where("length = 1").groupBy("shard").agg(F.max("distinct").alias("words"))
-    mass = train_tokens + words_by_shard.selectExpr("nvl(sum(words), 0)").first()[0] + 1
+    totals, known = zip(*(_corpus_counts(blocks, length, hops) for length in range(order, 0, -1)))
+    mass = train_tokens + known[-1] + 1
 
     def scored(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, word_hashes, sizes, trains = _unpacked(block["content"][0])
         levels = ngram_levels(tokens, word_hashes, order)
         counts = [
-            _answered(level, answers.filter(pc.field("length") == length), shards)
+            hops[0].totals(level.keys, answers.filter(pc.field("length") == length))
             for length, level in enumerate(levels, start=1)
         ]
         per_token = {
@@ -74,8 +72,7 @@ def score_documents(
         sums = {name: np.add.reduceat(values, offsets_of(sizes)[:-1]) for name, values in per_token.items()}
         return pa.table({"doc_id": block["doc_ids"][0].values, "held_out": ~trains, "n_tokens": sizes, **sums})
 
-    tasks = min(n_blocks or 1, MAX_TASKS)
-    by_block = [rows.repartition(tasks, "block").groupBy("block") for rows in (blocks, totals.drop("distinct"))]
+    by_block = [by_number(rows, "sender", n_blocks) for rows in (blocks, union_all(totals))]
     return by_block[0].cogroup(by_block[1]).applyInArrow(scored, _SCORES).selectExpr(
         "doc_id",
         "held_out",
@@ -108,46 +105,16 @@ def _unpacked(content: pa.BinaryScalar) -> list[np.ndarray]:
     return unpack(zstandard.decompress(content.as_py()))
 
 
-def _by_shard(level: Level, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which a block sends its n-grams and gets their totals back, and their shards in that order."""
-    owners = (level.keys % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    order = np.argsort(owners, kind="stable")
-    return order, owners[order].astype(np.int32)
-
-
-def _answered(level: Level, answers: pa.Table, shards: int) -> np.ndarray:
-    counts = np.empty(len(level.keys), np.int64)
-    counts[_by_shard(level, shards)[0]] = from_lists(answers.sort_by("shard")["totals"])[0]
-    return counts
-
-
-def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    """For each ``block`` and ``shard``, the ``totals`` of the n-grams sent, and the shard's ``distinct`` known ones."""
+def _corpus_counts(blocks: DataFrame, length: int, hops: Sequence[Hop]) -> tuple[DataFrame, int]:
+    """The answers to each block on its n-grams of one length, and the number of distinct ones seen in training."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, content in (row for batch in batches for row in zip(batch["block"], batch["content"])):
+        for number, content in (row for batch in batches for row in zip(batch["sender"], batch["content"])):
             tokens, word_hashes, sizes, trains = _unpacked(content)
             level = ngram_levels(tokens, word_hashes, length)[-1]
             learnt = level.ending_at[np.repeat(trains, sizes) & (level.ending_at >= 0)]
             counts = np.bincount(learnt, minlength=len(level.keys)).astype(np.int32)
-            order, owners = _by_shard(level, shards)
-            offsets = np.append(run_starts(owners), len(owners))
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(number, len(offsets) - 1),
-                    "shard": owners[offsets[:-1]],
-                    "keys": to_lists(level.keys[order].view(np.int64), offsets),
-                    "counts": to_lists(counts[order], offsets),
-                }
-            )
-
-    def answer(questions: pa.Table) -> pa.Table:
-        keys, offsets = from_lists(questions["keys"])
-        numbers = pd.factorize(keys)[0]
-        totals = np.bincount(numbers, from_lists(questions["counts"])[0]).astype(np.int64)
-        answers = questions.select(["block", "shard"]).append_column("totals", to_lists(totals[numbers], offsets))
-        return answers.append_column("distinct", pa.repeat(np.count_nonzero(totals), len(questions)))
-
-    asked = blocks.select("block", "content").mapInArrow(ask, _QUESTIONS)
-    answered = asked.repartitionById(min(shards, MAX_TASKS), "shard").groupBy("shard").applyInArrow(answer, _ANSWERS)
-    return store(answered).withColumn("length", F.lit(length))
+            yield hops[0].questions(number.as_py(), level.keys, counts)
+
+    answers, known = answered(blocks.select("sender", "content").mapInArrow(ask, QUESTIONS.format("int")), hops)
+    return answers.select("sender", "band", "totals", F.lit(length).alias("length")), known

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import pairwise
 from math import log10
 from random import Random
 from zlib import crc32
@@ -6,7 +7,7 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
-from kerfwise.llm import queries, scoring
+from kerfwise.llm import exchange, queries, scoring
 from kerfwise.llm.backoff import Smoothing
 from kerfwise.llm.scoring import score_documents
 from tests.llm.support import documents, odd_rows, random_words, sample_documents, words
@@ -43,8 +44,9 @@ def assert_same_scores(found: list, expected: list[tuple]) -> None:
         assert left[:5] == right[:5] and left[5:7] == pytest.approx(right[5:], rel=1e-9)
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_the_automaton_gives_the_interpolated_probabilities(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 256), (2, 2), (4, 256)])
+def test_the_automaton_gives_the_interpolated_probabilities(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(exchange, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(scoring, "SHARD_NGRAMS", 7000)
     random = Random(1)
     texts = [" ".join(random_words(random, random.randrange(40), vocabulary=12)) for _ in range(300)]
@@ -53,6 +55,15 @@ def test_the_automaton_gives_the_interpolated_probabilities(spark, monkeypatch,
     assert_same_scores(found, by_the_formula(rows, lambda doc_id: bool(doc_id and doc_id % 3), order))
 
 
+@pytest.mark.parametrize(("shards", "hops"), [(1, 1), (256, 1), (257, 2), (6400, 2), (10_000_000, 3)])
+def test_no_sender_writes_to_more_than_a_fixed_number_of_receivers(shards, hops):
+    plan = exchange.plan_hops(shards)
+    bands = [1, *(hop.bands for hop in plan)]
+    assert len(plan) == hops and plan[-1].groups == 1
+    assert all(finer % coarser == 0 and finer <= coarser * exchange.MAX_FAN_OUT for coarser, finer in pairwise(bands))
+    assert all(shards <= hop.bands * hop.groups <= 1.01 * shards for hop in plan)
+
+
 def test_the_probabilities_of_all_short_texts_add_up_to_less_than_one(spark):
     vocabulary = ["a", "b", "unknown"]
     texts = [[]]
