@@ -36,6 +36,8 @@ MIN_LEAF_WEIGHT = 1.0
 # The rows' margins are stored after so many trees. In between, each scan adds those finished since.
 TREES_PER_CHECKPOINT = 24
 TREES_AT_ONCE = 8
+# Down to this level, testing every row at every node is faster than looking up each row's own node.
+SWEPT_LEVELS = 4
 # So many trees are finished before the next is begun.
 UNSTAGGERED_TREES = 4
 
@@ -76,16 +78,25 @@ class Trees(NamedTuple):
     def margins(self, matrix: np.ndarray) -> np.ndarray:
         """The sum of all trees' leaves for each row."""
         count, size, outputs = self.leaves.shape
-        total = np.zeros((len(matrix), outputs))
+        depth, columns, total = size.bit_length() - 1, matrix.T.copy(), np.zeros((len(matrix), outputs))
         for first in range(0, count, TREES_AT_ONCE):
             some = self.between(first, first + TREES_AT_ONCE)
-            nodes = np.ones((len(some.leaves), len(matrix)), np.intp)
-            for _ in range(size.bit_length() - 1):
+            nodes = some._swept(columns, min(depth, SWEPT_LEVELS))
+            for _ in range(SWEPT_LEVELS, depth):
                 nodes = some.children(matrix, nodes)
             for leaves, reached in zip(some.leaves, nodes - size):
-                total += leaves.take(reached, axis=0)
+                total += leaves.astype(float).take(reached, axis=0)
         return total
 
+    def _swept(self, columns: np.ndarray, levels: int) -> np.ndarray:
+        """The node that each row reaches after so many ``levels``, worked out from those nodes up to the root."""
+        size = 1 << levels
+        goes_right = (columns[self.inputs[:, :size]] > self.limits[:, :size, None]).view(np.uint8)
+        reached = np.arange(size, 2 * size, dtype=np.uint8)[None, :, None]
+        while size := size // 2:
+            reached = reached[:, ::2] + (reached[:, 1::2] - reached[:, ::2]) * goes_right[:, size : 2 * size]
+        return reached[:, 0].astype(np.intp)
+
 
 @dataclass(frozen=True)
 class BoostedTrees:

@@ -28,7 +28,7 @@ from kerfwise.sources.files import locate
 
 MAX_PART_BLOCKS = 256
 # A task has about this many values to tally, at least, as starting it costs as much.
-MIN_TASK_VALUES = 200_000
+MIN_TASK_VALUES = 300_000
 # No task adds up more tallies of one fit than this. More are added in stages.
 FAN_IN = 64
 # So few tallies in all are fetched and added by the application, which saves a stage.
