@@ -22,12 +22,12 @@ MAX_FAN_OUT = 64
 SALTS = 32
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, row_group_bytes: int | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder.
 
     This cuts the lineage, outlives any executor, and tells the optimizer the table's true size.
     """
-    return write_table(rows, new_folder(rows.sparkSession, "table"))
+    return write_table(rows, new_folder(rows.sparkSession, "table"), row_group_bytes)
 
 
 def is_small(table: DataFrame) -> bool:

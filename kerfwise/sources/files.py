@@ -83,8 +83,9 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_bytes(spark, path, json.dumps(document, ensure_ascii=False, indent=2).encode())
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` as the Parquet table ``path`` and return the stored table."""
+def write_table(rows: DataFrame, path: str, row_group_bytes: int | None = None) -> DataFrame:
+    """Store ``rows`` as the Parquet table ``path`` and return the stored table. A task reads whole row groups."""
     # Rows may hold megabytes each, so the writer must not wait for a hundred before it checks its buffers.
-    rows.write.mode("overwrite").option("parquet.page.size.row.check.min", 1).parquet(path)
+    writer = rows.write.mode("overwrite").option("parquet.page.size.row.check.min", 1)
+    (writer.option("parquet.block.size", row_group_bytes) if row_group_bytes else writer).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
