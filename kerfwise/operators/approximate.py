@@ -34,7 +34,7 @@ from kerfwise.operators.sketches import OWN_COLUMNS, SHARED_COLUMNS, Catalogue,
 
 # A tile compares so many queries with about so many documents.
 TILE_QUERIES = 2048
-TILE_DOCUMENTS = 1 << 14
+TILE_DOCUMENTS = 1 << 13
 FOLDED_VECTORS = 512
 # No list is drawn around fewer sampled documents than this.
 MIN_LIST_SAMPLE = 6
@@ -49,9 +49,9 @@ class IndexSettings:
     """
 
     sample_size: int = 4096
-    sketch_width: int = 256
-    list_margin: float = 1.6
-    document_margin: float = 3.0
+    sketch_width: int = 512
+    list_margin: float = 3.0
+    document_margin: float = 2.5
     seed: int = SEED
 
 
@@ -117,11 +117,11 @@ class ApproximateIndex:
         hits = materialize(self._with_copies(self._scored(asked, candidates)))
         settled = hits.where(F.col("hit_rank") == self.k).selectExpr("query AS id")
         short = materialize(join_stored(asked, settled, ["id"], "left_anti"))
-        efforts = [visits.selectExpr("id AS query", "compared", "0L AS scored"), candidates.selectExpr("query", "0", "1")]
+        efforts = [visits.selectExpr("id", "compared", "0L AS scored"), candidates.selectExpr("query", "0", "1")]
         if not short.isEmpty():
             hits = join_stored(hits, settled.toDF("query"), ["query"]).unionByName(self.exact.nearest(short, self.k))
             efforts.append(short.select("id", F.lit(0), F.lit(self.exact.vectors.count())))
-        effort = reduce(DataFrame.union, efforts).groupBy("query").sum().toDF("query", "compared", "scored")
+        effort = reduce(DataFrame.union, efforts).groupBy("id").sum().toDF("query", "compared", "scored")
         return Found(*(names.join(rows.withColumnRenamed("query", "id"), "id").drop("id") for rows in (hits, effort)))
 
     @property

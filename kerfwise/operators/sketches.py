@@ -15,11 +15,7 @@ from kerfwise.operators.arrays import to_numpy
 OWN_COLUMNS = 4096
 SHARED_BITS = 9
 SHARED_COLUMNS = 1 << SHARED_BITS
-# One in so many sampled vectors is not fitted, but shows what the projection loses of unseen ones.
-CALIBRATION_STRIDE = 8
 POWER_STEPS = 5
-# The median size of a normally distributed error, in standard deviations.
-MEDIAN_DEVIATION = 0.6745
 # The highest of n normal draws lies about this many times sqrt(ln n) standard deviations above their mean.
 BEST_OF_MANY = 1.06
 
@@ -37,30 +33,32 @@ def folded(vectors: pa.Table, common: np.ndarray) -> np.ndarray:
 
 
 class Projection(NamedTuple):
-    """A random projection that is drawn from the documents' own span (Halko, Martinsson and Tropp, 2011).
+    """Two random projections side by side, in the columns of ``basis``.
 
-    The product of two sketches misses the product of what lies outside them. That error has the standard deviation
-    ``leak`` times the lengths of those two remainders.
+    The ``leading`` columns are drawn from the documents' own span (Halko, Martinsson and Tropp, 2011), and hold most
+    of a vector exactly. The others project what remains at random. So for any two vectors, the product of their
+    sketches is an unbiased estimate, whose standard deviation is about ``leak`` times the lengths of their remainders.
     """
 
     basis: np.ndarray
-    leak: float
+    leading: int
 
     @classmethod
     def fit(cls, sample: np.ndarray, width: int, random: np.random.Generator) -> "Projection":
-        unseen, seen = np.split(sample, [len(sample) // CALIBRATION_STRIDE])
-        mixtures = random.standard_normal((len(seen), min(width, len(seen))), np.float32)
-        basis = np.linalg.qr(seen.T @ (seen @ np.linalg.qr(seen.T @ mixtures).Q)).Q
-        rest = unseen - unseen @ basis @ basis.T
-        rest /= np.linalg.norm(rest, axis=1, keepdims=True).clip(1e-6)
-        cosines = np.abs(rest @ rest.T)[np.triu_indices(len(rest), 1)]
-        leak = np.median(cosines) / MEDIAN_DEVIATION if len(cosines) else 1.0
-        return cls(basis, max(float(leak), len(basis) ** -0.5))
+        mixtures = random.standard_normal((len(sample), min(width // 2, len(sample))), np.float32)
+        span = np.linalg.qr(sample.T @ (sample @ np.linalg.qr(sample.T @ mixtures).Q)).Q
+        further = random.standard_normal((len(span), width - span.shape[1]), np.float32)
+        further -= span @ (span.T @ further)
+        return cls(np.hstack([span, further * further.shape[1] ** -0.5]), span.shape[1])
+
+    @property
+    def leak(self) -> float:
+        return (self.basis.shape[1] - self.leading) ** -0.5
 
     def sketches(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sketches of folded unit vectors, and the lengths of their remainders."""
+        """The sketches of folded unit vectors, and the lengths of their remainders, which rounding keeps above 0."""
         sketches = matrix @ self.basis
-        return sketches, np.sqrt((1 - (sketches * sketches).sum(axis=1)).clip(1e-3))
+        return sketches, np.linalg.norm(sketches[:, self.leading :], axis=1).clip(0.03)
 
 
 class Filing(NamedTuple):
