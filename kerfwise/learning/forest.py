@@ -41,6 +41,8 @@ NODE_BYTES = 24
 MAX_CROWN_NODES = 1 << 18
 # So much of a stored forest is fetched and broadcast at a time, and at most one lot more.
 SHELF_BYTES = 32 << 20
+# Reading or writing a table takes several times its row groups' size in memory.
+ROW_GROUP_BYTES = 2 << 20
 
 INPUTS_PER_NODE = {"sqrt": math.sqrt, "log2": math.log2, "half": lambda width: width / 2, "all": float}
 
@@ -137,7 +139,7 @@ class Forest:
     def save(self, spark: SparkSession, folder: str) -> Self:
         record = {"trees": self.trees, "outputs": self.outputs, "bounds": self.bounds}
         write_json(spark, f"{folder}/forest.json", record)
-        return replace(self, parts=write_table(self.parts, f"{folder}/parts"))
+        return replace(self, parts=write_table(self.parts, f"{folder}/parts", ROW_GROUP_BYTES))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -261,7 +263,7 @@ class ForestLearner:
 
         dealt = self._binned.tiles(len(teams)).mapInArrow(sent, "task bigint, block binary")
         by_task = dealt.withColumn("task", F.col("task").cast("int")).repartitionById(len(plan.lots), "task")
-        return materialize(by_task.groupBy("task").applyInArrow(grown, _PARTS))
+        return materialize(by_task.groupBy("task").applyInArrow(grown, _PARTS), ROW_GROUP_BYTES)
 
 
 @dataclass(frozen=True)
