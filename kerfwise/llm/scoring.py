@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerfwise.llm.backoff import END, BackoffAutomaton, Level, Smoothing, ngram_levels
+from kerfwise.llm.backoff import END, BackoffAutomaton, Smoothing, ngram_levels
 from kerfwise.llm.batches import Words, offsets_of, slices, to_lists
 from kerfwise.llm.exchange import QUESTIONS, Hop, answered, by_number, plan_hops
 from kerfwise.llm.expressions import texts_of
