@@ -18,7 +18,7 @@ from kerfwise.plans import life_table, segment_matrix
 from kerfwise.plans.training import Problem, Training, advance_search, cross_validate, train
 from kerfwise.queries.matrices import segment_dataset
 from kerfwise.queries.process import life_dataset
-from kerfwise.session import concurrently, new_folder
+from kerfwise.session import concurrently, new_folder, scratch_space
 from kerfwise.sources.files import read_json
 from kerfwise.sources.tables import read_table
 
@@ -66,7 +66,8 @@ def _validated(problem: Problem, **grid: Sequence[int]) -> DataFrame:
     """The usual model's ``fold_scores`` and ``mean_score`` for each combination of these values of its settings."""
     kind, points = problem.choose(None), list(product(*grid.values()))
     candidates = [replace(problem.defaults[kind], **dict(zip(grid, point))) for point in points]
-    scores = problem.learner(kind, SEED, FOLDS).fold_scores(candidates)
+    with scratch_space(problem.rows.sparkSession):
+        scores = problem.learner(kind, SEED, FOLDS).fold_scores(candidates)
     schema = ", ".join([*(f"{name} int" for name in grid), "fold_scores array<double>", "mean_score double"])
     return local_table(problem.rows.sparkSession, ((*at, own, fmean(own)) for at, own in zip(points, scores)), schema)
 
