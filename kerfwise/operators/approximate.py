@@ -36,6 +36,8 @@ from kerfwise.operators.sketches import OWN_COLUMNS, SHARED_COLUMNS, Catalogue,
 TILE_QUERIES = 2048
 TILE_DOCUMENTS = 1 << 13
 FOLDED_VECTORS = 512
+# Sketches are stored and shuffled as 16-bit multiples of this, which is far finer than their error.
+SKETCH_UNIT = np.float32(2**-13)
 # No list is drawn around fewer sampled documents than this.
 MIN_LIST_SAMPLE = 6
 
@@ -72,10 +74,10 @@ class _Sketcher(NamedTuple):
 
         def sketched(block: pa.Table) -> pa.Table:
             sketches, rest = self.projection.sketches(folded(block, self.common))
-            columns = {"sketch": from_matrix(sketches), "rest": rest, "list": self.filing.lists(sketches)}
-            return pa.table({"id": block["id"], **columns})
+            stored = from_matrix(np.rint(sketches / SKETCH_UNIT).astype(np.int16))
+            return pa.table({"id": block["id"], "sketch": stored, "rest": rest, "list": self.filing.lists(sketches)})
 
-        schema = f"id {id_type(vectors)}, sketch array<float>, rest float, list int"
+        schema = f"id {id_type(vectors)}, sketch array<smallint>, rest float, list int"
         return materialize(_by_block(vectors, sketched, schema))
 
 
@@ -133,12 +135,12 @@ class ApproximateIndex:
         """Each query's sketch with the ``lists`` that it reads, and the number of documents ``compared`` there."""
 
         def planned(queries: pa.Table) -> pa.Table:
-            promising = catalogue.promising(to_matrix(queries["sketch"]), k, margin)
+            promising = catalogue.promising(_sketches(queries), k, margin)
             lists = pa.array([catalogue.numbers[own] for own in promising], pa.list_(pa.int32()))
             return queries.append_column("lists", lists).append_column("compared", [promising @ catalogue.sizes])
 
         catalogue, k, margin = self.catalogue, self.k, self.settings.list_margin
-        schema = f"id {id_type(asked)}, sketch array<float>, rest float, lists array<int>, compared bigint"
+        schema = f"id {id_type(asked)}, sketch array<smallint>, rest float, lists array<int>, compared bigint"
         return materialize(_by_block(asked.drop("list"), planned, schema))
 
     def _candidates(self, visits: DataFrame) -> DataFrame:
@@ -164,6 +166,10 @@ class ApproximateIndex:
         return best_hits(repeated.selectExpr("query", "copy AS document", "similarity"), self.k)
 
 
+def _sketches(rows: pa.Table) -> np.ndarray:
+    return to_matrix(rows["sketch"]) * SKETCH_UNIT
+
+
 def _by_block(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in blocks(pa.table(batch), FOLDED_VECTORS)):
@@ -201,16 +207,18 @@ def _fit_sketcher(exact: GramIndex, originals: DataFrame, settings: IndexSetting
 
 def _catalogue(sketches: DataFrame, filing: Filing) -> Catalogue:
     """Each list's figures over all its members."""
-    figures = (vector_to_array(figure(array_to_vector("sketch"))) for figure in (Summarizer.mean, Summarizer.variance))
+    vector = array_to_vector(F.col("sketch").cast("array<double>"))
+    figures = (vector_to_array(figure(vector)) for figure in (Summarizer.mean, Summarizer.variance))
     numbers, sizes, *moments = sketches.groupBy("list").agg(F.count("*"), *figures).toArrow().sort_by("list").columns
     centres, variances = (np.float32(pc.list_flatten(moment)).reshape(-1, len(filing.shape)) for moment in moments)
-    return Catalogue(to_numpy(numbers), to_numpy(sizes), centres, np.sqrt(variances.sum(axis=1)), filing.shape)
+    radii = np.sqrt(variances.sum(axis=1))
+    return Catalogue(to_numpy(numbers), to_numpy(sizes), centres * SKETCH_UNIT, radii * SKETCH_UNIT, filing.shape)
 
 
 def _contenders(k: int, leak: float, margin: float, queries: pa.Table, documents: pa.Table) -> pa.Table:
     """The pairs of a tile whose similarity may be as ``high`` as the ``low`` guess for the query's k-th best there."""
     documents = documents.sort_by("list")
-    asked, filed = to_matrix(queries["sketch"]), to_matrix(documents["sketch"])
+    asked, filed = _sketches(queries), _sketches(documents)
     doubts, rests = leak * to_numpy(queries["rest"]), to_numpy(documents["rest"])
     numbers, starts = np.unique(to_numpy(documents["list"]), return_index=True)
     reads = np.stack([np.isin(numbers, lists) for lists in to_numpy(queries["lists"])], axis=1)
