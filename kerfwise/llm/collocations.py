@@ -40,7 +40,7 @@ from kerfwise.session import ship_package
 
 UNDETERMINED = "und"
 SCORE_SCALE = 1_000_000
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # The filter has a cell of 64 bits for every so many proposals, but no more cells than make 32 MB.
 PROPOSALS_PER_CELL = 4
 MAX_CELLS = 1 << 22
