@@ -19,6 +19,8 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Rec
         runs = starts[:-1] * -(-starts[-1] // max_bytes) // starts[-1]
         for first, last in pairwise([*run_starts(runs), len(batch)]):
             yield batch.slice(first, last - first)
+    # Arrow would keep what the work on them took, even while the worker idles between jobs.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

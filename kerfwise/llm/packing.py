@@ -77,6 +77,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, packing: Packing) -> DataFra
         for number, parts in groupby(_by_shard(batches, starts, packing.shard_bytes), key=itemgetter(0)):
             shard = pa.Table.from_batches([part for _, part in parts])
             encoded = shared_encoder(tokenizer).encode(shard["text"].combine_chunks())
+            # Arrow would keep what the encoding took, even while the worker idles between jobs.
+            pa.default_memory_pool().release_unused()
             yield from _pieces(number, shard, encoded, packing).to_batches()
 
     if most_copies > 1:

@@ -49,7 +49,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
         pieces = splitter.pre_tokenize_str("a b\tc\nd\ve\ff\r. . 1 2") if splitter else []
         spaced_tokens = any(re.search(r"\s", token.content) for token in added)
@@ -69,25 +69,27 @@ class Encoder:
 
     def _encode_words(self, texts: pa.Array) -> Encoded:
         words = Words.of(texts)
-        ids, word_offsets = from_lists(self._ids_of(to_numpy(words.vocabulary).tolist()).take(words.numbers))
+        ids, word_offsets = from_lists(self._ids_of(words.vocabulary.cast(pa.string())).take(words.numbers))
         closes = to_numpy(pc.match_substring_regex(words.vocabulary, f"{SENTENCE_END}$"))
         return Encoded(ids, word_offsets[words.offsets], word_offsets[1:][closes[words.numbers]])
 
-    def _ids_of(self, words: list[str]) -> pa.ListArray:
-        encoded = list(map(self._known.get, words))
-        missing = [position for position, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(missing) > MAX_CACHED_WORDS:
-            self._known = {word: ids for word, ids in zip(words, encoded) if ids is not None}
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            positions = missing[first : first + WORDS_PER_CALL]
-            new = [words[position] for position in positions]
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = memoryview(np.array(encoding.ids, np.int32))
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)).tolist()
-            for position, word, start, end in zip(positions, new, bounds, bounds[1:]):
-                encoded[position] = self._known[word] = ids[start:end].tobytes()
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // np.int32().itemsize
-        return to_lists(np.frombuffer(b"".join(encoded), np.int32), offsets_of(sizes))
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """Distinct words' ids. Known ones are kept in Arrow arrays, at a quarter of the size of a dictionary."""
+        asked = pc.index_in(self._words, words)
+        if asked.null_count + len(words) > MAX_CACHED_WORDS:
+            self._words, self._ids, asked = (kept.filter(asked.is_valid()) for kept in (self._words, self._ids, asked))
+        places = np.full(len(words), -1)
+        places[to_numpy(asked.drop_null())] = np.flatnonzero(to_numpy(asked.is_valid()))
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        calls = (new[first : first + WORDS_PER_CALL] for first in range(0, len(new), WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._tokenized, calls)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(places)
+
+    def _tokenized(self, words: pa.Array) -> pa.ListArray:
+        encoding = self._tokenizer.encode(to_numpy(words).tolist(), is_pretokenized=True, add_special_tokens=False)
+        return to_lists(np.array(encoding.ids, np.int32), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)))
 
 
 @lru_cache(maxsize=1)
