@@ -17,7 +17,7 @@ from kerfwise.sources.files import read_bytes
 
 # A full stop, question or exclamation mark, with any closing quotes and brackets.
 SENTENCE_END = "[.!?…。！？][\"'”’»)\\]]*"
-MAX_CACHED_WORDS = 1 << 19
+MAX_CACHED_WORDS = 3 << 18
 WORDS_PER_CALL = 1024
 
 
@@ -76,8 +76,11 @@ class Encoder:
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         """Distinct words' ids. Known ones are kept in Arrow arrays, at a quarter of the size of a dictionary."""
         asked = pc.index_in(self._words, words)
-        if asked.null_count + len(words) > MAX_CACHED_WORDS:
-            self._words, self._ids, asked = (kept.filter(asked.is_valid()) for kept in (self._words, self._ids, asked))
+        if asked.null_count > (room := MAX_CACHED_WORDS - len(words)):
+            # Common words tend to be met early, so of those not asked for now, the newest go.
+            unasked = to_numpy(asked.is_null())
+            stays = pa.array(~unasked | (unasked.cumsum() <= room))
+            self._words, self._ids, asked = (known.filter(stays) for known in (self._words, self._ids, asked))
         places = np.full(len(words), -1)
         places[to_numpy(asked.drop_null())] = np.flatnonzero(to_numpy(asked.is_valid()))
         new = words.filter(places < 0)
