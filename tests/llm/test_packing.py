@@ -4,12 +4,13 @@ from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from kerfwise.llm import packing, queries
 from kerfwise.llm.packing import Packing, assemble_sequences, best_cuts, pack_documents
-from kerfwise.llm.vocabulary import read_tokenizer
+from kerfwise.llm.vocabulary import Encoder, read_tokenizer
 from tests.llm.support import documents, in_order, odd_rows, plan_of, sample_documents
 
 PACKING = Packing(window=100, end_id=2, shard_bytes=20_000)
@@ -104,3 +105,11 @@ def test_the_query_checksums_the_library_ids_and_pads_little(spark, tables, toke
     assert all(piece.ids_crc32 == crc32(ids[piece.doc_id][piece.start :][: piece.length]) for piece in pieces)
     tokens = sum(piece.length for piece in pieces)
     assert tokens == sum(map(len, ids.values())) > 0.97 * 4096 * len({piece.sequence_id for piece in pieces})
+
+
+def test_words_are_encoded_alike_when_their_cache_overflows(tokenizer, monkeypatch):
+    monkeypatch.setattr("kerfwise.llm.vocabulary.MAX_CACHED_WORDS", 30)
+    random, encoder, library = Random(7), Encoder(tokenizer), Tokenizer.from_str(tokenizer)
+    for count in (20, 20, 50, 0, 20, 20):
+        text = " ".join(f"w{random.randrange(80)}" for _ in range(count))
+        assert encoder.encode(pa.array([text])).ids.tolist() == library.encode(text, add_special_tokens=False).ids
