@@ -5,7 +5,7 @@ lists that may hold a hit, and compares sketches there. A document is a candidat
 error, ``k`` others are better. Neither step has a fixed number of places, so a crowd of near copies cannot push a hit
 out; equal copies are filed as one.
 
-Building the index costs about as much as a few hundred exact queries. It pays where more are asked.
+Building the index costs about as much as a few thousand exact queries. It pays where many more are asked.
 """
 
 import math
