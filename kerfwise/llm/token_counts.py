@@ -1,117 +1,154 @@
 """Exact token counts from a compiled transducer, without ever producing the tokens.
 
-Texts are cut into chunks of equal length, regardless of words. Each chunk is reduced to a state map: for every state
-in which it may be entered, the state in which it is left and the tokens emitted. Composing maps is associative, so a
-prefix scan yields the count at the end of every chunk (Mytkowicz, Musuvathi and Schulte, ASPLOS 2014).
+No token reaches across white space, so the task that reads some texts runs each distinct stretch between white space
+once. Long stretches are cut into chunks, whose state maps a prefix scan composes.
 
-White space resets the transducer, so all of a chunk's paths coincide from its first white space on. The whole words
-of all chunks of a batch are therefore run together, each distinct word once.
+A very long text is not left to that task. It is cut into *spans* of equal length, regardless of words, which Spark
+deals out among the tasks. Only their state maps come together again, for the upper levels of the scan.
 """
 
-import re
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerfwise.llm.batches import Words, offsets_of, slices
 from kerfwise.llm.expressions import texts_of
-from kerfwise.llm.transducer import START, State, Transducer, shared_transducer
+from kerfwise.llm.state_maps import StateMap, map_sequences, prefix_scan
+from kerfwise.llm.tables import join_summary, store
+from kerfwise.llm.transducer import CONTEXT_CHARACTERS, State, Transducer, shared_transducer
+from kerfwise.operators.layout import MAX_TASKS
 from kerfwise.session import ship_package
 
-CHUNK_CHARACTERS = 2048
-SLICE_BYTES = 8 << 20
+CHUNK_BYTES = 512
+SLICE_BYTES = 4 << 20
+# A Spark string has less than 2 GB, so a text has a few thousand spans at most.
+SPAN_CHARACTERS = 1 << 20
+SPANS_PER_TASK = 8
+# A span's entry states are guessed from this many characters before it.
+RUN_UP_CHARACTERS = 256
 
-StateMap = dict[State, tuple[State, int]]
+_COUNTS = pa.schema(dict.fromkeys(["text_no", "doc_id", "n_bytes", "n_tokens"], pa.int64()))
+_HEADING = pa.schema([*_COUNTS, ("span", pa.int64()), ("spans", pa.int64())])
+_SPANS = pa.schema([*_HEADING, ("before", pa.string()), ("text", pa.string()), ("after", pa.string())])
+_MAPS = pa.schema([*_HEADING, ("entry", pa.binary()), ("exit", pa.binary()), ("emitted", pa.int64())])
 
-_UP_TO_SPACE = re.compile(r"\S*\s?", re.ASCII)
-_UP_TO_LAST_SPACE = re.compile(r"(?:.*\s)?", re.ASCII | re.DOTALL)
 
-
-class _Chunk(NamedTuple):
-    """``head`` runs up to and including the first white space, and ``tail`` follows the last."""
-
-    head: str
-    whole_words: str
-    tail: str
-
-    @classmethod
-    def of(cls, text: str) -> "_Chunk":
-        first = _UP_TO_SPACE.match(text).end()
-        last = _UP_TO_LAST_SPACE.match(text, first).end()
-        return cls(text[:first], text[first:last], text[last:])
-
-
-def count_tokens(docs: DataFrame, tokenizer: str, chunk_characters: int = CHUNK_CHARACTERS) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer: str, chunk_bytes: int = CHUNK_BYTES, span_characters: int = SPAN_CHARACTERS
+) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of each row. ``tokenizer`` is a definition from ``read_tokenizer``.
 
     The count is that of the ``tokenizers`` library without added special tokens; a special string inside a text is
-    one token. A null text counts as empty. Repeated rows and null ids are counted like others. Nothing is shuffled.
-    A very long text is counted whole, further columns are ignored, and no rows give no rows.
+    one token. A null text counts as empty. Repeated rows and null ids are counted like others. Further columns are
+    ignored, and no rows give no rows. A very long text is counted whole, by many tasks; only texts of more than
+    ``span_characters`` are shuffled. Neither that size nor ``chunk_bytes`` affects a count.
     """
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted_or_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transducer = shared_transducer(tokenizer)
         for batch in slices(batches, SLICE_BYTES):
-            counts = count_in_texts(batch["text"].to_pylist(), shared_transducer(tokenizer), chunk_characters)
-            n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_tokens": counts})
+            batch = batch.append_column("n_bytes", pc.binary_length(batch["text"]).cast(pa.int64()))
+            is_long = pc.greater(pc.utf8_length(batch["text"]), span_characters)
+            short = batch.filter(pc.invert(is_long))
+            counts = pa.array(count_in_texts(short["text"].to_pylist(), transducer, chunk_bytes), pa.int64())
+            no_span = [pa.nulls(len(short), kind) for kind in _SPANS.types[len(_COUNTS) :]]
+            yield pa.record_batch([short["text_no"], short["doc_id"], short["n_bytes"], counts, *no_span], _SPANS)
+            for row in batch.filter(is_long).to_pylist():
+                yield from _cut_into_spans(row, transducer, span_characters)
 
     # Compiling here refuses an unsupported tokenizer before any task starts.
     shared_transducer(tokenizer)
     ship_package(docs.sparkSession)
-    return texts_of(docs).mapInArrow(counted, "doc_id bigint, n_bytes bigint, n_tokens bigint")
+    texts = texts_of(docs).withColumn("text_no", F.monotonically_increasing_id())
+    rows = store(texts.mapInArrow(counted_or_cut, from_arrow_schema(_SPANS)))
+    counts, spans = rows.where("span IS NULL").select(_COUNTS.names), rows.where("span IS NOT NULL")
+    if how_many := spans.count():
+        counts = counts.unionByName(_count_across_spans(spans, how_many, tokenizer, chunk_bytes))
+    return counts.drop("text_no")
 
 
-def count_in_texts(texts: Sequence[str], transducer: Transducer, chunk_characters: int) -> list[int]:
+def count_in_texts(texts: Sequence[str], transducer: Transducer, chunk_bytes: int) -> list[int]:
     """The token count of each text of a batch."""
-    chunked, counts = [], []
-    for text, specials in map(transducer.prepare, texts):
-        starts = range(0, len(text) or 1, chunk_characters)
-        chunked.append([_Chunk.of(text[start : start + chunk_characters]) for start in starts])
-        counts.append(specials)
-    inner = iter(_count_whole_words([chunk.whole_words for chunks in chunked for chunk in chunks], transducer))
-    for number, chunks in enumerate(chunked):
-        maps = _state_maps(chunks, [next(inner) for _ in chunks], transducer)
-        counts[number] += prefix_scan(maps)[-1][START][1]
-    return counts
-
-
-def prefix_scan(maps: Sequence[StateMap]) -> list[StateMap]:
-    """The composition of every prefix of ``maps``, in logarithmic depth and linear work (Ladner and Fischer, 1980)."""
-    if len(maps) < 2:
-        return list(maps)
-    prefixes = list(maps)
-    prefixes[1::2] = pairs = prefix_scan(list(map(_compose, maps[::2], maps[1::2])))
-    prefixes[2::2] = map(_compose, pairs, maps[2::2])
-    return prefixes
-
-
-def _compose(first: StateMap, second: StateMap) -> StateMap:
-    composed = {}
-    for entry, (middle, emitted) in first.items():
-        state, more = second[middle]
-        composed[entry] = state, emitted + more
-    return composed
-
-
-def _count_whole_words(texts: Sequence[str], transducer: Transducer) -> list[int]:
-    words = Words.of(pc.ascii_lower(pa.array(texts, pa.large_string())))
-    by_word = np.array([transducer.run(START, word)[1] for word in words.vocabulary.to_numpy(False)], np.int64)
-    return np.diff(offsets_of(by_word[words.numbers])[words.offsets]).tolist()
-
-
-def _state_maps(chunks: Sequence[_Chunk], inner_counts: Sequence[int], transducer: Transducer) -> list[StateMap]:
-    """Map each chunk from the start state, and then from every state in which the chunk before it can be left."""
-    maps: list[StateMap] = [{} for _ in chunks]
-    pending = [(number, START) for number in range(len(chunks))]
-    while pending:
-        number, entry = pending.pop()
-        if number < len(chunks) and entry not in maps[number]:
-            state, in_head = transducer.run(entry, chunks[number].head)
-            state, in_tail = transducer.run(state, chunks[number].tail)
-            maps[number][entry] = state, in_head + inner_counts[number] + in_tail
-            pending.append((number + 1, state))
-    return maps
+    prepared = list(map(transducer.prepare, texts))
+    words = Words.of(pc.ascii_lower(pa.array([text for text, _ in prepared], pa.large_string())))
+    symbols, offsets = transducer.symbols([f"{word} " for word in words.vocabulary.to_numpy(False)])
+    starts, sizes = offsets[:-1], np.diff(offsets) - 1
+    is_long = sizes > chunk_bytes
+    by_word = transducer.count(symbols, starts, np.where(is_long, 0, sizes))
+    chunked = [([transducer.start], symbols[at : at + size]) for at, size in zip(starts[is_long], sizes[is_long])]
+    by_word[is_long] = [whole[transducer.start][1] for whole in map_sequences(chunked, transducer, chunk_bytes)]
+    counts = np.diff(offsets_of(by_word[words.numbers])[words.offsets])
+    return [count + specials for count, (_, specials) in zip(counts.tolist(), prepared)]
+
+
+def _cut_into_spans(row: dict, transducer: Transducer, length: int) -> Iterator[pa.RecordBatch]:
+    """A text's spans, each with a little of the text on either side. ``n_tokens`` counts only the special strings."""
+    text, specials = transducer.prepare(row["text"])
+    starts = range(0, len(text), length)
+    for number, start in enumerate(starts):
+        end = start + length
+        span = {
+            "n_tokens": specials,
+            "span": number,
+            "spans": len(starts),
+            "before": text[max(start - RUN_UP_CHARACTERS, 0) : start],
+            "text": text[start:end],
+            "after": text[end : end + CONTEXT_CHARACTERS],
+        }
+        yield pa.RecordBatch.from_pylist([row | span], _SPANS)
+
+
+def _count_across_spans(spans: DataFrame, how_many: int, tokenizer: str, chunk_bytes: int) -> DataFrame:
+    """Map the spans from guessed states, then from any that the guesses missed, and compose each text's maps."""
+    start = shared_transducer(tokenizer).start
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transducer = shared_transducer(tokenizer)
+        for rows in (batch.to_pylist() for batch in slices(batches, SLICE_BYTES)):
+            wholes = map_sequences([_entries_and_symbols(row, transducer) for row in rows], transducer, chunk_bytes)
+            paths = [
+                row | {"entry": entry, "exit": state, "emitted": emitted}
+                for row, whole in zip(rows, wholes)
+                for entry, (state, emitted) in whole.items()
+            ]
+            yield pa.RecordBatch.from_pylist(paths, _MAPS)
+
+    def composed(paths: pa.Table) -> pa.Table:
+        rows = paths.to_pylist()
+        by_span: list[StateMap] = [{} for _ in range(rows[0]["spans"])]
+        for row in rows:
+            by_span[row["span"]][row["entry"]] = row["exit"], row["emitted"]
+        _, emitted = prefix_scan(by_span)[-1][start]
+        return pa.Table.from_pylist([rows[0] | {"n_tokens": rows[0]["n_tokens"] + emitted}], _COUNTS)
+
+    def maps_of(asked: DataFrame) -> DataFrame:
+        cores = spans.sparkSession.sparkContext.defaultParallelism
+        tasks = min(max(cores, how_many // SPANS_PER_TASK), MAX_TASKS)
+        return store(asked.repartition(tasks, "text_no", "span").mapInArrow(mapped, from_arrow_schema(_MAPS)))
+
+    maps = maps_of(spans)
+    while not (missed := _missed_entries(maps)).isEmpty():
+        keyed = spans.withColumn("key", F.struct("text_no", "span"))
+        maps = maps.unionByName(maps_of(join_summary(keyed, missed, "key")))
+    return maps.groupBy("text_no").applyInArrow(composed, from_arrow_schema(_COUNTS))
+
+
+def _entries_and_symbols(span: dict, transducer: Transducer) -> tuple[set[State], np.ndarray]:
+    """Unless entries are given, guess them. In a run of one token the state depends on where reading began."""
+    symbols, (first, start, end, _) = transducer.symbols([span["before"], span["text"], span["after"]])
+    if "entries" in span:
+        return set(span["entries"]), symbols[start:end]
+    run_ups = [(transducer.start, symbols[first + skip : start].tobytes()) for skip in range(transducer.window)]
+    return {state for state, _ in transducer.run(run_ups)}, symbols[start:end]
+
+
+def _missed_entries(maps: DataFrame) -> DataFrame:
+    """For each span, the states in which the one before can be left, but from which it has not been mapped."""
+    reached = maps.where("span + 1 < spans").selectExpr("text_no", "span + 1 AS span", "exit AS entry")
+    missed = reached.subtract(maps.select(reached.columns))
+    return missed.groupBy(F.struct("text_no", "span").alias("key")).agg(F.collect_list("entry").alias("entries"))

@@ -1,23 +1,26 @@
 """A byte-pair tokenizer compiled into a deterministic transducer that counts its tokens.
 
-Each transition reads one character and is annotated with the tokens it emits, such that a path adds up to the token
-count of the text read so far. A character that completes a longer token thereby takes earlier tokens back.
+Each transition reads one symbol and is annotated with the tokens it emits, such that a path adds up to the token count
+of the text read so far. A symbol that completes a longer token thereby takes earlier tokens back.
 
-A sequence of tokens is a word's encoding exactly if each pair of neighbours, encoded alone, stays apart (Berglund,
-Martens and van der Merwe, CIAA 2024). So a state need only know the tokens that may be under way, each with the token
-before it, which makes the states finite. They are still too many to list: each is compiled when it is first reached.
+A state knows, for each of the last few positions, the token with which the encoding would end there and the tokens
+emitted since. No token reaches further back, so the states are finite (Berglund, Martens and van der Merwe, CIAA 2024).
+They are far too many to list, so transitions are kept factored, in tables the size of the vocabulary. Many *lanes* of
+symbols are stepped through these together.
 """
 
 import json
-import math
 import re
+import sys
 import unicodedata
+from collections.abc import Sequence
 from functools import lru_cache
-from typing import NamedTuple
 
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+import numpy as np
+from tokenizers import Tokenizer, normalizers
 
-MAX_STATES = 150_000
+from kerfwise.llm.batches import offsets_of
+from kerfwise.llm.merges import WORD_END, MergeTables, byte_characters
 
 # The supported way to split text before merging: these contractions, then the three classes of characters.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
@@ -31,133 +34,103 @@ _SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _SPLIT_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_ALPHABET = pre_tokenizers.ByteLevel.alphabet()
-_OPENINGS = {contraction[:end] for contraction in CONTRACTIONS for end in range(1, len(contraction))}
+# Whether a word ends with a character depends on no more than this many characters on either side.
+CONTEXT_CHARACTERS = max(map(len, CONTRACTIONS))
 
+# A character's class is the number of words in "a", twice that character, and "a" again.
+_UNKNOWN, _LETTER, _SPACE, _OTHER, _NUMBER = range(5)
+_BLANK = ord(" ") + WORD_END
 
-class State(NamedTuple):
-    """``kind`` is the class of the word being read, and ``opening`` the text that may yet become a contraction.
-
-    ``prospects`` has, for each token that may be under way, the token before it, its bytes so far, and the number
-    of tokens up to its start less those emitted.
-    """
-
-    kind: str = "space"
-    opening: str = ""
-    prospects: tuple[tuple[str, str, int], ...] = (("", "", 0),)
-
-
-START = State()
+State = bytes
 
 
 class Transducer:
     """Compiles byte-level BPE with an end-of-word suffix, lower-casing and dropped white space; refuses other kinds.
 
-    White space leads to ``START`` from every state, and emits nothing.
+    A state covers ``window`` positions, and ``start`` is the state after as many spaces.
     """
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
         _check_supported(spec)
-        self._suffix = spec["model"]["end_of_word_suffix"]
-        merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in spec["model"]["merges"]]
-        self._ranks = {pair: rank for rank, pair in enumerate(merges)}
-        self._origins = {symbol + end: (-1, "", "") for symbol in _ALPHABET for end in ("", self._suffix)}
-        for rank, (left, right) in enumerate(merges):
-            if left in self._origins and right in self._origins and self._stay_apart(left, right, rank):
-                self._origins[left + right] = (rank, left, right)
-        bodies = {token.removesuffix(self._suffix) for token in self._origins}
-        self._unfinished = {start: start for body in bodies for start in (body[:end] for end in range(1, len(body)))}
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
+        self._tables = MergeTables(merges, spec["model"]["end_of_word_suffix"])
+        self.window = int(self._tables.lengths.max())
+        self.start: State = np.repeat(np.array([_BLANK, 0], np.int32), self.window).tobytes()
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         self._specials = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         bare = Tokenizer.from_str(json.dumps({**spec, "added_tokens": [], "model": {"vocab": {}, "merges": []}}))
-        self._normalizer, self._splitter = bare.normalizer, bare.pre_tokenizer
-        self._readings: dict[str, list[tuple[str, str, str]]] = {}
-        self._table: dict[State, dict] = {}
+        self._lower_case, self._splitter = _LowerCase(bare.normalizer), bare.pre_tokenizer
+        self._classes = np.full(sys.maxunicode + 1, _UNKNOWN, np.int8)
 
     def prepare(self, text: str) -> tuple[str, int]:
         """The text in composed form with a space for each special string, and the number of those: one token each."""
         text, specials = self._specials.subn(" ", text)
         return text if unicodedata.is_normalized("NFC", text) else normalizers.NFC().normalize_str(text), specials
 
-    def run(self, state: State, text: str) -> tuple[State, int]:
-        """The state that prepared ``text`` leads to, and the tokens emitted on the way."""
-        row, total = self._table.get(state) or self._row(state), 0
-        for character in text:
-            row, emitted = row.get(character) or self._compile(row, character)
-            total += emitted
-        return row[None], total
-
-    def _row(self, state: State) -> dict:
-        """A state's transitions by character; under None, the state itself. A full table is started afresh."""
-        if len(self._table) >= MAX_STATES:
-            for known, row in self._table.items():
-                row.clear()
-                row[None] = known
-            self._table.clear()
-        return self._table.setdefault(state, {None: state})
-
-    def _compile(self, row: dict, character: str) -> tuple[dict, int]:
-        state, total = row[None], 0
-        for reading in self._readings.get(character) or self._read(character):
-            state, emitted = self._step(state, *reading)
-            total += emitted
-        row[character] = transition = self._row(state), total
-        return transition
-
-    def _read(self, character: str) -> list[tuple[str, str, str]]:
-        """What a character is lower-cased to, each with its class and its bytes, by the tokenizer's own tables."""
-        readings = []
-        for lowered in self._normalizer.normalize_str(character):
-            words = len(self._splitter.pre_tokenize_str(f"a{lowered}{lowered}a"))
-            kind = {1: "letter", 2: "space", 3: "other", 4: "number"}[words]
-            readings.append((lowered, kind, "".join(word for word, _ in self._splitter.pre_tokenize_str(lowered))))
-        return self._readings.setdefault(character, readings)
-
-    def _step(self, state: State, character: str, kind: str, symbols: str) -> tuple[State, int]:
-        opening = state.opening + character
-        if opening in CONTRACTIONS:
-            # Each character of the opening has been counted as a word of its own.
-            return START, self._merge(START.prospects, opening)[1] - len(state.opening)
-        goes_on = kind == state.kind
-        prospects, emitted = self._merge(state.prospects if goes_on else START.prospects, symbols)
-        if kind in ("space", "number"):
-            return START, emitted
-        if not (state.opening and opening in _OPENINGS):
-            opening = character if character in _OPENINGS and not goes_on else ""
-        return State(kind, opening, prospects), emitted
-
-    def _merge(self, prospects: tuple, symbols: str) -> tuple[tuple, int]:
-        """Extend a word by some bytes. Of the prospects that a byte completes, just one fits the token before it."""
-        total = 0
-        for symbol in symbols:
-            extended, emitted = [], 0
-            for before, begun, count in prospects:
-                token = begun + symbol
-                if token + self._suffix in self._origins and self._stay_apart(before, token + self._suffix):
-                    emitted = count + 1
-                if token in self._origins and self._stay_apart(before, token):
-                    extended.append((self._unfinished.get(token, token), "", count + 1))
-                if token in self._unfinished:
-                    extended.append((before, self._unfinished[token], count))
-            prospects = tuple([(before, begun, count - emitted) for before, begun, count in extended])
-            total += emitted
-        return prospects, total
-
-    def _stay_apart(self, left: str, right: str, until: float = math.inf) -> bool:
-        """Whether no merge ranked below ``until`` would reach across two tokens while they are being built.
-
-        Their merges are undone, the latest first. Among equal merges the leftmost happens first.
-        """
-        while left and right:
-            if self._ranks.get((left, right), until) < until:
-                return False
-            (left_rank, _, left_end), (right_rank, right_start, _) = self._origins[left], self._origins[right]
-            if left_rank > right_rank:
-                left, until = left_end, left_rank
-            else:
-                right, until = right_start, right_rank + 1
-        return True
+    def symbols(self, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of a prepared text that is given in pieces, and the offsets between the pieces."""
+        lowered = [piece.translate(self._lower_case).encode() for piece in pieces]
+        text = b"".join([b" ", *lowered, b" " * CONTEXT_CHARACTERS])
+        ends = self._word_ends(np.frombuffer(text.decode().encode("utf-32-le"), np.uint32))
+        symbols = np.frombuffer(text, np.uint8).astype(np.uint16)
+        closes_character = np.append(symbols[1:] & 0xC0 != 0x80, True)
+        symbols[closes_character] += ends * np.uint16(WORD_END)
+        return symbols, 1 + offsets_of(list(map(len, lowered)))
+
+    def count(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The tokens emitted in each of some lanes of ``symbols``. Each must follow a space that is in no lane."""
+        return self._step_lanes(symbols.astype(np.int32), np.zeros(len(symbols), np.int32), starts, sizes)
+
+    def run(self, lanes: Sequence[tuple[State, bytes]]) -> list[tuple[State, int]]:
+        """For each state and the bytes of some symbols: the state that they lead to, and the tokens emitted."""
+        if not lanes:
+            return []
+        entries = np.frombuffer(b"".join(state for state, _ in lanes), np.int32).reshape(-1, 2, self.window)
+        room = bytes(2 * self.window)
+        last = np.frombuffer(b"".join(room + symbols for _, symbols in lanes), np.uint16).astype(np.int32)
+        totals, sizes = np.zeros_like(last), np.array([len(symbols) // 2 for _, symbols in lanes])
+        ends = np.cumsum(self.window + sizes)
+        opening, closing = (at[:, None] + np.arange(-self.window, 0) for at in (ends - sizes, ends))
+        last[opening], totals[opening] = entries[:, 0], -entries[:, 1]
+        emitted = self._step_lanes(last, totals, ends - sizes, sizes)
+        exits = np.hstack([last[closing], emitted[:, None] - totals[closing]])
+        return [(state.tobytes(), tokens) for state, tokens in zip(exits, emitted.tolist())]
+
+    def _step_lanes(self, last: np.ndarray, totals: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Overwrite the lanes' symbols with last tokens, fill in their running totals, and return the final ones."""
+        order = np.argsort(sizes, kind="stable")
+        firsts = starts[order]
+        for step, finished in enumerate(np.searchsorted(sizes[order], np.arange(sizes.max(initial=0)), "right")):
+            positions = firsts[finished:] + step
+            self._tables.extend(last, positions)
+            tokens = last[positions]
+            totals[positions] = totals[positions - self._tables.lengths.take(tokens)] + (tokens != _BLANK)
+        return totals[starts + sizes - 1]
+
+    def _word_ends(self, points: np.ndarray) -> np.ndarray:
+        """Whether a word ends with each code point of a text between spaces. Each space is a word without tokens."""
+        for point in np.unique(points[self._classes[points] == _UNKNOWN]).tolist():
+            self._classes[point] = len(self._splitter.pre_tokenize_str(f"a{chr(point) * 2}a"))
+        classes = self._classes[points]
+        ends = np.append(classes[:-1] != classes[1:], True) | (classes == _NUMBER) | (classes == _SPACE)
+        apostrophes = np.flatnonzero(points == ord("'"))
+        for contraction in CONTRACTIONS:
+            found = apostrophes[classes[apostrophes - 1] != _OTHER]
+            for place, letter in enumerate(contraction):
+                found = found[points[found + place] == ord(letter)]
+            ends[found], ends[found + len(contraction) - 1] = False, True
+        return ends
+
+
+class _LowerCase(dict):
+    """A table for ``str.translate``, filled from the tokenizer's own. White space becomes a plain space."""
+
+    def __init__(self, normalizer: normalizers.Normalizer):
+        self._normalizer = normalizer
+
+    def __missing__(self, point: int) -> str:
+        return self.setdefault(point, self._normalizer.normalize_str(chr(point)))
 
 
 def _check_supported(spec: dict) -> None:
@@ -166,7 +139,7 @@ def _check_supported(spec: dict) -> None:
     supported = (
         suffix
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
-        and all(symbol + end in model["vocab"] for symbol in _ALPHABET for end in ("", suffix))
+        and all(letter + end in model["vocab"] for letter in byte_characters() for end in ("", suffix))
         and (spec["normalizer"] or {}).get("normalizers") == _NORMALIZERS
         and (spec["pre_tokenizer"] or {}).get("pretokenizers") == _SPLITTERS
         and not any(token["normalized"] or token["single_word"] for token in spec["added_tokens"])
@@ -177,5 +150,5 @@ def _check_supported(spec: dict) -> None:
 
 @lru_cache(maxsize=1)
 def shared_transducer(definition: str) -> Transducer:
-    """The process's transducer for this definition, which keeps its compiled states from task to task."""
+    """The process's transducer for this definition, compiled once for all its tasks."""
     return Transducer(definition)

@@ -1,10 +1,14 @@
+import json
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from tokenizers import Tokenizer
 
-from kerfwise.llm import queries, transducer
-from kerfwise.llm.token_counts import count_in_texts, count_tokens, prefix_scan
+from kerfwise.llm import queries, token_counts
+from kerfwise.llm.merges import MergeTables, byte_characters
+from kerfwise.llm.state_maps import prefix_scan
+from kerfwise.llm.token_counts import CHUNK_BYTES, count_in_texts, count_tokens
 from kerfwise.llm.transducer import Transducer, shared_transducer
 from kerfwise.llm.vocabulary import read_tokenizer
 from tests.llm.support import documents, in_order, odd_rows, plan_of, sample_documents
@@ -19,16 +23,23 @@ def library_counts(definition: str, texts: list[str]) -> list[int]:
     return [len(encoding) for encoding in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
 
 
-@pytest.mark.parametrize("chunk_characters", [1, 3, 7, 2048])
-def test_counts_equal_the_library_wherever_chunks_are_cut(tokenizer, chunk_characters):
-    random = Random(chunk_characters)
+def with_merges(definition: str, merges: list[tuple[str, str]]) -> str:
+    """The tokenizer with other merges, which are made up for the test."""
+    spec = json.loads(definition)
+    tokens = [letter + end for end in ("", "</w>") for letter in byte_characters()] + list(map("".join, merges))
+    model = {"vocab": {token: number for number, token in enumerate(dict.fromkeys(tokens))}, "merges": merges}
+    return json.dumps(spec | {"model": spec["model"] | model, "added_tokens": [], "post_processor": None})
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 3, 7, 2048])
+def test_counts_equal_the_library_wherever_chunks_are_cut(tokenizer, chunk_bytes):
+    random = Random(chunk_bytes)
     texts = ["".join(random.choices(SCRAPS, k=random.randrange(30))) for _ in range(3000)]
     texts += [unit * count for unit in ("a", "ha", "!", "😂", "'") for count in (*range(40), 501)]
-    assert count_in_texts(texts, shared_transducer(tokenizer), chunk_characters) == library_counts(tokenizer, texts)
+    assert count_in_texts(texts, shared_transducer(tokenizer), chunk_bytes) == library_counts(tokenizer, texts)
 
 
-def test_glued_tokens_and_all_kinds_of_characters_with_a_table_that_overflows(tokenizer, monkeypatch):
-    monkeypatch.setattr(transducer, "MAX_STATES", 500)
+def test_glued_tokens_and_all_kinds_of_characters(tokenizer):
     random = Random(1)
     tokens = sorted(token.removesuffix("</w>") for token in Tokenizer.from_str(tokenizer).get_vocab())
     texts = ["".join(random.choices(tokens, k=random.randint(1, 3))) for _ in range(8000)]
@@ -36,6 +47,32 @@ def test_glued_tokens_and_all_kinds_of_characters_with_a_table_that_overflows(to
     assert count_in_texts(texts, Transducer(tokenizer), 2048) == library_counts(tokenizer, texts)
 
 
+def test_a_merge_that_an_earlier_one_forestalls_is_left_out(tokenizer):
+    merges = [("b", "c"), ("a", "b"), ("a", "bc"), ("ab", "c"), ("abc", "abc"), ("a", "a"), ("aa", "a"), ("c", "a</w>")]
+    definition, random = with_merges(tokenizer, merges), Random(3)
+    texts = ["".join(random.choices(["a", "b", "c", "abc"], k=random.randrange(12))) for _ in range(2000)]
+    assert count_in_texts(texts, Transducer(definition), 5) == library_counts(definition, texts)
+
+
+@pytest.mark.parametrize(
+    "units",
+    [ascii_lowercase, list(map(chr, range(0x4E00, 0x5E00))), "a", "!", "😂", ["ha"], "—"],
+    ids=["latin", "chinese", "letter", "mark", "emoji", "syllable", "dash"],
+)
+def test_the_chunks_of_a_text_without_white_space_are_stepped_together(tokenizer, monkeypatch, units):
+    steps, extend = [], MergeTables.extend
+
+    def counted(tables, last, positions):
+        steps.append(len(positions))
+        extend(tables, last, positions)
+
+    monkeypatch.setattr(MergeTables, "extend", counted)
+    texts = ["x7q" + "".join(Random(4).choices(units, k=200_000))]
+    assert count_in_texts(texts, shared_transducer(tokenizer), CHUNK_BYTES) == library_counts(tokenizer, texts)
+    assert len(steps) < 10 * CHUNK_BYTES
+    assert sum(steps) < 1.5 * len(texts[0].encode())
+
+
 def test_the_scan_gives_every_prefix():
     random = Random(2)
     for length in range(1, 20):
@@ -56,6 +93,49 @@ def test_odd_rows_are_counted_without_a_shuffle(spark, tokenizer):
     assert count_tokens(documents(spark, []), tokenizer).isEmpty()
 
 
+def assert_counted_like_the_library(spark, rows: list[tuple], definition: str, **sizes: int) -> None:
+    texts = [text or "" for _, text in rows]
+    expected = zip((row[0] for row in rows), (len(text.encode()) for text in texts), library_counts(definition, texts))
+    assert in_order(count_tokens(documents(spark, rows), definition, **sizes)) == in_order(expected)
+
+
+@pytest.fixture
+def stored_tables(monkeypatch) -> list:
+    stored, store = [], token_counts.store
+
+    def recorded(rows):
+        stored.append(store(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(token_counts, "store", recorded)
+    return stored
+
+
+def test_counts_equal_the_library_wherever_spans_are_cut(spark, tokenizer):
+    random = Random(5)
+    rows = [(number % 50 or None, "".join(random.choices(SCRAPS, k=random.randrange(30)))) for number in range(120)]
+    assert_counted_like_the_library(spark, [*rows, *rows[:5], (7, None)], tokenizer, chunk_bytes=16, span_characters=11)
+
+
+def test_a_very_long_text_is_shared_among_tasks_and_mapped_once(spark, tokenizer, stored_tables):
+    text = "".join(Random(6).choices(ascii_lowercase, k=150_001)) + "!" * 150_003 + " It's a long text." * 9000
+    assert_counted_like_the_library(spark, [(1, text)], tokenizer, span_characters=30_001)
+    _, maps = stored_tables
+    assert len(maps.inputFiles()) > 1
+    assert maps.select("span").distinct().count() == 16
+
+
+def test_spans_are_mapped_again_from_states_that_were_not_guessed(spark, tokenizer, stored_tables, monkeypatch):
+    count = token_counts._count_across_spans
+
+    def with_a_short_run_up(spans, *settings):
+        return count(spans.selectExpr("* EXCEPT (before)", "right(before, 3) AS before"), *settings)
+
+    monkeypatch.setattr(token_counts, "_count_across_spans", with_a_short_run_up)
+    assert_counted_like_the_library(spark, [(1, "!" * 700), (2, "We'll see. " * 60)], tokenizer, span_characters=201)
+    assert len(stored_tables) > 2
+
+
 def test_other_kinds_of_tokenizer_are_refused(spark):
     with pytest.raises(ValueError, match="can be compiled"):
         count_tokens(documents(spark, []), read_tokenizer(spark, "byte_bpe_50k.json"))
