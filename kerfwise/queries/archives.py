@@ -29,5 +29,5 @@ def zip_intake_report(spark: SparkSession, tables: str) -> DataFrame:
     members = unpack_zips(zips)
     cuts = cut_archives(members).usable().groupBy("file_id").count()
     figures = map(F.expr, ["count(*) AS members", "count_if(damaged) AS damaged_files", "sum(count) AS usable_cuts"])
-    by_zip = members.join(cuts, "file_id", "left").groupBy("zip_id").agg(*figures)
+    by_zip = members.where("piece = 0").join(cuts, "file_id", "left").groupBy("zip_id").agg(*figures)
     return zips.drop("content").join(by_zip, "zip_id", "left").fillna(0)

@@ -2,7 +2,7 @@
 
 All sources are first listed as *members*: ``file_id`` (order of delivery), ``archive_name`` and
 ``file_path`` (``machine/dataset/name``), and either the ``body`` or where to find it (``uri``, and ``member_no``
-in a zip or else ``size``).
+in a zip or else ``size``). A body may come in several rows, each with the header and its number of ``records_before``.
 Files are chosen and paired on that listing, so audio, video and other members are never read.
 """
 
@@ -47,6 +47,8 @@ LINES_PER_CHUNK = 2048
 FILES_PER_TASK = 64
 # An unpacked file is read in ranges of this many bytes. A zip member can only be inflated from its start.
 RANGE_BYTES = 32 << 20
+# A member of a zip in a table is inflated so many bytes at a time, and on to the end of the line.
+PIECE_BYTES = 1 << 20
 _FILE = ("file_id", *RUN)
 # What zipfile raises for broken directories, headers, streams and checksums, and for methods that it lacks.
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, ValueError, RuntimeError, OSError)
@@ -93,15 +95,16 @@ def unpack_zips(zips: DataFrame) -> DataFrame:
     """The members of a table of ``zip_id`` and ``content``, each zip an archive of its own.
 
     Only run files are inflated. A zip that cannot be opened has no members. A ``damaged`` run file counts as empty, so
-    that it still replaces earlier deliveries of its path.
+    that it still replaces earlier deliveries of its path. A large file takes several rows, numbered by ``piece`` from
+    0, so that it is never held whole and many tasks can parse it.
     """
 
-    def unpacked(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> dict:
+    def unpacked(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[dict]:
         is_needed = "/" in member.filename and member.filename.endswith((SIGNAL_SUFFIX, LABEL_SUFFIX))
-        try:
-            return {"body": archive.read(member).decode(errors="replace") if is_needed else "", "damaged": False}
-        except _UNREADABLE:
-            return {"body": "", "damaged": True}
+        damaged = is_needed and not _is_intact(archive, member)
+        pieces = _pieces(archive.open(member) if is_needed and not damaged else io.BytesIO())
+        for piece, (records_before, body) in enumerate(pieces):
+            yield {"piece": piece, "records_before": records_before, "body": body, "damaged": damaged}
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for zip_id, content in (row for batch in batches for row in zip(batch["zip_id"].to_pylist(), batch["content"])):
@@ -110,13 +113,36 @@ def unpack_zips(zips: DataFrame) -> DataFrame:
             except _UNREADABLE:
                 continue
             for member in archive.infolist():
-                row = {"zip_id": zip_id, "file_path": member.filename, **unpacked(archive, member)}
-                yield pa.RecordBatch.from_pylist([row])
+                for piece in unpacked(archive, member):
+                    yield pa.RecordBatch.from_pylist([{"zip_id": zip_id, "file_path": member.filename, **piece}])
 
     ship_package(zips.sparkSession)
-    rows = zips.mapInArrow(members, "zip_id bigint, file_path string, body string, damaged boolean")
-    heading = "monotonically_increasing_id() AS file_id", "string(zip_id) AS archive_name"
-    return materialize(rows.selectExpr(*heading, "*"))
+    schema = "zip_id bigint, file_path string, piece bigint, records_before bigint, body string, damaged boolean"
+    # A file's pieces follow each other within a task, so they all get the id of the first.
+    heading = "monotonically_increasing_id() - piece AS file_id", "string(zip_id) AS archive_name"
+    return materialize(zips.mapInArrow(members, schema).selectExpr(*heading, "*"), PIECE_BYTES)
+
+
+def _is_intact(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> bool:
+    """The checksum is known only at the end, so a member is read through once before any of it is passed on."""
+    try:
+        with archive.open(member) as file:
+            while file.read(PIECE_BYTES):
+                pass
+    except _UNREADABLE:
+        return False
+    return True
+
+
+def _pieces(file: BinaryIO, size: int = PIECE_BYTES) -> Iterator[tuple[int, str]]:
+    """A CSV file as one or more texts that each begin with its header, and the number of records before each."""
+    body, records = file.read(size) + file.readline(), 0
+    while following := file.read(size) + file.readline():
+        yield records, body.decode(errors="replace")
+        lines = _lines(io.BytesIO(body))
+        header = next(lines, "")
+        body, records = f"\ufeff{header}\r\n".encode() + following, records + sum(1 for _ in lines)
+    yield records, body.decode(errors="replace")
 
 
 def is_run_file(suffix: str) -> Column:
@@ -184,7 +210,8 @@ def _split_bodies(members: DataFrame) -> DataFrame:
     first_lines = f"if(size(lines) > 1, sequence(1L, size(lines) - 1, {LINES_PER_CHUNK}), NULL)"
     starts = members.withColumn("lines", lines).selectExpr("*", f"explode({first_lines}) AS first_line")
     chunk = f"slice(lines, int(first_line) + 1, {LINES_PER_CHUNK}) AS lines"
-    return starts.selectExpr(*_FILE, "lines[0] AS header", "first_line", chunk)
+    earlier = "records_before" if "records_before" in members.columns else "0"
+    return starts.selectExpr(*_FILE, "lines[0] AS header", f"{earlier} + first_line AS first_line", chunk)
 
 
 def _stream_files(members: DataFrame) -> DataFrame:

@@ -90,6 +90,35 @@ def test_a_damaged_member_spoils_no_other_whatever_its_compression(spark, method
     assert members.select("body", "damaged").collect() == [("", True), ("start,end,label", False)]
 
 
+def test_pieces_of_any_size_hold_each_record_once_under_the_header():
+    content = "\ufeff\n\nh\r\n\n刀具,1\r\n\ufeffb\n\n\nlast".encode()
+    for size in range(1, 40):
+        records = []
+        for before, body in archives._pieces(io.BytesIO(content), size):
+            lines = list(archives._lines(io.BytesIO(body.encode())))
+            assert before == len(records) and lines[:1] in ([], ["h"])
+            records += lines[1:]
+        assert records == ["刀具,1", "\ufeffb", "last"]
+
+
+@pytest.mark.filterwarnings("ignore:Duplicate name")
+def test_a_large_member_is_unpacked_in_pieces_unless_its_end_is_damaged(spark, tmp_path):
+    content, body = io.BytesIO(), "note,time\r\n" + "".join(f"{'刀' * 300},{i}\r\n\n" for i in range(1, 4001))
+    with zipfile.ZipFile(content, "w") as archive:
+        archive.writestr("m/d/mtc.csv", body[: len(body) // 2])
+        archive.writestr("m/d/mtc.csv", body)
+        archive.writestr("m/d/label.csv", "start,end,label\n1,2,0\n3999,4000,1\n")
+    variants = [content.getvalue(), content.getvalue().replace(b",4000\r", b",4001\r")]
+    rows = [{"zip_id": i, "archive_name": "a", "content": variant} for i, variant in enumerate(variants)]
+    members = archives.unpack_zips(table(spark, "archive_zips", rows))
+    assert members.selectExpr("max(octet_length(body))").first()[0] < archives.PIECE_BYTES + 1000
+    records = archives.read_signal_files(members).select("line_no", "time_s")
+    assert sorted(records.collect()) == [(i, i) for i in range(1, 4001)]
+    deliver(tmp_path, "archive_zips", rows)
+    report = sorted(archive_queries.zip_intake_report(spark, str(tmp_path)).collect())
+    assert [row[2:] for row in report] == [(3, 0, 2), (3, 1, 0)]
+
+
 def test_lines_are_numbered_across_chunks(spark):
     records = archives.read_signal_files(table(spark, "archive_files", [LONG_FILE])).select("line_no", "time_s", "watt")
     assert sorted(records.collect()) == [(i, i, -i) for i in range(1, 2 * archives.LINES_PER_CHUNK + 2)]
