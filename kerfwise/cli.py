@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerfwise.domain import REQUEST_MEASURES, SEED, WEAR_LIMIT
 from kerfwise.learning.model import KINDS, Model
+from kerfwise.operators.approximate import IndexSettings
+from kerfwise.plans.corpus_index import CorpusIndex
 from kerfwise.plans.feature_store import FeatureStore
 from kerfwise.plans.life_table import LifeDataset, prepare_life_table
 from kerfwise.plans.prediction_log import PredictionLog, latest_records, summarize_latest
@@ -99,6 +101,17 @@ class Commands:
         hits = self._service(DiagnosisService.kind).ask(self.options.text, self.options.top_k, self._log())
         hits.show(truncate=False, vertical=True)
 
+    def index_corpus(self) -> None:
+        """Index the documents of a large knowledge corpus, for any number of later searches."""
+        sketches = IndexSettings(seed=self.options.seed) if self.options.sketches else None
+        CorpusIndex.build(self._table("documents").toDF("id", "text"), self._path("corpus-index"), sketches)
+
+    def search_corpus(self) -> None:
+        """Write the best documents of the indexed corpus for each query of the benchmark table."""
+        options, index = self.options, CorpusIndex.load(self.spark, self._path("corpus-index"))
+        hits = index.search(self._table("benchmark").toDF("id", "text"), options.top_k, options.approximate)
+        hits.withColumnsRenamed({"query": "item_id", "document": "doc_id"}).write.parquet(options.path)
+
     def history(self) -> None:
         """Show the newest records of the prediction log, and their summary."""
         log, limit = self._log().read(), self.options.limit
@@ -201,6 +214,11 @@ def build_parser() -> argparse.ArgumentParser:
     diagnosis = command(Commands.diagnose)
     diagnosis.add_argument("text")
     diagnosis.add_argument("--top-k", type=int, default=DEFAULT_HITS)
+    command(Commands.index_corpus).add_argument("--sketches", action="store_true", help="allow approximate searches")
+    searching = command(Commands.search_corpus)
+    searching.add_argument("path", help="a new folder for the hits")
+    searching.add_argument("--top-k", type=int, default=DEFAULT_HITS)
+    searching.add_argument("--approximate", action="store_true", help="may miss a few of the best documents")
     command(Commands.history).add_argument("--limit", type=int, default=50)
     command(Commands.merge_delivery).add_argument("revision", type=int, help="the delivery's number")
     return parser

@@ -10,7 +10,7 @@ Building the index costs about as much as a few thousand exact queries. It pays
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -31,6 +31,7 @@ from kerfwise.operators.products import blocks, paired_products
 from kerfwise.operators.ranking import top_per_group
 from kerfwise.operators.retrieval import GramIndex, best_hits, distinct_texts, id_type, match_schema
 from kerfwise.operators.sketches import OWN_COLUMNS, SHARED_COLUMNS, Catalogue, Filing, Projection, folded
+from kerfwise.sources.files import read_bytes, read_json, write_bytes, write_json, write_table
 
 # A tile compares so many queries with about so many documents.
 TILE_QUERIES = 2048
@@ -106,6 +107,27 @@ class ApproximateIndex:
             sketches = materialize(sketcher.sketch(exact.vectors).join(originals, "id", "left_semi"))
         return cls(exact, k, settings, copies, sketcher, sketches, _catalogue(sketches, sketcher.filing))
 
+    def save(self, folder: str) -> "ApproximateIndex":
+        """Store all but the exact index in ``folder``. The index returned needs no intermediate table of its own."""
+        spark, (common, projection, filing) = self.sketches.sparkSession, self.sketcher
+        write_table(self.copies, f"{folder}/copies")
+        write_table(self.sketches, f"{folder}/sketches")
+        write_bytes(spark, f"{folder}/sketcher.npy", pack(common, projection.basis, *filing))
+        write_bytes(spark, f"{folder}/catalogue.npy", pack(*self.catalogue))
+        record = {"k": self.k, "settings": asdict(self.settings), "leading": projection.leading}
+        write_json(spark, f"{folder}/sketches.json", record)
+        return self.load(self.exact, folder)
+
+    @classmethod
+    def load(cls, exact: GramIndex, folder: str) -> "ApproximateIndex":
+        spark = exact.vectors.sparkSession
+        record = read_json(spark, f"{folder}/sketches.json")
+        copies, sketches = (spark.read.parquet(f"{folder}/{name}") for name in ("copies", "sketches"))
+        common, basis, *filing = unpack(read_bytes(spark, f"{folder}/sketcher.npy"))
+        sketcher = _Sketcher(common, Projection(basis, record["leading"]), Filing(*filing))
+        catalogue = Catalogue(*unpack(read_bytes(spark, f"{folder}/catalogue.npy")))
+        return cls(exact, record["k"], IndexSettings(**record["settings"]), copies, sketcher, sketches, catalogue)
+
     def search(self, queries: DataFrame) -> Found:
         """Like :meth:`GramIndex.search`, with true similarities, but a few of the best documents may be missed.
 
