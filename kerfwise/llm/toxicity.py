@@ -4,9 +4,11 @@ FTRL-Proximal (McMahan et al., KDD 2013) gives each feature a learning rate of i
 learnt from its few examples while common words barely move. Its L1 penalty keeps nearly all weights at exactly zero.
 The few others are the model, which is broadcast, so scoring is one scan without a shuffle.
 
-The labelled texts are dealt into shards. In each epoch, tasks pass over their shards text by text, and Spark averages
-the changes of their states. Between epochs the penalty is eased on weights that have grown large (Candès, Wakin and
-Boyd, 2008), as it would otherwise hold the scores of plainly toxic texts down.
+The labelled texts are dealt into shards. In each epoch, tasks pass over their shards text by text, and Spark adds the
+changes of their states up. The sum is divided by the root of the number of shards. Chance changes then stay as large
+as in one shard, while evidence on which the shards agree grows with them; a mean would never learn more than one
+shard can teach. Between epochs the penalty is eased on weights that have grown large (Candès, Wakin and Boyd, 2008),
+as it would otherwise hold the scores of plainly toxic texts down.
 """
 
 import math
@@ -242,7 +244,7 @@ def _after_epoch(
     finally:
         shared.destroy()
     # The last bits depend on the order of addition, and further epochs would magnify them.
-    sums, squares = (np.float32(to_numpy(column) / count) for column in totals.columns[1:])
+    sums, squares = (np.float32(to_numpy(column) / math.sqrt(count)) for column in totals.columns[1:])
     return FtrlState(state.sums + sums, state.squares + squares, state.penalties)
 
 

@@ -92,6 +92,15 @@ def test_words_pairs_and_skipped_pairs_are_learnt_with_few_weights(spark, model)
     assert len(model.weights) < 30 and "Exchange" not in plan_of(scores)
 
 
+def test_insults_that_are_rare_in_each_shard_are_learnt_from_all_together(spark, monkeypatch):
+    # More insults made up for the test. Each is in one text of 200.
+    random, rare = Random(6), [f"grommet{letter}" for letter in "abcdefghijklmnopqrst"]
+    rows = [(n, text_with(random, "" if n % 10 else rare[n // 10 % 20], 8), int(n % 10 == 0)) for n in range(20_000)]
+    monkeypatch.setattr(toxicity, "SHARD_TEXTS", 800)
+    unseen = documents(spark, list(enumerate(text_with(random, phrase, 8) for phrase in rare + [""] * 20)))
+    assert [row.score >= 0.7 for row in fit(spark, rows).score(unseen).collect()] == [True] * 20 + [False] * 20
+
+
 def test_odd_rows_and_whole_texts(spark, model):
     filler = "harmless filler " * 200_000
     rows = [(1, f"{filler} GROMMET"), (2, filler), (3, "w1 w2 w3"), (4, "rusty"), (5, "spindle"), *odd_rows(10)]
