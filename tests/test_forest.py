@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from kerfwise.learning import forest
+from kerfwise.learning import forest, groves
 from kerfwise.learning.forest import ForestLearner, ForestSettings
 from kerfwise.learning.groves import Nodes
 from kerfwise.learning.pool import NO_FOLD, Block, Pool
@@ -76,6 +76,26 @@ def test_the_trees_do_not_depend_on_how_the_work_or_the_model_is_cut(rows, monke
     assert max(fetched) < sum(fetched) / 2 and sum(fetched) == in_pieces.parts.select("lot").distinct().count()
 
 
+@pytest.mark.parametrize("target", ["amount", "label"])
+def test_the_trees_do_not_depend_on_how_much_a_task_works_on_at_a_time(rows, monkeypatch, target):
+    fitter = learner(rows, target)
+    block = Block(*unpack(fitter._binned.blocks.table.first().block))
+    grove = next(fitter._sow({fitter._planting(SETTINGS, NO_FOLD, SETTINGS.depth): range(24)}))
+    whole = grove.finished(block)
+    monkeypatch.setattr(groves, "WORKING_VALUES", 300)
+    in_turns = grove.finished(block)
+    roots, members = np.divmod(np.arange(len(grove.numbers) * 1200), 1200)
+    leaves = [nodes.values[nodes.descend(block.inputs, members, roots, 30)] for nodes in (whole.nodes, in_turns.nodes)]
+    assert np.array_equal(*leaves) and in_turns.gains == pytest.approx(whole.gains)
+
+
+def test_more_trees_need_no_more_copies_of_the_rows_that_fit_a_lot(spark, rows, monkeypatch):
+    monkeypatch.setattr(forest, "LOT_BYTES", 50_000)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    fitted = learner(rows).fit(ForestSettings(trees=4 * tasks, depth=5))
+    assert fitted.parts.select("lot").distinct().count() <= tasks
+
+
 def test_trees_are_independent_and_follow_every_setting(rows):
     def trees(settings: ForestSettings) -> list[Nodes]:
         return [Nodes(*unpack(part.nodes)) for part in fitter.fit(settings).parts.collect()]
