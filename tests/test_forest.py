@@ -73,6 +73,10 @@ def test_the_trees_do_not_depend_on_how_the_work_or_the_model_is_cut(rows, monke
     monkeypatch.setattr(forest._Poll, "_fetch", lambda poll, lots: fetched.append(len(lots)) or fetch(poll, lots))
     in_pieces = learner(rows, block_rows=100).fit(SETTINGS)
     assert np.array_equal(scores(in_pieces.score(whole.pool.rows)), expected)
+    assert not fetched
+    # Only where tasks cannot open its files does a large forest pass through the application, and then in pieces.
+    monkeypatch.setattr(forest, "opens_in_tasks", lambda uri: False)
+    assert np.array_equal(scores(replace(in_pieces).score(whole.pool.rows)), expected)
     assert max(fetched) < sum(fetched) / 2 and sum(fetched) == in_pieces.parts.select("lot").distinct().count()
 
 
@@ -124,6 +128,15 @@ def test_one_fit_answers_for_fewer_and_shallower_trees_and_can_be_extended(spark
         assert unseen.selectExpr("avg(abs(scores[0] - target))").first()[0] == pytest.approx(found[1])
 
 
+def test_large_forests_are_validated_without_being_fetched(rows, monkeypatch):
+    fitter = learner(rows, "label", folds=3)
+    grid = [replace(SETTINGS, trees=trees, depth=depth) for trees in (5, 12) for depth in (2, 30)]
+    *expected, _ = fitter.fold_scores([*grid, replace(SETTINGS, min_leaf=9)])
+    monkeypatch.setattr(forest, "SHELF_BYTES", 1000)
+    monkeypatch.setattr(forest._Poll, "_fetch", lambda *_: pytest.fail("the forest was fetched"))
+    assert np.array(fitter.fold_scores(grid)) == pytest.approx(np.array(expected), abs=1e-12)
+
+
 def test_a_generation_takes_a_few_jobs_however_many_its_candidates(spark, rows):
     fitter = learner(rows, "label", folds=3)
     with counted_jobs(spark) as jobs:
