@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerfwise.learning.bins import LAST_BIN, Bins
-from kerfwise.learning.histograms import Histograms, Splits, scrambled, summable
+from kerfwise.learning.histograms import DenseHistograms, Splits, scrambled, summable
 from kerfwise.learning.losses import Loss, loss_for, softmax
 from kerfwise.learning.pool import NO_FOLD, Block, Pool, input_matrix
 from kerfwise.learning.scans import BinnedPool, Scanner
@@ -37,7 +37,7 @@ MIN_LEAF_WEIGHT = 1.0
 TREES_PER_CHECKPOINT = 24
 TREES_AT_ONCE = 8
 # Down to this level, testing every row at every node is faster than looking up each row's own node.
-SWEPT_LEVELS = 4
+SWEPT_LEVELS = 6
 # So many trees are finished before the next is begun.
 UNSTAGGERED_TREES = 4
 
@@ -81,13 +81,19 @@ class Trees(NamedTuple):
         depth, columns, total = size.bit_length() - 1, matrix.T.copy(), np.zeros((len(matrix), outputs))
         for first in range(0, count, TREES_AT_ONCE):
             some = self.between(first, first + TREES_AT_ONCE)
-            nodes = some._swept(columns, min(depth, SWEPT_LEVELS))
-            for _ in range(SWEPT_LEVELS, depth):
-                nodes = some.children(matrix, nodes)
-            for leaves, reached in zip(some.leaves, nodes - size):
-                total += leaves.astype(float).take(reached, axis=0)
+            for leaves, reached in zip(some.leaves, some.reached(matrix, columns, depth)):
+                total += leaves.astype(float).take(reached - size, axis=0)
         return total
 
+    def reached(self, matrix: np.ndarray, columns: np.ndarray, levels: int) -> np.ndarray:
+        """Each tree's node for each row of a matrix, also given by its ``columns``, after so many ``levels``."""
+        if not levels:
+            return np.ones((len(self.inputs), len(matrix)), np.intp)
+        nodes = self._swept(columns, min(levels, SWEPT_LEVELS))
+        for _ in range(SWEPT_LEVELS, levels):
+            nodes = self.children(matrix, nodes)
+        return nodes
+
     def _swept(self, columns: np.ndarray, levels: int) -> np.ndarray:
         """The node that each row reaches after so many ``levels``, worked out from those nodes up to the root."""
         size = 1 << levels
@@ -201,7 +207,7 @@ class _Course(NamedTuple):
 class _Tally:
     """``oldest`` has the sums of each node of the oldest tree under way, and ``errors`` those of the held-out rows."""
 
-    histograms: Histograms
+    histograms: DenseHistograms
     oldest: np.ndarray
     errors: np.ndarray
 
@@ -231,26 +237,35 @@ class _Question(NamedTuple):
     def margins(self, block: Block, stored: np.ndarray | None) -> np.ndarray:
         return self.unstored.margins(block.inputs) + (0 if stored is None else stored)
 
-    def tally(self, block: Block, stored: np.ndarray | None) -> _Tally:
+    def add_block(self, total: _Tally | None, block: Block, stored: np.ndarray | None) -> _Tally:
         settings, held_out, loss, bits, seed = self.course
-        margins, seen = self.margins(block, stored), block.folds != held_out
-        bins, amounts = block.inputs[seen], summable(loss.descent(margins[seen], block.targets[seen]))
-        nodes = np.ones((len(self.is_open), len(bins)), np.intp)
-        for moving in range(self.level, 0, -1):
-            nodes[:moving] = self.growing.children(bins, nodes[:moving])
-        draws = np.outer(scrambled(self.first + np.arange(len(nodes)) + (seed << 20)), block.ids[seen].view(np.uint64))
-        sampled = draws >> 32 < int(settings.row_share * 2**32)
-        trees, rows = np.nonzero(sampled & np.take_along_axis(self.is_open, nodes, axis=1))
-        return _Tally(
-            Histograms.of(nodes[trees, rows], bins.take(rows, axis=0), amounts.take(rows, axis=1), bits),
-            np.stack([np.bincount(nodes[0], amount * sampled[0], 1 << settings.depth) for amount in amounts]),
-            loss.errors(margins[~seen], block.targets[~seen]),
-        )
+        margins, seen, columns = self.margins(block, stored), block.folds != held_out, block.inputs.T.copy()
+        amounts, unseen = summable(loss.descent(margins, block.targets)), np.flatnonzero(~seen)
+        open_nodes, places, examples = self._open_nodes(), np.full(1 << settings.depth, -1), []
+        places[open_nodes] = range(len(open_nodes))
+        for tree, key in enumerate(scrambled(self.first + np.arange(len(self.is_open)) + (seed << 20))):
+            (nodes,) = self.growing.between(tree, tree + 1).reached(block.inputs, columns, self.level - tree)
+            sampled = seen & (key * block.ids.view(np.uint64) >> 32 < int(settings.row_share * 2**32))
+            if not tree:
+                oldest = np.stack([np.bincount(nodes, amount * sampled, len(places)) for amount in amounts])
+            own = places.take(nodes)
+            rows = np.flatnonzero(sampled & (own >= 0))
+            examples.append((own.take(rows), rows))
+        total = total or _Tally(DenseHistograms(len(open_nodes), len(columns), len(amounts), bits), 0, 0)
+        total.histograms.tally(*map(np.concatenate, zip(*examples)), columns, amounts)
+        errors = loss.errors(margins.take(unseen, axis=0), block.targets.take(unseen))
+        return _Tally(total.histograms, total.oldest + oldest, total.errors + errors)
 
     def decide(self, total: _Tally) -> _Answer:
-        splits = total.histograms.best_splits(self.course.loss.outputs, MIN_LEAF_WEIGHT).useful()
+        splits = total.histograms.occupied().best_splits(self.course.loss.outputs, MIN_LEAF_WEIGHT).useful()
+        splits = splits._replace(nodes=self._open_nodes()[splits.nodes])
         return _Answer(splits, total.oldest, self.course.loss.score(total.errors))
 
+    def _open_nodes(self) -> np.ndarray:
+        """The ascending numbers of the nodes that this scan may split."""
+        trees, nodes = np.nonzero(self.is_open)
+        return np.sort(nodes[nodes >> self.level - trees == 1])
+
 
 class _Fit:
     """A course's trees so far, their leaves' weights, and the held-out ``scores`` by the number of rounds."""

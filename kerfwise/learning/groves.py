@@ -168,9 +168,13 @@ class Grove:
         numbers[self.buds["node"]] = np.arange(len(self.buds))
         return numbers[nodes]
 
-    def tally(self, block: Block, examples: Examples | None = None) -> Histograms:
+    def add_block(self, total: Histograms | None, block: Block, _: None) -> Histograms:
+        own = self.tally(block, self.examples(block))
+        return total + own if total else own
+
+    def tally(self, block: Block, examples: Examples) -> Histograms:
         """The histograms of all buds: rows by class, or the sum of the targets and the rows."""
-        examples, offers = examples or self.examples(block), self._offers()
+        offers = self._offers()
         step = math.ceil(max(WORKING_VALUES, offers.size << self.bits) / self.planting.offered)
         slices = ([field[at : at + step] for field in examples] for at in range(0, max(len(examples.rows), 1), step))
         return reduce(add, (self._tallied(block, offers, *some) for some in slices))

@@ -1,5 +1,6 @@
 """What tasks report about their rows while trees grow, and how the splits follow from the sum of those reports."""
 
+from copy import copy
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -99,6 +100,39 @@ class Histograms:
         return Splits(*np.divmod(columns[chosen], self.slots), limits, best * whole[outputs], left[:, chosen], whole)
 
 
+class DenseHistograms:
+    """Like :class:`Histograms`, for so few ``nodes`` that every cell can have a place, to which blocks are added.
+
+    Two kinds of amount share a complex number, which halves the look-ups.
+    """
+
+    def __init__(self, nodes: int, slots: int, kinds: int, bits: int):
+        self._kinds, self._bits = kinds, bits
+        self._sums = np.zeros((slots, (kinds + 1) // 2, nodes << bits), complex)
+
+    def tally(self, nodes: np.ndarray, rows: np.ndarray, columns: np.ndarray, amounts: np.ndarray) -> None:
+        """Add the ``rows``, each to one of the ``nodes``. All rows' bins and amounts are given by slot and by kind."""
+        pairs = np.zeros((self._sums.shape[1], amounts.shape[1]), complex)
+        pairs.real, pairs.imag[: self._kinds // 2] = amounts[::2], amounts[1::2]
+        pairs, starts = pairs.take(rows, axis=1), nodes << self._bits
+        for column, of_slot in zip(columns, self._sums):
+            cells = starts + column.take(rows)
+            for sums, pair in zip(of_slot, pairs):
+                np.add.at(sums, cells, pair)
+
+    def __add__(self, other: "DenseHistograms") -> "DenseHistograms":
+        total = copy(self)
+        total._sums = self._sums + other._sums
+        return total
+
+    def occupied(self) -> Histograms:
+        slots, pairs, size = self._sums.shape
+        by_cell = self._sums.view(float).reshape(slots, pairs, size >> self._bits, 1 << self._bits, 2)
+        sums = by_cell.transpose(1, 4, 2, 0, 3).reshape(2 * pairs, slots * size)[: self._kinds]
+        cells = np.flatnonzero((sums != 0).any(axis=0))
+        return Histograms(cells, sums.take(cells, axis=1), slots, self._bits)
+
+
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the runs of equal values start, and their lengths."""
     begins = np.ones(len(values) + 1, bool)

@@ -78,10 +78,10 @@ class BinnedPool:
 
 
 class Question(Protocol):
-    """What one fit wants to know from a scan. Neither method may change anything, so a lost task is just done again."""
+    """What one fit wants to know from a scan. A task changes only its own total, so a lost one is done again."""
 
-    def tally(self, block: Block, state: Any) -> Any:
-        """What a block contributes, as something that can be added."""
+    def add_block(self, total: Any, block: Block, state: Any) -> Any:
+        """The ``total`` of a task's earlier blocks, at first None, with one more. Totals can be added up."""
 
     def decide(self, total: Any) -> Any:
         """The answer, of bounded size, that follows from the sum over all blocks."""
@@ -148,8 +148,11 @@ def _updated(changes: Mapping[int, Callable], tile: _Tile) -> _Tile:
 
 
 def _tallies(questions: Mapping[int, Question], tiles: Iterable[_Tile]) -> _ByFit:
-    asked = ((fit, block, states[fit]) for block, states in tiles for fit in states.keys() & questions)
-    return _added((fit, questions[fit].tally(block, state)) for fit, block, state in asked)
+    totals = {}
+    for block, states in tiles:
+        for fit in states.keys() & questions:
+            totals[fit] = questions[fit].add_block(totals.get(fit), block, states[fit])
+    return totals.items()
 
 
 def _added(tallies: _ByFit) -> _ByFit:

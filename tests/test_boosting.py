@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from kerfwise.learning import boosting, scans
+from kerfwise.learning import boosting, histograms, scans
 from kerfwise.learning.bins import Bins
 from kerfwise.learning.boosting import UNSTAGGERED_TREES, BoostingLearner, BoostingSettings
 from kerfwise.learning.pool import Pool
@@ -117,6 +117,18 @@ def test_a_fit_survives_the_loss_of_all_cached_blocks(spark, monkeypatch):
     assert np.array_equal(scores(spark, learner(spark, "amount", block_rows=300).fit(settings)), expected)
 
 
+@pytest.mark.parametrize("kinds", [2, 3, 4])
+def test_blocks_tallied_in_place_give_the_histograms_of_all_their_rows(kinds):
+    random = np.random.default_rng(7)
+    nodes, bins = random.integers(0, 5, 300), random.integers(0, 32, (300, 3), np.uint8)
+    amounts = histograms.summable(random.normal(size=(kinds, 300)))
+    tasks = [histograms.DenseHistograms(6, 3, kinds, 5) for _ in range(2)]
+    for number, rows in enumerate(np.split(np.arange(300), 5)):
+        tasks[number % 2].tally(nodes[rows], rows, bins.T, amounts)
+    found, expected = (tasks[0] + tasks[1]).occupied(), histograms.Histograms.of(nodes, bins, amounts, 5)
+    assert np.array_equal(found.cells, expected.cells) and np.array_equal(found.sums, expected.sums)
+
+
 def test_each_round_draws_its_share_of_the_rows_afresh(spark):
     fitter = learner(spark, "amount")
     fitter.fit(BoostingSettings(rounds=10, depth=2, row_share=0.6))
