@@ -96,6 +96,17 @@ def test_a_generation_takes_one_job_a_round_and_shorter_candidates_none(spark, t
     assert np.array(staged) == pytest.approx(np.array(scores_by_fold(fitter.pool, fitter.out_of_fold(shorter))))
 
 
+def test_the_tallies_of_many_fits_are_not_shuffled_while_a_row_part_holds_all_blocks(spark):
+    def row_parts(block_rows: int, fits: int) -> int:
+        binned = learner(spark, "amount", block_rows)._binned
+        with scans.Scanner(binned, [scans.MIN_TASK_VALUES] * fits) as scanner:
+            return scanner._row_parts
+
+    cores = spark.sparkContext.defaultParallelism
+    assert row_parts(100, cores) == 1 and row_parts(100, 1) == min(cores, 9)
+    assert row_parts(10, cores) >= min(cores, 3)
+
+
 def test_a_continued_fit_equals_an_unbroken_one_and_leaves_no_checkpoints(spark, monkeypatch):
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 4)
     settings, continued = BoostingSettings(rounds=12, depth=3, row_share=0.7), learner(spark, "amount", block_rows=300)
