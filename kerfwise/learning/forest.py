@@ -257,7 +257,7 @@ class ForestLearner:
     @property
     def _branch_rows(self) -> float:
         """The most rows of a node that a single task finishes."""
-        return min(max(BRANCH_SHARE * self.pool.sizes[NO_FOLD], self.pool.block_rows), _part_rows(self.pool))
+        return max(min(BRANCH_SHARE * self.pool.sizes[NO_FOLD], _part_rows(self.pool)), self.pool.block_rows)
 
     def _planting(self, settings: ForestSettings, held_out: int, depth: int) -> Planting:
         offered = settings.inputs_offered(self.pool.width)
