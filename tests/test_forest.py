@@ -8,7 +8,8 @@ import pytest
 from kerfwise.learning import forest, groves
 from kerfwise.learning.forest import ForestLearner, ForestSettings
 from kerfwise.learning.groves import Nodes
-from kerfwise.learning.pool import NO_FOLD, Block, Pool
+from kerfwise.learning.histograms import scrambled
+from kerfwise.learning.pool import NO_FOLD, Block, Goal, Pool
 from kerfwise.operators.arrays import unpack
 from kerfwise.operators.layout import local_table
 from kerfwise.operators.scaling import Scaler
@@ -154,3 +155,20 @@ def test_limiting_the_rows_of_each_class_bounds_the_model(rows):
     assert sum(np.count_nonzero(unpack(part.nodes)[-1].any(axis=1)) for part in parts) < 12 * 2 * 30
     with pytest.raises(ValueError, match="only a classifier"):
         replace(problem, classifies=False, rows_per_class=10)
+
+
+def test_a_lopsided_tree_over_all_inputs_tallies_most_rows_once(monkeypatch):
+    def counted(grove, sample, *rest):
+        tallied.append(len(sample.rows))
+        return sums(grove, sample, *rest)
+
+    # Each input marks another few rows of the rare class, so every split leaves nearly all rows on one side.
+    inputs = np.equal.outer(np.arange(8000) // 20, np.arange(20)).astype(np.uint8)
+    block = Block(scrambled(np.arange(8000)).view(np.int64), inputs, inputs.any(axis=1) * 1.0, np.zeros(8000, int))
+    goal, tallied, sums = Goal((0, 1), {NO_FOLD: {0: 1.0, 1: 1.0}}, 0, 1), [], groves.Grove._sums
+    grove = groves.Grove.sown(groves.Planting(NO_FOLD, 30, 1, 20), goal, np.full(2, 0.5), 20, 5, range(1), seed=1)
+    monkeypatch.setattr(groves.Grove, "_sums", counted)
+    grown = grove.finished(block).nodes
+    assert np.count_nonzero(grown.children) == 20 and 4000 < sum(tallied) < 8000
+    monkeypatch.setattr(groves, "LARGE_SHARE", np.inf)
+    assert all(map(np.array_equal, grown, grove.finished(block).nodes))
