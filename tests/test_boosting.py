@@ -1,5 +1,6 @@
 """Boosting by shared scans, against a plain version that tries every split on the rows themselves."""
 
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
@@ -159,3 +160,16 @@ def test_bins_are_equally_full_and_rare_values_keep_their_own(spark):
 
 def test_work_is_dealt_dearest_first():
     assert scans.deal_by_cost([1, 8, 3, 4, 2], 2) == [[1, 0], [3, 2, 4]] and scans.deal_by_cost([5], 3) == [[0]]
+
+
+def test_trees_are_applied_without_a_byte_for_every_row_and_node():
+    random, count, rows = np.random.default_rng(8), 8, 16_381
+    matrix = random.integers(0, 256, (rows, 9), np.uint8)
+    trees = boosting.Trees(random.integers(0, 9, (count, 64)), random.integers(0, 256, (count, 64), np.uint8), None)
+    expected, columns = np.ones((count, rows), np.intp), matrix.T.copy()
+    for levels in range(1, 7):
+        expected = trees.children(matrix, expected)
+        tracemalloc.start()
+        reached, (_, peak) = trees.reached(matrix, columns, levels), tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert np.array_equal(reached, expected) and peak < count * rows * 64
