@@ -173,3 +173,18 @@ def test_trees_are_applied_without_a_byte_for_every_row_and_node():
         reached, (_, peak) = trees.reached(matrix, columns, levels), tracemalloc.get_traced_memory()
         tracemalloc.stop()
         assert np.array_equal(reached, expected) and peak < count * rows * 64
+
+
+@pytest.mark.parametrize("rows", [1, 300, 3000, 30_000])
+@pytest.mark.parametrize("kinds", [2, 3])
+def test_trees_tallied_together_get_the_histograms_that_each_would_get_alone(rows, kinds):
+    random = np.random.default_rng(9)
+    columns = random.integers(0, 32, (3, rows), np.uint8)
+    amounts = histograms.summable(random.normal(size=(kinds, rows)))
+    by_tree = [random.choice([-1, *range(2**level - 1, 2 ** (level + 1) - 1)], rows) for level in range(4)]
+    together, alone = (histograms.DenseHistograms(15, 3, kinds, 5) for _ in range(2))
+    together.tally_trees(by_tree, columns, amounts)
+    for nodes in by_tree:
+        alone.tally(nodes[nodes >= 0], np.flatnonzero(nodes >= 0), columns, amounts)
+    found, expected = together.occupied(), alone.occupied()
+    assert np.array_equal(found.cells, expected.cells) and np.array_equal(found.sums, expected.sums)
