@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from kerfwise.functions.text import string_array
 from kerfwise.operators.intervals import TimeGrid
 from kerfwise.operators.layout import join_stored, materialize, union_all
 from kerfwise.operators.ranking import number_rows
+from kerfwise.operators.series import segment_statistics
 from kerfwise.operators.spectrum import band_shares, long_band_shares
 from kerfwise.session import ship_package
 
@@ -123,17 +124,17 @@ class Segmentation:
         """The usable segments with ``features``: all of ``SIGNAL_FEATURES`` in order, null where undefined.
 
         The channels of the ordinary segments are scanned and shuffled once; statistics and bands both read that.
+        The statistics take the sorted samples in batches, which spares Spark a row for every single value.
         """
 
         def in_one_row(channels: DataFrame, values: Column, name: str) -> DataFrame:
             ordered = F.sort_array(F.collect_list(F.struct("channel", values.alias("values"))))
             return channels.groupBy(*self.key).agg(ordered["values"].alias(name))
 
-        def vectors(cells: DataFrame, spectra: DataFrame, bands: Column) -> DataFrame:
-            statistics = in_one_row(self._statistics(cells), F.array(*STATISTICS), "statistics")
-            rows = statistics.join(spectra, list(self.key)).join(self.usable(), list(self.key))
+        def vectors(statistics: DataFrame, spectra: DataFrame, bands: Column) -> DataFrame:
+            rows = join_stored(statistics, self.usable(), self.key).join(spectra, list(self.key))
             described = (name for name in self.segments.columns if name not in self.key)
-            return rows.select(*self.key, F.flatten(F.concat("statistics", bands)).alias("features"), *described)
+            return rows.select(*self.key, F.concat("statistics", F.flatten(bands)).alias("features"), *described)
 
         ship_package(self.samples.sparkSession)
         gathered = self._gathered(CHANNELS)
@@ -141,11 +142,21 @@ class Segmentation:
         # Python comes last, because Spark forgets how rows are partitioned once they have been through it.
         shares = F.array(*(band_shares(F.col("series")[i]) for i in range(len(SPECTRAL_CHANNELS))))
         bands = F.transform(shares, lambda share: F.array(*(share[band] for band in BANDS)))
-        ordinary = vectors(_cells_with_extents(self._series(gathered, range(len(CHANNELS)))), series, bands)
+        ordinary = vectors(self._statistics_in_batches(gathered), series, bands)
         if self._long_cells is None:
             return ordinary
         long_bands = in_one_row(self._long_bands(), F.array(*BANDS), "bands")
-        return ordinary.union(vectors(self._long_cells, long_bands, F.col("bands")))
+        by_channel = in_one_row(self._statistics(self._long_cells), F.array(*STATISTICS), "statistics")
+        long_statistics = by_channel.withColumn("statistics", F.flatten("statistics"))
+        return ordinary.union(vectors(long_statistics, long_bands, F.col("bands")))
+
+    def _statistics_in_batches(self, gathered: DataFrame) -> DataFrame:
+        """Each gathered segment's ``statistics``: those of the first channel, then those of the next, and so on."""
+        # The join puts this filter on the bands' side. Spark shares the shuffle only if both sides have it.
+        keyed = gathered.where(" AND ".join(f"`{name}` IS NOT NULL" for name in self.key))
+        samples = keyed.sortWithinPartitions(*self.key, *_SAMPLE_ORDER, "readings").select(*self.key, "readings")
+        schema = samples.select(*self.key, F.lit(None).cast("array<double>").alias("statistics")).schema
+        return samples.mapInArrow(partial(segment_statistics, list(self.key)), schema)
 
     def _statistics(self, cells: DataFrame) -> DataFrame:
         scaled = cells.withColumn("unit", F.expr("if(high > low, (value - low) / (high - low), NULL)"))

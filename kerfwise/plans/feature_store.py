@@ -12,10 +12,10 @@ from kerfwise.sources.batches import BatchTable
 
 
 class FeatureStore:
-    """Keeps every delivery of samples, because slopes and spectra cannot be updated from their old values."""
+    """Keeps every delivery of ``samples``, because slopes and spectra cannot be updated from their old values."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._samples = BatchTable(spark, f"{folder}/samples")
+        self.samples = BatchTable(spark, f"{folder}/samples")
         self._features = BatchTable(spark, f"{folder}/features", key=["segment_id"])
 
     def merge(self, revision: int, delivery: DataFrame, labels: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ class FeatureStore:
         if self._features.has(revision):
             return self._features.read(revision)
         segments = labels.select("segment_id", *RUN, "start_s", "end_s")
-        times = self._samples.write(revision, delivery).select(*RUN, "time_s")
+        times = self.samples.write(revision, delivery).select(*RUN, "time_s")
         with scratch_space(labels.sparkSession):
             touched = materialize(interval_join(times, segments, RUN).select(*segments.columns).distinct())
             cuts = Segmentation.of(self._samples_near(touched).where(F.col("batch") <= revision), touched)
@@ -39,7 +39,7 @@ class FeatureStore:
 
     def _samples_near(self, segments: DataFrame) -> DataFrame:
         """The stored samples of these segments' runs. Ranges of runs and times let the scan skip other files."""
-        samples, bounds = self._samples.read(), {**{name: (name, name) for name in RUN}, "time_s": ("start_s", "end_s")}
+        samples, bounds = self.samples.read(), {**{name: (name, name) for name in RUN}, "time_s": ("start_s", "end_s")}
         ranges = segments.agg(*(F.struct(F.min(low), F.max(high)) for low, high in bounds.values())).first()
         for name, (low, high) in zip(bounds, ranges):
             samples = samples.where(F.col(name).between(low, high))

@@ -24,7 +24,7 @@ class ConditionMonitor:
 
     def start(self, samples: DataFrame, every: str | None = None) -> StreamingQuery:
         """Begin or resume on a stream of samples. With ``every`` it keeps running."""
-        return start_stream(samples, self._judge, self._folder, every)
+        return start_stream(samples, self._judge, self._folder, every, kept_in=self._features.samples)
 
     def read(self) -> DataFrame:
         """Each usable segment's ``n_points`` so far, its ``predicted`` condition and the ``confidence`` in that."""

@@ -10,21 +10,30 @@ from kerfwise.sources.batches import BatchTable
 
 
 def start_stream(
-    stream: DataFrame, handle: Callable[[int, DataFrame], object], folder: str, every: str | None = None
+    stream: DataFrame,
+    handle: Callable[[int, DataFrame], object],
+    folder: str,
+    every: str | None = None,
+    kept_in: BatchTable | None = None,
 ) -> StreamingQuery:
     """Pass each micro-batch and its number to ``handle``, keeping the checkpoint in ``folder``.
 
     With ``every``, such as ``"1 minute"``, the stream keeps running; without, it stops once it has caught up.
     After a failure Spark replays the last batch under the same number, so ``handle`` must be idempotent.
+    Batches that are to be ``kept_in`` a table go straight there, and need no temporary copy.
     """
     spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, batch: int) -> None:
         # As a table of the main session, the batch has a known size and can be read as often as ``handle`` likes.
         with scratch_space(spark):
-            path = new_folder(spark, "batch")
-            rows.write.parquet(path)
-            handle(batch, spark.read.schema(rows.schema).parquet(path))
+            if kept_in and not kept_in.has(batch):
+                stored = kept_in.write(batch, rows).select(*rows.columns)
+            else:
+                path = new_folder(spark, "batch")
+                rows.write.parquet(path)
+                stored = spark.read.schema(rows.schema).parquet(path)
+            handle(batch, stored)
 
     return _writer(stream, folder, every).foreachBatch(on_batch).start()
 

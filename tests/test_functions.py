@@ -4,11 +4,13 @@ from datetime import datetime
 from math import inf, nan
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from kerfwise.functions.categories import from_one_hot, one_hot
 from kerfwise.functions.life import life_alert, remaining_life
-from kerfwise.functions.numbers import double_array, finite, parse_number, uniform_draw
+from kerfwise.functions.numbers import double_array, finite, parse_number, read_numbers, uniform_draw
 from kerfwise.functions.text import character_grams, csv_fields, is_blank, iso_second, string_array, strip, words
 from kerfwise.operators.layout import local_table
 from tests.odd_tables import NOT_NUMBERS
@@ -25,6 +27,15 @@ def test_only_finite_decimals_are_numbers(spark):
     assert set(evaluate(spark, parse_number, [*NOT_NUMBERS, "1 2", "--1", "１２"])) == {None}
 
 
+def test_tasks_read_the_same_numbers_as_spark(spark):
+    random = Random(3)
+    texts = ["".join(random.choices("0123456789+-.eE \n", k=random.randint(0, 7))) for _ in range(5000)]
+    texts += [*NOT_NUMBERS, None, "1e999", "-1e-999", "1e99999999999", "0." + "3" * 400, "１２"]
+    expected = np.array(evaluate(spark, parse_number, texts), float)
+    assert np.array_equal(read_numbers(pa.array(texts)), expected, equal_nan=True)
+    assert np.isnan(read_numbers(pa.array([None], pa.string()))).all()
+
+
 def test_finite_values_pass_unchanged(spark):
     values = [0.1, -1.7e308, 5e-324]
     assert evaluate(spark, finite, [*values, nan, inf, -inf, None], "double") == [*values, None, None, None, None]

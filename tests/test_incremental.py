@@ -17,6 +17,7 @@ from kerfwise.queries import requests, signals_sql, streams_sql
 from kerfwise.queries.signals import cut_tables
 from kerfwise.sources.batches import BatchTable
 from kerfwise.sources.tables import read_stream, read_table
+from kerfwise.streaming import runner
 from kerfwise.streaming.archive_ingest import ArchiveIngest
 from kerfwise.streaming.condition_monitor import ConditionMonitor
 from kerfwise.streaming.requests import serve_requests
@@ -98,6 +99,17 @@ def test_verdicts_are_revised_until_they_equal_those_from_all_samples(spark, odd
     assert_same_rows(verdicts, services[0].classify_segments(cut_tables(spark, odd_tables)).select(*verdicts.columns))
 
 
+def test_batches_that_a_table_keeps_are_written_only_there(spark, tmp_path, monkeypatch):
+    def handle(batch: int, rows) -> None:
+        handled.append((batch, rows.columns, rows.count()))
+
+    deliver(tmp_path, "machines", [{"machine": "m1"}, {"machine": "m2"}])
+    stream, kept, handled = read_stream(spark, str(tmp_path), "machines"), BatchTable(spark, f"{tmp_path}/kept"), []
+    monkeypatch.delattr(runner, "new_folder")
+    runner.start_stream(stream, handle, f"{tmp_path}/stream", kept_in=kept).awaitTermination()
+    assert handled == [(0, stream.columns, 2)] and kept.read().count() == 2
+
+
 def test_log_totals_take_in_late_records(spark, odd_tables, tmp_path):
     def summary():
         return running_log_totals(read_stream(spark, str(tmp_path), "prediction_log"), f"{tmp_path}/totals")

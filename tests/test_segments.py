@@ -4,13 +4,15 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kerfwise.domain import BANDS, STATISTICS
+from kerfwise.domain import BANDS, CHANNELS, STATISTICS
 from kerfwise.operators.intervals import TimeGrid
 from kerfwise.operators.layout import local_table
 from kerfwise.operators.segments import Segmentation
+from kerfwise.operators.series import segment_statistics
 from kerfwise.operators.spectrum import long_band_shares
 from kerfwise.queries.signals import cut_tables
 from kerfwise.session import ship_package
@@ -105,3 +107,27 @@ def test_segments_too_long_for_a_task_get_the_same_features(spark, odd_tables):
         for variant in (replace(cuts, max_gathered=10), cuts)
     )
     assert_same_rows(spread_out, gathered)
+
+
+def test_feature_vectors_have_the_channel_statistics_without_a_row_for_each_value(spark, odd_tables):
+    cuts = cut_tables(spark, odd_tables)
+    vectors = cuts.feature_vectors()
+    assert "kurtosis(" not in vectors._jdf.queryExecution().optimizedPlan().toString()
+    expected = {(row.segment_id, row.channel): row for row in cuts.channel_statistics().collect()}
+    found = vectors.select("segment_id", "features").collect()
+    assert len(found) * len(CHANNELS) == len(expected)
+    for segment, features in found:
+        figures = [expected[segment, channel][name] for channel in CHANNELS for name in STATISTICS]
+        assert features[: len(figures)] == pytest.approx(figures, rel=1e-9, abs=1e-9)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 4, 7])
+def test_statistics_do_not_depend_on_where_batches_end(batch_rows):
+    files, lines = np.repeat([[1, 1, 2, 2], [1, 2, 2, 3]], [4, 17, 2, 5], axis=1)
+    readings = [[value, None, 0.1] for value in np.random.default_rng(1).normal(size=len(files))]
+    samples = pa.table({"file": files, "line": lines, "readings": readings})
+    whole, in_batches = (
+        pa.Table.from_batches(segment_statistics(["file", "line"], samples.to_batches(size)))
+        for size in (len(samples), batch_rows)
+    )
+    assert len(whole) == 4 and whole.to_pylist() == in_batches.to_pylist()
