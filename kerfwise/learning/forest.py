@@ -39,7 +39,7 @@ MAX_GROVE_TREES = 64
 LOT_BYTES = 128 << 20
 # What a row takes beside its inputs, and what its nodes and their bookkeeping take while it is in a growing part.
 ROW_BYTES, NODE_BYTES = 20, 48
-# A branch has no more than this share of a lot, or of a pool that exceeds a block.
+# A branch takes no more than this share of a lot. Of too few trees for the cores, it has at most this share of a pool.
 BRANCH_SHARE = 1 / 4
 # So many nodes of crowns are grown at a time. The application holds them, and sends them with each scan.
 MAX_CROWN_NODES = 1 << 18
@@ -254,9 +254,14 @@ class ForestLearner:
     def _bounds(self) -> Sequence[float]:
         return () if self.pool.goal.classes else (self.pool.goal.lowest, self.pool.goal.highest)
 
-    @property
-    def _branch_rows(self) -> float:
-        """The most rows of a node that a single task finishes."""
+    def _branch_rows(self, groves: Sequence[Grove]) -> float:
+        """The most rows of a node that a single task finishes.
+
+        Where a task's trees share its rows, smaller branches would send it no fewer. They would only take more scans,
+        up to one for every level of a lopsided tree.
+        """
+        if _fits_a_lot(self.pool) and sum(len(grove.numbers) for grove in groves) > self._binned.cores:
+            return max(BRANCH_SHARE * LOT_BYTES / NODE_BYTES, self.pool.block_rows)
         return max(min(BRANCH_SHARE * self.pool.sizes[NO_FOLD], _part_rows(self.pool)), self.pool.block_rows)
 
     def _planting(self, settings: ForestSettings, held_out: int, depth: int) -> Planting:
@@ -289,10 +294,11 @@ class ForestLearner:
         return list(grown)
 
     def _grow(self, wanted: Mapping[Planting, range], stands: Sequence[Planting]) -> Iterator[DataFrame]:
-        groves, branches = list(self._sow(wanted)), math.ceil(self.pool.sizes[NO_FOLD] / self._branch_rows)
-        crowns = [4 * len(grove.numbers) * branches for grove in groves]
+        groves = list(self._sow(wanted))
+        branch_rows = self._branch_rows(groves)
+        crowns = [4 * len(grove.numbers) * math.ceil(self.pool.sizes[NO_FOLD] / branch_rows) for grove in groves]
         for wave in _runs_of(groves, crowns, MAX_CROWN_NODES):
-            yield self._finish(self._with_crowns(wave), stands)
+            yield self._finish(self._with_crowns(wave, branch_rows), stands)
 
     def _sow(self, wanted: Mapping[Planting, range]) -> Iterator[Grove]:
         """Groves as large as a task's memory allows, but small enough for every core to get one."""
@@ -304,13 +310,16 @@ class ForestLearner:
             mean = (pool.means[planting.held_out] - goal.lowest) / goal.span
             prior = np.full(goal.outputs, 1 / goal.outputs if goal.classes else mean)
             for own in (numbers[first : first + size] for first in range(0, len(numbers), size)):
-                yield Grove.sown(planting, goal, prior, pool.width, self._binned.bins.bits, own, self.seed)
+                grove = Grove.sown(planting, goal, prior, pool.width, self._binned.bins.bits, own, self.seed)
+                # A bootstrap sample is about as large as what it is drawn from.
+                grove.buds["size"] = pool.sizes[planting.held_out]
+                yield grove
 
-    def _with_crowns(self, groves: Sequence[Grove]) -> list[Grove]:
+    def _with_crowns(self, groves: Sequence[Grove], branch_rows: float) -> list[Grove]:
         """Split the buds that have too many rows for a branch, one level of all groves in each scan."""
 
         def buds(grove: Grove, large: bool) -> np.ndarray:
-            return grove.buds[(grove.buds["size"] > self._branch_rows) == large]
+            return grove.buds[(grove.buds["size"] > branch_rows) == large]
 
         groves, rows = list(groves), self.pool.sizes[NO_FOLD]
         with Scanner(self._binned, [rows * len(grove.numbers) * grove.planting.offered for grove in groves]) as scanner:
@@ -333,7 +342,8 @@ class ForestLearner:
         def grown(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             task, blocks = key[0].as_py(), (unpack(packed.as_py()) for batch in batches for packed in batch["block"])
             block = Block(*map(np.concatenate, zip(*blocks)))
-            for grove in (share.finished(block) for share in plan.shares(task)):
+            columns = block.inputs.T.copy()
+            for grove in (share.finished(block, columns) for share in plan.shares(task)):
                 nodes = pack(*grove.nodes._replace(limits=edges[grove.nodes.inputs, grove.nodes.limits]))
                 place = {"lot": plan.lots[task], "stand": stands.index(grove.planting), "first_tree": grove.numbers[0]}
                 content = {"trees": len(grove.numbers), "gains": grove.gains, "size": len(nodes), "nodes": nodes}
@@ -361,7 +371,7 @@ class _Branches:
     def of(cls, groves: Sequence[Grove], pool: Pool, cores: int, unused_lots: Iterator[int]) -> "_Branches":
         """The trees of a task share its rows. More trees need more tasks only if the pool is larger than a lot."""
         sampled, row_bytes = sum(grove.buds["size"].sum() for grove in groves), pool.width + ROW_BYTES
-        lots = math.ceil(sampled * row_bytes / LOT_BYTES) if pool.sizes[NO_FOLD] * row_bytes > LOT_BYTES else 1
+        lots = 1 if _fits_a_lot(pool) else math.ceil(sampled * row_bytes / LOT_BYTES)
         part_rows = min(_part_rows(pool), BRANCH_SHARE * sampled / cores)
         parts, names, costs = [_parts_of(grove, part_rows) for grove in groves], [], []
         for number, (grove, own) in enumerate(zip(groves, parts)):
@@ -388,6 +398,10 @@ class _Branches:
         return zip(tasks, needed)
 
 
+def _fits_a_lot(pool: Pool) -> bool:
+    return pool.sizes[NO_FOLD] * (pool.width + ROW_BYTES) <= LOT_BYTES
+
+
 def _part_rows(pool: Pool) -> float:
     return BRANCH_SHARE * LOT_BYTES / (pool.width + ROW_BYTES + NODE_BYTES)
 

@@ -172,3 +172,13 @@ def test_a_lopsided_tree_over_all_inputs_tallies_most_rows_once(monkeypatch):
     assert np.count_nonzero(grown.children) == 20 and 4000 < sum(tallied) < 8000
     monkeypatch.setattr(groves, "LARGE_SHARE", np.inf)
     assert all(map(np.array_equal, grown, grove.finished(block).nodes))
+
+
+@pytest.mark.parametrize("target", ["amount", "label"])
+def test_many_trees_on_rows_that_fit_a_lot_need_no_scan_for_each_level(spark, rows, monkeypatch, target):
+    fitter, settings = learner(rows, target, block_rows=100), ForestSettings(spark.sparkContext.defaultParallelism + 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(forest, "LOT_BYTES", 20_000)
+        expected = scores(fitter.fit(settings).score(fitter.pool.rows))
+    monkeypatch.setattr(forest.Scanner, "scan", lambda *_: pytest.fail("the pool was scanned"))
+    assert np.array_equal(scores(fitter.fit(settings).score(fitter.pool.rows)), expected)
