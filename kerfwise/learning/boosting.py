@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerfwise.learning.bins import LAST_BIN, Bins
-from kerfwise.learning.histograms import DenseHistograms, Splits, scrambled, summable
+from kerfwise.learning.histograms import SUM_BYTES, DenseHistograms, Splits, scrambled, summable
 from kerfwise.learning.losses import Loss, loss_for, softmax
 from kerfwise.learning.pool import NO_FOLD, Block, Pool, input_matrix
 from kerfwise.learning.scans import BinnedPool, Scanner
@@ -190,7 +190,8 @@ class BoostingLearner:
         courses = [fit.course for fit in running.values()]
         values = [self.pool.sizes[course.held_out] * self.pool.width * course.settings.depth for course in courses]
         stored = dict.fromkeys(running, 0)
-        with Scanner(self._binned, values) as scanner:
+        cells = self.pool.width << self._binned.bins.bits << max(course.settings.depth for course in courses)
+        with Scanner(self._binned, values, SUM_BYTES * (self.pool.goal.outputs + 1) * cells) as scanner:
             while running := {number: fit for number, fit in running.items() if not fit.is_done}:
                 if any(fit.finished - stored[number] >= TREES_PER_CHECKPOINT for number, fit in running.items()):
                     scanner.update({number: fit.question(stored[number]).margins for number, fit in running.items()})

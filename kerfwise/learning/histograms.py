@@ -1,7 +1,6 @@
 """What tasks report about their rows while trees grow, and how the splits follow from the sum of those reports."""
 
 from collections.abc import Sequence
-from copy import copy
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,6 +12,8 @@ RESOLUTION = float(1 << 24)
 MAX_SPARSITY = 8
 # Trees are tallied together while the combinations of their nodes have at most so many cells for each row.
 MAX_COMBINED_CELLS = 1.5
+# What a sum of dense histograms usually takes on its way to another task.
+SUM_BYTES = 5
 
 
 def summable(amounts: np.ndarray) -> np.ndarray:
@@ -165,10 +166,24 @@ class DenseHistograms:
         return pairs
 
     def __add__(self, other: "DenseHistograms") -> "DenseHistograms":
-        total = copy(self)
+        total = DenseHistograms(0, 0, self._kinds, self._bits)
         total._sums = self._sums + other._sums
         return total
 
+    def __getstate__(self) -> tuple:
+        """Between tasks, sums travel as whole numbers: their low 32 bits, and the rest in as few bytes as it needs."""
+        numbers = (self._sums.view(float) * RESOLUTION).astype(np.int64)
+        low = numbers.astype(np.int32)
+        numbers -= low
+        numbers >>= 32
+        return self._kinds, self._bits, low, numbers.astype(np.min_scalar_type(-1 - np.abs(numbers).max(initial=0)))
+
+    def __setstate__(self, state: tuple) -> None:
+        self._kinds, self._bits, low, high = state
+        sums, large = low / RESOLUTION, np.flatnonzero(high != 0)
+        sums.ravel()[large] += high.take(large) * (2**32 / RESOLUTION)
+        self._sums = sums.view(complex)
+
     def occupied(self) -> Histograms:
         slots, pairs, size = self._sums.shape
         by_cell = self._sums.view(float).reshape(slots, pairs, size >> self._bits, 1 << self._bits, 2)

@@ -34,8 +34,9 @@ MAX_SHARED_BLOCKS = 32
 MIN_TASK_VALUES = 300_000
 # No task adds up more tallies of one fit than this. More are added in stages.
 FAN_IN = 64
-# So few tallies in all are fetched and added by the application, which saves a stage.
+# So few tallies in all, of so few bytes together, are fetched and added by the application, which saves a stage.
 MAX_FETCHED = 8
+MAX_FETCHED_BYTES = 2 << 20
 
 
 def deal_by_cost(costs: Sequence[float], hands: int) -> list[list[int]]:
@@ -89,11 +90,14 @@ class Question(Protocol):
 
 
 class Scanner:
-    """Scans for some numbered fits, each of which reads so many ``values`` in a scan and may keep a state by block."""
+    """Scans for some numbered fits, each of which reads so many ``values`` in a scan and may keep a state by block.
 
-    def __init__(self, binned: BinnedPool, values: Sequence[float]):
+    One task's tally for one fit takes up to ``tally_bytes``.
+    """
+
+    def __init__(self, binned: BinnedPool, values: Sequence[float], tally_bytes: int = 0):
         teams = binned.teams(values)
-        self._spark = binned.blocks.table.sparkSession
+        self._spark, self._tally_bytes = binned.blocks.table.sparkSession, tally_bytes
         self._tiles = binned.tiles(len(teams)).rdd.map(partial(_tile, teams)).persist(StorageLevel.MEMORY_AND_DISK)
         self._row_parts, self._outdated = self._tiles.getNumPartitions() // len(teams), []
 
@@ -108,7 +112,8 @@ class Scanner:
     def scan(self, questions: Mapping[int, Question]) -> dict[int, Any]:
         """Answer the questions of any of the fits in a single Spark job."""
         tallies, parts = self._tiles.mapPartitions(partial(_tallies, questions)), self._row_parts
-        if 1 < parts <= MAX_FETCHED / len(questions):
+        sent = parts * len(questions)
+        if parts > 1 and sent <= MAX_FETCHED and sent * self._tally_bytes <= MAX_FETCHED_BYTES:
             answers = dict(_decided(questions, _added(tallies.collect())))
         else:
             while parts > 1:

@@ -1,5 +1,6 @@
 """Boosting by shared scans, against a plain version that tries every split on the rows themselves."""
 
+import pickle
 import tracemalloc
 from dataclasses import replace
 from pathlib import Path
@@ -188,3 +189,21 @@ def test_trees_tallied_together_get_the_histograms_that_each_would_get_alone(row
         alone.tally(nodes[nodes >= 0], np.flatnonzero(nodes >= 0), columns, amounts)
     found, expected = together.occupied(), alone.occupied()
     assert np.array_equal(found.cells, expected.cells) and np.array_equal(found.sums, expected.sums)
+
+
+@pytest.mark.parametrize(("scale", "bytes_per_sum"), [(1e-5, 5), (300, 5), (1e5, 6), (1e7, 8)])
+def test_histograms_travel_exactly_and_in_few_bytes(scale, bytes_per_sum):
+    random, sent = np.random.default_rng(10), histograms.DenseHistograms(4, 3, 2, 8)
+    columns, amounts = random.integers(0, 256, (3, 5000), np.uint8), random.normal(0, scale, (2, 5000))
+    sent.tally(random.integers(0, 4, 5000), np.arange(5000), columns, histograms.summable(amounts))
+    packed = pickle.dumps(sent)
+    assert np.array_equal(pickle.loads(packed).occupied().sums, sent.occupied().sums)
+    assert len(packed) < bytes_per_sum * (4 * 3 * 2 << 8) + 1000
+
+
+def test_large_tallies_are_added_by_tasks_however_few_they_are(spark, monkeypatch):
+    settings = BoostingSettings(rounds=1, depth=2)
+    expected = scores(spark, learner(spark, "label").fit(settings))
+    monkeypatch.setattr(scans, "MAX_FETCHED_BYTES", 100_000)
+    monkeypatch.setattr(scans, "_added", lambda _: pytest.fail("the tallies were fetched"))
+    assert np.array_equal(scores(spark, learner(spark, "label", block_rows=300).fit(settings)), expected)
