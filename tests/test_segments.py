@@ -118,7 +118,8 @@ def test_feature_vectors_have_the_channel_statistics_without_a_row_for_each_valu
     assert len(found) * len(CHANNELS) == len(expected)
     for segment, features in found:
         figures = [expected[segment, channel][name] for channel in CHANNELS for name in STATISTICS]
-        assert features[: len(figures)] == pytest.approx(figures, rel=1e-9, abs=1e-9)
+        close = [None if figure is None else pytest.approx(figure, rel=1e-9, abs=1e-9) for figure in figures]
+        assert features[: len(figures)] == close
 
 
 @pytest.mark.parametrize("batch_rows", [1, 4, 7])
