@@ -136,7 +136,8 @@ def evaluate(model: Model, problem: Problem) -> dict[str, Any]:
     """The model's metrics on the test rows."""
     outcomes = model.predict(held_out(problem.rows).select(problem.target, "inputs"))
     if not problem.classifies:
-        return metrics.regression_metrics(outcomes, problem.target, "predicted").first().asDict()
+        # The metrics filter on the estimates. Unless those are stored, Spark applies the model a second time for that.
+        return metrics.regression_metrics(materialize(outcomes), problem.target, "predicted").first().asDict()
     pairs = materialize(metrics.label_pairs(outcomes, problem.target, "predicted"))
     tables = metrics.classification_metrics(pairs), metrics.confusion_matrix(pairs), metrics.class_report(pairs)
     collected = concurrently(pairs.sparkSession, *(table.collect for table in tables))

@@ -1,6 +1,7 @@
 """The learners on known functions, with blocks made small so that the rows are spread over many tasks."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from kerfwise.learning.validation import fitness, out_of_fold_predictions
 from kerfwise.operators.layout import local_table
 from kerfwise.operators.metrics import classification_metrics, label_pairs, regression_metrics
 from kerfwise.operators.scaling import Scaler
+from kerfwise.plans.training import Problem, evaluate
 
 SETTINGS = {
     "forest": ForestSettings(trees=8, depth=9, inputs_per_node="all"),
@@ -138,3 +140,13 @@ def test_a_single_row_is_enough_and_none_is_refused(seen, kind):
 def test_a_class_of_one_row_can_be_cross_validated(seen, kind):
     rows = seen.where("key < 30").withColumn("label", F.expr("if(key = 0, 9, label)"))
     assert 0 < fitness(learner(rows, kind, "label", folds=3), [KINDS[kind].settings(3)])[0] < 1
+
+
+def test_judging_a_regressor_applies_it_to_each_test_row_once(spark):
+    applied = spark.sparkContext.accumulator(0)
+    scores = F.udf(lambda inputs: applied.add(1) or inputs, "array<double>")
+    predictor = SimpleNamespace(score=lambda rows: rows.withColumn("scores", scores("inputs")))
+    rows = spark.range(50).selectExpr("id", "array(double(id)) AS inputs", "id + 2D AS y", "'test' AS split")
+    problem = Problem(rows, ["id"], "y", False, ["a"], Scaler({}), {}, {})
+    found = evaluate(Model("boosting", None, 1, ["a"], (), Scaler({}), predictor), problem)
+    assert (found["outcomes"], found["mae"], applied.value) == (50, 2, 50)
