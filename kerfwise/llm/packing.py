@@ -28,6 +28,9 @@ from kerfwise.operators.arrays import to_numpy
 from kerfwise.operators.layout import MAX_FAN_OUT, MAX_TASKS, collect_few
 from kerfwise.session import ship_package
 
+# Pieces go back to Spark in batches of about so many tokens at most, as it holds a whole batch outside its heap.
+BATCH_TOKENS = 1 << 20
+
 # The order of the rows. Spark and Python compare such arrays alike.
 _KEY = "array(copy, bigint(doc_id IS NOT NULL), nvl(doc_id, 0), digest) AS key"
 _PIECES = (
@@ -76,10 +79,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, packing: Packing) -> DataFra
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, parts in groupby(_by_shard(batches, starts, packing.shard_bytes), key=itemgetter(0)):
             shard = pa.Table.from_batches([part for _, part in parts])
-            encoded = shared_encoder(tokenizer).encode(shard["text"].combine_chunks())
-            # Arrow would keep what the encoding took, even while the worker idles between jobs.
-            pa.default_memory_pool().release_unused()
-            yield from _pieces(number, shard, encoded, packing).to_batches()
+            pieces = _pieces(number, shard, shared_encoder(tokenizer).encode(shard["text"]), packing)
+            yield from pieces.to_batches(math.ceil(BATCH_TOKENS / packing.window))
 
     if most_copies > 1:
         counted = texts.groupBy("doc_id", "digest", "size").agg(F.first("text"), F.count("*"))
@@ -176,7 +177,7 @@ def _cut_offers(bounds: np.ndarray, sentence_ends: np.ndarray, packing: Packing)
 
 
 def _pieces(number: int, shard: pa.Table, encoded: Encoded, packing: Packing) -> pa.Table:
-    ids = np.insert(encoded.ids, encoded.offsets[1:], packing.end_id).astype("<u4")
+    ids = np.insert(encoded.ids, encoded.offsets[1:], packing.end_id).astype("<i4", copy=False)
     bounds = encoded.offsets + np.arange(len(encoded.offsets))
     # A document's last sentence keeps the end id, and the others move up by the end ids before them.
     following = np.searchsorted(encoded.offsets, encoded.sentence_ends)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from kerfwise.llm.batches import Words, from_lists, offsets_of, to_lists
+from kerfwise.llm.batches import Words, from_lists, offsets_of, slices, to_lists
 from kerfwise.operators.arrays import to_numpy
 from kerfwise.sources.files import read_bytes
 
@@ -19,6 +19,12 @@ from kerfwise.sources.files import read_bytes
 SENTENCE_END = "[.!?…。！？][\"'”’»)\\]]*"
 MAX_CACHED_WORDS = 3 << 18
 WORDS_PER_CALL = 1024
+# So much text is split into words at a time, which takes several times its size in memory.
+SLICE_BYTES = 3 << 20
+# Known words are kept in lots of at least so many. New ones then never make a copy of them all.
+LOT_WORDS = 1 << 15
+
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 
 
 def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> str:
@@ -49,14 +55,24 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._lots: list[pa.RecordBatch] = []
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
         pieces = splitter.pre_tokenize_str("a b\tc\nd\ve\ff\r. . 1 2") if splitter else []
         spaced_tokens = any(re.search(r"\s", token.content) for token in added)
         self._by_word = [piece for piece, _ in pieces] == list("abcdef..12") and not spaced_tokens
 
-    def encode(self, texts: pa.Array) -> Encoded:
-        return self._encode_words(texts) if self._by_word else self._encode_texts(texts)
+    def encode(self, texts: pa.Array | pa.ChunkedArray) -> Encoded:
+        """Encode at least one text, none of them null, a slice at a time."""
+        encode, parts = self._encode_words if self._by_word else self._encode_texts, []
+        for some in slices(pa.table({"text": texts}).to_batches(), SLICE_BYTES):
+            parts.append(encode(some["text"]))
+            _release_freed_memory()
+        starts = offsets_of([len(part.ids) for part in parts])
+        return Encoded(
+            np.concatenate([part.ids for part in parts]),
+            np.concatenate([[0], *(part.offsets[1:] + start for part, start in zip(parts, starts))]),
+            np.concatenate([part.sentence_ends + start for part, start in zip(parts, starts)]),
+        )
 
     def _encode_texts(self, texts: pa.Array) -> Encoded:
         ids, closes = [], []
@@ -69,32 +85,43 @@ class Encoder:
 
     def _encode_words(self, texts: pa.Array) -> Encoded:
         words = Words.of(texts)
+        _release_freed_memory()
         ids, word_offsets = from_lists(self._ids_of(words.vocabulary.cast(pa.string())).take(words.numbers))
         closes = to_numpy(pc.match_substring_regex(words.vocabulary, f"{SENTENCE_END}$"))
         return Encoded(ids, word_offsets[words.offsets], word_offsets[1:][closes[words.numbers]])
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         """Distinct words' ids. Known ones are kept in Arrow arrays, at a quarter of the size of a dictionary."""
-        asked = pc.index_in(self._words, words)
-        if asked.null_count > (room := MAX_CACHED_WORDS - len(words)):
-            # Common words tend to be met early, so of those not asked for now, the newest go.
-            unasked = to_numpy(asked.is_null())
-            stays = pa.array(~unasked | (unasked.cumsum() <= room))
-            self._words, self._ids, asked = (known.filter(stays) for known in (self._words, self._ids, asked))
-        places = np.full(len(words), -1)
-        places[to_numpy(asked.drop_null())] = np.flatnonzero(to_numpy(asked.is_valid()))
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        known = pa.Table.from_batches(self._lots, _KNOWN)
+        asked = pc.index_in(known["word"], words)
+        found, places = known["ids"].filter(asked.is_valid()), to_numpy(asked.drop_null())
+        missing = np.delete(np.arange(len(words)), places)
+        new = words.take(missing)
         calls = (new[first : first + WORDS_PER_CALL] for first in range(0, len(new), WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._tokenized, calls)])
-        self._words = pa.concat_arrays([self._words, new])
-        return self._ids.take(places)
+        ids = pa.chunked_array(map(self._tokenized, calls), found.type).combine_chunks()
+        self._remember(pa.record_batch([new, ids], _KNOWN))
+        return pa.concat_arrays([*found.chunks, ids]).take(np.argsort(np.concatenate([places, missing])))
+
+    def _remember(self, lot: pa.RecordBatch) -> None:
+        """Common words tend to be met early, so it is the newest lots that make room."""
+        while self._lots and sum(map(len, self._lots)) + len(lot) > MAX_CACHED_WORDS:
+            self._lots.pop()
+        if self._lots and len(self._lots[-1]) < LOT_WORDS:
+            self._lots[-1:] = pa.Table.from_batches([self._lots[-1], lot]).combine_chunks().to_batches()
+        else:
+            self._lots.append(lot)
 
     def _tokenized(self, words: pa.Array) -> pa.ListArray:
         encoding = self._tokenizer.encode(to_numpy(words).tolist(), is_pretokenized=True, add_special_tokens=False)
         return to_lists(np.array(encoding.ids, np.int32), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)))
 
 
+def _release_freed_memory() -> None:
+    """Arrow's allocator and the system's, which NumPy uses, would each keep what the other could do with."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
     """The process's encoder for this definition, which keeps what it has learnt from task to task."""

@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from kerfwise.llm import packing, queries
+from kerfwise.llm.batches import Words
 from kerfwise.llm.packing import Packing, assemble_sequences, best_cuts, pack_documents
 from kerfwise.llm.vocabulary import Encoder, read_tokenizer
 from tests.llm.support import documents, in_order, odd_rows, plan_of, sample_documents
@@ -113,3 +114,21 @@ def test_words_are_encoded_alike_when_their_cache_overflows(tokenizer, monkeypat
     for count in (20, 20, 50, 0, 20, 20):
         text = " ".join(f"w{random.randrange(80)}" for _ in range(count))
         assert encoder.encode(pa.array([text])).ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
+def test_texts_are_encoded_alike_in_slices_and_from_many_lots_of_words(spark, monkeypatch, name):
+    random, definition = Random(7), read_tokenizer(spark, name)
+    texts = [" ".join(f"w{random.randrange(300)}{random.choice(',.')}" for _ in range(n % 17)) for n in range(90)]
+    expected = Encoder(definition).encode(pa.array(texts))
+    for setting, value in {"SLICE_BYTES": 100, "LOT_WORDS": 20, "MAX_CACHED_WORDS": 150}.items():
+        monkeypatch.setattr(f"kerfwise.llm.vocabulary.{setting}", value)
+    found = Encoder(definition).encode(pa.chunked_array([texts[:1], texts[1:40], [], texts[40:]]))
+    assert all(map(np.array_equal, found, expected))
+
+
+def test_a_large_shard_is_split_into_words_a_few_megabytes_at_a_time(tokenizer, monkeypatch):
+    texts, sizes, split = pa.array(["one two three four. " * 100] * 8000), [], Words.of
+    monkeypatch.setattr(Words, "of", lambda some: sizes.append(some.nbytes) or split(some))
+    encoded = Encoder(tokenizer).encode(texts)
+    assert np.array_equal(encoded.offsets, 500 * np.arange(8001)) and max(sizes) < 4 << 20
