@@ -182,3 +182,38 @@ def test_many_trees_on_rows_that_fit_a_lot_need_no_scan_for_each_level(spark, ro
         expected = scores(fitter.fit(settings).score(fitter.pool.rows))
     monkeypatch.setattr(forest.Scanner, "scan", lambda *_: pytest.fail("the pool was scanned"))
     assert np.array_equal(scores(fitter.fit(settings).score(fitter.pool.rows)), expected)
+
+
+def noisy_block(size: int) -> Block:
+    """Two flags, an input and its copy, and another. Whole-numbered targets make for many equally good splits."""
+    random = np.random.default_rng(3)
+    inputs = random.integers(0, [2, 2, 200, 256], (size, 4)).astype(np.uint8)[:, [0, 1, 2, 2, 3]].copy()
+    targets = (inputs[:, 2] // 40 + random.integers(0, 5, size)).clip(0, 7).astype(float)
+    return Block(scrambled(np.arange(size)).view(np.int64), inputs, targets, np.arange(size) % 3)
+
+
+def sown_regressor(planting: groves.Planting, trees: int) -> groves.Grove:
+    return groves.Grove.sown(planting, Goal((), {}, 0, 7), np.full(1, 0.5), 5, 8, range(trees), seed=1)
+
+
+def all_votes(grove: groves.Grove) -> np.ndarray:
+    cast = grove.nodes.votes(noisy_block(2000).inputs, len(grove.numbers), [1, 3, 8, 30])
+    by_tree = np.zeros((len(grove.numbers), 31, 2000, 1))
+    for depth, trees, values in cast:
+        by_tree[trees, depth] = values
+    return by_tree
+
+
+@pytest.mark.parametrize("size", [1, 3, 3000])
+@pytest.mark.parametrize(("depth", "min_leaf", "offered"), [(30, 1, 5), (30, 1, 2), (30, 4, 5), (7, 3, 2)])
+def test_small_nodes_of_a_regressor_get_the_splits_of_histograms_without_any(
+    monkeypatch, size, depth, min_leaf, offered
+):
+    block, grove = noisy_block(size), sown_regressor(groves.Planting(1, depth, min_leaf, offered), 6)
+    expected = grove
+    while len(expected.buds):
+        expected = expected.decide(expected.tally(block, expected.examples(block)))
+    monkeypatch.setattr(groves.Grove, "tally", lambda *_: pytest.fail("small nodes were tallied"))
+    found = grove.finished(block)
+    assert np.array_equal(all_votes(found), all_votes(expected)) and found.gains == pytest.approx(expected.gains)
+    assert len(found.nodes.children) == len(expected.nodes.children)
