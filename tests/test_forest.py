@@ -217,3 +217,24 @@ def test_small_nodes_of_a_regressor_get_the_splits_of_histograms_without_any(
     found = grove.finished(block)
     assert np.array_equal(all_votes(found), all_votes(expected)) and found.gains == pytest.approx(expected.gains)
     assert len(found.nodes.children) == len(expected.nodes.children)
+
+
+@pytest.mark.parametrize("offered", [2, 5])
+def test_a_large_tree_is_finished_in_bounded_parts_from_one_draw(monkeypatch, offered):
+    block, grove = noisy_block(20_000), sown_regressor(groves.Planting(NO_FOLD, 30, 1, offered), 1)
+    whole, draws, drawn = grove.finished(block), [], groves.Grove._drawn
+    monkeypatch.setattr(groves.Grove, "_drawn", lambda *given: draws.append(1) or drawn(*given))
+    parts = list(grove.finished_in_parts(block, block.inputs.T.copy(), 4000))
+    assert np.array_equal(sum(map(all_votes, parts)), all_votes(whole)) and len(draws) == 1
+    assert sum(part.gains for part in parts) == pytest.approx(whole.gains)
+    assert max(len(part.nodes.children) for part in parts) < len(whole.nodes.children) / 3
+
+
+@pytest.mark.parametrize("target", ["amount", "label"])
+def test_rows_that_barely_fit_a_lot_need_no_scan_either(spark, rows, monkeypatch, target):
+    fitter, settings = learner(rows, target, block_rows=100), ForestSettings(spark.sparkContext.defaultParallelism + 1)
+    expected = scores(fitter.fit(settings).score(fitter.pool.rows))
+    monkeypatch.setattr(forest, "LOT_BYTES", 30_000)
+    monkeypatch.setattr(forest.Scanner, "scan", lambda *_: pytest.fail("the pool was scanned"))
+    fitted = fitter.fit(settings)
+    assert np.array_equal(scores(fitted.score(fitter.pool.rows)), expected) and fitted.parts.count() > settings.trees
