@@ -238,3 +238,19 @@ def test_rows_that_barely_fit_a_lot_need_no_scan_either(spark, rows, monkeypatch
     monkeypatch.setattr(forest.Scanner, "scan", lambda *_: pytest.fail("the pool was scanned"))
     fitted = fitter.fit(settings)
     assert np.array_equal(scores(fitted.score(fitter.pool.rows)), expected) and fitted.parts.count() > settings.trees
+
+
+def test_a_search_grows_each_tree_only_as_deep_as_its_candidates_need(rows):
+    def leaves() -> int:
+        stored = [Nodes(*unpack(part.nodes)) for table in fitter._tables for part in table.collect()]
+        return sum(np.count_nonzero(nodes.values[nodes.children == 0]) for nodes in stored)
+
+    fitter, found = learner(rows, folds=3), []
+    generations = [[(9, 1), (4, 2)], [(6, 3), (8, 1)], [(11, 2), (12, 1), (5, 3)]]
+    candidates = [[ForestSettings(trees, depth, 1, "all") for trees, depth in own] for own in generations]
+    for own, new_leaves in zip(candidates, [4 * 4 + 5 * 2, 6 * 8, 5 * 4 + 2]):
+        before = leaves()
+        found += fitter.fold_scores(own)
+        assert leaves() - before == 3 * new_leaves
+    *expected, _ = learner(rows, folds=3).fold_scores([*sum(candidates, []), ForestSettings(12, 30, 1, "all")])
+    assert np.array(found) == pytest.approx(np.array(expected), abs=1e-12)
