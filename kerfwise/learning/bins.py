@@ -1,13 +1,14 @@
 """Inputs as bins of about equally many rows. Trees are grown on these, at one byte a value."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Window
-from pyspark.sql import functions as F
+import pyarrow as pa
 
-from kerfwise.functions.numbers import finite
-from kerfwise.learning.pool import ABSENT, NO_FOLD, Pool
+from kerfwise.learning.pool import ABSENT, Pool
+from kerfwise.operators.arrays import from_matrix, pack, to_matrix, unpack
 
 # An input has up to 256 bins, or down to 32 where the histograms of a node would have more cells than this.
 NODE_CELLS = 1 << 14
@@ -16,6 +17,56 @@ MIN_BITS, MAX_BITS = 5, 8
 LAST_BIN = (1 << MAX_BITS) - 1
 # Values are counted by so many leading bits, which bounds the distinct ones of an input.
 COUNTED_BITS = 14
+# A task sorts about so many values at a time.
+SORTED_VALUES = 1 << 23
+
+
+class _Counts(NamedTuple):
+    """One input's values in ascending groups of equal leading bits, each with its extremes and number of ``rows``."""
+
+    low: np.ndarray
+    high: np.ndarray
+    rows: np.ndarray
+
+    def grouped(self) -> "_Counts":
+        """Join the neighbours that have the same leading bits."""
+        # Veltkamp's splitting rounds a double to its leading bits.
+        scaled = self.low.astype(float) * (2.0 ** (53 - COUNTED_BITS) + 1)
+        rounded = scaled - (scaled - self.low)
+        starts = np.flatnonzero(np.append(True, rounded[1:] != rounded[:-1]))
+        rows = np.add.reduceat(self.rows, starts, dtype=np.int64)
+        narrow = rows.astype(np.min_scalar_type(-1 - rows.max()))
+        return _Counts(self.low[starts], np.maximum.reduceat(self.high, starts), narrow)
+
+    @classmethod
+    def merged(cls, counts: Iterable["_Counts"]) -> "_Counts":
+        fields = list(map(np.concatenate, zip(*counts)))
+        order = np.argsort(fields[0], kind="stable")
+        return cls(*(field.take(order) for field in fields)).grouped()
+
+    def edges(self, bins: int) -> np.ndarray:
+        midways = (self.high[:-1].astype(float) + self.low[1:]) / 2
+        shares = (self.rows.cumsum() - self.rows / 2) / self.rows.sum()
+        return midways if len(self.rows) <= bins else midways[np.diff(np.floor(shares * bins)) > 0]
+
+
+def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each input's ``counts`` in a task's rows, for a bounded run of them at a time."""
+
+    def of_run() -> pa.RecordBatch:
+        columns = np.nan_to_num(np.hstack(run), copy=False, nan=ABSENT, posinf=ABSENT, neginf=ABSENT)
+        once = np.ones(columns.shape[1], np.int64)
+        counts = [pack(*_Counts(values, values, once).grouped()) for values in map(np.sort, columns)]
+        return pa.record_batch({"position": np.arange(len(columns)), "counts": counts})
+
+    run = []
+    for batch in filter(len, batches):
+        run.append(to_matrix(batch["inputs"]).T.copy())
+        if sum(columns.size for columns in run) >= SORTED_VALUES:
+            yield of_run()
+            run = []
+    if run:
+        yield of_run()
 
 
 @dataclass(frozen=True)
@@ -29,22 +80,16 @@ class Bins:
     def fit(cls, pool: Pool) -> "Bins":
         """Place the edges by exact counts over all rows, midway between values. Few values get a bin each."""
         bits = min(max((NODE_CELLS // pool.width).bit_length() - 1, MIN_BITS), MAX_BITS)
-        value = F.coalesce(finite(F.col("col").cast("double")), F.lit(ABSENT))
-        values = pool.rows.select(F.posexplode("inputs")).select("pos", value.alias("value"))
-        # Veltkamp's splitting rounds a double to its leading bits.
-        scaled = F.col("value") * (2.0 ** (53 - COUNTED_BITS) + 1)
-        counted = values.groupBy("pos", (scaled - (scaled - F.col("value"))).alias("rounded")).agg(
-            F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
-        )
-        of_input = Window.partitionBy("pos")
-        ascending = of_input.orderBy("rounded")
-        share = (F.sum("rows").over(ascending) - F.col("rows") / 2) / pool.sizes[NO_FOLD]
-        are_few = F.count("*").over(of_input) <= 1 << bits
-        number = F.when(are_few, F.row_number().over(ascending)).otherwise(F.floor(share * (1 << bits)))
-        edge = F.when(F.lead("bin").over(ascending) > F.col("bin"), (F.col("high") + F.lead("low").over(ascending)) / 2)
-        borders = counted.withColumn("bin", number).select("pos", edge.alias("edge"))
         edges = np.full((pool.width, LAST_BIN + 1), np.inf, np.float32)
-        for position, found in borders.groupBy("pos").agg(F.sort_array(F.collect_list("edge"))).collect():
+
+        def placed(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = []
+            for batch in batches:
+                total = [_Counts.merged([*total, *map(unpack, batch["counts"].to_pylist())])]
+            yield pa.record_batch({"position": [key[0].as_py()], "edges": from_matrix(total[0].edges(1 << bits)[None])})
+
+        by_input = pool.rows.select("inputs").mapInArrow(_counted, "position bigint, counts binary").groupBy("position")
+        for position, found in by_input.applyInArrow(placed, "position bigint, edges array<double>").collect():
             edges[position, : len(found)] = found
         return cls(edges, bits)
 

@@ -30,6 +30,7 @@ from kerfwise.learning.scans import BinnedPool, Scanner, deal_by_cost
 from kerfwise.learning.validation import scores_by_fold
 from kerfwise.operators.arrays import from_matrix, pack, to_matrix, to_numpy, unpack
 from kerfwise.operators.layout import collect_few, materialize, spread, union_all
+from kerfwise.session import freed_shuffles
 from kerfwise.sources.files import open_file, opens_in_tasks, read_json, write_json, write_table
 
 # A grove tallies about this many values of a block at most.
@@ -39,8 +40,10 @@ MAX_GROVE_TREES = 64
 LOT_BYTES = 128 << 20
 # What a row takes beside its inputs, and what its nodes and their bookkeeping take while it is in a growing part.
 ROW_BYTES, NODE_BYTES = 20, 48
-# A branch takes no more than this share of a lot. Of too few trees for the cores, it has at most this share of a pool.
+# A growing part takes this share of a lot. Of too few trees for the cores, a branch has at most this share of a pool.
 BRANCH_SHARE = 1 / 4
+# One shuffle carries about so many lots for each core. Its files are freed before the next one begins.
+LOTS_PER_CORE = 8
 # So many nodes of crowns are grown at a time. The application holds them, and sends them with each scan.
 MAX_CROWN_NODES = 1 << 18
 # So much of a stored forest is fetched and broadcast at a time, and at most one lot more.
@@ -270,11 +273,11 @@ class ForestLearner:
     def _branch_rows(self, groves: Sequence[Grove]) -> float:
         """The most rows of a node that a single task finishes.
 
-        Where a task's trees share its rows, smaller branches would send it no fewer. They would only take more scans,
-        up to one for every level of a lopsided tree, and each would draw the tree's sample anew.
+        Where the trees keep all cores busy, branches of less than a lot would send the tasks no fewer rows. They would
+        only take more scans, up to one for every level of a lopsided tree, and each would draw the tree's sample anew.
         """
-        if _fits_a_lot(self.pool) and sum(len(grove.numbers) for grove in groves) > self._binned.cores:
-            return math.inf
+        if sum(len(grove.numbers) for grove in groves) > self._binned.cores:
+            return math.inf if _fits_a_lot(self.pool) else max(_lot_rows(self.pool), self.pool.block_rows)
         return max(min(BRANCH_SHARE * self.pool.sizes[NO_FOLD], _part_rows(self.pool)), self.pool.block_rows)
 
     def _planting(self, settings: ForestSettings, held_out: int, depth: int) -> Planting:
@@ -292,7 +295,15 @@ class ForestLearner:
         branch_rows = self._branch_rows(groves)
         crowns = [4 * len(grove.numbers) * math.ceil(self.pool.sizes[NO_FOLD] / branch_rows) for grove in groves]
         for wave in _runs_of(groves, crowns, MAX_CROWN_NODES):
-            yield self._finish(self._with_crowns(wave, branch_rows), stands)
+            for some in self._by_shuffle(self._with_crowns(wave, branch_rows)):
+                yield self._finish(some, stands)
+
+    def _by_shuffle(self, groves: Sequence[Grove]) -> list[Sequence[Grove]]:
+        """Beyond a lot, each tree needs its own copy of its rows. Only so many of those are on disk at a time."""
+        if _fits_a_lot(self.pool):
+            return [groves]
+        rows = math.ceil(LOTS_PER_CORE * self._binned.cores * _lot_rows(self.pool))
+        return _runs_of(groves, [grove.buds["size"].sum() for grove in groves], rows)
 
     def _sow(self, wanted: Mapping[Planting, range]) -> Iterator[Grove]:
         """Groves as large as a task's memory allows, but small enough for every core to get one."""
@@ -332,12 +343,12 @@ class ForestLearner:
             for team, packed in (row for batch in tiles for row in zip(batch["team"].to_pylist(), batch["block"])):
                 block = Block(*unpack(packed.as_py()))
                 for task, needed in plan.rows_needed(block, teams[team]):
-                    yield pa.record_batch({"task": [task], "block": [pack(*(column[needed] for column in block))]})
+                    yield pa.record_batch({"task": [task], "block": [pack(*block.take(needed))]})
 
         def grown(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             task, blocks = key[0].as_py(), (unpack(packed.as_py()) for batch in batches for packed in batch["block"])
             block = Block(*map(np.concatenate, zip(*blocks)))
-            columns = block.inputs.T.copy()
+            columns = block.columns()
             by_share = (share.finished_in_parts(block, columns, growing_rows) for share in plan.shares(task))
             for grove in chain.from_iterable(by_share):
                 nodes = pack(*grove.nodes._replace(limits=edges[grove.nodes.inputs, grove.nodes.limits]))
@@ -345,9 +356,10 @@ class ForestLearner:
                 content = {"trees": len(grove.numbers), "gains": grove.gains, "size": len(nodes), "nodes": nodes}
                 yield pa.RecordBatch.from_pylist([place | content])
 
-        dealt = self._binned.tiles(len(teams)).mapInArrow(sent, "task bigint, block binary")
-        by_task = dealt.withColumn("task", F.col("task").cast("int")).repartitionById(len(plan.lots), "task")
-        return materialize(by_task.groupBy("task").applyInArrow(grown, _PARTS), ROW_GROUP_BYTES)
+        with freed_shuffles(self.pool.rows.sparkSession):
+            dealt = self._binned.tiles(len(teams)).mapInArrow(sent, "task bigint, block binary")
+            by_task = dealt.withColumn("task", F.col("task").cast("int")).repartitionById(len(plan.lots), "task")
+            return materialize(by_task.groupBy("task").applyInArrow(grown, _PARTS), ROW_GROUP_BYTES)
 
 
 @dataclass(frozen=True)
@@ -366,8 +378,8 @@ class _Branches:
     @classmethod
     def of(cls, groves: Sequence[Grove], pool: Pool, cores: int, unused_lots: Iterator[int]) -> "_Branches":
         """The trees of a task share its rows. More trees need more tasks only if the pool is larger than a lot."""
-        sampled, row_bytes = sum(grove.buds["size"].sum() for grove in groves), pool.width + ROW_BYTES
-        lots = 1 if _fits_a_lot(pool) else math.ceil(sampled * row_bytes / LOT_BYTES)
+        sampled = sum(grove.buds["size"].sum() for grove in groves)
+        lots = 1 if _fits_a_lot(pool) else math.ceil(sampled / _lot_rows(pool))
         part_rows = min(_part_rows(pool), BRANCH_SHARE * sampled / cores)
         parts, names, costs = [grove.parts(part_rows) for grove in groves], [], []
         for number, (grove, own) in enumerate(zip(groves, parts)):
@@ -391,7 +403,7 @@ class _Branches:
             parts = self.parts[number][self.groves[number].bud_numbers(nodes)]
             for _, part, at in own:
                 needed[at, rows[parts == part]] = True
-        return zip(tasks, needed)
+        return zip(tasks, map(np.flatnonzero, needed))
 
 
 def _cover(stands: list[tuple[Planting, range]], planting: Planting, trees: int) -> list[int]:
@@ -414,7 +426,11 @@ def _cover(stands: list[tuple[Planting, range]], planting: Planting, trees: int)
 
 
 def _fits_a_lot(pool: Pool) -> bool:
-    return pool.sizes[NO_FOLD] * (pool.width + ROW_BYTES) <= LOT_BYTES
+    return pool.sizes[NO_FOLD] <= _lot_rows(pool)
+
+
+def _lot_rows(pool: Pool) -> float:
+    return LOT_BYTES / (pool.width + ROW_BYTES)
 
 
 def _part_rows(pool: Pool) -> float:

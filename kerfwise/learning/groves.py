@@ -7,7 +7,7 @@ same whichever tasks grow it and beside whichever others, and its upper levels a
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import compress, pairwise
 from operator import add
 from typing import NamedTuple
@@ -24,6 +24,8 @@ UNLIMITED_DEPTH = 30
 WORKING_VALUES = 1 << 17
 # A node that has this share of those values is worth tallying by itself.
 LARGE_SHARE = 1 / 8
+# From so many rows on, it is faster to tally such a node one input at a time.
+MIN_COLUMN_ROWS = 1 << 10
 # Keeping examples in the order of every input pays if a node is offered at least this share of the inputs.
 MIN_ORDERED_SHARE = 1 / 4
 # Parts come out even if they are made up of buds that have at most this share of a part's rows.
@@ -175,8 +177,9 @@ class Grove:
             ids, folds = block.ids[first : first + step], block.folds[first : first + step]
             draws = np.outer(self.root_keys[roots], ids.view(np.uint64)) >> 64 - _DRAW_BITS
             times = _TIMES_DRAWN.take(draws.view(np.int64)) * (folds != self.planting.held_out)
-            trees, rows = np.nonzero(times)
-            yield Examples(first + rows, times[trees, rows], roots[trees])
+            drawn = np.flatnonzero(times > 0)
+            trees = np.arange(len(roots)).repeat(np.diff(drawn.searchsorted(np.arange(len(roots) + 1) * len(ids))))
+            yield Examples(first + drawn - trees * len(ids), times.take(drawn), roots.take(trees))
 
     def bud_numbers(self, nodes: np.ndarray) -> np.ndarray:
         """Each node's position among the buds, or -1."""
@@ -190,7 +193,7 @@ class Grove:
 
     def tally(self, block: Block, examples: Examples) -> Histograms:
         """The histograms of all buds: rows by class, or the sum of the targets and the rows."""
-        offers = self._offers()
+        offers = self._bud_offers
         step = math.ceil(max(WORKING_VALUES, offers.size << self.bits) / self.planting.offered)
         slices = ([field[at : at + step] for field in examples] for at in range(0, max(len(examples.rows), 1), step))
         return reduce(add, (self._tallied(block, offers, *some) for some in slices))
@@ -198,21 +201,25 @@ class Grove:
     def _tallied(
         self, block: Block, offers: np.ndarray, rows: np.ndarray, times: np.ndarray, nodes: np.ndarray
     ) -> Histograms:
-        buds, targets = self.bud_numbers(nodes), block.targets[rows]
-        places = offers.take(buds, axis=0)
-        places += rows[:, None] * len(self.gains)
+        buds, targets, starts = self.bud_numbers(nodes), block.targets.take(rows), rows * len(self.gains)
+        bins = block.inputs.take(offers.take(buds, axis=0) + starts[:, None])
         if self.goal.classes:
-            amounts = np.equal.outer(self.goal.classes, targets) * times.astype(float)
-        else:
-            amounts = np.stack([summable((targets - self.goal.lowest) / self.goal.span) * times, times])
-        return Histograms.of(buds, block.inputs.take(places), amounts, self.bits)
+            return Histograms.of_classes(buds, bins, self._labels(targets), times, self.goal.outputs, self.bits)
+        amounts = np.stack([summable((targets - self.goal.lowest) / self.goal.span) * times, times])
+        return Histograms.of(buds, bins, amounts, self.bits)
+
+    def _labels(self, targets: np.ndarray) -> np.ndarray:
+        """Each target's position among the classes."""
+        return sum((targets > name for name in self.goal.classes[:-1]), np.zeros(len(targets), np.intp))
 
     def decide(self, histograms: Histograms) -> "Grove":
         """Divide the buds as the histograms of all their rows suggest. The new buds are among their children."""
         outputs, (_, depth, min_leaf, _) = self.goal.outputs, self.planting
+        if self.goal.classes and min_leaf == 1:
+            histograms = histograms.between_classes()
         found = self._weighted(histograms).best_splits(outputs, min_leaf)
         splits = found.useful()
-        parents, inputs = self.buds[splits.nodes], self._offers()[splits.nodes, splits.slots]
+        parents, inputs = self.buds[splits.nodes], self._bud_offers[splits.nodes, splits.slots]
         sums = np.stack([splits.left, splits.whole - splits.left], axis=2).reshape(len(splits.left), -1)
 
         buds = parents.repeat(2)
@@ -235,7 +242,7 @@ class Grove:
 
         Large nodes each keep their own examples and are divided first. All small ones then grow together.
         """
-        return self._finished_from(self._samples(block), block, block.inputs.T.copy() if columns is None else columns)
+        return self._finished_from(self._samples(block), block, block.columns() if columns is None else columns)
 
     def finished_in_parts(self, block: Block, columns: np.ndarray, rows: float) -> Iterator["Grove"]:
         """Like :meth:`finished`, but as shares of about so many ``rows``, one at a time. The sample is drawn once."""
@@ -300,7 +307,7 @@ class Grove:
                 return sample
             return sample._replace(sums=self._sums(sample, np.arange(len(columns)), columns, targets))
 
-        offers, children = self._offers(), []
+        offers, children = self._bud_offers, []
         if offers_all := self.planting.offered == len(columns):
             samples = list(map(of_all_inputs, samples))
             by_bud = [sample.sums.take(inputs, axis=1) for sample, inputs in zip(samples, offers)]
@@ -328,14 +335,18 @@ class Grove:
             return sum(self._sums(_Sample(sample.node, *some), inputs, columns, targets) for some in slices)
         targets, times = targets.take(sample.rows), sample.times.astype(float)
         if self.goal.classes:
-            amounts, of_class = [times], sum(targets > name for name in self.goal.classes[:-1]) << self.bits
+            amounts, of_class = [times], self._labels(targets) << self.bits
         else:
             amounts, of_class = [summable((targets - self.goal.lowest) / self.goal.span) * times, times], 0
         span, step, found = self.goal.outputs << self.bits, math.ceil(LARGE_SHARE * WORKING_VALUES / len(times)), []
-        starts = np.add.outer(np.arange(min(step, len(inputs))) * span, np.atleast_1d(of_class))
-        for some in (inputs[first : first + step] for first in range(0, len(inputs), step)):
-            cells = starts[: len(some)] + columns.take(np.add.outer(some * columns.shape[1], sample.rows))
-            found.append([np.bincount(cells.ravel(), np.tile(own, len(some)), len(some) * span) for own in amounts])
+        if len(times) >= MIN_COLUMN_ROWS:
+            for cells in (of_class + columns[at].take(sample.rows) for at in inputs.tolist()):
+                found.append([np.bincount(cells, own, span) for own in amounts])
+        else:
+            starts = np.add.outer(np.arange(min(step, len(inputs))) * span, np.atleast_1d(of_class))
+            for some in (inputs[first : first + step] for first in range(0, len(inputs), step)):
+                cells = starts[: len(some)] + columns.take(np.add.outer(some * columns.shape[1], sample.rows))
+                found.append([np.bincount(cells.ravel(), np.tile(own, len(some)), len(some) * span) for own in amounts])
         sums = np.hstack(found).reshape(len(amounts), len(inputs), self.goal.outputs, -1)
         return sums.transpose(0, 2, 1, 3).reshape(-1, len(inputs), 1 << self.bits)
 
@@ -388,7 +399,9 @@ class Grove:
             places, buds = self.buds["node"][first:end], self.buds[first:end].copy()
             buds["node"], own = range(len(buds)), order[starts[first] : starts[end]]
             cutting = replace(self, nodes=Nodes(*(field[places] for field in self.nodes)), buds=buds, gains=gains)
-            grown = cutting._finished(block, Examples(examples.rows[own], examples.times[own], numbers[own] - first))
+            # Side by side, a turn's rows stay in the processor's cache from level to level.
+            renumbered = Examples(np.arange(len(own)), examples.times[own], numbers[own] - first)
+            grown = cutting._finished(block.take(examples.rows[own]), renumbered)
             grown.nodes.children[grown.nodes.children > 0] += size - len(buds)
             for stock, field in zip(pieces[0], grown.nodes):
                 stock[places] = field[: len(buds)]
@@ -411,9 +424,13 @@ class Grove:
         buds["node"] = numbers[buds["node"]]
         return replace(self, nodes=nodes, buds=buds, gains=self.gains * with_crown)
 
-    def _offers(self, keys: np.ndarray | None = None) -> np.ndarray:
-        """For each bud or given key, the inputs that it may split on, in a random order that also settles ties."""
-        keys, inputs = self.buds["key"] if keys is None else keys, np.arange(len(self.gains), dtype=np.uint32)
+    @cached_property
+    def _bud_offers(self) -> np.ndarray:
+        return self._offers(self.buds["key"])
+
+    def _offers(self, keys: np.ndarray) -> np.ndarray:
+        """For each node's key, the inputs that it may split on, in a random order that also settles ties."""
+        inputs = np.arange(len(self.gains), dtype=np.uint32)
         draws = input_draws(keys[:, None], inputs).astype(np.uint32)
         return (np.sort(draws << 16 | inputs)[:, : self.planting.offered] & 0xFFFF).astype(np.intp)
 
@@ -423,4 +440,5 @@ class Grove:
             return histograms
         by_class = self.goal.class_weights[self.planting.held_out]
         weights = summable(np.array([by_class.get(name, 0) for name in self.goal.classes]))
-        return replace(histograms, sums=np.vstack([np.diag(weights), weights, np.ones(len(weights))]) @ histograms.sums)
+        by_kind = np.vstack([np.diag(weights), weights, np.ones(len(weights))])
+        return replace(histograms, sums=by_kind @ histograms.sums.astype(float, copy=False))

@@ -1,7 +1,7 @@
 """What tasks report about their rows while trees grow, and how the splits follow from the sum of those reports."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +14,8 @@ MAX_SPARSITY = 8
 MAX_COMBINED_CELLS = 1.5
 # What a sum of dense histograms usually takes on its way to another task.
 SUM_BYTES = 5
+# A double holds whole numbers of so many bits exactly.
+EXACT_BITS = 53
 
 
 def summable(amounts: np.ndarray) -> np.ndarray:
@@ -59,21 +61,50 @@ class Histograms:
     """Sums by node, slot and bin, for any number of nodes. Each of a node's ``slots`` is an input that it may split on.
 
     ``cells`` lists the occupied places in ascending order, with the bin in the lowest ``bits``. ``sums`` has a column
-    for each, and a row for each kind of amount.
+    for each, and a row for each kind of amount. Where cells have been merged, each reaches down to its ``lowest``.
     """
 
     cells: np.ndarray
     sums: np.ndarray
     slots: int
     bits: int
+    lowest: np.ndarray | None = None
 
     @classmethod
     def of(cls, nodes: np.ndarray, bins: np.ndarray, amounts: np.ndarray, bits: int) -> "Histograms":
         """Tally examples, each in one of the ``nodes``, with a row of ``bins`` and a column of ``amounts``."""
         slots = bins.shape[1]
-        cells = np.add.outer(nodes * slots << bits, np.arange(slots) << bits)
+        span = (nodes.max(initial=0) + 1) * slots << bits
+        cells = np.arange(0, span, 1 << bits).reshape(-1, slots).take(nodes, axis=0)
         cells += bins
-        return cls(*_by_cell(cells, amounts, (nodes.max(initial=0) + 1) * slots << bits), slots, bits)
+        return cls(*_by_cell(cells, amounts, span), slots, bits)
+
+    @classmethod
+    def of_classes(
+        cls, nodes: np.ndarray, bins: np.ndarray, labels: np.ndarray, times: np.ndarray, classes: int, bits: int
+    ) -> "Histograms":
+        """Count examples so many ``times`` under their ``labels`` from 0. Several classes' counts share a number."""
+        width = int(np.bincount(nodes, times).max(initial=1)).bit_length()
+        words, fields = np.divmod(np.arange(classes), EXACT_BITS // width)
+        units = np.equal.outer(np.arange(words[-1] + 1), words) * (1 << fields * width)
+        packed = cls.of(nodes, bins, units.take(labels, axis=1) * times, bits)
+        counts = packed.sums.astype(np.int64).take(words, axis=0)
+        counts >>= fields[:, None] * width
+        counts &= (1 << width) - 1
+        return replace(packed, sums=counts)
+
+    def between_classes(self) -> "Histograms":
+        """Complete counts by class, with neighbouring bins merged if they hold one and the same class alone.
+
+        Unless leaves have a least size, no best split lies between those (Fayyad and Irani, 1992).
+        """
+        present, columns, is_last = self.sums != 0, self.cells >> self.bits, np.ones(len(self.cells), bool)
+        kinds = (present[:, 1:] | present[:, :-1]).sum(axis=0, dtype=np.min_scalar_type(len(present)))
+        is_last[:-1] = (kinds > 1) | (columns[1:] != columns[:-1])
+        lasts, firsts = np.flatnonzero(is_last), np.flatnonzero(np.concatenate([is_last[-1:], is_last[:-1]]))
+        sums = self.sums.cumsum(axis=1).take(lasts, axis=1)
+        sums[:, 1:] -= sums[:, :-1]
+        return Histograms(self.cells.take(lasts), sums, self.slots, self.bits, self.cells.take(firsts))
 
     def __add__(self, other: "Histograms") -> "Histograms":
         cells, sums = np.concatenate([self.cells, other.cells]), np.hstack([self.sums, other.sums])
@@ -104,7 +135,8 @@ class Histograms:
         best = np.maximum.reduceat(merits, firsts)
         winners = np.flatnonzero(merits == by_cell(best))
         chosen = winners[np.searchsorted(winners, firsts)]
-        midway = (self.cells[chosen] + self.cells.take(chosen + 1, mode="clip") - 1) // 2
+        lowest = self.cells if self.lowest is None else self.lowest
+        midway = (self.cells[chosen] + lowest.take(chosen + 1, mode="clip") - 1) // 2
         limits = (midway % (1 << self.bits)).astype(np.uint8)
         return Splits(*np.divmod(columns[chosen], self.slots), limits, best * whole[outputs], left[:, chosen], whole)
 
@@ -209,9 +241,7 @@ def _by_cell(cells: np.ndarray, amounts: np.ndarray, span: int) -> tuple[np.ndar
     """Add each example's amounts to all its ``cells``, which lie below ``span``. Returns cells and their sums."""
 
     def total(amount: np.ndarray) -> np.ndarray:
-        # An example has an amount for only one of several classes.
-        counted = slice(None) if amount.all() else np.flatnonzero(amount)
-        return np.bincount(cells[counted].ravel(), np.repeat(amount[counted], cells.shape[1]), span)
+        return np.bincount(cells.ravel(), amount.astype(float, copy=False).repeat(cells.shape[1]), span)
 
     if span > MAX_SPARSITY * cells.size:
         # Sorting the cells with their examples' numbers attached is much faster than sorting those numbers by cell.

@@ -24,6 +24,7 @@ ABSENT = -1.0
 # A task holds about this many rows, or this many input values, whichever comes first. All tasks take part in a fit.
 BLOCK_ROWS = 1 << 14
 BLOCK_VALUES = 1 << 20
+TURNED_VALUES = 1 << 18
 
 _FIGURES = (
     "count(*) AS size",
@@ -65,6 +66,17 @@ class Block(NamedTuple):
         rows = rows.sort_by("id")
         return cls(to_numpy(rows["id"]), input_matrix(rows["inputs"]), to_numpy(rows["target"]), to_numpy(rows["fold"]))
 
+    def take(self, rows: np.ndarray) -> "Block":
+        return Block(*(field.take(rows, axis=0) for field in self))
+
+    def columns(self) -> np.ndarray:
+        """The values of each input side by side. They are turned over in pieces that fit the processor's cache."""
+        columns = np.empty(self.inputs.shape[::-1], self.inputs.dtype)
+        step = math.ceil(TURNED_VALUES / len(columns))
+        for first in range(0, len(self.ids), step):
+            columns[:, first : first + step] = self.inputs[first : first + step].T
+        return columns
+
 
 @dataclass(frozen=True)
 class Goal:

@@ -207,3 +207,12 @@ def test_large_tallies_are_added_by_tasks_however_few_they_are(spark, monkeypatc
     monkeypatch.setattr(scans, "MAX_FETCHED_BYTES", 100_000)
     monkeypatch.setattr(scans, "_added", lambda _: pytest.fail("the tallies were fetched"))
     assert np.array_equal(scores(spark, learner(spark, "label", block_rows=300).fit(settings)), expected)
+
+
+def test_bins_do_not_depend_on_which_tasks_count_the_values(spark):
+    values = np.random.default_rng(11).normal(size=6000)
+    inputs = [[value, [1.0, 3.0, np.inf, None, np.nan][key % 5]] for key, value in enumerate(values)]
+    rows = local_table(spark, zip(range(len(values)), inputs, values), "key bigint, inputs array<double>, y double")
+    pool = Pool.of(rows, ["key"], "y", False, seed=1)
+    alone, shared = (Bins.fit(replace(pool, rows=pool.rows.repartition(tasks))).edges for tasks in (1, 7))
+    assert np.array_equal(alone, shared) and list(shared[1, :3]) == [0, 2, np.inf]

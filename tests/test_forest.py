@@ -1,6 +1,8 @@
 """Forests grown in pieces, against plain recursive trees on the same bootstrap samples."""
 
+import time
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from kerfwise.learning import forest, groves
 from kerfwise.learning.forest import ForestLearner, ForestSettings
 from kerfwise.learning.groves import Nodes
-from kerfwise.learning.histograms import scrambled
+from kerfwise.learning.histograms import Histograms, scrambled
 from kerfwise.learning.pool import NO_FOLD, Block, Goal, Pool
 from kerfwise.operators.arrays import unpack
 from kerfwise.operators.layout import local_table
@@ -254,3 +256,60 @@ def test_a_search_grows_each_tree_only_as_deep_as_its_candidates_need(rows):
         assert leaves() - before == 3 * new_leaves
     *expected, _ = learner(rows, folds=3).fold_scores([*sum(candidates, []), ForestSettings(12, 30, 1, "all")])
     assert np.array(found) == pytest.approx(np.array(expected), abs=1e-12)
+
+
+def test_beyond_a_lot_only_nodes_too_large_for_a_task_take_scans(spark, rows, monkeypatch):
+    settings = ForestSettings(spark.sparkContext.defaultParallelism + 1, inputs_per_node="all")
+    fitter, scans, scan = learner(rows, block_rows=100), [], forest.Scanner.scan
+    expected = scores(fitter.fit(settings).score(fitter.pool.rows))
+    monkeypatch.setattr(forest, "LOT_BYTES", 24_000)
+    monkeypatch.setattr(forest.Scanner, "scan", lambda *given: scans.append(1) or scan(*given))
+    assert np.array_equal(scores(fitter.fit(settings).score(fitter.pool.rows)), expected) and len(scans) == 1
+
+
+def test_the_rows_of_many_trees_are_not_on_disk_all_at_once(spark, rows, monkeypatch):
+    def shuffle_files() -> set[Path]:
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def watched(fitter, some, stands):
+        before = shuffle_files()
+        table, deadline = finish(fitter, some, stands), time.monotonic() + 10
+        while shuffle_files() - before and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert not shuffle_files() - before
+        trees.append(sum(len(grove.numbers) for grove in some))
+        return table
+
+    cores, trees, finish = spark.sparkContext.defaultParallelism, [], ForestLearner._finish
+    monkeypatch.setattr(forest, "LOT_BYTES", 28_000)
+    monkeypatch.setattr(forest, "MAX_GROVE_TREES", 2)
+    monkeypatch.setattr(ForestLearner, "_finish", watched)
+    learner(rows).fit(ForestSettings(12 * cores, depth=2))
+    assert sum(trees) == 12 * cores and max(trees) <= 8 * cores
+
+
+@pytest.mark.parametrize(("size", "classes"), [(0, 3), (9, 1), (40, 3), (900, 2), (5000, 3), (5000, 11)])
+def test_classes_counted_together_get_the_counts_that_each_would_get_alone(size, classes):
+    random = np.random.default_rng(6)
+    nodes, labels = random.integers(0, 5, size), random.integers(0, classes, size)
+    bins, times = random.integers(0, 256, (size, 3), np.uint8), random.integers(1, 8, size, np.uint8)
+    expected = np.zeros((classes, 5, 3, 256))
+    np.add.at(expected, (labels[:, None], nodes[:, None], np.arange(3), bins), times[:, None])
+    found, by_cell = Histograms.of_classes(nodes, bins, labels, times, classes, 8), expected.reshape(classes, -1)
+    assert np.array_equal(found.cells, np.flatnonzero(by_cell.any(axis=0)))
+    assert np.array_equal(found.sums, by_cell[:, found.cells])
+
+
+def test_a_classifier_tries_no_cuts_within_a_run_of_one_class(monkeypatch):
+    block, tried, best_splits = noisy_block(3000), [], Histograms.best_splits
+    block = block._replace(targets=np.digitize(block.targets, [6, 7]) * 1.0)
+    goal = Goal((0, 1, 2), {NO_FOLD: {0: 0.4, 1: 2.7, 2: 3.1}}, 0, 2)
+    grove = groves.Grove.sown(groves.Planting(NO_FOLD, 30, 1, 2), goal, np.full(3, 1 / 3), 5, 8, range(6), seed=1)
+    monkeypatch.setattr(
+        Histograms, "best_splits", lambda own, *given: tried.append(len(own.cells)) or best_splits(own, *given)
+    )
+    found, fewer = grove.finished(block).nodes, sum(tried)
+    tried.clear()
+    monkeypatch.setattr(Histograms, "between_classes", lambda own: own, raising=False)
+    assert all(map(np.array_equal, found, grove.finished(block).nodes)) and fewer < 0.9 * sum(tried)
