@@ -13,6 +13,7 @@ how good every smaller number of rounds would be, and can be continued if a late
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import batched
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -77,23 +78,27 @@ class Trees(NamedTuple):
         values = matrix.take(self.inputs.take(places) + np.arange(0, matrix.size, matrix.shape[1]))
         return nodes + nodes + (values > self.limits.take(places))
 
-    def margins(self, matrix: np.ndarray) -> np.ndarray:
-        """The sum of all trees' leaves for each row."""
+    def margins(self, matrix: np.ndarray, columns: np.ndarray | None = None) -> np.ndarray:
+        """The sum of all trees' leaves for each row. Trees whose leaves' numbers fit a byte share one look-up."""
         count, size, outputs = self.leaves.shape
-        depth, columns, total = size.bit_length() - 1, matrix.T.copy(), np.zeros((len(matrix), outputs))
+        depth, total = size.bit_length() - 1, np.zeros((len(matrix), outputs))
+        columns, together = matrix.T.copy() if columns is None else columns, max(8 // depth, 1)
         for first in range(0, count, TREES_AT_ONCE):
             some = self.between(first, first + TREES_AT_ONCE)
-            for leaves, reached in zip(some.leaves, some.reached(matrix, columns, depth)):
-                total += leaves.astype(float).take(reached - size, axis=0)
+            by_tree = zip(some.leaves.astype(float), some.reached(matrix, columns, depth) - size)
+            for (sums, codes), *others in batched(by_tree, together):
+                for leaves, reached in others:
+                    sums, codes = (sums[:, None] + leaves).reshape(-1, outputs), codes * size + reached
+                total += sums.take(codes, axis=0)
         return total
 
     def reached(self, matrix: np.ndarray, columns: np.ndarray, levels: int) -> np.ndarray:
         """Each tree's node for each row of a matrix, also given by its ``columns``, after so many ``levels``."""
         if not levels:
-            return np.ones((len(self.inputs), len(matrix)), np.intp)
+            return np.ones((len(self.inputs), len(matrix)), np.uint8)
         nodes = self._swept(columns, min(levels, SWEPT_LEVELS))
         for _ in range(SWEPT_LEVELS, levels):
-            nodes = self.children(matrix, nodes)
+            nodes = self.children(matrix, nodes.astype(np.intp, copy=False))
         return nodes
 
     def _swept(self, columns: np.ndarray, levels: int) -> np.ndarray:
@@ -105,10 +110,11 @@ class Trees(NamedTuple):
         members, reached = np.full_like(exceeds[:, :1], 0xFF), np.ones((trees, rows), np.uint8)
         for level in range(levels):
             right = members & exceeds[:, 1 << level : 2 << level]
-            reached += reached + np.unpackbits(np.bitwise_or.reduce(right, axis=1), axis=1, count=rows)
+            reached += reached
+            reached += np.unpackbits(np.bitwise_or.reduce(right, axis=1), axis=1, count=rows)
             if level < levels - 1:
                 members = np.stack([members ^ right, right], axis=2).reshape(trees, 2 << level, -1)
-        return reached.astype(np.intp)
+        return reached
 
 
 @dataclass(frozen=True)
@@ -213,14 +219,14 @@ class _Course(NamedTuple):
 
 @dataclass(frozen=True)
 class _Tally:
-    """``oldest`` has the sums of each node of the oldest tree under way, and ``errors`` those of the held-out rows."""
+    """``closed`` has the sums of the oldest tree's nodes that are not open, and ``errors`` those of held-out rows."""
 
     histograms: DenseHistograms
-    oldest: np.ndarray
+    closed: np.ndarray
     errors: np.ndarray
 
     def __add__(self, other: "_Tally") -> "_Tally":
-        return _Tally(self.histograms + other.histograms, self.oldest + other.oldest, self.errors + other.errors)
+        return _Tally(self.histograms + other.histograms, self.closed + other.closed, self.errors + other.errors)
 
 
 class _Answer(NamedTuple):
@@ -242,30 +248,36 @@ class _Question(NamedTuple):
     growing: Trees
     is_open: np.ndarray
 
-    def margins(self, block: Block, stored: np.ndarray | None) -> np.ndarray:
-        return self.unstored.margins(block.inputs) + (0 if stored is None else stored)
+    def margins(self, block: Block, stored: np.ndarray | None, columns: np.ndarray | None = None) -> np.ndarray:
+        return self.unstored.margins(block.inputs, columns) + (0 if stored is None else stored)
 
     def add_block(self, total: _Tally | None, block: Block, stored: np.ndarray | None) -> _Tally:
         settings, held_out, loss, bits, seed = self.course
-        margins, seen, columns = self.margins(block, stored), block.folds != held_out, block.inputs.T.copy()
+        seen, columns = block.folds != held_out, block.columns()
+        margins, sampled = self.margins(block, stored, columns), seen
         amounts, unseen = summable(loss.descent(margins, block.targets)), np.flatnonzero(~seen)
-        open_nodes, places, by_tree = self._open_nodes(), np.full(1 << settings.depth, -1), []
+        open_nodes, places, by_tree = self._open_nodes(), np.full(1 << settings.depth, -1, np.int16), []
         places[open_nodes] = range(len(open_nodes))
         for tree, key in enumerate(scrambled(self.first + np.arange(len(self.is_open)) + (seed << 20))):
             (nodes,) = self.growing.between(tree, tree + 1).reached(block.inputs, columns, self.level - tree)
-            sampled = seen & (key * block.ids.view(np.uint64) >> 32 < int(settings.row_share * 2**32))
+            if settings.row_share < 1:
+                sampled = seen & (key * block.ids.view(np.uint64) >> 32 < int(settings.row_share * 2**32))
+            # No node has the number 0, so the rows outside the sample get no place.
+            by_tree.append(places.take(nodes * sampled))
             if not tree:
-                oldest = np.stack([np.bincount(nodes, amount * sampled, len(places)) for amount in amounts])
-            by_tree.append((places.take(nodes) + 1) * sampled - 1)
+                rest = np.flatnonzero(sampled & (by_tree[0] < 0))
+                closed = np.stack([np.bincount(nodes[rest], amount[rest], len(places)) for amount in amounts])
         total = total or _Tally(DenseHistograms(len(open_nodes), len(columns), len(amounts), bits), 0, 0)
         total.histograms.tally_trees(by_tree[::-1], columns, amounts)
         errors = loss.errors(margins.take(unseen, axis=0), block.targets.take(unseen))
-        return _Tally(total.histograms, total.oldest + oldest, total.errors + errors)
+        return _Tally(total.histograms, total.closed + closed, total.errors + errors)
 
     def decide(self, total: _Tally) -> _Answer:
         splits = total.histograms.occupied().best_splits(self.course.loss.outputs, MIN_LEAF_WEIGHT).useful()
         splits = splits._replace(nodes=self._open_nodes()[splits.nodes])
-        return _Answer(splits, total.oldest, self.course.loss.score(total.errors))
+        oldest, own = total.closed.astype(float), self._open_nodes() >> self.level == 1
+        oldest[:, self._open_nodes()[own]] = total.histograms.by_node()[:, own]
+        return _Answer(splits, oldest, self.course.loss.score(total.errors))
 
     def _open_nodes(self) -> np.ndarray:
         """The ascending numbers of the nodes that this scan may split."""

@@ -1,5 +1,6 @@
 """What tasks report about their rows while trees grow, and how the splits follow from the sum of those reports."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -153,7 +154,7 @@ class DenseHistograms:
 
     def tally(self, nodes: np.ndarray, rows: np.ndarray, columns: np.ndarray, amounts: np.ndarray) -> None:
         """Add the ``rows``, each to one of the ``nodes``. All rows' bins and amounts are given by slot and by kind."""
-        pairs, starts = self._paired(amounts.take(rows, axis=1)), nodes << self._bits
+        pairs, starts = self._paired(amounts.take(rows, axis=1)), nodes.astype(np.intp) << self._bits
         for column, of_slot in zip(columns, self._sums):
             cells = starts + column.take(rows)
             for sums, pair in zip(of_slot, pairs):
@@ -165,12 +166,13 @@ class DenseHistograms:
         The first trees should have the fewest and lowest nodes. A row is tallied once for as many of them as pays,
         under the combination of its nodes, and each node then gets the sums of the combinations that it is part of.
         """
-        codes, combinations = np.zeros(amounts.shape[1], np.intp), np.zeros((0, 1), np.intp)
-        for nodes in by_tree:
-            choices = nodes.max() + 2
+        none_combined = np.zeros(amounts.shape[1], np.intp), np.zeros((0, 1), np.intp)
+        codes, combinations = self._all_combined(by_tree) or none_combined
+        for nodes in by_tree[len(combinations) :]:
+            choices = int(nodes.max()) + 2
             extended = codes * choices + nodes + 1
             occurs = np.bincount(extended) > 0
-            if np.count_nonzero(occurs) << self._bits > MAX_COMBINED_CELLS * len(codes):
+            if not self._pays(occurs, len(codes)):
                 break
             earlier, own = np.divmod(np.flatnonzero(occurs), choices)
             codes, combinations = (occurs.cumsum() - 1).take(extended), np.vstack([combinations[:, earlier], own - 1])
@@ -180,18 +182,35 @@ class DenseHistograms:
         if members := [np.flatnonzero(nodes >= 0) for nodes in by_tree]:
             self.tally(np.concatenate(list(map(np.take, by_tree, members))), np.concatenate(members), columns, amounts)
 
+    def _pays(self, occurs: np.ndarray, rows: int) -> bool:
+        return np.count_nonzero(occurs) << self._bits <= MAX_COMBINED_CELLS * rows
+
+    def _all_combined(self, by_tree: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray] | None:
+        """The rows' codes and the combinations of all trees in one step, if those are few enough."""
+        choices, codes = [int(nodes.max()) + 2 for nodes in by_tree], 0
+        if math.prod(choices) > min(len(by_tree[0]), np.iinfo(np.int16).max):
+            return None
+        for nodes, count in zip(by_tree, choices):
+            codes = codes * count + nodes + 1
+        occurs = np.bincount(codes) > 0
+        if not self._pays(occurs, len(codes)):
+            return None
+        return (occurs.cumsum() - 1).take(codes), np.stack(np.unravel_index(np.flatnonzero(occurs), choices)) - 1
+
     def _tally_combined(
         self, codes: np.ndarray, combinations: np.ndarray, columns: np.ndarray, amounts: np.ndarray
     ) -> None:
         """Each row's code names a column of ``combinations``, which has a node for each tree."""
-        rows = np.flatnonzero((combinations >= 0).any(axis=0).take(codes))
+        if not (counts := (combinations >= 0).any(axis=0)).all():
+            rows = np.flatnonzero(counts.take(codes))
+            codes, columns, amounts = (values.take(rows, axis=-1) for values in (codes, columns, amounts))
         is_part = np.equal.outer(np.arange(combinations.max() + 1), combinations).any(axis=1).astype(float)
-        pairs, starts = self._paired(amounts.take(rows, axis=1)), codes.take(rows) << self._bits
+        pairs, starts = self._paired(amounts), codes << self._bits
         combined = np.empty((len(pairs), combinations.shape[1] << self._bits), complex)
         by_combination = combined.view(float).reshape(len(pairs), combinations.shape[1], -1)
         by_node = self._sums.view(float).reshape(len(columns), len(pairs), -1, 2 << self._bits)[:, :, : len(is_part)]
         for column, of_slot in zip(columns, by_node):
-            cells = starts + column.take(rows)
+            cells = starts + column
             by_combination.fill(0)
             for sums, pair in zip(combined, pairs):
                 np.add.at(sums, cells, pair)
@@ -221,6 +240,12 @@ class DenseHistograms:
         sums.ravel()[large] += high.take(large) * (2**32 / RESOLUTION)
         self._sums = sums.view(complex)
 
+    def by_node(self) -> np.ndarray:
+        """The sums of all rows, by kind and node."""
+        _, pairs, size = self._sums.shape
+        sums = self._sums[0].reshape(pairs, size >> self._bits, 1 << self._bits).sum(axis=2)
+        return np.stack([sums.real, sums.imag], axis=1).reshape(2 * pairs, size >> self._bits)[: self._kinds]
+
     def occupied(self) -> Histograms:
         slots, pairs, size = self._sums.shape
         by_cell = self._sums.view(float).reshape(slots, pairs, size >> self._bits, 1 << self._bits, 2)

@@ -216,3 +216,19 @@ def test_bins_do_not_depend_on_which_tasks_count_the_values(spark):
     pool = Pool.of(rows, ["key"], "y", False, seed=1)
     alone, shared = (Bins.fit(replace(pool, rows=pool.rows.repartition(tasks))).edges for tasks in (1, 7))
     assert np.array_equal(alone, shared) and list(shared[1, :3]) == [0, 2, np.inf]
+
+
+@pytest.mark.parametrize("depth", [1, 2, 3, 4, 6, 8])
+def test_trees_that_share_a_look_up_give_the_sum_of_their_leaves_in_a_few_bytes_a_row(depth):
+    random, shape, rows = np.random.default_rng(12), (11, 1 << depth), 16_381
+    matrix, leaves = random.integers(0, 256, (rows, 3), np.uint8), histograms.summable(random.random((*shape, 1)))
+    trees = boosting.Trees(random.integers(0, 3, shape), random.integers(0, 256, shape, np.uint8), np.float32(leaves))
+    nodes = np.ones((11, rows), np.intp)
+    for _ in range(depth):
+        nodes = trees.children(matrix, nodes)
+    tracemalloc.start()
+    found, (_, peak) = trees.margins(matrix), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(found, sum(own[reached - (1 << depth)] for own, reached in zip(leaves, nodes)))
+    if depth <= 4:
+        assert peak < 96 * rows
