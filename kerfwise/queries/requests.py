@@ -1,5 +1,6 @@
 """Checking, encoding, answering and logging requests in batch."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,12 +123,19 @@ def replay_test_segments(spark: SparkSession, tables: str) -> DataFrame:
 
 def service_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """The acceptance run: send all test rows of both models and one diagnosis, and find each answer in the log."""
-    datasets = concurrently(spark, lambda: segment_dataset(spark, tables), lambda: life_dataset(spark, tables))
-    status, life = concurrently(spark, *(partial(saved_model, dataset.problem()) for dataset in datasets))
+
+    def trained(prepare: Callable) -> tuple:
+        dataset = prepare(spark, tables)
+        return dataset, saved_model(dataset.problem())
+
+    # Boosting is a long row of short scans, so it begins as soon as its own table is ready.
+    steps = partial(trained, segment_dataset), partial(trained, life_dataset), partial(diagnosis_service, spark, tables)
+    *trainings, diagnoser = concurrently(spark, *steps)
+    datasets, (status, life) = zip(*trainings)
     log = PredictionLog(spark, new_folder(spark, "log"))
     desk = ServiceDesk(spark, new_folder(spark, "service"), [StatusService(status), LifeService(life)], log)
     desk.handle({service.kind: dataset.test_requests() for service, dataset in zip(desk.services, datasets)}, batch=0)
-    diagnosis_service(spark, tables).ask(TRIAL_SYMPTOM, log=log)
+    diagnoser.ask(TRIAL_SYMPTOM, log=log)
 
     def traced(service: Service, problem: Problem) -> DataFrame:
         (key,), value = problem.key, f"double({problem.target})"

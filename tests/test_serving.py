@@ -1,6 +1,7 @@
 """Answering requests with trained models, and logging the answers."""
 
 from datetime import datetime
+from threading import Event
 
 import pytest
 
@@ -96,6 +97,24 @@ def test_the_acceptance_run_finds_every_answer_in_the_log(spark, tables):
     assert not rows.duplicated(["kind", "source_id"]).any() and rows[rows.log_id.isna()].served_value.isna().all()
 
 
+def test_the_acceptance_run_trains_a_model_while_the_other_table_is_prepared(spark, tables, monkeypatch):
+    def slow_preparation(*_):
+        waits.append(training.wait(timeout=20))
+        raise InterruptedError
+
+    def begun_training(_):
+        training.set()
+        raise InterruptedError
+
+    readings, training, waits = requests.life_dataset(spark, tables), Event(), []
+    monkeypatch.setattr(requests, "life_dataset", lambda *_: readings)
+    monkeypatch.setattr(requests, "segment_dataset", slow_preparation)
+    monkeypatch.setattr(requests, "saved_model", begun_training)
+    with pytest.raises(InterruptedError):
+        requests.service_round_trip(spark, tables)
+    assert waits == [True]
+
+
 def test_the_monitor_agrees_with_training(spark, tables):
     monitored = streams.stream_condition_monitor(spark, tables).drop("n_points")
     trained = train_status_forest(spark, tables).selectExpr(*monitored.columns[:-1], "greatest(p0, p1, p2) confidence")
